@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions.expressions import ColumnOrName, mapped, or_else, texts
-from offerlake.functions.text import WORD_CHARACTER
+from offerlake.functions.text import NOT_WORD_CHARACTER, WORD_CHARACTER
 
 
 def find_terms(text: ColumnOrName, vocabulary: Sequence[str]) -> Column:
@@ -22,12 +22,15 @@ def find_terms(text: ColumnOrName, vocabulary: Sequence[str]) -> Column:
         spellings.setdefault(term.lower(), term)
     if not spellings:
         return texts([])
-    lowered = F.lower(or_else(text, ""))
-    found = [
-        F.regexp_extract_all(lowered, F.lit(f"(?<!{WORD_CHARACTER})(?=({_tree(layer)})(?!{WORD_CHARACTER}))"), 1)
-        for layer in _layers(sorted(spellings))
-    ]
-    return F.transform(F.array_intersect(texts(spellings), F.concat(*found)), lambda term: mapped(term, spellings))
+    padded = F.concat(F.lit(" "), F.lower(or_else(text, "")))
+    found = F.concat(*[F.regexp_extract_all(padded, F.lit(_pattern(layer)), 1) for layer in _layers(sorted(spellings))])
+    return F.transform(F.array_intersect(texts(spellings), found), lambda term: mapped(term, spellings))
+
+
+def _pattern(terms: list[str]) -> str:
+    """Match the character before a term and capture the term without consuming it, so terms can overlap."""
+    initials = "".join(sorted({re.escape(term[0]) for term in terms}))
+    return f"{NOT_WORD_CHARACTER}(?=[{initials}])(?=({_tree(terms)})(?!{WORD_CHARACTER}))"
 
 
 def _layers(terms: list[str]) -> list[list[str]]:

@@ -16,6 +16,7 @@ WHITE_SPACE = (
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
+NOT_WORD_CHARACTER = r"[^\p{L}\p{N}_]"
 
 
 def unicode_spaces(pattern: str) -> str:

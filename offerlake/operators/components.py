@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.keyed import Lookup
-from offerlake.runtime import TASK_EDGES, checkpoint, measure
+from offerlake.runtime import TASK_EDGES, as_table, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while graph.rows > limit:
         merge = Lookup(_merge_targets(graph.frame, seed=len(merges)), ["node"])
         merges.append(merge.table.frame)
-        graph = measure(_simplified(relabel(graph.frame, merge)))
+        graph = measure(_simplified(relabel(graph.frame, merge)), as_table)
 
     node_type = edges.schema["a"].dataType.simpleString()
     labels = graph.frame.coalesce(1).mapInArrow(_label_remainder, f"node {node_type}, component {node_type}")
@@ -37,15 +37,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def at_both_ends(edges: DataFrame, nodes: Lookup, how: str = "left") -> DataFrame:
+    """Join ``nodes``, keyed by ``node``, to both ends of ``edges``; its columns get the suffixes _a and _b."""
+    values = [name for name in nodes.table.frame.columns if name != "node"]
+    for end, other in ("ab", "ba"):
+        joined = nodes.attach(edges.withColumn("node", F.col(end)), [other], how)
+        edges = joined.drop("node").withColumnsRenamed({name: f"{name}_{end}" for name in values})
+    return edges
+
+
 def relabel(edges: DataFrame, labels: Lookup) -> DataFrame:
     """Replace the ends ``a`` and ``b`` by their ``component`` in ``labels``, where they have one."""
-    columns = edges.columns
-    for end, other in (("a", "b"), ("b", "a")):
-        joined = labels.attach(edges.withColumnRenamed(end, "node"), [other])
-        edges = joined.withColumn(end, F.coalesce("component", "node")).select(*columns)
-        if end == "a" and not labels.table.fits_broadcast:
-            edges = checkpoint(edges)
-    return edges
+    renamed = {end: F.coalesce(f"component_{end}", end) for end in "ab"}
+    return at_both_ends(edges, labels).withColumns(renamed).select(*edges.columns)
 
 
 def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.expressions import ColumnOrName, constant
-from offerlake.runtime import checkpoint, measure, shuffle_width
+from offerlake.runtime import Store, checkpoint, measure, shuffle_width
+
+# Salts land on partitions at random, so it takes several per partition to load them evenly.
+SALTS_PER_PARTITION = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,15 +64,15 @@ class Lookup:
     table's row is copied only to the salts at which its key occurs.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table = measure(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], store: Store = checkpoint):
+        self.table = measure(table, store)
         self.keys = list(keys)
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table to ``rows``; ``spread_by`` names columns that differ between rows of a key."""
         if self.table.fits_broadcast:
             return rows.join(F.broadcast(self.table.frame), self.keys, how)
-        salts = F.lit(shuffle_width(rows.sparkSession))
+        salts = F.lit(SALTS_PER_PARTITION * shuffle_width(rows.sparkSession))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         copies = salted.select(*self.keys, "_salt").distinct().join(self.table.frame, self.keys)
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")

@@ -1,35 +1,27 @@
 """HDBSCAN* (Campello, Moulavi and Sander, 2013) on a nearest-neighbour graph.
 
-The hierarchy is the order in which edges of growing mutual reachability join points into groups. Of
-all pairs, only each point's nearest neighbours serve as edges, which is the one approximation. The
-edges are thinned to a spanning forest cell by cell, then swept from short to long in bands. Within a
-band, unconnected parts are swept by different tasks, and every group leaves the band as a single
-node that carries all that cluster selection needs to know about it.
+Of all pairs, only each point's nearest neighbours serve as edges. They are weighted by mutual
+reachability, thinned to a spanning forest cell by cell, and handed to
+:mod:`~offerlake.operators.learning.hierarchy`, which selects the clusters.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.components import connected_components, relabel
-from offerlake.operators.keyed import Lookup, keep_first, numbered
+from offerlake.operators.components import at_both_ends
+from offerlake.operators.keyed import Lookup
+from offerlake.operators.learning import hierarchy
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
 from offerlake.operators.search.arrays import draw, matrix, with_computed
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
 from offerlake.operators.search.ranking import Ranking
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import TASK_EDGES, Measured, checkpoint, measure
+from offerlake.runtime import TASK_EDGES, Measured, checkpoint
 
 NEIGHBOURS = 16
 ANCHORS = 64
-# Density is one over distance. Equal vectors get this finite distance so that sums stay comparable.
-SHORTEST = 1e-30
-# A total order, so that the result doesn't depend on how edges are split among tasks.
-EDGE_ORDER = ("reach", "distance", "lot")
-STATE = pa.struct({"size": pa.int64(), "mass": pa.float64(), "below": pa.float64()})
 
 
 def density_clusters(offers: DataFrame, rules: ClusteringRules = ClusteringRules()) -> DataFrame:
@@ -37,27 +29,13 @@ def density_clusters(offers: DataFrame, rules: ClusteringRules = ClusteringRules
     members, points = distinct_points(offers, rules)
     if not points.rows:
         return offers.sparkSession.createDataFrame([], "id string, cluster int")
-
     nodes, edges = _reachability_graph(points, rules)
-    labels = members.select("id", F.col("point").alias("node"), F.lit(None).cast("binary").alias("group"))
-    while edges.rows:
-        band, is_last = _next_band(edges)
-        swept = Lookup(_sweep_band(band, nodes, rules), ["node"])
-        labels = swept.attach(labels, ["id"]).select(
-            "id", F.coalesce("component", "node").alias("node"), F.coalesce("selected", "group").alias("group")
-        )
-        if is_last:
-            break
-        labels = checkpoint(labels)
-        merged = swept.table.frame.filter(F.col("node") == F.col("component")).select("node", "state")
-        untouched = nodes.table.frame.join(swept.table.frame, "node", "left_anti").select("node", "state")
-        nodes = Lookup(merged.union(untouched), ["node"])
-        edges = measure(_shortest_per_pair(relabel(edges.frame, swept)))
-    return number_clusters(labels, rules.min_cluster_size).select("id", "cluster")
+    grouped = hierarchy.select_clusters(members.withColumnRenamed("point", "node"), nodes, edges, rules)
+    return number_clusters(grouped, rules.min_cluster_size).select("id", "cluster")
 
 
-def _reachability_graph(points: Measured, rules: ClusteringRules) -> tuple[Lookup, Measured]:
-    """The nodes with their first ``state``, and a sparse connected graph on them."""
+def _reachability_graph(points: Measured, rules: ClusteringRules) -> tuple[Lookup, DataFrame]:
+    """The nodes with their first state, and a sparse connected graph on them."""
     limit = max(NEIGHBOURS, 2 * rules.min_samples) + 1
     index = CellIndex.build(points, EUCLIDEAN, points, limit)
     probes = index.points.selectExpr("point AS a", "cell AS home", "weight AS size", "embedding")
@@ -65,31 +43,23 @@ def _reachability_graph(points: Measured, rules: ClusteringRules) -> tuple[Looku
     found = index.search(probes, ranking).withColumn("distance", F.sqrt(F.greatest(-F.col("score"), F.lit(0))))
 
     # The core distance is that of the last neighbour needed to reach min_samples other offers.
-    nearest_first = Window.partitionBy("a").orderBy("rank")
-    is_needed = F.sum("weight").over(nearest_first) - F.col("weight") <= rules.min_samples
-    found = found.withColumn("needed", F.when(is_needed, F.col("distance")))
-    found = checkpoint(found.withColumn("core", F.max("needed").over(Window.partitionBy("a"))))
-    state = F.struct("size", (F.col("size") * _density("core")).alias("mass"), F.lit(-1.0).alias("below"))
-    nodes = Lookup(
-        found.filter(F.col("rank") == 1).select(F.col("a").alias("node"), "core", state.alias("state")), ["node"]
+    nearer = F.sum("weight").over(Window.partitionBy("a").orderBy("rank")) - F.col("weight")
+    found = found.withColumn("needed", F.when(nearer <= rules.min_samples, F.col("distance")))
+    core = F.max("needed").over(Window.partitionBy("a")).alias("core")
+    found = checkpoint(found.select("a", "home", F.col("point").alias("b"), "distance", "rank", "size", core))
+    state = hierarchy.first_state(F.col("size"), F.col("core")).alias("state")
+    nodes = Lookup(found.filter(F.col("rank") == 1).select(F.col("a").alias("node"), "core", state), ["node"])
+
+    pairs = found.select("a", "home", "b", "distance").union(_anchor_edges(probes, points))
+    largest_cell = int(index.sizes.max()) or points.rows
+    parts = largest_cell * (limit + 1) // TASK_EDGES.get(pairs.sparkSession) + 1
+    edges = at_both_ends(pairs, nodes).select(
+        *pairs.columns,
+        F.greatest("distance", "core_a", "core_b").alias("reach"),
+        F.xxhash64(F.least("a", "b"), F.greatest("a", "b")).alias("lot"),
+        F.pmod(F.xxhash64("a"), F.lit(parts)).alias("part"),
     )
-
-    edges = found.selectExpr("a", "home", "point AS b", "distance").union(_anchor_edges(probes, points))
-    for end, other in (("a", "b"), ("b", "a")):
-        edges = nodes.attach(edges.withColumn("node", F.col(end)), [other])
-        edges = edges.withColumnRenamed("core", f"core_{end}").drop("node", "state")
-    lot = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
-    edges = edges.withColumns({"reach": F.greatest("distance", "core_a", "core_b"), "lot": lot})
-
-    cell_edges = int(max(index.sizes.max(), 1 if index.sizes.any() else points.rows)) * (limit + 1)
-    parts = cell_edges // TASK_EDGES.get(edges.sparkSession) + 1
-    local = edges.select("a", "b", *EDGE_ORDER, "home", F.pmod(F.xxhash64("a"), F.lit(parts)).alias("part"))
-    forests = local.groupBy("home", "part").applyInArrow(_spanning_forest, local.schema)
-    return nodes, measure(_shortest_per_pair(forests))
-
-
-def _density(distance: str) -> Column:
-    return 1 / F.greatest(distance, F.lit(SHORTEST))
+    return nodes, edges.groupBy("home", "part").applyInArrow(hierarchy.spanning_forest, edges.schema)
 
 
 def _anchor_edges(probes: DataFrame, points: Measured) -> DataFrame:
@@ -107,131 +77,3 @@ def _anchor_edges(probes: DataFrame, points: Measured) -> DataFrame:
         return [names.take(picks), np.linalg.norm(matrix(chunk["embedding"]) - vectors[picks], axis=1)]
 
     return with_computed(probes, "b binary, distance double", tie, drop=["size", "embedding"])
-
-
-def _shortest_per_pair(edges: DataFrame) -> DataFrame:
-    pairs = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", *EDGE_ORDER)
-    return keep_first(pairs, ["a", "b"], EDGE_ORDER)
-
-
-def _next_band(edges: Measured) -> tuple[DataFrame, bool]:
-    """The shortest edges, as many as fall into connected ``part``s that fit a task, and whether that is all."""
-    limit = TASK_EDGES.get(edges.frame.sparkSession)
-    if edges.rows <= limit:
-        return edges.frame.withColumn("part", F.lit(b"")), True
-    ranked = numbered(edges.frame, EDGE_ORDER, "place")
-    width = edges.rows // 2
-    while width > limit:
-        band = ranked.filter(F.col("place") < width)
-        parts = Lookup(connected_components(band).toDF("a", "part"), ["a"])
-        band = parts.attach(band, ["b"])
-        if band.groupBy("part").count().filter(F.col("count") > limit).isEmpty():
-            return band, False
-        width //= 2
-    return ranked.filter(F.col("place") < limit).withColumn("part", F.lit(b"")), False
-
-
-def _sweep_band(band: DataFrame, nodes: Lookup, rules: ClusteringRules) -> DataFrame:
-    """Per node of ``band``: the ``component`` it ends in with its ``state``, and the cluster ``selected`` for it."""
-    for end, other in (("a", "b"), ("b", "a")):
-        band = nodes.attach(band.withColumn("node", F.col(end)), [other])
-        band = band.withColumnRenamed("state", f"state_{end}").drop("node", "core")
-    schema = "node binary, component binary, selected binary, state struct<size: long, mass: double, below: double>"
-    return band.groupBy("part").applyInArrow(lambda edges: _sweep(edges, rules), schema)
-
-
-class _Groups:
-    """Union-find over the nodes of one task."""
-
-    def __init__(self) -> None:
-        self._parent: dict[bytes, bytes] = {}
-
-    def find(self, node: bytes) -> bytes:
-        parent = self._parent
-        while (above := parent.get(node)) is not None:
-            parent[node] = parent.get(above, above)
-            node = parent[node]
-        return node
-
-    def join(self, a: bytes, b: bytes) -> tuple[bytes, bytes] | None:
-        """Unite two nodes' groups; return the root that stays and the one that goes, if they differed."""
-        stays, goes = sorted((self.find(a), self.find(b)))
-        if stays == goes:
-            return None
-        self._parent[goes] = stays
-        return stays, goes
-
-
-def _in_order(edges: pa.Table) -> pa.Table:
-    return edges.sort_by([(name, "ascending") for name in EDGE_ORDER])
-
-
-def _spanning_forest(edges: pa.Table) -> pa.Table:
-    """Drop every edge that is the longest of a cycle; it can never join two groups."""
-    edges, groups = _in_order(edges), _Groups()
-    return edges.filter([bool(groups.join(a, b)) for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist())])
-
-
-@dataclass(slots=True)
-class _Group:
-    """A node of the hierarchy.
-
-    ``mass`` sums, over the group's offers, the density at which each left the cluster now open.
-    ``below`` is the best total stability of the clusters nested in it, or -1 if there are none.
-    """
-
-    size: int
-    mass: float
-    below: float
-    parent: "_Group | None" = None
-    selected: bytes | None = None
-
-
-def _sweep(edges: pa.Table, rules: ClusteringRules) -> pa.Table:
-    edges = _in_order(edges)
-    leaves = {
-        node: _Group(**state)
-        for end in "ab"
-        for node, state in zip(edges[end].to_pylist(), edges[f"state_{end}"].to_pylist())
-    }
-    current, history, groups = dict(leaves), list(leaves.values()), _Groups()
-    for a, b, reach, lot in zip(*[edges[name].to_pylist() for name in ("a", "b", "reach", "lot")]):
-        if roots := groups.join(a, b):
-            sides = {root + lot.to_bytes(8, signed=True): current.pop(root) for root in roots}
-            current[roots[0]] = _merge(sides, 1 / max(reach, SHORTEST), rules)
-            history.append(current[roots[0]])
-
-    # A selected cluster overrules those nested in it.
-    for group in reversed(history):
-        if group.parent and group.parent.selected:
-            group.selected = group.parent.selected
-    components = [groups.find(node) for node in leaves]
-    return pa.table(
-        {
-            "node": list(leaves),
-            "component": components,
-            "selected": pa.array([leaf.selected for leaf in leaves.values()], pa.binary()),
-            "state": pa.array([(g.size, g.mass, g.below) for g in map(current.get, components)], STATE),
-        }
-    )
-
-
-def _merge(sides: dict[bytes, _Group], density: float, rules: ClusteringRules) -> _Group:
-    """Join two named groups at ``density``. If both are clusters they end here, and each is judged."""
-    size = sum(side.size for side in sides.values())
-    merged = _Group(size, size * density, -1.0)
-    clusters = {name: side for name, side in sides.items() if side.size >= rules.min_cluster_size}
-    if len(clusters) == 1:
-        (continued,) = clusters.values()
-        merged.mass = continued.mass + (size - continued.size) * density
-        merged.below = continued.below
-    elif clusters:
-        merged.below = 0.0
-        for name, cluster in clusters.items():
-            stability = max(cluster.mass - cluster.size * density, 0.0)
-            if cluster.below < 0 or (rules.cluster_selection_method == "eom" and stability >= cluster.below):
-                cluster.selected = name
-            merged.below += max(stability, cluster.below)
-    for side in sides.values():
-        side.parent = merged
-    return merged

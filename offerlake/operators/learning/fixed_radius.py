@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlake.operators.components import connected_components, local_components
+from offerlake.operators.components import at_both_ends, connected_components, local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
 from offerlake.operators.search.arrays import matrix, squared_distances, with_computed
@@ -43,9 +43,7 @@ def fixed_radius_clusters(offers: DataFrame, rules: ClusteringRules = Clustering
     links = checkpoint(_links(points, rules).groupBy("a", "b").agg(F.max("support").alias("support")))
     supported = links.groupBy(F.col("a").alias("node")).agg(F.sum("support").alias("support"))
     cores = Lookup(supported.filter(F.col("support") >= rules.min_samples).select("node"), ["node"])
-    edges = links.select("a", "b")
-    for end, other in (("a", "b"), ("b", "a")):
-        edges = cores.attach(edges.withColumn("node", F.col(end)), [other], "inner").drop("node")
+    edges = at_both_ends(links.select("a", "b"), cores, "inner")
 
     chains = cores.table.frame.join(connected_components(edges), "node", "left")
     groups = chains.select(F.col("node").alias("point"), F.coalesce("component", "node").alias("group"))

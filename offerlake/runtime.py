@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Limit(NamedTuple):
     """A size bound that a session can change under the Spark setting ``key``."""
@@ -63,8 +65,20 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame) -> DataFrame:
+    """:func:`checkpoint` for what a loop carries from pass to pass: a Parquet table in the shared folder.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop they soon have
+    millions of digits and planning stalls. A table starts afresh from the size of its files.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 class Measured(NamedTuple):
-    """A checkpointed frame with its row count and approximate size in memory."""
+    """A stored frame with its row count and approximate size in memory."""
 
     frame: DataFrame
     rows: int
@@ -75,12 +89,12 @@ class Measured(NamedTuple):
         return self.size <= BROADCAST_BYTES.get(self.frame.sparkSession)
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint ``frame`` and size it in the same pass."""
+def measure(frame: DataFrame, store: Store = checkpoint) -> Measured:
+    """Store ``frame`` and size it in the same pass."""
     fields = frame.schema.fields
-    row_size = sum(filter(lambda size: size is not None, map(_variable_size, fields)), F.lit(16 * len(fields)))
+    row_size = sum((size for size in map(_variable_size, fields) if size is not None), F.lit(16 * len(fields)))
     seen = Observation()
-    stored = checkpoint(frame.observe(seen, F.count("*").alias("rows"), F.sum(row_size).alias("size")))
+    stored = store(frame.observe(seen, F.count("*").alias("rows"), F.sum(row_size).alias("size")))
     totals = seen.get
     return Measured(stored, totals["rows"], totals["size"] or 0)
 
