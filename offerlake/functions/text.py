@@ -39,7 +39,14 @@ def fold(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and white-space-only text; never null."""
-    return ~as_column(text).rlike(NOT_SPACE).eqNullSafe(True)
+    text = as_column(text)
+    starts_with_visible_ascii = (text >= "!") & (text < "\x7f")
+    return ~(starts_with_visible_ascii | text.rlike(NOT_SPACE)).eqNullSafe(True)
+
+
+def is_shorter(text: ColumnOrName, length: int) -> Column:
+    """Whether ``text`` has under ``length`` characters. Its size in bytes spares counting a long one."""
+    return (F.octet_length(text) < 4 * length) & (F.length(text) < length)
 
 
 def squeeze(text: ColumnOrName) -> Column:

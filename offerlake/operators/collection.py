@@ -11,8 +11,8 @@ from offerlake.functions import json_values
 from offerlake.functions.dates import iso_text
 from offerlake.functions.expressions import constant, first_case, let, mapped, or_else
 from offerlake.functions.identity import content_id
-from offerlake.functions.text import contains_any, spaced
-from offerlake.operators.keyed import keep_first
+from offerlake.functions.text import contains_any, is_shorter, spaced
+from offerlake.operators.keyed import evaluated, keep_first
 from offerlake.rules import ScreeningRules
 from offerlake.schema import BRONZE_FIELDS
 
@@ -72,9 +72,8 @@ def judge(pages: DataFrame, boards: Sequence[Board], rules: ScreeningRules = Scr
     """Every posting mapped to the offer fields, its description still whole, with its screening ``verdict``."""
     raw = postings(open_pages(pages.filter(_succeeded()), boards))
     offer = first_case((F.col("board") == board.name, _offer(board)) for board in boards)
-    # A generator computes its input once; filters on plain columns would each repeat the mapping.
     offers = raw.select(*LOCATOR, F.inline(F.array(offer)))
-    return offers.withColumn("verdict", F.explode(F.array(_verdict(boards, rules))))
+    return evaluated(offers.withColumn("verdict", _verdict(boards, rules)))
 
 
 def collect_offers(pages: DataFrame, boards: Sequence[Board], rules: ScreeningRules = ScreeningRules()) -> DataFrame:
@@ -119,5 +118,5 @@ def _verdict(boards: Sequence[Board], rules: ScreeningRules) -> Column:
     title = F.lower(or_else("titre", ""))
     cases = [(_is_among([board for board in boards if not board.screened]), KEPT)]
     cases += [(_is_among([b]) & ~contains_any(title, b.title_keywords), "off_topic") for b in boards if b.title_keywords]
-    cases.append((F.length(or_else("description", "")) < rules.description_min_length, "too_short"))
+    cases.append((is_shorter(or_else("description", ""), rules.description_min_length), "too_short"))
     return first_case(cases, let(F.lower(spaced("titre", "description")), by_keywords))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from offerlake.functions.dates import utc_date
 from offerlake.functions.expressions import null_if
 from offerlake.functions.locations import REGION_DEPARTMENTS
-from offerlake.operators.keyed import top
+from offerlake.operators.keyed import evaluated, top
 from offerlake.schema import NOT_A_NUMBER, NOT_AVAILABLE
 
 TOP_SKILLS = 20
@@ -40,14 +40,15 @@ def daily_volume(silver: DataFrame, run_date: date | None = None) -> DataFrame:
     return cells.select("date", "_source", F.zeroifnull(F.try_element_at("counts", "_source")).alias("job_count"))
 
 
-def _salaried(silver: DataFrame) -> DataFrame:
-    # The cheapest and most selective test comes first, so most salaries are never parsed.
-    return silver.filter("region IS NOT NULL AND contrat_normalized IS NOT NULL AND salaire_min IS NOT NULL")
+def _salaried(silver: DataFrame, *columns: str) -> DataFrame:
+    """The offers with a contract class, a region and a salary. Most have no region, and are never parsed."""
+    placed = silver.filter(F.isnotnull("region")).select("contrat_normalized", "region", "salaire_min", *columns)
+    return evaluated(placed).dropna(subset=["contrat_normalized", "salaire_min"])
 
 
 def salary_benchmarks(silver: DataFrame) -> DataFrame:
     """The mean advertised minimum salary by contract class, board and region."""
-    groups = _salaried(silver).groupBy("contrat_normalized", "_source", "region")
+    groups = _salaried(silver, "_source", "id").groupBy("contrat_normalized", "_source", "region")
     return groups.agg(F.avg("salaire_min").alias("avg_salary"), F.count("id").alias("offer_count"))
 
 
@@ -62,7 +63,8 @@ def salary_quartiles(silver: DataFrame) -> DataFrame:
 
 def skill_demand(silver: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
     """The skills that the most offers ask for."""
-    counts = silver.select(F.explode("skills_detected").alias("skill")).groupBy("skill").count()
+    # For an inner explode, Spark would search each description once more to test for an empty list.
+    counts = silver.select(F.explode_outer("skills_detected").alias("skill")).dropna().groupBy("skill").count()
     return top(counts, [F.desc("count"), "skill"], limit)
 
 

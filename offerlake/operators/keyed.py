@@ -18,6 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def evaluated(rows: DataFrame) -> DataFrame:
+    """The same rows, fenced off from later filters, which Spark would push down by repeating costly expressions."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column) -> DataFrame:
     """The whole first row by ``order`` of each key, nulls comparing equal, plus named aggregates.
 

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from offerlake.operators.components import at_both_ends, connected_components, local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
-from offerlake.operators.search.arrays import matrix, squared_distances, with_computed
-from offerlake.operators.search.cells import cell_lists, fit_cells, sample_for_cells
+from offerlake.operators.search.arrays import matrix, squared_distances, true_columns, with_computed
+from offerlake.operators.search.cells import fit_cells, sample_for_cells
 from offerlake.operators.search.centres import nearest_centre
 from offerlake.operators.search.tiles import in_tiles
 from offerlake.rules import ClusteringRules
@@ -96,7 +96,7 @@ def _route(points: Measured, rules: ClusteringRules) -> DataFrame:
         visited = beyond_home <= 2 * half * np.sqrt(squared_distances(centres[home], centres) + margin) + margin
         settled = crowded[home] & in_nucleus(vectors, centres[home])
         visited[settled, home[settled]] = False
-        return [home.astype(np.int32), cell_lists(visited), hubs.take(pa.array(home, mask=~settled))]
+        return [home.astype(np.int32), true_columns(visited), hubs.take(pa.array(home, mask=~settled))]
 
     return with_computed(points.frame, "cell int, cells array<int>, hub binary", route)
 

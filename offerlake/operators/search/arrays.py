@@ -45,6 +45,12 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def true_columns(marks: np.ndarray) -> pa.Array:
+    """For each row of a boolean matrix, the list of its true columns."""
+    offsets = np.concatenate([[0], np.cumsum(marks.sum(axis=1))])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(marks)[1].astype(np.int32))
+
+
 def with_computed(
     rows: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], Iterable], drop: Iterable[str] = ()
 ) -> DataFrame:

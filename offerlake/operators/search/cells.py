@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.search import signals
-from offerlake.operators.search.arrays import draw, matrix, squared_distances, total_of, unit_rows, with_computed
+from offerlake.operators.search.arrays import (
+    draw,
+    matrix,
+    squared_distances,
+    total_of,
+    true_columns,
+    unit_rows,
+    with_computed,
+)
 from offerlake.operators.search.centres import Projection, lloyd_pass, nearest_centre, settle
 from offerlake.operators.search.ranking import Ranking
 from offerlake.runtime import TILE_ROWS, Measured, checkpoint, shuffle_width
@@ -66,12 +74,6 @@ def fit_cells(points: Measured, cells: int, sample: pa.Table, project: Projectio
     return centres
 
 
-def cell_lists(visited: np.ndarray) -> pa.Array:
-    """The true columns of each row of a probes-by-cells matrix."""
-    offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(visited)[1].astype(np.int32))
-
-
 @dataclass(frozen=True)
 class CellIndex:
     """``points`` with their ``cell``, each cell's centre and size, and the number of cells a probe visits."""
@@ -110,7 +112,7 @@ class CellIndex:
             seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             visited = np.empty(order.shape, bool)
             np.put_along_axis(visited, order, (np.arange(len(centres)) < visits) | (seen_before < limit), axis=1)
-            return [cell_lists(visited)]
+            return [true_columns(visited)]
 
         return ranking.within_cells(checkpoint(with_computed(probes, "cells array<int>", route)), self.points)
 

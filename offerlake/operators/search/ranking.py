@@ -25,8 +25,8 @@ class Ranking:
 
     Attributes:
         signals: The parts of the score. Each is also returned under its name.
-        probe_columns: The probe's key, then any other columns to return. If ``top_k`` is among them,
-            it lowers ``limit`` for that probe.
+        probe_columns: The probe's key, then any other columns to return. If they are among them,
+            ``top_k`` lowers ``limit`` and ``floor`` raises ``min_score`` for that probe.
         row_columns: The row's key, then any other columns to return.
         limit: The most rows that a probe gets.
         weights: The signals' weights, where they aren't 1.
@@ -48,9 +48,10 @@ class Ranking:
         """The exact best of all ``rows`` for every probe, with a ``rank`` from 1."""
         return self._merged(scan(probes, rows, self._leaders, self._schema(probes, rows)))
 
-    def within_cells(self, probes: DataFrame, rows: DataFrame) -> DataFrame:
-        """The best of the rows whose ``cell`` is among a probe's ``cells``."""
-        return self._merged(in_tiles(probes, rows, self._leaders, self._schema(probes, rows)))
+    def within_cells(self, probes: DataFrame, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
+        """The best of the rows whose ``cell`` is among a probe's ``cells``; with ``repeats``, a row may have several."""
+        leaders = in_tiles(probes, rows, self._leaders, self._schema(probes, rows))
+        return self._merged(leaders.distinct() if repeats else leaders)
 
     def _schema(self, probes: DataFrame, rows: DataFrame) -> StructType:
         carried = [probes.schema[name] for name in self.probe_columns] + [rows.schema[n] for n in self.row_columns]
@@ -88,8 +89,11 @@ class _Leaderboard:
         self.wanted = np.full(probes.num_rows, ranking.limit)
         if "top_k" in ranking.probe_columns:
             self.wanted = np.minimum(self.wanted, probes["top_k"].to_numpy())
+        self.floor = np.full(probes.num_rows, float(ranking.min_score))
+        if "floor" in ranking.probe_columns:
+            self.floor = np.maximum(self.floor, probes["floor"].to_numpy())
         # The score of each probe's last place, once its list is full. Anything less needs no look.
-        self.bar = np.full(probes.num_rows, float(ranking.min_score))
+        self.bar = self.floor.copy()
         self.best: pa.RecordBatch | None = None
         self.qualifying = np.zeros(probes.num_rows, np.int64)
         self.score_sum = np.zeros(probes.num_rows)
@@ -108,7 +112,7 @@ class _Leaderboard:
         score = scores[probe, row].astype(np.float64).round(SCORE_DIGITS) + 0.0
         order = score.round(ranking.digits)
         by_merit = np.lexsort((-order, probe))
-        by_merit = by_merit[score[by_merit] >= ranking.min_score]
+        by_merit = by_merit[score[by_merit] >= self.floor[probe[by_merit]]]
         chosen = by_merit[_places(probe[by_merit]) < self.wanted[probe[by_merit]]]
         if not len(chosen):
             return

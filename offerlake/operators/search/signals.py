@@ -4,7 +4,7 @@ Each is a dot product. A signal turns a chunk of probes and a chunk of rows into
 matrices, and one matrix product then scores all their pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,24 +42,26 @@ def shared_terms(terms: str, probe_weights: str | None = None, row_weights: str
 
 
 def substrings(needles: str, *texts: str) -> Signal:
-    """How many entries of a probe's ``needles`` occur in at least one of a row's non-null ``texts``.
-
-    A needle is searched once per distinct text, however many probes and rows share them.
-    """
+    """How many entries of a probe's ``needles`` occur in at least one of a row's non-null ``texts``."""
 
     def factors(probes: pa.RecordBatch, rows: pa.RecordBatch) -> Factors:
         distinct = pc.unique(probes[needles].flatten())
-        sought = distinct.to_pylist()
-        found = np.zeros((rows.num_rows, len(sought)), bool)
-        for name in texts:
-            encoded = rows[name].dictionary_encode()
-            hits = [[needle in text for needle in sought] for text in encoded.dictionary.to_pylist()]
-            found |= np.array(hits, bool)[encoded.indices.to_numpy()]
+        found = occurrences(distinct.to_pylist(), *[rows[name] for name in texts])
         return _term_matrix(probes, needles, distinct, None), found.astype(np.float32)
 
     return factors
 
 
+def occurrences(needles: Sequence[str], *columns: pa.Array) -> np.ndarray:
+    """Per row and needle, whether one of the text ``columns`` contains it. Equal texts are searched once."""
+    found = np.zeros((len(columns[0]), len(needles)), bool)
+    for column in columns:
+        encoded = column.dictionary_encode()
+        hits = [[needle in text for needle in needles] for text in encoded.dictionary.to_pylist()]
+        found |= np.array(hits, bool)[encoded.indices.to_numpy()]
+    return found
+
+
 def _term_matrix(side: pa.RecordBatch, terms: str, vocabulary: pa.Array, weights: str | None) -> np.ndarray:
     """One row per row of ``side`` and one column per vocabulary term. Plain counts are exact in floats."""
     lists = side[terms]

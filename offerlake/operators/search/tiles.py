@@ -48,6 +48,7 @@ def in_tiles(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructT
     busy = [cell for cell, blocks in enumerate(probe_blocks) if blocks * row_blocks[cell]]
     if not busy:
         return spark.createDataFrame([], schema)
+    width = min(shuffle_width(spark), 4 * sum(probe_blocks[cell] * row_blocks[cell] for cell in busy))
 
     def tiled(side: DataFrame, own: str, own_blocks: list[int], other: str, other_blocks: list[int]) -> DataFrame:
         def count(blocks: list[int]) -> Column:
@@ -57,7 +58,7 @@ def in_tiles(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructT
         placed = needed.withColumn(own, F.pmod(F.xxhash64(side.columns[0]), count(own_blocks)).cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), count(other_blocks) - 1)))
         # A fixed width keeps adaptive execution from merging tiles that are small but slow.
-        return copied.repartition(shuffle_width(spark), *TILE)
+        return copied.repartition(width, *TILE)
 
     nothing = to_arrow_schema(schema).empty_table()
 

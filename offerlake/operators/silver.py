@@ -10,7 +10,7 @@ from offerlake.functions.expressions import any_of, first_case, percent
 from offerlake.functions.locations import canonical_city, postal_code, region, without_country
 from offerlake.functions.salaries import annual_salary
 from offerlake.functions.terms import find_terms
-from offerlake.functions.text import is_blank
+from offerlake.functions.text import is_blank, is_shorter
 from offerlake.rules import DEFAULT_RULES, LocationRules, QualityRules, Rules, SalaryRules
 from offerlake.schema import DERIVED_FIELDS, with_fields
 
@@ -19,7 +19,7 @@ SOURCE_FIELDS = ("contrat", "salaire", "ville", "code_postal", "description")
 
 def quality_faults(columns: Sequence[str], rules: QualityRules) -> dict[str, Column]:
     """The reasons to reject a record, most serious first. Columns that the input lacks aren't checked."""
-    too_short = F.length("description") < rules.min_description_length
+    too_short = is_shorter("description", rules.min_description_length)
     bad_title = ~F.length("titre").between(rules.min_title_length, rules.max_title_length)
     return {
         "missing_required": any_of(is_blank(name) for name in rules.required_fields if name in columns),

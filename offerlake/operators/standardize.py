@@ -14,7 +14,7 @@ from offerlake.functions.identity import content_id
 from offerlake.functions.locations import before_area, padded_postal_code, without_department
 from offerlake.functions.text import strip_html, title_case, trim, trim_to_null
 from offerlake.operators.duplicates import CONTENT_KEY, LINK_KEY
-from offerlake.operators.keyed import keep_first
+from offerlake.operators.keyed import evaluated, keep_first
 from offerlake.rules import ARBEITNOW_CONTRACTS, FRANCE_TRAVAIL_CONTRACTS
 from offerlake.schema import NOT_A_NUMBER, NOT_SPECIFIED, OFFER_FIELDS, STORED_FIELDS, with_fields
 
@@ -42,7 +42,7 @@ class Standard:
 
     def finish(self, cleaned: DataFrame, run_at: datetime) -> DataFrame:
         """The first of each usable offer, with its content id and the time of this run."""
-        usable = cleaned.dropna(subset=list(self.required))
+        usable = evaluated(cleaned).dropna(subset=list(self.required))
         if self.min_description_length:
             usable = usable.filter(F.length("description") >= self.min_description_length)
         distinct = keep_first(usable, self.identity, ["record_id"])

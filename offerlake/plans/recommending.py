@@ -177,4 +177,5 @@ def evaluate_semantic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at five of the semantic recommendations, by the same keywords."""
     requests = inputs.valid_profiles(spark, data_dir).filter(is_usable())
     matches = by_vectors.match_by_cosine(requests, inputs.embedded_offers(spark, data_dir), evaluation.RELEVANCE_FIELDS)
-    return evaluation.precision_and_recall(requests, matches, read_table(spark, data_dir, "offres_emploi"))
+    offers = read_table(spark, data_dir, "offres_emploi", spread=True)
+    return evaluation.precision_and_recall(requests, matches, offers)

@@ -43,7 +43,8 @@ def _standardize(
     spark: SparkSession, data_dir: str, standard: standardize.Standard, out_dir: str | None, run_at: datetime | None
 ) -> DataFrame:
     out_dir, board = output_folder(spark, out_dir), standard.board
-    cleaned = standard.clean(read_table(spark, data_dir, "bronze_offers").filter(F.col("board") == board))
+    bronze = read_table(spark, data_dir, "bronze_offers", spread=True)
+    cleaned = standard.clean(bronze.filter(F.col("board") == board))
     offers, _ = in_parallel(
         spark,
         lambda: measure(standard.finish(cleaned, run_at or datetime.now(UTC))),

@@ -179,10 +179,11 @@ def bank_matches(duck, parsed):
     return {(key, *match) for key, resume in parsed.items() for match in ranked(resume, offers, 10)}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
-def test_match_all_resumes(spark, sample, bank_matches, setting, broadcast_bytes):
-    setting(BROADCAST_BYTES.key, broadcast_bytes)
-    setting(TILE_ROWS.key, 100)
+@pytest.mark.parametrize("cramped", [False, True])
+def test_match_all_resumes(spark, sample, bank_matches, setting, cramped):
+    if cramped:
+        setting(BROADCAST_BYTES.key, 0)
+        setting(TILE_ROWS.key, 16)
     assert sorted(map(tuple, recommending.match_all_resumes(spark, sample).collect())) == sorted(bank_matches)
 
 
