@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,7 +58,10 @@ class Board:
 
 
 def _at(posting: Column, path: str) -> Column:
-    return reduce(lambda value, step: F.get(value, int(step)) if step.isdigit() else value[step], path.split("."), posting)
+    value = posting
+    for step in path.split("."):
+        value = F.get(value, int(step)) if step.isdigit() else value[step]
+    return value
 
 
 def fixed(value: str) -> FieldReader:

@@ -47,6 +47,7 @@ def items(value: ColumnOrName, path: str | Column = "$") -> Column:
 
 
 def is_object(value: ColumnOrName) -> Column:
+    """Only an object can be cast to a struct, whatever its members are."""
     return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
 
 

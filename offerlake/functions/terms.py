@@ -7,8 +7,8 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import ColumnOrName, mapped, or_else, texts
-from offerlake.functions.text import NOT_WORD_CHARACTER, WORD_CHARACTER
+from offerlake.functions.expressions import ColumnOrName, mapped, texts
+from offerlake.functions.text import NOT_WORD_CHARACTER, WORD_CHARACTER, searchable
 
 
 def find_terms(text: ColumnOrName, vocabulary: Sequence[str]) -> Column:
@@ -22,7 +22,7 @@ def find_terms(text: ColumnOrName, vocabulary: Sequence[str]) -> Column:
         spellings.setdefault(term.lower(), term)
     if not spellings:
         return texts([])
-    padded = F.concat(F.lit(" "), F.lower(or_else(text, "")))
+    padded = F.concat(F.lit(" "), searchable(text))
     found = F.concat(*[F.regexp_extract_all(padded, F.lit(_pattern(layer)), 1) for layer in _layers(sorted(spellings))])
     return F.transform(F.array_intersect(texts(spellings), found), lambda term: mapped(term, spellings))
 

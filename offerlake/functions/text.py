@@ -37,6 +37,11 @@ def fold(text: ColumnOrName) -> Column:
     return F.lower(trim(text))
 
 
+def searchable(text: ColumnOrName) -> Column:
+    """The form in which a text is searched: in lower case, and empty rather than null."""
+    return F.lower(or_else(text, ""))
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and white-space-only text; never null."""
     text = as_column(text)

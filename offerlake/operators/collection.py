@@ -11,7 +11,7 @@ from offerlake.functions import json_values
 from offerlake.functions.dates import iso_text
 from offerlake.functions.expressions import constant, first_case, let, mapped, or_else
 from offerlake.functions.identity import content_id
-from offerlake.functions.text import contains_any, is_shorter, spaced
+from offerlake.functions.text import contains_any, is_shorter, searchable, spaced
 from offerlake.operators.keyed import evaluated, keep_first
 from offerlake.rules import ScreeningRules
 from offerlake.schema import BRONZE_FIELDS
@@ -115,8 +115,10 @@ def _verdict(boards: Sequence[Board], rules: ScreeningRules) -> Column:
         is_technical = contains_any(text, rules.required_tech_keywords)
         return F.when(is_spam, "negative").when(is_technical, KEPT).otherwise("no_tech")
 
-    title = F.lower(or_else("titre", ""))
+    title = searchable("titre")
     cases = [(_is_among([board for board in boards if not board.screened]), KEPT)]
-    cases += [(_is_among([b]) & ~contains_any(title, b.title_keywords), "off_topic") for b in boards if b.title_keywords]
+    for board in boards:
+        if board.title_keywords:
+            cases.append((_is_among([board]) & ~contains_any(title, board.title_keywords), "off_topic"))
     cases.append((is_shorter(or_else("description", ""), rules.description_min_length), "too_short"))
     return first_case(cases, let(F.lower(spaced("titre", "description")), by_keywords))

@@ -14,15 +14,54 @@ from offerlake.schema import NOT_SPECIFIED
 
 # The data skills that enrichment looks for, in the order in which it lists them.
 DATA_SKILLS = (
-    *("python", "r", "sql", "scala", "java", "julia"),
-    *("spark", "hadoop", "kafka", "airflow", "dbt", "hive"),
-    *("aws", "azure", "gcp", "google cloud", "databricks", "snowflake"),
-    *("postgresql", "mysql", "mongodb", "redis", "elasticsearch"),
-    *("machine learning", "deep learning", "nlp", "tensorflow", "pytorch"),
-    *("scikit-learn", "keras", "huggingface", "llm"),
-    *("power bi", "tableau", "looker", "qlik", "matplotlib", "seaborn"),
-    *("etl", "pipeline", "docker", "kubernetes", "git", "api"),
-    *("statistiques", "modélisation", "régression", "clustering"),
+    "python",
+    "r",
+    "sql",
+    "scala",
+    "java",
+    "julia",
+    "spark",
+    "hadoop",
+    "kafka",
+    "airflow",
+    "dbt",
+    "hive",
+    "aws",
+    "azure",
+    "gcp",
+    "google cloud",
+    "databricks",
+    "snowflake",
+    "postgresql",
+    "mysql",
+    "mongodb",
+    "redis",
+    "elasticsearch",
+    "machine learning",
+    "deep learning",
+    "nlp",
+    "tensorflow",
+    "pytorch",
+    "scikit-learn",
+    "keras",
+    "huggingface",
+    "llm",
+    "power bi",
+    "tableau",
+    "looker",
+    "qlik",
+    "matplotlib",
+    "seaborn",
+    "etl",
+    "pipeline",
+    "docker",
+    "kubernetes",
+    "git",
+    "api",
+    "statistiques",
+    "modélisation",
+    "régression",
+    "clustering",
 )
 COORDINATES = ("latitude", "longitude")
 

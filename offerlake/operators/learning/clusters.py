@@ -28,7 +28,8 @@ def number_clusters(members: DataFrame, min_size: int) -> DataFrame:
 
     Offers without a group, or in one smaller than ``min_size``, are noise.
     """
-    groups = members.dropna(subset=["group"]).groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    grouped = members.dropna(subset=["group"])
+    groups = grouped.groupBy("group").agg(F.min("id").alias("first"), F.count("*").alias("size"))
     numbers = numbered(groups.filter(F.col("size") >= min_size), ["first"], "cluster").select("group", "cluster")
     labelled = Lookup(numbers, ["group"]).attach(members, ["id"])
     return labelled.withColumn("cluster", or_else("cluster", NOISE).cast("int")).drop("group")

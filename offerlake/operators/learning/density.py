@@ -51,8 +51,7 @@ def _reachability_graph(points: Measured, rules: ClusteringRules) -> tuple[Looku
     nodes = Lookup(found.filter(F.col("rank") == 1).select(F.col("a").alias("node"), "core", state), ["node"])
 
     pairs = found.select("a", "home", "b", "distance").union(_anchor_edges(probes, points))
-    largest_cell = int(index.sizes.max()) or points.rows
-    parts = largest_cell * (limit + 1) // TASK_EDGES.get(pairs.sparkSession) + 1
+    parts = int(index.sizes.max()) * (limit + 1) // TASK_EDGES.get(pairs.sparkSession) + 1
     edges = at_both_ends(pairs, nodes).select(
         *pairs.columns,
         F.greatest("distance", "core_a", "core_b").alias("reach"),

@@ -56,8 +56,8 @@ def _links(points: Measured, rules: ClusteringRules) -> DataFrame:
         return (_tile_links(visitors, residents, rules) for residents in batches)
 
     routed = checkpoint(_route(points, rules))
-    columns = ("point", "embedding", "weight")
-    found = in_tiles(routed.select(*columns, "cells"), routed.select(*columns, "cell"), link_tile, StructType.fromDDL(LINKS))
+    visitors, residents = routed.drop("cell", "hub"), routed.drop("cells", "hub")
+    found = in_tiles(visitors, residents, link_tile, StructType.fromDDL(LINKS))
     copies = routed.selectExpr("point", "point", "weight - 1")
     nuclei = routed.dropna(subset=["hub"]).select("point", "hub", F.lit(rules.min_samples))
     return found.union(copies).union(nuclei)

@@ -11,6 +11,7 @@ The sweep is exact for every part that fits a task. A larger part, which can onl
 ``MAX_BANDS`` tasks' worth of edges, is joined in one step by aggregation, as if its edges were equally long.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -71,7 +72,7 @@ def select_clusters(members: DataFrame, nodes: Lookup, edges: DataFrame, rules:
 def spanning_forest(edges: pa.Table) -> pa.Table:
     """Drop every edge that is the longest of a cycle among ``edges``; it can never join two groups."""
     edges, roots = _in_order(edges), _Roots()
-    return edges.filter([bool(roots.join(a, b)) for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist())])
+    return edges.filter([bool(roots.join(a, b)) for a, b in _tuples(edges, "a", "b")])
 
 
 def _state(size: Column, mass: Column, below: Column) -> Column:
@@ -179,15 +180,19 @@ def _in_order(edges: pa.Table) -> pa.Table:
     return edges.sort_by([(name, "ascending") for name in EDGE_ORDER])
 
 
+def _tuples(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*[table[name].to_numpy().tolist() for name in columns])
+
+
 def _sweep(edges: pa.Table, rules: ClusteringRules) -> pa.Table:
-    edges = _in_order(edges)
+    edges = _in_order(edges).flatten()
     leaves = {
-        node: _Group(**state)
+        node: _Group(*state)
         for end in "ab"
-        for node, state in zip(edges[end].to_pylist(), edges[f"state_{end}"].to_pylist())
+        for node, *state in _tuples(edges, end, *[f"state_{end}.{name}" for name in STATE.names])
     }
     current, history, roots = dict(leaves), list(leaves.values()), _Roots()
-    for a, b, reach in zip(*[edges[name].to_pylist() for name in ("a", "b", "reach")]):
+    for a, b, reach in _tuples(edges, "a", "b", "reach"):
         if joined := roots.join(a, b):
             merged = _merge({root: current.pop(root) for root in joined}, 1 / max(reach, SHORTEST), rules)
             current[joined[0]] = merged

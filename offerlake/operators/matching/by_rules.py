@@ -2,31 +2,22 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import constant, or_else, texts
-from offerlake.functions.text import fold, split_list, trim, words
-from offerlake.operators.keyed import Lookup
+from offerlake.functions.expressions import or_else, texts
+from offerlake.functions.text import fold, searchable, split_list, trim, words
 from offerlake.operators.matching.profiles import MAX_TOP_K
-from offerlake.operators.search.arrays import true_columns, with_computed
-from offerlake.operators.search.overlap import best_overlaps
 from offerlake.operators.search.ranking import Ranking
-from offerlake.operators.search.signals import occurrences, shared_terms, substrings
-from offerlake.runtime import checkpoint
+from offerlake.operators.search.signals import shared_terms, substrings
 from offerlake.schema import with_fields
 
 OFFER_DETAILS = ("id", "titre", "entreprise", "ville", "contrat", "salaire", "url")
 WISH_POINTS = 2
 
 
-def _lowered(name: str) -> Column:
-    return F.lower(or_else(name, ""))
-
-
 def _if_given(wish: Column) -> Column:
+    """A list of ``wish`` alone, or an empty one if it is null or empty."""
     return F.array_remove(F.array(or_else(wish, "")), "")
 
 
@@ -55,7 +46,7 @@ def match_by_rules(
     candidates = with_fields(offers, searched).select(
         "record_id",
         *details,
-        *[_lowered(name).alias(f"_{name}") for name in searched],
+        *[searchable(name).alias(f"_{name}") for name in searched],
         _if_given(F.col("contrat")).alias("contracts"),
     )
     ranking = Ranking(
@@ -72,44 +63,3 @@ def match_by_rules(
         min_score=1,
     )
     return ranking.over_all(wishes, candidates).withColumn("score", F.col("score").cast("int"))
-
-
-def match_resume_bank(
-    resumes: DataFrame, offers: DataFrame, titles: Sequence[str], skills: Sequence[str], limit: int = 10
-) -> DataFrame:
-    """The best ``limit`` offers by title words and skills for each of any number of parsed résumés.
-
-    Résumés only use the known ``titles`` and ``skills``. So every offer is searched once and shrinks to
-    the set of those that it contains, and the score is the overlap of two small sets. Résumés with
-    equal sets are ranked once.
-    """
-    # A word that a title repeats scores twice, so each repetition is a member of its own.
-    title_words = {title.lower(): _counted(title.lower().split()) for title in titles}
-    known_words = sorted({entry for entries in title_words.values() for entry in entries})
-    known_skills = [skill.lower() for skill in skills]
-    number = {term: index for index, term in enumerate([*known_words, *known_skills])}
-
-    def contained(chunk: pa.RecordBatch) -> list[pa.Array]:
-        in_title = occurrences([word for word, _ in known_words], chunk["titre"])
-        return [true_columns(np.hstack([in_title, occurrences(known_skills, chunk["competences"], chunk["description"])]))]
-
-    searched = ("titre", "competences", "description")
-    lowered = offers.select("id", *[_lowered(name).alias(name) for name in searched])
-    offered = with_computed(lowered, "members array<int>", contained, drop=searched)
-
-    by_title = constant({t: [number[w] for w in entries] for t, entries in title_words.items()}, "map<string,array<int>>")
-    by_skill = constant({skill: number[skill.lower()] for skill in skills}, "map<string,int>")
-    of_title = F.coalesce(F.try_element_at(by_title, F.lower("titre")), F.array())
-    members = F.sort_array(F.concat(of_title, F.transform("competences", lambda skill: by_skill[skill])))
-    asked = checkpoint(resumes.select("resume_id", members.alias("members")))
-    asked = asked.withColumn("signature", F.array_join(F.col("members").cast("array<string>"), ","))
-
-    best = best_overlaps(asked.select("signature", "members").distinct(), offered, limit)
-    entry = F.struct("rank", "id", F.col("score").cast("int").alias("score"))
-    lists = Lookup(best.groupBy("signature").agg(F.collect_list(entry).alias("matches")), ["signature"])
-    return lists.attach(asked, ["resume_id"], "inner").select("resume_id", F.inline("matches"))
-
-
-def _counted(entries: Sequence[str]) -> list[tuple[str, int]]:
-    """Each entry with the number of times that it came before."""
-    return [(entry, entries[:place].count(entry)) for place, entry in enumerate(entries)]

@@ -8,6 +8,7 @@ from offerlake.operators.keyed import Lookup
 from offerlake.operators.matching.profiles import MAX_TOP_K
 from offerlake.operators.search.ranking import SCORE_DIGITS, Ranking
 from offerlake.operators.search.signals import shared_terms
+from offerlake.runtime import shuffle_width
 
 TIE_DIGITS = 9
 
@@ -51,4 +52,6 @@ def match_by_text(profiles: DataFrame, offers: DataFrame) -> DataFrame:
         min_score=10.0**-SCORE_DIGITS,
         digits=TIE_DIGITS,
     )
-    return ranking.over_all(_unit_vectors(queries, frequencies), _unit_vectors(documents, frequencies))
+    # Shuffling the texts once is far less than shuffling their terms for each of the two aggregations.
+    by_id = documents.repartition(shuffle_width(offers.sparkSession), "id")
+    return ranking.over_all(_unit_vectors(queries, frequencies), _unit_vectors(by_id, frequencies))

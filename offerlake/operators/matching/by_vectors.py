@@ -52,7 +52,8 @@ def match_hybrid(profiles: DataFrame, offers: DataFrame, rules: SimilarityRules
     """Rank all offers by a mix of ``cosine`` and ``overlap``, the share of the profile's skills they list."""
     skills = F.array_distinct(split_list(F.lower("competences"))).alias("skills")
     count = F.array_size("skills")
-    probes = _probes(profiles, *REQUEST, skills).withColumn("shares", F.array_repeat(F.try_divide(F.lit(1), count), count))
+    equal_shares = F.array_repeat(F.try_divide(F.lit(1), count), count)
+    probes = _probes(profiles, *REQUEST, skills).withColumn("shares", equal_shares)
     ranking = Ranking(
         signals={"cosine": cosine, "overlap": shared_terms("skills", probe_weights="shares")},
         weights={"cosine": rules.vector_weight, "overlap": rules.keyword_weight},
@@ -67,7 +68,8 @@ def explained_matches(
     profiles: DataFrame, offers: DataFrame, rules: ExplanationRules = ExplanationRules()
 ) -> DataFrame:
     """:func:`match_by_cosine` with readable ``reasons`` for every match."""
-    matches = match_by_cosine(profiles.withColumnRenamed("competences", "claimed"), offers, ["competences"], ["claimed"])
+    claiming = profiles.withColumnRenamed("competences", "claimed")
+    matches = match_by_cosine(claiming, offers, details=["competences"], profile_details=["claimed"])
     reasons = match_reasons(split_list("competences"), split_list("claimed"), "cosine", rules)
     return matches.withColumn("reasons", reasons)
 
@@ -110,7 +112,8 @@ def nearest_offers(offers: DataFrame, limit: int = 10) -> DataFrame:
     ranking = Ranking({"cosine": cosine}, ("point",), ("neighbour_id",), limit + 1)
     index = CellIndex.build(points, COSINE, points, ranking.limit)
     found = index.search(points.frame.filter("searches").select("point", "embedding"), ranking)
-    lists = found.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "score"))).alias("all"))
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "score")))
+    lists = found.groupBy("point").agg(by_rank.alias("all"))
     others = F.slice(F.filter("all", lambda entry: entry["neighbour_id"] != F.col("id")), 1, limit)
     listed = Lookup(lists, ["point"]).attach(members.select("id", "point"), ["id"])
     entries = listed.select("id", F.posexplode(others).alias("place", "entry"))

@@ -97,9 +97,11 @@ class CellIndex:
             return [nearest_centre(metric.project(matrix(chunk["embedding"])), shared.value).astype(np.int32)]
 
         homed = checkpoint(with_computed(points.frame, "cell int", home))
+        counts = homed.groupBy("cell").count().toArrow()
+        sizes = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(centres))
         if len(centres) <= FEW_CELLS or not typical_probes.rows:
-            return cls(metric, homed, centres, np.zeros(len(centres)), len(centres))
-        return cls(metric, homed, centres, *_calibrate(homed, centres, metric, typical_probes, limit))
+            return cls(metric, homed, centres, sizes, len(centres))
+        return cls(metric, homed, centres, sizes, _visits_needed(homed, centres, metric, typical_probes, limit))
 
     def search(self, probes: DataFrame, ranking: Ranking) -> DataFrame:
         """Rank the points of each probe's nearest cells, going further where those hold too few."""
@@ -130,10 +132,8 @@ class CellIndex:
         return cls(metric, points, matrix(cells["centre"]), cells["size"].to_numpy(), cells["visits"][0].as_py())
 
 
-def _calibrate(
-    points: DataFrame, centres: np.ndarray, metric: Metric, probes: Measured, limit: int
-) -> tuple[np.ndarray, int]:
-    """The cells' sizes, and the fewest visits with which trial probes reach the target recall.
+def _visits_needed(points: DataFrame, centres: np.ndarray, metric: Metric, probes: Measured, limit: int) -> int:
+    """The fewest visits with which trial probes reach the target recall.
 
     One pass finds the trial probes' exact lists. A second counts, per cell, the points that are
     nearly as good as the last entry of each list.
@@ -145,16 +145,16 @@ def _calibrate(
     trials = lists.agg(F.first("embedding").alias("embedding"), F.min("score").alias("last"), F.count("*").alias("n"))
     trials = pa.concat_batches(trials.toArrow().sort_by("_trial").to_batches())
     bars = metric.nearly(trials["last"].to_numpy())
-    shape = (len(centres), trials.num_rows + 1)
+    shape = (len(centres), trials.num_rows)
 
     def good_per_cell(chunk: pa.RecordBatch) -> np.ndarray:
         left, right = metric.signal(trials, chunk)
         counts = np.zeros(shape)
-        np.add.at(counts, chunk["cell"].to_numpy(), np.column_stack([right @ left.T >= bars, np.ones(len(right))]))
+        np.add.at(counts, chunk["cell"].to_numpy(), right @ left.T >= bars)
         return counts
 
     counts = total_of(points.select("cell", "embedding"), good_per_cell, shape)
     order = squared_distances(metric.project(matrix(trials["embedding"])), centres).argsort(axis=1)
-    found = np.take_along_axis(counts[:, :-1].T, order, axis=1).cumsum(axis=1)
+    found = np.take_along_axis(counts.T, order, axis=1).cumsum(axis=1)
     recall = np.minimum(found / trials["n"].to_numpy()[:, None], 1).mean(axis=0)
-    return counts[:, -1], int(np.searchsorted(recall, TARGET_RECALL)) + 1
+    return int(np.searchsorted(recall, TARGET_RECALL)) + 1

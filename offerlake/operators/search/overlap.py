@@ -39,7 +39,8 @@ def best_overlaps(probes: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
     best = checkpoint(best)
     last_places = best.filter(F.col("rank") == limit).select(probe_key, "score")
     barred = probes.join(last_places, probe_key, "left").select(*probes.columns, or_else("score", 1).alias("floor"))
-    challengers = replace(ranking, probe_columns=(probe_key, "floor")).within_cells(*_filtered(barred, rest), repeats=True)
+    above_floor = replace(ranking, probe_columns=(probe_key, "floor"))
+    challengers = above_floor.within_cells(*_filtered(barred, rest), repeats=True)
     together = best.drop("rank").union(challengers.select(probe_key, row_key, "score"))
     return top_per_key(together, [probe_key], [F.desc("score"), row_key], limit)
 

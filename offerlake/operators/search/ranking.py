@@ -49,7 +49,10 @@ class Ranking:
         return self._merged(scan(probes, rows, self._leaders, self._schema(probes, rows)))
 
     def within_cells(self, probes: DataFrame, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
-        """The best of the rows whose ``cell`` is among a probe's ``cells``; with ``repeats``, a row may have several."""
+        """The best of the rows whose ``cell`` is among a probe's ``cells``.
+
+        Set ``repeats`` if a row is listed in several cells, so that it counts only once.
+        """
         leaders = in_tiles(probes, rows, self._leaders, self._schema(probes, rows))
         return self._merged(leaders.distinct() if repeats else leaders)
 
@@ -105,33 +108,33 @@ class _Leaderboard:
         weighted = np.hstack([left * ranking.weights.get(name, 1) for name, (left, _) in factors.items()])
         scores = weighted @ np.hstack([right for _, right in factors.values()]).T
         if ranking.tally:
-            self.qualifying += (scores.round(SCORE_DIGITS) >= ranking.min_score).sum(axis=1)
+            self.qualifying += (_settled(scores) >= ranking.min_score).sum(axis=1)
             self.score_sum += scores.sum(axis=1)
 
-        probe, row = self._contenders(scores)
-        score = scores[probe, row].astype(np.float64).round(SCORE_DIGITS) + 0.0
-        order = score.round(ranking.digits)
-        by_merit = np.lexsort((-order, probe))
-        by_merit = by_merit[score[by_merit] >= self.floor[probe[by_merit]]]
-        chosen = by_merit[_places(probe[by_merit]) < self.wanted[probe[by_merit]]]
-        if not len(chosen):
-            return
-        probe, row = probe[chosen], row[chosen]
-        entries = {name: rows[name].take(row) for name in ranking.row_columns}
-        for name, (left, right) in factors.items():
-            is_whole_score = len(factors) == 1 and name not in ranking.weights
-            part = score[chosen] if is_whole_score else np.einsum("ij,ij->i", left[probe], right[row])
-            entries[name] = part.astype(np.float64).round(SCORE_DIGITS)
-        self._admit(pa.record_batch({**entries, "score": score[chosen], "_order": order[chosen], "_probe": probe}))
-
-    def _contenders(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The (probe, row) places of all scores that might enter a list, in that order."""
+        probe, row, score = self._best_pairs(scores)
+        if len(probe):
+            entries = {name: rows[name].take(row) for name in ranking.row_columns}
+            for name, (left, right) in factors.items():
+                is_whole_score = len(factors) == 1 and name not in ranking.weights
+                entries[name] = score if is_whole_score else _settled(np.einsum("ij,ij->i", left[probe], right[row]))
+            entries |= {"score": score, "_order": score.round(ranking.digits), "_probe": probe}
+            self._admit(pa.record_batch(entries))
+
+    def _best_pairs(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The probe, row and score of the pairs that might enter a list: at most a list's worth per probe."""
         slack = 2 * 10.0**-self.ranking.digits
         most = max(int(self.wanted.max()), 1)
         reached = scores >= (self.bar - slack).astype(scores.dtype)[:, None]
         if np.count_nonzero(reached) > 4 * most * len(scores):
             reached &= scores >= np.partition(scores, -most, axis=1)[:, [-most]] - slack
-        return np.divmod(np.flatnonzero(reached), scores.shape[1])
+        probe, row = np.divmod(np.flatnonzero(reached), scores.shape[1])
+        score = _settled(scores[probe, row])
+
+        # The sort is stable, so equal scores stay in the order of the rows' keys.
+        by_merit = np.lexsort((-score.round(self.ranking.digits), probe))
+        by_merit = by_merit[score[by_merit] >= self.floor[probe[by_merit]]]
+        chosen = by_merit[_places(probe[by_merit]) < self.wanted[probe[by_merit]]]
+        return probe[chosen], row[chosen], score[chosen]
 
     def _admit(self, entries: pa.RecordBatch) -> None:
         if self.best is not None:
@@ -152,6 +155,11 @@ class _Leaderboard:
         return pa.record_batch(columns)
 
 
+def _settled(scores: np.ndarray) -> np.ndarray:
+    """Scores as doubles without floating-point noise. Adding zero turns -0.0 into 0.0."""
+    return scores.astype(np.float64).round(SCORE_DIGITS) + 0.0
+
+
 def _places(groups: np.ndarray) -> np.ndarray:
     """Each entry's place from 0 within its run of the sorted ``groups``."""
     sizes = np.bincount(groups)

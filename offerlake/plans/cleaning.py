@@ -40,7 +40,8 @@ def clean_locations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 def extract_skills(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The configured skills that each record's description names as whole words."""
     skills = find_terms("description", inputs.skills(spark, data_dir, rules))
-    return read_table(spark, data_dir, "bronze_offers", spread=True).select("record_id", skills.alias("skills_detected"))
+    bronze = read_table(spark, data_dir, "bronze_offers", spread=True)
+    return bronze.select("record_id", skills.alias("skills_detected"))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

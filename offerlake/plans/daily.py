@@ -6,7 +6,7 @@ from a stop anywhere, run the job again.
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -51,22 +51,8 @@ def daily_run(
     if run_dates is not None:
         pages = pages.filter(utc_date("run_at").isin(list(run_dates)))
 
-    collected = _collect(pages, boards, rules)
-    offers_and_runs = union_all([collected.select("run_at", "board"), pages.select("run_at")])
-    rated = quality_reports(offers_and_runs, rules.volumes)
-
-    def land() -> DataFrame:
-        lake.write_bronze(collected, out_dir, PAGE_ORDER)
-        return lake.read_bronze(spark, out_dir, collected.schema).drop("run_date")
-
-    def report() -> DataFrame:
-        lake.write_quality_reports(checkpoint(rated), out_dir)
-        return lake.read_quality_reports(spark, out_dir, rated.schema)
-
-    bronze, reports = in_parallel(spark, land, report)
-    last_passed = F.max(F.when(~F.col("halted"), F.col("run_at")))
-    cutoff, day = reports.agg(F.unix_micros(last_passed), utc_date(F.coalesce(last_passed, F.max("run_at")))).first()
-    released = checkpoint(bronze.filter(F.col("run_at") <= F.timestamp_micros(F.lit(cutoff).cast("long"))))
+    bronze, reports = _land_and_report(_collect(pages, boards, rules), pages, out_dir, rules)
+    released, day = _released(bronze, reports)
 
     def operational_tables() -> dict[str, DataFrame]:
         offers = OfferTable(spark, data_dir, out_dir)
@@ -76,11 +62,13 @@ def daily_run(
 
     def analytical_tables() -> dict[str, DataFrame]:
         silver = store_silver(bronze_to_silver(released, inputs.skills(spark, data_dir, rules), rules), out_dir)
-        return {"silver": silver, **write_gold(silver, out_dir, day or datetime.now(UTC).date())}
+        return {"silver": silver, **write_gold(silver, out_dir, day)}
 
     operational, analytical = in_parallel(spark, operational_tables, analytical_tables)
     tables = {"bronze": bronze, "quality_reports": reports, **operational, **analytical}
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items())
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
+    )
 
 
 def _collect(pages: DataFrame, boards: Sequence[Board], rules: Rules) -> DataFrame:
@@ -102,3 +90,30 @@ def _collect(pages: DataFrame, boards: Sequence[Board], rules: Rules) -> DataFra
     if not working:
         raise RuntimeError("No board could be collected; the log has each board's error.")
     return union_all(working)
+
+
+def _land_and_report(offers: DataFrame, pages: DataFrame, out_dir: str, rules: Rules) -> list[DataFrame]:
+    """Write ``offers`` and a report for every run of ``pages``; return all of bronze and all reports so far."""
+    spark = offers.sparkSession
+
+    def land() -> DataFrame:
+        lake.write_bronze(offers, out_dir, PAGE_ORDER)
+        return lake.read_bronze(spark, out_dir, offers.schema).drop("run_date")
+
+    def report() -> DataFrame:
+        offers_and_runs = union_all([offers.select("run_at", "board"), pages.select("run_at")])
+        reports = checkpoint(quality_reports(offers_and_runs, rules.volumes))
+        lake.write_quality_reports(reports, out_dir)
+        return lake.read_quality_reports(spark, out_dir, reports.schema)
+
+    return in_parallel(spark, land, report)
+
+
+def _released(bronze: DataFrame, reports: DataFrame) -> tuple[DataFrame, date]:
+    """The offers of all runs up to the last one that passed the gate, and the date to publish them under."""
+    last_passed = F.max(F.when(~F.col("halted"), F.col("run_at")))
+    as_of = F.coalesce(last_passed, F.max("run_at"), F.current_timestamp())
+    cutoff, day = reports.agg(F.unix_micros(last_passed), utc_date(as_of)).first()
+    if cutoff is None:
+        log.warning("No run has passed the volume gate, so no new offer goes beyond bronze.")
+    return bronze.filter(F.col("run_at") <= F.timestamp_micros(F.lit(cutoff).cast("long"))), day

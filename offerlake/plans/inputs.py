@@ -19,7 +19,9 @@ def skill_terms(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     return vocabulary.with_configured_skills(read_table_or_empty(spark, data_dir, "skill_terms"), rules.skills)
 
 
-def skills(spark: SparkSession, data_dir: str, rules: Rules, lists: Sequence[str] = vocabulary.OFFER_LISTS) -> list[str]:
+def skills(
+    spark: SparkSession, data_dir: str, rules: Rules, lists: Sequence[str] = vocabulary.OFFER_LISTS
+) -> list[str]:
     return vocabulary.skill_list(skill_terms(spark, data_dir, rules), lists)
 
 

@@ -10,6 +10,7 @@ from offerlake.functions.vectors import is_usable
 from offerlake.operators import resumes
 from offerlake.operators.learning import embeddings
 from offerlake.operators.matching import by_rules, by_text, by_vectors, evaluation, profiles
+from offerlake.operators.matching.resume_bank import match_resume_bank
 from offerlake.operators.resumes import Extractor
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import COSINE, CellIndex
@@ -85,7 +86,7 @@ def match_all_resumes(
     titles = [entry.title for entry in inputs.job_titles(spark, data_dir)]
     skills = inputs.skills(spark, data_dir, rules, RESUME_LISTS)
     bank = resumes.to_profiles(extract_resume_text(spark, data_dir, pdf_text), titles, skills, rules.current_year)
-    return by_rules.match_resume_bank(bank, read_table(spark, data_dir, "offres_emploi", spread=True), titles, skills)
+    return match_resume_bank(bank, read_table(spark, data_dir, "offres_emploi", spread=True), titles, skills)
 
 
 def recommend_semantic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,8 @@ def entries(text: str) -> str:
 
 def fenced(text: str) -> str:
     """Lower-cased text with a mark on either side of every word, so that ``contains`` finds whole words."""
-    return rf"(chr(1) || regexp_replace(lower({text}), '([^\p{{L}}\p{{N}}_])', chr(2) || '\1' || chr(1), 'g') || chr(2))"
+    marked = rf"regexp_replace(lower({text}), '([^\p{{L}}\p{{N}}_])', chr(2) || '\1' || chr(1), 'g')"
+    return f"(chr(1) || {marked} || chr(2))"
 
 
 def parsed_date(text: str) -> str:

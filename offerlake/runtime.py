@@ -25,7 +25,7 @@ class Limit(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Crossing one of these changes how a job runs, never what it returns.
+# Crossing one of these changes how a job runs. It never changes an exact result or drops a row.
 BROADCAST_BYTES = Limit("spark.offerlake.broadcastBytes", 32 << 20)
 TILE_ROWS = Limit("spark.offerlake.tileRows", 8192)
 TASK_EDGES = Limit("spark.offerlake.taskEdges", 500_000)

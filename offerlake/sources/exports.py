@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from offerlake.functions.csv_values import BYTE_ORDER_MARK
 from offerlake.functions.dates import run_stamp
+from offerlake.sources.filesystem import Location
 
 FORMAT_OPTIONS = {
     "csv": {
@@ -19,12 +20,30 @@ FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": False, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     "parquet": {},
 }
+READ_OPTIONS = {"csv": {"multiLine": True, "lineSep": "\n"}}
+EXPORT_PARTS = ("part-", "_", ".")
 
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     return rows.write.format(file_format).mode("overwrite").options(**FORMAT_OPTIONS[file_format])
 
 
+def _read(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+    options = FORMAT_OPTIONS[file_format] | READ_OPTIONS.get(file_format, {})
+    return spark.read.load(path, file_format, schema, **options)
+
+
+def _replace_export(rows: DataFrame, path: str, file_format: str) -> None:
+    """Write over an earlier export, but never over a file or a folder that holds anything else."""
+    spark = rows.sparkSession
+    target = Location(spark, path)
+    if target.exists():
+        names = [entry.rpartition("/")[2] for entry in Location(spark, f"{path}/*").matches()]
+        if not target.is_folder() or not all(name.startswith(EXPORT_PARTS) for name in names):
+            raise FileExistsError(f"{path} holds something other than an earlier export.")
+    _writer(rows, file_format).save(path)
+
+
 def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = True) -> None:
     """Write UTF-8 CSV files with a header; lists and other nested values become JSON text.
 
@@ -35,18 +54,18 @@ def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = True) -> No
     flat = rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if isinstance(f.dataType, nested)})
     if byte_order_mark:
         flat = flat.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    _writer(flat, "csv").save(path)
+    _replace_export(flat, path, "csv")
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back what :func:`write_csv` wrote, as text. Empty cells are null."""
     schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.options(**FORMAT_OPTIONS["csv"]).csv(path, schema, multiLine=True, lineSep="\n")
+    return _read(spark, path, "csv", schema)
 
 
 def write_report(rows: DataFrame, out_dir: str, name: str) -> None:
     """Write a job's side report as JSON lines under ``reports/<name>``."""
-    _writer(rows.hint("rebalance"), "json").save(f"{out_dir}/reports/{name}")
+    _replace_export(rows.hint("rebalance"), f"{out_dir}/reports/{name}", "json")
 
 
 def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str], file_format: str = "parquet") -> None:
@@ -67,3 +86,8 @@ def write_run_snapshots(rows: DataFrame, path: str, file_format: str, order: Seq
     """Write the rows of each ``run_at`` to ``run=<stamp>``, replacing only those runs."""
     stamped = rows.withColumn("run", run_stamp("run_at"))
     replace_partitions(by_folder(stamped, ["run"], order), path, ["run"], file_format)
+
+
+def read_run_snapshots(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+    """Read back all runs that :func:`write_run_snapshots` wrote with ``schema``."""
+    return _read(spark, path, file_format, schema).select(*schema.names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake.functions.dates import utc_date
-from offerlake.sources.exports import by_folder, replace_partitions, write_run_snapshots
+from offerlake.sources.exports import by_folder, read_run_snapshots, replace_partitions, write_run_snapshots
 
 FOLDERS = ("board", "year", "month", "day")
 
@@ -41,4 +41,4 @@ def write_quality_reports(reports: DataFrame, out_dir: str) -> None:
 
 
 def read_quality_reports(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).json(_reports_path(out_dir)).select(*schema.names)
+    return read_run_snapshots(spark, _reports_path(out_dir), "json", schema)

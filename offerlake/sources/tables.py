@@ -37,11 +37,13 @@ class VersionedFolder:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def last_number(self) -> int:
+        """The number of the newest completed version; 0 if there is none."""
+        return max((int(version.rpartition("/")[2].partition("-")[0]) for version in self.versions()), default=0)
+
     def next_version(self) -> str:
         """A fresh folder that readers ignore until it is passed to :meth:`commit`."""
-        numbers = [int(version.rpartition("/")[2].partition("-")[0]) for version in self.versions()]
-        stamp = f"{datetime.now(UTC):%Y%m%d_%H%M%S}"
-        return f"{self.path}/{max(numbers, default=0) + 1:08d}-{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.path}/{self.last_number() + 1:08d}-{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, version: str) -> None:
         Location(self.spark, f"{version}/{MARKER}").touch()

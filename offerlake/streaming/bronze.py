@@ -7,11 +7,10 @@ from offerlake.operators.silver import bronze_to_silver
 from offerlake.operators.volumes import landed_counts
 from offerlake.plans import inputs
 from offerlake.rules import DEFAULT_RULES, Rules
-from offerlake.runtime import checkpoint, output_folder
+from offerlake.runtime import output_folder
 from offerlake.schema import DERIVED_FIELDS
 from offerlake.sources.catalog import stream_table
-from offerlake.sources.tables import SnapshotTable
-from offerlake.streaming.runner import catch_up
+from offerlake.streaming.runner import catch_up, keep_current, state_on_disk
 
 
 def stream_silver(
@@ -43,7 +42,7 @@ def stream_source_volume(
 ) -> DataFrame:
     """Keep each run's volume and status per board current. Late records correct their own run."""
     counts = landed_counts(stream_table(spark, data_dir, "bronze_offers", files_per_batch), rules.volumes)
-    return _keep_current(counts, ["run_at", "board"], output_folder(spark, out_dir), "source_volume")
+    return keep_current(counts, ["run_at", "board"], output_folder(spark, out_dir), "source_volume")
 
 
 def stream_offer_sightings(
@@ -62,20 +61,5 @@ def stream_offer_sightings(
             F.count("*").alias("sightings"),
         )
     )
-    return _keep_current(sightings, ["id"], output_folder(spark, out_dir), "offer_sightings")
-
-
-def _keep_current(totals: DataFrame, keys: list[str], out_dir: str, name: str) -> DataFrame:
-    """Mirror a streaming aggregate in a table.
-
-    A batch delivers the new totals of the keys that it touched, not increments, so writing it twice
-    changes nothing.
-    """
-    spark = totals.sparkSession
-    table = SnapshotTable(spark, f"{out_dir}/{name}")
-
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(checkpoint(changed), keys)
-
-    catch_up(totals.writeStream.outputMode("update").foreachBatch(store), out_dir, name)
-    return table.read() if table.exists() else spark.createDataFrame([], totals.schema)
+    with state_on_disk(spark):
+        return keep_current(sightings, ["id"], output_folder(spark, out_dir), "offer_sightings")

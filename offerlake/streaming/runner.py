@@ -1,8 +1,53 @@
-"""Run a stream until it has caught up."""
+"""Run a stream until it has caught up, and keep its results in a table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerlake.operators.keyed import keep_first
+from offerlake.sources.tables import AppendTable, SnapshotTable
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def catch_up(writer: DataStreamWriter, out_dir: str, name: str) -> None:
     """Process all available input and stop. Progress and state are kept under ``streams/<name>``."""
-    writer.option("checkpointLocation", f"{out_dir}/streams/{name}").trigger(availableNow=True).start().awaitTermination()
+    resumable = writer.option("checkpointLocation", f"{out_dir}/streams/{name}")
+    resumable.trigger(availableNow=True).start().awaitTermination()
+
+
+def keep_current(totals: DataFrame, keys: list[str], out_dir: str, name: str) -> DataFrame:
+    """Catch up on a streaming aggregate and return the table that mirrors it, one row per key.
+
+    A batch only logs the new totals of the keys that it touched, so its cost doesn't grow with the
+    table and a replay repeats the same values. The log is merged into the table once, at the end. Each
+    version of the table has a log of its own, so a merge that was interrupted is simply done again.
+    """
+    spark = totals.sparkSession
+    table = SnapshotTable(spark, f"{out_dir}/{name}")
+    changes = AppendTable(spark, f"{out_dir}/{name}_changes/after-{table.last_number()}")
+
+    def log_batch(changed: DataFrame, batch_id: int) -> None:
+        changes.append(changed.withColumn("batch", F.lit(batch_id).cast("long")))
+
+    catch_up(totals.writeStream.outputMode("update").foreachBatch(log_batch), out_dir, name)
+    if changes.exists():
+        table.upsert(keep_first(changes.read(), keys, [-F.col("batch")]).drop("batch"), keys)
+    return table.read() if table.exists() else spark.createDataFrame([], totals.schema)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started here keep state that outgrows memory, unless the session names its own store."""
+    is_chosen = spark.conf.get(STATE_STORE, None) is not None
+    if not is_chosen:
+        spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(STATE_STORE)

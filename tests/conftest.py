@@ -13,6 +13,11 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to run whole jobs on")
 
 
+def pytest_itemcollected(item):
+    if "sample" in item.fixturenames:
+        item.add_marker("sample")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})

@@ -1,5 +1,6 @@
 """Building small tables and comparing results. All offers, people and addresses in the tests are made up."""
 
+import hashlib
 import json
 import math
 from datetime import UTC, datetime, timedelta
@@ -42,6 +43,10 @@ def page(page_id: int, board: str, body, **values) -> dict:
     return {**stored, "payload": payload, **values}
 
 
+def md5(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
 def vector(*leading: float) -> list[float]:
     """An embedding that starts with ``leading`` and is zero after that."""
     return [*map(float, leading), *[0.0] * (EMBEDDING_SIZE - len(leading))]

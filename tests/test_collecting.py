@@ -1,7 +1,6 @@
 """The collectors against a posting-by-posting model, and their snapshots."""
 
 import csv
-import hashlib
 import json
 from collections import Counter
 from pathlib import Path
@@ -13,7 +12,7 @@ from offerlake.boards.declaration import Board, fixed, text
 from offerlake.plans import collecting
 from offerlake.rules import Rules, ScreeningRules
 from offerlake.schema import OFFER_FIELDS, REQUIRED_FIELDS
-from tests.support import LONG_TEXT, NP, DataFolder, assert_same_rows, json_lines, keyed, page, rows, run, stored
+from tests.support import LONG_TEXT, NP, DataFolder, assert_same_rows, json_lines, keyed, md5, page, rows, run, stored
 
 ARRAYS = {
     **dict.fromkeys(["adzuna", "findwork", "themuse"], "results"),
@@ -29,6 +28,10 @@ class Number(str):
     """A JSON number as it was written."""
 
 
+def parse(document):
+    return json.loads(document, parse_int=Number, parse_float=Number)
+
+
 class Posting:
     def __init__(self, value):
         self.value = value
@@ -119,9 +122,10 @@ def verdict(board, title, description):
     def mentions(words, searched=f"{title} {description}"):
         return any(word in searched.lower() for word in words.split("|"))
 
+    on_topic = mentions("data|analyst|scientist|engineer|ml|ai|machine learning", title)
     tests = {
         "kept": board == "france_travail",
-        "off_topic": board == "jobicy" and not mentions("data|analyst|scientist|engineer|ml|ai|machine learning", title),
+        "off_topic": board == "jobicy" and not on_topic,
         "too_short": len(description) < 50,
         "negative": mentions("stage non rémunéré|arnaque|spam|formation payante"),
         "no_tech": not mentions("python|sql|data|cloud|dev|engineer|analyste"),
@@ -133,7 +137,7 @@ def all_postings(data_dir):
     pages = {row["page_id"]: row for row in stored(data_dir, "board_pages")}
     for _, row in sorted(pages.items()):
         try:
-            elements = Posting(json.loads(row["payload"], parse_int=Number, parse_float=Number)).raw(ARRAYS[row["board"]])
+            elements = Posting(parse(row["payload"])).raw(ARRAYS[row["board"]])
         except (ValueError, TypeError, KeyError):
             continue
         if row["http_status"] in range(200, 300) and isinstance(elements, list):
@@ -155,7 +159,7 @@ def expected_offers(postings, board):
         if row["verdict"] == "kept":
             found = {name: row[name] for name in ("page_id", "position", "run_at", *OFFER_FIELDS)}
             if found["id"] is None:
-                found["id"] = hashlib.md5((row["titre"] + row["entreprise"] + row["ville"] + board).encode()).hexdigest()
+                found["id"] = md5(row["titre"] + row["entreprise"] + row["ville"] + board)
             if board in ("arbeitnow", "linkedin"):
                 found["competences_extraites"] = row["competences"]
             yield found | {"description": row["description"][: 2000 if board == "france_travail" else 500]}
@@ -172,12 +176,13 @@ def pick(found, *names):
 
 def test_unnest_pages(spark, sample, postings):
     found = rows(collecting.unnest_pages(spark, sample))
-    parsed = [row | {"posting": json.loads(row["posting"], parse_int=Number, parse_float=Number)} for row in found]
+    parsed = [row | {"posting": parse(row["posting"])} for row in found]
     assert_same_rows(parsed, pick(postings, "page_id", "position", "board", "run_at", "posting"))
 
 
 def test_screen_postings(spark, sample, postings):
-    assert_same_rows(collecting.screen_postings(spark, sample), pick(postings, "page_id", "position", "board", "verdict"))
+    expected = pick(postings, "page_id", "position", "board", "verdict")
+    assert_same_rows(collecting.screen_postings(spark, sample), expected)
 
 
 @pytest.mark.parametrize("board", ARRAYS)
@@ -230,7 +235,7 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, data, out, tmp_path):
     collecting.collect_adzuna(spark, again, out)
 
     first, second = json_lines(f"{out}/snapshots/adzuna")
-    assert (first["titre"], first["salaire"], second["titre"], second["salaire"]) == ("one", "44000€", "redone", "44002€")
+    assert [(row["titre"], row["salaire"]) for row in (first, second)] == [("one", "44000€"), ("redone", "44002€")]
     assert (first["code_postal"], first["scraped_at"]) == (None, "2026-04-01T08:00:00+00:00")
 
 
@@ -246,7 +251,7 @@ def test_a_declared_board_gets_screening_and_ids(spark, data):
     fields = {name: fixed("x") for name in REQUIRED_FIELDS} | {"description": text("body.text")}
     board = Board("campus", "$.page.items", "body struct<text: string>", fields)
     data.add("board_pages", [page(1, "campus", {"page": {"items": [{}, {"body": {"text": LONG_TEXT}}]}})])
-    assert keyed(collecting.collect_board(spark, data, board), "position", "id") == {1: hashlib.md5(b"xxxx").hexdigest()}
+    assert keyed(collecting.collect_board(spark, data, board), "position", "id") == {1: md5("xxxx")}
 
 
 @pytest.mark.parametrize("lacking", REQUIRED_FIELDS)

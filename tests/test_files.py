@@ -31,7 +31,7 @@ def file_records(file, empty_cell=None):
             return [item for item in (document if isinstance(document, list) else [document]) if isinstance(item, dict)]
         if path.endswith(".csv"):
             lines = csv.DictReader(io.StringIO(file["file_bytes"].decode("utf-8-sig"), newline=""), strict=True)
-            return [{name: cell or (None if name == "id" else empty_cell) for name, cell in row.items()} for row in lines]
+            return [{name: row[name] or (None if name == "id" else empty_cell) for name in row} for row in lines]
     except (ValueError, csv.Error):
         pass
     return []
@@ -81,8 +81,10 @@ def simulate_load(sample, files):
         for found in [] if is_stub else file_records(file, NP):
             own = found | {"titre": found.get("titre") or None}
             legacy = {name: found.get(old) for name, old in LEGACY_NAMES.items()}
-            row = {name: value for layer in (fallbacks, legacy, own) for name, value in layer.items() if value is not None}
-            outcome = "errors" if not (row.get("id") and row.get("titre")) else "skipped" if row["id"] in table else "inserted"
+            row = {name: layer[name] for layer in (fallbacks, legacy, own) for name in layer if layer[name] is not None}
+            outcome = "errors"
+            if row.get("id") and row.get("titre"):
+                outcome = "skipped" if row["id"] in table else "inserted"
             tally.update(["records", outcome])
             if outcome == "inserted":
                 table[row["id"]] = row | {"origin": "inserted", "file_path": path}
@@ -158,7 +160,8 @@ def test_unreadable_files_are_reported(spark, data, out):
 
 def test_board_and_date_bounds_leave_other_files_unopened(spark, data):
     def land(board, day):
-        return data.add_file(f"offer_files/bronze/raw/{board}/2026/04/0{day}/f.json", json.dumps(offer(f"{board}{day}")))
+        path = f"offer_files/bronze/raw/{board}/2026/04/0{day}/f.json"
+        return data.add_file(path, json.dumps(offer(f"{board}{day}")))
 
     land("adzuna", 2)
     outside = [land("adzuna", 1), land("adzuna", 3), land("jobicy", 2)]

@@ -183,7 +183,10 @@ def test_terms_are_whole_words_in_vocabulary_order(check):
 
 
 @few_big_examples
-@given(many(st.text("ab+ é_", max_size=10)), st.lists(st.text("ab+ ", min_size=1, max_size=4), min_size=15, unique=True))
+@given(
+    values=many(st.text("ab+ é_", max_size=10)),
+    vocabulary=st.lists(st.text("ab+ ", min_size=1, max_size=4), min_size=15, unique=True),
+)
 def test_terms_agree_with_trying_every_position(apply, values, vocabulary):
     def holds(value, term):
         padded = f" {value} "
@@ -257,12 +260,13 @@ def test_json_numbers_keep_their_spelling(check):
 
 def test_json_values_of_unexpected_type_are_null(check):
     schema = StructType.fromDDL("t string, n double, b boolean, l array<string>, o struct<t: string>")
+    read, absent = ("1.0", 2.5, True, ["a", "1", None], ("x",)), (None, None, None, None, (None,))
     check(
         lambda value: json_values.as_type(json_values.parse(value), schema),
         {
-            '{"t": 1.0, "n": 2.50, "b": true, "l": ["a", 1, {}], "o": {"t": "x"}}': ("1.0", 2.5, True, ["a", "1", None], ("x",)),
-            '{"t": true, "n": "2", "b": "true", "l": "a", "o": [1]}': (None, None, None, None, (None,)),
-            '{"t": {"a": 1}, "n": null, "b": 1, "l": {}, "o": "x"}': (None, None, None, None, (None,)),
+            '{"t": 1.0, "n": 2.50, "b": true, "l": ["a", 1, {}], "o": {"t": "x"}}': read,
+            '{"t": true, "n": "2", "b": "true", "l": "a", "o": [1]}': absent,
+            '{"t": {"a": 1}, "n": null, "b": 1, "l": {}, "o": "x"}': absent,
         },
     )
 

@@ -1,6 +1,5 @@
 """Ties, limits and encoders in recommendations."""
 
-import hashlib
 import re
 import sys
 from itertools import combinations
@@ -13,7 +12,7 @@ from offerlake.operators.learning import embeddings
 from offerlake.operators.learning.embeddings import model_encoder
 from offerlake.plans import recommending, vectors
 from offerlake.rules import Rules, SimilarityRules
-from tests.support import json_lines, keyed, offer, record, rows, stored, vector
+from tests.support import json_lines, keyed, md5, offer, record, rows, stored, vector
 
 
 def ranked(frame, *columns):
@@ -38,7 +37,8 @@ def test_the_rule_score_adds_up(spark, data, out):
     assert ranked(matches, "profile_id", "record_id", "score") == [(1, 2, 8), (1, 1, 6), (1, 3, 1), (2, 1, 2)]
     rejected = {row["profile_id"]: row["status"] for row in json_lines(f"{out}/reports/rejected_profiles")}
     assert rejected == {3: "no_input", 4: "bad_top_k"}
-    quality = keyed(recommending.evaluate_rule_matches(spark, data), "profile_id", "precision_at_5", "found", "recall_at_5")
+    evaluation = recommending.evaluate_rule_matches(spark, data)
+    quality = keyed(evaluation, "profile_id", "precision_at_5", "found", "recall_at_5")
     assert quality == {1: (0.6, 2, 1.0), 2: (0.2, 1, 0.25)}
 
 
@@ -47,9 +47,10 @@ def test_ties_go_to_the_lower_id_across_chunks(spark, data):
     kinds = random.normal(size=(3, 384)).astype(np.float32)
     ids = [f"o{number:04d}" for number in random.permutation(5000)]
     data.add("offres_emploi", [offer(id) for id in ids])
-    data.add("offer_vectors", [{"id": id, "embedding": kinds[int(id[1:]) % 3] * 2 ** (i % 4)} for i, id in enumerate(ids)])
-    probes = [kinds[1] + 0.1, vector()]
-    data.add("candidate_profiles", [{"profile_id": i, "titre": "x", "top_k": 3, "embedding": v} for i, v in enumerate(probes)])
+    rescaled = {id: kinds[int(id[1:]) % 3] * 2 ** (place % 4) for place, id in enumerate(ids)}
+    data.add("offer_vectors", [{"id": id, "embedding": values} for id, values in rescaled.items()])
+    probes = enumerate([kinds[1] + 0.1, vector()])
+    data.add("candidate_profiles", [{"profile_id": i, "titre": "x", "top_k": 3, "embedding": v} for i, v in probes])
 
     found = [id for (id,) in ranked(recommending.recommend_semantic(spark, data), "id")]
     assert found == ["o0001", "o0004", "o0007", "o0000", "o0001", "o0002"]
@@ -80,31 +81,32 @@ def test_skills_can_lift_a_distant_offer(spark, data):
     assert found == [("skilled", 0.6, 0.75, 0.645), ("near", 0.8, 0.0, 0.56)]
 
 
-def offer_text(row):
-    return " ".join(row[name] or "" for name in ("titre", "competences", "description"))
+def offer_texts(data_dir):
+    parts = ("titre", "competences", "description")
+    return {row["id"]: " ".join(row[name] or "" for name in parts) for row in stored(data_dir, "offres_emploi")}
 
 
 def test_the_default_encoder_puts_similar_texts_close(spark, sample):
     found = keyed(vectors.embed_offers(spark, sample), "id", "text", "embedding")
-    assert {id: text for id, (text, _) in found.items()} == {row["id"]: offer_text(row) for row in stored(sample, "offres_emploi")}
+    assert {id: text for id, (text, _) in found.items()} == offer_texts(sample)
     by_text = dict(found.values())
     assert all(by_text[text] == values and len(values) == 384 for text, values in found.values())
 
-    worded = [(set(re.findall(r"[^\W\d_]+", text.lower())), np.array(values)) for text, values in sorted(by_text.items())]
+    worded = [(set(re.findall(r"[^\W\d_]+", text.lower())), np.array(by_text[text])) for text in sorted(by_text)]
     worded = [(words, values / np.linalg.norm(values)) for words, values in worded if words][:600]
     pairs = np.array([(len(a & b) / len(a | b), u @ v) for (a, u), (b, v) in combinations(worded, 2)])
     assert pairs[pairs[:, 0] >= 0.8, 1].mean() >= pairs[pairs[:, 0] < 0.2, 1].mean() + 0.4
 
 
 def test_refresh_of_the_sample_store(spark, sample, out):
-    texts = {row["id"]: offer_text(row) for row in stored(sample, "offres_emploi")}
+    texts = offer_texts(sample)
     before = {row["id"]: row for row in stored(sample, "offer_vectors")}
     fresh = keyed(vectors.embed_offers(spark, sample), "id", "embedding")
 
     def outcome(id):
         if id not in texts or id not in before:
             return ("added", fresh[id]) if id in texts else ("dropped", None)
-        is_current = before[id]["text_md5"] == hashlib.md5(texts[id].encode()).hexdigest() and before[id]["embedding"]
+        is_current = before[id]["text_md5"] == md5(texts[id]) and before[id]["embedding"]
         return ("reused", before[id]["embedding"]) if is_current else ("rebuilt", fresh[id])
 
     first = keyed(vectors.refresh_embedding_store(spark, sample, out), "id", "action", "embedding")
@@ -120,10 +122,12 @@ def test_a_refresh_encodes_only_what_is_new(spark, data, out):
 
         return model
 
-    vectors.refresh_embedding_store(spark, data.add("offres_emploi", [offer("a", titre="Old")]), out, counting_encoder("old"))
+    data.add("offres_emploi", [offer("a", titre="Old")])
+    vectors.refresh_embedding_store(spark, data, out, counting_encoder("old"))
     data.add("offres_emploi", [offer("b")])
     refreshed = rows(vectors.refresh_embedding_store(spark, data, out, model_encoder(refuses_old_texts)))
-    assert {row["id"]: (row["action"], row["embedding"][0]) for row in refreshed} == {"a": ("reused", 1), "b": ("added", 7)}
+    outcomes = {row["id"]: (row["action"], row["embedding"][0]) for row in refreshed}
+    assert outcomes == {"a": ("reused", 1), "b": ("added", 7)}
 
 
 @pytest.mark.parametrize("encoder", [counting_encoder("cobol", "baker"), embeddings.hashing_encoder])
@@ -131,7 +135,8 @@ def test_raw_text_is_ranked_with_the_given_encoder(spark, data, encoder):
     data.add("offres_emploi", [offer(title, titre=title) for title in ("Baker", "Cobol wizard", "Pilot")])
     requests = [{"titre": "baker", "profile_text": "I love COBOL"}, {"titre": "baker"}]
     data.add("candidate_profiles", [{"profile_id": i, "top_k": 1, **request} for i, request in enumerate(requests)])
-    assert ranked(recommending.recommend_with_pretrained_encoder(spark, data, encoder), "id") == [("Cobol wizard",), ("Baker",)]
+    matches = recommending.recommend_with_pretrained_encoder(spark, data, encoder)
+    assert ranked(matches, "id") == [("Cobol wizard",), ("Baker",)]
 
 
 def test_the_sentence_encoder_loads_its_model_by_name(monkeypatch):

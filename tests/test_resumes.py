@@ -12,7 +12,7 @@ from offerlake.plans.cleaning_sql import SKILL_VOCABULARY
 from offerlake.plans.silver_sql import PASSING_RECORDS
 from offerlake.runtime import BROADCAST_BYTES, TILE_ROWS
 from offerlake.sources.documents import docx_text, simple_pdf_text
-from tests.support import assert_same_rows, json_lines, keyed, record, rows, run, stored
+from tests.support import assert_same_rows, json_lines, keyed, record, run, stored
 
 SENTENCE = "Data engineer, 4 ans d'expérience en Python"
 
@@ -48,7 +48,8 @@ def upload(resume_id, name, content):
 
 def test_docx_joins_runs_and_skips_tables_and_blank_paragraphs():
     body = (
-        "<p><pPr><tabs><tab/></tabs></pPr><r><t>Da</t></r><hyperlink><r><t>ta</t><tab/><t>x</t><br/></r></hyperlink></p>"
+        "<p><pPr><tabs><tab/></tabs></pPr><r><t>Da</t></r>"
+        "<hyperlink><r><t>ta</t><tab/><t>x</t><br/></r></hyperlink></p>"
         f"{paragraph('&#160; ')}<p/><tbl><tr><tc>{paragraph('cell')}</tc></tr></tbl>{paragraph('R&amp;D')}"
     )
     assert docx_text(docx(body)) == "Data\tx\n\nR&D"
@@ -57,7 +58,8 @@ def test_docx_joins_runs_and_skips_tables_and_blank_paragraphs():
 @pytest.mark.parametrize("flate", [False, True])
 def test_pdf_lines_follow_the_page_tree(flate):
     first = rb"BT (caf\351 \(a\\b\) (nested)) Tj T* (endstream endobj) Tj ET"
-    assert simple_pdf_text(pdf(first, b"", b"(\x96 end)'", flate=flate)) == "café (a\\b) (nested)\nendstream endobj\n\n– end"
+    content = pdf(first, b"", b"(\x96 end)'", flate=flate)
+    assert simple_pdf_text(content) == "café (a\\b) (nested)\nendstream endobj\n\n– end"
 
 
 def test_every_rejected_file_has_a_reason(spark, data, out):
@@ -92,7 +94,8 @@ def test_every_rejected_file_has_a_reason(spark, data, out):
 def test_a_folder_of_resumes_with_an_own_pdf_extractor(spark, data):
     data.add_file("resume_files/17/cv.pdf", SENTENCE)
     data.add_file("resume_files/inbox/cv.docx", docx(paragraph(SENTENCE)))
-    texts = keyed(resumes.extract_resume_text(spark, data, lambda content: content.decode().upper()), "resume_id", "text")
+    extracted = resumes.extract_resume_text(spark, data, pdf_text=lambda content: content.decode().upper())
+    texts = keyed(extracted, "resume_id", "text")
     assert texts.pop(17) == SENTENCE.upper()
     assert list(texts.values()) == [SENTENCE]
 
@@ -113,9 +116,11 @@ def holds(text, term):
 
 
 def years_in(text):
-    stated = r"(\d+)\s*(?:ans?|years?)\s*(?:d['e\s]|of\s+)?exp[ée]rience", r"exp[ée]rience\s+(?:de\s+)?(\d+)\s*(?:ans?|years?)"
-    begun = r"depuis\s+(20\d\d)", r"(20\d\d)\s*[-–]\s*(?:présent|present|aujourd'hui|now|current)"
-    spans = [int(n) if pattern in stated else 2026 - int(n) for pattern in stated + begun for n in re.findall(pattern, text.lower())]
+    unit = r"\s*(?:ans?|years?)"
+    stated = [rf"(\d+){unit}\s*(?:d['e\s]|of\s+)?exp[ée]rience", rf"exp[ée]rience\s+(?:de\s+)?(\d+){unit}"]
+    begun = [r"depuis\s+(20\d\d)", r"(20\d\d)\s*[-–]\s*(?:présent|present|aujourd'hui|now|current)"]
+    spans = [int(number) for pattern in stated for number in re.findall(pattern, text.lower())]
+    spans += [2026 - int(year) for pattern in begun for year in re.findall(pattern, text.lower())]
     return max((span for span in spans if span in range(41)), default=None)
 
 
@@ -167,7 +172,10 @@ def test_skill_supply_demand(spark, sample, texts, vocabulary):
 def ranked(resume, offers, limit, bonus=lambda key: 0):
     """``(rank, key, score)`` of the best of ``offers``, which are lower-cased ``(key, title, searched text)``."""
     words, skills = resume["titre"].lower().split(), [skill.lower() for skill in resume["competences"]]
-    scores = [(sum(w in title for w in words) + sum(s in body for s in skills) + bonus(key), key) for key, title, body in offers]
+    scores = [
+        (sum(word in title for word in words) + sum(skill in body for skill in skills) + bonus(key), key)
+        for key, title, body in offers
+    ]
     best = sorted((-score, key) for score, key in scores if score)[:limit]
     return [(rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
 
@@ -197,7 +205,8 @@ def test_recommend_from_resumes(spark, sample, duck, parsed):
         contract, city = (profile["contrat"] or "").strip(), (profile["ville"] or "").strip().lower()
 
         def wishes(key, contract=contract, city=city):
-            return 2 * bool(contract and contract == bronze[key]["contrat"]) + 2 * bool(city and city in bronze[key]["ville"].lower())
+            met = [contract and contract == bronze[key]["contrat"], city and city in bronze[key]["ville"].lower()]
+            return 2 * sum(map(bool, met))
 
         if profile["resume_id"] in parsed and 1 <= limit <= 50:
             for rank, key, score in ranked(parsed[profile["resume_id"]], offers, limit, wishes):
@@ -212,6 +221,6 @@ def test_requests_without_a_usable_resume_are_reported(spark, data, out):
     wishes = [{"resume_id": 1, "ville": "paris"}, {"resume_id": 2}, {"resume_id": 3}, {"resume_id": 1, "top_k": 0}, {}]
     data.add("candidate_profiles", [{"profile_id": number, **wish} for number, wish in enumerate(wishes)])
 
-    assert [(row["profile_id"], row["score"]) for row in rows(recommending.recommend_from_resumes(spark, data, out))] == [(0, 2)]
+    assert keyed(recommending.recommend_from_resumes(spark, data, out), "profile_id", "score") == {0: 2}
     reported = {row["profile_id"]: row["status"] for row in json_lines(f"{out}/reports/rejected_profiles")}
     assert reported == {1: "resume_unsupported", 2: "resume_missing", 3: "bad_top_k"}

@@ -46,10 +46,13 @@ def test_the_example_file_states_the_defaults():
 def test_later_files_win_and_zero_is_a_value(rule_file):
     first = rule_file("similarity_thresholds: {min_cosine: 0.5, hybrid_weights: {vector: 0.6}}", "first.yaml")
     rules = load_rules(first, rule_file("similarity_thresholds: {min_cosine: 0}\nnegative_keywords: []"))
-    assert (rules.similarity.min_cosine, rules.similarity.vector_weight, rules.screening.negative_keywords) == (0, 0.6, ())
+    assert (rules.similarity.min_cosine, rules.similarity.vector_weight) == (0, 0.6)
+    assert rules.screening.negative_keywords == ()
 
 
-@pytest.mark.parametrize("text", ["a: [", "- 1", "contract_mapping: {x: {keywords: [a]}}", "clustering_config: {metric: taxi}"])
+@pytest.mark.parametrize(
+    "text", ["a: [", "- 1", "contract_mapping: {x: {keywords: [a]}}", "clustering_config: {metric: taxi}"]
+)
 def test_bad_files_are_refused(rule_file, text):
     with pytest.raises(ValueError):
         load_rules(rule_file(text))

@@ -101,7 +101,8 @@ def test_components_of_chains_hubs_and_tangles(spark, setting, task_edges):
     links = [(i, i + 1) for i in range(1500)] + [(2000, i) for i in range(2001, 3000)]
     links += [tuple(dice.sample(range(4000, 5000), 2)) for _ in range(600)]
     groups = defaultdict(set)
-    for node, component in keyed(connected_components(spark.createDataFrame(links, "a long, b long")), "node", "component").items():
+    labels = connected_components(spark.createDataFrame(links, "a long, b long"))
+    for node, component in keyed(labels, "node", "component").items():
         groups[component].add(node)
     assert set(map(frozenset, groups.values())) == flood_fill(links)
     assert all(component in nodes for component, nodes in groups.items())
@@ -137,7 +138,8 @@ def test_linked_jobs_follow_long_chains_and_ignore_placeholders(spark, data, set
 
 def test_merging_accepts_different_columns(spark):
     one = spark.createDataFrame([(2, "a", "x", "")], "record_id long, board string, id string, titre string")
-    other = spark.createDataFrame([(1, "b", "x", "u"), (3, "b", None, "v"), (4, "b", "", "w")], "record_id long, board string, id string, url string")
+    linked = [(1, "b", "x", "u"), (3, "b", None, "v"), (4, "b", "", "w")]
+    other = spark.createDataFrame(linked, "record_id long, board string, id string, url string")
     merged = merge_by_priority([one, other], ["a", "absent", "b"], ["id", "titre", "url"])
     assert keyed(merged, "record_id", "id", "titre", "url") == {2: ("x", NP, NP), 3: (NP, NP, "v")}
 
@@ -147,7 +149,8 @@ def test_distinct_counts_are_close(spark, sample, duck):
         "SELECT coalesce(board, '*'), count(*), count(DISTINCT id), count(DISTINCT entreprise), count(DISTINCT ville)"
         " FROM bronze_offers GROUP BY ROLLUP (board)"
     ).fetchall()
-    found = keyed(profiling.approx_distinct_counts(spark, sample), "board", "scope", "records", "offers", "employers", "cities")
+    estimates = profiling.approx_distinct_counts(spark, sample)
+    found = keyed(estimates, "board", "scope", "records", "offers", "employers", "cities")
     assert found == {
         board: ("all" if board == "*" else "board", records, *[pytest.approx(n, rel=0.05, abs=2) for n in distinct])
         for board, records, *distinct in exact

@@ -13,13 +13,26 @@ from offerlake.operators.volumes import RunHalted
 from offerlake.plans import bronze, gold, loading, profiling, silver, standardizing, warehouse
 from offerlake.schema import DERIVED_FIELDS, STORED_FIELDS
 from offerlake.sources.catalog import read_table
-from offerlake.sources.exports import write_csv
+from offerlake.sources.exports import read_run_snapshots, write_csv, write_run_snapshots
 from offerlake.sources.jdbc import SqlTable, embedded_database
 from offerlake.sources.lake import read_bronze
 from offerlake.sources.tables import AppendTable, MissingTable, SnapshotTable
-from tests.support import LONG_TEXT, NP, DataFolder, assert_same_rows, json_lines, keyed, offer, record, rows, run, stored
-
-AWKWARD_TEXTS = [" padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "C:\\", '\\"', "🚀 é", "007", "N/A", "#1", '""', "x" * 70_000, "", None]
+from tests.support import (
+    LONG_TEXT,
+    NP,
+    DataFolder,
+    assert_same_rows,
+    json_lines,
+    keyed,
+    offer,
+    record,
+    rows,
+    run,
+    stored,
+)
+
+AWKWARD_TEXTS = [" padded\t", 'a,"b"', "a\nb", "a\r\nb", "a\rb", "C:\\", '\\"', "🚀 é"]
+AWKWARD_TEXTS += ["007", "N/A", "#1", '""', "x" * 70_000, "", None]
 
 
 def csv_rows(folder) -> list[dict]:
@@ -54,10 +67,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, out, kind, write, fina
 
 def test_silver_derives_its_columns_and_keeps_snapshots(spark, data, out, tmp_path):
     skills = [{"term_id": i, "term_list": "hard_skills", "term": term} for i, term in enumerate(["SQL", "Power BI"])]
+    shortest, longest = "Power BI".ljust(50), "x" * 200
     records = [
-        record(1, ville="Paris 06", code_postal="75006", contrat="CDI", salaire="Mensuel de 4500€"),
-        record(2, ville="Lyon, France", code_postal="69001", contrat="Stage PFE", salaire=NP, description="Power BI".ljust(50)),
-        record(3, titre="x" * 200, ville="Bordeaux", code_postal="33000", contrat="Indépendant", salaire="80k-95k", id=None),
+        record(1, id=None, ville="Paris 06", code_postal="75006", contrat="CDI", salaire="Mensuel de 4500€"),
+        record(2, ville="Lyon, France", code_postal="69001", contrat="Stage PFE", salaire=NP, description=shortest),
+        record(3, titre=longest, ville="Bordeaux", code_postal="33000", contrat="Indépendant", salaire="80k-95k"),
         record(4, titre="x" * 9),
         record(5, titre="x" * 201),
         record(6, description="x" * 49),
@@ -89,7 +103,8 @@ def test_landing_a_date_again_replaces_only_that_date(spark, data, out, tmp_path
 
 
 def test_a_halted_run_is_reported_before_it_fails_the_caller(spark, data, out):
-    data.add("bronze_offers", [record(1), record(2, board="jobicy", run_at=run(2)), record(3, board="Adzuna", run_at=run(2))])
+    silent_run = [record(2, board="jobicy", run_at=run(2)), record(3, board="Adzuna", run_at=run(2))]
+    data.add("bronze_offers", [record(1), *silent_run])
     with pytest.raises(RunHalted, match="adzuna: returned 0 offers"):
         bronze.volume_gate(spark, data, out, proceed_with=run(2))
     first, second = json_lines(f"{out}/quality_reports")
@@ -106,7 +121,8 @@ def test_gold_needs_silver_and_keeps_other_dates(spark, data, out):
     gold.publish_gold(spark, data, out)
     data.add("bronze_offers", [record(2, board="jobicy", run_at=run(2))])
     for rebuild in (True, False):
-        published = keyed(gold.publish_gold(spark, data, out, rebuild=rebuild), "table_name", "row_count", "measure_total")
+        summary = gold.publish_gold(spark, data, out, rebuild=rebuild)
+        published = keyed(summary, "table_name", "row_count", "measure_total")
         assert (published["gold_daily_volume"], published["gold_skill_demand"]) == ((4, 2), (0, 0))
     assert [len(csv_rows(f"{out}/exports/gold_daily_volume_2026040{day}")) for day in (1, 2)] == [1, 4]
 
@@ -118,18 +134,35 @@ def test_csv_export_of_the_sample(spark, sample):
 
 @pytest.mark.parametrize("mark", [True, False])
 def test_csv_export_loses_no_text(spark, data, out, mark):
-    offers = [offer(str(i), description=value, scraped_at=value) for i, value in enumerate(AWKWARD_TEXTS)]
+    texts = {str(number): text for number, text in enumerate(AWKWARD_TEXTS)}
+    offers = [offer(id, description=text, scraped_at=text) for id, text in texts.items()]
     data.add("offres_emploi", offers[:5]).add("offres_emploi", offers[5:])
     loading.export_offers_csv(spark, data, out)
     exported = loading.export_offers_csv(spark, data, out, byte_order_mark=mark)
 
-    assert keyed(exported, "id", "description", "scraped_at") == {o["id"]: (o["description"] or None,) * 2 for o in offers}
+    assert keyed(exported, "id", "description", "scraped_at") == {id: (texts[id] or None,) * 2 for id in texts}
     folder = Path(out, "exports/offres_emploi")
-    assert {row["id"]: row["description"] for row in csv_rows(folder)} == {o["id"]: o["description"] or "" for o in offers}
+    assert {row["id"]: row["description"] for row in csv_rows(folder)} == {id: texts[id] or "" for id in texts}
     start = b"\xef\xbb\xbfid,titre" if mark else b"id,titre"
     assert [file.read_bytes().startswith(start) for file in folder.glob("*.csv")] == [True, True]
 
 
+def test_an_export_never_replaces_foreign_files(spark, data):
+    precious = data.add_file("documents/budget.xlsx", "figures")
+    for target in (precious, precious.parent):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert precious.read_text() == "figures"
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_run_snapshots_read_back(spark, out, file_format):
+    notes = [(run(day), text) for day, text in enumerate(AWKWARD_TEXTS, 1) if text or file_format == "json"]
+    written = spark.createDataFrame(notes, "run_at timestamp, note string")
+    write_run_snapshots(written, out, file_format)
+    assert_same_rows(read_run_snapshots(spark, out, file_format, written.schema), written)
+
+
 def test_lists_are_exported_as_json(spark, out):
     write_csv(spark.range(1).select(F.lit(["C#", "é"]).alias("skills")), out)
     assert csv_rows(out) == [{"skills": '["C#","é"]'}]
@@ -142,7 +175,8 @@ def test_database_copy_of_the_sample(spark, sample):
 
 def test_database_append_and_reload(spark, out):
     table = SqlTable(embedded_database(spark, out), "notes", connections=3)
-    notes = spark.createDataFrame([(i, value, "x") for i, value in enumerate(AWKWARD_TEXTS)], "n int, note string, extra string")
+    values = [(number, text, "x") for number, text in enumerate(AWKWARD_TEXTS)]
+    notes = spark.createDataFrame(values, "n int, note string, extra string")
     table.append(notes)
     table.append(notes)
     assert_same_rows(table.read(spark), notes.union(notes))
@@ -153,12 +187,15 @@ def test_database_append_and_reload(spark, out):
 
 def test_standardizing_exports_and_reports(spark, data, out, caplog):
     french = {"board": "france_travail", "ville": "69 - LYON 03", "contrat": "cdi"}
-    data.add("bronze_offers", [record(1, **french), record(2, **french, titre=" "), record(3, board="linkedin", description=NP)])
+    data.add("bronze_offers", [record(1, **french), record(2, **french, titre=" ")])
+    data.add("bronze_offers", [record(3, board="linkedin", description=NP)])
     standardizing.standardize_france_travail(spark, data, out, run(5))
     (exported,) = csv_rows(f"{out}/exports/france_travail_standardized")
-    assert (tuple(exported), exported["ville"], exported["scraped_at"]) == (STORED_FIELDS, "Lyon 03", "2026-04-05T08:00:00+00:00")
+    assert tuple(exported) == STORED_FIELDS
+    assert (exported["ville"], exported["scraped_at"]) == ("Lyon 03", "2026-04-05T08:00:00+00:00")
     assert json_lines(f"{out}/reports/france_travail_contracts") == [{"contrat": "CDI", "count": 1}]
-    assert [row["field"] for row in json_lines(f"{out}/reports/france_travail_required_nulls") if row["null_count"]] == ["titre"]
+    nulls = json_lines(f"{out}/reports/france_travail_required_nulls")
+    assert [row["field"] for row in nulls if row["null_count"]] == ["titre"]
 
     assert standardizing.standardize_linkedin(spark, data, out).isEmpty()
     assert "No linkedin offer is usable" in caplog.text
@@ -170,22 +207,32 @@ def test_enrichment_exports_and_reports(spark, data, out):
         located = {"latitude": latitude, "longitude": 1.0, "population": population, "country": country}
         return {"place_id": place_id, "place_name": name, **located}
 
-    namesakes = [place(3, "Lyon", 3.0), place(4, " LYON", -4.00005, 1), place(5, "Lyon", float("nan"), 9), place(6, "Lyon", 6.0, 9, "US")]
-    data.add("gazetteer", [place(1, "Saint", 1.0), place(2, "Saint-Denis", 2.0), *namesakes, place(7, " ", 7.0), place(8, NP, 8.0)] * 2)
+    places = [
+        place(1, "Saint", 1.0),
+        place(2, "Saint-Denis", 2.0),
+        place(3, "Lyon", 3.0),
+        place(4, " LYON", -4.00005, population=1),
+        place(5, "Lyon", float("nan"), population=9),
+        place(6, "Lyon", 6.0, population=9, country="US"),
+        place(7, " ", 7.0),
+        place(8, NP, 8.0),
+    ]
+    data.add("gazetteer", places * 2)
     cities = {"93 - Saint-Denis": "2.0", "Saint-Malo": "1.0", "lyon (69)": "-4.0001", "(x)": "", NP: ""}
     data.add("bronze_offers", [record(i, board="france_travail", ville=city) for i, city in enumerate(cities)])
     profiling.enrich_offers(spark, data, out)
 
     assert {row["ville"]: row["latitude"] for row in csv_rows(f"{out}/exports/enriched_offers")} == cities
     assert {row["field"]: row["present_pct"] for row in json_lines(f"{out}/reports/enriched_missing")}["latitude"] == 60
-    assert {row["value"] for row in json_lines(f"{out}/reports/enriched_top_values") if row["facet"] == "skill"} == {"python", "sql"}
+    frequent = json_lines(f"{out}/reports/enriched_top_values")
+    assert {row["value"] for row in frequent if row["facet"] == "skill"} == {"python", "sql"}
 
 
 def test_the_warehouse_is_created_reloaded_and_left_alone_by_empty_input(spark, data, out, tmp_path):
     def load(source):
         warehouse.load_warehouse(spark, source, out)
         names = [*(dimension.table for dimension in star.DIMENSIONS), star.FACT_TABLE]
-        return {name: sorted(map(tuple, warehouse.warehouse_table(spark, out, name).read().collect())) for name in names}
+        return {name: sorted(warehouse.warehouse_table(spark, out, name).read().collect()) for name in names}
 
     offers = [
         offer("a", contrat="cdi", ville=None, code_postal=" N/A", date_publication="01/01/2027"),
@@ -195,7 +242,8 @@ def test_the_warehouse_is_created_reloaded_and_left_alone_by_empty_input(spark,
     assert tables["dim_date"][1:] == [("20270101", date(2027, 1, 1), 1, 1, 2027, 1, 53, "Friday")]
     assert tables["dim_contrat"] == [("CDI", "C.D.I."), ("UNK_CONTRAT", NP)]
     assert tables["dim_source"] == [("ADZUNA", "adzuna"), ("UNK_SOURCE", "unk source")]
-    assert tables["fact_offres"][0] == ("a", "20270101", "Inconnu_00000", "CDI", "ADZUNA", "Data Engineer", "Acme", None, None, LONG_TEXT)
+    assert tables["fact_offres"][0][:5] == ("a", "20270101", "Inconnu_00000", "CDI", "ADZUNA")
+    assert tables["fact_offres"][0][5:] == ("Data Engineer", "Acme", None, None, LONG_TEXT)
     assert load(data) == tables
     assert load(DataFolder(tmp_path / "nothing").add("offres_emploi", [])) == tables
 
@@ -206,7 +254,8 @@ def test_broken_keys_stop_the_load_before_facts_are_written(spark, data, out, mo
         return facts.union(facts)
 
     monkeypatch.setattr(star, "facts", broken)
-    with pytest.raises(star.BrokenKeys, match="1 repeated_keys in fact_offres, 2 null_keys in id_date, 2 orphans in id_ville"):
+    faults = "1 repeated_keys in fact_offres, 2 null_keys in id_date, 2 orphans in id_ville"
+    with pytest.raises(star.BrokenKeys, match=faults):
         warehouse.load_warehouse(spark, data.add("offres_emploi", [offer("a")]), out)
     assert not Path(out, "warehouse", star.FACT_TABLE).exists()
 

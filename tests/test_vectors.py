@@ -1,6 +1,5 @@
 """Neighbours, clusters and categories against brute force over the full distance matrix."""
 
-import hashlib
 import re
 from collections import Counter, defaultdict
 
@@ -13,7 +12,7 @@ from offerlake.plans import recommending, vectors
 from offerlake.plans.recommending_sql import CLOSEST_OFFERS
 from offerlake.rules import ClusteringRules, Rules
 from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS
-from tests.support import assert_same_rows, keyed, rows, stored, vector
+from tests.support import assert_same_rows, keyed, md5, rows, stored, vector
 
 
 def embedded(data_dir):
@@ -129,7 +128,8 @@ def test_fixed_radius_is_exact_over_many_cells_and_tiles(spark, awkward, cramped
 
 def test_the_radius_is_inclusive_and_border_points_are_noise(spark, data):
     ids = data.add_points(np.array([[100.0]] * 3 + [[100.5]] * 2 + [[101.0], [101.75]]))
-    found = keyed(vectors.cluster_offers_fixed_radius(spark, data, Rules(clustering=ClusteringRules(radius=0.5))), "id", "cluster")
+    rules = Rules(clustering=ClusteringRules(radius=0.5))
+    found = keyed(vectors.cluster_offers_fixed_radius(spark, data, rules), "id", "cluster")
     assert [found[id] for id in ids] == [0, 0, 0, 0, 0, -1, -1]
 
 
@@ -217,7 +217,8 @@ def test_approximate_recommendations(spark, sample, duck, out, setting, tile_row
     setting(TILE_ROWS.key, tile_rows)
     exact = duck.execute(f"SELECT profile_id, count(*), min(score) FROM ({CLOSEST_OFFERS}) GROUP BY ALL").fetchall()
     found = rows(recommending.recommend_semantic_approx(spark, sample, out))
-    assert Counter(key for key, _ in {(row["profile_id"], row["id"]) for row in found}) == {key: n for key, n, _ in exact}
+    pairs = {(row["profile_id"], row["id"]) for row in found}
+    assert Counter(key for key, _ in pairs) == {key: n for key, n, _ in exact}
     last = {key: score for key, _, score in exact}
     assert np.mean([row["score"] >= last[row["profile_id"]] - 0.01 for row in found]) >= 0.95
     assert_same_rows(recommending.recommend_semantic_approx(spark, sample, out, rebuild=False), found)
@@ -261,7 +262,7 @@ def test_categories_generalise_to_held_out_offers(spark, sample):
     for row in found:
         named = (k["category"] for k in known if re.search(rf"(?<!\w){re.escape(k['title'])}(?!\w)", titles[row["id"]]))
         assert row["label"] == next(named, None)
-        assert row["held_out"] == (hashlib.md5(row["id"].encode()).hexdigest()[0] in "012")
+        assert row["held_out"] == (md5(row["id"])[0] in "012")
         assert row["predicted"]
     assert np.mean([row["predicted"] == row["label"] for row in found if row["held_out"] and row["label"]]) >= 0.9
 
@@ -270,7 +271,8 @@ def test_a_handful_of_offers(spark, data):
     ids = data.add_points(np.array([[1.0, 0], [1, 0], [0, 1], [0, 0]]))
     data.add("offer_vectors", [{"id": "no offer", "embedding": vector(1)}]).add("job_titles", [])
     neighbours = rows(vectors.similar_offers(spark, data))
-    assert [(row["neighbour_id"], row["score"]) for row in neighbours if row["id"] == ids[1]] == [(ids[0], 1), (ids[2], 0)]
+    of_second = [(row["neighbour_id"], row["score"]) for row in neighbours if row["id"] == ids[1]]
+    assert of_second == [(ids[0], 1), (ids[2], 0)]
     assert len(neighbours) == 6
     assert keyed(vectors.cluster_offers(spark, data), "id", "cluster") == dict.fromkeys(ids, -1)
     assert keyed(vectors.cluster_offers_kmeans(spark, data), "id", "distance") == dict.fromkeys(ids, 0)
