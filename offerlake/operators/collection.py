@@ -29,11 +29,6 @@ def _succeeded() -> Column:
     return F.col("http_status").between(200, 299)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Each page once, however often it was stored."""
-    return pages.dropDuplicates(["page_id"])
-
-
 def open_pages(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """Parse the pages of ``boards``: ``elements`` is the array of postings and ``outcome`` how it went.
 
@@ -58,7 +53,7 @@ def page_health(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """Per run and board, how many pages were stored, failed or unreadable, and the postings of the rest."""
     found = F.array_size(F.filter("elements", lambda element: json_values.is_object(element)))
     return (
-        open_pages(distinct_pages(pages), boards)
+        open_pages(pages, boards)
         .groupBy("run_at", "board")
         .agg(
             F.count("*").alias("pages"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from offerlake.functions.dates import utc_date
 from offerlake.functions.expressions import null_if
 from offerlake.functions.locations import REGION_DEPARTMENTS
-from offerlake.operators.keyed import evaluated, top
+from offerlake.operators.keyed import evaluated, ranked
 from offerlake.schema import NOT_A_NUMBER, NOT_AVAILABLE
 
 TOP_SKILLS = 20
@@ -65,14 +65,14 @@ def skill_demand(silver: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
     """The skills that the most offers ask for."""
     # For an inner explode, Spark would search each description once more to test for an empty list.
     counts = silver.select(F.explode_outer("skills_detected").alias("skill")).dropna().groupBy("skill").count()
-    return top(counts, [F.desc("count"), "skill"], limit)
+    return ranked(counts, [-F.col("count"), "skill"], limit)
 
 
 def regional_distribution(silver: DataFrame) -> DataFrame:
     """Offers per region, ranked. Offers outside the known regions are left out."""
     region = F.col("region") if "region" in silver.columns else F.lit(UNKNOWN_REGION)
     counts = silver.groupBy(region.alias("region")).agg(F.count("*").alias("job_count")).dropna(subset=["region"])
-    return top(counts, [F.desc("job_count"), "region"], len(REGION_DEPARTMENTS))
+    return ranked(counts, [-F.col("job_count"), "region"], len(REGION_DEPARTMENTS))
 
 
 def market_health(silver: DataFrame) -> DataFrame:

@@ -34,9 +34,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return grouped.select(*[name if name in keys else f"_first.{name}" for name in rows.columns], *totals)
 
 
-def top(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
-    """The first ``limit`` rows with a ``rank`` from 1. Only those rows meet in one task."""
-    return rows.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+def ranked(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
+    """The first ``limit`` rows by the ascending values of ``order``, with a ``rank`` from 1."""
+    entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
+    best = rows.orderBy(*order).limit(limit).agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    return best.select(F.posexplode("best").alias("place", "entry")).selectExpr("entry.row.*", "place + 1 AS rank")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:

@@ -34,8 +34,8 @@ SAMPLE_PER_CELL = 32
 MAX_SAMPLE = 16_384
 TRAINING_PASSES = 6
 
-TRIAL_PROBES = 128
-TARGET_RECALL = 0.985
+TRIAL_PROBES = 256
+TARGET_RECALL = 0.99
 # Up to this many cells, visiting them all costs less than measuring how many are needed.
 FEW_CELLS = 4
 

@@ -14,7 +14,7 @@ from offerlake.operators import collection
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, output_folder
 from offerlake.schema import OFFER_FIELDS
-from offerlake.sources.catalog import read_table
+from offerlake.sources.catalog import read_table, read_without_copies
 from offerlake.sources.exports import write_run_snapshots
 
 log = logging.getLogger(__name__)
@@ -22,15 +22,11 @@ log = logging.getLogger(__name__)
 KNOWN_BOARDS = (*builtin.BOARDS, PARTNER)
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "board_pages", spread=True)
-
-
 def unnest_pages(spark: SparkSession, data_dir: str, boards: Sequence[Board] = KNOWN_BOARDS) -> DataFrame:
     """One row per posting of every stored page, as JSON text. Bad pages are counted and skipped."""
     seen = Observation()
     counts = [F.count_if(F.col("outcome") == name).alias(name) for name in ("read", "failed", "unreadable")]
-    opened = collection.open_pages(collection.distinct_pages(_pages(spark, data_dir)), boards)
+    opened = collection.open_pages(read_without_copies(spark, data_dir, "board_pages"), boards)
     postings = collection.postings(opened.observe(seen, *counts))
     postings = checkpoint(postings.withColumn("posting", json_values.dump("posting")))
     log.info("Pages: %s", seen.get)
@@ -39,14 +35,14 @@ def unnest_pages(spark: SparkSession, data_dir: str, boards: Sequence[Board] = K
 
 def audit_pages(spark: SparkSession, data_dir: str, boards: Sequence[Board] = KNOWN_BOARDS) -> DataFrame:
     """Failed and unreadable pages per run and board, which tell why a board's volume was low."""
-    return collection.page_health(_pages(spark, data_dir), boards)
+    return collection.page_health(read_without_copies(spark, data_dir, "board_pages"), boards)
 
 
 def screen_postings(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, boards: Sequence[Board] = KNOWN_BOARDS
 ) -> DataFrame:
     """Why each posting is or isn't collected: off topic, too short, spam, not technical, or kept."""
-    judged = collection.judge(collection.distinct_pages(_pages(spark, data_dir)), boards, rules.screening)
+    judged = collection.judge(read_without_copies(spark, data_dir, "board_pages"), boards, rules.screening)
     return judged.select("page_id", "position", "board", "verdict")
 
 
@@ -55,7 +51,8 @@ def collect_board(
 ) -> DataFrame:
     """Turn one board's pages into offers, and save each run's under ``snapshots/<board>/run=<stamp>``."""
     fields = [*OFFER_FIELDS, *(name for name in ["competences_extraites"] if name in board.fields)]
-    offers = collection.collect_offers(_pages(spark, data_dir), [board], rules.screening)
+    pages = read_table(spark, data_dir, "board_pages", spread=True)
+    offers = collection.collect_offers(pages, [board], rules.screening)
     offers = checkpoint(offers.select(*collection.PAGE_ORDER, "run_at", *fields, "scraped_at"))
     folder = f"{output_folder(spark, out_dir)}/snapshots/{board.name}"
     write_run_snapshots(offers, folder, board.snapshot_format, collection.PAGE_ORDER)

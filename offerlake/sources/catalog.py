@@ -29,6 +29,8 @@ SCHEMAS = {
     "dim_ville": "id_ville string, ville string, code_postal string",
 }
 
+# Every table's first column is its key. In these, a row may be stored any number of times.
+TABLES_WITH_COPIES = ("board_pages", "resume_files", "gazetteer")
 ROW_GROUP_BYTES = 128 << 20
 
 
@@ -44,7 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(table, path) if spread else table
+    return _spread(table, path, by_key=name not in TABLES_WITH_COPIES) if spread else table
+
+
+def read_without_copies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Each row of a table once, spread for heavy work. Copies are dropped before they are shuffled."""
+    table = read_table(spark, data_dir, name)
+    return _spread(table.dropDuplicates(table.columns[:1]), table_path(data_dir, name))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,9 +75,10 @@ def stream_table(
     return _spread(stream, path) if spread else stream
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
+def _spread(table: DataFrame, path: str, by_key: bool = True) -> DataFrame:
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files, size = Location(spark, path).usage()
-    is_narrow = files < cores and size < cores * ROW_GROUP_BYTES
-    return table.repartition(cores, table.columns[0]) if is_narrow else table
+    if files >= cores or size >= cores * ROW_GROUP_BYTES:
+        return table
+    return table.repartition(cores, table.columns[0]) if by_key else table.repartition(cores)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from offerlake.sources.catalog import read_table, stream_table
+from offerlake.sources.catalog import read_table, read_without_copies, stream_table
 from offerlake.sources.filesystem import Location
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -65,8 +65,7 @@ def resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tree = f"{data_dir}/resume_files"
     if not Location(spark, tree).exists():
-        uploads = read_table(spark, data_dir, "resume_files", spread=True)
-        return uploads.drop("uploaded_at").dropDuplicates(["resume_id"])
+        return read_without_copies(spark, data_dir, "resume_files").drop("uploaded_at")
     numbered = F.regexp_substr("file_path", F.lit(r"^\d{1,18}(?=/[^/]+$)")).cast("long")
     return read_folder(spark, tree).select(
         F.coalesce(numbered, F.xxhash64("file_path")).alias("resume_id"),

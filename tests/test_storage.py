@@ -248,9 +248,21 @@ def test_the_warehouse_is_created_reloaded_and_left_alone_by_empty_input(spark,
     assert load(DataFolder(tmp_path / "nothing").add("offres_emploi", [])) == tables
 
 
+def test_a_key_that_its_dimension_lacks_becomes_the_unknown_member(spark, data):
+    known = offer("a", contrat="CDI", date_publication="2026-04-01")
+    data.add("offres_emploi", [known, offer("b", ville="Nice", contrat="CDD", date_publication="2026-04-02")])
+    offers = read_table(spark, data, "offres_emploi")
+    outdated = {d.table: star.dimension_rows(star.members(offers.filter("id = 'a'")), d) for d in star.DIMENSIONS}
+    facts = star.facts(offers, star.unmatched(star.members(offers), outdated))
+    assert keyed(facts, *facts.columns[:5]) == {
+        "a": ("20260401", "Paris_00000", "CDI", "ADZUNA"),
+        "b": ("19000101", "UNK_VILLE", "UNK_CONTRAT", "ADZUNA"),
+    }
+
+
 def test_broken_keys_stop_the_load_before_facts_are_written(spark, data, out, monkeypatch):
-    def broken(offers, dimensions, sound=star.facts):
-        facts = sound(offers, dimensions).withColumns({"id_date": F.lit(None).cast("string"), "id_ville": F.lit("?")})
+    def broken(offers, missing, sound=star.facts):
+        facts = sound(offers, missing).withColumns({"id_date": F.lit(None).cast("string"), "id_ville": F.lit("?")})
         return facts.union(facts)
 
     monkeypatch.setattr(star, "facts", broken)
