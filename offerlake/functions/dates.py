@@ -1,9 +1,12 @@
 """Dates and run stamps that don't depend on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import ColumnOrName
+from offerlake.functions.expressions import ColumnOrName, any_of, as_column
 from offerlake.functions.text import trim
 
 
@@ -21,6 +24,12 @@ def utc_date(instant: ColumnOrName) -> Column:
     return _utc_clock(instant).cast("date")
 
 
+def on_utc_dates(instant: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether an instant falls on one of ``days``. Stated as ranges, which a Parquet scan can skip by."""
+    bounds = ((datetime.combine(day, time.min, UTC), datetime.combine(day, time.max, UTC)) for day in days)
+    return any_of(as_column(instant).between(F.lit(first), F.lit(last)) for first, last in bounds)
+
+
 def utc_week_start(instant: ColumnOrName) -> Column:
     """The Monday of the instant's week in UTC."""
     return F.date_sub(F.next_day(utc_date(instant), "Monday"), 7)

@@ -1,7 +1,7 @@
 """The gold tables: small market aggregates of silver for dashboards."""
 
 import operator
-from datetime import date
+from datetime import UTC, date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offerlake.functions.dates import utc_date
-from offerlake.functions.expressions import null_if
+from offerlake.functions.expressions import null_if, texts
 from offerlake.functions.locations import REGION_DEPARTMENTS
 from offerlake.operators.keyed import evaluated, ranked
 from offerlake.schema import NOT_A_NUMBER, NOT_AVAILABLE
@@ -22,14 +22,20 @@ UNKNOWN_REGION = "Non spécifié"
 QUARTILE_ACCURACY = 2000
 
 
-def daily_volume(silver: DataFrame, run_date: date | None = None) -> DataFrame:
-    """Offers per processing day and board, with a zero wherever a board was silent on a day.
+def with_defaults(silver: DataFrame, run_date: date) -> DataFrame:
+    """Fill in the columns that a silver table from elsewhere may lack, so that all gold tables can be built."""
+    defaults = {
+        "_processed_at": F.lit(datetime.combine(run_date, time.min, UTC)),
+        "_source": F.lit(UNKNOWN_SOURCE),
+        "region": F.lit(UNKNOWN_REGION),
+        "skills_detected": texts([]),
+    }
+    return silver.withColumns({name: value for name, value in defaults.items() if name not in silver.columns})
 
-    Silver without lineage counts under ``run_date`` and 'unknown'.
-    """
-    day = utc_date("_processed_at") if "_processed_at" in silver.columns else F.lit(run_date).cast("date")
-    source = F.col("_source") if "_source" in silver.columns else F.lit(UNKNOWN_SOURCE)
-    counts = silver.groupBy(day.alias("date"), source.alias("_source")).count().dropna(subset=["_source"])
+
+def daily_volume(silver: DataFrame) -> DataFrame:
+    """Offers per processing day and board, with a zero wherever a board was silent on a day."""
+    counts = silver.groupBy(utc_date("_processed_at").alias("date"), "_source").count().dropna(subset=["_source"])
     days = counts.groupBy("date").agg(F.map_from_entries(F.collect_list(F.struct("_source", "count"))).alias("counts"))
     # What is gathered here is the result itself: one number per calendar day and board.
     grid = days.agg(
@@ -70,8 +76,7 @@ def skill_demand(silver: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
 
 def regional_distribution(silver: DataFrame) -> DataFrame:
     """Offers per region, ranked. Offers outside the known regions are left out."""
-    region = F.col("region") if "region" in silver.columns else F.lit(UNKNOWN_REGION)
-    counts = silver.groupBy(region.alias("region")).agg(F.count("*").alias("job_count")).dropna(subset=["region"])
+    counts = evaluated(silver.groupBy("region").agg(F.count("*").alias("job_count"))).dropna()
     return ranked(counts, [-F.col("job_count"), "region"], len(REGION_DEPARTMENTS))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from offerlake.operators.components import at_both_ends, connected_components, local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
-from offerlake.operators.search.arrays import matrix, squared_distances, true_columns, with_computed
+from offerlake.operators.search.arrays import CHUNK_ROWS, matrix, squared_distances, true_columns, with_computed
 from offerlake.operators.search.cells import fit_cells, sample_for_cells
 from offerlake.operators.search.centres import nearest_centre
 from offerlake.operators.search.tiles import in_tiles
@@ -111,20 +111,26 @@ def _thinned(centres: np.ndarray, gap: float) -> np.ndarray:
     return np.array(merged)
 
 
-def _margin(left: np.ndarray, right: np.ndarray) -> float:
-    return ROUNDING * (np.square(left).sum(axis=1).max() + np.square(right).sum(axis=1).max())
+def _margin(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How far each pair's computed squared distance may be from the true one."""
+    return np.add.outer(ROUNDING * np.square(left).sum(axis=1), ROUNDING * np.square(right).sum(axis=1))
 
 
 def _within(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
     """Which pairs are neighbours. Those that the matrix product can't decide are measured directly."""
-    close = np.empty((len(left), len(right)), bool)
-    margin = _margin(left, right)
-    for start in range(0, len(left), STRIP_ROWS):
-        excess = squared_distances(left[start : start + STRIP_ROWS], right) - radius**2
-        close[start : start + STRIP_ROWS] = excess <= 0
-        row, column = np.nonzero(np.abs(excess) <= margin)
-        close[start + row, column] = np.linalg.norm(left[start + row] - right[column], axis=1) <= radius
-    return close
+
+    def block(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        excess = squared_distances(rows, columns) - radius**2
+        close = excess <= 0
+        undecided = np.abs(excess) <= _margin(rows, columns)
+        for row in np.flatnonzero(undecided.any(axis=1)):
+            close[row, undecided[row]] = np.linalg.norm(columns[undecided[row]] - rows[row], axis=1) <= radius
+        return close
+
+    def cut(vectors: np.ndarray) -> list[np.ndarray]:
+        return np.split(vectors, range(CHUNK_ROWS, len(vectors), CHUNK_ROWS))
+
+    return np.block([[block(rows, columns) for columns in cut(right)] for rows in cut(left)])
 
 
 def _tile_links(visitors: pa.RecordBatch, residents: pa.RecordBatch, rules: ClusteringRules) -> pa.RecordBatch:

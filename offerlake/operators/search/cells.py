@@ -37,7 +37,7 @@ TRAINING_PASSES = 6
 TRIAL_PROBES = 256
 TARGET_RECALL = 0.99
 # Up to this many cells, visiting them all costs less than measuring how many are needed.
-FEW_CELLS = 4
+FEW_CELLS = 6
 
 
 class Metric(NamedTuple):

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from offerlake.boards.declaration import Board
 from offerlake.boards.partner import PARTNER
 from offerlake.functions import json_values
 from offerlake.operators import collection
+from offerlake.plans import inputs
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, output_folder
 from offerlake.schema import OFFER_FIELDS
-from offerlake.sources.catalog import read_table, read_without_copies
+from offerlake.sources.catalog import read_without_copies
 from offerlake.sources.exports import write_run_snapshots
 
 log = logging.getLogger(__name__)
@@ -47,12 +49,16 @@ def screen_postings(
 
 
 def collect_board(
-    spark: SparkSession, data_dir: str, board: Board, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    board: Board,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    run_dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Turn one board's pages into offers, and save each run's under ``snapshots/<board>/run=<stamp>``."""
     fields = [*OFFER_FIELDS, *(name for name in ["competences_extraites"] if name in board.fields)]
-    pages = read_table(spark, data_dir, "board_pages", spread=True)
-    offers = collection.collect_offers(pages, [board], rules.screening)
+    offers = collection.collect_offers(inputs.pages(spark, data_dir, run_dates), [board], rules.screening)
     offers = checkpoint(offers.select(*collection.PAGE_ORDER, "run_at", *fields, "scraped_at"))
     folder = f"{output_folder(spark, out_dir)}/snapshots/{board.name}"
     write_run_snapshots(offers, folder, board.snapshot_format, collection.PAGE_ORDER)

@@ -28,7 +28,6 @@ from offerlake.plans.warehouse import write_warehouse
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, in_parallel, output_folder
 from offerlake.sources import lake
-from offerlake.sources.catalog import read_table
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +46,7 @@ def daily_run(
     quality report, but they go no further until a later run passes the gate.
     """
     out_dir = output_folder(spark, out_dir)
-    pages = read_table(spark, data_dir, "board_pages", spread=True)
-    if run_dates is not None:
-        pages = pages.filter(utc_date("run_at").isin(list(run_dates)))
-
+    pages = inputs.pages(spark, data_dir, run_dates)
     bronze, reports = _land_and_report(_collect(pages, boards, rules), pages, out_dir, rules)
     released, day = _released(bronze, reports)
 

@@ -58,11 +58,12 @@ def weekly_skill_demand(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 def write_gold(silver: DataFrame, out_dir: str, run_date: date) -> dict[str, DataFrame]:
     """Publish the five gold tables under ``gold/<name>/<date>`` with a CSV export each; return them as stored."""
     spark = silver.sparkSession
+    complete = gold.with_defaults(silver, run_date)
 
     def publish(name: str) -> DataFrame:
         build, _ = gold.GOLD_TABLES[name]
         table = SnapshotTable(spark, f"{out_dir}/gold/{name}/{run_date:%Y%m%d}")
-        table.replace(build(silver))
+        table.replace(build(complete))
         stored = table.read()
         write_csv(stored, f"{out_dir}/exports/{name}_{run_date:%Y%m%d}")
         return stored

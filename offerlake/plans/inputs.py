@@ -1,9 +1,11 @@
 """Views of a data folder that several jobs start from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlake.functions.dates import on_utc_dates
 from offerlake.operators import vocabulary
 from offerlake.operators.matching import profiles
 from offerlake.operators.matching.by_vectors import with_vectors
@@ -12,6 +14,12 @@ from offerlake.rules import Rules
 from offerlake.sources.catalog import read_table, read_table_or_empty
 
 
+def pages(spark: SparkSession, data_dir: str, run_dates: Sequence[date] | None) -> DataFrame:
+    """The stored pages of the runs on ``run_dates``, or of all runs."""
+    stored = read_table(spark, data_dir, "board_pages", spread=True)
+    return stored if run_dates is None else stored.filter(on_utc_dates("run_at", run_dates))
+
+
 def skill_terms(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The skill configuration: the stored table, with the skills of ``rules`` in place of its own if given."""
     if rules.skills is None:

@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def read_without_copies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Each row of a table once, spread for heavy work. Copies are dropped before they are shuffled."""
     table = read_table(spark, data_dir, name)
-    return _spread(table.dropDuplicates(table.columns[:1]), table_path(data_dir, name))
+    return _spread(table.dropDuplicates(table.columns[:1]), table_path(data_dir, name), by_key=False)
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

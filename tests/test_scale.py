@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from offerlake.operators.components import connected_components
 from offerlake.operators.duplicates import merge_by_priority
 from offerlake.operators.keyed import Lookup, numbered
 from offerlake.operators.silver import bronze_to_silver
-from offerlake.plans import gold, profiling, recommending, standardizing, vectors
+from offerlake.plans import gold, inputs, profiling, recommending, standardizing, vectors
 from offerlake.plans.silver_sql import SILVER_OFFERS
 from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS
 from offerlake.sources.catalog import SCHEMAS, read_table
@@ -34,6 +35,15 @@ def test_gold_reads_only_the_columns_it_uses(spark, sample, capsys):
     assert set(re.findall(r"(\w+)#", columns)) == {"titre", "ville", "code_postal", "description", "url"}
 
 
+def test_skill_demand_searches_each_description_once(spark, sample, capsys):
+    assert plan(gold.gold_skill_demand(spark, sample), capsys).count("array_intersect") == 1
+
+
+def test_run_dates_reach_the_scan(spark, sample, capsys):
+    steps = plan(inputs.pages(spark, sample, [date(2026, 4, 2)]), capsys)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(run_at", steps)
+
+
 def test_rankings_are_cut_before_the_shuffle_and_join_no_pairs(spark, sample, capsys):
     steps = plan(recommending.recommend_hybrid(spark, sample), capsys)
     assert re.search(r"WindowGroupLimit .* Partial", steps)

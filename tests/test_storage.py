@@ -127,6 +127,14 @@ def test_gold_needs_silver_and_keeps_other_dates(spark, data, out):
     assert [len(csv_rows(f"{out}/exports/gold_daily_volume_2026040{day}")) for day in (1, 2)] == [1, 4]
 
 
+def test_gold_from_silver_without_lineage(spark, out):
+    columns = "id string, description string, contrat_normalized string, salaire_min double"
+    tables = gold.write_gold(spark.createDataFrame([("a", "text", "CDI", 1.0)], columns), out, date(2026, 4, 1))
+    assert tables["gold_daily_volume"].collect() == [(date(2026, 4, 1), "unknown", 1)]
+    assert tables["gold_regional_distribution"].collect() == [("Non spécifié", 1, 1)]
+    assert tables["gold_skill_demand"].isEmpty()
+
+
 def test_csv_export_of_the_sample(spark, sample):
     expected = [{name: row[name] or None for name in STORED_FIELDS} for row in stored(sample, "offres_emploi")]
     assert_same_rows(loading.export_offers_csv(spark, sample), expected)
@@ -185,6 +193,22 @@ def test_database_append_and_reload(spark, out):
     assert keyed(table.read(spark, ["n", "note"], split=("n", 0, 9)), "n", "note") == dict(enumerate(AWKWARD_TEXTS))
 
 
+def test_rows_that_reach_the_database_twice_are_noticed(spark, out, monkeypatch):
+    table, repeated = SqlTable(embedded_database(spark, out), "numbers"), set()
+
+    def write_with_a_repeated_task(self, frame, mode, write=SqlTable._write):
+        write(self, frame, mode)
+        if mode not in repeated:
+            repeated.add(mode)
+            write(self, frame.limit(1), "append")
+
+    monkeypatch.setattr(SqlTable, "_write", write_with_a_repeated_task)
+    with pytest.raises(RuntimeError, match="4 rows instead of 3"):
+        table.append(spark.range(3))
+    table.reload(spark.range(3))
+    assert_same_rows(table.read(spark), spark.range(3))
+
+
 def test_standardizing_exports_and_reports(spark, data, out, caplog):
     french = {"board": "france_travail", "ville": "69 - LYON 03", "contrat": "cdi"}
     data.add("bronze_offers", [record(1, **french), record(2, **french, titre=" ")])
