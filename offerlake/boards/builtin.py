@@ -16,7 +16,7 @@ from offerlake.boards.declaration import (
     text,
 )
 from offerlake.functions.expressions import null_if, or_else
-from offerlake.functions.json_values import as_number, as_string, as_text, items, member
+from offerlake.functions.json_values import as_number, as_string, as_text, at, items
 from offerlake.functions.text import join_list
 from offerlake.schema import NOT_AVAILABLE, NOT_SPECIFIED
 
@@ -140,7 +140,7 @@ ARBEITNOW = Board(
 
 
 def _findwork_keywords(posting: Column) -> Column:
-    names = F.transform(posting["keywords"], lambda word: F.coalesce(as_text(word), as_text(member(word, "name"))))
+    names = F.transform(posting["keywords"], lambda word: F.coalesce(as_text(word), as_text(at(word, "$.name"))))
     return or_else(join_list(names), "")
 
 
@@ -193,7 +193,7 @@ def _name_or_text(field: str, name: str) -> FieldReader:
 
     def read(posting: Column) -> Column:
         value = posting[field]
-        return F.coalesce(as_text(member(value, name)), null_if(as_string(value), ""), F.lit(NOT_SPECIFIED))
+        return F.coalesce(as_text(at(value, f"$.{name}")), null_if(as_string(value), ""), F.lit(NOT_SPECIFIED))
 
     return read
 

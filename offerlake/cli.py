@@ -3,12 +3,16 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from offerlake.config import load_rules
+from offerlake.operators.star import BrokenKeys
+from offerlake.operators.volumes import RunHalted
 from offerlake.plans import (
     bronze,
     cleaning,
@@ -25,6 +29,7 @@ from offerlake.plans import (
     warehouse,
 )
 from offerlake.session import build_session
+from offerlake.sources.tables import MissingTable
 from offerlake.streaming import bronze as streamed_bronze
 from offerlake.streaming import offers as streamed_offers
 
@@ -47,7 +52,11 @@ JOB_MODULES = (
 )
 
 
-def instant(text: str) -> datetime:
+def iso_date(text: str) -> date:
+    return date.fromisoformat(text)
+
+
+def iso_instant(text: str) -> datetime:
     """An ISO timestamp, taken as UTC unless it has an offset."""
     value = datetime.fromisoformat(text)
     return value if value.tzinfo else value.replace(tzinfo=UTC)
@@ -57,20 +66,20 @@ def instant(text: str) -> datetime:
 OPTIONS = {
     "out_dir": {"help": "where to write; by default a new folder under spark.checkpoint.dir"},
     "rules": {"nargs": "+", "metavar": "YAML", "help": "rule files, later ones over earlier ones"},
-    "run_date": {"type": date.fromisoformat},
-    "run_dates": {"type": date.fromisoformat, "nargs": "+"},
-    "run_at": {"type": instant},
-    "proceed_with": {"type": instant, "metavar": "RUN_AT"},
-    "board": {},
-    "since": {"type": date.fromisoformat},
-    "until": {"type": date.fromisoformat},
-    "lake": {},
-    "rebuild": {"action": argparse.BooleanOptionalAction},
-    "url": {},
-    "table_name": {},
-    "steps": {"nargs": "+", "choices": ["append", "reload"]},
-    "files_per_batch": {"type": int},
-    "seed": {"type": int},
+    "run_date": {"type": iso_date, "help": "the UTC date to work on, as 2026-04-01"},
+    "run_dates": {"type": iso_date, "nargs": "+", "help": "only the runs of these UTC dates"},
+    "run_at": {"type": iso_instant, "help": "the time to stamp rows with; by default now"},
+    "proceed_with": {"type": iso_instant, "metavar": "RUN_AT", "help": "fail if this run is halted"},
+    "board": {"help": "only this board"},
+    "since": {"type": iso_date, "help": "the first folder date to read"},
+    "until": {"type": iso_date, "help": "the last folder date to read"},
+    "lake": {"help": "the folder that holds bronze/raw"},
+    "rebuild": {"action": argparse.BooleanOptionalAction, "help": "whether to rebuild the stored input first"},
+    "url": {"help": "the JDBC address of the database"},
+    "table_name": {"help": "the database table"},
+    "steps": {"nargs": "+", "choices": ["append", "reload"], "help": "how to write, in order"},
+    "files_per_batch": {"type": int, "help": "the most input files in one batch"},
+    "seed": {"type": int, "help": "picks the starting points"},
 }
 
 
@@ -93,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerlake", description="Job-market data jobs on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
+        description = re.sub(r":\w+:`~?(?:\w+\.)*|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -114,7 +123,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("offerlake").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (AnalysisException, BrokenKeys, MissingTable, RunHalted) as error:
+        parser.exit(1, f"{job.__name__} stopped: {error}\n")
     if target:
         result.write.parquet(target)
     else:

@@ -1,78 +1,101 @@
-"""Strict JSON parsing, and forgiving typed access to the parsed ``variant``.
+"""Strict JSON parsing, and forgiving typed access to the parsed values.
 
-Boards change the type of a field from one posting to the next. A value of an unexpected type reads
-as null here, where ``from_json`` would return its JSON text or give up on the whole page.
+Boards change the type of a field from one posting to the next. Asked for a string, ``from_json``
+returns an object's JSON text and respells 1.50 as 1.5. So :func:`parse` first tags every scalar: the
+string "a" becomes "#a" and the number 1.50 becomes "1.50#". Any value can then be carried as text
+whose ends tell its type, and one of an unexpected type reads as null.
+
+Spark's ``variant`` type would do without tags, but it decodes strings with the JVM's default charset
+and so garbles accents on any machine whose locale isn't UTF-8.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StringType, StructType, VariantType
 
-from offerlake.functions.expressions import ColumnOrName, let
+from offerlake.functions.expressions import ColumnOrName, as_column, let
 
-# A variant would turn 1.50 into 1.5, so numbers other than plain integers are carried as strings
-# that start with this Unicode noncharacter.
-_MARK = "\ufdd0"
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_TAG = "#"
+_END = "end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
-_NEXT_OTHER_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?!\s*:)'
+# A string that is cut off matches too, or it would be scanned again from every quote inside it.
+_SCALAR = rf'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)(?:"|\\?\z)|({_NUMBER})(?!\s*:)'
 
 
 def parse(text: ColumnOrName) -> Column:
-    """``text`` as a variant, or null unless all of it is one valid JSON value."""
-    marked = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_MARK}$2"')
-    # Spark stops reading after the first value. Having to reach a closing mark exposes trailing text.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_MARK}"]')))
-    return let(
-        enclosed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _MARK, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+    """``text`` as a tagged value, or null unless all of it is one valid JSON object or array."""
+    tagged = F.regexp_replace(text, _SCALAR, f'"$2{_TAG}$1"')
+    # Spark stops reading after the first value. Having to reach a closing word exposes trailing text.
+    enclosed = F.from_json(F.concat(F.lit("["), tagged, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+
+    def checked(pair: Column) -> Column:
+        value = F.get(pair, 0)
+        return F.when((F.get(pair, 1) == _END) & (is_object(value) | is_array(value)), value)
+
+    return let(enclosed, checked)
 
 
 def dump(value: ColumnOrName) -> Column:
-    """A parsed value as JSON text, numbers spelled as they were written."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}({_NUMBER})"', "$1")
+    """A parsed object or array as plain JSON text again."""
+    return F.regexp_replace(F.regexp_replace(value, rf'(?<!\\)"({_NUMBER}){_TAG}"', "$1"), rf'(?<!\\)"{_TAG}', '"')
 
 
-def member(value: ColumnOrName, name: str) -> Column:
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
+def is_object(value: ColumnOrName) -> Column:
+    return as_column(value).startswith("{")
 
 
-def items(value: ColumnOrName, path: str | Column = "$") -> Column:
-    """The elements of the array at ``path``; null if there is no array."""
-    return F.try_variant_get(value, path, "array<variant>")
+def is_array(value: ColumnOrName) -> Column:
+    return as_column(value).startswith("[")
 
 
-def is_object(value: ColumnOrName) -> Column:
-    """Only an object can be cast to a struct, whatever its members are."""
-    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
+def at(value: ColumnOrName, path: str) -> Column:
+    """The value at a path of member names, such as ``$.company.name``."""
+    if path == "$":
+        return as_column(value)
+    return F.when(is_object(value), F.get_json_object(value, path.replace(".", f".{_TAG}")))
+
+
+def members(value: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members; null if the value isn't an object."""
+
+    def schema(prefix: str) -> str:
+        return f"struct<{', '.join(f'`{prefix}{name}`: string' for name in names)}>"
+
+    return F.when(is_object(value), F.from_json(value, schema(_TAG))).cast(schema(""))
+
+
+def items(value: Column) -> Column:
+    """The elements of an array; null if the value isn't one."""
+    return F.when(is_array(value), F.from_json(value, "array<string>"))
 
 
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string."""
-    text = value.cast("string")
-    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
 
 
 def as_text(value: Column) -> Column:
     """A string, or a number spelled as it was written."""
-    is_scalar = F.schema_of_variant(value).isin("STRING", "BIGINT")
-    return F.when(is_scalar, F.replace(value.cast("string"), F.lit(_MARK)))
+    return as_string(value).when(value.endswith(_TAG), F.substring_index(value, _TAG, 1))
 
 
 def as_number(value: Column) -> Column:
     """The value as a double if it is a JSON number."""
-    return F.when(as_string(value).isNull(), as_text(value).cast("double"))
+    return F.when(~value.startswith(_TAG), as_text(value).cast("double"))
 
 
 def as_type(value: Column, data_type: DataType) -> Column:
-    """Read ``value`` by a schema. Declare a field as ``variant`` to decide about its type later."""
+    """Read ``value`` by a schema. A field declared as ``variant`` stays tagged, for the functions above."""
+
+    def fields(found: Column) -> Column:
+        return F.struct(*[as_type(found[field.name], field.dataType).alias(field.name) for field in data_type])
+
     match data_type:
         case StructType():
-            return F.struct(*[as_type(member(value, f.name), f.dataType).alias(f.name) for f in data_type])
+            return let(members(value, data_type.names), fields)
         case ArrayType():
             return F.transform(items(value), lambda item: as_type(item, data_type.elementType))
         case StringType():
@@ -80,7 +103,7 @@ def as_type(value: Column, data_type: DataType) -> Column:
         case NumericType():
             return as_number(value).try_cast(data_type)
         case BooleanType():
-            return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+            return F.when(value.isin("true", "false"), value == "true")
         case VariantType():
             return value
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")

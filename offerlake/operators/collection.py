@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from offerlake.boards.declaration import Board, Repeats
 from offerlake.functions import json_values
 from offerlake.functions.dates import iso_text
-from offerlake.functions.expressions import constant, first_case, let, mapped, or_else
+from offerlake.functions.expressions import constant, first_case, let, or_else
 from offerlake.functions.identity import content_id
 from offerlake.functions.text import contains_any, is_shorter, searchable, spaced
 from offerlake.operators.keyed import evaluated, keep_first
@@ -36,11 +36,14 @@ def open_pages(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     """
     document = F.when(_succeeded(), json_values.parse("payload"))
     opened = pages.filter(_is_among(boards)).withColumn("document", document)
-    path = mapped("board", {board.name: board.postings_at for board in boards})
-    outcome = F.when(F.isnotnull("document"), "read").when(_succeeded(), "unreadable").otherwise("failed")
-    return opened.select(
-        "page_id", "board", "run_at", json_values.items("document", path).alias("elements"), outcome.alias("outcome")
+    paths = dict.fromkeys(board.postings_at for board in boards)
+    array = first_case(
+        (_is_among([board for board in boards if board.postings_at == path]), json_values.at("document", path))
+        for path in paths
     )
+    outcome = F.when(F.isnotnull("document"), "read").when(_succeeded(), "unreadable").otherwise("failed")
+    elements = let(array, json_values.items)
+    return opened.select("page_id", "board", "run_at", elements.alias("elements"), outcome.alias("outcome"))
 
 
 def postings(opened: DataFrame) -> DataFrame:

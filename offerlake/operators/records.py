@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions import csv_values, json_values
-from offerlake.functions.expressions import let, texts
+from offerlake.functions.expressions import let
 from offerlake.schema import BRONZE_FIELDS, LEGACY_NAMES
 
 # The schema that every file is read with. All fields are text, so postal codes keep their zeros.
@@ -46,17 +46,14 @@ def parse_files(files: DataFrame, empty_cell: str | None = None) -> DataFrame:
 
 
 def _json_records(text: Column) -> Column:
-    def values(record: Column) -> Column:
-        return let(
-            record.cast("map<string,variant>"),
-            lambda members: F.transform(texts(RECORD_FIELDS), lambda name: json_values.as_text(members[name])),
-        )
+    def values(found: Column) -> Column:
+        return F.transform(F.array(*[found[name] for name in RECORD_FIELDS]), json_values.as_text)
 
     def listed(document: Column) -> Column:
         return F.when(json_values.is_object(document), F.array(document)).otherwise(json_values.items(document))
 
     objects = F.filter(let(json_values.parse(text), listed), lambda item: json_values.is_object(item))
-    return F.transform(objects, values)
+    return F.transform(objects, lambda record: let(json_values.members(record, RECORD_FIELDS), values))
 
 
 def only_records(parsed: DataFrame) -> DataFrame:

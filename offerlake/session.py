@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A response that repeats a member is still JSON; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

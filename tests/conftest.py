@@ -20,7 +20,13 @@ def pytest_itemcollected(item):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Cluster containers often have no locale, and no result may depend on one.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -248,13 +248,23 @@ def test_usable_vectors(spark):
 def test_json_must_be_wholly_valid(check):
     # Deliberately damaged JSON.
     damaged = ['{"a":1} x', "[1]]", '{"a":1},{"b":2}', '{"a":', "{'a':1}", "[01]", "[1.]", "{1.5:2}", "[NaN]", "", None]
-    cases = {' {"a": [1, "\\"2.0"]}\n': True, **dict.fromkeys(damaged, False)}
+    cases = {' {"a": [1, "\\"2.0"]}\n': True, '{"a": 1, "a": 2}': True, **dict.fromkeys(damaged, False)}
     check(lambda value: json_values.parse(value).isNotNull(), cases)
 
 
+def first_item_as_text(document):
+    return json_values.as_text(json_values.items(json_values.parse(document))[0])
+
+
+@pytest.mark.parametrize("escaped", [False, True])
+def test_json_strings_come_back_unchanged(check, escaped):
+    strings = ["é 🚀 デ", "", "#", "#1#", '{"a": 1}', "[1]", "true", '"#\\', "a\x00\u2028"]
+    check(first_item_as_text, {json.dumps([string], ensure_ascii=escaped): string for string in strings})
+
+
 def test_json_numbers_keep_their_spelling(check):
     spellings = ["7", "-0", "1.50", "42000.0", "1e3", "-2.5E-7", "123456789012345678901234567890123456789012"]
-    check(lambda value: json_values.as_text(json_values.parse(value)), {number: number for number in spellings})
+    check(first_item_as_text, {f"[{number}]": number for number in spellings})
     check(lambda value: json_values.dump(json_values.parse(value)), {'{"a": [1.50, "1.50"]}': '{"a":[1.50,"1.50"]}'})
 
 
@@ -272,7 +282,7 @@ def test_json_values_of_unexpected_type_are_null(check):
 
 
 @few_big_examples
-@given(many(st.recursive(st.none() | st.integers() | st.floats(-9, 9) | st.text('1.e"\\:'), st.lists, max_leaves=5)))
+@given(many(st.recursive(st.none() | st.integers() | st.floats(-9, 9) | st.text('1.#"\\:'), st.lists, max_leaves=5)))
 def test_json_survives_parsing_and_dumping(apply, values):
     dumped = apply(lambda value: json_values.dump(json_values.parse(value)), [json.dumps([value]) for value in values])
     assert [json.loads(document)[0] for document in dumped] == values
@@ -308,6 +318,6 @@ def test_csv_reads_what_the_standard_library_writes(apply, tables):
 
 def test_long_values_are_parsed_whole(apply):
     value = 'line "one",\n' * 50_000
-    assert apply(lambda v: json_values.as_text(json_values.parse(v)), [json.dumps(value)]) == [value]
+    assert apply(first_item_as_text, [json.dumps([value])]) == [value]
     quoted = '"' + value.replace('"', '""') + '"'
     assert apply(lambda v: csv_values.records(v, ["a"]), [f"a\n{quoted}"]) == [[[value]]]

@@ -182,7 +182,7 @@ def test_database_copy_of_the_sample(spark, sample):
 
 
 def test_database_append_and_reload(spark, out):
-    table = SqlTable(embedded_database(spark, out), "notes", connections=3)
+    table = SqlTable(embedded_database(spark, f"file://{out}"), "notes", connections=3)
     values = [(number, text, "x") for number, text in enumerate(AWKWARD_TEXTS)]
     notes = spark.createDataFrame(values, "n int, note string, extra string")
     table.append(notes)
