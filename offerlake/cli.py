@@ -113,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that ``arguments`` name, and show or save its result."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, target = options.pop("job"), options.pop("save")

@@ -21,6 +21,7 @@ def _utc_clock(instant: ColumnOrName) -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The calendar date of an instant in UTC."""
     return _utc_clock(instant).cast("date")
 
 

@@ -91,7 +91,7 @@ def as_type(value: Column, data_type: DataType) -> Column:
     """Read ``value`` by a schema. A field declared as ``variant`` stays tagged, for the functions above."""
 
     def fields(found: Column) -> Column:
-        return F.struct(*[as_type(found[field.name], field.dataType).alias(field.name) for field in data_type])
+        return F.struct(*[as_type(found.getField(f.name), f.dataType).alias(f.name) for f in data_type])
 
     match data_type:
         case StructType():

@@ -39,6 +39,7 @@ def years_of_experience(lowered: ColumnOrName, current_year: int) -> Column:
 
 
 def experience_band(years: ColumnOrName) -> Column:
+    """The band for a number of years; unknown experience is the lowest."""
     years = as_column(years)
     return first_case([(years >= least, band) for band, least in BANDS], LOWEST_BAND)
 

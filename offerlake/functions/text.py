@@ -25,10 +25,12 @@ def unicode_spaces(pattern: str) -> str:
 
 
 def trim(text: ColumnOrName) -> Column:
+    """Remove all Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def trim_to_null(text: ColumnOrName) -> Column:
+    """Trimmed text, or null if nothing is left."""
     return null_if(trim(text), "")
 
 
@@ -69,7 +71,8 @@ def title_case(text: ColumnOrName) -> Column:
 
 def strip_html(text: ColumnOrName) -> Column:
     """Delete tags and tidy the spacing; entities stay encoded. Null if nothing is left."""
-    return null_if(squeeze(F.regexp_replace(text, "<[^>]++>", "")), "")
+    # A tag that never closes is kept in one match, not searched again from each later bracket.
+    return null_if(squeeze(F.regexp_replace(text, r"<[^>]++>|(<[^>]*+\z)", "$1")), "")
 
 
 def contains_any(lowered: ColumnOrName, keywords: Iterable[str]) -> Column:

@@ -18,6 +18,7 @@ from offerlake.schema import BRONZE_FIELDS
 
 LOCATOR = ("page_id", "position", "board", "run_at")
 PAGE_ORDER = ("page_id", "position")
+SCREENED_FIELDS = ("titre", "description")
 KEPT = "kept"
 
 
@@ -66,10 +67,15 @@ def page_health(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     )
 
 
-def judge(pages: DataFrame, boards: Sequence[Board], rules: ScreeningRules = ScreeningRules()) -> DataFrame:
-    """Every posting mapped to the offer fields, its description still whole, with its screening ``verdict``."""
+def judge(
+    pages: DataFrame,
+    boards: Sequence[Board],
+    rules: ScreeningRules = ScreeningRules(),
+    fields: Sequence[str] = SCREENED_FIELDS,
+) -> DataFrame:
+    """Every posting mapped to offer ``fields``, its description still whole, with its screening ``verdict``."""
     raw = postings(open_pages(pages.filter(_succeeded()), boards))
-    offer = first_case((F.col("board") == board.name, _offer(board)) for board in boards)
+    offer = first_case((F.col("board") == board.name, _offer(board, fields)) for board in boards)
     offers = raw.select(*LOCATOR, F.inline(F.array(offer)))
     return evaluated(offers.withColumn("verdict", _verdict(boards, rules)))
 
@@ -81,7 +87,8 @@ def collect_offers(pages: DataFrame, boards: Sequence[Board], rules: ScreeningRu
         return _is_among([board for board in boards if board.repeats in policies])
 
     is_kept = F.col("verdict") == KEPT
-    competing = judge(pages, boards, rules).filter(is_kept | drops_repeats(Repeats.DROP_BEFORE_SCREENING))
+    judged = judge(pages, boards, rules, BRONZE_FIELDS)
+    competing = judged.filter(is_kept | drops_repeats(Repeats.DROP_BEFORE_SCREENING))
     excerpt = constant({board.name: board.description_length for board in boards}, "map<string,int>")[F.col("board")]
     # Where repeats stay, only a second copy of the very same page is one.
     same_when = F.when(drops_repeats(Repeats.KEEP), F.concat_ws(":", *PAGE_ORDER)).otherwise(or_else("id", ""))
@@ -97,12 +104,12 @@ def collect_offers(pages: DataFrame, boards: Sequence[Board], rules: ScreeningRu
     return completed.select(*LOCATOR, *BRONZE_FIELDS)
 
 
-def _offer(board: Board) -> Column:
+def _offer(board: Board, fields: Sequence[str]) -> Column:
     absent = F.lit(None).cast("string")
 
     def mapped_fields(posting: Column) -> Column:
-        values = {name: read(posting).cast("string") for name, read in board.fields.items()}
-        return F.struct(*[values.get(name, absent).alias(name) for name in BRONZE_FIELDS])
+        values = {name: read(posting).cast("string") for name, read in board.fields.items() if name in fields}
+        return F.struct(*[values.get(name, absent).alias(name) for name in fields])
 
     return let(json_values.as_type(F.col("posting"), StructType.fromDDL(board.schema)), mapped_fields)
 

@@ -62,7 +62,7 @@ def link_jobs(offers: DataFrame, rules: Sequence[Sequence[str]] = LINK_RULES) ->
     alone = F.encode(F.col("record_id").cast("string"), "UTF-8")
     members = records.select("record_id", "board", F.coalesce(first_key, alone).alias("node"))
     members = Lookup(components, ["node"]).attach(members, ["record_id"])
-    members = members.select("record_id", "board", F.coalesce("component", "node").alias("job"))
+    members = checkpoint(members.select("record_id", "board", F.coalesce("component", "node").alias("job")))
     jobs = members.groupBy("job").agg(
         F.min("record_id").alias("job_record_id"),
         F.count("*").alias("job_records"),

@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType
 
 from offerlake.functions.dates import utc_date
 from offerlake.functions.expressions import null_if, texts
-from offerlake.functions.locations import REGION_DEPARTMENTS
 from offerlake.operators.keyed import evaluated, ranked
 from offerlake.schema import NOT_A_NUMBER, NOT_AVAILABLE
 
@@ -77,7 +76,7 @@ def skill_demand(silver: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
 def regional_distribution(silver: DataFrame) -> DataFrame:
     """Offers per region, ranked. Offers outside the known regions are left out."""
     counts = evaluated(silver.groupBy("region").agg(F.count("*").alias("job_count"))).dropna()
-    return ranked(counts, [-F.col("job_count"), "region"], len(REGION_DEPARTMENTS))
+    return ranked(counts, [-F.col("job_count"), "region"])
 
 
 def market_health(silver: DataFrame) -> DataFrame:

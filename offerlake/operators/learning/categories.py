@@ -21,6 +21,8 @@ SHRINKAGE = 0.5
 
 
 class LinearModel(NamedTuple):
+    """A unit vector belongs to the category for which ``vector @ weights + offsets`` is highest."""
+
     categories: list[str]
     weights: np.ndarray
     offsets: np.ndarray

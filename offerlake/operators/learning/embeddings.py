@@ -19,6 +19,8 @@ Model = Callable[[list[str]], Sequence[Sequence[float]]]
 
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 TEXTS_PER_CALL = 32
+# The sentence model reads 256 tokens, and a French or German word takes about two.
+WORDS_PER_PASSAGE = 100
 
 
 def with_offer_text(offers: DataFrame) -> DataFrame:
@@ -50,13 +52,28 @@ def model_encoder(load_model: Callable[[], Model], texts_per_call: int = TEXTS_P
     return lambda texts: texts.withColumn("embedding", F.pandas_udf(embed, "array<float>")("text"))
 
 
+def in_passages(model: Model, words_per_passage: int = WORDS_PER_PASSAGE) -> Model:
+    """Let a model that cuts its input read whole texts: a vector is the mean over passages, by their length."""
+
+    def split(text: str) -> list[list[str]]:
+        words = text.split() or [""]
+        return [words[start : start + words_per_passage] for start in range(0, len(words), words_per_passage)]
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        passages = [split(text) for text in texts]
+        vectors = iter(model([" ".join(words) for own in passages for words in own]))
+        return [np.average([next(vectors) for _ in own], axis=0, weights=list(map(len, own))) for own in passages]
+
+    return encode
+
+
 def sentence_encoder(model_name: str = SENTENCE_MODEL) -> Encoder:
     """The pretrained sentence model. Executors need ``sentence-transformers`` and the model's weights."""
 
     def load_model() -> Model:
         from sentence_transformers import SentenceTransformer
 
-        return SentenceTransformer(model_name).encode
+        return in_passages(SentenceTransformer(model_name).encode)
 
     return model_encoder(load_model)
 

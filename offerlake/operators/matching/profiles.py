@@ -12,6 +12,7 @@ VALID = "valid"
 
 
 def wanted_results() -> Column:
+    """A request's ``top_k``, or the default if it states none."""
     return or_else("top_k", DEFAULT_TOP_K)
 
 
@@ -42,8 +43,10 @@ def with_resumes(uploads: DataFrame, texts: DataFrame, parsed: DataFrame) -> Dat
 
 
 def valid(checked: DataFrame) -> DataFrame:
+    """The requests that may be answered."""
     return checked.filter(F.col("status") == VALID)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
+    """The other requests, with the reason as ``status``."""
     return checked.filter(F.col("status") != VALID).select("profile_id", "status")

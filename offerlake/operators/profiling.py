@@ -86,14 +86,17 @@ def distinct_estimates(offers: DataFrame, measures: Mapping[str, str]) -> DataFr
 
     Only fixed-size sketches are shuffled. The columns are stacked so that one sketch serves them all.
     """
-    renamed = offers.select("board", *[F.col(column).alias(name) for name, column in measures.items()])
-    stacked = renamed.unpivot("board", list(measures), "measure", "value")
+    columns = [F.col(column).alias(name) for name, column in measures.items()]
+    # A row that counts for nothing keeps the overall line when there are no offers.
+    nothing = offers.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
+    weighted = union_all([offers.select("board", F.lit(1).alias("weight"), *columns), nothing])
+    stacked = weighted.unpivot(["board", "weight"], list(measures), "measure", "value")
     estimates = stacked.groupingSets([("measure", "board"), ("measure",)], "measure", "board").agg(
         F.when(F.grouping("board") == 1, "all").otherwise("board").alias("scope"),
-        F.count("*").alias("records"),
+        F.sum("weight").alias("records"),
         F.approx_count_distinct("value", DISTINCT_COUNT_ERROR).alias("estimate"),
     )
-    board = F.when(F.col("scope") == "all", "*").otherwise(F.col("board")).alias("board")
-    return estimates.groupBy("scope", board, "records").agg(
-        *[F.max(F.when(F.col("measure") == name, F.col("estimate"))).alias(name) for name in measures]
-    )
+    is_overall = F.col("scope") == "all"
+    board = F.when(is_overall, "*").otherwise(F.col("board")).alias("board")
+    lines = estimates.filter(is_overall | (F.col("records") > 0)).groupBy("scope", board, "records")
+    return lines.agg(*[F.max(F.when(F.col("measure") == name, F.col("estimate"))).alias(name) for name in measures])

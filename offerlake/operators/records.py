@@ -62,6 +62,7 @@ def only_records(parsed: DataFrame) -> DataFrame:
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
+    """The files of :func:`parse_files` that had to be skipped."""
     return parsed.filter(~F.col("readable")).select("file_path", "modified_at")
 
 

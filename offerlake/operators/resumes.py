@@ -48,10 +48,12 @@ def extract_texts(files: DataFrame, pdf_text: Extractor = simple_pdf_text) -> Da
 
 
 def readable(texts: DataFrame) -> DataFrame:
+    """The résumés of :func:`extract_texts` that have a text."""
     return texts.filter(F.col("status") == "ok")
 
 
 def rejected(texts: DataFrame) -> DataFrame:
+    """The other résumés, with the reason as ``status``."""
     return texts.filter(F.col("status") != "ok").select("resume_id", "status")
 
 

@@ -39,6 +39,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distance of every row of ``left`` to every row of ``right``."""
     distances = (-2 * left) @ right.T
     distances += np.square(left).sum(axis=1)[:, None]
     distances += np.square(right).sum(axis=1)

@@ -1,12 +1,11 @@
 """An inverted-file vector index: points live in the cell of their nearest centre, probes visit a few cells.
 
-With about the square root of N cells, all-neighbours work grows like N^1.5 rather than N^2. How
-many cells a probe must visit depends on the data, so it is measured and not assumed.
+Cells hold about a thousand points each, until their number reaches ``MAX_CELLS``, which bounds the
+broadcast centres. How many cells a probe must visit depends on the data, so it is measured and not assumed.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -55,7 +54,7 @@ EUCLIDEAN = Metric(signals.closeness, np.asarray, lambda score: score * 1.04 - 1
 def sample_for_cells(points: Measured) -> tuple[int, pa.Table]:
     """How many cells suit ``points``, and a bounded sample to place them with."""
     cell_rows = max(TILE_ROWS.get(points.frame.sparkSession) // CELLS_PER_TILE, 1)
-    cells = max(min(points.rows // cell_rows, 4 * isqrt(points.rows), MAX_CELLS), 1)
+    cells = max(min(points.rows // cell_rows, MAX_CELLS), 1)
     size = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE)
     return cells, draw(points.frame, points.rows, size, points.frame.columns[0]).toArrow()
 

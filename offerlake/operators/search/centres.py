@@ -16,6 +16,7 @@ Projection = Callable[[np.ndarray], np.ndarray]
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each vector's nearest centre."""
     starts = range(0, len(vectors), CHUNK_ROWS)
     return np.concatenate([squared_distances(vectors[i : i + CHUNK_ROWS], centres).argmin(axis=1) for i in starts])
 

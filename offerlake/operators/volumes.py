@@ -21,6 +21,7 @@ class RunHalted(RuntimeError):
 
 
 def volume_status(count: Column, minimum: Column) -> Column:
+    """OK from the minimum on; below it, ZERO for a silent board and LOW otherwise."""
     return F.when(count >= minimum, "OK").when(count == 0, "ZERO").otherwise("LOW")
 
 

@@ -30,10 +30,12 @@ def skill_terms(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 def skills(
     spark: SparkSession, data_dir: str, rules: Rules, lists: Sequence[str] = vocabulary.OFFER_LISTS
 ) -> list[str]:
+    """The vocabulary to search texts for, by default that for offers."""
     return vocabulary.skill_list(skill_terms(spark, data_dir, rules), lists)
 
 
 def job_titles(spark: SparkSession, data_dir: str) -> list[vocabulary.JobTitle]:
+    """The known job titles, most specific first."""
     return vocabulary.title_list(read_table(spark, data_dir, "job_titles"))
 
 
@@ -49,10 +51,12 @@ def silver_without_skills(spark: SparkSession, data_dir: str, rules: Rules) -> D
 
 
 def checked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All search requests with their status."""
     return profiles.validate(read_table(spark, data_dir, "candidate_profiles"))
 
 
 def valid_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search requests that may be answered."""
     return profiles.valid(checked_profiles(spark, data_dir))
 
 

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def silver_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
+    """The silver table of an output folder."""
     return SnapshotTable(spark, f"{out_dir}/silver")
 
 

@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 
 class ContractClass(NamedTuple):
+    """A contract class and the fragments of a label that stand for it."""
+
     name: str
     keywords: tuple[str, ...]
 
@@ -169,6 +171,8 @@ class ClusteringRules:
 
 
 class SkillTerm(NamedTuple):
+    """A configured skill, with its list and, if any, its group in that list."""
+
     term_list: str
     term_group: str | None
     term: str

@@ -9,6 +9,9 @@ from xml.etree import ElementTree
 
 from offerlake.functions.text import WHITE_SPACE
 
+# A small upload that inflates beyond this is a decompression bomb, which would take its task down.
+MAX_INFLATED_BYTES = 256 << 20
+
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _RUN_MARKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n", f"{_WORD}noBreakHyphen": "-"}
 
@@ -25,7 +28,10 @@ PdfObjects = dict[int, tuple[bytes, bytes]]
 def docx_text(content: bytes) -> str:
     """The body's non-blank paragraphs, one per line. Tables are left out."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        body = ElementTree.fromstring(archive.read("word/document.xml")).find(f"{_WORD}body")
+        entry = archive.getinfo("word/document.xml")
+        if entry.file_size > MAX_INFLATED_BYTES:
+            raise ValueError("the document inflates beyond any real résumé")
+        body = ElementTree.fromstring(archive.read(entry)).find(f"{_WORD}body")
     paragraphs = (
         "".join(
             (part.text or "") if part.tag == f"{_WORD}t" else _RUN_MARKS.get(part.tag, "")
@@ -82,7 +88,13 @@ def _page_contents(objects: PdfObjects, node: int, visited: set[int]) -> Iterato
 
 
 def _decoded(entries: bytes, stream: bytes) -> bytes:
-    return zlib.decompress(stream) if b"/Filter" in entries else stream
+    if b"/Filter" not in entries:
+        return stream
+    inflater = zlib.decompressobj()
+    content = inflater.decompress(stream, MAX_INFLATED_BYTES)
+    if not inflater.eof:
+        raise ValueError("a stream is cut off or inflates beyond any real page")
+    return content
 
 
 def _shown_lines(page: bytes) -> Iterator[str]:

@@ -41,4 +41,5 @@ def write_quality_reports(reports: DataFrame, out_dir: str) -> None:
 
 
 def read_quality_reports(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The reports of all runs so far."""
     return read_run_snapshots(spark, _reports_path(out_dir), "json", schema)

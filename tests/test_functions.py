@@ -197,6 +197,11 @@ def test_terms_agree_with_trying_every_position(apply, values, vocabulary):
     assert apply(lambda value: find_terms(value, vocabulary), values) == expected
 
 
+def test_a_large_vocabulary(check):
+    vocabulary = [f"Skill {number:x}" for number in range(20_000)]
+    check(lambda value: find_terms(value, vocabulary), {"skill 4e1f, skill 4e, skill 4e20": ["Skill 4e", "Skill 4e1f"]})
+
+
 def test_years_of_experience(check):
     def summary(value):
         years = resumes.years_of_experience(value, 2026)

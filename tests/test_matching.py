@@ -139,8 +139,10 @@ def test_raw_text_is_ranked_with_the_given_encoder(spark, data, encoder):
     assert ranked(matches, "id") == [("Cobol wizard",), ("Baker",)]
 
 
-def test_the_sentence_encoder_loads_its_model_by_name(monkeypatch):
-    package = SimpleNamespace(SentenceTransformer=lambda name: SimpleNamespace(encode=lambda texts: (name, texts)))
+def test_the_sentence_encoder_loads_its_model_by_name_and_reads_whole_texts(monkeypatch):
+    stand_in = SimpleNamespace(encode=lambda texts: [[text.startswith("a"), text.startswith("b")] for text in texts])
+    package = SimpleNamespace(SentenceTransformer={"all-MiniLM-L6-v2": stand_in}.get)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     monkeypatch.setattr(embeddings, "model_encoder", lambda load_model: load_model())
-    assert embeddings.sentence_encoder()(["text"]) == ("all-MiniLM-L6-v2", ["text"])
+    encoded = embeddings.sentence_encoder()(["a " * 100 + "b " * 25, "", "b"])
+    assert np.array(encoded).tolist() == [[0.8, 0.2], [0, 0], [0, 1]]

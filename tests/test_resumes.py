@@ -62,6 +62,14 @@ def test_pdf_lines_follow_the_page_tree(flate):
     assert simple_pdf_text(content) == "café (a\\b) (nested)\nendstream endobj\n\n– end"
 
 
+def test_decompression_bombs_are_refused(monkeypatch):
+    monkeypatch.setattr("offerlake.sources.documents.MAX_INFLATED_BYTES", 1000)
+    with pytest.raises(ValueError, match="inflates"):
+        docx_text(docx(paragraph("x" * 1000)))
+    with pytest.raises(ValueError, match="inflates"):
+        simple_pdf_text(pdf(b" " * 1001, flate=True))
+
+
 def test_every_rejected_file_has_a_reason(spark, data, out):
     sound = docx(paragraph(SENTENCE))
     shown = b"(%s) Tj" % SENTENCE.encode("cp1252")

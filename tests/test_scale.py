@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from offerlake.operators.keyed import Lookup, numbered
 from offerlake.operators.silver import bronze_to_silver
 from offerlake.plans import gold, inputs, profiling, recommending, standardizing, vectors
 from offerlake.plans.silver_sql import SILVER_OFFERS
-from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS
+from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, shared_folder
 from offerlake.sources.catalog import SCHEMAS, read_table
 from tests.support import NP, DataFolder, assert_same_rows, keyed, record, rows, stored
 
@@ -81,6 +83,20 @@ def test_a_large_lookup_spreads_a_hot_key(spark, setting):
     assert joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("n")).agg(F.max("n")).first()[0] < 6000
 
 
+def test_checkpoints_go_to_the_shared_folder_and_a_cluster_must_name_one():
+    def session(master, settings):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf=settings)
+
+    named = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
+    named.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert Path(shared_folder(session("local[2]", {}))).is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master, {}))
+
+
 def test_numbering_has_no_gaps_across_partitions(spark, setting):
     setting("spark.sql.adaptive.enabled", False)
     found = keyed(numbered(spark.range(0, 3000, 3), [F.desc("id")], "n", start=1), "id", "n")
@@ -190,6 +206,7 @@ def empty_tables(spark, tmp_path_factory):
 
 
 ROWS_WITHOUT_INPUT = {
+    "approx_distinct_counts": 1,
     "audit_star_schema": 19,
     "build_dim_date": 1,
     "build_label_dimensions": 2,
