@@ -67,7 +67,7 @@ def page_health(pages: DataFrame, boards: Sequence[Board]) -> DataFrame:
     )
 
 
-def judge(
+def screen(
     pages: DataFrame,
     boards: Sequence[Board],
     rules: ScreeningRules = ScreeningRules(),
@@ -87,8 +87,8 @@ def collect_offers(pages: DataFrame, boards: Sequence[Board], rules: ScreeningRu
         return _is_among([board for board in boards if board.repeats in policies])
 
     is_kept = F.col("verdict") == KEPT
-    judged = judge(pages, boards, rules, BRONZE_FIELDS)
-    competing = judged.filter(is_kept | drops_repeats(Repeats.DROP_BEFORE_SCREENING))
+    screened = screen(pages, boards, rules, BRONZE_FIELDS)
+    competing = screened.filter(is_kept | drops_repeats(Repeats.DROP_BEFORE_SCREENING))
     excerpt = constant({board.name: board.description_length for board in boards}, "map<string,int>")[F.col("board")]
     # Where repeats stay, only a second copy of the very same page is one.
     same_when = F.when(drops_repeats(Repeats.KEEP), F.concat_ws(":", *PAGE_ORDER)).otherwise(or_else("id", ""))

@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators.keyed import Lookup
-from offerlake.runtime import TASK_EDGES, as_table, measure
+from offerlake.runtime import TASK_EDGES, as_table, checkpoint, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of the undirected edges ``(a, b)``: ``(node, component)``.
 
     A component is named after one of its nodes; nodes that only link to themselves are left out.
-    Each pass merges every node into a pseudo-randomly chosen neighbour, which shrinks the graph by a
-    constant factor, so even a long chain takes a logarithmic number of passes. A hub's neighbours
-    are never gathered: the choice is a partial aggregate. What remains of the graph is finished in
-    one task as soon as it has at most ``spark.offerlake.taskEdges`` edges.
+    The first pass merges every leaf into its neighbour, which settles stars, by far the commonest shape.
+    Each further pass merges every node into a pseudo-randomly chosen neighbour. That shrinks the graph
+    by a constant factor, so even a long chain takes a logarithmic number of passes. A hub's neighbours
+    are never gathered: the choice is a partial aggregate. The last few edges, at most
+    ``spark.offerlake.taskEdges``, are finished in one task.
     """
     limit = TASK_EDGES.get(edges.sparkSession)
-    graph = measure(_simplified(edges))
     merges: list[DataFrame] = []
-    while graph.rows > limit:
-        merge = Lookup(_merge_targets(graph.frame, seed=len(merges)), ["node"])
+
+    def contracted(graph: DataFrame, targets: DataFrame) -> DataFrame:
+        merge = Lookup(targets, ["node"])
         merges.append(merge.table.frame)
-        graph = measure(_simplified(relabel(graph.frame, merge)), as_table)
+        return _simplified(relabel(graph, merge))
+
+    whole = checkpoint(_simplified(edges))
+    graph = measure(contracted(whole, _leaf_targets(whole)))
+    while graph.rows > limit:
+        graph = measure(contracted(graph.frame, _random_targets(graph.frame, seed=len(merges))), as_table)
 
     node_type = edges.schema["a"].dataType.simpleString()
     labels = graph.frame.coalesce(1).mapInArrow(_label_remainder, f"node {node_type}, component {node_type}")
@@ -68,7 +74,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _leaf_targets(edges: DataFrame) -> DataFrame:
+    """For a node with a single neighbour, that neighbour; for any other, itself."""
+    around = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").groupBy("node")
+    is_leaf = F.min("other") == F.max("other")
+    return around.agg(F.when(is_leaf, F.min("other")).otherwise(F.col("node")).alias("component"))
+
+
+def _random_targets(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's pick among itself and its neighbours: the one whose hash is lowest."""
     priorities = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("pick")) for end in "ab"]
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*priorities).alias("choice"))

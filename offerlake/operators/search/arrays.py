@@ -46,10 +46,15 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(distances, 0, out=distances)
 
 
+def marked_lists(values: np.ndarray, marks: np.ndarray) -> pa.Array:
+    """For each row of a matrix of integers, the list of those at which ``marks`` is true."""
+    offsets = np.concatenate([[0], np.cumsum(marks.sum(axis=1))])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values[marks].astype(np.int32))
+
+
 def true_columns(marks: np.ndarray) -> pa.Array:
     """For each row of a boolean matrix, the list of its true columns."""
-    offsets = np.concatenate([[0], np.cumsum(marks.sum(axis=1))])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(marks)[1].astype(np.int32))
+    return marked_lists(np.broadcast_to(np.arange(marks.shape[1]), marks.shape), marks)
 
 
 def with_computed(

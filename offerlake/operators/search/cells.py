@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from offerlake.operators.search import signals
 from offerlake.operators.search.arrays import (
     draw,
+    marked_lists,
     matrix,
     squared_distances,
     total_of,
-    true_columns,
     unit_rows,
     with_computed,
 )
@@ -104,16 +104,16 @@ class CellIndex:
 
     def search(self, probes: DataFrame, ranking: Ranking) -> DataFrame:
         """Rank the points of each probe's nearest cells, going further where those hold too few."""
-        shared = probes.sparkSession.sparkContext.broadcast((self.centres, self.sizes))
+        occupied = np.flatnonzero(self.sizes)
+        shared = probes.sparkSession.sparkContext.broadcast((occupied, self.centres[occupied], self.sizes[occupied]))
         project, visits, limit = self.metric.project, self.visits, ranking.limit
+        most_visits = min(max(visits, limit), len(occupied))
 
         def route(chunk: pa.RecordBatch) -> list[pa.Array]:
-            centres, sizes = shared.value
-            order = squared_distances(project(matrix(chunk["embedding"])), centres).argsort(axis=1)
-            seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            visited = np.empty(order.shape, bool)
-            np.put_along_axis(visited, order, (np.arange(len(centres)) < visits) | (seen_before < limit), axis=1)
-            return [true_columns(visited)]
+            cells, centres, sizes = shared.value
+            nearest = _lowest_columns(squared_distances(project(matrix(chunk["embedding"])), centres), most_visits)
+            seen_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
+            return [marked_lists(cells[nearest], (np.arange(most_visits) < visits) | (seen_before < limit))]
 
         return ranking.within_cells(checkpoint(with_computed(probes, "cells array<int>", route)), self.points)
 
@@ -131,6 +131,12 @@ class CellIndex:
         return cls(metric, points, matrix(cells["centre"]), cells["size"].to_numpy(), cells["visits"][0].as_py())
 
 
+def _lowest_columns(values: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the columns of its ``count`` lowest values, lowest first."""
+    lowest = np.argpartition(values, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(lowest, np.take_along_axis(values, lowest, axis=1).argsort(axis=1), axis=1)
+
+
 def _visits_needed(points: DataFrame, centres: np.ndarray, metric: Metric, probes: Measured, limit: int) -> int:
     """The fewest visits with which trial probes reach the target recall.
 

@@ -44,8 +44,8 @@ def screen_postings(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, boards: Sequence[Board] = KNOWN_BOARDS
 ) -> DataFrame:
     """Why each posting is or isn't collected: off topic, too short, spam, not technical, or kept."""
-    judged = collection.judge(read_without_copies(spark, data_dir, "board_pages"), boards, rules.screening)
-    return judged.select("page_id", "position", "board", "verdict")
+    screened = collection.screen(read_without_copies(spark, data_dir, "board_pages"), boards, rules.screening)
+    return screened.select("page_id", "position", "board", "verdict")
 
 
 def collect_board(
