@@ -27,7 +27,7 @@ from offerlake.runtime import Measured, checkpoint
 # ``a`` and ``b`` belong together if both are core, and ``b`` counts as ``support`` neighbours of ``a``.
 LINKS = "a binary, b binary, support long"
 STRIP_ROWS = 256
-# Wider than any rounding error in a squared distance, relative to the squared lengths involved.
+# Wider than the relative rounding error of a distance that is measured directly.
 ROUNDING = 1e-10
 
 
@@ -112,17 +112,19 @@ def _thinned(centres: np.ndarray, gap: float) -> np.ndarray:
 
 
 def _margin(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How far each pair's computed squared distance may be from the true one."""
-    return np.add.outer(ROUNDING * np.square(left).sum(axis=1), ROUNDING * np.square(right).sum(axis=1))
+    """How far each pair's squared distance, computed in the precision of its vectors, may be from the true one."""
+    error = 2 * (left.shape[1] + 4) * np.finfo(left.dtype).eps
+    return np.add.outer(error * np.square(left).sum(axis=1), error * np.square(right).sum(axis=1))
 
 
 def _within(left: np.ndarray, right: np.ndarray, radius: float) -> np.ndarray:
-    """Which pairs are neighbours. Those that the matrix product can't decide are measured directly."""
+    """Which pairs are neighbours. Those that a single-precision product can't decide are measured directly."""
 
     def block(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        excess = squared_distances(rows, columns) - radius**2
+        rough = [(vectors - columns[0]).astype(np.float32) for vectors in (rows, columns)]
+        excess = squared_distances(*rough) - radius**2
         close = excess <= 0
-        undecided = np.abs(excess) <= _margin(rows, columns)
+        undecided = ~(np.abs(excess) > _margin(*rough))
         for row in np.flatnonzero(undecided.any(axis=1)):
             close[row, undecided[row]] = np.linalg.norm(columns[undecided[row]] - rows[row], axis=1) <= radius
         return close

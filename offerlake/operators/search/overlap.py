@@ -47,18 +47,18 @@ def best_overlaps(probes: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
 
 def _split_off_largest(rows: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame | None]:
     """About ``wanted`` of the largest sets, spread over the cores, and the other rows if there are any."""
-    size = F.array_size("members")
+    key, size = rows.columns[0], F.array_size("members")
     is_seed, taken = None, 0
     for cut, count in sorted(rows.groupBy(size).count().collect(), reverse=True):
         if taken + count > wanted:
-            is_drawn = F.pmod(F.xxhash64(rows.columns[0]), F.lit(count)) < wanted - taken
+            is_drawn = F.pmod(F.xxhash64(key), F.lit(count)) < wanted - taken
             is_seed, taken = (size > cut) | ((size == cut) & is_drawn), wanted
             break
         taken += count
     tasks = min(taken // CHUNK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    if is_seed is None:
-        return rows.repartition(tasks, rows.columns[0]), None
-    return rows.filter(is_seed).repartition(tasks, rows.columns[0]), rows.filter(~is_seed)
+    seeds, rest = (rows, None) if is_seed is None else (rows.filter(is_seed), rows.filter(~is_seed))
+    # In key order, a later row can't win a tie, and most scores here are ties.
+    return seeds.repartition(tasks, key).sortWithinPartitions(key), rest
 
 
 def _filtered(probes: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

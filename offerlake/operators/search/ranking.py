@@ -96,7 +96,8 @@ class _Leaderboard:
         if "floor" in ranking.probe_columns:
             self.floor = np.maximum(self.floor, probes["floor"].to_numpy())
         # The score of each probe's last place, once its list is full. Anything less needs no look.
-        self.bar = self.floor.copy()
+        self.bar = np.full(probes.num_rows, -np.inf)
+        self.highest_key = None
         self.best: pa.RecordBatch | None = None
         self.qualifying = np.zeros(probes.num_rows, np.int64)
         self.score_sum = np.zeros(probes.num_rows)
@@ -111,7 +112,10 @@ class _Leaderboard:
             self.qualifying += (_settled(scores) >= ranking.min_score).sum(axis=1)
             self.score_sum += scores.sum(axis=1)
 
-        probe, row, score = self._best_pairs(scores)
+        keys = rows[ranking.row_columns[0]]
+        loses_ties = self.highest_key is None or self.highest_key < keys[0].as_py()
+        self.highest_key = keys[-1].as_py() if loses_ties else max(self.highest_key, keys[-1].as_py())
+        probe, row, score = self._best_pairs(scores, loses_ties)
         if len(probe):
             entries = {name: rows[name].take(row) for name in ranking.row_columns}
             for name, (left, right) in factors.items():
@@ -120,11 +124,12 @@ class _Leaderboard:
             entries |= {"score": score, "_order": score.round(ranking.digits), "_probe": probe}
             self._admit(pa.record_batch(entries))
 
-    def _best_pairs(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _best_pairs(self, scores: np.ndarray, loses_ties: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The probe, row and score of the pairs that might enter a list: at most a list's worth per probe."""
         slack = 2 * 10.0**-self.ranking.digits
         most = max(int(self.wanted.max()), 1)
-        reached = scores >= (self.bar - slack).astype(scores.dtype)[:, None]
+        bar = np.nextafter(self.bar.astype(scores.dtype), np.inf) if loses_ties else self.bar - slack
+        reached = scores >= np.maximum(bar, self.floor - slack).astype(scores.dtype)[:, None]
         if np.count_nonzero(reached) > 4 * most * len(scores):
             reached &= scores >= np.partition(scores, -most, axis=1)[:, [-most]] - slack
         probe, row = np.divmod(np.flatnonzero(reached), scores.shape[1])

@@ -14,6 +14,9 @@ from offerlake import cli
 from offerlake.operators.components import connected_components
 from offerlake.operators.duplicates import merge_by_priority
 from offerlake.operators.keyed import Lookup, numbered
+from offerlake.operators.search.arrays import CHUNK_ROWS
+from offerlake.operators.search.ranking import Ranking
+from offerlake.operators.search.signals import shared_terms
 from offerlake.operators.silver import bronze_to_silver
 from offerlake.plans import gold, inputs, profiling, recommending, standardizing, vectors
 from offerlake.plans.silver_sql import SILVER_OFFERS
@@ -103,6 +106,22 @@ def test_numbering_has_no_gaps_across_partitions(spark, setting):
     assert found == {value: 1000 - value // 3 for value in range(0, 3000, 3)}
 
 
+@pytest.mark.parametrize("order", ["id", "-id", "hash(id)"])
+def test_a_ranking_is_the_same_in_whatever_order_a_task_meets_its_rows(spark, order):
+    dice = random.Random(9)
+    sets = [sorted(dice.sample(range(40), 6)) for _ in range(3 * CHUNK_ROWS)]
+    table = spark.createDataFrame(enumerate(sets), "id long, members array<int>")
+    probes = table.filter("id < 30").withColumnRenamed("id", "probe")
+    ranking = Ranking({"shared": shared_terms("members")}, ("probe",), ("id",), limit=20, min_score=1)
+    found = ranking.over_all(probes, table.repartition(1).sortWithinPartitions(F.expr(order)))
+
+    def best(probe):
+        return sorted(range(len(sets)), key=lambda row: -len({*sets[row]} & {*sets[probe]}))[:20]
+
+    expected = [(probe, rank, row) for probe in range(30) for rank, row in enumerate(best(probe), 1)]
+    assert sorted(found.select("probe", "rank", "id").collect()) == expected
+
+
 def flood_fill(links):
     """The connected sets of a graph, each as a frozenset."""
     around = defaultdict(set)

@@ -133,6 +133,15 @@ def test_the_radius_is_inclusive_and_border_points_are_noise(spark, data):
     assert [found[id] for id in ids] == [0, 0, 0, 0, 0, -1, -1]
 
 
+def test_distances_at_the_very_edge_of_the_radius_are_decided_in_double_precision(spark, data):
+    random = np.random.default_rng(2)
+    starts, steps = random.normal(size=(2, 60, 384))
+    ends = starts + 0.4 * steps / np.linalg.norm(steps, axis=1, keepdims=True)
+    data.add_points(np.concatenate([starts] * 3 + [ends] * 2))
+    assert 0.2 < np.mean(exact_fixed_radius(embedded(data)[1])[0]) < 0.8
+    check_fixed_radius(spark, data)
+
+
 def test_name_clusters(spark, sample):
     ids, points = embedded(sample)
     titles = {row["id"]: row["titre"].strip().lower() for row in stored(sample, "offres_emploi")}
