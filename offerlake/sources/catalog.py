@@ -46,13 +46,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(table, path, by_key=name not in TABLES_WITH_COPIES) if spread else table
+    return spread_small(table, path, by_key=name not in TABLES_WITH_COPIES) if spread else table
 
 
 def read_without_copies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Each row of a table once, spread for heavy work. Copies are dropped before they are shuffled."""
     table = read_table(spark, data_dir, name)
-    return _spread(table.dropDuplicates(table.columns[:1]), table_path(data_dir, name), by_key=False)
+    return spread_small(table.dropDuplicates(table.columns[:1]), table_path(data_dir, name), by_key=False)
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,10 +72,11 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses a path that names a single file, but accepts a pattern that matches one.
     stream = reader.parquet(path if Location(spark, path).is_folder() else table_path(data_dir, f"{{{name}}}"))
-    return _spread(stream, path) if spread else stream
+    return spread_small(stream, path) if spread else stream
 
 
-def _spread(table: DataFrame, path: str, by_key: bool = True) -> DataFrame:
+def spread_small(table: DataFrame, path: str, by_key: bool = True) -> DataFrame:
+    """``table``, read from ``path``, repartitioned only if its files can't keep every core busy."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files, size = Location(spark, path).usage()
