@@ -30,8 +30,7 @@ def count_relevant(profiles: DataFrame, offers: DataFrame) -> DataFrame:
     def count(probes: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         relevant = np.zeros(probes.num_rows, np.int64)
         for rows in chunks(batches):
-            factors = (signal(block, rows) for block in chunks([probes]))
-            relevant += np.concatenate([np.count_nonzero(left @ right.T, axis=1) for left, right in factors])
+            relevant += np.concatenate([np.count_nonzero(signal(block, rows), axis=1) for block in chunks([probes])])
         yield pa.record_batch({"profile_id": probes["profile_id"], "relevant": relevant})
 
     probes = profiles.select("profile_id", keywords().alias("keywords"))

@@ -4,7 +4,9 @@ Parsed résumés only use known titles and skills. So every offer is searched on
 of the title words and skills that it contains, and a score is the overlap of two small sets.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.expressions import constant
 from offerlake.functions.text import searchable
 from offerlake.operators.keyed import Lookup
-from offerlake.operators.search.arrays import true_columns, with_computed
+from offerlake.operators.search.arrays import with_computed
 from offerlake.operators.search.overlap import best_overlaps
 from offerlake.operators.search.signals import occurrences
 from offerlake.runtime import checkpoint
@@ -33,6 +35,26 @@ def match_resume_bank(
     return lists.attach(asked, ["resume_id"], "inner").select("resume_id", F.inline("matches"))
 
 
+class _Numbered(NamedTuple):
+    """Distinct ``needles``, each with the list of the ``numbers`` that it earns."""
+
+    needles: pa.Array
+    numbers: pa.ListArray
+
+    @classmethod
+    def of(cls, terms: Iterable[str], first_number: int = 0) -> "_Numbered":
+        numbers = defaultdict(list)
+        for number, term in enumerate(terms, first_number):
+            numbers[term].append(number)
+        return cls(pa.array(list(numbers), pa.string()), pa.array(list(numbers.values()), pa.list_(pa.int64())))
+
+    def found_in(self, *columns: pa.Array) -> np.ndarray:
+        """The rows that contain a needle, above the numbers that they earn."""
+        row, needle = occurrences(self.needles, *columns)
+        earned = self.numbers.take(needle)
+        return np.stack([np.repeat(row, earned.value_lengths().to_numpy()), earned.flatten().to_numpy()])
+
+
 class _Terms:
     """Numbers for everything that can earn a point: the words of the titles, then the skills."""
 
@@ -55,12 +77,14 @@ class _Terms:
         return resumes.select("resume_id", F.sort_array(F.concat(of_title, of_skills)).alias("members"))
 
     def of_offers(self, offers: DataFrame) -> DataFrame:
-        words, skills = self._words, [skill.lower() for skill in self._by_skill]
+        words, skills = _Numbered.of(self._words), _Numbered.of(map(str.lower, self._by_skill), len(self._words))
 
         def contained(chunk: pa.RecordBatch) -> list[pa.Array]:
-            in_title = occurrences(words, chunk["titre"])
-            in_text = occurrences(skills, chunk["competences"], chunk["description"])
-            return [true_columns(np.hstack([in_title, in_text]))]
+            found = words.found_in(chunk["titre"]), skills.found_in(chunk["competences"], chunk["description"])
+            row, number = np.hstack(found)
+            order = np.lexsort((number, row))
+            offsets = np.searchsorted(row[order], np.arange(chunk.num_rows + 1))
+            return [pa.ListArray.from_arrays(offsets.astype(np.int32), number[order].astype(np.int32))]
 
         searched = ("titre", "competences", "description")
         lowered = offers.select("id", *[searchable(name).alias(name) for name in searched])

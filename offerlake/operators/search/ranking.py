@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,9 +106,9 @@ class _Leaderboard:
     def meet(self, rows: pa.RecordBatch) -> None:
         """Score ``rows``, which are sorted by key, and let them compete with the leaders."""
         ranking = self.ranking
-        factors = {name: signal(self.probes, rows) for name, signal in ranking.signals.items()}
-        weighted = np.hstack([left * ranking.weights.get(name, 1) for name, (left, _) in factors.items()])
-        scores = weighted @ np.hstack([right for _, right in factors.values()]).T
+        parts = {name: signal(self.probes, rows) for name, signal in ranking.signals.items()}
+        weighted = (part * ranking.weights[name] if name in ranking.weights else part for name, part in parts.items())
+        scores = reduce(np.add, weighted)
         if ranking.tally:
             self.qualifying += (_settled(scores) >= ranking.min_score).sum(axis=1)
             self.score_sum += scores.sum(axis=1)
@@ -118,9 +119,7 @@ class _Leaderboard:
         probe, row, score = self._best_pairs(scores, loses_ties)
         if len(probe):
             entries = {name: rows[name].take(row) for name in ranking.row_columns}
-            for name, (left, right) in factors.items():
-                is_whole_score = len(factors) == 1 and name not in ranking.weights
-                entries[name] = score if is_whole_score else _settled(np.einsum("ij,ij->i", left[probe], right[row]))
+            entries |= {name: _settled(part[probe, row]) for name, part in parts.items()}
             entries |= {"score": score, "_order": score.round(ranking.digits), "_probe": probe}
             self._admit(pa.record_batch(entries))
 

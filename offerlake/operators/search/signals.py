@@ -1,74 +1,119 @@
-"""The parts that match scores are made of.
+"""The parts that match scores are made of. A signal scores a chunk of probes against a chunk of rows."""
 
-Each is a dot product. A signal turns a chunk of probes and a chunk of rows into two feature
-matrices, and one matrix product then scores all their pairs.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
+from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from offerlake.operators.search.arrays import matrix, unit_rows
+from offerlake.operators.search.arrays import matrix, squared_distances, unit_rows
+
+# Returns one row of scores per probe.
+Signal = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
-Factors = tuple[np.ndarray, np.ndarray]
-Signal = Callable[[pa.RecordBatch, pa.RecordBatch], Factors]
+# A term that more than this share of all pairs have in common is cheaper as a column of a matrix product.
+DENSE_SHARE = 1 / 1000
+# The columns of one such product, and the pairs that are expanded from posting lists at once.
+SLAB_TERMS = 512
+SLAB_PAIRS = 1 << 19
 
 
-def cosine(probes: pa.RecordBatch, rows: pa.RecordBatch) -> Factors:
+def cosine(probes: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
     """The cosine of the two ``embedding`` columns; 0 if either vector is zero."""
-    return unit_rows(matrix(probes["embedding"])), unit_rows(matrix(rows["embedding"]))
+    return unit_rows(matrix(probes["embedding"])) @ unit_rows(matrix(rows["embedding"])).T
 
 
-def closeness(probes: pa.RecordBatch, rows: pa.RecordBatch) -> Factors:
+def closeness(probes: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
     """Minus the squared Euclidean distance of the two ``embedding`` columns."""
-    left, right = matrix(probes["embedding"]), matrix(rows["embedding"])
-    return (
-        np.column_stack([2 * left, -np.square(left).sum(axis=1), np.ones(len(left))]),
-        np.column_stack([right, np.ones(len(right)), -np.square(right).sum(axis=1)]),
-    )
+    return -squared_distances(matrix(probes["embedding"]), matrix(rows["embedding"]))
 
 
 def shared_terms(terms: str, probe_weights: str | None = None, row_weights: str | None = None) -> Signal:
     """The number of entries that the two ``terms`` lists share, or the sum of their weights' products."""
 
-    def factors(probes: pa.RecordBatch, rows: pa.RecordBatch) -> Factors:
+    def score(probes: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         asked = pc.unique(probes[terms].flatten())
-        common = asked.filter(pc.is_in(asked, rows[terms].flatten()))
-        return _term_matrix(probes, terms, common, probe_weights), _term_matrix(rows, terms, common, row_weights)
+        left, right = _Postings.of(probes, terms, asked, probe_weights), _Postings.of(rows, terms, asked, row_weights)
+        return _sparse_product(left, right, len(asked))
 
-    return factors
+    return score
 
 
 def substrings(needles: str, *texts: str) -> Signal:
-    """How many entries of a probe's ``needles`` occur in at least one of a row's non-null ``texts``."""
-
-    def factors(probes: pa.RecordBatch, rows: pa.RecordBatch) -> Factors:
-        distinct = pc.unique(probes[needles].flatten())
-        found = occurrences(distinct.to_pylist(), *[rows[name] for name in texts])
-        return _term_matrix(probes, needles, distinct, None), found.astype(np.float32)
-
-    return factors
-
-
-def occurrences(needles: Sequence[str], *columns: pa.Array) -> np.ndarray:
-    """Per row and needle, whether one of the text ``columns`` contains it. Equal texts are searched once."""
-    found = np.zeros((len(columns[0]), len(needles)), bool)
-    for column in columns:
-        encoded = column.dictionary_encode()
-        hits = [[needle in text for needle in needles] for text in encoded.dictionary.to_pylist()]
-        found |= np.array(hits, bool)[encoded.indices.to_numpy()]
-    return found
-
-
-def _term_matrix(side: pa.RecordBatch, terms: str, vocabulary: pa.Array, weights: str | None) -> np.ndarray:
-    """One row per row of ``side`` and one column per vocabulary term. Plain counts are exact in floats."""
-    lists = side[terms]
-    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    column = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
-    known = column >= 0
-    amounts = side[weights].flatten().to_numpy()[known] if weights else np.float32(1)
-    features = np.zeros((len(lists), len(vocabulary)), amounts.dtype)
-    np.add.at(features, (owner[known], column[known]), amounts)
-    return features
+    """How many of a probe's non-empty ``needles`` occur in at least one of a row's non-null ``texts``."""
+
+    def score(probes: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
+        asked = pc.unique(probes[needles].flatten())
+        row, needle = occurrences(asked, *[rows[name] for name in texts])
+        found = _Postings(rows.num_rows, row, needle, np.ones(len(row), np.float32))
+        return _sparse_product(_Postings.of(probes, needles, asked), found, len(asked))
+
+    return score
+
+
+def occurrences(needles: pa.Array, *columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of a row and one of the distinct ``needles`` that one of its text ``columns`` contains.
+
+    An Aho-Corasick automaton reads each column once, however many needles there are.
+    """
+    automaton, pairs = ahocorasick.Automaton(ahocorasick.STORE_INTS), [np.zeros(0, np.int64)]
+    for number, needle in enumerate(needles.to_numpy(zero_copy_only=False)):
+        automaton.add_word(needle, number)
+    automaton.make_automaton()
+    for column in columns if len(automaton) else ():
+        matches = automaton.iter("".join(column.to_numpy(zero_copy_only=False)))
+        last, needle = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        lengths = pc.utf8_length(column).to_numpy()
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        row = np.searchsorted(starts, last, side="right") - 1
+        within_one_text = last + 1 - pc.utf8_length(needles).to_numpy()[needle] >= starts[row]
+        pairs.append((row * len(needles) + needle)[within_one_text])
+    return np.divmod(np.unique(np.concatenate(pairs)), len(needles))
+
+
+class _Postings(NamedTuple):
+    """The entries of a sparse matrix of ``height`` rows, with one column per term."""
+
+    height: int
+    rows: np.ndarray
+    terms: np.ndarray
+    amounts: np.ndarray
+
+    @classmethod
+    def of(cls, side: pa.RecordBatch, terms: str, vocabulary: pa.Array, weights: str | None = None) -> "_Postings":
+        """Without ``weights`` every entry counts 1, and such counts are exact in single precision."""
+        lists = side[terms]
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        column = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+        amounts = side[weights].flatten().to_numpy() if weights else np.ones(len(owner), np.float32)
+        return cls(len(lists), *(values[column >= 0] for values in (owner, column, amounts)))
+
+    def columns(self, terms: np.ndarray) -> np.ndarray:
+        """The dense columns of the sorted ``terms``."""
+        chosen, dense = np.isin(self.terms, terms), np.zeros((self.height, len(terms)), self.amounts.dtype)
+        np.add.at(dense, (self.rows[chosen], np.searchsorted(terms, self.terms[chosen])), self.amounts[chosen])
+        return dense
+
+
+def _sparse_product(left: _Postings, right: _Postings, terms: int) -> np.ndarray:
+    """``left`` times ``right`` transposed. Beside the result, its memory doesn't grow with the number of terms."""
+    listed = np.bincount(right.terms, minlength=terms)
+    is_common = np.bincount(left.terms, minlength=terms) * listed > DENSE_SHARE * left.height * right.height
+    common = np.flatnonzero(is_common)
+    first, *further = np.split(common, range(SLAB_TERMS, len(common), SLAB_TERMS))
+    scores = left.columns(first) @ right.columns(first).T
+    for slab in further:
+        scores += left.columns(slab) @ right.columns(slab).T
+
+    by_term, ends = np.argsort(right.terms, kind="stable"), np.cumsum(listed)
+    rare = np.flatnonzero(~is_common[left.terms])
+    for entries in np.split(rare, np.flatnonzero(np.diff(np.cumsum(listed[left.terms[rare]]) // SLAB_PAIRS)) + 1):
+        sizes = listed[left.terms[entries]]
+        own = np.repeat(entries, sizes)
+        other = by_term[np.repeat(ends[left.terms[entries]] - np.cumsum(sizes), sizes) + np.arange(len(own))]
+        cells = left.rows[own] * right.height + right.rows[other]
+        np.add.at(scores.ravel(), cells, left.amounts[own] * right.amounts[other])
+    return scores
