@@ -1,27 +1,34 @@
-"""HDBSCAN* (Campello, Moulavi and Sander, 2013) on a nearest-neighbour graph.
+"""HDBSCAN* (Campello, Moulavi and Sander, 2013) over the cells of a vector index.
 
-Of all pairs, only each point's nearest neighbours serve as edges. They are weighted by mutual
-reachability, thinned to a spanning forest cell by cell, and handed to
-:mod:`~offerlake.operators.learning.hierarchy`, which selects the clusters.
+A point meets all points of the cells that it visits, and of the cell next to its own in a spanning tree
+of the centres. So the graph is connected, and a group is tied to the nearest point outside it however many
+nearer neighbours it has inside. Each tile reduces its pairs, weighted by mutual reachability, to a minimum
+spanning forest by Borůvka rounds. :mod:`~offerlake.operators.learning.hierarchy` selects the clusters.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from offerlake.operators.components import at_both_ends
+from offerlake.functions.expressions import constant
+from offerlake.operators.components import local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning import hierarchy
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
-from offerlake.operators.search.arrays import draw, matrix, with_computed
+from offerlake.operators.search.arrays import CHUNK_ROWS, chunks, matrix, squared_distances
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
 from offerlake.operators.search.ranking import Ranking
+from offerlake.operators.search.tiles import in_tiles
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import TASK_EDGES, Measured, checkpoint
+from offerlake.runtime import TASK_EDGES, checkpoint
 
-NEIGHBOURS = 16
-ANCHORS = 64
+EDGES = "a binary, home int, b binary, distance double, reach double"
+# Of edges with equal reach the shorter is preferred, by a margin too small to reorder any others.
+TIE_BREAK = 1e-9
 
 
 def density_clusters(offers: DataFrame, rules: ClusteringRules = ClusteringRules()) -> DataFrame:
@@ -29,50 +36,84 @@ def density_clusters(offers: DataFrame, rules: ClusteringRules = ClusteringRules
     members, points = distinct_points(offers, rules)
     if not points.rows:
         return offers.sparkSession.createDataFrame([], "id string, cluster int")
-    nodes, edges = _reachability_graph(points, rules)
+    index = CellIndex.build(points, EUCLIDEAN, points, rules.min_samples + rules.min_cluster_size)
+    routed = checkpoint(index.route(index.points, rules.min_samples + 1))
+    nodes = Lookup(_with_core_distance(routed, rules), ["node"])
+    edges = _spanning_edges(nodes.attach(routed.withColumnRenamed("point", "node"), ["node"]), index)
     grouped = hierarchy.select_clusters(members.withColumnRenamed("point", "node"), nodes, edges, rules)
     return number_clusters(grouped, rules.min_cluster_size).select("id", "cluster")
 
 
-def _reachability_graph(points: Measured, rules: ClusteringRules) -> tuple[Lookup, DataFrame]:
-    """The nodes with their first state, and a sparse connected graph on them."""
-    limit = max(NEIGHBOURS, 2 * rules.min_samples) + 1
-    index = CellIndex.build(points, EUCLIDEAN, points, limit)
-    probes = index.points.selectExpr("point AS a", "cell AS home", "weight AS size", "embedding")
-    ranking = Ranking({"closeness": EUCLIDEAN.signal}, ("a", "home", "size"), ("point", "weight"), limit)
-    found = index.search(probes, ranking).withColumn("distance", F.sqrt(F.greatest(-F.col("score"), F.lit(0))))
-
-    # The core distance is that of the last neighbour needed to reach min_samples other offers.
-    nearer = F.sum("weight").over(Window.partitionBy("a").orderBy("rank")) - F.col("weight")
-    found = found.withColumn("needed", F.when(nearer <= rules.min_samples, F.col("distance")))
-    core = F.max("needed").over(Window.partitionBy("a")).alias("core")
-    found = checkpoint(found.select("a", "home", F.col("point").alias("b"), "distance", "rank", "size", core))
-    state = hierarchy.first_state(F.col("size"), F.col("core")).alias("state")
-    nodes = Lookup(found.filter(F.col("rank") == 1).select(F.col("a").alias("node"), "core", state), ["node"])
-
-    pairs = found.select("a", "home", "b", "distance").union(_anchor_edges(probes, points))
-    parts = int(index.sizes.max()) * (limit + 1) // TASK_EDGES.get(pairs.sparkSession) + 1
-    edges = at_both_ends(pairs, nodes).select(
-        *pairs.columns,
-        F.greatest("distance", "core_a", "core_b").alias("reach"),
-        F.xxhash64(F.least("a", "b"), F.greatest("a", "b")).alias("lot"),
-        F.pmod(F.xxhash64("a"), F.lit(parts)).alias("part"),
+def _with_core_distance(routed: DataFrame, rules: ClusteringRules) -> DataFrame:
+    """``(node, core, state)``. The core distance is that of the last neighbour needed for ``min_samples`` others."""
+    probes = routed.selectExpr("point AS node", "weight AS size", "embedding", "cells")
+    ranking = Ranking({"closeness": EUCLIDEAN.signal}, ("node", "size"), ("point", "weight"), rules.min_samples + 1)
+    nearer = F.sum("weight").over(Window.partitionBy("node").orderBy("rank")) - F.col("weight")
+    needed = ranking.within_cells(probes, routed.drop("cells")).withColumn("nearer", nearer)
+    needed = needed.filter(F.col("nearer") <= rules.min_samples)
+    cores = needed.groupBy("node", "size").agg(F.sqrt(F.abs(F.min("score"))).alias("core"))
+    return cores.select("node", "core", hierarchy.first_state(F.col("size"), F.col("core")).alias("state"))
+
+
+def _spanning_edges(points: DataFrame, index: CellIndex) -> DataFrame:
+    """A sparse connected graph on ``points``: the tiles' forests, thinned once more per home cell."""
+    onward = constant(_cell_tree(index).tolist(), "array<int>")[F.col("cell")]
+    points = checkpoint(points.withColumn("cells", F.array_union("cells", F.array("cell", onward))))
+    visitors = points.select("node", "core", "embedding", "cells", F.col("cell").alias("home"))
+    residents = points.select("node", "core", "embedding", "cell")
+
+    fullest = int(index.sizes.max())
+    edges_per_home = 2 * fullest * (index.visits + 1) * (fullest // CHUNK_ROWS + 1)
+    edges = in_tiles(visitors, residents, _tile_forests, StructType.fromDDL(EDGES)).withColumns(
+        {
+            "lot": F.xxhash64(F.least("a", "b"), F.greatest("a", "b")),
+            "part": F.pmod(F.xxhash64("a"), F.lit(edges_per_home // TASK_EDGES.get(points.sparkSession) + 1)),
+        }
     )
-    return nodes, edges.groupBy("home", "part").applyInArrow(hierarchy.spanning_forest, edges.schema)
+    return edges.groupBy("home", "part").applyInArrow(hierarchy.spanning_forest, edges.schema)
+
+
+def _cell_tree(index: CellIndex) -> np.ndarray:
+    """Each occupied cell's parent in a minimum spanning tree of the centres (Prim)."""
+    waiting, squares = index.sizes > 0, np.square(index.centres).sum(axis=1)
+    newest = waiting.argmax()
+    parents, gaps = np.full(len(waiting), newest), np.full(len(waiting), np.inf)
+    while waiting.any():
+        waiting[newest] = False
+        distances = squares + squares[newest] - 2 * (index.centres @ index.centres[newest])
+        closer = waiting & (distances < gaps)
+        parents[closer], gaps[closer] = newest, distances[closer]
+        newest = np.where(waiting, gaps, np.inf).argmin()
+    return parents
+
 
+def _tile_forests(visitors: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for residents in chunks(batch.sort_by("node") for batch in batches):
+        for block in chunks([visitors.sort_by("node")]):
+            yield _minimum_forest(block, residents)
 
-def _anchor_edges(probes: DataFrame, points: Measured) -> DataFrame:
-    """One long edge from every point to one of a few anchor points, and from those to the first anchor.
 
-    A group that is far from all others has no neighbour outside itself. These edges tie it to the
-    rest at a true distance, so the graph is connected.
-    """
-    anchors = draw(points.frame, points.rows, ANCHORS, "point", seed=2).toArrow()
-    names, vectors = anchors["point"].combine_chunks(), matrix(anchors["embedding"])
-    own = set(names.to_pylist())
+def _minimum_forest(visitors: pa.RecordBatch, residents: pa.RecordBatch) -> pa.RecordBatch:
+    """Let every group take its shortest edge to a point outside it, until one group is left."""
+    nodes = pa.concat_arrays([visitors["node"], residents["node"]]).dictionary_encode()
+    left, right = np.split(nodes.indices.to_numpy(), [visitors.num_rows])
+    starts, ends = matrix(visitors["embedding"]), matrix(residents["embedding"])
+    cores = np.maximum.outer(visitors["core"].to_numpy(), residents["core"].to_numpy())
+    distances = np.sqrt(squared_distances(starts, ends))
+    lengths = np.maximum(distances, cores) + TIE_BREAK * distances
 
-    def tie(chunk: pa.RecordBatch) -> list:
-        picks = [0 if point in own else point[0] % len(own) for point in chunk["a"].to_pylist()]
-        return [names.take(picks), np.linalg.norm(matrix(chunk["embedding"]) - vectors[picks], axis=1)]
+    root, taken = np.arange(len(nodes.dictionary), dtype=np.int32), np.zeros((2, 0), np.int64)
+    while root.any():
+        np.putmask(lengths, root[left][:, None] == root[right], np.inf)
+        row = np.concatenate([np.arange(len(left)), lengths.argmin(axis=0)])
+        column = np.concatenate([lengths.argmin(axis=1), np.arange(len(right))])
+        by_length = np.argsort(lengths[row, column], kind="stable")
+        best = by_length[np.unique(root[nodes.indices.to_numpy()[by_length]], return_index=True)[1]]
+        taken = np.hstack([taken, [row[best], column[best]]])
+        root = local_components(len(root), root[left[row[best]]], root[right[column[best]]])[root]
 
-    return with_computed(probes, "b binary, distance double", tie, drop=["size", "embedding"])
+    row, column = np.unique(taken, axis=1)
+    distance = np.linalg.norm(starts[row] - ends[column], axis=1)
+    ends_of_edges = visitors["node"].take(row), visitors["home"].take(row), residents["node"].take(column)
+    reach = np.maximum(distance, cores[row, column])
+    return pa.record_batch([*ends_of_edges, distance, reach], ["a", "home", "b", "distance", "reach"])

@@ -1,19 +1,18 @@
 """Selecting clusters from the hierarchy in which ever longer edges join points into groups.
 
-The edges are swept from short to long in bands. Within a band, unconnected parts go to different
-tasks, and every part leaves the band as a single node whose state holds all that selection needs:
+The edges are swept from short to long in waves. A wave consists of the connected parts that the shorter
+edges form, each in a task of its own. A part with more edges than a task may hold is split at its median
+edge, and the longer half waits. Every part leaves its wave as a single node with all that selection needs:
 
 * ``size``: its number of offers;
 * ``mass``: the sum, over its offers, of the density at which each leaves the cluster now open;
 * ``below``: the best total stability of the clusters nested in that one, or -1 if there are none.
 
-The sweep is exact for every part that fits a task. A larger part, which can only occur beyond
-``MAX_BANDS`` tasks' worth of edges, is joined in one step by aggregation, as if its edges were equally long.
+The sweep is exact, so the clusters don't depend on where the parts are split.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,9 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from offerlake.operators.components import at_both_ends, connected_components, relabel
 from offerlake.operators.keyed import Lookup, keep_first, numbered
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import TASK_EDGES, as_table, checkpoint, in_parallel, measure
+from offerlake.runtime import TASK_EDGES, Measured, as_table, in_parallel, measure
 
-MAX_BANDS = 64
+# The longest edges are what holds all groups together, so the first wave goes without them.
+FIRST_WAVE_SHARE = 0.75
 # Density is one over distance. Equal vectors get this finite distance so that sums stay comparable.
 SHORTEST = 1e-30
 NOTHING_BELOW = -1.0
@@ -33,7 +33,7 @@ NOTHING_BELOW = -1.0
 EDGE_ORDER = ("reach", "distance", "lot")
 
 STATE = pa.struct({"size": pa.int64(), "mass": pa.float64(), "below": pa.float64()})
-# Per node of a band: the part it ends in, that part's state, and the cluster selected for it on the way.
+# Per node of a wave: the part it ends in, that part's state, and the cluster selected for it on the way.
 SWEPT = pa.schema({"node": pa.binary(), "component": pa.binary(), "state": STATE, "selected": pa.binary()})
 
 
@@ -47,25 +47,22 @@ def select_clusters(members: DataFrame, nodes: Lookup, edges: DataFrame, rules:
 
     ``edges`` must connect all ``nodes``. The whole set is never a cluster.
     """
-    spark = members.sparkSession
     graph = measure(_shortest_per_pair(edges.select("a", "b", *EDGE_ORDER)))
-    task_edges = TASK_EDGES.get(spark)
-    width = max(task_edges, ceil(graph.rows / MAX_BANDS))
-    bands = ceil(graph.rows / width)
-    waiting = numbered(graph.frame, EDGE_ORDER, "place") if bands > 1 else graph.frame.withColumn("place", F.lit(0))
+    waiting = graph._replace(frame=numbered(graph.frame, EDGE_ORDER, "place"))
+    eligible = waiting.frame.filter(F.col("place") < FIRST_WAVE_SHARE * waiting.rows)
     members = members.withColumn("group", F.lit(None).cast("binary"))
-    for number in range(1, bands + 1):
-        band = waiting.filter(F.col("place") < number * width)
-        if width <= task_edges:
-            swept = Lookup(_sweep_parts(band.withColumn("part", F.lit(b"")), nodes, rules), ["node"])
-        else:
-            swept = Lookup(_sweep_wide_band(band, nodes, rules), ["node"])
+    while waiting.rows:
+        wave = _fitting_parts(eligible)
+        parts = at_both_ends(wave.frame, nodes).groupBy("part")
+        swept = Lookup(parts.applyInArrow(lambda part: _sweep(part, rules), from_arrow_schema(SWEPT)), ["node"])
         # A cluster selected later contains those selected earlier, and overrules them.
         members = swept.attach(members, ["id"]).select(
             "id", F.coalesce("component", "node").alias("node"), F.coalesce("selected", "group").alias("group")
         )
-        if number < bands:
-            members, nodes, waiting = _advance(members, nodes, waiting, swept)
+        if wave.rows == waiting.rows:
+            break
+        members, nodes, waiting = _advance(members, nodes, waiting.frame, swept)
+        eligible = waiting.frame
     return members
 
 
@@ -89,60 +86,32 @@ def _shortest_per_pair(edges: DataFrame) -> DataFrame:
 
 
 def _advance(members: DataFrame, nodes: Lookup, waiting: DataFrame, swept: Lookup) -> list:
-    """The members, nodes and waiting edges that the next band starts from, with their lineage cut."""
+    """The members, nodes and waiting edges that the next wave starts from, with their lineage cut."""
     merged = swept.table.frame.filter("node = component").select("node", "state")
     untouched = nodes.table.frame.join(swept.table.frame, "node", "left_anti").select("node", "state")
     return in_parallel(
         members.sparkSession,
         lambda: as_table(members),
         lambda: Lookup(merged.union(untouched), ["node"], as_table),
-        lambda: as_table(_shortest_per_pair(relabel(waiting, swept))),
+        lambda: measure(_shortest_per_pair(relabel(waiting, swept)), as_table),
     )
 
 
-def _sweep_parts(band: DataFrame, nodes: Lookup, rules: ClusteringRules) -> DataFrame:
-    parts = at_both_ends(band, nodes).groupBy("part")
-    return parts.applyInArrow(lambda edges: _sweep(edges, rules), from_arrow_schema(SWEPT))
-
-
-def _sweep_wide_band(band: DataFrame, nodes: Lookup, rules: ClusteringRules) -> DataFrame:
-    parts = Lookup(connected_components(band).toDF("a", "part"), ["a"])
-    band = checkpoint(parts.attach(band, ["b"]))
-    extents = band.groupBy("part").agg(F.count("*").alias("edges"), _density(F.max("reach")).alias("density"))
-    oversized = Lookup(extents.filter(F.col("edges") > TASK_EDGES.get(band.sparkSession)), ["part"])
-
-    fitting = checkpoint(oversized.attach(band, ["a", "b"]).filter(F.isnull("edges")))
-    crowd = oversized.attach(parts.table.frame.toDF("node", "part"), ["node"], "inner")
-    crowd = checkpoint(crowd.join(nodes.table.frame, "node").select("node", "part", "density", "state.*"))
-    return _sweep_parts(fitting, nodes, rules).unionByName(_join_at_once(crowd, rules))
-
-
-def _join_at_once(nodes: DataFrame, rules: ClusteringRules) -> DataFrame:
-    """:func:`_merge` for any number of sides: all ``nodes`` of a ``part`` meet at its ``density``."""
-    size, below, density = F.col("size"), F.col("below"), F.col("density")
-    is_cluster = size >= rules.min_cluster_size
-    stability = F.greatest(F.col("mass") - size * density, F.lit(0.0))
-    totals = nodes.groupBy("part").agg(
-        F.sum(size).alias("total_size"),
-        (F.count_if(is_cluster) > 1).alias("clusters_end"),
-        F.sum(F.when(is_cluster, F.greatest(stability, below))).alias("best"),
-        F.zeroifnull(F.max(F.when(is_cluster, stability))).alias("continued_stability"),
-        F.max(below).alias("continued_below"),
-    )
-    ends = F.col("clusters_end")
-    is_worthy = (below < 0) | (F.lit(rules.cluster_selection_method == "eom") & (stability >= below))
-    state = _state(
-        F.col("total_size"),
-        F.col("total_size") * density + F.when(ends, 0.0).otherwise(F.col("continued_stability")),
-        F.when(ends, F.col("best")).otherwise(F.col("continued_below")),
-    )
-    name = F.concat("node", F.encode(size.cast("string"), "UTF-8"))
-    return Lookup(totals, ["part"]).attach(nodes, ["node"]).select(
-        "node",
-        F.col("part").alias("component"),
-        state.alias("state"),
-        F.when(ends & is_cluster & is_worthy, name).alias("selected"),
-    )
+def _fitting_parts(edges: DataFrame) -> Measured:
+    """``edges`` with their connected ``part``, less the longer halves of all parts too large for a task."""
+    limit = TASK_EDGES.get(edges.sparkSession)
+    while True:
+        parts = Lookup(connected_components(edges).toDF("a", "part"), ["a"])
+        labelled = measure(parts.attach(edges, ["b"]), as_table)
+        if labelled.rows <= limit:
+            return labelled
+        median = F.percentile_approx("place", 0.5).alias("median")
+        extents = labelled.frame.groupBy("part").agg(F.count("*").alias("edges"), median)
+        oversized = Lookup(extents.filter(F.col("edges") > limit), ["part"])
+        if not oversized.table.rows:
+            return labelled
+        halved = oversized.attach(labelled.frame, ["place"]).filter("median IS NULL OR place <= median")
+        edges = halved.select(*edges.columns)
 
 
 class _Roots:

@@ -1,44 +1,94 @@
-"""Broad job families by k-means."""
+"""Broad job families by k-means, seeded from all offers as in k-means|| (Bahmani et al., 2012)."""
+
+import logging
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerlake.operators.search.arrays import draw, matrix, packed, squared_distances, with_computed
+from offerlake.operators.search.arrays import matrix, packed, squared_distances, total_of, with_computed
 from offerlake.operators.search.centres import lloyd_pass, nearest_centre, settle, spread_seeds
-from offerlake.runtime import measure
+from offerlake.runtime import checkpoint, measure
+
+log = logging.getLogger(__name__)
 
-SEED_SAMPLE = 2048
-STARTS = 6
+SEEDING_ROUNDS = 3
+CANDIDATES_PER_ROUND = 512
+STARTS = 8
 MAX_PASSES = 100
 # The passes end once this share of the offers, or less, would still change its family.
 SETTLED_SHARE = 0.01
 
 
-def kmeans_clusters(offers: DataFrame, families: int, seed: int = 0) -> DataFrame:
+def kmeans_clusters(offers: DataFrame, families: int, seed: int = 0, max_passes: int = MAX_PASSES) -> DataFrame:
     """``(id, cluster, distance)``: every offer's family and its distance to that family's mean vector.
 
-    The best of several starts on a small sample seeds the passes over all offers, so few are needed.
+    The best of several starts on weighted candidates seeds the passes over all offers, so few are needed.
+    A family that loses all its offers starts again from a far candidate. Running out of passes is logged.
     """
-    points = measure(packed(offers.select("id", "embedding")).drop("point"))
-    if not points.rows:
+    members = measure(packed(offers.select("id", "embedding")))
+    if not members.rows:
         return offers.sparkSession.createDataFrame([], "id string, cluster int, distance double")
+    equal = members.frame.groupBy("point")
+    points = checkpoint(equal.agg(F.first("embedding").alias("embedding"), F.count("*").alias("weight")))
 
-    sample = matrix(draw(points.frame, points.rows, SEED_SAMPLE, "id", seed).toArrow()["embedding"])
+    candidates, weights = _candidates(points, max(CANDIDATES_PER_ROUND, 2 * families), seed)
     random = np.random.default_rng(seed)
-    starts = [settle(sample, spread_seeds(sample, families, random), MAX_PASSES) for _ in range(STARTS)]
-    centres = min(starts, key=lambda start: squared_distances(sample, start).min(axis=1).sum())
+    seeds = (spread_seeds(candidates, weights, families, random) for _ in range(STARTS))
+    starts = [settle(candidates, start, MAX_PASSES, weights) for start in seeds]
+    centres = min(starts, key=lambda start: squared_distances(candidates, start).min(axis=1) @ weights)
 
-    means, _ = lloyd_pass(points.frame, centres, centres)
-    for _ in range(MAX_PASSES):
-        following, moved = lloyd_pass(points.frame, means, centres)
-        if moved <= SETTLED_SHARE:
+    current = lloyd_pass(points, centres, centres)
+    for _ in range(max_passes):
+        following = _reseeded(current.means, current.sizes == 0, candidates)
+        outcome = lloyd_pass(points, following, centres)
+        if outcome.moved <= SETTLED_SHARE and current.sizes.all():
             break
-        centres, means = means, following
+        centres, current = following, outcome
+    else:
+        log.warning("k-means hasn't settled after %d passes; some offers lie nearer to another family.", max_passes)
 
     def assign(chunk: pa.RecordBatch) -> list[np.ndarray]:
         vectors = matrix(chunk["embedding"])
         cluster = nearest_centre(vectors, centres)
-        return [cluster.astype(np.int32), np.linalg.norm(vectors - means[cluster], axis=1)]
+        return [cluster.astype(np.int32), np.linalg.norm(vectors - current.means[cluster], axis=1)]
+
+    return with_computed(members.frame, "cluster int, distance double", assign, drop=["embedding", "point"])
+
+
+def _candidates(points: DataFrame, per_round: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct vectors that stand for all ``points``, with the number of offers nearest to each.
+
+    Each round draws points by their weight times their squared distance to the candidates so far, so a
+    rare group far from the rest is sure to be drawn.
+    """
+    chosen = None
+    for number in range(SEEDING_ROUNDS):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "point"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+        apart = points.withColumn("gap", F.lit(1.0)) if chosen is None else _with_gap(points, chosen)
+        race = apart.filter("gap > 0").orderBy(-F.log(uniform) / (F.col("weight") * F.col("gap")), "point")
+        drawn = race.limit(per_round).toArrow()["embedding"]
+        if len(drawn):
+            chosen = matrix(drawn) if chosen is None else np.vstack([chosen, matrix(drawn)])
+
+    def nearest_offers(chunk: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(nearest_centre(matrix(chunk["embedding"]), chosen), chunk["weight"].to_numpy(), len(chosen))
+
+    return chosen, np.maximum(total_of(points, nearest_offers, (len(chosen),)), 1)
+
+
+def _gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each vector's squared distance to its nearest centre; exactly 0 if it is one."""
+    return np.square(vectors - centres[nearest_centre(vectors, centres)]).sum(axis=1)
+
+
+def _with_gap(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    return with_computed(points, "gap double", lambda chunk: [_gaps(matrix(chunk["embedding"]), centres)])
+
 
-    return with_computed(points.frame, "cluster int, distance double", assign, drop=["embedding"])
+def _reseeded(means: np.ndarray, is_empty: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    centres = means.copy()
+    for family in np.flatnonzero(is_empty):
+        centres[family] = candidates[_gaps(candidates, centres).argmax()]
+    return centres

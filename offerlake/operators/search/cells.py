@@ -35,8 +35,6 @@ TRAINING_PASSES = 6
 
 TRIAL_PROBES = 256
 TARGET_RECALL = 0.99
-# Up to this many cells, visiting them all costs less than measuring how many are needed.
-FEW_CELLS = 6
 
 
 class Metric(NamedTuple):
@@ -67,9 +65,9 @@ def fit_cells(points: Measured, cells: int, sample: pa.Table, project: Projectio
         return settle(vectors, centres, TRAINING_PASSES)
     one_in = max(points.rows // (cells * SAMPLE_PER_CELL), 1)
     wider = points.frame.filter(F.xxhash64(points.frame.columns[0]) % one_in == 0)
-    wider = checkpoint(wider.repartition(shuffle_width(wider.sparkSession)))
+    wider = checkpoint(wider.selectExpr("embedding", "1 AS weight").repartition(shuffle_width(wider.sparkSession)))
     for _ in range(TRAINING_PASSES):
-        centres, _ = lloyd_pass(wider, centres, centres[:1], project)
+        centres = lloyd_pass(wider, centres, centres[:1], project).means
     return centres
 
 
@@ -98,24 +96,28 @@ class CellIndex:
         homed = checkpoint(with_computed(points.frame, "cell int", home))
         counts = homed.groupBy("cell").count().toArrow()
         sizes = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(centres))
-        if len(centres) <= FEW_CELLS or not typical_probes.rows:
+        if len(centres) == 1 or not typical_probes.rows:
             return cls(metric, homed, centres, sizes, len(centres))
         return cls(metric, homed, centres, sizes, _visits_needed(homed, centres, metric, typical_probes, limit))
 
     def search(self, probes: DataFrame, ranking: Ranking) -> DataFrame:
-        """Rank the points of each probe's nearest cells, going further where those hold too few."""
+        """Rank the points of the cells that each probe visits."""
+        return ranking.within_cells(checkpoint(self.route(probes, ranking.limit)), self.points)
+
+    def route(self, probes: DataFrame, limit: int) -> DataFrame:
+        """Add each probe's nearest ``cells``, going further where those hold fewer than ``limit`` points."""
         occupied = np.flatnonzero(self.sizes)
         shared = probes.sparkSession.sparkContext.broadcast((occupied, self.centres[occupied], self.sizes[occupied]))
-        project, visits, limit = self.metric.project, self.visits, ranking.limit
+        project, visits = self.metric.project, self.visits
         most_visits = min(max(visits, limit), len(occupied))
 
-        def route(chunk: pa.RecordBatch) -> list[pa.Array]:
+        def nearest_cells(chunk: pa.RecordBatch) -> list[pa.Array]:
             cells, centres, sizes = shared.value
             nearest = _lowest_columns(squared_distances(project(matrix(chunk["embedding"])), centres), most_visits)
             seen_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
             return [marked_lists(cells[nearest], (np.arange(most_visits) < visits) | (seen_before < limit))]
 
-        return ranking.within_cells(checkpoint(with_computed(probes, "cells array<int>", route)), self.points)
+        return with_computed(probes, "cells array<int>", nearest_cells)
 
     def save(self, folder: str) -> None:
         """Store the index. Points are sorted by cell, so a search reads only the cells that it visits."""
@@ -153,9 +155,8 @@ def _visits_needed(points: DataFrame, centres: np.ndarray, metric: Metric, probe
     shape = (len(centres), trials.num_rows)
 
     def good_per_cell(chunk: pa.RecordBatch) -> np.ndarray:
-        left, right = metric.signal(trials, chunk)
         counts = np.zeros(shape)
-        np.add.at(counts, chunk["cell"].to_numpy(), right @ left.T >= bars)
+        np.add.at(counts, chunk["cell"].to_numpy(), metric.signal(trials, chunk).T >= bars)
         return counts
 
     counts = total_of(points.select("cell", "embedding"), good_per_cell, shape)

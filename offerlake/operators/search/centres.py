@@ -1,9 +1,10 @@
-"""K-means centres: seeded on a bounded sample, then refined by passes over the cluster's data.
+"""K-means centres: seeded on bounded candidates, then refined by passes over the cluster's data.
 
 Unlike MLlib's, the result doesn't depend on how the input happens to be partitioned.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,49 +22,58 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(vectors[i : i + CHUNK_ROWS], centres).argmin(axis=1) for i in starts])
 
 
-def spread_seeds(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def spread_seeds(sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``count`` different rows of ``sample`` by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    seeds = [random.integers(len(sample))]
+    seeds = [random.choice(len(sample), p=weights / weights.sum())]
     gaps = np.square(sample - sample[seeds[0]]).sum(axis=1)
     while len(seeds) < count and gaps.any():
-        tries = random.choice(len(sample), size=4, p=gaps / gaps.sum())
+        tries = random.choice(len(sample), size=4, p=weights * gaps / (weights @ gaps))
         remaining = np.minimum(gaps[:, None], squared_distances(sample, sample[tries]))
-        seeds.append(tries[remaining.sum(axis=0).argmin()])
+        seeds.append(tries[(weights @ remaining).argmin()])
         gaps = np.minimum(gaps, np.square(sample - sample[seeds[-1]]).sum(axis=1))
     return sample[seeds]
 
 
-def settle(sample: np.ndarray, centres: np.ndarray, passes: int) -> np.ndarray:
+def settle(sample: np.ndarray, centres: np.ndarray, passes: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Lloyd's algorithm on a sample, until it converges or has made ``passes`` passes."""
+    weights = np.ones(len(sample)) if weights is None else weights
     for _ in range(passes):
-        moved = _means(_sums(sample, nearest_centre(sample, centres), len(centres)), centres)
+        moved = _means(_sums(sample, weights, nearest_centre(sample, centres), len(centres)), centres)
         if np.array_equal(moved, centres):
             break
         centres = moved
     return centres
 
 
+class Regrouping(NamedTuple):
+    """The mean and total weight of the points nearest to each centre, and the share of it that changed centre."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    moved: float
+
+
 def lloyd_pass(
     points: DataFrame, centres: np.ndarray, previous: np.ndarray, project: Projection = np.asarray
-) -> tuple[np.ndarray, float]:
-    """The means of the points nearest to each centre, and the share that ``previous`` grouped otherwise."""
+) -> Regrouping:
+    """Group ``(embedding, weight)`` by ``centres``, and compare that with the grouping by ``previous``."""
     shared = points.sparkSession.sparkContext.broadcast((centres, previous))
     count, size = centres.shape
 
     def part(chunk: pa.RecordBatch) -> np.ndarray:
-        vectors = project(matrix(chunk["embedding"]))
+        vectors, weights = project(matrix(chunk["embedding"])), chunk["weight"].to_numpy()
         now, before = (nearest_centre(vectors, candidates) for candidates in shared.value)
-        return np.column_stack([_sums(vectors, now, count), np.bincount(now, now != before, count)])
+        moved = np.bincount(now, weights * (now != before), count)
+        return np.column_stack([_sums(vectors, weights, now, count), moved])
 
-    totals = total_of(points.select("embedding"), part, (count, size + 2))
-    return _means(totals[:, :-1], centres), totals[:, -1].sum() / totals[:, -2].sum()
+    totals = total_of(points.select("embedding", "weight"), part, (count, size + 2))
+    return Regrouping(_means(totals[:, :-1], centres), totals[:, -2], totals[:, -1].sum() / totals[:, -2].sum())
 
 
-def _sums(vectors: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    """Per group, the sum of its vectors followed by their number."""
-    sizes = np.bincount(groups, minlength=count)
-    members = np.split(vectors[np.argsort(groups, kind="stable")], np.cumsum(sizes)[:-1])
-    return np.column_stack([[group.sum(axis=0) for group in members], sizes])
+def _sums(vectors: np.ndarray, weights: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """Per group, the weighted sum of its vectors followed by the sum of their weights."""
+    members = np.split(np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=count))[:-1])
+    return np.column_stack([[weights[own] @ vectors[own] for own in members], np.bincount(groups, weights, count)])
 
 
 def _means(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:

@@ -69,7 +69,8 @@ def in_tiles(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructT
         return pa.Table.from_batches(found).cast(nothing.schema) if found else nothing
 
     left = tiled(visits, "probe_block", probe_blocks, "row_block", row_blocks)
-    right = tiled(rows, "row_block", row_blocks, "probe_block", probe_blocks)
+    # Without fresh names, Spark prunes from one side of a cogroup the columns that it shares with the other.
+    right = tiled(rows.toDF(*rows.columns), "row_block", row_blocks, "probe_block", probe_blocks)
     return left.groupBy(*TILE).cogroup(right.groupBy(*TILE)).applyInArrow(meet, schema)
 
 

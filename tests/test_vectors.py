@@ -4,9 +4,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from offerlake.operators.learning import hierarchy
+from offerlake.operators.learning import kmeans
 from offerlake.operators.search import cells
 from offerlake.plans import recommending, vectors
 from offerlake.plans.recommending_sql import CLOSEST_OFFERS
@@ -170,15 +171,20 @@ def test_density_clusters_follow_hdbscan(spark, sample):
     assert agreement(density_labels(spark, sample), exact_hdbscan(embedded(sample)[1])) >= 0.95
 
 
-def test_density_clusters_swept_in_bands(spark, awkward, setting, monkeypatch):
+def test_density_clusters_are_the_same_for_any_task_size(spark, awkward, setting):
     whole = density_labels(spark, awkward)
-    assert agreement(whole, exact_hdbscan(embedded(awkward)[1])) >= 0.85
-    setting(TASK_EDGES.key, 1200)
+    assert agreement(whole, exact_hdbscan(embedded(awkward)[1])) >= 0.95
+    setting(TASK_EDGES.key, 120)
     assert density_labels(spark, awkward) == whole
 
-    setting(TASK_EDGES.key, 300)
-    monkeypatch.setattr(hierarchy, "MAX_BANDS", 6)
-    assert agreement(density_labels(spark, awkward), whole) >= 0.85
+
+@pytest.mark.parametrize("tile_rows", [TILE_ROWS.default, 400])
+def test_sibling_groups_are_joined_although_no_near_neighbour_lies_outside_a_group(spark, data, setting, tile_rows):
+    setting(TILE_ROWS.key, tile_rows)
+    noise = np.random.default_rng(0).normal
+    nested = noise(0, 1.4, (80, 1, 1, 384)) + noise(0, 0.2, (80, 2, 1, 384)) + noise(0, 0.3, (80, 2, 20, 384))
+    data.add_points(nested.reshape(-1, 384) / np.sqrt(768))
+    assert agreement(density_labels(spark, data), np.arange(80).repeat(40)) >= 0.97
 
 
 def test_leaf_selection_splits_what_excess_of_mass_keeps(spark, data):
@@ -262,6 +268,25 @@ def test_kmeans(spark, sample, setting):
     assert keyed(vectors.cluster_offers_kmeans(spark, sample), "id", "cluster") == dict(zip(ids, labels))
 
 
+@pytest.mark.parametrize(("copies", "rare_groups"), [(150_000, 0), (0, 5)])
+def test_kmeans_uses_all_families_despite_a_flood_of_copies_or_rare_groups(spark, copies, rare_groups):
+    random = np.random.default_rng(3)
+    common = random.normal(size=(500 if copies else 20_000, 6))
+    points = np.concatenate([np.ones((copies, 6)), common, random.normal(0, 300, (rare_groups, 6)).repeat(2, axis=0)])
+    offers = spark.createDataFrame(pa.table({"id": np.arange(len(points)).astype(str), "embedding": list(points)}))
+    found = kmeans.kmeans_clusters(offers, 12).toArrow()
+    assert len(found["cluster"].unique()) == 12
+    best = min(lloyd(points, np.random.default_rng(seed)) for seed in range(2))
+    assert np.square(found["distance"]).sum() <= 1.15 * best
+
+
+def test_kmeans_restarts_an_empty_family_and_reports_running_out_of_passes(spark, caplog, monkeypatch):
+    offers = spark.createDataFrame([(str(x), [float(x)]) for x in (0, 1, 2, 50)], "id string, embedding array<float>")
+    monkeypatch.setattr(kmeans, "settle", lambda *_: np.array([[0.0], [-99.0]]))
+    assert keyed(kmeans.kmeans_clusters(offers, 2, max_passes=1), "id", "cluster") == {"0": 0, "1": 0, "2": 0, "50": 1}
+    assert "hasn't settled after 1 passes" in caplog.text
+
+
 def test_categories_generalise_to_held_out_offers(spark, sample):
     known = [row | {"title": row["title"].strip().lower()} for row in stored(sample, "job_titles") if row["category"]]
     known.sort(key=lambda row: (-len(row["title"]), row["title_id"]))
