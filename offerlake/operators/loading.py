@@ -37,11 +37,15 @@ def local_records(files: DataFrame) -> DataFrame:
     is_stub = path.startswith("scrapers/") & (F.length("file_bytes") <= MAX_EMPTY_FILE_BYTES)
     content = F.when(is_stub, F.lit(b"")).otherwise(F.col("file_bytes"))
     parsed = parse_files(files.filter(~path.startswith("bronze/")).withColumn("file_bytes", content), NOT_SPECIFIED)
+    return completed(parsed).select(*ARRIVAL_ORDER, "readable", *STORED_FIELDS)
 
+
+def completed(parsed: DataFrame) -> DataFrame:
+    """Parsed records with their legacy names translated and defaults for what they lack."""
     values = {name: F.col(name) for name in (*LEGACY_NAMES, *DEFAULTS)} | {"titre": null_if("titre", "")}
     values |= {name: F.coalesce(values[name], legacy) for name, legacy in LEGACY_NAMES.items()}
     values |= {name: or_else(values[name], default) for name, default in DEFAULTS.items()}
-    return parsed.withColumns(values).select(*ARRIVAL_ORDER, "readable", *STORED_FIELDS)
+    return parsed.withColumns(values)
 
 
 def is_loadable() -> Column:

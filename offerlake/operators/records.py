@@ -1,5 +1,6 @@
 """Offer records out of untidy JSON snapshots and CSV exports, parsed in one pass over the files."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from offerlake.functions import csv_values, json_values
 from offerlake.functions.expressions import let
 from offerlake.schema import BRONZE_FIELDS, LEGACY_NAMES
+from offerlake.sources.files import OLD_REPORTS
 
 # The schema that every file is read with. All fields are text, so postal codes keep their zeros.
 RECORD_FIELDS = (*BRONZE_FIELDS, *LEGACY_NAMES.values())
 
 LAKE = "bronze/raw/"
-OLD_REPORTS = f"{LAKE}_quality_reports/"
 LANDING_FILES = r"^(?:data/raw/[^/]*\.json|france_travail/offres_[^/]*\.csv)\z"
 
 
@@ -23,37 +24,44 @@ def holds_offers() -> Column:
     return (path.endswith(".json") | path.endswith(".csv")) & ~path.startswith(OLD_REPORTS)
 
 
-def parse_files(files: DataFrame, empty_cell: str | None = None) -> DataFrame:
+def parse_files(
+    files: DataFrame, empty_cell: str | None = None, json_lines: bool = False, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
     """One row per record of every offer file, with its ``position`` from 0.
 
     A file without records gives one row with a null ``position``, so that it can be accounted for.
     ``readable`` is false if the file isn't wholly valid in encoding and format. An empty CSV cell
-    reads as ``empty_cell``, except for the id, which is never made up.
+    reads as ``empty_cell``, except for the id, which is never made up. With ``json_lines``, a JSON file
+    may also hold one object per line, as the collectors' snapshots do.
     """
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     is_json = F.col("file_path").endswith(".json")
-    records = F.when(is_json, _json_records(text)).otherwise(csv_values.records(text, RECORD_FIELDS))
+    records = F.when(is_json, _json_records(text, fields, json_lines)).otherwise(csv_values.records(text, fields))
     parsed = files.filter(holds_offers()).select("file_path", "modified_at", records.alias("records"))
     flagged = parsed.withColumn("readable", F.isnotnull("records"))
     rows = flagged.select("*", F.posexplode_outer("records").alias("position", "record"))
 
     def filled(cell: Column, index: Column) -> Column:
-        return F.when(~is_json & (cell == ""), F.when(index != RECORD_FIELDS.index("id"), empty_cell)).otherwise(cell)
+        return F.when(~is_json & (cell == ""), F.when(index != fields.index("id"), empty_cell)).otherwise(cell)
 
-    values = [f"record[{index}] AS {name}" for index, name in enumerate(RECORD_FIELDS)]
+    values = [f"record[{index}] AS {name}" for index, name in enumerate(fields)]
     rows = rows.withColumn("record", F.transform("record", filled))
     return rows.selectExpr("file_path", "modified_at", "readable", "position", *values)
 
 
-def _json_records(text: Column) -> Column:
+def _json_records(text: Column, fields: Sequence[str], json_lines: bool) -> Column:
     def values(found: Column) -> Column:
-        return F.transform(F.array(*[found[name] for name in RECORD_FIELDS]), json_values.as_text)
+        return F.transform(F.array(*[found[name] for name in fields]), json_values.as_text)
 
     def listed(document: Column) -> Column:
         return F.when(json_values.is_object(document), F.array(document)).otherwise(json_values.items(document))
 
-    objects = F.filter(let(json_values.parse(text), listed), lambda item: json_values.is_object(item))
-    return F.transform(objects, lambda record: let(json_values.members(record, RECORD_FIELDS), values))
+    document = json_values.parse(text)
+    if json_lines:
+        lines = F.replace(F.btrim(text, F.lit(" \t\r\n")), F.lit("\n"), F.lit(","))
+        document = F.coalesce(json_values.parse(F.when(text.startswith("{"), F.format_string("[%s]", lines))), document)
+    objects = F.filter(let(document, listed), lambda item: json_values.is_object(item))
+    return F.transform(objects, lambda record: let(json_values.members(record, fields), values))
 
 
 def only_records(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From uploaded résumé files to candidate profiles."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from offerlake.functions.resumes import experience_band, job_title, years_of_experience
 from offerlake.functions.terms import find_terms
 from offerlake.functions.text import WHITE_SPACE
-from offerlake.sources.documents import docx_text, simple_pdf_text
+from offerlake.runtime import INFLATED_BYTES
+from offerlake.sources.documents import TooLarge, docx_text, simple_pdf_text
 
 MIN_TEXT_LENGTH = 30
 MAX_SKILLS = 12
@@ -18,33 +20,38 @@ Extractor = Callable[[bytes], str]
 
 
 def extract_texts(files: DataFrame, pdf_text: Extractor = simple_pdf_text) -> DataFrame:
-    """``(resume_id, status, text)`` for every file; ``status`` is 'ok' or the reason for a null text.
+    """``(resume_id, status, text, too_large)`` for every file; ``status`` is 'ok' or the reason for a null text.
 
     Opening the files is the only step done in Python. ``pdf_text`` turns a PDF's bytes into text.
+    ``too_large`` marks the unreadable files that inflate beyond ``spark.offerlake.inflatedBytes``.
     """
-    extractors = {".pdf": pdf_text, ".docx": docx_text}
+    limit = INFLATED_BYTES.get(files.sparkSession)
+    extractors = {
+        ".pdf": partial(simple_pdf_text, limit=limit) if pdf_text is simple_pdf_text else pdf_text,
+        ".docx": partial(docx_text, limit=limit),
+    }
 
-    def outcome(name: str, content: bytes) -> tuple[str, str | None]:
+    def outcome(name: str, content: bytes) -> tuple[str, str | None, bool]:
         extractor = extractors.get(name[name.rfind(".") :].lower())
         if extractor is None:
-            return "unsupported", None
+            return "unsupported", None, False
         try:
             text = extractor(content)
         except ImportError:
             raise
-        except Exception:
+        except Exception as error:
             # Damaged uploads fail in countless ways, and none of them may stop the other files.
-            return "unreadable", None
-        return ("ok", text) if len(text.strip(WHITE_SPACE)) >= MIN_TEXT_LENGTH else ("too_short", None)
+            return "unreadable", None, isinstance(error, TooLarge)
+        return ("ok", text, False) if len(text.strip(WHITE_SPACE)) >= MIN_TEXT_LENGTH else ("too_short", None, False)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outcomes = map(outcome, batch["file_name"].to_pylist(), batch["file_bytes"].to_pylist())
-            status, text = (pa.array(values, pa.string()) for values in zip(*outcomes))
-            yield pa.record_batch({"resume_id": batch["resume_id"], "status": status, "text": text})
+            columns = map(pa.array, zip(*outcomes), (pa.string(), pa.string(), pa.bool_()))
+            yield pa.record_batch([batch["resume_id"], *columns], ["resume_id", "status", "text", "too_large"])
 
     needed = files.select("resume_id", "file_name", "file_bytes")
-    return needed.mapInArrow(extract, "resume_id long, status string, text string")
+    return needed.mapInArrow(extract, "resume_id long, status string, text string, too_large boolean")
 
 
 def readable(texts: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def readable(texts: DataFrame) -> DataFrame:
 
 def rejected(texts: DataFrame) -> DataFrame:
     """The other résumés, with the reason as ``status``."""
-    return texts.filter(F.col("status") != "ok").select("resume_id", "status")
+    return texts.filter(F.col("status") != "ok").select("resume_id", "status", "too_large")
 
 
 def with_experience(texts: DataFrame, current_year: int) -> DataFrame:

@@ -10,10 +10,10 @@ from offerlake.functions.expressions import texts
 from offerlake.functions.text import WHITE_SPACE, trim
 from offerlake.operators.keyed import keep_first, numbered
 from offerlake.rules import SkillTerm
+from offerlake.runtime import LISTED_TERMS
 
 OFFER_LISTS = ("hard_skills", "soft_skills")
 RESUME_LISTS = (*OFFER_LISTS, "builtin")
-MAX_TERMS = 50_000
 
 
 class JobTitle(NamedTuple):
@@ -58,7 +58,8 @@ def title_list(job_titles: DataFrame) -> list[JobTitle]:
 
 
 def _configuration(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_TERMS + 1)
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"A list of skills or titles may have at most {MAX_TERMS} entries.")
+    limit = LISTED_TERMS.get(table.sparkSession)
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"A list of skills or titles has over {limit} entries; raise {LISTED_TERMS.key}.")
     return rows

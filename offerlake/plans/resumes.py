@@ -16,7 +16,7 @@ from offerlake.sources.files import resume_files
 
 def extract_resume_text(spark: SparkSession, data_dir: str, pdf_text: Extractor = simple_pdf_text) -> DataFrame:
     """The text of every PDF and DOCX résumé, or the reason why a file was rejected."""
-    return resumes.extract_texts(resume_files(spark, data_dir), pdf_text)
+    return resumes.extract_texts(resume_files(spark, data_dir), pdf_text).drop("too_large")
 
 
 def resume_profiles(texts: DataFrame, data_dir: str, rules: Rules) -> DataFrame:
@@ -34,7 +34,7 @@ def parse_resumes(
     pdf_text: Extractor = simple_pdf_text,
 ) -> DataFrame:
     """Each résumé's job title, skills and experience band. Rejected files go to ``reports/rejected_resumes``."""
-    texts = checkpoint(extract_resume_text(spark, data_dir, pdf_text))
+    texts = checkpoint(resumes.extract_texts(resume_files(spark, data_dir), pdf_text))
     write_report(resumes.rejected(texts), output_folder(spark, out_dir), "rejected_resumes")
     return resume_profiles(texts, data_dir, rules)
 

@@ -8,9 +8,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 from offerlake.functions.text import WHITE_SPACE
-
-# A small upload that inflates beyond this is a decompression bomb, which would take its task down.
-MAX_INFLATED_BYTES = 256 << 20
+from offerlake.runtime import INFLATED_BYTES
 
 _WORD = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 _RUN_MARKS = {f"{_WORD}tab": "\t", f"{_WORD}br": "\n", f"{_WORD}cr": "\n", f"{_WORD}noBreakHyphen": "-"}
@@ -25,12 +23,16 @@ _OWN_ENCODING = re.compile(rb"/(?:Type0|Type3|Differences|MacRomanEncoding)\b")
 PdfObjects = dict[int, tuple[bytes, bytes]]
 
 
-def docx_text(content: bytes) -> str:
+class TooLarge(ValueError):
+    """A file inflates beyond the limit, as a decompression bomb does, which would take its task down."""
+
+
+def docx_text(content: bytes, limit: int = INFLATED_BYTES.default) -> str:
     """The body's non-blank paragraphs, one per line. Tables are left out."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         entry = archive.getinfo("word/document.xml")
-        if entry.file_size > MAX_INFLATED_BYTES:
-            raise ValueError("the document inflates beyond any real résumé")
+        if entry.file_size > limit:
+            raise TooLarge(f"the document inflates beyond {limit} bytes")
         body = ElementTree.fromstring(archive.read(entry)).find(f"{_WORD}body")
     paragraphs = (
         "".join(
@@ -43,7 +45,7 @@ def docx_text(content: bytes) -> str:
     return "\n".join(text for text in paragraphs if text.strip(WHITE_SPACE))
 
 
-def simple_pdf_text(content: bytes) -> str:
+def simple_pdf_text(content: bytes, limit: int = INFLATED_BYTES.default) -> str:
     """The lines of a PDF that has plain or Flate streams, WinAnsi fonts and one string per line.
 
     Richer files are refused rather than misread; give the job a full PDF library for those.
@@ -55,7 +57,7 @@ def simple_pdf_text(content: bytes) -> str:
         raise ValueError("the file is encrypted or its fonts have their own encoding")
     catalog = int(re.findall(rb"/Root\s+" + _LINK, content)[-1])
     (tree,) = _links(objects[catalog][0], b"Pages")
-    return "\n".join("\n".join(_shown_lines(page)) for page in _page_contents(objects, tree, set()))
+    return "\n".join("\n".join(_shown_lines(page)) for page in _page_contents(objects, tree, set(), limit))
 
 
 def _pdf_objects(content: bytes) -> Iterator[tuple[int, tuple[bytes, bytes]]]:
@@ -75,25 +77,27 @@ def _links(entries: bytes, key: bytes) -> list[int]:
     return [int(number) for number in re.findall(_LINK, value[1])] if value else []
 
 
-def _page_contents(objects: PdfObjects, node: int, visited: set[int]) -> Iterator[bytes]:
+def _page_contents(objects: PdfObjects, node: int, visited: set[int], limit: int) -> Iterator[bytes]:
     if node in visited:
         raise ValueError("the page tree has a loop")
     visited.add(node)
     entries = objects[node][0]
     if b"/Kids" in entries:
         for child in _links(entries, b"Kids"):
-            yield from _page_contents(objects, child, visited)
+            yield from _page_contents(objects, child, visited, limit)
     else:
-        yield b"\n".join(_decoded(*objects[part]) for part in _links(entries, b"Contents"))
+        yield b"\n".join(_decoded(*objects[part], limit) for part in _links(entries, b"Contents"))
 
 
-def _decoded(entries: bytes, stream: bytes) -> bytes:
+def _decoded(entries: bytes, stream: bytes, limit: int) -> bytes:
     if b"/Filter" not in entries:
         return stream
     inflater = zlib.decompressobj()
-    content = inflater.decompress(stream, MAX_INFLATED_BYTES)
+    content = inflater.decompress(stream, limit + 1)
+    if len(content) > limit:
+        raise TooLarge(f"a stream inflates beyond {limit} bytes")
     if not inflater.eof:
-        raise ValueError("a stream is cut off or inflates beyond any real page")
+        raise ValueError("a stream is cut off")
     return content
 
 

@@ -4,25 +4,73 @@ Offer files and résumés come as a folder tree (``<data>/offer_files/``) or pac
 same name (``<data>/offer_files.parquet``), which spares the file system millions of small objects.
 Both give the same columns. A filter on ``file_path`` keeps the other files of a tree from being
 opened, and so does leaving ``file_bytes`` unselected.
+
+Spark's scan passes over empty files and over names that start with '_' or '.'. But an empty file is what
+a crashed collector leaves, and an upload can have any name, so both are added from a listing.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from offerlake.runtime import output_folder
 from offerlake.sources.catalog import read_table, read_without_copies, stream_table
 from offerlake.sources.filesystem import Location
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+OLD_REPORTS = "bronze/raw/_quality_reports/"
+_LISTING = pa.schema({"number": pa.string(), "path": pa.string(), "millis": pa.int64()})
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``: its relative ``file_path``, ``modified_at`` and ``file_bytes``."""
+    """One row per file under ``root``: its relative ``file_path``, ``modified_at`` and ``file_bytes``.
+
+    The time of an empty file may be null.
+    """
+    scanned = scan_folder(spark, root)
+    # Spark has listed the tree already, in parallel if it is wide. The list stays in the JVM.
+    java, session = spark._jvm, spark._jsparkSession
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    listed = DataFrame(session.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
+    paths = listed.select(_relative(F.col("value"), Location(spark, root)).alias("file_path"))
+    empty = paths.join(scanned, "file_path", "left_anti").select("file_path", F.lit(None), F.lit(b""))
+    return scanned.union(empty).union(prefixed_files(spark, root))
+
+
+def scan_folder(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_folder` for what Spark wrote itself, where empty files and prefixed names hold no data."""
     return _files(spark, spark.read, root)
 
 
+def prefixed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of :func:`read_folder` with '_' or '.' at the start of a name, but for the old quality reports.
+
+    No Spark reader opens such a file, so it is copied to the shared folder under a number and read from there.
+    """
+    base, copies, listing = Location(spark, root).absolute().rstrip("/") + "/", output_folder(spark, None), []
+    for entry in _prefixed_entries(spark, root):
+        for file in () if f"{entry.absolute()}/" == base + OLD_REPORTS else entry.files():
+            number, path = str(len(listing)), file.absolute().removeprefix(base)
+            listing.append({"number": number, "path": path, "millis": file.modified_millis()})
+            file.copy_to(Location(spark, f"{copies}/{number}"))
+    named, content = spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING)), F.lit(b"")
+    if listing:
+        named = named.join(scan_folder(spark, copies), F.col("number") == F.col("file_path"), "left")
+        content = F.coalesce("file_bytes", content)
+    return named.select("path", F.timestamp_millis("millis"), content).toDF("file_path", "modified_at", "file_bytes")
+
+
+def _prefixed_entries(spark: SparkSession, level: str) -> Iterator[Location]:
+    while Location(spark, f"{level}/*").has_matches():
+        yield from (Location(spark, path) for path in Location(spark, f"{level}/[_.]*").matches())
+        level += "/[^_.]*"
+
+
 def stream_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_folder` as a stream, oldest files first. No file is too old to be picked up."""
+    """:func:`scan_folder` as a stream, oldest files first. No file is too old to be picked up."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -31,16 +79,19 @@ def stream_folder(spark: SparkSession, root: str, files_per_batch: int | None =
 
 def _files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(root)
-    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    prefix = Location(spark, root).absolute().rstrip("/") + "/"
     return files.select(
-        F.substr(absolute, F.lit(len(prefix) + 1)).alias("file_path"),
+        _relative(F.col("_metadata.file_path"), Location(spark, root)).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def _relative(uri: Column, root: Location) -> Column:
+    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(absolute, F.lit(len(root.absolute().rstrip("/")) + 2))
+
+
 def offer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON snapshots and CSV exports of a data folder."""
     tree = f"{data_dir}/offer_files"
@@ -50,7 +101,7 @@ def offer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_offer_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`offer_files` as a stream."""
+    """:func:`offer_files` as a stream, but for a tree's :func:`prefixed_files`."""
     tree = f"{data_dir}/offer_files"
     if Location(spark, tree).exists():
         return stream_folder(spark, tree, files_per_batch)

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers don't offer. Nothing here deletes."""
 
+from collections.abc import Iterator
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -9,6 +11,7 @@ class Location:
     """A path on whichever Hadoop file system its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,11 +37,40 @@ class Location:
         """The sorted paths that match this one as a glob."""
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path) or [])
 
+    def has_matches(self) -> bool:
+        """Whether any path matches this one as a glob."""
+        return bool(self._system.globStatus(self._path))
+
+    def files(self) -> Iterator["Location"]:
+        """This file, or all files under this folder."""
+        if not self.is_folder():
+            yield self
+            return
+        for status in self._system.listStatus(self._path):
+            yield from Location(self._spark, status.getPath().toString()).files()
+
+    def modified_millis(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to a path that doesn't exist yet."""
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path, target._system, target._path, False, False, self._system.getConf())
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this path to one on the same file system that doesn't exist yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Can't move {self.absolute()} to {target.absolute()}")
+
     def usage(self) -> tuple[int, int]:
         """The number of files at or under this path, and their total bytes."""
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file; fail if it exists."""
         self._system.create(self._path, False).close()

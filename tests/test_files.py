@@ -203,3 +203,27 @@ def test_a_first_load_creates_the_table_and_reports_its_counts(spark, data, out,
     assert table == {"a": ("Old style", "Acme", "", "unknown", None), "b": (NP, NP, NP, "unknown", None)}
     assert "2 inserted, 1 skipped, 2 errors" in caplog.text
     assert all(row["created_at"] for row in rows(loading.OfferTable(spark, data, out).read()))
+
+
+@pytest.mark.parametrize("packed", [False, True], ids=["folder", "table"])
+def test_empty_files_and_prefixed_names_are_seen(spark, data, packed):
+    contents = {
+        "bronze/raw/adzuna/2026/04/01/a.json": json.dumps(offer("old")),
+        "bronze/raw/adzuna/2026/04/02/a.json": "",
+        "bronze/raw/_quality_reports/report.json": json.dumps(offer("report")),
+        "data/raw/_x_2.json": json.dumps(offer("underscore")),
+        ".data/_raw/a b.json": json.dumps(offer("dot")),
+        "scrapers/offres 100%+.csv": "",
+        "scrapers/_empty.csv": "",
+    }
+    data.add("skill_terms", [])
+    for path, content in contents.items():
+        if packed:
+            data.add("offer_files", [{"file_path": path, "modified_at": run(1), "file_bytes": content.encode()}])
+        else:
+            data.add_file(f"offer_files/{path}", content)
+
+    assert silver.silver_from_latest_files(spark, data).isEmpty()
+    assert {row["id"] for row in rows(silver.read_offer_files(spark, data))} == {"old", "underscore", "dot"}
+    local = {path: int(bool(content)) for path, content in contents.items() if not path.startswith("bronze/")}
+    assert keyed(loading.audit_load_counts(spark, data), "file_path", "inserted") == local

@@ -10,7 +10,7 @@ import pytest
 from offerlake.plans import recommending, resumes
 from offerlake.plans.cleaning_sql import SKILL_VOCABULARY
 from offerlake.plans.silver_sql import PASSING_RECORDS
-from offerlake.runtime import BROADCAST_BYTES, TILE_ROWS
+from offerlake.runtime import BROADCAST_BYTES, INFLATED_BYTES, TILE_ROWS
 from offerlake.sources.documents import docx_text, simple_pdf_text
 from tests.support import assert_same_rows, json_lines, keyed, record, run, stored
 
@@ -62,12 +62,20 @@ def test_pdf_lines_follow_the_page_tree(flate):
     assert simple_pdf_text(content) == "café (a\\b) (nested)\nendstream endobj\n\n– end"
 
 
-def test_decompression_bombs_are_refused(monkeypatch):
-    monkeypatch.setattr("offerlake.sources.documents.MAX_INFLATED_BYTES", 1000)
-    with pytest.raises(ValueError, match="inflates"):
-        docx_text(docx(paragraph("x" * 1000)))
-    with pytest.raises(ValueError, match="inflates"):
-        simple_pdf_text(pdf(b" " * 1001, flate=True))
+def test_decompression_bombs_are_refused_and_reported_as_such(spark, data, out, setting):
+    setting(INFLATED_BYTES.key, 1000)
+    files = [("cv.docx", docx(paragraph("x" * 1000))), ("cv.pdf", pdf(b" " * 1001, flate=True)), ("cv.pdf", b"")]
+    data.add("resume_files", [upload(number, *file) for number, file in enumerate(files)])
+    resumes.parse_resumes(spark, data.add("job_titles", []).add("skill_terms", []), out)
+    reasons = sorted(tuple(row.values()) for row in json_lines(f"{out}/reports/rejected_resumes"))
+    assert reasons == [(0, "unreadable", True), (1, "unreadable", True), (2, "unreadable", False)]
+
+
+def test_no_upload_of_a_folder_vanishes(spark, data):
+    for path, content in {"1/cv.pdf": b"", "2/cv.docx": docx(""), "3/_cv.docx": docx(paragraph(SENTENCE))}.items():
+        data.add_file(f"resume_files/{path}", content)
+    found = keyed(resumes.extract_resume_text(spark, data), "resume_id", "status")
+    assert found == {1: "unreadable", 2: "too_short", 3: "ok"}
 
 
 def test_every_rejected_file_has_a_reason(spark, data, out):
