@@ -14,10 +14,10 @@ from offerlake.functions import json_values
 from offerlake.operators import collection
 from offerlake.plans import inputs
 from offerlake.rules import DEFAULT_RULES, Rules
-from offerlake.runtime import checkpoint, output_folder
+from offerlake.runtime import checkpoint, in_parallel, output_folder
 from offerlake.schema import OFFER_FIELDS
 from offerlake.sources.catalog import read_without_copies
-from offerlake.sources.exports import write_run_snapshots
+from offerlake.sources.exports import run_stamps, write_run_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +57,23 @@ def collect_board(
     run_dates: Sequence[date] | None = None,
 ) -> DataFrame:
     """Turn one board's pages into offers, and save each run's under ``snapshots/<board>/run=<stamp>``."""
-    fields = [*OFFER_FIELDS, *(name for name in ["competences_extraites"] if name in board.fields)]
-    offers = collection.collect_offers(inputs.pages(spark, data_dir, run_dates), [board], rules.screening)
-    offers = checkpoint(offers.select(*collection.PAGE_ORDER, "run_at", *fields, "scraped_at"))
-    folder = f"{output_folder(spark, out_dir)}/snapshots/{board.name}"
-    write_run_snapshots(offers, folder, board.snapshot_format, collection.PAGE_ORDER)
+    pages = inputs.pages(spark, data_dir, run_dates)
+    offers = collection.collect_offers(pages, [board], rules.screening).select(*snapshot_columns(board))
+    offers, stamps = in_parallel(spark, lambda: checkpoint(offers), lambda: run_stamps(pages))
+    save_snapshots(offers, board, f"{output_folder(spark, out_dir)}/snapshots", stamps)
     return offers.drop("scraped_at")
 
 
+def snapshot_columns(board: Board) -> list[str]:
+    own = [name for name in ["competences_extraites"] if name in board.fields]
+    return [*collection.PAGE_ORDER, "run_at", *OFFER_FIELDS, *own, "scraped_at"]
+
+
+def save_snapshots(offers: DataFrame, board: Board, folder: str, stamps: Sequence[str]) -> None:
+    """Replace the runs of ``stamps`` under ``<folder>/<board>``, also those that now have no offers."""
+    write_run_snapshots(offers, f"{folder}/{board.name}", board.snapshot_format, collection.PAGE_ORDER, stamps)
+
+
 def collect_adzuna(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The whole daily job: collect, land, gate, load, then silver, gold and the warehouse.
 
 Every stage either replaces what it wrote for the same dates or adds only what is missing. To recover
-from a stop anywhere, run the job again.
+from a stop anywhere, run the job again. Silver is kept by run date and remembers which landing each date
+came from, so a call reads only the bronze of dates that are new, landed again or newly let through.
 """
 
 import logging
@@ -10,12 +11,13 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.boards.builtin import BOARDS
 from offerlake.boards.declaration import Board
 from offerlake.functions.dates import utc_date
+from offerlake.functions.expressions import texts
 from offerlake.operators.collection import PAGE_ORDER, collect_offers
 from offerlake.operators.keyed import union_all
 from offerlake.operators.silver import bronze_to_silver
@@ -23,7 +25,7 @@ from offerlake.operators.volumes import quality_reports
 from offerlake.plans import inputs
 from offerlake.plans.gold import write_gold
 from offerlake.plans.loading import OfferTable
-from offerlake.plans.silver import store_silver
+from offerlake.plans.silver import silver_table
 from offerlake.plans.warehouse import write_warehouse
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, in_parallel, output_folder
@@ -43,35 +45,53 @@ def daily_run(
     """Process the stored pages of ``run_dates``, by default all, and return every table's row count.
 
     A run in which all critical boards are silent is halted. Its offers land in bronze and it gets a
-    quality report, but they go no further until a later run passes the gate.
+    quality report, but they go no further until a later run passes the gate. A board that can't be
+    collected keeps what it had landed before, and the reports name it under ``failed_boards``.
     """
     out_dir = output_folder(spark, out_dir)
     pages = inputs.pages(spark, data_dir, run_dates)
-    bronze, reports = _land_and_report(_collect(pages, boards, rules), pages, out_dir, rules)
-    released, day = _released(bronze, reports)
+    (offers, failed), dates = in_parallel(spark, lambda: _collect(pages, boards, rules), lambda: lake.dates_of(pages))
+
+    def bronze_of(days: Sequence[date]) -> DataFrame:
+        return lake.read_bronze(spark, out_dir, offers.schema, days).drop("run_date")
+
+    def land_and_report() -> DataFrame:
+        lake.write_bronze(offers, out_dir, PAGE_ORDER, dates, [b.name for b in boards if b.name not in failed])
+        return _report(bronze_of(dates), pages, failed, out_dir, rules)
+
+    reports, table = in_parallel(spark, land_and_report, lambda: OfferTable(spark, data_dir, out_dir))
+    silver = silver_table(spark, out_dir)
+    has_passed, day = _gate(reports)
+    due = dict(_editions(reports, has_passed).items() - silver.editions().items())
+    released = checkpoint(bronze_of(list(due)).filter(has_passed))
+    # Silver's editions mark the dates as released, so it is written after the offer table.
+    table.insert_new(released, ("run_at", *PAGE_ORDER))
 
     def operational_tables() -> dict[str, DataFrame]:
-        offers = OfferTable(spark, data_dir, out_dir)
-        offers.insert_new(released, ("run_at", *PAGE_ORDER))
-        stored = offers.read()
+        stored = table.read()
         return {"offres_emploi": stored, **write_warehouse(stored, data_dir, out_dir)}
 
     def analytical_tables() -> dict[str, DataFrame]:
-        silver = store_silver(bronze_to_silver(released, inputs.skills(spark, data_dir, rules), rules), out_dir)
-        return {"silver": silver, **write_gold(silver, out_dir, day)}
+        cleaned = bronze_to_silver(released, inputs.skills(spark, data_dir, rules), rules)
+        if due:
+            silver.replace_days(cleaned.hint("rebalance", "_processed_at"), utc_date("_processed_at"), due)
+        elif not silver.exists():
+            silver.replace(cleaned)
+        stored = silver.read()
+        return {"silver": stored, **write_gold(stored, out_dir, day)}
 
     operational, analytical = in_parallel(spark, operational_tables, analytical_tables)
-    tables = {"bronze": bronze, "quality_reports": reports, **operational, **analytical}
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
+    tables = {"quality_reports": reports, **operational, **analytical}
+    landed = _row_count("bronze", reports, F.zeroifnull(F.sum("landed")))
+    return union_all([landed, *(_row_count(name, rows, F.count("*")) for name, rows in tables.items())])
 
 
-def _collect(pages: DataFrame, boards: Sequence[Board], rules: Rules) -> DataFrame:
-    """The offers of all boards in one pass or, if that fails, of every board that works on its own.
+def _row_count(name: str, rows: DataFrame, count: Column) -> DataFrame:
+    return rows.agg(F.lit(name).alias("table_name"), count.alias("row_count"))
 
-    A board that fails counts as silent, which the quality report then shows.
-    """
+
+def _collect(pages: DataFrame, boards: Sequence[Board], rules: Rules) -> tuple[DataFrame, list[str]]:
+    """The offers of all boards in one pass or, if that fails, of those that work alone; and the others' names."""
 
     def attempt(together: Sequence[Board]) -> DataFrame | None:
         try:
@@ -81,35 +101,35 @@ def _collect(pages: DataFrame, boards: Sequence[Board], rules: Rules) -> DataFra
             return None
 
     if (offers := attempt(boards)) is not None:
-        return offers
-    working = [offers for board in boards if (offers := attempt([board])) is not None]
+        return offers, []
+    working = {board.name: offers for board in boards if (offers := attempt([board])) is not None}
     if not working:
         raise RuntimeError("No board could be collected; the log has each board's error.")
-    return union_all(working)
+    return union_all(working.values()), [board.name for board in boards if board.name not in working]
 
 
-def _land_and_report(offers: DataFrame, pages: DataFrame, out_dir: str, rules: Rules) -> list[DataFrame]:
-    """Write ``offers`` and a report for every run of ``pages``; return all of bronze and all reports so far."""
-    spark = offers.sparkSession
+def _report(bronze: DataFrame, pages: DataFrame, failed: Sequence[str], out_dir: str, rules: Rules) -> DataFrame:
+    """Write a report on what has landed for every run of ``pages``, and return all reports so far."""
+    offers_and_runs = checkpoint(union_all([bronze.select("run_at", "board"), pages.select("run_at")]))
+    landed = offers_and_runs.groupBy("run_at").agg(F.count("board").alias("landed"))
+    reports = quality_reports(offers_and_runs, rules.volumes).join(landed, "run_at")
+    reports = checkpoint(reports.withColumn("failed_boards", texts(failed)))
+    lake.write_quality_reports(reports, out_dir)
+    return lake.read_quality_reports(bronze.sparkSession, out_dir, reports.schema)
 
-    def land() -> DataFrame:
-        lake.write_bronze(offers, out_dir, PAGE_ORDER)
-        return lake.read_bronze(spark, out_dir, offers.schema).drop("run_date")
 
-    def report() -> DataFrame:
-        offers_and_runs = union_all([offers.select("run_at", "board"), pages.select("run_at")])
-        reports = checkpoint(quality_reports(offers_and_runs, rules.volumes))
-        lake.write_quality_reports(reports, out_dir)
-        return lake.read_quality_reports(spark, out_dir, reports.schema)
-
-    return in_parallel(spark, land, report)
-
-
-def _released(bronze: DataFrame, reports: DataFrame) -> tuple[DataFrame, date]:
-    """The offers of all runs up to the last one that passed the gate, and the date to publish them under."""
+def _gate(reports: DataFrame) -> tuple[Column, date]:
+    """The condition for runs up to the last one that passed the gate, and the date to publish them under."""
     last_passed = F.max(F.when(~F.col("halted"), F.col("run_at")))
     as_of = F.coalesce(last_passed, F.max("run_at"), F.current_timestamp())
     cutoff, day = reports.agg(F.unix_micros(last_passed), utc_date(as_of)).first()
     if cutoff is None:
         log.warning("No run has passed the volume gate, so no new offer goes beyond bronze.")
-    return bronze.filter(F.col("run_at") <= F.timestamp_micros(F.lit(cutoff).cast("long"))), day
+    return F.col("run_at") <= F.timestamp_micros(F.lit(cutoff).cast("long")), day
+
+
+def _editions(reports: DataFrame, has_passed: Column) -> dict[date, str]:
+    """Per date, a digest of the report files of its passed runs. Every landing writes them under new names."""
+    name = F.when(has_passed, F.substring_index(F.input_file_name(), "/", -2))
+    files = reports.select(utc_date("run_at").alias("day"), name.alias("name"))
+    return dict(files.groupBy("day").agg(F.md5(F.array_join(F.sort_array(F.collect_set("name")), ","))).collect())

@@ -1,6 +1,7 @@
 """Build the silver table, from landed records or straight from files."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,14 +18,16 @@ from offerlake.sources.catalog import read_table
 from offerlake.sources.exports import write_report
 from offerlake.sources.files import offer_files, read_folder
 from offerlake.sources.filesystem import Location
-from offerlake.sources.tables import SnapshotTable
+from offerlake.sources.tables import DatedTable
 
 log = logging.getLogger(__name__)
 
+FILE_RECORD = ("file_path", "position", *BRONZE_FIELDS)
 
-def silver_table(spark: SparkSession, out_dir: str) -> SnapshotTable:
+
+def silver_table(spark: SparkSession, out_dir: str) -> DatedTable:
     """The silver table of an output folder."""
-    return SnapshotTable(spark, f"{out_dir}/silver")
+    return DatedTable(spark, f"{out_dir}/silver")
 
 
 def store_silver(silver: DataFrame, out_dir: str) -> DataFrame:
@@ -54,12 +57,15 @@ def audit_silver_pass_rate(spark: SparkSession, data_dir: str, rules: Rules = DE
     return pass_rates(read_table(spark, data_dir, "bronze_offers"), rules.quality)
 
 
-def read_offer_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_offer_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, json_lines: bool = False
+) -> DataFrame:
     """Every record of every JSON and CSV offer file as text, with its file and position.
 
-    Files that can't be read are skipped and listed under ``reports/unreadable_files``.
+    Files that can't be read are skipped and listed under ``reports/unreadable_files``. With
+    ``json_lines``, a JSON file may also hold one object per line, as the collectors' snapshots do.
     """
-    return _read_records(offer_files(spark, data_dir), output_folder(spark, out_dir))
+    return _read_records(offer_files(spark, data_dir), output_folder(spark, out_dir), json_lines)
 
 
 def silver_from_bronze_files(
@@ -71,10 +77,11 @@ def silver_from_bronze_files(
     since: date | None = None,
     until: date | None = None,
     run_at: datetime | None = None,
+    json_lines: bool = False,
 ) -> DataFrame:
     """Rebuild silver from the lake's files, or from those of one board or between two folder dates."""
     files = records.lake_files(offer_files(spark, data_dir), board, since, until)
-    return _silver_from(files, records.lake_board(), data_dir, out_dir, rules, run_at)
+    return _silver_from(files, records.lake_board(), data_dir, out_dir, rules, run_at, json_lines)
 
 
 def silver_from_latest_files(
@@ -83,9 +90,10 @@ def silver_from_latest_files(
     out_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     run_at: datetime | None = None,
+    board_names: Sequence[str] = tuple(board.name for board in BOARDS),
 ) -> DataFrame:
     """Build a silver table of what is on offer now, from only the latest lake file of each board."""
-    files = records.latest_lake_files(offer_files(spark, data_dir), [board.name for board in BOARDS])
+    files = records.latest_lake_files(offer_files(spark, data_dir), list(board_names))
     return _silver_from(files, records.lake_board(), data_dir, out_dir, rules, run_at)
 
 
@@ -106,17 +114,30 @@ def silver_from_landing_files(
     return _silver_from(files, board, data_dir, out_dir, rules, run_at)
 
 
-def _read_records(files: DataFrame, out_dir: str) -> DataFrame:
-    parsed = checkpoint(records.parse_files(files))
+def store_traced_silver(
+    offers: DataFrame, board: Column, data_dir: str, out_dir: str, rules: Rules, run_at: datetime | None = None
+) -> DataFrame:
+    """:func:`store_silver` for records read from files, each stamped with its ``board``, file and ``run_at``."""
+    silver = to_silver(offers.select(*FILE_RECORD), inputs.skills(offers.sparkSession, data_dir, rules), rules)
+    traced = silver.withColumns({"_source": board, "_processed_at": F.lit(run_at or datetime.now(UTC))})
+    return store_silver(traced.withColumnRenamed("file_path", "_bronze_path"), out_dir)
+
+
+def _read_records(files: DataFrame, out_dir: str, json_lines: bool) -> DataFrame:
+    parsed = checkpoint(records.parse_files(files, json_lines=json_lines))
     write_report(records.unreadable_files(parsed), out_dir, "unreadable_files")
-    return records.only_records(parsed).select("file_path", "position", *BRONZE_FIELDS)
+    return records.only_records(parsed).select(*FILE_RECORD)
 
 
 def _silver_from(
-    files: DataFrame, board: Column, data_dir: str, out_dir: str | None, rules: Rules, run_at: datetime | None
+    files: DataFrame,
+    board: Column,
+    data_dir: str,
+    out_dir: str | None,
+    rules: Rules,
+    run_at: datetime | None,
+    json_lines: bool = False,
 ) -> DataFrame:
-    spark = files.sparkSession
-    out_dir = output_folder(spark, out_dir)
-    silver = to_silver(_read_records(files, out_dir), inputs.skills(spark, data_dir, rules), rules)
-    traced = silver.withColumns({"_source": board, "_processed_at": F.lit(run_at or datetime.now(UTC))})
-    return store_silver(traced.withColumnRenamed("file_path", "_bronze_path"), out_dir).drop("_processed_at")
+    out_dir = output_folder(files.sparkSession, out_dir)
+    offers = _read_records(files, out_dir, json_lines)
+    return store_traced_silver(offers, board, data_dir, out_dir, rules, run_at).drop("_processed_at")

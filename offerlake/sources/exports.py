@@ -1,6 +1,6 @@
 """Text exports and dated folders. Writing again replaces what the same call wrote before."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,16 @@ from offerlake.functions.csv_values import BYTE_ORDER_MARK
 from offerlake.functions.dates import run_stamp
 from offerlake.sources.filesystem import Location
 
+TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FORMAT_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
+        **TIME_OPTIONS,
     },
-    "json": {"ignoreNullFields": False, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    "json": {"ignoreNullFields": False, **TIME_OPTIONS},
     "parquet": {},
 }
 READ_OPTIONS = {"csv": {"multiLine": True, "lineSep": "\n"}}
@@ -68,9 +70,20 @@ def write_report(rows: DataFrame, out_dir: str, name: str) -> None:
     _replace_export(rows.hint("rebalance"), f"{out_dir}/reports/{name}", "json")
 
 
-def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str], file_format: str = "parquet") -> None:
-    """Write one folder per value of the ``folders`` columns. Folders without new rows are left alone."""
+def replace_partitions(
+    rows: DataFrame, path: str, folders: Sequence[str], file_format: str = "parquet", redone: Iterable[str] = ()
+) -> None:
+    """Write one folder per value of the ``folders`` columns.
+
+    A folder without new rows is emptied if it matches one of the globs ``redone``, and left alone otherwise.
+    """
+    spark = rows.sparkSession
+    earlier = (file for glob in redone for file in Location(spark, f"{path}/{glob}/part-*").matches())
+    witnesses = {file.rpartition("/")[0]: file for file in earlier} if Location(spark, path).exists() else {}
     _writer(rows, file_format).option("partitionOverwriteMode", "dynamic").partitionBy(*folders).save(path)
+    for folder, file in witnesses.items():
+        if Location(spark, file).exists():
+            _replace_export(rows.drop(*folders).limit(0), folder, file_format)
 
 
 def by_folder(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -82,10 +95,17 @@ def by_folder(rows: DataFrame, folders: Sequence[str], order: Sequence[str]) ->
     return rows.repartitionByRange(tasks, *folders, *order).sortWithinPartitions(*folders, *order)
 
 
-def write_run_snapshots(rows: DataFrame, path: str, file_format: str, order: Sequence[str] = ()) -> None:
-    """Write the rows of each ``run_at`` to ``run=<stamp>``, replacing only those runs."""
-    stamped = rows.withColumn("run", run_stamp("run_at"))
-    replace_partitions(by_folder(stamped, ["run"], order), path, ["run"], file_format)
+def run_stamps(rows: DataFrame) -> list[str]:
+    """The stamp of every ``run_at`` among ``rows``. There are a few runs a day at most."""
+    return [stamp for (stamp,) in rows.select("run_at").distinct().select(run_stamp("run_at")).collect()]
+
+
+def write_run_snapshots(
+    rows: DataFrame, path: str, file_format: str, order: Sequence[str] = (), stamps: Iterable[str] = ()
+) -> None:
+    """Write the rows of each ``run_at`` to ``run=<stamp>``, replacing only those runs and those of ``stamps``."""
+    stamped = by_folder(rows.withColumn("run", run_stamp("run_at")), ["run"], order)
+    replace_partitions(stamped, path, ["run"], file_format, [f"run={stamp}" for stamp in stamps])
 
 
 def read_run_snapshots(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

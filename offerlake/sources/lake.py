@@ -1,6 +1,8 @@
 """The bronze layer: collected offers, unchanged, in one folder per board and run date."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +18,33 @@ def _bronze_path(out_dir: str) -> str:
     return f"{out_dir}/bronze/raw"
 
 
-def write_bronze(offers: DataFrame, out_dir: str, order: Sequence[str]) -> None:
-    """Land ``offers`` by ``board`` and the UTC date of ``run_at``, replacing only those folders."""
+def _folder(board: str, day: date) -> str:
+    return f"board={board}/year={day.year}/month={day.month}/day={day.day}"
+
+
+def dates_of(rows: DataFrame) -> list[date]:
+    """The UTC date of every ``run_at`` among ``rows``."""
+    return sorted(day for (day,) in rows.select(utc_date("run_at")).distinct().collect())
+
+
+def write_bronze(
+    offers: DataFrame, out_dir: str, order: Sequence[str], dates: Sequence[date], boards: Sequence[str] = ("*",)
+) -> None:
+    """Land ``offers`` by ``board`` and the UTC date of ``run_at``, in place of all that ``boards`` had on ``dates``."""
     day = utc_date("run_at")
     dated = offers.withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
-    replace_partitions(by_folder(dated, FOLDERS, order), _bronze_path(out_dir), FOLDERS)
+    redone = starmap(_folder, product(boards, dates))
+    replace_partitions(by_folder(dated, FOLDERS, order), _bronze_path(out_dir), FOLDERS, redone=redone)
 
 
-def read_bronze(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
-    """Read landed offers that were written with ``schema``, plus the ``run_date`` of their folder."""
+def read_bronze(
+    spark: SparkSession, out_dir: str, schema: StructType, dates: Sequence[date] | None = None
+) -> DataFrame:
+    """Read the offers of ``dates``, by default all, that were landed with ``schema``, plus their ``run_date``."""
     with_folders = StructType([*schema, *StructType.fromDDL("year int, month int, day int")])
     landed = spark.read.schema(with_folders).parquet(_bronze_path(out_dir))
-    return landed.select(*schema.names, F.make_date("year", "month", "day").alias("run_date"))
+    landed = landed.select(*schema.names, F.make_date("year", "month", "day").alias("run_date"))
+    return landed if dates is None else landed.filter(F.col("run_date").isin(list(dates)))
 
 
 def _reports_path(out_dir: str) -> str:

@@ -6,15 +6,18 @@ Old folders are left to the storage's retention policy.
 """
 
 import uuid
-from datetime import UTC, datetime
+from collections.abc import Mapping
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake.sources.filesystem import Location
 
 MARKER = "_COMMITTED"
+DAY_MARKER = "_DAY_"
+DAY_FOLDER = "run_date"
 
 
 class MissingTable(FileNotFoundError):
@@ -84,6 +87,44 @@ class SnapshotTable(VersionedFolder):
         return self.replace(rows)
 
 
+class DatedTable(SnapshotTable):
+    """A snapshot table that can also be kept day by day, each day being as its newest version left it.
+
+    A day's rows lie in a folder of that version, beside a marker that names the day's edition: any word
+    by which the writer can tell whether the day is up to date.
+    """
+
+    def read(self) -> DataFrame:
+        if not self.exists() or not Location(self.spark, f"{self.versions()[-1]}/{DAY_MARKER}*").has_matches():
+            return super().read()
+        folders = [f"{version}/{DAY_FOLDER}={day}" for day, (version, _) in self._days().items()]
+        filled = [folder for folder in folders if Location(self.spark, folder).exists()]
+        return self._read(filled or [f"{self.versions()[-1]}/{DAY_FOLDER}=none"])
+
+    def editions(self) -> dict[date, str]:
+        return {day: edition for day, (_, edition) in self._days().items()}
+
+    def replace_days(self, rows: DataFrame, day: Column, editions: Mapping[date, str]) -> None:
+        """Put ``rows``, dated by ``day``, in place of the days of ``editions``, also of those that get no rows."""
+        version = self.next_version()
+        rows.withColumn(DAY_FOLDER, day).write.partitionBy(DAY_FOLDER).parquet(version)
+        rows.limit(0).write.parquet(f"{version}/{DAY_FOLDER}=none")
+        for replaced, edition in editions.items():
+            Location(self.spark, f"{version}/{DAY_MARKER}{replaced}_{edition}").touch()
+        self.commit(version)
+        self._schema = rows.schema
+
+    def _days(self) -> dict[date, tuple[str, str]]:
+        """The newest version and the edition of each day."""
+        days, committed = {}, set(self.versions())
+        for marker in Location(self.spark, f"{self.path}/*/{DAY_MARKER}*").matches():
+            version, _, name = marker.rpartition(f"/{DAY_MARKER}")
+            day, _, edition = name.partition("_")
+            if version in committed:
+                days[date.fromisoformat(day)] = version, edition
+        return days
+
+
 class AppendTable(VersionedFolder):
     """A table that only grows: the union of all its versions."""
 

@@ -12,8 +12,8 @@ from offerlake.plans.loading import OfferTable
 from offerlake.runtime import output_folder
 from offerlake.schema import STORED_FIELDS
 from offerlake.sources.catalog import read_table, stream_table
-from offerlake.sources.files import stream_offer_files
-from offerlake.sources.tables import SnapshotTable
+from offerlake.sources.files import prefixed_files, stream_offer_files
+from offerlake.sources.tables import AppendTable, SnapshotTable, VersionedFolder
 from offerlake.streaming.runner import catch_up
 
 LIST_SCHEMA = "profile_id long, rank int, id string, score double"
@@ -24,16 +24,23 @@ def stream_load_offers(
 ) -> DataFrame:
     """Load offer files as they arrive, the first arrival of an id winning, and return the offer table.
 
+    The batches of a call are staged and then inserted together, so their cuts can't change who is first.
     The table itself is the memory of known ids. It never expires, and it turns a replayed batch away.
     """
     out_dir = output_folder(spark, out_dir)
-    table = OfferTable(spark, data_dir, out_dir)
+    table, loads = OfferTable(spark, data_dir, out_dir), VersionedFolder(spark, f"{out_dir}/arrivals/loads")
+    staged = AppendTable(spark, f"{out_dir}/arrivals/after-{loads.last_number()}")
 
-    def insert(records: DataFrame, _: int) -> None:
-        table.insert_new(records, loading.ARRIVAL_ORDER)
+    def stage(records: DataFrame, _: int | None = None) -> None:
+        staged.append(records.filter(loading.is_loadable()))
 
     records = loading.local_records(stream_offer_files(spark, data_dir, files_per_batch))
-    catch_up(records.writeStream.foreachBatch(insert), out_dir, "load_offers")
+    catch_up(records.writeStream.foreachBatch(stage), out_dir, "load_offers")
+    if not (unwatched := prefixed_files(spark, f"{data_dir}/offer_files")).isEmpty():
+        stage(loading.local_records(unwatched))
+    if staged.exists():
+        table.insert_new(staged.read(), loading.ARRIVAL_ORDER)
+        loads.commit(loads.next_version())
     return table.read().select(*STORED_FIELDS, "origin", "file_path")
 
 

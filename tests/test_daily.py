@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from offerlake.boards.builtin import ADZUNA, REMOTIVE
 from offerlake.plans import daily
 from offerlake.plans.daily import daily_run
+from offerlake.rules import Rules, ScreeningRules
 from tests.support import LONG_TEXT, json_lines, keyed, offer, page, run, stored
 from tests.test_collecting import ARRAYS, all_postings, expected_offers
 
@@ -90,3 +92,22 @@ def test_a_failing_board_does_not_stop_the_others(spark, week, out):
     broken = replace(REMOTIVE, fields={**REMOTIVE.fields, "url": lambda posting: F.raise_error(posting["url"])})
     assert counts(spark, week, out, boards=[broken, ADZUNA])["bronze"] == 3
     assert {report["sources"]["remotive"]["status"] for report in json_lines(f"{out}/quality_reports")} == {"ZERO"}
+
+
+def test_a_board_that_fails_in_a_rerun_is_named_and_keeps_what_it_had_landed(spark, week, out):
+    broken = replace(ADZUNA, fields={**ADZUNA.fields, "url": lambda posting: F.raise_error(posting["title"])})
+    daily_run(spark, week, out, boards=BOARDS)
+    assert counts(spark, week, out, boards=[broken, REMOTIVE]) == FINAL
+    report = json_lines(f"{out}/quality_reports")[1]
+    assert (report["failed_boards"], report["sources"]["adzuna"]["count"]) == (["adzuna"], 3)
+
+
+def test_released_bronze_is_not_opened_again_unless_its_date_is_landed_anew(spark, week, out):
+    daily_run(spark, week, out, run_dates=[date(2026, 4, 1), date(2026, 4, 2)], boards=BOARDS)
+    for file in Path(out, "bronze").rglob("part-*"):
+        file.write_bytes(b"deliberately destroyed")
+    assert counts(spark, week, out, run_dates=[date(2026, 4, 3), date(2026, 4, 4)], boards=BOARDS) == FINAL
+
+    strict = Rules(screening=ScreeningRules(description_min_length=10_000))
+    redone = counts(spark, week, out, strict, [date(2026, 4, 1)], BOARDS)
+    assert [redone[name] for name in ("bronze", "silver", "offres_emploi")] == [4, 3, 4]

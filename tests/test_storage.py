@@ -92,7 +92,8 @@ def test_silver_derives_its_columns_and_keeps_snapshots(spark, data, out, tmp_pa
 def test_landing_a_date_again_replaces_only_that_date(spark, data, out, tmp_path, setting):
     setting("spark.sql.session.timeZone", "America/Los_Angeles")
     kept = [record(1, description="", landed_at=run(9)), record(2, description=None, run_at=run(1, 0))]
-    bronze.land_bronze(spark, data.add("bronze_offers", [*kept, record(3, run_at=run(2))]), out)
+    replaced = [record(3, run_at=run(2)), record(6, run_at=run(2), board="jobicy")]
+    bronze.land_bronze(spark, data.add("bronze_offers", [*kept, *replaced]), out)
     redone = record(4, run_at=run(2, 23))
     again = DataFolder(tmp_path / "again").add("bronze_offers", [record(5), redone])
     bronze.land_bronze(spark, again, out, run_date=date(2026, 4, 2))
@@ -304,8 +305,9 @@ def test_the_mart_appends_whole_loads_only(spark, data, out, monkeypatch):
         patch.setattr(mart, "lookup_tables", lambda offers, _: {"dim_source": failing(offers.select("source"))})
         warehouse.load_silver_mart(spark, data, out)
 
-    facts = warehouse.load_silver_mart(spark, data, out, run_date=date(2026, 7, 1))
-    assert sorted(row["date"] for row in rows(facts)) == [date(2026, 4, 1), date(2026, 7, 1)]
+    for _ in range(2):
+        facts = warehouse.load_silver_mart(spark, data, out, run_date=date(2026, 7, 1))
+        assert sorted(row["date"] for row in rows(facts)) == [date(2026, 4, 1), date(2026, 7, 1)]
     latest = SnapshotTable(spark, f"{out}/mart").versions()[-1]
     assert sorted(row.trimestre for row in spark.read.parquet(f"{latest}/dim_date").collect()) == ["Q2", "Q3"]
     assert spark.read.parquet(f"{latest}/dim_ville").collect() == [("Paris", "75001", "Île-de-France")]

@@ -64,3 +64,11 @@ def test_the_first_arrival_of_an_id_wins_for_good(spark, data, out):
         "b": ("second", "inserted", "france_travail/offres_1.csv"),
         "c": ("late", "inserted", "data/raw/late.json"),
     }
+
+
+def test_files_of_one_instant_arrive_by_name_however_the_batches_are_cut(spark, data):
+    for name, ids in {**dict.fromkeys("fdbace", ["shared", "other"]), "_z": ["other"]}.items():
+        file = data.add_file(f"offer_files/{name}.json", json.dumps([offer(id) for id in ids]))
+        os.utime(file, (run(1).timestamp(),) * 2)
+    loaded = stream_load_offers(spark, data, files_per_batch=1)
+    assert keyed(loaded, "id", "file_path") == {"shared": "a.json", "other": "_z.json"}
