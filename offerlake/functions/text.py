@@ -44,6 +44,11 @@ def searchable(text: ColumnOrName) -> Column:
     return F.lower(or_else(text, ""))
 
 
+def index_terms(text: ColumnOrName) -> Column:
+    """The runs of two or more letters, digits or underscores in ``text``, in lower case and with repeats."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}{{2,}}"), 0)
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and white-space-only text; never null."""
     text = as_column(text)

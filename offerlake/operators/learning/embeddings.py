@@ -1,26 +1,44 @@
 """Text encoders, and keeping a store of their vectors up to date."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from importlib.util import find_spec
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import spaced
+from offerlake.functions.text import index_terms, spaced
 from offerlake.functions.vectors import is_usable
 from offerlake.schema import EMBEDDING_SIZE
 
-# Adds an ``embedding`` column for the non-null ``text`` column.
-Encoder = Callable[[DataFrame], DataFrame]
 Model = Callable[[list[str]], Sequence[Sequence[float]]]
 
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 TEXTS_PER_CALL = 32
 # The sentence model reads 256 tokens, and a French or German word takes about two.
 WORDS_PER_PASSAGE = 100
+# The encoder of vectors that come without a name: those of the input tables.
+EXTERNAL = "external"
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Adds an ``embedding`` for the non-null column ``text``. Only vectors under one ``name`` can be compared."""
+
+    name: str
+    encode: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, texts: DataFrame) -> DataFrame:
+        return self.encode(texts)
+
+
+class MixedEncoders(ValueError):
+    """Vectors of different encoders were about to be compared."""
 
 
 def with_offer_text(offers: DataFrame) -> DataFrame:
@@ -28,14 +46,33 @@ def with_offer_text(offers: DataFrame) -> DataFrame:
     return offers.withColumn("text", spaced("titre", "competences", "description"))
 
 
-def hashing_encoder(texts: DataFrame) -> DataFrame:
-    """An encoder that needs no model: it marks a hashed slot for each word. It sees spelling, not meaning."""
+def _marked_words(texts: DataFrame) -> DataFrame:
     split = texts.withColumn("_words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     hashed = HashingTF(numFeatures=EMBEDDING_SIZE, binary=True, inputCol="_words", outputCol="_slots").transform(split)
     return hashed.withColumn("embedding", vector_to_array(F.col("_slots"), "float32")).drop("_words", "_slots")
 
 
-def model_encoder(load_model: Callable[[], Model], texts_per_call: int = TEXTS_PER_CALL) -> Encoder:
+def _counted_terms(texts: DataFrame) -> DataFrame:
+    def slot(term: Column) -> Column:
+        return F.conv(F.substring(F.md5(term), 1, 8), 16, 10).cast("long") % EMBEDDING_SIZE
+
+    def tally(slots: pa.Array) -> pa.Array:
+        offsets = np.arange(len(slots) + 1, dtype=np.int32) * EMBEDDING_SIZE
+        cells = np.repeat(offsets[:-1], slots.value_lengths().to_numpy()) + slots.flatten().to_numpy()
+        return pa.ListArray.from_arrays(offsets, np.bincount(cells, minlength=offsets[-1]).astype(np.float32))
+
+    return texts.withColumn("embedding", F.arrow_udf(tally, "array<float>")(F.transform(index_terms("text"), slot)))
+
+
+# Two encoders that need no model, and see spelling rather than meaning. The first marks a hashed slot for
+# each word. The second counts terms in slots given by their MD5, so any system can reproduce its vectors.
+hashing_encoder = Encoder("default", _marked_words)
+term_count_encoder = Encoder("term-counts", _counted_terms)
+
+
+def model_encoder(
+    load_model: Callable[[], Model], texts_per_call: int = TEXTS_PER_CALL, name: str = "custom"
+) -> Encoder:
     """An encoder around any model. Every task calls ``load_model`` once and feeds it batches of texts."""
 
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -49,7 +86,7 @@ def model_encoder(load_model: Callable[[], Model], texts_per_call: int = TEXTS_P
                 vectors.update(zip(call, np.asarray(model(call), np.float32), strict=True))
             yield pd.Series([vectors[text] for text in batch], dtype=object)
 
-    return lambda texts: texts.withColumn("embedding", F.pandas_udf(embed, "array<float>")("text"))
+    return Encoder(name, lambda texts: texts.withColumn("embedding", F.pandas_udf(embed, "array<float>")("text")))
 
 
 def in_passages(model: Model, words_per_passage: int = WORDS_PER_PASSAGE) -> Model:
@@ -75,21 +112,53 @@ def sentence_encoder(model_name: str = SENTENCE_MODEL) -> Encoder:
 
         return in_passages(SentenceTransformer(model_name).encode)
 
-    return model_encoder(load_model)
+    return model_encoder(load_model, name=model_name)
+
+
+def executors_have_sentence_models(spark: SparkSession) -> bool:
+    """Whether a task finds the package that :func:`sentence_encoder` needs."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"found": [find_spec("sentence_transformers") is not None]}) for _ in batches)
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").first().found
+
+
+def encoder_name(store: DataFrame) -> str | None:
+    """The encoder that made all of ``store``, or None if it is empty. Raises :class:`MixedEncoders` for several."""
+    if "encoder" not in store.columns:
+        return EXTERNAL
+    names = sorted(name for (name,) in store.select("encoder").distinct().collect())
+    if len(names) > 1:
+        raise MixedEncoders(f"The vector store mixes the encoders {', '.join(names)}; rebuild it with one of them.")
+    return names[0] if names else None
+
+
+def encoder_named(name: str, offered: Encoder | None = None) -> Encoder:
+    """``offered`` or the built-in encoder of that name. Raises :class:`MixedEncoders` if neither is."""
+    for encoder in [offered] if offered else [hashing_encoder, term_count_encoder, sentence_encoder()]:
+        if encoder.name == name:
+            return encoder
+    raise MixedEncoders(f"The vector store was made by the encoder {name}; pass that one to search it.")
 
 
-def refresh(offers: DataFrame, store: DataFrame, encoder: Encoder = hashing_encoder) -> DataFrame:
-    """The new store, ``(id, text_md5, embedding, action)``, encoding only new and changed offers.
+def refresh(
+    offers: DataFrame, store: DataFrame, encoder: Encoder = hashing_encoder, rebuild: bool = False
+) -> DataFrame:
+    """The new store, ``(id, text_md5, embedding, encoder, action)``, encoding only new and changed offers.
 
-    A stored vector is 'reused' if it is usable and was made from the offer's current text. Otherwise
-    it is 'rebuilt', or 'added' if there was none.
+    A stored vector is 'reused' if it is usable and was made from the offer's current text and, with
+    ``rebuild``, by ``encoder``. Otherwise it is 'rebuilt', or 'added' if there was none.
     """
-    stored = store.select("id", F.col("text_md5").alias("stored_md5"), is_usable().alias("usable"), "embedding")
+    maker = (F.col("encoder") if "encoder" in store.columns else F.lit(EXTERNAL)).alias("encoder")
+    stored = store.select("id", F.col("text_md5").alias("stored_md5"), is_usable().alias("usable"), "embedding", maker)
     current = with_offer_text(offers).select("id", "text", F.md5("text").alias("text_md5"))
     is_fresh = F.col("usable") & (F.col("stored_md5") == F.col("text_md5"))
+    if rebuild:
+        is_fresh &= F.col("encoder") == encoder.name
     action = F.when(F.isnull("usable"), "added").when(is_fresh, "reused").otherwise("rebuilt")
     compared = current.join(stored, "id", "left").withColumn("action", action)
 
-    columns = ("id", "text_md5", "embedding", "action")
-    encoded = encoder(compared.filter(F.col("action") != "reused").drop("embedding"))
-    return compared.filter(F.col("action") == "reused").select(*columns).union(encoded.select(*columns))
+    columns = ("id", "text_md5", "embedding", "encoder", "action")
+    stale = compared.filter(F.col("action") != "reused").drop("embedding").withColumn("encoder", F.lit(encoder.name))
+    return compared.filter(F.col("action") == "reused").select(*columns).union(encoder(stale).select(*columns))

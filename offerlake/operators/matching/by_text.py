@@ -1,9 +1,9 @@
 """Matching by TF-IDF, which learns its term weights from the offers and needs no model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import WORD_CHARACTER
+from offerlake.functions.text import index_terms
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.matching.profiles import MAX_TOP_K
 from offerlake.operators.search.ranking import SCORE_DIGITS, Ranking
@@ -13,20 +13,17 @@ from offerlake.runtime import shuffle_width
 TIE_DIGITS = 9
 
 
-def _terms() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(f"{WORD_CHARACTER}{{2,}}"), 0)
-
-
 def inverse_frequencies(texts: DataFrame) -> DataFrame:
     """Every ``term`` of the ``text`` column with its smoothed inverse document frequency ``idf``."""
     idf = 1 + F.log((1 + texts.count()) / (1 + F.count("*")))
-    return texts.select(F.explode(F.array_distinct(_terms())).alias("term")).groupBy("term").agg(idf.alias("idf"))
+    terms = texts.select(F.explode(F.array_distinct(index_terms("text"))).alias("term"))
+    return terms.groupBy("term").agg(idf.alias("idf"))
 
 
 def _unit_vectors(texts: DataFrame, frequencies: Lookup) -> DataFrame:
     """Each text's known ``terms`` with their ``weights``, scaled to length 1."""
     keys = [name for name in texts.columns if name != "text"]
-    counts = texts.select(*keys, F.explode(_terms()).alias("term")).groupBy(*keys, "term").count()
+    counts = texts.select(*keys, F.explode(index_terms("text")).alias("term")).groupBy(*keys, "term").count()
     weighted = frequencies.attach(counts, keys, "inner").withColumn("weight", F.col("count") * F.col("idf"))
     vectors = weighted.groupBy(*keys).agg(
         F.collect_list(F.struct("term", "weight")).alias("entries"), F.sqrt(F.sum(F.pow("weight", 2))).alias("length")

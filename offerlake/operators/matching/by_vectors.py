@@ -12,7 +12,7 @@ from offerlake.operators.keyed import Lookup, top_per_key
 from offerlake.operators.matching.profiles import MAX_TOP_K
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import COSINE, CellIndex
-from offerlake.operators.search.ranking import Ranking
+from offerlake.operators.search.ranking import SCORE_DIGITS, Ranking
 from offerlake.operators.search.signals import cosine, shared_terms
 from offerlake.rules import ExplanationRules, SimilarityRules
 from offerlake.runtime import checkpoint, measure
@@ -31,10 +31,14 @@ def _probes(profiles: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def match_by_cosine(
-    profiles: DataFrame, offers: DataFrame, details: Sequence[str] = (), profile_details: Sequence[str] = ()
+    profiles: DataFrame,
+    offers: DataFrame,
+    details: Sequence[str] = (),
+    profile_details: Sequence[str] = (),
+    digits: int = SCORE_DIGITS,
 ) -> DataFrame:
-    """Each profile's exact ``top_k`` offers by ``cosine``; ties go to the lower id."""
-    ranking = Ranking({"cosine": cosine}, (*REQUEST, *profile_details), ("id", *details), MAX_TOP_K)
+    """Each profile's exact ``top_k`` offers by ``cosine``; ties in ``digits`` decimals go to the lower id."""
+    ranking = Ranking({"cosine": cosine}, (*REQUEST, *profile_details), ("id", *details), MAX_TOP_K, digits=digits)
     return ranking.over_all(_probes(profiles, *ranking.probe_columns), offers.select(*ranking.row_columns, "embedding"))
 
 

@@ -1,17 +1,25 @@
-"""Views of a data folder that several jobs start from."""
+"""Views of a data folder that several jobs start from.
+
+Offers, vectors and silver are taken from where earlier jobs wrote them, in the output folder or else in
+the data folder. Only if there is no such table is the input table of that name read.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlake.functions.dates import on_utc_dates
 from offerlake.operators import vocabulary
+from offerlake.operators.learning import embeddings
 from offerlake.operators.matching import profiles
 from offerlake.operators.matching.by_vectors import with_vectors
-from offerlake.operators.silver import bronze_to_silver
+from offerlake.operators.silver import bronze_to_silver, passing
 from offerlake.rules import Rules
+from offerlake.runtime import checkpoint
 from offerlake.sources.catalog import read_table, read_table_or_empty
+from offerlake.sources.tables import AppendTable, DatedTable, SnapshotTable, VersionedFolder
 
 
 def pages(spark: SparkSession, data_dir: str, run_dates: Sequence[date] | None) -> DataFrame:
@@ -60,6 +68,63 @@ def valid_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.valid(checked_profiles(spark, data_dir))
 
 
+def offers(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, spread: bool = False) -> DataFrame:
+    """The operational offer table."""
+    table = _written(AppendTable, spark, "offres_emploi", out_dir, data_dir)
+    return table.read() if table else read_table(spark, data_dir, "offres_emploi", spread=spread)
+
+
+def vector_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, or_empty: bool = False
+) -> DataFrame:
+    """The offers' vectors. With ``or_empty``, a missing store is no error."""
+    table = _written(SnapshotTable, spark, "offer_vectors", out_dir, data_dir)
+    read = read_table_or_empty if or_empty else read_table
+    return table.read() if table else read(spark, data_dir, "offer_vectors")
+
+
+def matchable_silver(spark: SparkSession, data_dir: str, rules: Rules, out_dir: str | None = None) -> DataFrame:
+    """Silver's offers with a ``record_id``. Where they have none, it is a text that sorts in their order of arrival."""
+    table = _written(DatedTable, spark, "silver", out_dir, data_dir)
+    if table is None:
+        return passing(read_table(spark, data_dir, "bronze_offers", spread=True), rules.quality)
+    stored = table.read()
+    if "record_id" in stored.columns:
+        return stored
+
+    def sortable(number: Column) -> Column:
+        return F.format_string("%016x", number.cast("long").bitwiseXOR(-(1 << 63)))
+
+    collected = [sortable(F.unix_micros("_processed_at")), sortable(F.col("page_id"))]
+    origin = collected if "page_id" in stored.columns else ["_bronze_path"]
+    return stored.withColumn("record_id", F.concat_ws("-", *origin, sortable(F.col("position"))))
+
+
 def embedded_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored offers that have a usable vector."""
-    return with_vectors(read_table(spark, data_dir, "offres_emploi"), read_table(spark, data_dir, "offer_vectors"))
+    """The stored offers that have a usable vector. Raises if the vectors come from several encoders."""
+    store = vector_store(spark, data_dir)
+    embeddings.encoder_name(store)
+    return with_vectors(offers(spark, data_dir), store)
+
+
+def in_one_space(
+    requests: DataFrame, data_dir: str, out_dir: str | None = None, encoder: embeddings.Encoder | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``requests`` and the stored offers, both with an ``embedding`` by the vector store's encoder.
+
+    A request's own vector is an external one. For any other store its ``query_text`` is encoded instead.
+    """
+    spark = requests.sparkSession
+    store = vector_store(spark, data_dir, out_dir)
+    name = embeddings.encoder_name(store) or (encoder.name if encoder else embeddings.EXTERNAL)
+    if name != embeddings.EXTERNAL:
+        texts = requests.drop("embedding").withColumn("text", F.col("query_text"))
+        requests = checkpoint(embeddings.encoder_named(name, encoder)(texts))
+    return requests, with_vectors(offers(spark, data_dir, out_dir), store)
+
+
+def _written[Table: VersionedFolder](
+    kind: type[Table], spark: SparkSession, name: str, *folders: str | None
+) -> Table | None:
+    tables = (kind(spark, f"{folder}/{name}") for folder in folders if folder)
+    return next((table for table in tables if table.exists()), None)

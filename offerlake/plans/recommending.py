@@ -1,7 +1,6 @@
 """Recommend offers to all candidates at once, and measure how good the recommendations are."""
 
 import logging
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from offerlake.operators.matching.resume_bank import match_resume_bank
 from offerlake.operators.resumes import Extractor
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import COSINE, CellIndex
-from offerlake.operators.silver import passing
 from offerlake.operators.vocabulary import RESUME_LISTS
 from offerlake.plans import inputs
 from offerlake.plans.resumes import extract_resume_text, resume_profiles
@@ -32,11 +30,7 @@ MATCH = ("profile_id", "rank", "id")
 SHOWN_DETAILS = ("titre", "entreprise", "ville", "contrat", "salaire", "source")
 
 
-def _silver_offers(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    return passing(read_table(spark, data_dir, "bronze_offers", spread=True), rules.quality)
-
-
-def _admitted(checked: DataFrame, out_dir: str | None) -> DataFrame:
+def admitted(checked: DataFrame, out_dir: str | None) -> DataFrame:
     """The valid profiles. The others are set aside under ``reports/rejected_profiles`` with their reason."""
     write_report(profiles.rejected(checked), output_folder(checked.sparkSession, out_dir), "rejected_profiles")
     return profiles.valid(checked)
@@ -46,7 +40,7 @@ def validate_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Each search request's status and query text. Valid and rejected requests are also delivered apart."""
     out_dir = output_folder(spark, out_dir)
     checked = inputs.checked_profiles(spark, data_dir).select("profile_id", "status", "top_k", "query_text")
-    write_report(_admitted(checked, out_dir), out_dir, "valid_profiles")
+    write_report(admitted(checked, out_dir), out_dir, "valid_profiles")
     return checked
 
 
@@ -54,8 +48,8 @@ def recommend_by_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Rank silver offers for every candidate by title words, skills, contract and city."""
-    requests = _admitted(inputs.checked_profiles(spark, data_dir), out_dir)
-    matches = by_rules.match_by_rules(requests, _silver_offers(spark, data_dir, rules))
+    requests = admitted(inputs.checked_profiles(spark, data_dir), out_dir)
+    matches = by_rules.match_by_rules(requests, inputs.matchable_silver(spark, data_dir, rules, out_dir))
     return matches.select("profile_id", "rank", "record_id", *by_rules.OFFER_DETAILS, "score")
 
 
@@ -74,8 +68,8 @@ def recommend_from_resumes(
     named = resume_files(spark, data_dir).join(uploads, "resume_id", "left_semi")
     texts = checkpoint(resumes.extract_texts(named, pdf_text))
     checked = profiles.with_resumes(uploads, texts, resume_profiles(texts, data_dir, rules))
-    offers = _silver_offers(spark, data_dir, rules)
-    matches = by_rules.match_by_rules(_admitted(checked, out_dir), offers, profile_details=["resume_id"])
+    offers = inputs.matchable_silver(spark, data_dir, rules, out_dir)
+    matches = by_rules.match_by_rules(admitted(checked, out_dir), offers, profile_details=["resume_id"])
     return matches.select("profile_id", "rank", "resume_id", "record_id", *by_rules.OFFER_DETAILS, "score")
 
 
@@ -86,13 +80,18 @@ def match_all_resumes(
     titles = [entry.title for entry in inputs.job_titles(spark, data_dir)]
     skills = inputs.skills(spark, data_dir, rules, RESUME_LISTS)
     bank = resumes.to_profiles(extract_resume_text(spark, data_dir, pdf_text), titles, skills, rules.current_year)
-    return match_resume_bank(bank, read_table(spark, data_dir, "offres_emploi", spread=True), titles, skills)
+    return match_resume_bank(bank, inputs.offers(spark, data_dir, spread=True), titles, skills)
 
 
-def recommend_semantic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every valid candidate's closest stored offers by the cosine of their stored vectors."""
-    requests = _admitted(inputs.checked_profiles(spark, data_dir), out_dir)
-    return _closest(requests, inputs.embedded_offers(spark, data_dir))
+def recommend_semantic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: embeddings.Encoder | None = None
+) -> DataFrame:
+    """Every valid candidate's closest stored offers by the cosine of their stored vectors.
+
+    ``encoder`` is needed only for a store that was refreshed with one that isn't built in.
+    """
+    requests = admitted(inputs.checked_profiles(spark, data_dir), out_dir)
+    return _closest(*inputs.in_one_space(requests, data_dir, out_dir, encoder))
 
 
 def _closest(requests: DataFrame, offers: DataFrame) -> DataFrame:
@@ -101,21 +100,26 @@ def _closest(requests: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def recommend_with_pretrained_encoder(
-    spark: SparkSession, data_dir: str, encoder: embeddings.Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    encoder: embeddings.Encoder | None = None,
+    fallback: embeddings.Encoder | None = embeddings.hashing_encoder,
 ) -> DataFrame:
     """Encode the raw text of offers and requests, then rank as :func:`recommend_semantic` does.
 
-    The default encoder is the pretrained sentence model. Where its package isn't installed, the job
-    warns and falls back on hashed words, which match spelling rather than meaning.
+    The default encoder is the pretrained sentence model. Where the executors lack its package, ``fallback``
+    takes its place, or the job fails if that is None. The column ``encoder`` tells which one ranked.
     """
-    if encoder is None and find_spec("sentence_transformers"):
+    if encoder is None and embeddings.executors_have_sentence_models(spark):
         encoder = embeddings.sentence_encoder()
     elif encoder is None:
-        log.warning("sentence-transformers isn't installed; ranking by hashed words instead.")
-        encoder = embeddings.hashing_encoder
+        if fallback is None:
+            raise ModuleNotFoundError("The executors lack sentence-transformers, and no fallback is allowed.")
+        log.warning("The executors lack sentence-transformers; ranking with the encoder '%s' instead.", fallback.name)
+        encoder = fallback
     queries = inputs.valid_profiles(spark, data_dir).select(*by_vectors.REQUEST, F.col("query_text").alias("text"))
-    offers = embeddings.with_offer_text(read_table(spark, data_dir, "offres_emploi", spread=True))
-    return _closest(checkpoint(encoder(queries)), encoder(offers))
+    offers = embeddings.with_offer_text(inputs.offers(spark, data_dir, spread=True))
+    return _closest(checkpoint(encoder(queries)), encoder(offers)).withColumn("encoder", F.lit(encoder.name))
 
 
 def recommend_semantic_approx(
@@ -127,12 +131,13 @@ def recommend_semantic_approx(
     requests, and only the cells around them are read.
     """
     indexes = VersionedFolder(spark, f"{output_folder(spark, out_dir)}/vector_index")
-    requests = inputs.valid_profiles(spark, data_dir).filter(is_usable())
+    requests, embedded = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir, out_dir)
+    requests = requests.filter(is_usable())
     if indexes.exists() and not rebuild:
         index = CellIndex.load(spark, indexes.versions()[-1], COSINE)
         return by_vectors.match_in_index(requests, index).select(*MATCH, "score")
 
-    offers = inputs.embedded_offers(spark, data_dir).select("id", "embedding")
+    offers = embedded.select("id", "embedding")
     points, probes = in_parallel(spark, lambda: measure(packed(offers).drop("point")), lambda: measure(requests))
     if not points.rows:
         return by_vectors.match_by_cosine(requests, offers).select(*MATCH, "score")
@@ -145,38 +150,39 @@ def recommend_semantic_approx(
 
 def recommend_above_threshold(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Only the offers that are similar enough, a limited number per candidate, and how many qualify."""
-    requests, offers = inputs.valid_profiles(spark, data_dir), inputs.embedded_offers(spark, data_dir)
+    requests, offers = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir)
     return by_vectors.match_above_threshold(requests, offers, rules.similarity).select(*MATCH, "score", "qualifying")
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rank offers for every candidate by a weighted mix of vector similarity and skill overlap."""
-    requests, offers = inputs.valid_profiles(spark, data_dir), inputs.embedded_offers(spark, data_dir)
+    requests, offers = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir)
     return by_vectors.match_hybrid(requests, offers, rules.similarity).select(*MATCH, "cosine", "overlap", "score")
 
 
 def recommend_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank stored offers against every candidate's own words by TF-IDF, which needs no external model."""
-    offers = embeddings.with_offer_text(read_table(spark, data_dir, "offres_emploi", spread=True))
+    offers = embeddings.with_offer_text(inputs.offers(spark, data_dir, spread=True))
     return by_text.match_by_text(inputs.valid_profiles(spark, data_dir), offers).select(*MATCH, "score")
 
 
 def explain_matches(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Readable reasons for every recommendation of :func:`recommend_semantic`."""
-    requests, offers = inputs.valid_profiles(spark, data_dir), inputs.embedded_offers(spark, data_dir)
+    requests, offers = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir)
     return by_vectors.explained_matches(requests, offers, rules.explanation).select(*MATCH, "reasons")
 
 
 def evaluate_rule_matches(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Precision and recall at five of the rule-based recommendations, for every valid candidate."""
-    requests, offers = inputs.valid_profiles(spark, data_dir), _silver_offers(spark, data_dir, rules)
+    requests, offers = inputs.valid_profiles(spark, data_dir), inputs.matchable_silver(spark, data_dir, rules)
     fields = (*evaluation.RELEVANCE_FIELDS, "competences_extraites")
     return evaluation.precision_and_recall(requests, by_rules.match_by_rules(requests, offers, fields), offers, fields)
 
 
 def evaluate_semantic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at five of the semantic recommendations, by the same keywords."""
-    requests = inputs.valid_profiles(spark, data_dir).filter(is_usable())
-    matches = by_vectors.match_by_cosine(requests, inputs.embedded_offers(spark, data_dir), evaluation.RELEVANCE_FIELDS)
-    offers = read_table(spark, data_dir, "offres_emploi", spread=True)
+    requests, embedded = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir)
+    requests = requests.filter(is_usable())
+    matches = by_vectors.match_by_cosine(requests, embedded, evaluation.RELEVANCE_FIELDS)
+    offers = inputs.offers(spark, data_dir, spread=True)
     return evaluation.precision_and_recall(requests, matches, offers)

@@ -1,5 +1,7 @@
 """Encode offers, keep their vectors current, and find structure in them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,35 +12,48 @@ from offerlake.operators.learning.embeddings import Encoder, hashing_encoder
 from offerlake.operators.matching import by_vectors
 from offerlake.plans import inputs
 from offerlake.rules import DEFAULT_RULES, Rules
-from offerlake.runtime import output_folder
-from offerlake.sources.catalog import read_table, read_table_or_empty
+from offerlake.runtime import measure, output_folder
+from offerlake.sources.catalog import read_table
+from offerlake.sources.exports import write_report
 from offerlake.sources.tables import SnapshotTable
 
+log = logging.getLogger(__name__)
+
 
 def embed_offers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = hashing_encoder
 ) -> DataFrame:
     """Encode the text of every stored offer, and store the vectors by id under ``embeddings/``."""
     table = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/embeddings")
-    offers = embeddings.with_offer_text(read_table(spark, data_dir, "offres_emploi", spread=True))
+    offers = embeddings.with_offer_text(inputs.offers(spark, data_dir, out_dir, spread=True))
     table.replace(encoder(offers.select("id", "text")))
     return table.read()
 
 
 def refresh_embedding_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = hashing_encoder
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    encoder: Encoder = hashing_encoder,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Bring the vector store up to date, encoding only new and changed offers; say what happened to each id.
 
-    The first refresh starts from the data folder's ``offer_vectors``, if any. Pass the encoder that
-    made those vectors: vectors of different encoders can't be compared.
+    The first refresh starts from the data folder's ``offer_vectors``, if any, whose encoder is 'external'.
+    ``reports/vector_encoders`` counts the vectors per encoder. A store with several can't be searched;
+    ``rebuild`` encodes anew all that ``encoder`` didn't make.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/offer_vectors")
-    before = table.read() if table.exists() else read_table_or_empty(spark, data_dir, "offer_vectors")
-    offers = read_table(spark, data_dir, "offres_emploi", spread=True)
-    table.replace(embeddings.refresh(offers, before, encoder))
+    out_dir = output_folder(spark, out_dir)
+    table = SnapshotTable(spark, f"{out_dir}/offer_vectors")
+    before = inputs.vector_store(spark, data_dir, out_dir, or_empty=True)
+    offers = inputs.offers(spark, data_dir, out_dir, spread=True)
+    table.replace(embeddings.refresh(offers, before, encoder, rebuild))
+    makers = measure(table.read().groupBy("encoder").agg(F.count("*").alias("vectors")))
+    write_report(makers.frame, out_dir, "vector_encoders")
+    if makers.rows > 1:
+        log.warning("The vector store holds vectors of %d encoders; rebuild it before searching it.", makers.rows)
     dropped = before.join(offers, "id", "left_anti").select("id", F.lit("dropped").alias("action"))
-    return union_all([table.read(), dropped]).select("id", "action", "embedding")
+    return union_all([table.read(), dropped]).select("id", "action", "embedding", "encoder")
 
 
 def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +79,7 @@ def cluster_offers_fixed_radius(spark: SparkSession, data_dir: str, rules: Rules
 
 def name_clusters(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The name, size and most frequent title of every fixed-radius cluster."""
-    titles = read_table(spark, data_dir, "offres_emploi").select("id", "titre")
+    titles = inputs.offers(spark, data_dir).select("id", "titre")
     return clusters.describe_clusters(cluster_offers_fixed_radius(spark, data_dir, rules).join(titles, "id"))
 
 

@@ -2,14 +2,19 @@
 
 import re
 import sys
-from itertools import combinations
+import tracemalloc
+from importlib.util import find_spec
+from itertools import combinations, product
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from offerlake.operators.learning import embeddings
 from offerlake.operators.learning.embeddings import model_encoder
+from offerlake.operators.search.arrays import CHUNK_ROWS
+from offerlake.operators.search.signals import occurrences, shared_terms, substrings
 from offerlake.plans import recommending, vectors
 from offerlake.rules import Rules, SimilarityRules
 from tests.support import json_lines, keyed, md5, offer, record, rows, stored, vector
@@ -143,6 +148,44 @@ def test_the_sentence_encoder_loads_its_model_by_name_and_reads_whole_texts(monk
     stand_in = SimpleNamespace(encode=lambda texts: [[text.startswith("a"), text.startswith("b")] for text in texts])
     package = SimpleNamespace(SentenceTransformer={"all-MiniLM-L6-v2": stand_in}.get)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    monkeypatch.setattr(embeddings, "model_encoder", lambda load_model: load_model())
+    monkeypatch.setattr(embeddings, "model_encoder", lambda load_model, name: load_model())
     encoded = embeddings.sentence_encoder()(["a " * 100 + "b " * 25, "", "b"])
     assert np.array(encoded).tolist() == [[0.8, 0.2], [0, 0], [0, 1]]
+
+
+@pytest.mark.skipif(find_spec("sentence_transformers") is not None, reason="the sentence model is installed")
+def test_without_the_sentence_model_the_result_names_the_fallback_or_the_job_fails(spark, data):
+    data.add("offres_emploi", [offer("a")]).add("candidate_profiles", [{"profile_id": 1, "titre": "data"}])
+    assert ranked(recommending.recommend_with_pretrained_encoder(spark, data), "id", "encoder") == [("a", "default")]
+    with pytest.raises(ModuleNotFoundError):
+        recommending.recommend_with_pretrained_encoder(spark, data, fallback=None)
+
+
+def test_thousands_of_distinct_profiles_are_scored_exactly_within_128_mib():
+    random = np.random.default_rng(0)
+    lists = [[f"w{number}." for number in row] for row in random.zipf(1.2, (2 * CHUNK_ROWS, 60)) % 50_000]
+    weights = random.random((2 * CHUNK_ROWS, 60)).tolist()
+    both = pa.record_batch({"terms": lists, "weights": weights, "text": list(map("".join, lists))})
+    probes, offers = both[:CHUNK_ROWS], both[CHUNK_ROWS:]
+
+    def weighted(probe, row):
+        pairs = product(zip(lists[probe], weights[probe]), zip(lists[row], weights[row]))
+        return sum(x * y for (a, x), (b, y) in pairs if a == b)
+
+    def contained(probe, row):
+        return sum(term in lists[row] for term in lists[probe])
+
+    signals = {shared_terms("terms", "weights", "weights"): weighted, substrings("terms", "text"): contained}
+    for signal, model in signals.items():
+        tracemalloc.start()
+        scores = signal(probes, offers)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 128 << 20
+        for probe, row in random.integers(CHUNK_ROWS, size=(300, 2)):
+            assert scores[probe, row] == pytest.approx(model(probe, CHUNK_ROWS + row))
+
+
+def test_needles_may_overlap_but_not_span_two_texts():
+    row, needle = occurrences(pa.array(["ab", "b", "😀a", "ba"]), pa.array(["😀a", "", "bab", "a"]))
+    assert list(zip(row, needle)) == [(0, 2), (2, 0), (2, 1), (2, 3)]
