@@ -1,10 +1,17 @@
 """The results of :mod:`offerlake.plans.profiling` as DuckDB queries."""
 
-from offerlake.operators.enrichment import DATA_SKILLS
 from offerlake.plans.silver_sql import PASSING_RECORDS
 from offerlake.plans.standardizing_sql import CITY_WITHOUT_DEPARTMENT
 from offerlake.plans.text_sql import NOT_SPECIFIED, OFFER, entries, fenced, ratio, trim
 
+# The data skills in the order of their listing, stated apart from the code that they check.
+DATA_SKILLS = (
+    "python, r, sql, scala, java, julia, spark, hadoop, kafka, airflow, dbt, hive, aws, azure, gcp, google cloud,"
+    " databricks, snowflake, postgresql, mysql, mongodb, redis, elasticsearch, machine learning, deep learning, nlp,"
+    " tensorflow, pytorch, scikit-learn, keras, huggingface, llm, power bi, tableau, looker, qlik, matplotlib,"
+    " seaborn, etl, pipeline, docker, kubernetes, git, api, statistiques, modélisation, régression, clustering"
+).split(", ")
+
 OFFER_COORDINATES = f"""
 WITH places AS (
     SELECT lower({trim("place_name")}) AS name, place_id,
@@ -26,7 +33,7 @@ FROM names LEFT JOIN places a ON a.name = whole LEFT JOIN places b ON b.name = s
 ENRICHED_OFFERS = f"""
 SELECT record_id, {OFFER},
     coalesce(array_to_string(
-        list_filter({list(DATA_SKILLS)}, lambda skill: contains(searched, {fenced("skill")})), ', '
+        list_filter({DATA_SKILLS}, lambda skill: contains(searched, {fenced("skill")})), ', '
     ), '') AS competences_extraites,
     latitude, longitude
 FROM (SELECT *, {fenced("description")} AS searched FROM bronze_offers WHERE board = 'france_travail')

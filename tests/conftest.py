@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample(request) -> str:
     """A folder with all input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables, or pass -m 'not sample'.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("tables", "sf0.01")))
 
 
