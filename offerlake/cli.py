@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from offerlake.config import load_rules
+from offerlake.operators.learning.embeddings import MixedEncoders
 from offerlake.operators.star import BrokenKeys
 from offerlake.operators.volumes import RunHalted
 from offerlake.plans import (
@@ -21,9 +22,12 @@ from offerlake.plans import (
     gold,
     loading,
     profiling,
+    publishing,
     recommending,
     resumes,
+    serving,
     silver,
+    snapshots,
     standardizing,
     vectors,
     warehouse,
@@ -35,7 +39,9 @@ from offerlake.streaming import offers as streamed_offers
 
 JOB_MODULES = (
     daily,
+    serving,
     collecting,
+    snapshots,
     bronze,
     loading,
     silver,
@@ -44,6 +50,7 @@ JOB_MODULES = (
     profiling,
     gold,
     warehouse,
+    publishing,
     resumes,
     recommending,
     vectors,
@@ -71,6 +78,9 @@ OPTIONS = {
     "run_at": {"type": iso_instant, "help": "the time to stamp rows with; by default now"},
     "proceed_with": {"type": iso_instant, "metavar": "RUN_AT", "help": "fail if this run is halted"},
     "board": {"help": "only this board"},
+    "board_names": {"nargs": "+", "metavar": "BOARD", "help": "only these boards"},
+    "json_lines": {"action": "store_true", "help": "also accept JSON files with one object per line"},
+    "times": {"type": int, "help": "how often to publish; a repeat changes nothing"},
     "since": {"type": iso_date, "help": "the first folder date to read"},
     "until": {"type": iso_date, "help": "the last folder date to read"},
     "lake": {"help": "the folder that holds bronze/raw"},
@@ -126,7 +136,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("offerlake").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (AnalysisException, BrokenKeys, MissingTable, RunHalted) as error:
+    except (AnalysisException, BrokenKeys, MissingTable, MixedEncoders, RunHalted) as error:
         parser.exit(1, f"{job.__name__} stopped: {error}\n")
     if target:
         result.write.parquet(target)
