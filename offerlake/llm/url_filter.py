@@ -19,7 +19,7 @@ from offerlake.functions.expressions import constant, texts
 from offerlake.llm.batches import binary_array, offsets_and_bytes
 from offerlake.llm.words import count_words
 from offerlake.operators.keyed import Lookup
-from offerlake.runtime import as_table, checkpoint
+from offerlake.runtime import as_table
 
 # Words that mark a host as unwanted: gambling, pharmacy, adult, piracy, advertising and abuse.
 SEED_WORDS = (
@@ -62,7 +62,7 @@ def unigram_costs(corpus: DataFrame, extra_words: Iterable[str] = SEED_WORDS) ->
         words = pc.ascii_split_whitespace(letters).flatten()
         return words.filter(pc.and_(pc.ascii_is_alpha(words), pc.less_equal(pc.binary_length(words), LONGEST_WORD)))
 
-    counts = checkpoint(count_words(corpus, letter_runs))
+    counts = as_table(count_words(corpus, letter_runs))
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 10 / SEED_SHARE)
     extras = corpus.sparkSession.range(1).select(F.explode(texts(extra_words)), F.lit(total * SEED_SHARE))
     return counts.union(extras).groupBy("word").agg((-F.log(F.max("count") / total)).alias("cost"))
@@ -163,7 +163,7 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 def _segmented(names: DataFrame, costs: DataFrame) -> DataFrame:
     """``(name, words)``. Each name fetches the costs of its own substrings, and needs no others."""
-    lexicon = Lookup(costs.select("word", "cost"), ["word"])
+    lexicon = Lookup(costs.select("word", "cost"), ["word"], as_table)
     unknown_cost = lexicon.table.frame.agg(F.max("cost")).first()[0] or 0.0
 
     def starting_at(start: Column) -> Column:
