@@ -130,6 +130,7 @@ def arrange(sizes: np.ndarray, capacity: int, max_padding: float) -> tuple[np.nd
         is_full = number < whole[document]
         start = number * capacity - np.maximum(number - whole[document], 0) * (capacity - longest)
         length = np.where(is_full, capacity, np.minimum(longest, sizes[document] - start))
+        # A small pool may need a near-perfect fit. One more sequence is better than cutting it to shreds.
         window = fit_windows(length[~is_full], capacity, most + (longest < capacity // 4))
         longest = -(-longest // 2)
 
