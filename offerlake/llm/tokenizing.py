@@ -52,6 +52,8 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(is_space(data[:-1]))
     is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+    # What follows the last byte of a text is another text, not a word.
+    is_cut[offsets - 1] = False
     is_cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - np.uint8(ord("a")) < 26)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

@@ -72,7 +72,7 @@ def test_random_strings_are_found_even_when_diluted_and_harmless_ones_are_allowe
         "org/licenses/Quick-JUMPY_fox2/by-2024",
         "TheQuickBrownFoxJumpsOverALazyDog",
     ]
-    texts = [f"é {value}." for value in [*secrets, *harmless, "a1" * 30]]
+    texts = [f"é {value}." for value in [*secrets, *harmless, "z1" * 30]]
     everything = [[("entropy", 2, len(text) - 1)] for text in texts]
     assert spans_in(spark, texts) == everything[:4] + [[]] * 7
     assert spans_in(spark, texts[5:], allow_list=()) == everything[5:-1] + [[]]

@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from offerlake.llm.packing import arrange, as_sequences, difference, fit_windows, pack_documents
 from offerlake.llm.token_counts import count_merges, count_tokens
-from offerlake.llm.tokenizing import survives_cuts, tokenizer_path
+from offerlake.llm.tokenizing import cut_into_words, survives_cuts, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, frame, invented_words, physical_plan, with_clashes
 from tests.support import assert_same_rows, keyed, rows
 
@@ -53,6 +54,12 @@ def test_counts_are_those_of_the_library(spark, texts, name):
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_a_text_is_cut_the_same_whatever_follows_it():
+    words, sizes = cut_into_words(pa.array(["", "one, two\n\n", "x", " ", "three"]))
+    assert words.to_pylist() == [b"one", b",", b" two\n\n", b"x", b" ", b"three"]
+    assert sizes.tolist() == [0, 3, 1, 1, 1]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     path = altered(tmp_path, BYTE_BPE, pre_tokenizer={"add_prefix_space": True})
     assert not survives_cuts(Tokenizer.from_file(path))
