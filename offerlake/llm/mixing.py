@@ -25,7 +25,7 @@ from offerlake.runtime import as_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# The sources are a mix's configuration: they are listed on the driver and broadcast.
+# The sources are a mix's configuration: they are collected and broadcast.
 MOST_SOURCES = 200_000
 # numpy's hypergeometric draws take fewer than a billion items.
 MOST_BLOCKS = 900_000_000
