@@ -1,8 +1,8 @@
 """Judging URLs by rules and, where no rule fits, by the words in them.
 
-Host names run words together, as in 'bestcasinobonus'. A unigram model and the Viterbi algorithm split
-them, and multinomial naive Bayes weighs the words of host and path. The word counts and the classifier's
-weights are tables that are joined, so neither has to fit one machine.
+Hosts and paths run words together, as in 'bestcasinobonus'. A unigram model and the Viterbi algorithm split
+them, and multinomial naive Bayes weighs the words. The word counts and the classifier's weights are tables
+that are joined, so neither has to fit one machine.
 """
 
 import math
@@ -95,13 +95,18 @@ def url_tokens(pages: DataFrame, costs: DataFrame) -> DataFrame:
     row = F.monotonically_increasing_id().alias("row")
     urls = as_table(pages.select(row, "page_id", _ascii_lower(host).alias("host"), path.alias("path")))
 
-    names = urls.select("row", F.posexplode(F.regexp_extract_all("host", F.lit(_NAME), 0)).alias("place", "name"))
+    def in_order(part: int) -> Column:
+        own = F.when(F.col("part") == part, F.struct("place", "words"))
+        return F.flatten(F.sort_array(F.collect_list(own))["words"])
+
+    parts = urls.select("row", F.posexplode(F.array("host", _ascii_lower(F.col("path")))).alias("part", "text"))
+    letter_runs = F.regexp_extract_all("text", F.lit(_NAME), 0)
+    names = parts.select("row", "part", F.posexplode(letter_runs).alias("place", "name"))
     splits = Lookup(_segmented(names.select("name").distinct(), costs), ["name"]).attach(names, ["row"], "inner")
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
-    worded = urls.join(splits.groupBy("row").agg(in_order.alias("words")), "row", "left")
-    host_words = F.coalesce("words", texts([])).alias("host_words")
-    path_words = F.regexp_extract_all(_ascii_lower(F.col("path")), F.lit(_NAME), 0).alias("path_words")
-    return worded.select("page_id", "host", "path", host_words, path_words)
+    columns = ("host_words", "path_words")
+    gathered = splits.groupBy("row").agg(*[in_order(part).alias(name) for part, name in enumerate(columns)])
+    words = [F.coalesce(name, texts([])).alias(name) for name in columns]
+    return urls.join(gathered, "row", "left").select("page_id", "host", "path", *words)
 
 
 def seed_examples(urls: DataFrame, seed_words: Iterable[str] = SEED_WORDS) -> DataFrame:
