@@ -22,9 +22,12 @@ from offerlake.runtime import checkpoint, shuffle_width
 STEM_BYTES = (4, 5, 6, 7)
 # A sentence whose cues weigh this much in all scores about one half.
 TIPPING_WEIGHT = 4.0
-# A feature is tried as a cue if it is in this many toxic examples, this many times as common there as in
-# clean ones, and if the G-test of that difference reaches this value.
-FEWEST_EXAMPLES, LEAST_RATIO, LEAST_EVIDENCE = 3, 3.0, 8.0
+# A text uses a feature once for each different word that has it, up to this many times. Several words with one
+# beginning say more than a single word, which lets a few examples reveal a family of offensive words.
+MOST_USES = 5
+# A feature is tried as a cue if it has this many uses in this many toxic examples, is this many times as common
+# there as in clean ones, and if the G-test of that difference reaches this value.
+FEWEST_USES, FEWEST_EXAMPLES, LEAST_RATIO, LEAST_EVIDENCE = 3, 2, 3.0, 8.0
 _FILTER_BITS = 20
 
 
@@ -115,6 +118,19 @@ def _features(words: Words) -> Iterator[np.ndarray]:
     yield (hashes[:-1] * GOLDEN + hashes[1:]) * adjoining
 
 
+def _uses(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each kind of feature: the distinct hashes, and which of them which text uses how many times."""
+    counts = words.counts()
+    owner, is_new = owners(counts), np.zeros(len(words.starts), bool)
+    *of_words, pairs = _features(words)
+    is_new[np.unique(of_words[0] + owner.view(np.uint64) * GOLDEN, return_index=True)[1]] = True
+    kinds = [(hashes[is_new], owner[is_new], MOST_USES) for hashes in of_words]
+    for hashes, texts, most in [*kinds, (pairs, owner[:-1], 1)]:
+        features, codes = np.unique(hashes, return_inverse=True)
+        used, times = np.unique_counts(codes * len(counts) + texts)
+        yield features, *np.divmod(used, len(counts)), np.minimum(times, most)
+
+
 class _Hits(NamedTuple):
     """Hit ``i`` is cue ``cues[i]`` in sentence ``sentences[i]``, in reading order.
 
@@ -172,20 +188,19 @@ def _candidate_cues(examples: DataFrame, toxic: int, clean: int, limit: int) ->
             labels = batch["toxic"].to_numpy(zero_copy_only=False)
             for texts in text_slices(batch["text"]):
                 words, is_toxic, labels = Words.of(texts, _separates), labels[: len(texts)], labels[len(texts) :]
-                owner = owners(words.counts())
-                for hashes in _features(words):
-                    features, codes = np.unique(hashes, return_inverse=True)
-                    codes, text = np.divmod(np.unique_counts(codes * len(texts) + owner[: len(codes)])[0], len(texts))
-                    counts = [np.bincount(codes[is_toxic[text] == kind], minlength=len(features)) for kind in (1, 0)]
-                    yield pa.record_batch([features.view(np.int64), *counts], ["feature", "toxic", "clean"])
-
-    partial = examples.mapInArrow(count, "feature long, toxic long, clean long").filter("feature != 0")
-    counts = partial.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+                for features, codes, text, uses in _uses(words):
+                    amounts = {"toxic": uses * is_toxic[text], "clean": uses * ~is_toxic[text], "texts": is_toxic[text]}
+                    sums = {name: np.bincount(codes, values).astype(np.int64) for name, values in amounts.items()}
+                    yield pa.record_batch({"feature": features.view(np.int64)} | sums)
+
+    partial = examples.mapInArrow(count, "feature long, toxic long, clean long, texts long").filter("feature != 0")
+    counts = partial.groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean", "texts")])
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     overall = (in_toxic + in_clean) / (toxic + clean)
     classes = (in_toxic, toxic), (in_clean, clean)
     evidence = 2 * sum(F.zeroifnull(found * F.log(found / total / overall)) for found, total in classes)
-    telling = (in_toxic >= FEWEST_EXAMPLES) & (in_toxic / toxic >= LEAST_RATIO * in_clean / clean)
+    recurring = (in_toxic >= FEWEST_USES) & (F.col("texts") >= FEWEST_EXAMPLES)
+    telling = recurring & (in_toxic / toxic >= LEAST_RATIO * in_clean / clean)
     best = counts.filter(telling & (evidence >= LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(limit)
     return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 

@@ -76,9 +76,9 @@ def test_without_a_rule_only_hosts_with_telling_words_are_blocked(spark, sample)
         assert (row["verdict"] == "block") == any(word in row["host"] for word in SEED_WORDS)
 
 
-def test_toxicity_is_accurate_on_held_out_documents(spark, sample):
-    # The smaller folders label only a handful of toxic documents per language.
-    folder = str(Path(sample).with_name("sf0.1"))
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_toxicity_is_accurate_on_held_out_documents(spark, sample, tables):
+    folder = str(Path(sample).with_name(tables))
     found = keyed(jobs.toxicity_scores(spark, folder), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, (held_out, _) in found.items())
     labels = [row for row in stored(folder, "labels") if found[row["doc_id"]][0]]

@@ -57,6 +57,17 @@ def test_odd_rows_get_the_leak_and_stay_unchanged(spark, model):
     assert rows(drop_toxic(docs, model)) == rows(docs)[:-2]
 
 
+def test_two_examples_reveal_a_family_of_words(spark):
+    rng = random.Random(3)
+    # Made-up insults with one beginning. None of them is used twice.
+    rants = ["Blorpish. Blorpy! Blorped. Blorpo.", "Blorps. Blorpant! Blorpful. Blorpling."]
+    texts = [document(rng, False) + rant for rant in [*rants, *[""] * 60]]
+    labels = frame(spark, [(doc_id, int(doc_id < len(rants))) for doc_id in range(len(texts))], LABELS)
+    model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
+    unseen = frame(spark, [(0, document(rng, False)), (1, "Blorpness. Blorpward! Blorpdom. Blorpkin.")])
+    assert [row["doc_id"] for row in rows(drop_toxic(unseen, model))] == [0]
+
+
 @pytest.mark.parametrize("labels, expected", [([(1, 1)], 0.0), ([(1, 1), (2, 0), (3, 0), (4, 0)], 0.25)])
 def test_too_few_labels_give_a_model_without_cues(spark, labels, expected):
     docs = frame(spark, [(1, "one"), (2, "two"), (3, "three"), (4, None)])
