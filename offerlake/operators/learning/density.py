@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlake.functions.expressions import constant
 from offerlake.operators.components import local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning import hierarchy
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
 from offerlake.operators.search.arrays import CHUNK_ROWS, chunks, matrix, squared_distances
+from offerlake.operators.search.cell_tree import Splitter
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
 from offerlake.operators.search.ranking import Ranking
 from offerlake.operators.search.tiles import in_tiles
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import TASK_EDGES, checkpoint
+from offerlake.runtime import TASK_EDGES, as_table, checkpoint
 
 EDGES = "a binary, home int, b binary, distance double, reach double"
 # Of edges with equal reach the shorter is preferred, by a margin too small to reorder any others.
@@ -57,13 +57,13 @@ def _with_core_distance(routed: DataFrame, rules: ClusteringRules) -> DataFrame:
 
 def _spanning_edges(points: DataFrame, index: CellIndex) -> DataFrame:
     """A sparse connected graph on ``points``: the tiles' forests, thinned once more per home cell."""
-    onward = constant(_cell_tree(index).tolist(), "array<int>")[F.col("cell")]
-    points = checkpoint(points.withColumn("cells", F.array_union("cells", F.array("cell", onward))))
+    points = Lookup(_onward_cells(index), ["cell"]).attach(points, ["node"])
+    points = checkpoint(points.withColumn("cells", F.array_union("cells", F.array_append("onward", F.col("cell")))))
     visitors = points.select("node", "core", "embedding", "cells", F.col("cell").alias("home"))
     residents = points.select("node", "core", "embedding", "cell")
 
-    fullest = int(index.sizes.max())
-    edges_per_home = 2 * fullest * (index.visits + 1) * (fullest // CHUNK_ROWS + 1)
+    fullest = index.levels[-1].agg(F.max("size")).first()[0] if index.levels else int(index.sizes.max())
+    edges_per_home = 2 * fullest * (index.visits[-1] + len(index.visits)) * (fullest // CHUNK_ROWS + 1)
     edges = in_tiles(visitors, residents, _tile_forests, StructType.fromDDL(EDGES)).withColumns(
         {
             "lot": F.xxhash64(F.least("a", "b"), F.greatest("a", "b")),
@@ -73,18 +73,40 @@ def _spanning_edges(points: DataFrame, index: CellIndex) -> DataFrame:
     return edges.groupBy("home", "part").applyInArrow(hierarchy.spanning_forest, edges.schema)
 
 
-def _cell_tree(index: CellIndex) -> np.ndarray:
-    """Each occupied cell's parent in a minimum spanning tree of the centres (Prim)."""
-    waiting, squares = index.sizes > 0, np.square(index.centres).sum(axis=1)
-    newest = waiting.argmax()
-    parents, gaps = np.full(len(waiting), newest), np.full(len(waiting), np.inf)
+def _onward_cells(index: CellIndex) -> DataFrame:
+    """``(cell, onward)``: one further cell per level for each of the finest cells, which connects them all.
+
+    Siblings are linked by a spanning tree. A child also takes over each link of its parent, and leads it
+    to the nearest child at the other end.
+    """
+
+    def among_siblings(children: pa.Table) -> pa.Table:
+        children = children.sort_by("child")
+        return _spanning_tree(children["child"].to_numpy(), matrix(children["embedding"]))
+
+    occupied = np.flatnonzero(index.sizes).astype(np.int32)
+    links = index.points.sparkSession.createDataFrame(_spanning_tree(occupied, index.centres[occupied]))
+    for children in index.levels:
+        heirs = children.join(links, "cell").selectExpr(
+            "concat_ws('>', child, onward) AS link", "child AS heir", "embedding", "array(onward) AS cells"
+        )
+        led = Splitter().ranking(("link", "heir"), ("child",), 1).within_cells(as_table(heirs), children)
+        own = children.groupBy("cell").applyInArrow(among_siblings, "cell int, onward int")
+        links = as_table(own.union(led.select("heir", "child")))
+    return links.groupBy("cell").agg(F.collect_set("onward").alias("onward"))
+
+
+def _spanning_tree(cells: np.ndarray, centres: np.ndarray) -> pa.Table:
+    """Each cell with its parent, as ``onward``, in a minimum spanning tree of their centres (Prim)."""
+    waiting, squares, newest = np.ones(len(cells), bool), np.square(centres).sum(axis=1), 0
+    parents, gaps = np.full(len(cells), newest), np.full(len(cells), np.inf)
     while waiting.any():
         waiting[newest] = False
-        distances = squares + squares[newest] - 2 * (index.centres @ index.centres[newest])
+        distances = squares + squares[newest] - 2 * (centres @ centres[newest])
         closer = waiting & (distances < gaps)
         parents[closer], gaps[closer] = newest, distances[closer]
         newest = np.where(waiting, gaps, np.inf).argmin()
-    return parents
+    return pa.table({"cell": cells, "onward": cells[parents]})
 
 
 def _tile_forests(visitors: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,9 @@
 
 Space is cut into cells around centres. Two neighbours in different cells lie on either side of the
 plane between the centres, so one of them is within half the radius of it. A point therefore only
-visits the cells whose plane is that near, and no pair is missed. A tile reports a number of links
-that is linear in its points, however many of its pairs are neighbours.
+visits the cells whose plane is that near, and no pair is missed. Where a cell is split, its guests visit
+the parts within the whole radius, as their neighbours there may not visit them in turn. A tile reports
+a number of links that is linear in its points, however many of its pairs are neighbours.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,12 +18,19 @@ from pyspark.sql.types import StructType
 from offerlake.operators.components import at_both_ends, connected_components, local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
-from offerlake.operators.search.arrays import CHUNK_ROWS, matrix, squared_distances, true_columns, with_computed
-from offerlake.operators.search.cells import fit_cells, sample_for_cells
-from offerlake.operators.search.centres import nearest_centre
+from offerlake.operators.search.arrays import (
+    CHUNK_ROWS,
+    chunks,
+    marked_lists,
+    matrix,
+    squared_distances,
+    true_columns,
+    with_computed,
+)
+from offerlake.operators.search.cell_tree import Level, Splitter
 from offerlake.operators.search.tiles import in_tiles
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import Measured, checkpoint
+from offerlake.runtime import Measured, as_table, checkpoint
 
 # ``a`` and ``b`` belong together if both are core, and ``b`` counts as ``support`` neighbours of ``a``.
 LINKS = "a binary, b binary, support long"
@@ -55,7 +63,7 @@ def _links(points: Measured, rules: ClusteringRules) -> DataFrame:
     def link_tile(visitors: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_tile_links(visitors, residents, rules) for residents in batches)
 
-    routed = checkpoint(_route(points, rules))
+    routed = _with_hubs(_route(points, rules.radius), rules.min_samples)
     visitors, residents = routed.drop("cell", "hub"), routed.drop("cells", "hub")
     found = in_tiles(visitors, residents, link_tile, StructType.fromDDL(LINKS))
     copies = routed.selectExpr("point", "point", "weight - 1")
@@ -63,52 +71,77 @@ def _links(points: Measured, rules: ClusteringRules) -> DataFrame:
     return found.union(copies).union(nuclei)
 
 
-def _route(points: Measured, rules: ClusteringRules) -> DataFrame:
-    """Add each point's home ``cell``, the ``cells`` that it visits, and its ``hub`` if it lies in a nucleus.
+def _route(points: Measured, radius: float) -> DataFrame:
+    """Store each point with its home ``cell``, the ``cells`` that it visits, and whether it is ``central`` at home.
 
-    All points within half the radius of a centre are neighbours of each other. Where the sample shows
-    enough of them, they are core and connected without being compared, and link to one of their own,
-    the hub. This keeps a crowd of near-copies from costing the square of its size.
+    Centres within the radius of each other are merged, as their points would visit all their cells.
     """
-    half = rules.radius / 2
-    cells, sample = sample_for_cells(points)
-    centres = _thinned(fit_cells(points, cells, sample), rules.radius)
-
-    def in_nucleus(vectors: np.ndarray, own_centres: np.ndarray) -> np.ndarray:
-        return np.linalg.norm(vectors - own_centres, axis=1) < half * (1 - ROUNDING)
-
-    sampled = matrix(sample["embedding"])
-    homes = nearest_centre(sampled, centres)
-    inner = np.flatnonzero(in_nucleus(sampled, centres[homes]))
-    crowded = np.bincount(homes[inner], sample["weight"].to_numpy()[inner], len(centres)) > rules.min_samples
-    hubs = {homes[row]: sample["point"][row].as_py() for row in inner if crowded[homes[row]]}
-    hubs = pa.array([hubs.get(cell) for cell in range(len(centres))], pa.binary())
-    shared = points.frame.sparkSession.sparkContext.broadcast((centres, crowded, hubs))
+    splitter = Splitter(gap=radius)
+    shared = points.frame.sparkSession.sparkContext.broadcast(splitter.top_centres(points))
 
     def route(chunk: pa.RecordBatch) -> list:
-        centres, crowded, hubs = shared.value
         vectors = matrix(chunk["embedding"])
-        distances = squared_distances(vectors, centres)
+        distances = squared_distances(vectors, shared.value)
         home = distances.argmin(axis=1)
-        # The difference of two squared distances is the distance to their plane times twice the centres' gap.
-        beyond_home = distances - distances.min(axis=1, keepdims=True)
-        margin = _margin(vectors, centres)
-        visited = beyond_home <= 2 * half * np.sqrt(squared_distances(centres[home], centres) + margin) + margin
-        settled = crowded[home] & in_nucleus(vectors, centres[home])
-        visited[settled, home[settled]] = False
-        return [home.astype(np.int32), true_columns(visited), hubs.take(pa.array(home, mask=~settled))]
-
-    return with_computed(points.frame, "cell int, cells array<int>, hub binary", route)
-
-
-def _thinned(centres: np.ndarray, gap: float) -> np.ndarray:
-    """Merge centres that are within ``gap`` of each other, as their points would visit all their cells."""
-    merged = []
-    while len(centres):
-        near = np.linalg.norm(centres - centres[0], axis=1) <= gap
-        merged.append(centres[near].mean(axis=0))
-        centres = centres[~near]
-    return np.array(merged)
+        visited, central = _around(vectors, shared.value, distances, home, np.ones(len(home), bool), radius)
+        return [home.astype(np.int32), true_columns(visited), central]
+
+    routed = checkpoint(with_computed(points.frame, "cell int, cells array<int>, central boolean", route))
+    for level in splitter.levels(routed.drop("cells", "central"), points.rows):
+        routed = _route_below(routed, level, radius)
+    return routed
+
+
+def _route_below(routed: DataFrame, level: Level, radius: float) -> DataFrame:
+    """Take the points of :func:`_route` one level down."""
+
+    def route(visitors: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for children in batches:
+            numbers, centres = children["child"].to_numpy(), matrix(children["embedding"])
+            for chunk in chunks([visitors]):
+                vectors, is_home = matrix(chunk["embedding"]), chunk["home"].to_numpy()[:, None] == numbers
+                distances, at_home = squared_distances(vectors, centres), is_home.any(axis=1)
+                nearest = np.where(at_home, is_home.argmax(axis=1), distances.argmin(axis=1))
+                visited, central = _around(vectors, centres, distances, nearest, at_home, radius)
+                cells = marked_lists(np.broadcast_to(numbers, visited.shape), visited)
+                yield pa.record_batch({"point": chunk["point"], "cells": cells, "central": central})
+
+    homes = level.points.selectExpr("point", "cell AS home")
+    visitors = as_table(routed.select("point", "embedding", "cells").join(homes, "point"))
+    schema = StructType.fromDDL("point binary, cells array<int>, central boolean")
+    parts = in_tiles(visitors, level.children, route, schema).groupBy("point")
+    routes = parts.agg(F.flatten(F.collect_list("cells")).alias("cells"), F.max("central").alias("central"))
+    return as_table(level.points.join(routes, "point"))
+
+
+def _around(
+    vectors: np.ndarray,
+    centres: np.ndarray,
+    distances: np.ndarray,
+    nearest: np.ndarray,
+    at_home: np.ndarray,
+    radius: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which cells each vector must visit, and whether it is ``at_home`` within half the radius of the centre."""
+    reach, margin = np.where(at_home, radius / 2, radius)[:, None], _margin(vectors, centres) + ROUNDING
+    # The difference of two squared distances is the distance to their plane times twice the centres' gap.
+    beyond_nearest = distances - np.take_along_axis(distances, nearest[:, None], axis=1)
+    visited = beyond_nearest <= 2 * reach * np.sqrt(squared_distances(centres[nearest], centres) + margin) + margin
+    return visited, at_home & (np.linalg.norm(vectors - centres[nearest], axis=1) < radius / 2 * (1 - ROUNDING))
+
+
+def _with_hubs(routed: DataFrame, min_samples: int) -> DataFrame:
+    """Add the ``hub`` of the points that lie in a nucleus, and spare them the visit to their own cell.
+
+    The central points of a cell are all neighbours of each other. Where there are enough of them, they are
+    core and connected without being compared, and link to one of their own, the hub. This keeps a crowd of
+    near-copies from costing the square of its size.
+    """
+    central = routed.filter("central").groupBy("cell", "central")
+    nuclei = central.agg(F.when(F.sum("weight") > min_samples, F.min("point")).alias("hub"))
+    cells = F.when(F.isnull("hub"), F.col("cells")).otherwise(F.array_except("cells", F.array("cell")))
+    attached = Lookup(nuclei, ["cell", "central"]).attach(routed, ["point"])
+    return checkpoint(attached.select("point", "embedding", "weight", "cell", cells.alias("cells"), "hub"))
 
 
 def _margin(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,20 +1,22 @@
 """An inverted-file vector index: points live in the cell of their nearest centre, probes visit a few cells.
 
-Cells hold about a thousand points each, until their number reaches ``MAX_CELLS``, which bounds the
-broadcast centres. How many cells a probe must visit depends on the data, so it is measured and not assumed.
+The cells are the leaves of a :mod:`~offerlake.operators.search.cell_tree`, and a probe follows its nearest
+centres down. How many it must follow on each level depends on the data, so it is measured and not assumed.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerlake.operators.keyed import top_per_key
 from offerlake.operators.search import signals
 from offerlake.operators.search.arrays import (
+    chunks,
     draw,
     marked_lists,
     matrix,
@@ -23,17 +25,13 @@ from offerlake.operators.search.arrays import (
     unit_rows,
     with_computed,
 )
-from offerlake.operators.search.centres import Projection, lloyd_pass, nearest_centre, settle
+from offerlake.operators.search.cell_tree import MAX_BRANCHES, Level, Projection, Splitter
+from offerlake.operators.search.centres import nearest_centre
 from offerlake.operators.search.ranking import Ranking
-from offerlake.runtime import TILE_ROWS, Measured, checkpoint, shuffle_width
-
-MAX_CELLS = 16_384
-CELLS_PER_TILE = 8
-SAMPLE_PER_CELL = 32
-MAX_SAMPLE = 16_384
-TRAINING_PASSES = 6
+from offerlake.runtime import Measured, as_table, checkpoint
 
 TRIAL_PROBES = 256
+# The share of the best rows within a probe's reach that each level must keep within it.
 TARGET_RECALL = 0.99
 
 
@@ -49,45 +47,29 @@ COSINE = Metric(signals.cosine, unit_rows, lambda score: score - 0.005)
 EUCLIDEAN = Metric(signals.closeness, np.asarray, lambda score: score * 1.04 - 1e-9)
 
 
-def sample_for_cells(points: Measured) -> tuple[int, pa.Table]:
-    """How many cells suit ``points``, and a bounded sample to place them with."""
-    cell_rows = max(TILE_ROWS.get(points.frame.sparkSession) // CELLS_PER_TILE, 1)
-    cells = max(min(points.rows // cell_rows, MAX_CELLS), 1)
-    size = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE)
-    return cells, draw(points.frame, points.rows, size, points.frame.columns[0]).toArrow()
-
-
-def fit_cells(points: Measured, cells: int, sample: pa.Table, project: Projection = np.asarray) -> np.ndarray:
-    """At most ``cells`` different centres. Where ``sample`` is too thin for them, the cluster refines them."""
-    vectors = project(matrix(sample["embedding"]))
-    centres = np.unique(vectors[:cells], axis=0)
-    if cells * SAMPLE_PER_CELL <= MAX_SAMPLE:
-        return settle(vectors, centres, TRAINING_PASSES)
-    one_in = max(points.rows // (cells * SAMPLE_PER_CELL), 1)
-    wider = points.frame.filter(F.xxhash64(points.frame.columns[0]) % one_in == 0)
-    wider = checkpoint(wider.selectExpr("embedding", "1 AS weight").repartition(shuffle_width(wider.sparkSession)))
-    for _ in range(TRAINING_PASSES):
-        centres = lloyd_pass(wider, centres, centres[:1], project).means
-    return centres
-
-
 @dataclass(frozen=True)
 class CellIndex:
-    """``points`` with their ``cell``, each cell's centre and size, and the number of cells a probe visits."""
+    """``points`` with their finest ``cell``, and the tree that leads there.
+
+    ``centres`` and ``sizes`` describe its top, and ``levels`` holds the table of children of each level below.
+    ``visits`` is the number of cells that a probe visits at the top and on each of those levels.
+    """
 
     metric: Metric
     points: DataFrame
     centres: np.ndarray
     sizes: np.ndarray
-    visits: int
+    visits: tuple[int, ...]
+    levels: tuple[DataFrame, ...] = ()
 
     @classmethod
     def build(cls, points: Measured, metric: Metric, typical_probes: Measured, limit: int) -> "CellIndex":
         """Index non-empty ``points`` so that probes like the given ones find nearly all of their best ``limit``.
 
-        Both frames have their key in the first column and an ``embedding``.
+        Both frames have their key in the first column and an ``embedding``. Without probes, the points stand in.
         """
-        centres = fit_cells(points, *sample_for_cells(points), metric.project)
+        splitter = Splitter(metric.project)
+        centres = splitter.top_centres(points)
         shared = points.frame.sparkSession.sparkContext.broadcast(centres)
 
         def home(chunk: pa.RecordBatch) -> list[np.ndarray]:
@@ -96,9 +78,15 @@ class CellIndex:
         homed = checkpoint(with_computed(points.frame, "cell int", home))
         counts = homed.groupBy("cell").count().toArrow()
         sizes = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(centres))
-        if len(centres) == 1 or not typical_probes.rows:
-            return cls(metric, homed, centres, sizes, len(centres))
-        return cls(metric, homed, centres, sizes, _visits_needed(homed, centres, metric, typical_probes, limit))
+        if len(centres) == 1:
+            return cls(metric, homed, centres, sizes, (1,))
+
+        trials = _Trials.of(typical_probes if typical_probes.rows else points, homed, metric, limit)
+        index = cls(metric, homed, centres, sizes, (trials.visits_at_top(homed, centres),))
+        for level in splitter.levels(homed, points.rows):
+            visits = (*index.visits, trials.visits_below(index, level))
+            index = replace(index, points=level.points, visits=visits, levels=(*index.levels, level.children))
+        return index
 
     def search(self, probes: DataFrame, ranking: Ranking) -> DataFrame:
         """Rank the points of the cells that each probe visits."""
@@ -106,9 +94,20 @@ class CellIndex:
 
     def route(self, probes: DataFrame, limit: int) -> DataFrame:
         """Add each probe's nearest ``cells``, going further where those hold fewer than ``limit`` points."""
+        key, routed = probes.columns[0], self._route_at_top(probes, limit)
+        seen_before = F.sum("size").over(Window.partitionBy(key).orderBy("rank")) - F.col("size")
+        for children, visits in zip(self.levels, self.visits[1:]):
+            above = as_table(routed)
+            ranking = Splitter(self.metric.project).ranking((key,), ("child", "size"), max(visits, limit))
+            nearest = ranking.within_cells(above.select(key, "embedding", "cells"), children)
+            visited = nearest.withColumn("needed", (F.col("rank") <= visits) | (seen_before < limit)).filter("needed")
+            routed = above.drop("cells").join(visited.groupBy(key).agg(F.collect_list("child").alias("cells")), key)
+        return routed
+
+    def _route_at_top(self, probes: DataFrame, limit: int) -> DataFrame:
         occupied = np.flatnonzero(self.sizes)
         shared = probes.sparkSession.sparkContext.broadcast((occupied, self.centres[occupied], self.sizes[occupied]))
-        project, visits = self.metric.project, self.visits
+        project, visits = self.metric.project, self.visits[0]
         most_visits = min(max(visits, limit), len(occupied))
 
         def nearest_cells(chunk: pa.RecordBatch) -> list[pa.Array]:
@@ -120,17 +119,21 @@ class CellIndex:
         return with_computed(probes, "cells array<int>", nearest_cells)
 
     def save(self, folder: str) -> None:
-        """Store the index. Points are sorted by cell, so a search reads only the cells that it visits."""
+        """Store the index. Points and children are sorted by cell, so a search reads only the cells that it visits."""
         self.points.orderBy("cell", self.points.columns[0]).write.parquet(f"{folder}/points")
+        for depth, children in enumerate(self.levels, 1):
+            children.orderBy("cell", "child").write.parquet(f"{folder}/level_{depth}")
         cells = pa.table({"cell": np.arange(len(self.centres)), "centre": list(self.centres), "size": self.sizes})
-        stored = self.points.sparkSession.createDataFrame(cells).withColumn("visits", F.lit(self.visits))
+        stored = self.points.sparkSession.createDataFrame(cells).withColumn("visits", F.lit(list(self.visits)))
         stored.write.parquet(f"{folder}/cells")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, metric: Metric) -> "CellIndex":
         cells = spark.read.parquet(f"{folder}/cells").toArrow().sort_by("cell")
+        visits = tuple(np.atleast_1d(cells["visits"][0].as_py()).tolist())
+        levels = tuple(spark.read.parquet(f"{folder}/level_{depth}") for depth in range(1, len(visits)))
         points = spark.read.parquet(f"{folder}/points")
-        return cls(metric, points, matrix(cells["centre"]), cells["size"].to_numpy(), cells["visits"][0].as_py())
+        return cls(metric, points, matrix(cells["centre"]), cells["size"].to_numpy(), visits, levels)
 
 
 def _lowest_columns(values: np.ndarray, count: int) -> np.ndarray:
@@ -139,28 +142,67 @@ def _lowest_columns(values: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(lowest, np.take_along_axis(values, lowest, axis=1).argsort(axis=1), axis=1)
 
 
-def _visits_needed(points: DataFrame, centres: np.ndarray, metric: Metric, probes: Measured, limit: int) -> int:
-    """The fewest visits with which trial probes reach the target recall.
+class _Trials(NamedTuple):
+    """Some probes with the length ``n`` and the ``last`` score of their exact lists, to tune an index with.
 
-    One pass finds the trial probes' exact lists. A second counts, per cell, the points that are
-    nearly as good as the last entry of each list.
+    A point is good for a trial if it scores nearly as well as that last entry.
     """
-    key = probes.frame.columns[0]
-    drawn = draw(probes.frame, probes.rows, TRIAL_PROBES, key, seed=1).select(F.col(key).alias("_trial"), "embedding")
-    exact = Ranking({"similarity": metric.signal}, ("_trial", "embedding"), (points.columns[0],), limit)
-    lists = exact.over_all(drawn, points).groupBy("_trial")
-    trials = lists.agg(F.first("embedding").alias("embedding"), F.min("score").alias("last"), F.count("*").alias("n"))
-    trials = pa.concat_batches(trials.toArrow().sort_by("_trial").to_batches())
-    bars = metric.nearly(trials["last"].to_numpy())
-    shape = (len(centres), trials.num_rows)
-
-    def good_per_cell(chunk: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(shape)
-        np.add.at(counts, chunk["cell"].to_numpy(), metric.signal(trials, chunk).T >= bars)
+
+    probes: pa.RecordBatch
+    metric: Metric
+    limit: int
+
+    @classmethod
+    def of(cls, probes: Measured, points: DataFrame, metric: Metric, limit: int) -> "_Trials":
+        key = probes.frame.columns[0]
+        drawn = draw(probes.frame, probes.rows, TRIAL_PROBES, key, seed=1)
+        exact = Ranking({"similarity": metric.signal}, ("_trial", "embedding"), (points.columns[0],), limit)
+        lists = exact.over_all(drawn.select(F.col(key).alias("_trial"), "embedding"), points).groupBy("_trial")
+        ends = lists.agg(F.first("embedding").alias("embedding"), F.min("score").alias("last"), F.count("*").alias("n"))
+        return cls(pa.concat_batches(ends.toArrow().sort_by("_trial").to_batches()), metric, limit)
+
+    def visits_at_top(self, points: DataFrame, centres: np.ndarray) -> int:
+        """The fewest of the top ``centres`` with which the trials reach the target recall."""
+        shape = (len(centres), self.probes.num_rows)
+
+        def good_per_cell(chunk: pa.RecordBatch) -> np.ndarray:
+            return self._good_counts(chunk, chunk["cell"].to_numpy(), shape[0])
+
+        counts = total_of(points.select("cell", "embedding"), good_per_cell, shape)
+        order = squared_distances(self.metric.project(matrix(self.probes["embedding"])), centres).argsort(axis=1)
+        return self._last_needed(np.take_along_axis(counts.T, order, axis=1)) + 1
+
+    def visits_below(self, index: CellIndex, level: Level) -> int:
+        """The same for a new ``level``, among the children of the cells to which ``index`` leads the trials."""
+
+        def good_per_child(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                children, groups = np.unique(chunk["cell"].to_numpy(), return_inverse=True)
+                counts = self._good_counts(chunk, groups, len(children))
+                group, trial = np.nonzero(counts)
+                yield pa.record_batch({"trial": trial, "child": children[group], "good": counts[group, trial]})
+
+        probes = pa.table({"trial": np.arange(self.probes.num_rows), "embedding": self.probes["embedding"]})
+        routed = checkpoint(index.route(level.points.sparkSession.createDataFrame(probes), self.limit))
+        within_reach = max(index.visits[-1], self.limit) * MAX_BRANCHES
+        ranking = Splitter(self.metric.project).ranking(("trial",), ("child",), within_reach)
+        reached = ranking.within_cells(routed, level.children).selectExpr("trial", "child", "rank AS place")
+        counts = level.points.select("cell", "embedding").mapInArrow(good_per_child, "trial long, child int, good long")
+        good = counts.groupBy("trial", "child").agg(F.sum("good").alias("good"))
+        # Each of these cells has a good point, so the first ``limit`` of them fill a trial's list.
+        found = top_per_key(reached.join(good, ["trial", "child"]), ["trial"], ["place"], self.limit).toArrow()
+        places, columns = np.unique(found["place"].to_numpy(), return_inverse=True)
+        by_place = np.zeros((len(probes), len(places)))
+        by_place[found["trial"].to_numpy(), columns] = found["good"].to_numpy()
+        return int(places[self._last_needed(by_place)])
+
+    def _good_counts(self, points: pa.RecordBatch, groups: np.ndarray, size: int) -> np.ndarray:
+        counts = np.zeros((size, self.probes.num_rows), np.int64)
+        is_good = self.metric.signal(self.probes, points).T >= self.metric.nearly(self.probes["last"].to_numpy())
+        np.add.at(counts, groups, is_good)
         return counts
 
-    counts = total_of(points.select("cell", "embedding"), good_per_cell, shape)
-    order = squared_distances(metric.project(matrix(trials["embedding"])), centres).argsort(axis=1)
-    found = np.take_along_axis(counts.T, order, axis=1).cumsum(axis=1)
-    recall = np.minimum(found / trials["n"].to_numpy()[:, None], 1).mean(axis=0)
-    return int(np.searchsorted(recall, TARGET_RECALL)) + 1
+    def _last_needed(self, good: np.ndarray) -> int:
+        """The column at which the target is met, given each trial's ``good`` points per visit."""
+        recall = np.minimum(good.cumsum(axis=1) / self.probes["n"].to_numpy()[:, None], 1).mean(axis=0)
+        return int(np.searchsorted(recall, TARGET_RECALL * recall[-1]))

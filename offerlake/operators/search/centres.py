@@ -3,7 +3,6 @@
 Unlike MLlib's, the result doesn't depend on how the input happens to be partitioned.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame
 
 from offerlake.operators.search.arrays import CHUNK_ROWS, matrix, squared_distances, total_of
 
-# Maps vectors into the space in which distances count.
-Projection = Callable[[np.ndarray], np.ndarray]
-
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each vector's nearest centre."""
@@ -53,15 +49,13 @@ class Regrouping(NamedTuple):
     moved: float
 
 
-def lloyd_pass(
-    points: DataFrame, centres: np.ndarray, previous: np.ndarray, project: Projection = np.asarray
-) -> Regrouping:
+def lloyd_pass(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> Regrouping:
     """Group ``(embedding, weight)`` by ``centres``, and compare that with the grouping by ``previous``."""
     shared = points.sparkSession.sparkContext.broadcast((centres, previous))
     count, size = centres.shape
 
     def part(chunk: pa.RecordBatch) -> np.ndarray:
-        vectors, weights = project(matrix(chunk["embedding"])), chunk["weight"].to_numpy()
+        vectors, weights = matrix(chunk["embedding"]), chunk["weight"].to_numpy()
         now, before = (nearest_centre(vectors, candidates) for candidates in shared.value)
         moved = np.bincount(now, weights * (now != before), count)
         return np.column_stack([_sums(vectors, weights, now, count), moved])

@@ -1,21 +1,22 @@
 """Bring probes and rows together in blocks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offerlake.functions.expressions import constant
+from offerlake.operators.keyed import Lookup
 from offerlake.runtime import TILE_ROWS, checkpoint, measure, shuffle_width
 
 # Gets a non-empty block of probes and the batches of rows that they meet, and yields its findings.
 Kernel = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 TILE = ("cell", "probe_block", "row_block")
+# Up to this many visited cells are also named in a filter, which lets a scan skip the others.
+NAMED_CELLS = 16_384
 
 
 def scan(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
@@ -44,19 +45,22 @@ def in_tiles(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructT
     """
     spark = rows.sparkSession
     visits = probes.withColumn("cell", F.explode("cells")).drop("cells")
-    probe_blocks, row_blocks = _blocks_per_cell(visits, rows, TILE_ROWS.get(spark))
-    busy = [cell for cell, blocks in enumerate(probe_blocks) if blocks * row_blocks[cell]]
-    if not busy:
+    blocks = Lookup(_blocks_per_cell(visits, rows, TILE_ROWS.get(spark)), ["cell"])
+    if not blocks.table.rows:
         return spark.createDataFrame([], schema)
-    width = min(shuffle_width(spark), 4 * sum(probe_blocks[cell] * row_blocks[cell] for cell in busy))
-
-    def tiled(side: DataFrame, own: str, own_blocks: list[int], other: str, other_blocks: list[int]) -> DataFrame:
-        def count(blocks: list[int]) -> Column:
-            return constant(blocks, "array<int>")[F.col("cell")]
-
-        needed = side.filter(F.expr(f"cell IN ({', '.join(map(str, busy))})"))
-        placed = needed.withColumn(own, F.pmod(F.xxhash64(side.columns[0]), count(own_blocks)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), count(other_blocks) - 1)))
+    width, visited = shuffle_width(spark), F.lit(True)
+    if blocks.table.rows <= NAMED_CELLS:
+        busy = blocks.table.frame.collect()
+        width = min(width, 4 * sum(cell.probe_blocks * cell.row_blocks for cell in busy))
+        visited = F.expr(f"cell IN ({', '.join(str(cell.cell) for cell in busy)})")
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        key = side.columns[0]
+        copied = blocks.attach(side.filter(visited), [key], "inner").select(
+            *side.columns,
+            F.pmod(F.xxhash64(key), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        )
         # A fixed width keeps adaptive execution from merging tiles that are small but slow.
         return copied.repartition(width, *TILE)
 
@@ -68,21 +72,18 @@ def in_tiles(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructT
         found = list(kernel(_single_batch(probe_tile), [_single_batch(row_tile)]))
         return pa.Table.from_batches(found).cast(nothing.schema) if found else nothing
 
-    left = tiled(visits, "probe_block", probe_blocks, "row_block", row_blocks)
+    left = tiled(visits, "probe_block", "row_block")
     # Without fresh names, Spark prunes from one side of a cogroup the columns that it shares with the other.
-    right = tiled(rows.toDF(*rows.columns), "row_block", row_blocks, "probe_block", probe_blocks)
+    right = tiled(rows.toDF(*rows.columns), "row_block", "probe_block")
     return left.groupBy(*TILE).cogroup(right.groupBy(*TILE)).applyInArrow(meet, schema)
 
 
-def _blocks_per_cell(visits: DataFrame, rows: DataFrame, block_rows: int) -> tuple[list[int], list[int]]:
-    sides = visits.selectExpr("cell", "0 AS side").union(rows.selectExpr("cell", "1 AS side"))
-    # Two rows per cell, and the number of cells has a fixed ceiling.
-    counts = sides.groupBy("cell", "side").count().collect()
-    cells = max((cell for cell, _, _ in counts), default=-1) + 1
-    blocks = [0] * cells, [0] * cells
-    for cell, side, count in counts:
-        blocks[side][cell] = ceil(count / block_rows)
-    return blocks
+def _blocks_per_cell(visits: DataFrame, rows: DataFrame, block_rows: int) -> DataFrame:
+    """``(cell, probe_blocks, row_blocks)`` of the cells that have both probes and rows."""
+    sides = visits.selectExpr("cell", "true AS is_probe").union(rows.selectExpr("cell", "false AS is_probe"))
+    counts = {"probe_blocks": F.count_if("is_probe"), "row_blocks": F.count_if(~F.col("is_probe"))}
+    blocks = sides.groupBy("cell").agg(*[F.ceil(count / block_rows).alias(name) for name, count in counts.items()])
+    return blocks.filter("probe_blocks > 0 AND row_blocks > 0")
 
 
 def _single_batch(table: pa.Table) -> pa.RecordBatch:

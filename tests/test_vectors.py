@@ -8,11 +8,14 @@ import pyarrow as pa
 import pytest
 
 from offerlake.operators.learning import kmeans
-from offerlake.operators.search import cells
+from offerlake.operators.search import cell_tree
+from offerlake.operators.search.arrays import packed
+from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
+from offerlake.operators.search.ranking import Ranking
 from offerlake.plans import recommending, vectors
 from offerlake.plans.recommending_sql import CLOSEST_OFFERS
 from offerlake.rules import ClusteringRules, Rules
-from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS
+from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, measure
 from tests.support import assert_same_rows, keyed, md5, rows, stored, vector
 
 
@@ -113,6 +116,13 @@ def cramped(setting):
     setting(TASK_EDGES.key, 300)
 
 
+@pytest.fixture
+def deep(setting, monkeypatch):
+    """Limits under which a few hundred vectors need a tree of cells with several levels."""
+    setting(TILE_ROWS.key, 96)
+    monkeypatch.setattr(cell_tree, "MAX_BRANCHES", 4)
+
+
 def check_fixed_radius(spark, data_dir):
     ids, points = embedded(data_dir)
     found = keyed(vectors.cluster_offers_fixed_radius(spark, data_dir), "id", "is_core", "cluster")
@@ -127,6 +137,13 @@ def test_fixed_radius_is_exact_over_many_cells_and_tiles(spark, awkward, cramped
     check_fixed_radius(spark, awkward)
 
 
+def test_fixed_radius_is_exact_across_the_borders_of_split_cells(spark, data, deep):
+    random = np.random.default_rng(4)
+    data.add_points(np.concatenate([random.uniform(0, 14, (1500, 2)), random.normal(7, 0.01, (200, 2))]))
+    assert 0.3 < np.mean(exact_fixed_radius(embedded(data)[1])[0]) < 0.9
+    check_fixed_radius(spark, data)
+
+
 def test_the_radius_is_inclusive_and_border_points_are_noise(spark, data):
     ids = data.add_points(np.array([[100.0]] * 3 + [[100.5]] * 2 + [[101.0], [101.75]]))
     rules = Rules(clustering=ClusteringRules(radius=0.5))
@@ -187,6 +204,10 @@ def test_sibling_groups_are_joined_although_no_near_neighbour_lies_outside_a_gro
     assert agreement(density_labels(spark, data), np.arange(80).repeat(40)) >= 0.97
 
 
+def test_density_clusters_over_split_cells(spark, awkward, deep):
+    assert agreement(density_labels(spark, awkward), exact_hdbscan(embedded(awkward)[1])) >= 0.95
+
+
 def test_leaf_selection_splits_what_excess_of_mass_keeps(spark, data):
     step = np.arange(6)[:, None]
     data.add_points(np.concatenate([step, step + 7.5, step + 1000]).astype(float))
@@ -220,13 +241,32 @@ def test_similar_offers_over_many_cells_and_tiles(spark, awkward, cramped):
     check_neighbours(spark, awkward)
 
 
-def test_the_index_visits_more_cells_when_vectors_have_no_structure(spark, data, setting, monkeypatch):
+def test_the_index_visits_more_cells_when_vectors_have_no_structure(spark, data, setting):
     setting(TILE_ROWS.key, 256)
-    monkeypatch.setattr(cells, "MAX_SAMPLE", 64)
     data.add_points(np.random.default_rng(1).normal(size=(800, 384)))
     check_neighbours(spark, data)
 
 
+def test_crowded_cells_are_split_and_a_stored_tree_finds_neighbours_in_few_of_them(spark, out, deep):
+    different = np.random.default_rng(5).normal(size=(1200, 3)).astype(np.float32).astype(float)
+    points = np.concatenate([different, different[:1].repeat(600, axis=0)])
+    table = spark.createDataFrame(pa.table({"id": np.arange(len(points)), "embedding": list(points)}))
+    measured = measure(packed(table).drop("point"))
+    CellIndex.build(measured, EUCLIDEAN, measured, 5).save(out)
+    index = CellIndex.load(spark, out, EUCLIDEAN)
+    homes = keyed(index.points, "id", "cell")
+    sizes = Counter(homes[id] for id in range(len(different)))
+    assert len(index.centres) <= 4 and len(index.levels) >= 2 and len(homes) == len(points)
+    assert max(sizes.values()) <= 1.1 * TILE_ROWS.get(spark) and index.visits[-1] < len(sizes) / 3
+
+    probes = measured.frame.filter(f"id < {len(different)}").withColumnRenamed("id", "probe")
+    found = rows(index.search(probes, Ranking({"closeness": EUCLIDEAN.signal}, ("probe",), ("id",), 5)))
+    apart = distances(points)
+    fifth = np.sort(apart, axis=1)[:, 4]
+    assert len(found) == 5 * len(different)
+    assert np.mean([apart[row["probe"], row["id"]] <= fifth[row["probe"]] + 1e-9 for row in found]) >= 0.9
+
+
 @pytest.mark.parametrize("tile_rows", [TILE_ROWS.default, 160])
 def test_approximate_recommendations(spark, sample, duck, out, setting, tile_rows):
     setting(TILE_ROWS.key, tile_rows)
