@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from offerlake.operators.learning import kmeans
-from offerlake.operators.search import cell_tree
+from offerlake.operators.search import cell_tree, tiles
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
 from offerlake.operators.search.ranking import Ranking
@@ -241,6 +241,12 @@ def test_similar_offers_over_many_cells_and_tiles(spark, awkward, cramped):
     check_neighbours(spark, awkward)
 
 
+def test_similar_offers_over_more_cells_than_a_filter_names(spark, awkward, setting, monkeypatch):
+    setting(TILE_ROWS.key, 1024)
+    monkeypatch.setattr(tiles, "NAMED_CELLS", 1)
+    check_neighbours(spark, awkward)
+
+
 def test_the_index_visits_more_cells_when_vectors_have_no_structure(spark, data, setting):
     setting(TILE_ROWS.key, 256)
     data.add_points(np.random.default_rng(1).normal(size=(800, 384)))
