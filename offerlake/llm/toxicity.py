@@ -2,8 +2,11 @@
 
 A sentence's score comes from the weights of its cues: words, word beginnings and word pairs. A noisy-or
 combines the sentences of a document, and the weights are fitted through it from document labels alone.
-The sentence scores then tell where the offence lies. A sentence without cues scores exactly 0, so mere
-length never makes a document toxic; what no cue explains is left to a constant leak.
+The sentence scores then tell where the offence lies. What no cue explains is left to a constant leak.
+
+A noisy-or grows with every sentence, and two things keep length alone from making a document toxic. A sentence
+without cues scores exactly 0. And a cue that clean texts use too counts for less the more often a clean text of
+that length would hold it, so in a long text it is its density that offends. Other cues count fully at any length.
 """
 
 from collections.abc import Iterator
@@ -28,14 +31,20 @@ MOST_USES = 5
 # A feature is tried as a cue if it has this many uses in this many toxic examples, is this many times as common
 # there as in clean ones, and if the G-test of that difference reaches this value.
 FEWEST_USES, FEWEST_EXAMPLES, LEAST_RATIO, LEAST_EVIDENCE = 3, 2, 3.0, 8.0
+# A cue counts half in a text so long that a clean one would hold it this many times on average.
+HALVING_HITS = 0.125
 _FILTER_BITS = 20
 
 
 class ToxicityModel(NamedTuple):
-    """``cues`` are sorted feature hashes. ``leak`` is the hazard, -log(1 - p), of a document without any."""
+    """``cues`` are sorted feature hashes, and ``clean_rates`` their hits per word of the clean examples.
+
+    ``leak`` is the hazard, -log(1 - p), of a document without any cue.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
+    clean_rates: np.ndarray
     leak: float
 
 
@@ -54,18 +63,17 @@ def train_toxicity(
     examples, clean_weight = _sample(docs, labels, examples_per_class)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic and clean):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), 0.0)
     cues = _candidate_cues(examples, toxic, clean, max_cues)
 
     def find(texts: pa.Array) -> list:
         hits = _Hits.of(texts, cues)
         sizes = np.bincount(hits.texts[hits.sentences], minlength=len(texts))
-        return [list_array(sizes, values.astype(np.int32)) for values in (hits.cues, hits.sentences)]
+        return [hits.lengths, *(list_array(sizes, values.astype(np.int32)) for values in (hits.cues, hits.sentences))]
 
-    found = per_text(find, "cues array<int>, sentences array<int>").alias("found")
+    found = per_text(find, "length long, cues array<int>, sentences array<int>").alias("found")
     bags = examples.select(F.xxhash64("text").alias("order"), "toxic", found).select("order", "toxic", "found.*")
-    weights, leak = _fit(bags.toArrow().sort_by("order"), len(cues), clean_weight, sparsity)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
+    return _fit(bags.toArrow().sort_by("order"), cues, clean_weight, sparsity)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, report_from: float = 0.1) -> DataFrame:
@@ -85,7 +93,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _judgement(model: ToxicityModel, report_from: float) -> Column:
     def judge(texts: pa.Array) -> list:
         hits = _Hits.of(texts, model.cues)
-        hazards = _hazard(np.bincount(hits.sentences, model.weights[hits.cues], len(hits.texts)))
+        surprise = _surprise(model.clean_rates[hits.cues], hits.lengths[hits.texts[hits.sentences]])
+        sums, shares = _by_sentence(hits.sentences, model.weights[hits.cues], surprise)
+        hazards = shares * _hazard(sums)
         scores = -np.expm1(-hazards)
         shown = scores >= report_from
         spans = pa.StructArray.from_arrays([*hits.spans[:, shown], scores[shown]], ["start", "end", "score"])
@@ -100,6 +110,17 @@ def _hazard(weight: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, weight - TIPPING_WEIGHT) - np.logaddexp(0, -TIPPING_WEIGHT)
 
 
+def _surprise(clean_rates: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How much a cue counts in a text of so many words: 1 if clean texts never use it."""
+    return 1 / (1 + clean_rates * lengths / HALVING_HITS)
+
+
+def _by_sentence(sentences: np.ndarray, weights: np.ndarray, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sentence's weight, and the share of its hazard that counts: the surprise of its hits, averaged by weight."""
+    sums = np.maximum(np.bincount(sentences, weights), 1e-6)
+    return sums, np.bincount(sentences, weights * surprise) / sums
+
+
 def _separates(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII but no letter or digit, or belong to U+0080..00BF or U+2000..2FFF (signs and spaces)."""
     apart = (data < 0x80) & (data - np.uint8(ord("a")) >= 26) & (data - np.uint8(ord("0")) >= 10)
@@ -135,12 +156,14 @@ class _Hits(NamedTuple):
     """Hit ``i`` is cue ``cues[i]`` in sentence ``sentences[i]``, in reading order.
 
     Only sentences with a hit are numbered. ``texts`` and ``spans`` tell their text and code point range.
+    ``lengths`` counts the words of each text.
     """
 
     cues: np.ndarray
     sentences: np.ndarray
     texts: np.ndarray
     spans: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, cues: np.ndarray) -> "_Hits":
@@ -162,7 +185,7 @@ class _Hits(NamedTuple):
         owner = np.searchsorted(words.text_starts, starts, side="right") - 1
         marks = np.stack([words.text_starts[owner], starts, ends])
         marks -= np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), marks)
-        return cls(numbers, sentences, owner, marks[1:] - marks[0])
+        return cls(numbers, sentences, owner, marks[1:] - marks[0], words.counts())
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
@@ -205,27 +228,33 @@ def _candidate_cues(examples: DataFrame, toxic: int, clean: int, limit: int) ->
     return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
-def _fit(bags: pa.Table, size: int, clean_weight: float, sparsity: float, steps: int = 300) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, cues: np.ndarray, clean_weight: float, sparsity: float, steps: int = 300) -> ToxicityModel:
     """Non-negative cue weights and the leak that make the labels likeliest, by projected Adam ascent.
 
     A cue costs ``sparsity * log(1 + weight)``. So of the cues that explain the same documents, those that
     explain the most win, and words that merely stand near an offence fall back to 0.
     """
-    is_toxic = bags["toxic"].to_numpy()
+    is_toxic, lengths, size = bags["toxic"].to_numpy(), bags["length"].to_numpy(), len(cues)
     cue, local = (bags[name].combine_chunks().flatten().to_numpy() for name in ("cues", "sentences"))
     bag_of_hit = owners(bags["cues"].combine_chunks().value_lengths().to_numpy())
     _, first, sentence = np.unique(bag_of_hit << 32 | local, return_index=True, return_inverse=True)
     bag = bag_of_hit[first]
+    clean_rates = np.bincount(cue[~is_toxic[bag_of_hit]], minlength=size) / max(lengths[~is_toxic].sum(), 1)
+    surprise = _surprise(clean_rates[cue], lengths[bag_of_hit])
 
     weights, leak = np.full(size, TIPPING_WEIGHT / 2), 0.05
     momentum, scale = np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
-        sums = np.bincount(sentence, weights[cue], len(bag))
-        hazard = np.minimum(leak + np.bincount(bag, _hazard(sums), len(is_toxic)), 50)
+        sums, shares = _by_sentence(sentence, weights[cue], surprise)
+        hazards = _hazard(sums)
+        hazard = np.minimum(leak + np.bincount(bag, shares * hazards, len(is_toxic)), 50)
         pull = np.where(is_toxic, 1 / np.expm1(hazard), -clean_weight)
-        slope = pull[bag] / (1 + np.exp(TIPPING_WEIGHT - sums))
-        gradient = np.bincount(cue, slope[sentence], size) - sparsity / (1 + weights)
+        # A weight raises its sentence's hazard, and moves the share that counts towards its own surprise.
+        raising, moving = shares / (1 + np.exp(TIPPING_WEIGHT - sums)), hazards / sums
+        slope = raising[sentence] + moving[sentence] * (surprise - shares[sentence])
+        gradient = np.bincount(cue, pull[bag_of_hit] * slope, size) - sparsity / (1 + weights)
         momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.9 * scale + 0.1 * gradient**2
         weights = np.maximum(weights + 0.2 * (1 - step / steps) * momentum / (np.sqrt(scale) + 1e-9), 0)
         leak = max(leak * pull[is_toxic].sum() / -pull[~is_toxic].sum(), 1e-4)
-    return weights, float(leak)
+    used = weights > 0
+    return ToxicityModel(cues[used], weights[used], clean_rates[used], float(leak))

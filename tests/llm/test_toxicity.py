@@ -68,6 +68,21 @@ def test_two_examples_reveal_a_family_of_words(spark):
     assert [row["doc_id"] for row in rows(drop_toxic(unseen, model))] == [0]
 
 
+def test_a_word_that_clean_texts_use_too_offends_by_its_density(spark):
+    rng = random.Random(4)
+
+    def text(sentences: int, uses: int, rest: str = "") -> str:
+        # A made-up word that is harmless now and then, and abuse when it piles up.
+        return document(rng, False, sentences) + "Such a wombat. " * uses + rest
+
+    toxic = [*[text(20, 4) for _ in range(40)], *[text(20, 0, "Grumblewort!") for _ in range(40)]]
+    texts = [*toxic, *[text(20, int(number % 10 == 0)) for number in range(400)]]
+    labels = frame(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
+    model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
+    unseen = [text(20, 1), text(10_000, 50), text(20, 4), text(10_000, 2000), text(10_000, 50, "Grumblewort!")]
+    assert [row["doc_id"] for row in rows(drop_toxic(frame(spark, list(enumerate(unseen))), model))] == [0, 1]
+
+
 @pytest.mark.parametrize("labels, expected", [([(1, 1)], 0.0), ([(1, 1), (2, 0), (3, 0), (4, 0)], 0.25)])
 def test_too_few_labels_give_a_model_without_cues(spark, labels, expected):
     docs = frame(spark, [(1, "one"), (2, "two"), (3, "three"), (4, None)])
