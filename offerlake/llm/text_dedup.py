@@ -7,6 +7,9 @@ Its members meet in tiles of bounded size, each of which returns a spanning fore
    its tile. This connects a group of near copies in linear time, however large it is.
 2. Where a bucket still holds several classes, all who are outside its main class meet all its members.
    So no pair of a bucket is passed over unless it is already connected.
+
+A passage that many documents share fills buckets with documents that aren't alike, on which the second step
+would take quadratic time. So crowded buckets first lose the members that an exact bound proves to have no link.
 """
 
 from fractions import Fraction
@@ -26,6 +29,10 @@ from offerlake.runtime import Limit, as_table, checkpoint
 BLOCK_SHINGLES = Limit("spark.offerlake.blockShingles", 500_000)
 # What the shortest document weighs in a block, which bounds the block's rows as well.
 LEAST_WEIGHT = 128
+# A pool of buckets is crowded if its members outside the main class fill this share of a block.
+CROWDED = 1 / 16
+# A shingle that several classes of a pool share is common if this many of its texts have it.
+COMMON_FROM = 16
 
 
 def near_duplicate_classes(
@@ -42,6 +49,7 @@ def near_duplicate_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = as_table(_signed(texts, shingle_words, Banding.for_threshold(threshold, miss_rate)))
     linkable = signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
@@ -51,12 +59,13 @@ def near_duplicate_classes(
     candidates = checkpoint(_sharing_buckets(copied.filter("original IS NULL OR original = doc_id")))
 
     def confirmed(seats: DataFrame) -> DataFrame:
-        return _links_in_tiles(texts, seats, shingle_words, Fraction(threshold).limit_denominator(10_000))
+        return _links_in_tiles(texts, seats, shingle_words, ratio)
 
     homes = checkpoint(_beside_hubs(candidates))
     classes = checkpoint(connected_components(confirmed(_seats_at_home(homes))).toDF("doc_id", "class"))
     placed = homes.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
-    links = confirmed(_seats_of_open_buckets(placed)).union(classes).union(copied.select("doc_id", "original"))
+    pools = _thinned(_pools_of_open_buckets(placed), texts, shingle_words, ratio)
+    links = confirmed(_seats_in_pools(pools)).union(classes).union(copied.select("doc_id", "original"))
 
     labels = join_side(smallest_reachable(links).withColumnRenamed("node", "doc_id"))
     return with_survivors(signed.select("doc_id", "n_shingles").join(labels, "doc_id", "left"), "doc_id")
@@ -121,22 +130,67 @@ def _seats_at_home(homes: DataFrame) -> DataFrame:
     return seats.selectExpr("doc_id", "doc_id AS class", "hub", "block AS low", "block AS high")
 
 
-def _seats_of_open_buckets(placed: DataFrame) -> DataFrame:
-    """Seat the members of buckets that have neither one class nor one home. Those of a main class are pooled."""
+def _pools_of_open_buckets(placed: DataFrame) -> DataFrame:
+    """The members of buckets that have neither one class nor one home, pooled by the bucket's main class ``hub``."""
     members = _members(placed)
     is_open = (F.min("class") < F.max("class")) & (F.min(F.xxhash64("home")) < F.max(F.xxhash64("home")))
     buckets = members.groupBy("bucket").agg(F.max_by("class", "pull").alias("hub"), is_open.alias("open"))
     pooled = Lookup(buckets.filter("open").drop("open"), ["bucket"]).attach(members, ["doc_id"], "inner")
-    pooled = checkpoint(pooled.select("hub", "doc_id", "class", "weight").distinct())
+    return checkpoint(pooled.select("hub", "doc_id", "class", "weight").distinct())
+
+
+def _thinned(pools: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """``pools`` without those members of crowded ones that can't reach ``threshold`` with any other class in them.
+
+    A text's intersection with one of another class is at most its shared shingles, those that several classes of the
+    pool have. Their union holds the whole text and the other's uncommon shingles, which are no fewer than the
+    fewest in the pool. Only the text's shared but uncommon ones can be among them and so be counted twice.
+    """
+    outside = pools.filter("class != hub").groupBy("hub").agg(F.sum("weight").alias("weight"))
+    is_crowded = F.col("weight") > CROWDED * BLOCK_SHINGLES.get(pools.sparkSession)
+    crowded = Lookup(outside.filter(is_crowded).select("hub", F.lit(True).alias("crowded")), ["hub"])
+    if not crowded.table.rows:
+        return pools
+    marked = crowded.attach(pools, ["doc_id"])
+    counts = checkpoint(_with_shared_counts(marked.filter("crowded").drop("crowded"), texts, shingle_words))
+    size, shared, common = map(F.col, ("size", "shared", "common"))
+    fewest = Lookup(counts.groupBy("hub").agg(F.min(size - common).alias("fewest_uncommon")), ["hub"])
+    least_union = size + F.greatest(F.col("fewest_uncommon") - (shared - common), F.lit(0))
+    may_link = shared * threshold.denominator >= least_union * threshold.numerator
+    in_reach = fewest.attach(counts, ["doc_id"], "inner").filter(may_link)
+    uncrowded = marked.filter("crowded IS NULL").drop("crowded")
+    return checkpoint(in_reach.select(*pools.columns).distinct().unionByName(uncrowded))
+
+
+def _with_shared_counts(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``size``, ``shared`` and ``common`` shingles of each different text of a member, if it shares any."""
+
+    def listed(batch: pa.Array) -> list:
+        sets = ShingleSets.of(batch, shingle_words)
+        return [sets.sizes, list_array(sets.sizes, sets.values.view(np.int64))]
+
+    found = per_text(listed, "size long, shingles array<long>").alias("found")
+    keys, different = [*members.columns, "version"], texts.join(join_side(members), "doc_id").distinct()
+    sets = different.withColumn("version", F.xxhash64("text")).select(*keys, found).select(*keys, "found.*")
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    spread = shingles.groupBy("hub", "shingle").agg(
+        (F.min("class") < F.max("class")).alias("is_shared"), (F.count("*") >= COMMON_FROM).alias("is_common")
+    )
+    shared = Lookup(spread.filter("is_shared").drop("is_shared"), ["hub", "shingle"])
+    uses = shared.attach(shingles, ["doc_id"], "inner").groupBy(*keys, "size")
+    return uses.agg(F.count("*").alias("shared"), F.count_if("is_common").alias("common"))
+
 
-    inside, limit = F.col("class") == F.col("hub"), BLOCK_SHINGLES.get(placed.sparkSession)
-    sizes = pooled.groupBy("hub").agg(
+def _seats_in_pools(pools: DataFrame) -> DataFrame:
+    """Seat each block from outside a pool's main class with every other block, of which one may be empty."""
+    inside, limit = F.col("class") == F.col("hub"), BLOCK_SHINGLES.get(pools.sparkSession)
+    sizes = pools.groupBy("hub").agg(
         F.ceil(F.sum(F.when(~inside, F.col("weight"))) / limit).alias("outer"),
-        F.ceil(F.sum(F.when(inside, F.col("weight"))) / limit).alias("inner"),
+        F.coalesce(F.ceil(F.sum(F.when(inside, F.col("weight"))) / limit), F.lit(1)).alias("inner"),
     )
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(inside, outer + block_of("doc_id", inner)).otherwise(block_of("doc_id", outer))
-    blocked = Lookup(sizes, ["hub"]).attach(pooled, ["doc_id"], "inner").withColumn("block", block)
+    blocked = Lookup(sizes.filter("outer > 0"), ["hub"]).attach(pools, ["doc_id"], "inner").withColumn("block", block)
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     return blocked.select("doc_id", "class", "hub", tiles_of("block", F.array_remove(partners, F.col("block"))))
 

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from offerlake.llm import text_dedup
 from offerlake.llm.shingles import Banding, ShingleSets, spanning_links
 from offerlake.llm.text_dedup import BLOCK_SHINGLES, drop_near_duplicates, near_duplicate_classes
 from offerlake.runtime import BROADCAST_BYTES
@@ -77,6 +78,24 @@ def test_classes_are_those_of_brute_force(spark, texts, setting, block_shingles,
     assert keyed(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, setting, monkeypatch):
+    setting(BLOCK_SHINGLES.key, 2000)
+    rng = random.Random(2)
+    passage = invented_words(rng, 100)
+    documents = [passage + invented_words(rng, rng.randint(10, 30)) for _ in range(400)]
+    documents += [words + ["again"] for words in documents[:10]]
+    texts = [" ".join(words) for words in documents]
+    seats, compare = [], text_dedup.per_tile
+    monkeypatch.setattr(text_dedup, "per_tile", lambda rows, *rest: seats.append(rows.count()) or compare(rows, *rest))
+
+    # Id 20 has a second text, which links it with 21.
+    docs = frame(spark, [*enumerate(texts), (20, texts[21] + " again")])
+    found = {row["doc_id"]: row["component_id"] for row in rows(near_duplicate_classes(docs, threshold=0.85))}
+    links = [*links_of(list(map(shingles_of, texts)), 85), (20, 21)]
+    assert found == smallest_in_class(range(len(texts)), links) and len(links) == 11
+    assert sum(seats) < 2 * len(texts)
+
+
 def test_dropping_keeps_one_row_per_class_with_all_its_columns(spark):
     kept = [(None, "a b c"), (1, "a b c"), (3, None), (4, ""), (5, "first text")]
     dropped = [(1, "a b c"), (2, "A  B C"), (2, "A  B C"), (3, None), (5, "second text"), (6, "second text")]
