@@ -6,13 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 # What a row weighs besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 64
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send ``BATCH_BYTES`` to Python at a time, unless it names a size of its own.
+
+    Spark's default batch is tens of megabytes of text, and each task holds several copies of it outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task. A Python worker stays alive, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def row_weights(texts: pa.Array) -> np.ndarray:
@@ -71,12 +87,14 @@ def list_array(sizes: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
 
 def per_text(compute: Callable[[pa.Array], list], fields: str, slice_bytes: int = SLICE_BYTES) -> Column:
     """A struct of the DDL ``fields``, whose values ``compute`` returns for each slice of the column ``text``."""
+    limit_batches(SparkSession.active())
     result = StructType.fromDDL(fields)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in text_slices(batch, slice_bytes):
                 yield pa.StructArray.from_arrays(compute(texts), result.names)
+        release_memory()
 
     # Spark would otherwise run the function once more for a filter on its result.
     return F.arrow_udf(over_batches, result).asNondeterministic()(F.col("text").cast("string"))

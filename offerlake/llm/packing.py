@@ -15,7 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import ROW_BYTES, binary_array, bounds, first_of_each, owners, ranges, row_weights, run_sums
+from offerlake.llm.batches import (
+    ROW_BYTES,
+    binary_array,
+    bounds,
+    first_of_each,
+    limit_batches,
+    owners,
+    ranges,
+    release_memory,
+    row_weights,
+    run_sums,
+)
 from offerlake.llm.tokenizing import SLICE_BYTES, WordFunction, WordValues, by_distinct_words, load_tokenizer
 from offerlake.runtime import shuffle_width
 
@@ -45,6 +56,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    limit_batches(spark)
     look_up = by_distinct_words(spark, tokenizer_file, _word_encoder)
     weight = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES)).first()[0]
     pools = math.ceil((weight or 1) / pool_bytes)
@@ -60,6 +72,7 @@ def pack_documents(
             piece_ids = binary_array(bounds(length) * ID_TYPE.itemsize, ids).cast(pa.binary())
             columns = [rows["doc_id"].take(document), start, length, piece_ids, sizes[document], sequence, offset]
             yield pa.record_batch(columns, [field.split()[0] for field in PIECES.split(", ")])
+        release_memory()
 
     lots = texts.withColumn("lot", F.xxhash64("doc_id", "text")).withColumn("pool", F.pmod("lot", F.lit(pools)))
     dealt = lots.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import offsets_and_bytes, ranges, text_slices
+from offerlake.llm.batches import limit_batches, offsets_and_bytes, ranges, text_slices
 
 COUNTING_BYTES = 8 << 20
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -75,6 +75,7 @@ class Words(NamedTuple):
 
 def count_words(docs: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``(word, count)`` over the words that ``split`` finds in the column ``text``. Tasks count before they shuffle."""
+    limit_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
