@@ -16,6 +16,9 @@ CLASHING = ("row", "lot", "size", "count", "bucket", "block", "class", "weight",
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É é ÉCOLE École", "no\u00a0break\u2003here 😀 x\x00y", "z" * 5000]
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+# The first array that pyarrow builds imports pandas, which would count against a property test's deadline.
+pa.array([""])
+
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
