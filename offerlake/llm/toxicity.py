@@ -6,7 +6,9 @@ The sentence scores then tell where the offence lies. What no cue explains is le
 
 A noisy-or grows with every sentence, and two things keep length alone from making a document toxic. A sentence
 without cues scores exactly 0. And a cue that clean texts use too counts for less the more often a clean text of
-that length would hold it, so in a long text it is its density that offends. Other cues count fully at any length.
+that length would hold it. That length is the whole text's only for scattered hits. Where cues crowd together beyond
+chance, in a passage that offends on its own, it is that of a window around them, so the passage counts however much
+clean text surrounds it. Other cues count fully at any length.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import list_array, owners, per_text, text_slices, with_fields
+from offerlake.llm.batches import first_of_each, list_array, owners, per_text, text_slices, with_fields
 from offerlake.llm.words import GOLDEN, Words
 from offerlake.operators.search.arrays import draw
 from offerlake.runtime import checkpoint, shuffle_width
@@ -33,19 +35,32 @@ MOST_USES = 5
 FEWEST_USES, FEWEST_EXAMPLES, LEAST_RATIO, LEAST_EVIDENCE = 3, 2, 3.0, 8.0
 # A cue counts half in a text so long that a clean one would hold it this many times on average.
 HALVING_HITS = 0.125
+# The windows, in words, that are centred on each hit: from a short outburst to a long passage.
+WINDOWS = (100, 400, 1600)
+# Hits are a burst, in a text of any length, if a hit in clean text has that much company less often than this.
+BURST_CHANCE = 1e-3
+# A window offends on its own from this hazard, which is a score of one half.
+PASSAGE_HAZARD = np.log(2)
+# Cues that clean texts use together, within a window this wide, are one phrase and no burst.
+PHRASE_WINDOW = 10
+# The fit looks for bursts anew after this many steps, as features drop out of the cues.
+RECOUNT_STEPS = 50
 _FILTER_BITS = 20
 
 
 class ToxicityModel(NamedTuple):
     """``cues`` are sorted feature hashes, and ``clean_rates`` their hits per word of the clean examples.
 
-    ``leak`` is the hazard, -log(1 - p), of a document without any cue.
+    ``leak`` is the hazard, -log(1 - p), of a document without any cue. ``parts`` tells how much of a phrase
+    each cue's word is in the clean examples, and ``phrase_rate`` how many such phrases they have per word.
     """
 
     cues: np.ndarray
     weights: np.ndarray
     clean_rates: np.ndarray
     leak: float
+    parts: np.ndarray
+    phrase_rate: float
 
 
 def train_toxicity(
@@ -63,15 +78,16 @@ def train_toxicity(
     examples, clean_weight = _sample(docs, labels, examples_per_class)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (toxic and clean):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), 0.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), 0.0, np.zeros(0), 0.0)
     cues = _candidate_cues(examples, toxic, clean, max_cues)
 
     def find(texts: pa.Array) -> list:
         hits = _Hits.of(texts, cues)
         sizes = np.bincount(hits.texts[hits.sentences], minlength=len(texts))
-        return [hits.lengths, *(list_array(sizes, values.astype(np.int32)) for values in (hits.cues, hits.sentences))]
+        per_hit = hits.cues, hits.sentences, hits.places
+        return [hits.lengths, *(list_array(sizes, values.astype(np.int32)) for values in per_hit)]
 
-    found = per_text(find, "length long, cues array<int>, sentences array<int>").alias("found")
+    found = per_text(find, "length long, cues array<int>, sentences array<int>, places array<int>").alias("found")
     bags = examples.select(F.xxhash64("text").alias("order"), "toxic", found).select("order", "toxic", "found.*")
     return _fit(bags.toArrow().sort_by("order"), cues, clean_weight, sparsity)
 
@@ -93,7 +109,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _judgement(model: ToxicityModel, report_from: float) -> Column:
     def judge(texts: pa.Array) -> list:
         hits = _Hits.of(texts, model.cues)
-        surprise = _surprise(model.clean_rates[hits.cues], hits.lengths[hits.texts[hits.sentences]])
+        owner = hits.texts[hits.sentences]
+        surprise = _hit_surprise(model, hits.cues, hits.sentences, _kept_apart(hits.places, owner), hits.lengths[owner])
         sums, shares = _by_sentence(hits.sentences, model.weights[hits.cues], surprise)
         hazards = shares * _hazard(sums)
         scores = -np.expm1(-hazards)
@@ -115,6 +132,65 @@ def _surprise(clean_rates: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return 1 / (1 + clean_rates * lengths / HALVING_HITS)
 
 
+def _hit_surprise(
+    model: ToxicityModel, cues: np.ndarray, sentences: np.ndarray, places: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """How much each hit counts: by its density nearby if it lies in an offending window, else by its text's length.
+
+    A long clean text has many small clusters of hits. They would add up if each of them counted by its density.
+    """
+    rates, weights = model.clean_rates[cues], model.weights[cues]
+    repeated = _stretches(_kept_apart(places, cues), lengths, rates)
+    mixed = _stretches(places, lengths, model.phrase_rate, model.parts[cues])
+    nearby = _surprise(rates, np.minimum(repeated, mixed))
+    sums, _ = _by_sentence(sentences, weights, nearby)
+    words, word = np.unique(places, return_inverse=True)
+    hazards = np.bincount(word, weights * nearby * (_hazard(sums) / sums)[sentences])
+    offending = _window_sums(words, hazards, max(WINDOWS)) >= PASSAGE_HAZARD
+    return np.where(_window_sums(words, offending, max(WINDOWS))[word] > 0, nearby, _surprise(rates, lengths))
+
+
+def _kept_apart(places: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The ``places`` shifted so that no window holds those of two ``groups``."""
+    return places + groups.astype(np.int64) * (int(places.max(initial=0)) + max(WINDOWS))
+
+
+def _by_word(places: np.ndarray, parts: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``places``, the least of the ``parts`` at each, and which of them each hit has."""
+    words, word = np.unique(places, return_inverse=True)
+    amounts = np.ones(len(words))
+    np.minimum.at(amounts, word, parts)
+    return words, amounts, word
+
+
+def _window_sums(words: np.ndarray, amounts: np.ndarray, window: int) -> np.ndarray:
+    """The sum of the ``amounts`` in a window centred on each of the sorted places ``words``."""
+    sums, reach = np.append(0, np.cumsum(amounts)), window // 2
+    return sums[np.searchsorted(words, words + reach, "right")] - sums[np.searchsorted(words, words - reach)]
+
+
+def _stretches(
+    places: np.ndarray, lengths: np.ndarray, rates: np.ndarray | float, parts: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Over how many words the hits at ``places`` are spread, if clean texts have such hits at these ``rates``.
+
+    That is the text's length for a lone hit, and the window's for one in a burst. In between, the rest of the text
+    counts by the chance of so many other hits in a clean window: at most m^k / k! for k of them where m are expected.
+    A word is one hit, or its part of one, however many cues it has.
+    """
+    words, amounts, word = _by_word(places, parts)
+    counts, stretches = np.arange(1, max(WINDOWS) + 1), lengths
+    factorial_roots = np.append(1, np.exp(np.cumsum(np.log(counts)) / counts))
+    for window in WINDOWS:
+        # Rounding twice keeps the error of the running sum, which depends on other texts, from deciding a half.
+        inside = _window_sums(words, amounts, window).round(6).round().astype(np.int64)
+        others = np.maximum(inside - 1, 0)[word]
+        chance = np.minimum(rates * window / factorial_roots[others], 1) ** others
+        rest = np.maximum(lengths - window, 0) * np.where(chance < BURST_CHANCE, 0, chance)
+        stretches = np.minimum(stretches, window + rest)
+    return stretches
+
+
 def _by_sentence(sentences: np.ndarray, weights: np.ndarray, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each sentence's weight, and the share of its hazard that counts: the surprise of its hits, averaged by weight."""
     sums = np.maximum(np.bincount(sentences, weights), 1e-6)
@@ -153,7 +229,7 @@ def _uses(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 class _Hits(NamedTuple):
-    """Hit ``i`` is cue ``cues[i]`` in sentence ``sentences[i]``, in reading order.
+    """Hit ``i`` is cue ``cues[i]`` in sentence ``sentences[i]``, at word ``places[i]`` of its text, in reading order.
 
     Only sentences with a hit are numbered. ``texts`` and ``spans`` tell their text and code point range.
     ``lengths`` counts the words of each text.
@@ -161,6 +237,7 @@ class _Hits(NamedTuple):
 
     cues: np.ndarray
     sentences: np.ndarray
+    places: np.ndarray
     texts: np.ndarray
     spans: np.ndarray
     lengths: np.ndarray
@@ -185,7 +262,9 @@ class _Hits(NamedTuple):
         owner = np.searchsorted(words.text_starts, starts, side="right") - 1
         marks = np.stack([words.text_starts[owner], starts, ends])
         marks -= np.searchsorted(np.flatnonzero((data & 0xC0) == 0x80), marks)
-        return cls(numbers, sentences, owner, marks[1:] - marks[0], words.counts())
+        lengths = words.counts()
+        places = places - first_of_each(lengths)[owner[sentences]]
+        return cls(numbers, sentences, places, owner, marks[1:] - marks[0], lengths)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
@@ -235,16 +314,30 @@ def _fit(bags: pa.Table, cues: np.ndarray, clean_weight: float, sparsity: float,
     explain the most win, and words that merely stand near an offence fall back to 0.
     """
     is_toxic, lengths, size = bags["toxic"].to_numpy(), bags["length"].to_numpy(), len(cues)
-    cue, local = (bags[name].combine_chunks().flatten().to_numpy() for name in ("cues", "sentences"))
+    cue, local, places = (bags[name].combine_chunks().flatten().to_numpy() for name in ("cues", "sentences", "places"))
     bag_of_hit = owners(bags["cues"].combine_chunks().value_lengths().to_numpy())
     _, first, sentence = np.unique(bag_of_hit << 32 | local, return_index=True, return_inverse=True)
     bag = bag_of_hit[first]
-    clean_rates = np.bincount(cue[~is_toxic[bag_of_hit]], minlength=size) / max(lengths[~is_toxic].sum(), 1)
-    surprise = _surprise(clean_rates[cue], lengths[bag_of_hit])
+    places, in_clean = _kept_apart(places, bag_of_hit), ~is_toxic[bag_of_hit]
+    clean_words = max(int(lengths[~is_toxic].sum()), 1)
+    clean_rates = np.bincount(cue[in_clean], minlength=size) / clean_words
+
+    def model_of(weights: np.ndarray, leak: float) -> ToxicityModel:
+        used = weights > 0
+        live = in_clean & used[cue]
+        words, ones, word = _by_word(places[live])
+        together = np.bincount(cue[live], _window_sums(words, ones, PHRASE_WINDOW)[word], size)
+        parts = np.maximum(np.bincount(cue[live], minlength=size), 1) / np.maximum(together, 1)
+        phrase_rate = _by_word(places[live], parts[cue[live]])[1].sum() / clean_words
+        return ToxicityModel(cues[used], weights[used], clean_rates[used], float(leak), parts[used], float(phrase_rate))
 
     weights, leak = np.full(size, TIPPING_WEIGHT / 2), 0.05
     momentum, scale = np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
+        if (step - 1) % RECOUNT_STEPS == 0:
+            surprise, live = _surprise(clean_rates[cue], lengths[bag_of_hit]), (weights > 0)[cue]
+            hits = np.cumsum(weights > 0)[cue[live]] - 1, sentence[live], places[live], lengths[bag_of_hit[live]]
+            surprise[live] = _hit_surprise(model_of(weights, leak), *hits)
         sums, shares = _by_sentence(sentence, weights[cue], surprise)
         hazards = _hazard(sums)
         hazard = np.minimum(leak + np.bincount(bag, shares * hazards, len(is_toxic)), 50)
@@ -256,5 +349,4 @@ def _fit(bags: pa.Table, cues: np.ndarray, clean_weight: float, sparsity: float,
         momentum, scale = 0.8 * momentum + 0.2 * gradient, 0.9 * scale + 0.1 * gradient**2
         weights = np.maximum(weights + 0.2 * (1 - step / steps) * momentum / (np.sqrt(scale) + 1e-9), 0)
         leak = max(leak * pull[is_toxic].sum() / -pull[~is_toxic].sum(), 1e-4)
-    used = weights > 0
-    return ToxicityModel(cues[used], weights[used], clean_rates[used], float(leak))
+    return model_of(weights, leak)

@@ -79,10 +79,38 @@ def test_a_word_that_clean_texts_use_too_offends_by_its_density(spark):
     texts = [*toxic, *[text(20, int(number % 10 == 0)) for number in range(400)]]
     labels = frame(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))], LABELS)
     model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
-    unseen = [text(20, 1), text(10_000, 50), text(20, 4), text(10_000, 2000), text(10_000, 50, "Grumblewort!")]
+    scattered = "".join(text(200, 1) for _ in range(50))
+    unseen = [text(20, 1), scattered, text(20, 4), text(10_000, 2000), scattered + "Grumblewort!", text(10_000, 50)]
     assert [row["doc_id"] for row in rows(drop_toxic(frame(spark, list(enumerate(unseen))), model))] == [0, 1]
 
 
+def test_a_short_toxic_passage_counts_inside_a_clean_text_of_any_length(spark):
+    rng = random.Random(5)
+    # Made-up jibes that are harmless now and then, and abuse when they pile up.
+    jibes = ["Wombat. ", "Numbat. ", "Quokka. ", "Dunnart. "]
+    texts = [document(rng, False, 20) + jibes[number % 4] * 4 for number in range(60)]
+    texts += [document(rng, False, 40) + jibes[number // 10 % 4] * (number % 10 == 0) for number in range(400)]
+    labels = frame(spark, [(doc_id, int(doc_id < 60)) for doc_id in range(len(texts))], LABELS)
+    model = train_toxicity(frame(spark, list(enumerate(texts))), labels)
+
+    def judged(*texts: str) -> list[dict]:
+        return rows(score_toxicity(frame(spark, list(enumerate(texts))).coalesce(1), model).drop("text"))
+
+    filler = "".join(document(rng, False, 500) + jibe + document(rng, False, 500) for jibe in jibes)
+    for passage in ("".join(jibes), jibes[0] * 4):
+        alone, *inside = judged(*[filler * times + passage + filler * times for times in (0, 2, 20)])
+        for row, offset in zip(inside, (2 * len(filler), 20 * len(filler))):
+            assert row["score"] >= 0.5 and len(row["sentences"]) == 4
+            assert [s["start"] - offset for s in row["sentences"]] == [s["start"] for s in alone["sentences"]]
+        assert [s["score"] for s in inside[0]["sentences"]] == [s["score"] for s in inside[1]["sentences"]]
+
+    assert judged(filler * 2 + "Wombat numbat quokka dunnart! " + filler * 2)[0]["score"] >= 0.5
+
+    # Scattered jibes stay harmless, also where those of neighbouring rows would form a burst.
+    before, _, after = judged(filler * 20 + jibes[0], jibes[0] * 4, jibes[0] + filler * 2)
+    assert [(row["score"] < 0.5, row["sentences"]) for row in (before, after)] == [(True, [])] * 2
+
+
 @pytest.mark.parametrize("labels, expected", [([(1, 1)], 0.0), ([(1, 1), (2, 0), (3, 0), (4, 0)], 0.25)])
 def test_too_few_labels_give_a_model_without_cues(spark, labels, expected):
     docs = frame(spark, [(1, "one"), (2, "two"), (3, "three"), (4, None)])
