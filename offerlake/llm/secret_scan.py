@@ -26,10 +26,11 @@ class CharacterClass(NamedTuple):
     bits: float
 
 
-# Hexadecimal, upper-case with digits, and Base64 in both variants. Random windows average 3.4, 3.9 and 4.2 bits.
+# Hexadecimal, either case with digits, and Base64 in both variants. Random windows average 3.4, 3.9 and 4.2 bits.
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, 24, 3.0),
     CharacterClass(string.ascii_uppercase + string.digits, 24, 3.6),
+    CharacterClass(string.ascii_lowercase + string.digits, 24, 3.6),
     CharacterClass(string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
 

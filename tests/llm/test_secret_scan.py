@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -50,7 +51,7 @@ def test_pattern_spans_are_those_of_a_plain_search(spark, texts):
         assert spans == sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-@pytest.mark.parametrize("kind", CHARACTER_CLASSES, ids=["hex", "upper", "base64"])
+@pytest.mark.parametrize("kind", CHARACTER_CLASSES, ids=["hex", "upper", "lower", "base64"])
 def test_incremental_entropy_equals_that_of_counting_each_window(spark, kind):
     def entropy(window: str) -> float:
         return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
@@ -78,6 +79,24 @@ def test_random_strings_are_found_even_when_diluted_and_harmless_ones_are_allowe
     assert spans_in(spark, texts[5:], allow_list=()) == everything[5:-1] + [[]]
 
 
+@pytest.mark.parametrize(
+    "letters, recalls",
+    [
+        ("ABCDEF", (0.95, 0.99, 0.99)),
+        (string.ascii_uppercase, (0.95, 0.99, 0.99)),
+        (string.ascii_lowercase, (0.95, 0.99, 0.99)),
+        (string.ascii_letters + "+/", (0.9, 0.98, 0.99)),
+    ],
+    ids=["hex", "upper", "lower", "base64"],
+)
+def test_random_keys_of_each_alphabet_are_redacted(spark, letters, recalls):
+    rng = random.Random(2)
+    for length, recall in zip((24, 32, 40), recalls):
+        keys = ["".join(rng.choices(letters + string.digits, k=length)) for _ in range(1000)]
+        cleaned = [row["text"] for row in rows(redact_secrets(frame(spark, list(enumerate(keys))).repartition(4)))]
+        assert cleaned.count("[REDACTED]") >= recall * len(keys)
+
+
 def test_redaction_replaces_exactly_what_the_spans_cover(spark, texts):
     docs = with_clashes(frame(spark, list(enumerate(texts))), "secrets").repartition(4)
     found = keyed(redact_secrets(docs, "§"), "doc_id", "text", "secrets")
