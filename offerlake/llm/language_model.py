@@ -1,9 +1,10 @@
 """Training a hashed maximum-entropy language model on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z as a-z, and one end per text. Every training
-token is counted exactly, in a table. The most frequent words are symbols of the model in ``maxent``.
-All others share the symbol 'rare' and divide its probability by their add-one counts, which a join
-supplies. Only the frequent words and the weights are broadcast, and both have a fixed greatest size.
+token is counted exactly, in a table, and every word is a context of its own. As targets, the most frequent
+words are symbols of the model in ``maxent``. All others are dealt by a hash into buckets, which are symbols
+too, and divide their bucket's probability by their add-one counts, which a join supplies. Only the frequent
+words, the buckets' sizes and the weights are broadcast, and all have a fixed greatest size.
 """
 
 import math
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from offerlake.llm import maxent
 from offerlake.llm.batches import first_of_each, list_array, per_text, run_sums, text_slices
-from offerlake.llm.words import count_words
+from offerlake.llm.words import count_words, string_hashes
 from offerlake.runtime import as_table
 
 SLICE_BYTES = 4 << 20
 LONGEST_SYMBOL = 64
+BUCKETS = 1 << 17
 # The weight table grows with the corpus between these bounds; at the upper one it takes 48 MiB.
 TOKENS_PER_ROW = 2048
 FEWEST_ROWS, MOST_ROWS = 1 << 14, 1 << 18
@@ -36,12 +38,16 @@ LARGEST_WEIGHT = 8
 
 
 class LanguageModel(NamedTuple):
-    """``vocabulary`` holds ``(word, count)`` for all ``distinct`` training tokens; the end is the empty word."""
+    """``vocabulary`` holds ``(word, count)`` for all ``distinct`` training tokens; the end is the empty word.
+
+    ``buckets`` holds ``(bucket, mass)`` in order: the sum of the add-one counts of the rare words in each that has any.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct: int
     frequent: pa.RecordBatch
+    buckets: pa.RecordBatch
     tree: maxent.ClassTree
     weights: np.ndarray
 
@@ -60,20 +66,22 @@ def train_language_model(
     vocabulary = as_table(count_words(texts, lambda batch: _tokens(batch).flatten()))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     frequent = _most_frequent(vocabulary, tokens, symbols)
-    masses = frequent["count"].to_numpy() + 1
-    tree = maxent.ClassTree.of(np.append(masses, tokens + distinct + 1 - masses.sum()))
+    buckets = _rare_buckets(vocabulary, frequent)
+    tree = maxent.ClassTree.of(_masses(frequent, buckets))
 
-    weights = maxent.zero_weights(min(max(tokens // TOKENS_PER_ROW, FEWEST_ROWS), MOST_ROWS))
+    # The features of rare words need rows too, or they would crowd those of the frequent ones.
+    rows = max(tokens // TOKENS_PER_ROW, FEWEST_ROWS)
+    weights = maxent.zero_weights(min(rows + rows * len(buckets) // BUCKETS, MOST_ROWS))
     evidence = np.full_like(weights, prior)
     tasks = max(context.defaultParallelism, math.ceil(tokens / steps / TOKENS_PER_TASK))
     for step in range(steps * epochs):
         part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps).coalesce(tasks)
-        shared = context.broadcast((frequent, tuple(tree), weights))
+        shared = context.broadcast((frequent, buckets, tuple(tree), weights))
         observed, expected = _feature_counts(part, tasks, shared).reshape(2, *weights.shape)
         shared.destroy()
         evidence += (observed + expected) / 2
         weights = np.clip(weights + rate * (observed - expected) / evidence, -LARGEST_WEIGHT, LARGEST_WEIGHT)
-    return LanguageModel(vocabulary, tokens, distinct, frequent, tree, weights)
+    return LanguageModel(vocabulary, tokens, distinct, frequent, buckets, tree, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -81,31 +89,40 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the add-one
     unigram model. ``n_known`` counts the tokens seen in training. A text without words is just its end.
+    An unseen word keeps its add-one probability in any context, and the known words share the rest.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, tuple(model.tree), model.weights))
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.buckets, tuple(model.tree), model.weights))
     total_mass = model.tokens + model.distinct + 1
 
     def score(texts: pa.Array) -> list:
-        """Scores as if every rare word were unseen, and the rare words."""
-        frequent, tree, weights = shared.value
-        words, symbols, sizes = _symbols(texts, frequent)
-        is_rare, masses = symbols == len(frequent), frequent["count"].to_numpy() + 1
+        """Scores as if every rare word were unseen, and the rare words with what their context adds if they aren't."""
+        frequent, buckets, tree, weights = shared.value
+        rare_words, symbols, sizes, words = _symbols(texts, frequent, buckets)
+        is_rare, masses = symbols >= len(frequent), _masses(frequent, buckets)
         rare, starts = run_sums(is_rare, sizes), first_of_each(sizes)
-        base = np.add.reduceat(np.log10(np.append(masses, 1) / total_mass)[symbols], starts)
-        scores = np.add.reduceat(maxent.log10_probabilities(maxent.ClassTree(*tree), weights, symbols, sizes), starts)
-        scores -= rare * math.log10(total_mass - masses.sum())
-        return [sizes, sizes - rare, base, scores, list_array(rare, words.filter(is_rare))]
-
-    fields = "n_tokens long, n_known long, base_score double, score double, rare array<string>"
+        # Without buckets, rare words are unseen and have no symbol. Any will do, as their lifts are never used.
+        symbols = np.minimum(symbols, len(masses) - 1)
+        log_masses = np.log10(masses)[symbols]
+        lifts = maxent.log10_probabilities(maxent.ClassTree(*tree), weights, symbols, sizes, words)
+        lifts -= log_masses - math.log10(masses.sum())
+        base = np.add.reduceat(np.where(is_rare, 0, log_masses) - math.log10(total_mass), starts)
+        scores = base + np.add.reduceat(np.where(is_rare, 0, lifts), starts)
+        listed = pa.StructArray.from_arrays([rare_words, lifts[is_rare].astype(np.float32)], ["word", "lift"])
+        return [sizes, sizes - rare, base, scores, list_array(rare, listed)]
+
+    fields = "n_tokens long, n_known long, base_score double, score double, rare array<struct<word:string,lift:float>>"
     scored = docs.select("doc_id", per_text(score, fields, SLICE_BYTES).alias("scores"))
     scored = as_table(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"))
-    seen = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-    gains = seen.groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("gain"))
+    seen = scored.select("row", F.inline("rare")).join(model.vocabulary, "word")
+    gains = seen.groupBy("row").agg(
+        F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("gain"), F.sum("lift").alias("lift")
+    )
     return scored.join(gains, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("seen")).alias("n_known"),
-        *[(F.col(name) + F.zeroifnull("gain")).alias(name) for name in ("base_score", "score")],
+        (F.col("base_score") + F.zeroifnull("gain")).alias("base_score"),
+        (F.col("score") + F.zeroifnull("gain") + F.zeroifnull("lift")).alias("score"),
     )
 
 
@@ -115,12 +132,47 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
-def _symbols(texts: pa.Array, frequent: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The tokens of all texts, their symbols, and the number of tokens of each text."""
+def _symbols(
+    texts: pa.Array, frequent: pa.RecordBatch, buckets: pa.RecordBatch
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The rare tokens, the symbols of all tokens, how many each text has, and a number for each token's word."""
     tokens = _tokens(texts)
-    words = tokens.flatten()
-    symbols = pc.index_in(words, value_set=frequent["word"]).fill_null(len(frequent))
-    return words, symbols.to_numpy().astype(np.int64), tokens.value_lengths().to_numpy().astype(np.int64)
+    flat = tokens.flatten()
+    symbols = pc.index_in(flat, value_set=frequent["word"]).fill_null(len(frequent)).to_numpy().astype(np.int64)
+    is_rare, words = symbols == len(frequent), symbols.copy()
+    rare = flat.filter(is_rare)
+    hashes = string_hashes(rare).view(np.int64)
+    words[is_rare] = hashes
+    # Only an unseen word can fall into an empty bucket. It takes a neighbour's symbol.
+    symbols[is_rare] += np.searchsorted(buckets["bucket"].to_numpy()[:-1], hashes % BUCKETS)
+    return rare, symbols, tokens.value_lengths().to_numpy().astype(np.int64), words
+
+
+def _masses(frequent: pa.RecordBatch, buckets: pa.RecordBatch) -> np.ndarray:
+    """The add-one count of each symbol. A blank model has one symbol too."""
+    masses = np.append(frequent["count"].to_numpy() + 1, buckets["mass"].to_numpy())
+    return masses if len(masses) else np.ones(1, np.int64)
+
+
+def _bucket_masses(words: pa.RecordBatch) -> np.ndarray:
+    numbers = string_hashes(words["word"]).view(np.int64) % BUCKETS
+    return np.bincount(numbers, words["count"].to_numpy() + 1, BUCKETS).astype(np.int64)
+
+
+def _filled(masses: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"bucket": np.flatnonzero(masses), "mass": masses[masses > 0]})
+
+
+def _rare_buckets(vocabulary: DataFrame, frequent: pa.RecordBatch) -> pa.RecordBatch:
+    """``(bucket, mass)`` of the words that aren't ``frequent``: that of all words, less that of the frequent ones."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _filled(sum(map(_bucket_masses, batches), np.zeros(BUCKETS, np.int64)))
+
+    sums = vocabulary.mapInArrow(add, "bucket long, mass long").groupBy("bucket").agg(F.sum("mass").alias("mass"))
+    masses, table = -_bucket_masses(frequent), sums.toArrow()
+    masses[table["bucket"].to_numpy()] += table["mass"].to_numpy()
+    return _filled(masses)
 
 
 def _most_frequent(vocabulary: DataFrame, tokens: int, limit: int) -> pa.RecordBatch:
@@ -135,11 +187,11 @@ def _feature_counts(texts: DataFrame, tasks: int, shared: Broadcast) -> np.ndarr
     schema = "shard int, task int, values binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, tree, weights = shared.value
+        frequent, buckets, tree, weights = shared.value
         counts = np.zeros((2, *weights.shape), np.float32)
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):
-                maxent.add_counts(counts, maxent.ClassTree(*tree), weights, *_symbols(part, frequent)[1:])
+                maxent.add_counts(counts, maxent.ClassTree(*tree), weights, *_symbols(part, frequent, buckets)[1:])
         for shard in range(0, counts.size, SHARD_VALUES):
             if (values := counts.ravel()[shard : shard + SHARD_VALUES]).any():
                 yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "values": [values.tobytes()]})
@@ -152,7 +204,7 @@ def _feature_counts(texts: DataFrame, tasks: int, shared: Broadcast) -> np.ndarr
     while tasks > 1:
         tasks = math.ceil(tasks / FAN_IN)
         sums = sums.withColumn("task", F.col("task") % tasks).groupBy("shard", "task").applyInArrow(add, schema)
-    total, shards = np.zeros(2 * shared.value[2].size, np.float32), sums.toArrow()
+    total, shards = np.zeros(2 * shared.value[-1].size, np.float32), sums.toArrow()
     for shard, values in zip(shards["shard"].to_pylist(), shards["values"]):
         total[shard : shard + SHARD_VALUES] = np.frombuffer(values.as_buffer(), np.float32)
     return total

@@ -58,15 +58,27 @@ def zero_weights(rows_per_template: int) -> np.ndarray:
     return np.zeros((len(TEMPLATES), rows_per_template, WIDTH), np.float32)
 
 
-def log10_probabilities(tree: ClassTree, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The log probability of each of the ``symbols``, which are texts of these ``sizes`` laid end to end."""
+def log10_probabilities(
+    tree: ClassTree, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, words: np.ndarray | None = None
+) -> np.ndarray:
+    """The log probability of each of the ``symbols``, which are texts of these ``sizes`` laid end to end.
+
+    Where words share a symbol, the numbers ``words`` tell them apart as context.
+    """
     result = np.zeros(len(symbols))
-    for places, _, choices, probabilities in _factors(tree, weights, symbols, sizes):
+    for places, _, choices, probabilities in _factors(tree, weights, symbols, sizes, words):
         result[places] += np.log10(probabilities.ravel()[np.arange(len(places)) * WIDTH + choices])
     return result
 
 
-def add_counts(counts: np.ndarray, tree: ClassTree, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray):
+def add_counts(
+    counts: np.ndarray,
+    tree: ClassTree,
+    weights: np.ndarray,
+    symbols: np.ndarray,
+    sizes: np.ndarray,
+    words: np.ndarray | None = None,
+):
     """Add how often each weight's feature and choice were observed to ``counts[0]``, and expected to ``counts[1]``.
 
     Their difference is the gradient of the log likelihood.
@@ -74,27 +86,29 @@ def add_counts(counts: np.ndarray, tree: ClassTree, weights: np.ndarray, symbols
     observed = counts[0].reshape(len(TEMPLATES), -1)
     # Seen as complex numbers, two floats are scattered at the price of one.
     expected, columns = counts[1].reshape(len(TEMPLATES), -1).view(np.complex64), np.arange(WIDTH // 2)
-    for _, rows, choices, probabilities in _factors(tree, weights, symbols, sizes):
+    for _, rows, choices, probabilities in _factors(tree, weights, symbols, sizes, words):
         pairs = probabilities.view(np.complex64).ravel()
         for template, row in enumerate(rows):
             np.add.at(observed[template], row * WIDTH + choices, np.float32(1))
             np.add.at(expected[template], np.add.outer(row * (WIDTH // 2), columns).ravel(), pairs)
 
 
-def _contexts(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each template, the hash of the symbols that it sees before each token of the same text."""
+def _contexts(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each template, the hash of the words that it sees before each token of the same text."""
     positions = ranges(0, sizes)
-    contexts = np.zeros((len(TEMPLATES), len(symbols)), np.uint64)
+    contexts = np.zeros((len(TEMPLATES), len(words)), np.uint64)
     for context, distances in zip(contexts, TEMPLATES):
         for distance in distances:
             context *= GOLDEN
-            context += np.where(positions >= distance, np.roll(symbols, distance) + 2, 1).astype(np.uint64)
+            context += np.where(positions >= distance, np.roll(words, distance) + 2, 1).astype(np.uint64)
     return scramble(contexts)
 
 
-def _factors(tree: ClassTree, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+def _factors(
+    tree: ClassTree, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, words: np.ndarray | None
+) -> Iterator[tuple]:
     """Batches of softmax factors: their tokens, weight rows, true choices and the probabilities of all choices."""
-    contexts, ones = _contexts(symbols, sizes), np.ones(WIDTH, np.float32)
+    contexts, ones = _contexts(symbols if words is None else words, sizes), np.ones(WIDTH, np.float32)
     salts = scramble(np.arange(1, len(tree.log_shares) + 1, dtype=np.uint64) * GOLDEN) | 1
     for start in range(0, len(symbols), BATCH_TOKENS):
         batch = slice(start, start + BATCH_TOKENS)

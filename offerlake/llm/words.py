@@ -73,6 +73,12 @@ class Words(NamedTuple):
         return from_each_byte[starts] & _LOW_BYTES.take(ends - starts, mode="clip")
 
 
+def string_hashes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string, the empty one included."""
+    offsets, data = offsets_and_bytes(values)
+    return Words(np.pad(data, (0, 8)), offsets, offsets[:-1], offsets[1:]).hashes()
+
+
 def count_words(docs: DataFrame, split: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``(word, count)`` over the words that ``split`` finds in the column ``text``. Tasks count before they shuffle."""
     limit_batches(docs.sparkSession)

@@ -53,6 +53,23 @@ def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model)
     assert found[1][1] < found[0][0] < found[0][0] / 2 < found[0][1] < 0
 
 
+@pytest.mark.parametrize("pairs", [("ant left", "bee right"), ("left ant", "right bee"), ("ant cat", "bee dog")])
+def test_rare_words_are_told_apart_as_context_and_as_target(spark, pairs):
+    texts = [*pairs * 50, *["left", "right"] * 60]
+    model = train_language_model(frame(spark, list(enumerate(texts))), symbols=3, steps=1)
+    assert set(model.frequent["word"].to_pylist()) == {"", "left", "right"}
+    (a, b), (c, d) = (pair.split() for pair in pairs)
+    docs = frame(spark, list(enumerate([*pairs, f"{a} {d}", f"{c} {b}"])))
+    found = keyed(score_texts(docs, model), "doc_id", "score")
+    assert min(found[0], found[1]) > max(found[2], found[3]) + 0.5
+
+
+def test_without_weights_frequent_rare_and_unseen_words_get_their_base_scores(spark, training, model):
+    docs = frame(spark, list(enumerate([*training[295:], "never seen RARE rare"])))
+    found = rows(score_texts(docs, model._replace(weights=np.zeros_like(model.weights))))
+    assert [row["score"] for row in found] == pytest.approx([row["base_score"] for row in found], rel=1e-5)
+
+
 def test_every_row_is_scored_on_its_own_whatever_its_id(spark, model):
     docs = frame(spark, [(1, "rare once"), (1, "rare once"), (None, "rare once"), (1, "other")]).coalesce(1)
     found = sorted(rows(score_texts(docs, model)), key=lambda row: row["n_tokens"])
