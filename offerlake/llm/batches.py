@@ -1,7 +1,7 @@
 """Working on Arrow batches of texts in slices of bounded size."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +35,15 @@ def row_weights(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
 
 
+def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive non-empty slices whose ``weights``, but for the last of each, add up to less than ``limit``."""
+    starts = np.flatnonzero(np.diff(first_of_each(weights) // limit, prepend=-1))
+    return starmap(slice, pairwise([*starts.tolist(), len(weights)]))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive non-empty slices of about ``limit`` bytes, with nulls as empty texts. No text is cut."""
-    weights = row_weights(texts)
-    starts = np.flatnonzero(np.diff(first_of_each(weights) // limit, prepend=-1))
-    for start, stop in pairwise([*starts.tolist(), len(texts)]):
-        yield texts[start:stop].fill_null("")
+    return (texts[run].fill_null("") for run in bounded_runs(row_weights(texts), limit))
 
 
 def offsets_and_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +105,11 @@ def per_text(compute: Callable[[pa.Array], list], fields: str, slice_bytes: int
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, replacing those of the same name."""
-    both = rows.select(F.struct("*").alias("row"), struct.alias("added"))
+    return flattened(rows.select(F.struct("*").alias("row"), struct.alias("added")))
+
+
+def flattened(both: DataFrame) -> DataFrame:
+    """The fields of the structs ``row`` and ``added`` as columns, the latter's replacing those of the same name."""
     added = {name.lower() for name in both.schema["added"].dataType.names}
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
+    kept = [F.col("row")[name].alias(name) for name in both.schema["row"].dataType.names if name.lower() not in added]
     return both.select(*kept, "added.*")

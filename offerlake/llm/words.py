@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import limit_batches, offsets_and_bytes, ranges, text_slices
+from offerlake.llm.batches import binary_array, bounds, limit_batches, offsets_and_bytes, ranges, text_slices
 
 COUNTING_BYTES = 8 << 20
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -53,6 +53,15 @@ class Words(NamedTuple):
         """The number of words of each text."""
         return np.diff(np.searchsorted(self.starts, self.text_starts))
 
+    def pick(self, numbers: np.ndarray) -> "Words":
+        """Only the words of these ``numbers``, in that order."""
+        return self._replace(starts=self.starts[numbers], ends=self.ends[numbers])
+
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        lengths = self.ends - self.starts
+        return binary_array(bounds(lengths), self.data[ranges(self.starts, lengths)])
+
     def leading_bytes(self) -> np.ndarray:
         """The first eight bytes of each word as a little-endian number."""
         return self._read(self.starts, self.ends)
