@@ -1,17 +1,21 @@
 """The corpus jobs. Each applies one operator, with its production settings, to whole tables of a data folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``embeddings``
-(vec_id, embedding, label) and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
+(vec_id, embedding, label), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``conversations``
+(conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm import url_filter
+from offerlake.llm.decontamination import find_contamination, hit_words
+from offerlake.llm.filter_audit import FAULTS, audit_filters, document_faults
 from offerlake.llm.language_model import score_texts, train_language_model
 from offerlake.llm.mixing import mix_sources
 from offerlake.llm.neighbours import nearest_neighbours
 from offerlake.llm.packing import pack_documents
+from offerlake.llm.prefix_trie import prefix_trie, with_ending_digests
 from offerlake.llm.secret_scan import PATTERN_KINDS, find_secrets
 from offerlake.llm.text_dedup import near_duplicate_classes
 from offerlake.llm.token_counts import count_tokens
@@ -19,6 +23,7 @@ from offerlake.llm.tokenizing import tokenizer_path
 from offerlake.llm.toxicity import score_toxicity, train_toxicity
 from offerlake.llm.url_filter import UrlRule
 from offerlake.llm.vector_dedup import near_duplicate_vectors
+from offerlake.operators.keyed import Lookup
 from offerlake.runtime import checkpoint
 from offerlake.sources.catalog import spread_small, table_path
 
@@ -139,3 +144,35 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words inside runs of ten that a benchmark item has too, and a digest of those items' ids."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"), window=10)
+    return found.withColumn("n_hit", hit_words()).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations: who shares it, what follows, and the text that sharing saves."""
+    trie = prefix_trie(read_corpus_table(spark, data_dir, "conversations"))
+    return with_ending_digests(trie).drop("n_ends", "n_chars")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what the five quality filters A to E remove in each of their orders, good and toxic text apart.
+
+    A document is good or toxic if any of its labels says so.
+    """
+    faults = document_faults(read_documents(spark, data_dir), keep=["lang"])
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks).filter("quality OR toxic")
+    labelled = Lookup(labels, ["doc_id"]).attach(faults, ["lot"])
+    return audit_filters(labelled, dict(zip("ABCDE", FAULTS)), "lang", {"good_lost": "quality", "toxic_lost": "toxic"})

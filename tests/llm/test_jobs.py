@@ -22,6 +22,9 @@ STATEMENTS = {
     jobs.embedding_neighbours: jobs_sql.NEAREST_VECTORS,
     jobs.duplicate_documents: jobs_sql.DOCUMENT_CLASSES,
     jobs.duplicate_embeddings: jobs_sql.VECTOR_CLASSES,
+    jobs.benchmark_contamination: jobs_sql.BENCHMARK_HITS,
+    jobs.conversation_prefixes: jobs_sql.CONVERSATION_PREFIXES,
+    jobs.filter_interactions: jobs_sql.FILTER_STEPS,
 }
 
 
@@ -33,7 +36,7 @@ def texts(sample) -> dict[int, str | None]:
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_of_its_statement(spark, sample, job):
     with duckdb.connect() as duck:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark", "conversations", "labels"):
             duck.read_parquet(table_path(sample, name)).create_view(name)
         expected = duck.sql(STATEMENTS[job])
         assert_same_rows(job(spark, sample), [dict(zip(expected.columns, row)) for row in expected.fetchall()])
