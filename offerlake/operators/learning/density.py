@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from offerlake.operators.components import local_components
 from offerlake.operators.keyed import Lookup
-from offerlake.operators.learning import hierarchy
+from offerlake.operators.learning import dendrogram, hierarchy
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
 from offerlake.operators.search.arrays import CHUNK_ROWS, chunks, matrix, squared_distances
 from offerlake.operators.search.cell_tree import Splitter
@@ -45,14 +45,13 @@ def density_clusters(offers: DataFrame, rules: ClusteringRules = ClusteringRules
 
 
 def _with_core_distance(routed: DataFrame, rules: ClusteringRules) -> DataFrame:
-    """``(node, core, state)``. The core distance is that of the last neighbour needed for ``min_samples`` others."""
+    """``(node, size, core)``. The core distance is that of the last neighbour needed for ``min_samples`` others."""
     probes = routed.selectExpr("point AS node", "weight AS size", "embedding", "cells")
     ranking = Ranking({"closeness": EUCLIDEAN.signal}, ("node", "size"), ("point", "weight"), rules.min_samples + 1)
     nearer = F.sum("weight").over(Window.partitionBy("node").orderBy("rank")) - F.col("weight")
     needed = ranking.within_cells(probes, routed.drop("cells")).withColumn("nearer", nearer)
     needed = needed.filter(F.col("nearer") <= rules.min_samples)
-    cores = needed.groupBy("node", "size").agg(F.sqrt(F.abs(F.min("score"))).alias("core"))
-    return cores.select("node", "core", hierarchy.first_state(F.col("size"), F.col("core")).alias("state"))
+    return needed.groupBy("node", "size").agg(F.sqrt(F.abs(F.min("score"))).alias("core"))
 
 
 def _spanning_edges(points: DataFrame, index: CellIndex) -> DataFrame:
@@ -70,7 +69,7 @@ def _spanning_edges(points: DataFrame, index: CellIndex) -> DataFrame:
             "part": F.pmod(F.xxhash64("a"), F.lit(edges_per_home // TASK_EDGES.get(points.sparkSession) + 1)),
         }
     )
-    return edges.groupBy("home", "part").applyInArrow(hierarchy.spanning_forest, edges.schema)
+    return edges.groupBy("home", "part").applyInArrow(dendrogram.spanning_forest, edges.schema)
 
 
 def _onward_cells(index: CellIndex) -> DataFrame:

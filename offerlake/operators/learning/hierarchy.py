@@ -1,194 +1,92 @@
 """Selecting clusters from the hierarchy in which ever longer edges join points into groups.
 
-The edges are swept from short to long in waves. A wave consists of the connected parts that the shorter
-edges form, each in a task of its own. A part with more edges than a task may hold is split at its median
-edge, and the longer half waits. Every part leaves its wave as a single node with all that selection needs:
+A cluster ends where two groups of at least the minimum size meet, and every other merge continues one. Its
+stability is the sum, over its groups, of their size times the range of densities in which they exist. Each slab
+of the :mod:`~offerlake.operators.learning.dendrogram` yields pieces of clusters. Pieces that share a group are
+one cluster, and :mod:`~offerlake.operators.learning.selection` chooses among those.
 
-* ``size``: its number of offers;
-* ``mass``: the sum, over its offers, of the density at which each leaves the cluster now open;
-* ``below``: the best total stability of the clusters nested in that one, or -1 if there are none.
-
-The sweep is exact, so the clusters don't depend on where the parts are split.
+All steps are exact, so the clusters don't depend on where the slabs are cut.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from offerlake.operators.components import at_both_ends, connected_components, relabel
-from offerlake.operators.keyed import Lookup, keep_first, numbered
+from offerlake.operators.components import at_both_ends, connected_components, local_components
+from offerlake.operators.keyed import Lookup, union_all
+from offerlake.operators.learning import dendrogram
+from offerlake.operators.learning.selection import most_stable
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import TASK_EDGES, Measured, as_table, in_parallel, measure
+from offerlake.runtime import checkpoint
 
-# The longest edges are what holds all groups together, so the first wave goes without them.
-FIRST_WAVE_SHARE = 0.75
 # Density is one over distance. Equal vectors get this finite distance so that sums stay comparable.
 SHORTEST = 1e-30
-NOTHING_BELOW = -1.0
-# A total order, so that the result doesn't depend on how edges are split among tasks.
-EDGE_ORDER = ("reach", "distance", "lot")
-
-STATE = pa.struct({"size": pa.int64(), "mass": pa.float64(), "below": pa.float64()})
-# Per node of a wave: the part it ends in, that part's state, and the cluster selected for it on the way.
-SWEPT = pa.schema({"node": pa.binary(), "component": pa.binary(), "state": STATE, "selected": pa.binary()})
-
-
-def first_state(size: Column, core_distance: Column) -> Column:
-    """The state of a point that stands for ``size`` equal offers."""
-    return _state(size, size * _density(core_distance), F.lit(NOTHING_BELOW))
+PIECES = "name binary, piece binary, outer_piece binary, mass double"
 
 
 def select_clusters(members: DataFrame, nodes: Lookup, edges: DataFrame, rules: ClusteringRules) -> DataFrame:
     """Give ``members``, which are ``(id, node)``, the ``group`` of their selected cluster, or null.
 
-    ``edges`` must connect all ``nodes``. The whole set is never a cluster.
+    ``edges`` must connect all ``nodes``, which have a ``size`` and a ``core`` distance. The whole set is never
+    a cluster.
     """
-    graph = measure(_shortest_per_pair(edges.select("a", "b", *EDGE_ORDER)))
-    waiting = graph._replace(frame=numbered(graph.frame, EDGE_ORDER, "place"))
-    eligible = waiting.frame.filter(F.col("place") < FIRST_WAVE_SHARE * waiting.rows)
-    members = members.withColumn("group", F.lit(None).cast("binary"))
-    while waiting.rows:
-        wave = _fitting_parts(eligible)
-        parts = at_both_ends(wave.frame, nodes).groupBy("part")
-        swept = Lookup(parts.applyInArrow(lambda part: _sweep(part, rules), from_arrow_schema(SWEPT)), ["node"])
-        # A cluster selected later contains those selected earlier, and overrules them.
-        members = swept.attach(members, ["id"]).select(
-            "id", F.coalesce("component", "node").alias("node"), F.coalesce("selected", "group").alias("group")
-        )
-        if wave.rows == waiting.rows:
-            break
-        members, nodes, waiting = _advance(members, nodes, waiting.frame, swept)
-        eligible = waiting.frame
-    return members
-
-
-def spanning_forest(edges: pa.Table) -> pa.Table:
-    """Drop every edge that is the longest of a cycle among ``edges``; it can never join two groups."""
-    edges, roots = _in_order(edges), _Roots()
-    return edges.filter([bool(roots.join(a, b)) for a, b in _tuples(edges, "a", "b")])
-
+    ends = {end: dendrogram.group_name(end, f"size_{end}") for end in "ab"}
+    named = at_both_ends(edges, nodes).withColumns(ends).select("a", "b", *dendrogram.EDGE_ORDER)
+    groups = _clustered_groups(dendrogram.independent_slabs(named), nodes.table.frame, rules.min_cluster_size)
+    tree = groups.groupBy("node").agg(F.max("parent").alias("parent"), F.sum("stability").alias("stability"))
+    chosen = Lookup(most_stable(tree, leaves_only=rules.cluster_selection_method != "eom").dropna(), ["node"])
+    points = chosen.attach(groups.dropna(subset="point"), ["point"], "inner").selectExpr("point AS node", "group")
+    return Lookup(points, ["node"]).attach(members, ["id"])
 
-def _state(size: Column, mass: Column, below: Column) -> Column:
-    return F.struct(size.alias("size"), mass.alias("mass"), below.alias("below"))
 
+def _clustered_groups(slabs: dendrogram.Slabs, points: DataFrame, min_size: int) -> DataFrame:
+    """Per group: its cluster as ``node``, its ``stability``, and its ``point`` if it is just one.
 
-def _density(distance: Column) -> Column:
-    return 1 / F.greatest(distance, F.lit(SHORTEST))
-
-
-def _shortest_per_pair(edges: DataFrame) -> DataFrame:
-    pairs = edges.filter("a != b").withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-    return keep_first(pairs, ["a", "b"], EDGE_ORDER)
-
-
-def _advance(members: DataFrame, nodes: Lookup, waiting: DataFrame, swept: Lookup) -> list:
-    """The members, nodes and waiting edges that the next wave starts from, with their lineage cut."""
-    merged = swept.table.frame.filter("node = component").select("node", "state")
-    untouched = nodes.table.frame.join(swept.table.frame, "node", "left_anti").select("node", "state")
-    return in_parallel(
-        members.sparkSession,
-        lambda: as_table(members),
-        lambda: Lookup(merged.union(untouched), ["node"], as_table),
-        lambda: measure(_shortest_per_pair(relabel(waiting, swept)), as_table),
+    The last group of a cluster also names the ``parent`` cluster that it merges into.
+    """
+    pieces = slabs.edges.groupBy("slab").applyInArrow(lambda slab: _pieces(slab, min_size), PIECES)
+    births = points.select(
+        dendrogram.group_name("node", "size").alias("name"),
+        F.col("node").alias("point"),
+        F.when(F.col("size") >= min_size, F.col("size") * (1 / F.greatest("core", F.lit(SHORTEST)))).alias("mass"),
     )
-
-
-def _fitting_parts(edges: DataFrame) -> Measured:
-    """``edges`` with their connected ``part``, less the longer halves of all parts too large for a task."""
-    limit = TASK_EDGES.get(edges.sparkSession)
-    while True:
-        parts = Lookup(connected_components(edges).toDF("a", "part"), ["a"])
-        labelled = measure(parts.attach(edges, ["b"]), as_table)
-        if labelled.rows <= limit:
-            return labelled
-        median = F.percentile_approx("place", 0.5).alias("median")
-        extents = labelled.frame.groupBy("part").agg(F.count("*").alias("edges"), median)
-        oversized = Lookup(extents.filter(F.col("edges") > limit), ["part"])
-        if not oversized.table.rows:
-            return labelled
-        halved = oversized.attach(labelled.frame, ["place"]).filter("median IS NULL OR place <= median")
-        edges = halved.select(*edges.columns)
-
-
-class _Roots:
-    """Union-find over the nodes of one task."""
-
-    def __init__(self) -> None:
-        self._parent: dict[bytes, bytes] = {}
-
-    def find(self, node: bytes) -> bytes:
-        parent = self._parent
-        while (above := parent.get(node)) is not None:
-            parent[node] = parent.get(above, above)
-            node = parent[node]
-        return node
-
-    def join(self, a: bytes, b: bytes) -> tuple[bytes, bytes] | None:
-        """Unite two nodes' groups; return the root that stays and the one that goes, if they differed."""
-        stays, goes = sorted((self.find(a), self.find(b)))
-        if stays == goes:
-            return None
-        self._parent[goes] = stays
-        return stays, goes
-
-
-@dataclass(slots=True)
-class _Group:
-    size: int
-    mass: float
-    below: float
-    parent: "_Group | None" = None
-    selected: bytes | None = None
-
-
-def _in_order(edges: pa.Table) -> pa.Table:
-    return edges.sort_by([(name, "ascending") for name in EDGE_ORDER])
-
-
-def _tuples(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*[table[name].to_numpy().tolist() for name in columns])
-
-
-def _sweep(edges: pa.Table, rules: ClusteringRules) -> pa.Table:
-    edges = _in_order(edges).flatten()
-    leaves = {
-        node: _Group(*state)
-        for end in "ab"
-        for node, *state in _tuples(edges, end, *[f"state_{end}.{name}" for name in STATE.names])
+    facts = {
+        "node": F.min("piece"),
+        "twin": F.max("piece"),
+        "parent": F.max("outer_piece"),
+        "stability": F.greatest(F.sum("mass"), F.lit(0.0)),
+        "point": F.max("point"),
     }
-    current, history, roots = dict(leaves), list(leaves.values()), _Roots()
-    for a, b, reach in _tuples(edges, "a", "b", "reach"):
-        if joined := roots.join(a, b):
-            merged = _merge({root: current.pop(root) for root in joined}, 1 / max(reach, SHORTEST), rules)
-            current[joined[0]] = merged
-            history.append(merged)
-
-    for group in reversed(history):
-        if group.parent and group.parent.selected:
-            group.selected = group.parent.selected
-    components = [roots.find(node) for node in leaves]
-    states = [(group.size, group.mass, group.below) for group in map(current.get, components)]
-    return pa.table([list(leaves), components, states, [leaf.selected for leaf in leaves.values()]], schema=SWEPT)
-
-
-def _merge(sides: dict[bytes, _Group], density: float, rules: ClusteringRules) -> _Group:
-    """Join two groups, given by their roots, at ``density``. If both are clusters they end here and are judged."""
-    size = sum(side.size for side in sides.values())
-    merged = _Group(size, size * density, NOTHING_BELOW)
-    clusters = {root: side for root, side in sides.items() if side.size >= rules.min_cluster_size}
-    for root, cluster in clusters.items():
-        stability = max(cluster.mass - cluster.size * density, 0.0)
-        if len(clusters) == 1:
-            merged.mass += stability
-            merged.below = cluster.below
-            break
-        merged.below = max(merged.below, 0.0) + max(stability, cluster.below)
-        if cluster.below < 0 or (rules.cluster_selection_method == "eom" and stability >= cluster.below):
-            cluster.selected = root + b"%d" % cluster.size
-    for side in sides.values():
-        side.parent = merged
-    return merged
+    groups = union_all([pieces, births]).groupBy("name").agg(*[value.alias(name) for name, value in facts.items()])
+    groups = checkpoint(groups.dropna(subset="node"))
+    if slabs.waves:
+        shared = groups.selectExpr("node AS a", "twin AS b")
+        clusters = Lookup(connected_components(shared).toDF("piece", "cluster"), ["piece"])
+        for column in ("node", "parent"):
+            found = clusters.attach(groups.withColumn("piece", F.col(column)), ["name"])
+            groups = found.withColumn(column, F.coalesce("cluster", column)).drop("piece", "cluster")
+    return groups
+
+
+def _pieces(slab: pa.Table, min_size: int) -> pa.Table:
+    """``PIECES`` for each group that a slab forms or merges away.
+
+    Its ``mass`` is its size times the density at which it is formed, less that at which it is merged away.
+    Where only one of the two happens here, the row of another slab or of the point itself has the other.
+    """
+    sides, formed, reaches = zip(*dendrogram.merges(slab))
+    encoded = pa.array([*formed, *(side for pair in sides for side in pair)]).dictionary_encode()
+    names, children = encoded.dictionary, encoded.indices.to_numpy()[len(formed) :]
+    parents, densities = np.arange(len(formed)).repeat(2), 1 / np.maximum(reaches, SHORTEST)
+    sizes = np.array([dendrogram.group_size(name) for name in names.to_pylist()])
+
+    spans = np.pad(densities, (0, len(names) - len(formed)))
+    spans[children] -= densities[parents]
+    ends = (sizes[children] >= min_size).reshape(-1, 2).all(axis=1)[parents]
+    piece = local_components(len(names), children[~ends], parents[~ends])
+    outer = np.ma.masked_all(len(names), np.int64)
+    outer[children[ends]] = piece[parents[ends]]
+    mass = np.where(sizes >= min_size, sizes * spans, 0.0)
+    columns = [names, names.take(piece), names.take(pa.array(outer)), mass]
+    return pa.table(columns, ["name", "piece", "outer_piece", "mass"])
