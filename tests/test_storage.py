@@ -194,18 +194,21 @@ def test_database_append_and_reload(spark, out):
     assert keyed(table.read(spark, ["n", "note"], split=("n", 0, 9)), "n", "note") == dict(enumerate(AWKWARD_TEXTS))
 
 
-def test_rows_that_reach_the_database_twice_are_noticed(spark, out, monkeypatch):
+def test_a_task_that_reaches_the_database_twice_doubles_no_row(spark, out, monkeypatch):
     table, repeated = SqlTable(embedded_database(spark, out), "numbers"), set()
 
     def write_with_a_repeated_task(self, frame, mode, write=SqlTable._write):
         write(self, frame, mode)
-        if mode not in repeated:
-            repeated.add(mode)
+        if (self.name, mode) not in repeated:
+            repeated.add((self.name, mode))
             write(self, frame.limit(1), "append")
 
     monkeypatch.setattr(SqlTable, "_write", write_with_a_repeated_task)
-    with pytest.raises(RuntimeError, match="4 rows instead of 3"):
-        table.append(spark.range(3))
+    table.append(spark.range(3))
+    table.append(spark.range(3, 5))
+    with pytest.raises(PySparkException):
+        table.append(failing(spark.range(5, 50)))
+    assert_same_rows(table.read(spark), spark.range(5))
     table.reload(spark.range(3))
     assert_same_rows(table.read(spark), spark.range(3))
 
