@@ -10,6 +10,7 @@ from offerlake.operators.keyed import keep_first
 from offerlake.operators.records import parse_files
 from offerlake.runtime import checkpoint
 from offerlake.schema import LEGACY_NAMES, NOT_SPECIFIED, STORED_FIELDS
+from offerlake.sources.files import size_of
 
 # A board's CSV file of this size holds a header at most.
 MAX_EMPTY_FILE_BYTES = 100
@@ -33,10 +34,13 @@ def local_records(files: DataFrame) -> DataFrame:
 
     Empty CSV cells become 'Non précisé', legacy names are translated, and defaults fill the rest.
     """
-    path = F.col("file_path")
-    is_stub = path.startswith("scrapers/") & (F.length("file_bytes") <= MAX_EMPTY_FILE_BYTES)
-    content = F.when(is_stub, F.lit(b"")).otherwise(F.col("file_bytes"))
-    parsed = parse_files(files.filter(~path.startswith("bronze/")).withColumn("file_bytes", content), NOT_SPECIFIED)
+    path, size = F.col("file_path"), size_of(files)
+    is_stub = path.startswith("scrapers/") & (size <= MAX_EMPTY_FILE_BYTES)
+    emptied = {
+        "file_bytes": F.when(is_stub, F.lit(b"")).otherwise(F.col("file_bytes")),
+        "file_size": F.when(is_stub, 0).otherwise(size),
+    }
+    parsed = parse_files(files.filter(~path.startswith("bronze/")).withColumns(emptied), NOT_SPECIFIED)
     return completed(parsed).select(*ARRIVAL_ORDER, "readable", *STORED_FIELDS)
 
 

@@ -1,19 +1,25 @@
-"""Offer records out of untidy JSON snapshots and CSV exports, parsed in one pass over the files."""
+"""Offer records out of untidy JSON snapshots and CSV exports."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions import csv_values, json_values
 from offerlake.functions.expressions import let
+from offerlake.operators.keyed import Lookup, union_all
+from offerlake.runtime import SPLIT_BYTES, as_table
 from offerlake.schema import BRONZE_FIELDS, LEGACY_NAMES
-from offerlake.sources.files import OLD_REPORTS
+from offerlake.sources.files import OLD_REPORTS, is_listing
+from offerlake.sources.splitting import pieces_of
 
 # The schema that every file is read with. All fields are text, so postal codes keep their zeros.
 RECORD_FIELDS = (*BRONZE_FIELDS, *LEGACY_NAMES.values())
 
+FILE = ("file_path", "modified_at")
+PIECE = (*FILE, "file_size", "start")
+
 LAKE = "bronze/raw/"
 LANDING_FILES = r"^(?:data/raw/[^/]*\.json|france_travail/offres_[^/]*\.csv)\z"
 
@@ -33,11 +39,44 @@ def parse_files(
     ``readable`` is false if the file isn't wholly valid in encoding and format. An empty CSV cell
     reads as ``empty_cell``, except for the id, which is never made up. With ``json_lines``, a JSON file
     may also hold one object per line, as the collectors' snapshots do.
+
+    A file of a folder tree that is larger than ``spark.offerlake.splitBytes`` is parsed in pieces by many tasks.
     """
+    files = files.filter(holds_offers())
+    if not is_listing(files):
+        return _parse(files, FILE, empty_cell, json_lines, fields)
+    is_large = F.col("file_size") > SPLIT_BYTES.get(files.sparkSession)
+    parsed, large = _parse(files.filter(~is_large), FILE, empty_cell, json_lines, fields), files.filter(is_large)
+    if large_bytes := large.agg(F.sum("file_size")).first()[0]:
+        pieces = _parse(pieces_of(large, large_bytes, json_lines), PIECE, empty_cell, json_lines, fields)
+        return parsed.union(_rejoined(as_table(pieces)).select(*parsed.columns))
+    return parsed
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """The rows of parsed pieces as those of their files: positions run on, and one unreadable piece spoils all."""
+    file = Window.partitionBy(*PIECE[:-1])
+    sizes = pieces.groupBy(*PIECE).agg(F.count("position").alias("records"), F.bool_and("readable").alias("sound"))
+    placed = sizes.select(
+        *PIECE,
+        (F.sum("records").over(file.orderBy("start")) - F.col("records")).cast("int").alias("first"),
+        F.bool_and("sound").over(file).alias("readable"),
+        (F.sum("records").over(file) > 0).alias("has_records"),
+    )
+    shifts = Lookup(placed, PIECE)
+    is_filled = F.col("readable") & F.col("has_records")
+    records = shifts.attach(only_records(pieces), ["position"]).filter(is_filled)
+    without_records = shifts.table.frame.filter(~is_filled & (F.col("start") == 0))
+    return union_all([records.withColumn("position", F.col("position") + F.col("first")), without_records])
+
+
+def _parse(
+    files: DataFrame, keys: Sequence[str], empty_cell: str | None, json_lines: bool, fields: Sequence[str]
+) -> DataFrame:
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     is_json = F.col("file_path").endswith(".json")
     records = F.when(is_json, _json_records(text, fields, json_lines)).otherwise(csv_values.records(text, fields))
-    parsed = files.filter(holds_offers()).select("file_path", "modified_at", records.alias("records"))
+    parsed = files.select(*keys, records.alias("records"))
     flagged = parsed.withColumn("readable", F.isnotnull("records"))
     rows = flagged.select("*", F.posexplode_outer("records").alias("position", "record"))
 
@@ -46,7 +85,7 @@ def parse_files(
 
     values = [f"record[{index}] AS {name}" for index, name in enumerate(fields)]
     rows = rows.withColumn("record", F.transform("record", filled))
-    return rows.selectExpr("file_path", "modified_at", "readable", "position", *values)
+    return rows.selectExpr(*keys, "readable", "position", *values)
 
 
 def _json_records(text: Column, fields: Sequence[str], json_lines: bool) -> Column:

@@ -22,7 +22,7 @@ from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, in_parallel, output_folder
 from offerlake.schema import DERIVED_FIELDS, NOT_SPECIFIED, OFFER_FIELDS
 from offerlake.sources.exports import run_stamps, write_report
-from offerlake.sources.files import scan_folder
+from offerlake.sources.files import read_folder, size_of
 from offerlake.sources.filesystem import Location
 
 # Where boards share an id, the earlier one here supplies the offer: the JSON boards, then the CSV boards.
@@ -95,7 +95,8 @@ def _save_and_land(offers: DataFrame, board: Board, stamps: Sequence[str], out_d
 
 def _read_back(spark: SparkSession, out_dir: str, tree: str, board: Column, empty_cell: str | None = None) -> DataFrame:
     """The records under ``tree``, numbered per board and run. Unreadable files go to a report."""
-    files = scan_folder(spark, f"{out_dir}/{tree}")
+    written = read_folder(spark, f"{out_dir}/{tree}")
+    files = written.filter(size_of(written) > 0)
     parsed = records.parse_files(files, empty_cell, json_lines=True, fields=(*records.RECORD_FIELDS, "run_at"))
     parsed = checkpoint(parsed.withColumns({"board": board, "run_at": F.col("run_at").try_cast("timestamp")}))
     write_report(records.unreadable_files(parsed), out_dir, f"unreadable_{tree}")

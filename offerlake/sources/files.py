@@ -4,77 +4,77 @@ Offer files and résumés come as a folder tree (``<data>/offer_files/``) or pac
 same name (``<data>/offer_files.parquet``), which spares the file system millions of small objects.
 Both give the same columns. A filter on ``file_path`` keeps the other files of a tree from being
 opened, and so does leaving ``file_bytes`` unselected.
-
-Spark's scan passes over empty files and over names that start with '_' or '.'. But an empty file is what
-a crashed collector leaves, and an upload can have any name, so both are added from a listing.
 """
 
-from collections.abc import Iterator
+import logging
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from offerlake.runtime import output_folder
+from offerlake.functions.expressions import or_else
+from offerlake.runtime import measure
+from offerlake.sources import folders
 from offerlake.sources.catalog import read_table, read_without_copies, stream_table
 from offerlake.sources.filesystem import Location
+from offerlake.sources.tables import AppendTable
+
+log = logging.getLogger(__name__)
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 OLD_REPORTS = "bronze/raw/_quality_reports/"
-_LISTING = pa.schema({"number": pa.string(), "path": pa.string(), "millis": pa.int64()})
 
 
-def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``: its relative ``file_path``, ``modified_at`` and ``file_bytes``.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under ``folder``: its relative ``file_path``, ``modified_at`` and ``file_bytes``.
 
-    The time of an empty file may be null.
+    On a store that tasks can't open themselves, this falls back to :func:`scan_folder` with a warning.
     """
-    scanned = scan_folder(spark, root)
-    # Spark has listed the tree already, in parallel if it is wide. The list stays in the JVM.
-    java, session = spark._jvm, spark._jsparkSession
-    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
-    listed = DataFrame(session.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING()).toDF(), spark)
-    paths = listed.select(_relative(F.col("value"), Location(spark, root)).alias("file_path"))
-    empty = paths.join(scanned, "file_path", "left_anti").select("file_path", F.lit(None), F.lit(b""))
-    return scanned.union(empty).union(prefixed_files(spark, root))
+    root = _reachable_root(spark, folder)
+    return opened(folders.list_tree(spark, root)) if root else scan_folder(spark, folder)
 
 
 def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`read_folder` for what Spark wrote itself, where empty files and prefixed names hold no data."""
+    """:func:`read_folder` by Spark's own scan, which passes over empty files and names that start with '_' or '.'."""
     return _files(spark, spark.read, root)
 
 
-def prefixed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of :func:`read_folder` with '_' or '.' at the start of a name, but for the old quality reports.
+def is_listing(files: DataFrame) -> bool:
+    """Whether ``files`` have a ``file_size``, and tasks can read them by ranges."""
+    return "file_root" in files.columns
 
-    No Spark reader opens such a file, so it is copied to the shared folder under a number and read from there.
-    """
-    base, copies, listing = Location(spark, root).absolute().rstrip("/") + "/", output_folder(spark, None), []
-    for entry in _prefixed_entries(spark, root):
-        for file in () if f"{entry.absolute()}/" == base + OLD_REPORTS else entry.files():
-            number, path = str(len(listing)), file.absolute().removeprefix(base)
-            listing.append({"number": number, "path": path, "millis": file.modified_millis()})
-            file.copy_to(Location(spark, f"{copies}/{number}"))
-    named, content = spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING)), F.lit(b"")
-    if listing:
-        named = named.join(scan_folder(spark, copies), F.col("number") == F.col("file_path"), "left")
-        content = F.coalesce("file_bytes", content)
-    return named.select("path", F.timestamp_millis("millis"), content).toDF("file_path", "modified_at", "file_bytes")
-
-
-def _prefixed_entries(spark: SparkSession, level: str) -> Iterator[Location]:
-    while Location(spark, f"{level}/*").has_matches():
-        yield from (Location(spark, path) for path in Location(spark, f"{level}/[_.]*").matches())
-        level += "/[^_.]*"
-
-
-def stream_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`scan_folder` as a stream, oldest files first. No file is too old to be picked up."""
+
+def size_of(files: DataFrame) -> Column:
+    """The bytes of each of ``files``. A listed file isn't opened for that."""
+    return F.col("file_size") if is_listing(files) else F.length("file_bytes")
+
+
+def opened(files: DataFrame) -> DataFrame:
+    """``files`` with their ``file_bytes``, if they are only listed."""
+    return files if "file_bytes" in files.columns else folders.with_content(files)
+
+
+def _reachable_root(spark: SparkSession, folder: str) -> str | None:
+    if not (root := folders.arrow_root(spark, folder)):
+        log.warning("Only Spark can open %s: empty files and '_' or '.' names are missed, and none is split.", folder)
+    return root
+
+
+def _follow(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes the oldest files first, and to which no file is too old."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _files(spark, reader, root)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _follow_ledger(listed: DataFrame, ledger: AppendTable, files_per_batch: int | None) -> DataFrame:
+    """Enter those of the ``listed`` files in ``ledger`` that are new or have changed, and stream its entries."""
+    seen = ledger.read() if ledger.exists() else listed.limit(0)
+    new = measure(listed.join(seen, folders.ENTRIES.names, "left_anti"))
+    if new.rows:
+        version = ledger.next_version()
+        new.frame.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(version)
+        ledger.commit(version)
+    return _follow(ledger.spark, files_per_batch and 1).schema(listed.schema).parquet(f"{ledger.path}/*")
 
 
 def _files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
@@ -100,12 +100,19 @@ def offer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "offer_files", spread=True)
 
 
-def stream_offer_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`offer_files` as a stream, but for a tree's :func:`prefixed_files`."""
+def stream_offer_files(
+    spark: SparkSession, data_dir: str, ledger: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """:func:`offer_files` as a stream, whose batches get their bytes from :func:`opened`.
+
+    A tree is followed through the table at ``ledger``, which holds every file that has been seen in it.
+    """
     tree = f"{data_dir}/offer_files"
-    if Location(spark, tree).exists():
-        return stream_folder(spark, tree, files_per_batch)
-    return stream_table(spark, data_dir, "offer_files", files_per_batch, spread=True)
+    if not Location(spark, tree).exists():
+        return stream_table(spark, data_dir, "offer_files", files_per_batch, spread=True)
+    if root := _reachable_root(spark, tree):
+        return _follow_ledger(folders.list_tree(spark, root), AppendTable(spark, ledger), files_per_batch)
+    return _files(spark, _follow(spark, files_per_batch), tree)
 
 
 def resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +128,5 @@ def resume_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, tree).select(
         F.coalesce(numbered, F.xxhash64("file_path")).alias("resume_id"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
-        "file_bytes",
+        or_else("file_bytes", b"").alias("file_bytes"),
     )

@@ -1,6 +1,6 @@
 """The few file system calls that Spark's readers and writers don't offer. Nothing here deletes."""
 
-from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -41,21 +41,10 @@ class Location:
         """Whether any path matches this one as a glob."""
         return bool(self._system.globStatus(self._path))
 
-    def files(self) -> Iterator["Location"]:
-        """This file, or all files under this folder."""
-        if not self.is_folder():
-            yield self
-            return
-        for status in self._system.listStatus(self._path):
-            yield from Location(self._spark, status.getPath().toString()).files()
-
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
-
-    def copy_to(self, target: "Location") -> None:
-        """Copy this file to a path that doesn't exist yet."""
-        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(self._system, self._path, target._system, target._path, False, False, self._system.getConf())
+    def resolved(self) -> tuple[str, str, str]:
+        """The scheme, host and path at which this existing location really lies, behind any mount table."""
+        uri = self._system.resolvePath(self._system.makeQualified(self._path)).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def move_to(self, target: "Location") -> None:
         """Rename this path to one on the same file system that doesn't exist yet."""
@@ -71,6 +60,12 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty file; fail if it exists."""
-        self._system.create(self._path, False).close()
+    def create(self, content: bytes = b"") -> None:
+        """Write a small file; fail if it exists."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def content(self) -> bytes:
+        """All of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())

@@ -3,11 +3,16 @@
 Each write goes to a new numbered folder and counts only once a marker file is put beside it. Readers
 see the table before or after a write, never in between. There is one writer per table at a time.
 Old folders are left to the storage's retention policy.
+
+A version also carries notes: its schema, and whatever its writer must know to go on from there, such as
+how much of the input it covers. They are committed with the rows, so the two can't disagree.
 """
 
+import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +21,7 @@ from pyspark.sql.types import StructType
 from offerlake.sources.filesystem import Location
 
 MARKER = "_COMMITTED"
+NOTES = "_NOTES"
 DAY_MARKER = "_DAY_"
 DAY_FOLDER = "run_date"
 
@@ -24,13 +30,17 @@ class MissingTable(FileNotFoundError):
     """A job needs a table that no earlier job has written."""
 
 
+def version_name(version: str) -> str:
+    """What identifies a version wherever its table is moved to. Names sort in the order of their versions."""
+    return version.rpartition("/")[2]
+
+
 class VersionedFolder:
     """A folder of numbered, timestamped versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
 
     def versions(self) -> list[str]:
         """The completed versions, oldest first."""
@@ -40,45 +50,65 @@ class VersionedFolder:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def last_name(self) -> str | None:
+        """The name of the newest completed version, if there is one."""
+        return max(map(version_name, self.versions()), default=None)
+
     def last_number(self) -> int:
         """The number of the newest completed version; 0 if there is none."""
-        return max((int(version.rpartition("/")[2].partition("-")[0]) for version in self.versions()), default=0)
+        return int((self.last_name() or "0").partition("-")[0])
 
     def next_version(self) -> str:
         """A fresh folder that readers ignore until it is passed to :meth:`commit`."""
         return f"{self.path}/{self.last_number() + 1:08d}-{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, version: str) -> None:
-        Location(self.spark, f"{version}/{MARKER}").touch()
+    def commit(self, version: str, **notes: Any) -> None:
+        Location(self.spark, f"{version}/{NOTES}").create(json.dumps(notes).encode())
+        Location(self.spark, f"{version}/{MARKER}").create()
+
+    def notes(self) -> dict[str, Any]:
+        """What the newest version was committed with."""
+        file = Location(self.spark, f"{self.path}/{self.last_name()}/{NOTES}")
+        return json.loads(file.content()) if file.exists() else {}
 
-    def _write(self, rows: DataFrame, keep_empty: bool) -> int:
+    def _write(self, rows: DataFrame, keep_empty: bool, **notes: Any) -> int:
         version, seen = self.next_version(), Observation()
         rows.observe(seen, F.count("*").alias("rows")).write.parquet(version)
         written = seen.get["rows"]
         if written or keep_empty:
-            self.commit(version)
-            self._schema = rows.schema
+            self.commit(version, schema=rows.schema.jsonValue(), **notes)
         return written
 
-    def _read(self, versions: list[str]) -> DataFrame:
-        if not versions:
+    def _read(self, folders: list[str]) -> DataFrame:
+        """The rows in ``folders``. With the schema from the notes, no file is opened to plan the read."""
+        if schema := self.notes().get("schema"):
+            return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
+        if not folders:
             raise MissingTable(f"No table has been written at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*versions)
+        return self.spark.read.parquet(*folders)
 
 
 class SnapshotTable(VersionedFolder):
-    """A table that is replaced as a whole. Its newest version is current; older ones are snapshots."""
+    """A table that is replaced as a whole, and may be extended in between. What it replaced stays as snapshots."""
 
     def read(self) -> DataFrame:
-        return self._read(self.versions()[-1:])
+        base = self._base()
+        return self._read([version for version in self.versions() if version_name(version) >= base])
 
-    def replace(self, rows: DataFrame, *, unless_empty: bool = False) -> int:
+    def read_version(self, name: str) -> DataFrame:
+        """The rows that one version wrote."""
+        return self._read([f"{self.path}/{name}"])
+
+    def replace(self, rows: DataFrame, *, unless_empty: bool = False, **notes: Any) -> int:
         """Make ``rows`` the current table and return their number.
 
         With ``unless_empty``, no rows at all are taken for an upstream failure and an existing table stays.
         """
-        return self._write(rows, keep_empty=not (unless_empty and self.exists()))
+        return self._write(rows, keep_empty=not (unless_empty and self.exists()), **notes)
+
+    def extend(self, rows: DataFrame, **notes: Any) -> int:
+        """Add ``rows`` to the current table without reading or rewriting it; return their number."""
+        return self._write(rows, keep_empty=True, base=self._base(), **notes)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> int:
         """Replace the stored rows that share their ``keys`` with one of ``rows`` and add the others."""
@@ -86,6 +116,10 @@ class SnapshotTable(VersionedFolder):
             rows = rows.unionByName(self.read().join(rows, keys, "left_anti"))
         return self.replace(rows)
 
+    def _base(self) -> str | None:
+        """The name of the last version that replaced the table."""
+        return self.notes().get("base") or self.last_name()
+
 
 class DatedTable(SnapshotTable):
     """A snapshot table that can also be kept day by day, each day being as its newest version left it.
@@ -97,9 +131,13 @@ class DatedTable(SnapshotTable):
     def read(self) -> DataFrame:
         if not self.exists() or not Location(self.spark, f"{self.versions()[-1]}/{DAY_MARKER}*").has_matches():
             return super().read()
-        folders = [f"{version}/{DAY_FOLDER}={day}" for day, (version, _) in self._days().items()]
-        filled = [folder for folder in folders if Location(self.spark, folder).exists()]
-        return self._read(filled or [f"{self.versions()[-1]}/{DAY_FOLDER}=none"])
+        return self.read_days(self._days())
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of those of ``days`` that were written day by day. No other day's files are listed."""
+        written = self._days()
+        folders = [f"{written[day][0]}/{DAY_FOLDER}={day}" for day in days if day in written]
+        return self._read([folder for folder in folders if Location(self.spark, folder).exists()])
 
     def editions(self) -> dict[date, str]:
         return {day: edition for day, (_, edition) in self._days().items()}
@@ -108,11 +146,9 @@ class DatedTable(SnapshotTable):
         """Put ``rows``, dated by ``day``, in place of the days of ``editions``, also of those that get no rows."""
         version = self.next_version()
         rows.withColumn(DAY_FOLDER, day).write.partitionBy(DAY_FOLDER).parquet(version)
-        rows.limit(0).write.parquet(f"{version}/{DAY_FOLDER}=none")
         for replaced, edition in editions.items():
-            Location(self.spark, f"{version}/{DAY_MARKER}{replaced}_{edition}").touch()
-        self.commit(version)
-        self._schema = rows.schema
+            Location(self.spark, f"{version}/{DAY_MARKER}{replaced}_{edition}").create()
+        self.commit(version, schema=rows.schema.jsonValue())
 
     def _days(self) -> dict[date, tuple[str, str]]:
         """The newest version and the edition of each day."""
@@ -131,6 +167,12 @@ class AppendTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self._read(self.versions())
 
+    def added_since(self, name: str | None) -> DataFrame | None:
+        """The rows added after the version ``name``; None if this table never had that version."""
+        versions = self.versions()
+        names = list(map(version_name, versions))
+        return self._read(versions[names.index(name) + 1 :]) if name in names else None
+
     def append(self, rows: DataFrame) -> int:
         """Add all of ``rows`` or, on failure, none; return their number."""
         return self._write(rows, keep_empty=not self.exists())

@@ -11,8 +11,8 @@ from offerlake.plans import inputs
 from offerlake.plans.loading import OfferTable
 from offerlake.runtime import output_folder
 from offerlake.schema import STORED_FIELDS
-from offerlake.sources.catalog import read_table, stream_table
-from offerlake.sources.files import prefixed_files, stream_offer_files
+from offerlake.sources.catalog import stream_table
+from offerlake.sources.files import opened, stream_offer_files
 from offerlake.sources.tables import AppendTable, SnapshotTable, VersionedFolder
 from offerlake.streaming.runner import catch_up
 
@@ -25,19 +25,18 @@ def stream_load_offers(
     """Load offer files as they arrive, the first arrival of an id winning, and return the offer table.
 
     The batches of a call are staged and then inserted together, so their cuts can't change who is first.
-    The table itself is the memory of known ids. It never expires, and it turns a replayed batch away.
+    The table itself is the memory of known ids. It never expires, and it turns a replayed batch away. A file is
+    opened again only if its size or time has changed, for instance because it was caught half written.
     """
     out_dir = output_folder(spark, out_dir)
     table, loads = OfferTable(spark, data_dir, out_dir), VersionedFolder(spark, f"{out_dir}/arrivals/loads")
     staged = AppendTable(spark, f"{out_dir}/arrivals/after-{loads.last_number()}")
 
-    def stage(records: DataFrame, _: int | None = None) -> None:
-        staged.append(records.filter(loading.is_loadable()))
+    def stage(files: DataFrame, _: int) -> None:
+        staged.append(loading.local_records(opened(files)).filter(loading.is_loadable()))
 
-    records = loading.local_records(stream_offer_files(spark, data_dir, files_per_batch))
-    catch_up(records.writeStream.foreachBatch(stage), out_dir, "load_offers")
-    if not (unwatched := prefixed_files(spark, f"{data_dir}/offer_files")).isEmpty():
-        stage(loading.local_records(unwatched))
+    arriving = stream_offer_files(spark, data_dir, f"{out_dir}/arrivals/files", files_per_batch)
+    catch_up(arriving.writeStream.foreachBatch(stage), out_dir, "load_offers")
     if staged.exists():
         table.insert_new(staged.read(), loading.ARRIVAL_ORDER)
         loads.commit(loads.next_version())
@@ -53,7 +52,7 @@ def stream_recommendations(
     """
     out_dir = output_folder(spark, out_dir)
     table = SnapshotTable(spark, f"{out_dir}/recommendations")
-    requests, offers = inputs.valid_profiles(spark, data_dir), read_table(spark, data_dir, "offres_emploi")
+    requests, offers = inputs.valid_profiles(spark, data_dir), inputs.offers(spark, data_dir, out_dir)
 
     def compete(vectors: DataFrame, _: int) -> None:
         entries = by_vectors.match_by_cosine(requests, by_vectors.with_vectors(offers, vectors))
