@@ -20,10 +20,12 @@ from offerlake.plans import (
     collecting,
     daily,
     gold,
+    history,
     loading,
     profiling,
     publishing,
     recommending,
+    reporting,
     resumes,
     serving,
     silver,
@@ -40,6 +42,7 @@ from offerlake.streaming import offers as streamed_offers
 JOB_MODULES = (
     daily,
     serving,
+    reporting,
     collecting,
     snapshots,
     bronze,
@@ -49,6 +52,7 @@ JOB_MODULES = (
     standardizing,
     profiling,
     gold,
+    history,
     warehouse,
     publishing,
     resumes,
@@ -75,6 +79,8 @@ OPTIONS = {
     "rules": {"nargs": "+", "metavar": "YAML", "help": "rule files, later ones over earlier ones"},
     "run_date": {"type": iso_date, "help": "the UTC date to work on, as 2026-04-01"},
     "run_dates": {"type": iso_date, "nargs": "+", "help": "only the runs of these UTC dates"},
+    "load_dates": {"type": iso_date, "nargs": "+", "help": "the dates to load the mart under"},
+    "load_times": {"type": iso_instant, "nargs": "+", "help": "the times at which to load the files"},
     "run_at": {"type": iso_instant, "help": "the time to stamp rows with; by default now"},
     "proceed_with": {"type": iso_instant, "metavar": "RUN_AT", "help": "fail if this run is halted"},
     "board": {"help": "only this board"},
@@ -82,7 +88,7 @@ OPTIONS = {
     "json_lines": {"action": "store_true", "help": "also accept JSON files with one object per line"},
     "times": {"type": int, "help": "how often to publish; a repeat changes nothing"},
     "since": {"type": iso_date, "help": "the first folder date to read"},
-    "until": {"type": iso_date, "help": "the last folder date to read"},
+    "until": {"type": iso_date, "help": "the last folder or landing date to read"},
     "lake": {"help": "the folder that holds bronze/raw"},
     "rebuild": {"action": argparse.BooleanOptionalAction, "help": "whether to rebuild the stored input first"},
     "url": {"help": "the JDBC address of the database"},

@@ -1,15 +1,22 @@
-"""The gold tables: small market aggregates of silver for dashboards."""
+"""The gold tables: small market aggregates of silver for dashboards.
+
+Every table is made from totals: rows of ``KEYS`` and ``AMOUNTS`` that can be added up in any grouping. A
+row counts offers or, if it has a ``skill``, the offers that ask for it. Means, ranks and zeros are left to the last
+step. So the stored totals of earlier days and those of a new one give the tables that all their offers would.
+"""
 
 import operator
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offerlake.functions.dates import utc_date
-from offerlake.functions.expressions import null_if, texts
+from offerlake.functions.expressions import constant, null_if, texts
 from offerlake.operators.keyed import evaluated, ranked
 from offerlake.schema import NOT_A_NUMBER, NOT_AVAILABLE
 
@@ -20,6 +27,15 @@ UNKNOWN_SOURCE = "unknown"
 UNKNOWN_REGION = "Non spécifié"
 QUARTILE_ACCURACY = 2000
 
+MARKET = ("contrat_normalized", "_source", "region")
+KEYS = ("date", *MARKET, "skill")
+# Each amount with the way to merge it.
+AMOUNTS = {
+    **dict.fromkeys(("offers", "salaries", "salary_sum", "salaried_ids"), F.sum),
+    **dict.fromkeys(("cells", "filled_cells", "descriptions", "description_length"), F.sum),
+    "last_updated": F.max,
+}
+
 
 def with_defaults(silver: DataFrame, run_date: date) -> DataFrame:
     """Fill in the columns that a silver table from elsewhere may lack, so that all gold tables can be built."""
@@ -32,73 +48,137 @@ def with_defaults(silver: DataFrame, run_date: date) -> DataFrame:
     return silver.withColumns({name: value for name, value in defaults.items() if name not in silver.columns})
 
 
-def daily_volume(silver: DataFrame) -> DataFrame:
+def contributions(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of totals per offer, with its columns ``keep``. Spark computes only the amounts that a table uses."""
+    fields = [field for field in silver.schema if field.name not in (*ROW_LOCATORS, "as_of")]
+    cells = [null_if(f.name, *EMPTY_CELLS) if isinstance(f.dataType, StringType) else f.name for f in fields]
+    counts = {
+        "offers": F.lit(1),
+        "salaries": F.isnotnull("salaire_min"),
+        "salaried_ids": F.isnotnull("salaire_min") & F.isnotnull("id"),
+        "cells": F.lit(len(cells)),
+        "filled_cells": reduce(operator.add, [F.isnotnull(cell).cast("int") for cell in cells]),
+        "descriptions": F.isnotnull("description"),
+        "description_length": F.length("description"),
+    }
+    return silver.select(
+        *keep,
+        utc_date("_processed_at").alias("date"),
+        *MARKET,
+        F.lit(None).cast("string").alias("skill"),
+        *[count.cast("long").alias(name) for name, count in counts.items()],
+        F.col("salaire_min").alias("salary_sum"),
+        F.col("_processed_at").alias("last_updated"),
+    )
+
+
+def mentions(silver: DataFrame) -> DataFrame:
+    """One row of totals per offer and skill, with no more than :func:`skill_demand` needs."""
+    # For an inner explode, Spark would search each description once more to test for an empty list.
+    return silver.select(F.explode_outer("skills_detected").alias("skill"), F.lit(1).alias("offers"))
+
+
+def totals_of(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The totals for all five tables, from one pass over ``silver``."""
+    offers = evaluated(contributions(silver, [*by, "skills_detected"]))
+    entries = offers.withColumn("skill", F.explode_outer(F.array_prepend("skills_detected", F.col("skill"))))
+    of_offers = [name for name in (*MARKET, *AMOUNTS) if name != "offers"]
+    apart = entries.withColumns({name: F.when(F.isnull("skill"), F.col(name)) for name in of_offers})
+    return summed(apart, [*by, *KEYS])
+
+
+def summed(totals: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """``totals`` merged to one row per value of ``keys``."""
+    return totals.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in AMOUNTS.items()])
+
+
+def running_totals(totals: DataFrame, keys: Sequence[str], days: Sequence[date]) -> DataFrame:
+    """For each of ``days``, as ``as_of``: the totals by ``keys`` of the rows whose ``as_of`` isn't later."""
+    history = Window.partitionBy(*keys).orderBy("as_of")
+    so_far = {name: merge(name).over(history) for name, merge in AMOUNTS.items()}
+    steps = summed(totals, ["as_of", *keys]).withColumns({**so_far, "until": F.lead("as_of").over(history)})
+    covered = F.filter(
+        constant(list(map(str, days)), "array<date>"),
+        lambda day: (day >= F.col("as_of")) & (F.isnull("until") | (day < F.col("until"))),
+    )
+    return steps.withColumn("as_of", F.explode(covered)).drop("until")
+
+
+def _of_offers(totals: DataFrame) -> DataFrame:
+    return totals.filter(F.isnull("skill"))
+
+
+def daily_volume(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Offers per processing day and board, with a zero wherever a board was silent on a day."""
-    counts = silver.groupBy(utc_date("_processed_at").alias("date"), "_source").count().dropna(subset=["_source"])
-    days = counts.groupBy("date").agg(F.map_from_entries(F.collect_list(F.struct("_source", "count"))).alias("counts"))
+    counts = _of_offers(totals).dropna(subset="_source").groupBy(*by, "date", "_source").agg(F.sum("offers").alias("n"))
+    days = counts.groupBy(*by, "date").agg(F.map_from_entries(F.collect_list(F.struct("_source", "n"))).alias("counts"))
     # What is gathered here is the result itself: one number per calendar day and board.
-    grid = days.agg(
+    grid = days.groupBy(*by).agg(
         F.collect_list(F.struct("date", "counts")).alias("days"),
         F.array_distinct(F.flatten(F.collect_set(F.map_keys("counts")))).alias("sources"),
     )
-    cells = grid.select(F.inline("days"), "sources").withColumn("_source", F.explode("sources"))
-    return cells.select("date", "_source", F.zeroifnull(F.try_element_at("counts", "_source")).alias("job_count"))
+    cells = grid.select(*by, F.inline("days"), "sources").withColumn("_source", F.explode("sources"))
+    return cells.select(*by, "date", "_source", F.zeroifnull(F.try_element_at("counts", "_source")).alias("job_count"))
 
 
-def _salaried(silver: DataFrame, *columns: str) -> DataFrame:
-    """The offers with a contract class, a region and a salary. Most have no region, and are never parsed."""
-    placed = silver.filter(F.isnotnull("region")).select("contrat_normalized", "region", "salaire_min", *columns)
-    return evaluated(placed).dropna(subset=["contrat_normalized", "salaire_min"])
+def _salaried(rows: DataFrame, salary: str, *columns: str) -> DataFrame:
+    """The rows with a contract class, a region and a ``salary``. Most have no region, and are never parsed."""
+    placed = rows.filter(F.isnotnull("region")).select("contrat_normalized", "region", salary, *columns)
+    return evaluated(placed).dropna(subset=["contrat_normalized", salary])
 
 
-def salary_benchmarks(silver: DataFrame) -> DataFrame:
+def salary_benchmarks(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean advertised minimum salary by contract class, board and region."""
-    groups = _salaried(silver, "_source", "id").groupBy("contrat_normalized", "_source", "region")
-    return groups.agg(F.avg("salaire_min").alias("avg_salary"), F.count("id").alias("offer_count"))
+    groups = _salaried(totals, "salary_sum", *by, "_source", "salaries", "salaried_ids").groupBy(*by, *MARKET)
+    mean = F.sum("salary_sum") / F.sum("salaries")
+    return groups.agg(mean.alias("avg_salary"), F.sum("salaried_ids").alias("offer_count"))
 
 
 def salary_quartiles(silver: DataFrame) -> DataFrame:
     """Estimated salary quartiles by contract class and region, which misread amounts can't distort."""
     quartiles = F.percentile_approx("salaire_min", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
-    groups = _salaried(silver).groupBy("contrat_normalized", "region")
+    groups = _salaried(silver, "salaire_min").groupBy("contrat_normalized", "region")
     return groups.agg(
         F.count("*").alias("offers"), *[quartiles[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
     )
 
 
-def skill_demand(silver: DataFrame, limit: int = TOP_SKILLS) -> DataFrame:
+def skill_demand(totals: DataFrame, by: Sequence[str] = (), limit: int = TOP_SKILLS) -> DataFrame:
     """The skills that the most offers ask for."""
-    # For an inner explode, Spark would search each description once more to test for an empty list.
-    counts = silver.select(F.explode_outer("skills_detected").alias("skill")).dropna().groupBy("skill").count()
-    return ranked(counts, [-F.col("count"), "skill"], limit)
+    counts = totals.dropna(subset="skill").groupBy(*by, "skill").agg(F.sum("offers").alias("count"))
+    return ranked(counts, [-F.col("count"), "skill"], limit, by)
 
 
-def regional_distribution(silver: DataFrame) -> DataFrame:
+def regional_distribution(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Offers per region, ranked. Offers outside the known regions are left out."""
-    counts = evaluated(silver.groupBy("region").agg(F.count("*").alias("job_count"))).dropna()
-    return ranked(counts, [-F.col("job_count"), "region"])
+    counts = evaluated(totals.groupBy(*by, "region").agg(F.sum("offers").alias("job_count"))).dropna()
+    return ranked(counts, [-F.col("job_count"), "region"], by=by)
 
 
-def market_health(silver: DataFrame) -> DataFrame:
+def market_health(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row on silver as a whole: size, share of filled cells, text length and active boards."""
-    fields = [field for field in silver.schema if field.name not in ROW_LOCATORS]
-    cells = [null_if(f.name, *EMPTY_CELLS) if isinstance(f.dataType, StringType) else f.name for f in fields]
-    filled = reduce(operator.add, map(F.count, cells))
-    return silver.agg(
-        F.count("*").alias("total_offers"),
-        F.round(F.try_divide(filled, F.count("*") * len(fields)), 3).alias("data_completeness"),
-        F.round(F.avg(F.length("description")), 1).alias("avg_desc_length"),
+    return _of_offers(totals).groupBy(*by).agg(
+        F.zeroifnull(F.sum("offers")).alias("total_offers"),
+        F.round(F.try_divide(F.sum("filled_cells"), F.sum("cells")), 3).alias("data_completeness"),
+        F.round(F.try_divide(F.sum("description_length"), F.sum("descriptions")), 1).alias("avg_desc_length"),
         # A set of the few board names keeps this a single pass; a distinct count would regroup all totals.
         F.size(F.collect_set("_source")).cast("long").alias("sources_active"),
-        F.max("_processed_at").alias("last_updated"),
+        F.max("last_updated").alias("last_updated"),
     )
 
 
-# Each published table with the step that builds it and the column that holds its count.
+class GoldTable(NamedTuple):
+    """The step that builds a published table, the keys by which it needs its totals, and its column of counts."""
+
+    build: Callable[..., DataFrame]
+    keys: tuple[str, ...]
+    measure: str
+
+
 GOLD_TABLES = {
-    "gold_daily_volume": (daily_volume, "job_count"),
-    "gold_salary_benchmarks": (salary_benchmarks, "offer_count"),
-    "gold_skill_demand": (skill_demand, "count"),
-    "gold_regional_distribution": (regional_distribution, "job_count"),
-    "gold_market_health": (market_health, "total_offers"),
+    "gold_daily_volume": GoldTable(daily_volume, ("skill", "date", "_source"), "job_count"),
+    "gold_salary_benchmarks": GoldTable(salary_benchmarks, MARKET, "offer_count"),
+    "gold_skill_demand": GoldTable(skill_demand, ("skill",), "count"),
+    "gold_regional_distribution": GoldTable(regional_distribution, ("region",), "job_count"),
+    "gold_market_health": GoldTable(market_health, ("skill", "_source"), "total_offers"),
 }

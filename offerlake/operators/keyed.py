@@ -34,14 +34,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     return grouped.select(*[name if name in keys else f"_first.{name}" for name in rows.columns], *totals)
 
 
-def ranked(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None = None) -> DataFrame:
-    """A short league table: the first ``limit`` rows by ascending ``order``, with a ``rank`` from 1.
+def ranked(
+    rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """A short league table, or one per value of ``by``: the first ``limit`` rows by ``order``, with a ``rank`` from 1.
 
-    The table is gathered in one task. For rows that are neither few nor limited, use :func:`numbered`.
+    A table is gathered in one task. For rows that are neither few nor limited, use :func:`numbered`.
     """
+    if limit is not None:
+        rows = top_per_key(rows, by, order, limit).drop("rank") if by else rows.orderBy(*order).limit(limit)
     entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
-    listed = rows if limit is None else rows.orderBy(*order).limit(limit)
-    best = listed.agg(F.sort_array(F.collect_list(entry)).alias("best"))
+    best = rows.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("best"))
     return best.select(F.posexplode("best").alias("place", "entry")).selectExpr("entry.row.*", "place + 1 AS rank")
 
 

@@ -142,23 +142,31 @@ def encoder_named(name: str, offered: Encoder | None = None) -> Encoder:
     raise MixedEncoders(f"The vector store was made by the encoder {name}; pass that one to search it.")
 
 
-def refresh(
-    offers: DataFrame, store: DataFrame, encoder: Encoder = hashing_encoder, rebuild: bool = False
-) -> DataFrame:
-    """The new store, ``(id, text_md5, embedding, encoder, action)``, encoding only new and changed offers.
+def as_entries(store: DataFrame) -> DataFrame:
+    """``store`` as ``(id, text_md5, embedding, encoder, usable)``. The last spares a refresh reading the vectors."""
+    derived = {"encoder": F.lit(EXTERNAL), "usable": is_usable()}
+    added = store.withColumns({name: value for name, value in derived.items() if name not in store.columns})
+    return added.select("id", "text_md5", "embedding", *derived)
 
-    A stored vector is 'reused' if it is usable and was made from the offer's current text and, with
-    ``rebuild``, by ``encoder``. Otherwise it is 'rebuilt', or 'added' if there was none.
+
+def encoded(offers: DataFrame, encoder: Encoder) -> DataFrame:
+    """The store's entries for ``offers``."""
+    texts = with_offer_text(offers).select("id", "text", F.md5("text").alias("text_md5"))
+    return as_entries(encoder(texts).withColumn("encoder", F.lit(encoder.name)))
+
+
+def is_reusable(only_by: Encoder | None = None) -> Column:
+    """Whether an entry may stay while its text does: it is usable and, if one is given, by that encoder."""
+    return F.col("usable") & (F.col("encoder") == only_by.name if only_by else F.lit(True))
+
+
+def pending_changes(offers: DataFrame, entries: DataFrame, only_by: Encoder | None = None) -> DataFrame:
+    """``(id, action)`` for each id whose entry isn't up to date, found from ids and text hashes alone.
+
+    It is to be 'added' without an entry, 'dropped' without an offer, and otherwise 'rebuilt'.
     """
-    maker = (F.col("encoder") if "encoder" in store.columns else F.lit(EXTERNAL)).alias("encoder")
-    stored = store.select("id", F.col("text_md5").alias("stored_md5"), is_usable().alias("usable"), "embedding", maker)
-    current = with_offer_text(offers).select("id", "text", F.md5("text").alias("text_md5"))
-    is_fresh = F.col("usable") & (F.col("stored_md5") == F.col("text_md5"))
-    if rebuild:
-        is_fresh &= F.col("encoder") == encoder.name
-    action = F.when(F.isnull("usable"), "added").when(is_fresh, "reused").otherwise("rebuilt")
-    compared = current.join(stored, "id", "left").withColumn("action", action)
-
-    columns = ("id", "text_md5", "embedding", "encoder", "action")
-    stale = compared.filter(F.col("action") != "reused").drop("embedding").withColumn("encoder", F.lit(encoder.name))
-    return compared.filter(F.col("action") == "reused").select(*columns).union(encoder(stale).select(*columns))
+    current = with_offer_text(offers).select("id", F.md5("text").alias("current_md5"))
+    compared = current.join(entries.select("id", "text_md5", is_reusable(only_by).alias("reusable")), "id", "full")
+    is_fresh = F.col("reusable") & F.col("text_md5").eqNullSafe(F.col("current_md5"))
+    action = F.when(F.isnull("current_md5"), "dropped").when(F.isnull("reusable"), "added").when(~is_fresh, "rebuilt")
+    return compared.select("id", action.alias("action")).dropna()

@@ -2,7 +2,8 @@
 
 Every stage either replaces what it wrote for the same dates or adds only what is missing. To recover
 from a stop anywhere, run the job again. Silver is kept by run date and remembers which landing each date
-came from, so a call reads only the bronze of dates that are new, landed again or newly let through.
+came from, so a call reads only the bronze of dates that are new, landed again or newly let through. Gold
+merges stored totals per day, and the facts grow by the new offers, so neither opens an older date's rows.
 """
 
 import logging
@@ -23,10 +24,10 @@ from offerlake.operators.keyed import union_all
 from offerlake.operators.silver import bronze_to_silver
 from offerlake.operators.volumes import quality_reports
 from offerlake.plans import inputs
-from offerlake.plans.gold import write_gold
+from offerlake.plans.gold import update_gold
 from offerlake.plans.loading import OfferTable
 from offerlake.plans.silver import silver_table
-from offerlake.plans.warehouse import write_warehouse
+from offerlake.plans.warehouse import update_warehouse
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, in_parallel, output_folder
 from offerlake.sources import lake
@@ -68,8 +69,7 @@ def daily_run(
     table.insert_new(released, ("run_at", *PAGE_ORDER))
 
     def operational_tables() -> dict[str, DataFrame]:
-        stored = table.read()
-        return {"offres_emploi": stored, **write_warehouse(stored, data_dir, out_dir)}
+        return {"offres_emploi": table.read(), **update_warehouse(table, data_dir, out_dir)}
 
     def analytical_tables() -> dict[str, DataFrame]:
         cleaned = bronze_to_silver(released, inputs.skills(spark, data_dir, rules), rules)
@@ -77,8 +77,7 @@ def daily_run(
             silver.replace_days(cleaned.hint("rebalance", "_processed_at"), utc_date("_processed_at"), due)
         elif not silver.exists():
             silver.replace(cleaned)
-        stored = silver.read()
-        return {"silver": stored, **write_gold(stored, out_dir, day)}
+        return {"silver": silver.read(), **update_gold(silver, out_dir, day)}
 
     operational, analytical = in_parallel(spark, operational_tables, analytical_tables)
     tables = {"quality_reports": reports, **operational, **analytical}

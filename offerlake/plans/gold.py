@@ -13,35 +13,35 @@ from offerlake.plans import inputs
 from offerlake.plans.bronze import latest_run_date
 from offerlake.plans.silver import build_silver, silver_table
 from offerlake.rules import DEFAULT_RULES, Rules
-from offerlake.runtime import in_parallel, output_folder
+from offerlake.runtime import checkpoint, in_parallel, output_folder
 from offerlake.sources.catalog import read_table
 from offerlake.sources.exports import write_csv
-from offerlake.sources.tables import SnapshotTable
+from offerlake.sources.tables import DatedTable, SnapshotTable
 
 
 def gold_daily_volume(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Silver offers per day and board, as a dense grid with zeros."""
-    return gold.daily_volume(inputs.silver_without_skills(spark, data_dir, rules))
+    return gold.daily_volume(gold.contributions(inputs.silver_without_skills(spark, data_dir, rules)))
 
 
 def gold_salary_benchmarks(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The average advertised salary by contract class, board and region."""
-    return gold.salary_benchmarks(inputs.silver_without_skills(spark, data_dir, rules))
+    return gold.salary_benchmarks(gold.contributions(inputs.silver_without_skills(spark, data_dir, rules)))
 
 
 def gold_skill_demand(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twenty skills that the most silver offers ask for."""
-    return gold.skill_demand(inputs.silver(spark, data_dir, rules))
+    return gold.skill_demand(gold.mentions(inputs.silver(spark, data_dir, rules)))
 
 
 def gold_regional_distribution(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Silver offers per region, ranked."""
-    return gold.regional_distribution(inputs.silver_without_skills(spark, data_dir, rules))
+    return gold.regional_distribution(gold.contributions(inputs.silver_without_skills(spark, data_dir, rules)))
 
 
 def gold_market_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row on silver: its size, completeness, description length and active boards."""
-    return gold.market_health(inputs.silver(spark, data_dir, rules))
+    return gold.market_health(gold.contributions(inputs.silver(spark, data_dir, rules)))
 
 
 def approx_salary_quartiles(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,13 +57,30 @@ def weekly_skill_demand(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 
 def write_gold(silver: DataFrame, out_dir: str, run_date: date) -> dict[str, DataFrame]:
     """Publish the five gold tables under ``gold/<name>/<date>`` with a CSV export each; return them as stored."""
-    spark = silver.sparkSession
-    complete = gold.with_defaults(silver, run_date)
+    return _publish(checkpoint(gold.totals_of(gold.with_defaults(silver, run_date))), out_dir, run_date)
+
+
+def update_gold(silver: DatedTable, out_dir: str, run_date: date) -> dict[str, DataFrame]:
+    """:func:`write_gold` for a silver table that is kept day by day, opening only its new and changed days.
+
+    ``gold_totals`` holds what each day adds to the tables, and notes the edition of the day that it was made from.
+    """
+    table = SnapshotTable(silver.spark, f"{out_dir}/gold_totals")
+    editions, counted = silver.editions(), table.notes().get("editions", {})
+    changed = [day for day, edition in editions.items() if counted.get(str(day)) != edition]
+    if changed or not table.exists():
+        kept = [table.read().filter(~F.col("date").isin(changed))] if counted else []
+        totals = union_all([gold.totals_of(silver.read_days(changed)), *kept]).hint("rebalance")
+        table.replace(totals, editions={str(day): edition for day, edition in editions.items()})
+    return _publish(table.read(), out_dir, run_date)
+
+
+def _publish(totals: DataFrame, out_dir: str, run_date: date) -> dict[str, DataFrame]:
+    spark = totals.sparkSession
 
     def publish(name: str) -> DataFrame:
-        build, _ = gold.GOLD_TABLES[name]
         table = SnapshotTable(spark, f"{out_dir}/gold/{name}/{run_date:%Y%m%d}")
-        table.replace(build(complete))
+        table.replace(gold.GOLD_TABLES[name].build(totals))
         stored = table.read()
         write_csv(stored, f"{out_dir}/exports/{name}_{run_date:%Y%m%d}")
         return stored
@@ -92,7 +109,7 @@ def publish_gold(
             F.lit(name).alias("table_name"),
             F.lit(day).cast("date").alias("run_date"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(gold.GOLD_TABLES[name][1])).alias("measure_total"),
+            F.zeroifnull(F.sum(gold.GOLD_TABLES[name].measure)).alias("measure_total"),
         )
         for name, table in write_gold(silver, out_dir, day or datetime.now(UTC).date()).items()
     )

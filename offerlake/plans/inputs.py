@@ -18,8 +18,9 @@ from offerlake.operators.matching.by_vectors import with_vectors
 from offerlake.operators.silver import bronze_to_silver, passing
 from offerlake.rules import Rules
 from offerlake.runtime import checkpoint
+from offerlake.sources.buckets import BucketedTable
 from offerlake.sources.catalog import read_table, read_table_or_empty
-from offerlake.sources.tables import AppendTable, DatedTable, SnapshotTable, VersionedFolder
+from offerlake.sources.tables import AppendTable, DatedTable, VersionedFolder
 
 
 def pages(spark: SparkSession, data_dir: str, run_dates: Sequence[date] | None) -> DataFrame:
@@ -47,15 +48,24 @@ def job_titles(spark: SparkSession, data_dir: str) -> list[vocabulary.JobTitle]:
     return vocabulary.title_list(read_table(spark, data_dir, "job_titles"))
 
 
-def silver(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The silver rows of ``bronze_offers``, computed on the fly."""
+def silver_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DatedTable | None:
+    """The silver table that an earlier job wrote, if any did."""
+    return _written(DatedTable, spark, "silver", out_dir, data_dir)
+
+
+def silver(spark: SparkSession, data_dir: str, rules: Rules, out_dir: str | None = None) -> DataFrame:
+    """The silver table or, if none was written, the silver rows of ``bronze_offers`` computed on the fly."""
+    if table := silver_table(spark, data_dir, out_dir):
+        return table.read()
     bronze = read_table(spark, data_dir, "bronze_offers", spread=True)
     return bronze_to_silver(bronze, skills(spark, data_dir, rules), rules)
 
 
 def silver_without_skills(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """:func:`silver` for jobs that don't need the skill configuration."""
-    return bronze_to_silver(read_table(spark, data_dir, "bronze_offers"), [], rules).drop("skills_detected")
+    table = silver_table(spark, data_dir)
+    rows = table.read() if table else bronze_to_silver(read_table(spark, data_dir, "bronze_offers"), [], rules)
+    return rows.drop("skills_detected")
 
 
 def checked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +78,14 @@ def valid_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.valid(checked_profiles(spark, data_dir))
 
 
+def offer_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> AppendTable | None:
+    """The operational offer table that a load wrote, if any did."""
+    return _written(AppendTable, spark, "offres_emploi", out_dir, data_dir)
+
+
 def offers(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, spread: bool = False) -> DataFrame:
-    """The operational offer table."""
-    table = _written(AppendTable, spark, "offres_emploi", out_dir, data_dir)
+    """The rows of the operational offer table."""
+    table = offer_table(spark, data_dir, out_dir)
     return table.read() if table else read_table(spark, data_dir, "offres_emploi", spread=spread)
 
 
@@ -78,14 +93,14 @@ def vector_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, or_empty: bool = False
 ) -> DataFrame:
     """The offers' vectors. With ``or_empty``, a missing store is no error."""
-    table = _written(SnapshotTable, spark, "offer_vectors", out_dir, data_dir)
+    table = _written(BucketedTable, spark, "offer_vectors", out_dir, data_dir)
     read = read_table_or_empty if or_empty else read_table
     return table.read() if table else read(spark, data_dir, "offer_vectors")
 
 
 def matchable_silver(spark: SparkSession, data_dir: str, rules: Rules, out_dir: str | None = None) -> DataFrame:
     """Silver's offers with a ``record_id``. Where they have none, it is a text that sorts in their order of arrival."""
-    table = _written(DatedTable, spark, "silver", out_dir, data_dir)
+    table = silver_table(spark, data_dir, out_dir)
     if table is None:
         return passing(read_table(spark, data_dir, "bronze_offers", spread=True), rules.quality)
     stored = table.read()
@@ -110,17 +125,22 @@ def embedded_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_one_space(
     requests: DataFrame, data_dir: str, out_dir: str | None = None, encoder: embeddings.Encoder | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """``requests`` and the stored offers, both with an ``embedding`` by the vector store's encoder.
+    """``requests`` and the stored offers, both with an ``embedding`` by the vector store's encoder."""
+    spark = requests.sparkSession
+    store = vector_store(spark, data_dir, out_dir)
+    return encoded_like(store, requests, encoder), with_vectors(offers(spark, data_dir, out_dir), store)
+
+
+def encoded_like(store: DataFrame, requests: DataFrame, encoder: embeddings.Encoder | None = None) -> DataFrame:
+    """``requests`` with an ``embedding`` that can be compared with those of ``store``.
 
     A request's own vector is an external one. For any other store its ``query_text`` is encoded instead.
     """
-    spark = requests.sparkSession
-    store = vector_store(spark, data_dir, out_dir)
     name = embeddings.encoder_name(store) or (encoder.name if encoder else embeddings.EXTERNAL)
-    if name != embeddings.EXTERNAL:
-        texts = requests.drop("embedding").withColumn("text", F.col("query_text"))
-        requests = checkpoint(embeddings.encoder_named(name, encoder)(texts))
-    return requests, with_vectors(offers(spark, data_dir, out_dir), store)
+    if name == embeddings.EXTERNAL and "embedding" in requests.columns:
+        return requests
+    texts = requests.drop("embedding").dropna(subset="query_text").withColumn("text", F.col("query_text"))
+    return checkpoint(embeddings.encoder_named(name, encoder)(texts))
 
 
 def _written[Table: VersionedFolder](

@@ -8,7 +8,6 @@ from offerlake.operators.vocabulary import RESUME_LISTS
 from offerlake.plans import inputs
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, output_folder
-from offerlake.sources.catalog import read_table
 from offerlake.sources.documents import simple_pdf_text
 from offerlake.sources.exports import write_report
 from offerlake.sources.files import resume_files
@@ -52,7 +51,7 @@ def skill_supply_demand(
 ) -> DataFrame:
     """For every skill, how often stored offers ask for it and how often résumés claim it."""
     return trends.supply_and_demand(
-        read_table(spark, data_dir, "offres_emploi", spread=True),
+        inputs.offers(spark, data_dir, spread=True),
         resumes.readable(extract_resume_text(spark, data_dir, pdf_text)),
         inputs.skills(spark, data_dir, rules, RESUME_LISTS),
     )

@@ -5,20 +5,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.expressions import or_else
 from offerlake.functions.vectors import has_direction
-from offerlake.operators.keyed import union_all
 from offerlake.operators.learning import categories, clusters, density, embeddings, fixed_radius, kmeans
-from offerlake.operators.learning.embeddings import Encoder, hashing_encoder
+from offerlake.operators.learning.embeddings import Encoder, hashing_encoder, term_count_encoder
 from offerlake.operators.matching import by_vectors
 from offerlake.plans import inputs
+from offerlake.plans.loading import OfferTable
 from offerlake.rules import DEFAULT_RULES, Rules
-from offerlake.runtime import measure, output_folder
-from offerlake.sources.catalog import read_table
+from offerlake.runtime import checkpoint, measure, output_folder
+from offerlake.sources.buckets import BucketedTable
 from offerlake.sources.exports import write_report
+from offerlake.sources.files import offer_files
 from offerlake.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+DEFAULT_PROBE = "Data Engineer Python SQL Spark Airflow"
+
 
 def embed_offers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = hashing_encoder
@@ -41,25 +45,67 @@ def refresh_embedding_store(
 
     The first refresh starts from the data folder's ``offer_vectors``, if any, whose encoder is 'external'.
     ``reports/vector_encoders`` counts the vectors per encoder. A store with several can't be searched;
-    ``rebuild`` encodes anew all that ``encoder`` didn't make.
+    ``rebuild`` encodes anew all that ``encoder`` didn't make. Only the buckets with a change are written.
     """
     out_dir = output_folder(spark, out_dir)
-    table = SnapshotTable(spark, f"{out_dir}/offer_vectors")
-    before = inputs.vector_store(spark, data_dir, out_dir, or_empty=True)
-    offers = inputs.offers(spark, data_dir, out_dir, spread=True)
-    table.replace(embeddings.refresh(offers, before, encoder, rebuild))
+    table, live = BucketedTable(spark, f"{out_dir}/offer_vectors"), inputs.offer_table(spark, data_dir, out_dir)
+    entries = embeddings.as_entries(inputs.vector_store(spark, data_dir, out_dir, or_empty=True))
+    offers, only_by = inputs.offers(spark, data_dir, out_dir, spread=True), encoder if rebuild else None
+    # Stored offers never change, so a sound store of an earlier offer table only lacks those added since.
+    new = live and live.added_since(table.notes().get("offers"))
+    if new is not None and entries.filter(~embeddings.is_reusable(only_by)).isEmpty():
+        offers, entries = new, entries.limit(0)
+
+    changes = measure(embeddings.pending_changes(offers, entries, only_by))
+    changed = F.broadcast(changes.frame) if changes.fits_broadcast else changes.frame
+    rows, outdated = embeddings.encoded(offers.join(changed, "id", "left_semi"), encoder), changed.limit(0)
+    if table.exists():
+        outdated = changed.filter("action != 'added'")
+    else:
+        rows = rows.union(entries.join(changed, "id", "left_anti"))
+    table.merge(rows, outdated, offers=live and live.last_name())
+
     makers = measure(table.read().groupBy("encoder").agg(F.count("*").alias("vectors")))
     write_report(makers.frame, out_dir, "vector_encoders")
     if makers.rows > 1:
         log.warning("The vector store holds vectors of %d encoders; rebuild it before searching it.", makers.rows)
-    dropped = before.join(offers, "id", "left_anti").select("id", F.lit("dropped").alias("action"))
-    return union_all([table.read(), dropped]).select("id", "action", "embedding", "encoder")
+    action = or_else("action", "reused").alias("action")
+    return table.read().join(changes.frame, "id", "full").select("id", action, "embedding", "encoder")
+
+
+def similarity_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the current vector store by probing it with every candidate's vector: size, best and mean cosine."""
+    store = inputs.vector_store(spark, data_dir, out_dir)
+    return by_vectors.probe_store(inputs.encoded_like(store, inputs.checked_profiles(spark, data_dir)), store)
+
+
+def probe_with_texts(probes: DataFrame, out_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """:func:`similarity_stats` for ``(probe, query_text)`` against the store in ``out_dir``, encoding no offer."""
+    store = BucketedTable(probes.sparkSession, f"{out_dir}/offer_vectors").read()
+    encoded = inputs.encoded_like(store, probes.withColumnRenamed("probe", "profile_id"), encoder)
+    return by_vectors.probe_store(encoded, store).withColumnRenamed("profile_id", "probe")
+
+
+def probe_live_vector_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = term_count_encoder
+) -> DataFrame:
+    """Load the offer files, refresh the vector store from the offer table, and probe it 'before' and 'after'.
+
+    The probes are a 'default' text and every valid profile's own. All vectors are by ``encoder``, and the
+    second refresh encodes only the offers that the load added.
+    """
+    out_dir = output_folder(spark, out_dir)
+    offers = OfferTable(spark, data_dir, out_dir)
+    asked = inputs.valid_profiles(spark, data_dir).selectExpr("string(profile_id) AS probe", "query_text")
+    probes = asked.union(spark.range(1, numPartitions=1).select(F.lit("default"), F.lit(DEFAULT_PROBE)))
 
+    def probed(stage: str) -> DataFrame:
+        refresh_embedding_store(spark, out_dir, out_dir, encoder, rebuild=True)
+        return checkpoint(probe_with_texts(probes, out_dir, encoder).select(F.lit(stage).alias("stage"), "*"))
 
-def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the vector store by probing it with every candidate's vector: size, best and mean cosine."""
-    probes = read_table(spark, data_dir, "candidate_profiles")
-    return by_vectors.probe_store(probes, read_table(spark, data_dir, "offer_vectors"))
+    before = probed("before")
+    offers.load_files(offer_files(spark, data_dir))
+    return before.union(probed("after"))
 
 
 def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,11 +52,22 @@ def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = True) -> No
     Spreadsheets need the byte-order mark to recognise the encoding. It rides on the first column's
     name, which puts it at the start of every file.
     """
+    _replace_export(_as_cells(rows, byte_order_mark), path, "csv")
+
+
+def write_csv_folders(rows: DataFrame, path: str, folder: str, values: Iterable[object]) -> None:
+    """:func:`write_csv` into ``<folder>=<value>`` for each of ``values``; one without rows gets just the header."""
+    cells = _as_cells(rows.select(*rows.drop(folder).columns, folder), byte_order_mark=True)
+    replace_partitions(cells, path, [folder], "csv")
+    for target in (f"{path}/{folder}={value}" for value in values):
+        if not Location(rows.sparkSession, target).exists():
+            _replace_export(cells.drop(folder).limit(0), target, "csv")
+
+
+def _as_cells(rows: DataFrame, byte_order_mark: bool) -> DataFrame:
     nested = (ArrayType, MapType, StructType)
     flat = rows.withColumns({f.name: F.to_json(f.name) for f in rows.schema if isinstance(f.dataType, nested)})
-    if byte_order_mark:
-        flat = flat.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    _replace_export(flat, path, "csv")
+    return flat.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0]) if byte_order_mark else flat
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

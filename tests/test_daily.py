@@ -81,8 +81,8 @@ def test_a_restart_loses_and_doubles_nothing(spark, week, out, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(daily, "write_warehouse", stop)
-        patch.setattr(daily, "write_gold", stop)
+        patch.setattr(daily, "update_warehouse", stop)
+        patch.setattr(daily, "update_gold", stop)
         daily_run(spark, week, out, boards=BOARDS)
     assert counts(spark, week, out, boards=BOARDS) == FINAL
     assert counts(spark, week, out, boards=BOARDS) == FINAL
