@@ -1,12 +1,12 @@
 """Facts read from the lower-cased text of a French or English résumé."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import ColumnOrName, as_column, first_case, let, or_else, texts
-from offerlake.functions.text import title_case, unicode_spaces
+from offerlake.functions.expressions import ColumnOrName, as_column, first_case
+from offerlake.functions.text import unicode_spaces
 
 # Phrases that state a number of years of experience, and phrases that state when a current job began.
 STATED_YEARS = (
@@ -23,8 +23,6 @@ MAX_STATED_YEARS = 40
 BANDS = (("5+ ans", 5), ("3-5 ans", 3), ("1-2 ans", 1))
 LOWEST_BAND = "Moins d'1 an"
 
-HEADING_LENGTH = 500
-
 
 def years_of_experience(lowered: ColumnOrName, current_year: int) -> Column:
     """The greatest plausible number of years that the text states or implies; null if it has none."""
@@ -42,14 +40,3 @@ def experience_band(years: ColumnOrName) -> Column:
     """The band for a number of years; unknown experience is the lowest."""
     years = as_column(years)
     return first_case([(years >= least, band) for band, least in BANDS], LOWEST_BAND)
-
-
-def job_title(lowered: ColumnOrName, titles: Sequence[str]) -> Column:
-    """The first of the lower-cased ``titles`` found in the heading, else anywhere; '' if none is."""
-    known = texts(titles)
-
-    def first_in(text: Column) -> Column:
-        return F.get(F.filter(known, lambda title: text.contains(title)), 0)
-
-    in_heading = let(F.substring(lowered, 1, HEADING_LENGTH), first_in)
-    return or_else(title_case(F.coalesce(in_heading, first_in(as_column(lowered)))), "")

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import mapped
-from offerlake.functions.terms import find_terms
+from offerlake.operators.dictionary import with_terms
+from offerlake.operators.keyed import Lookup, keep_first
 from offerlake.operators.search.arrays import matrix, total_of, unit_rows, with_computed
-from offerlake.operators.vocabulary import JobTitle
+from offerlake.operators.vocabulary import as_vocabulary
 from offerlake.schema import EMBEDDING_SIZE
 
 # Offers whose hashed id starts with one of these digits are kept out of training, to measure accuracy on.
@@ -28,14 +28,12 @@ class LinearModel(NamedTuple):
     offsets: np.ndarray
 
 
-def with_labels(offers: DataFrame, titles: Sequence[JobTitle]) -> DataFrame:
+def with_labels(offers: DataFrame, titles: Lookup) -> DataFrame:
     """Add the category of the first of ``titles`` that ``titre`` holds as ``label``, and ``held_out``."""
-    categories: dict[str, str] = {}
-    for title, category in titles:
-        if category is not None:
-            categories.setdefault(title, category)
-    label = mapped(F.get(find_terms("titre", list(categories)), 0), categories)
-    return offers.withColumns({"label": label, "held_out": F.substring(F.md5("id"), 1, 1).isin(*HELD_OUT_DIGITS)})
+    found = with_terms(offers, "terms", "titre", as_vocabulary(titles.table.frame))
+    labelled = titles.attach(found.withColumn("term", F.get("terms", 0)), ["id"])
+    held_out = F.substring(F.md5("id"), 1, 1).isin(*HELD_OUT_DIGITS)
+    return labelled.select(*offers.columns, F.col("category").alias("label"), held_out.alias("held_out"))
 
 
 def fit_categories(examples: DataFrame, categories: Sequence[str]) -> LinearModel | None:
@@ -77,8 +75,9 @@ def with_prediction(offers: DataFrame, model: LinearModel | None) -> DataFrame:
     return with_computed(offers, "predicted string", predict, drop=["embedding"])
 
 
-def categorize(offers: DataFrame, titles: Sequence[JobTitle]) -> DataFrame:
-    """``(id, label, held_out, predicted)`` for every offer."""
-    labelled = with_labels(offers, titles).select("id", "label", "held_out", "embedding")
-    categories = sorted({category for _, category in titles if category is not None})
+def categorize(offers: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(id, label, held_out, predicted)`` for every offer; ``titles`` are ``(order, term, category)``."""
+    known = Lookup(keep_first(titles.dropna(subset="category"), ["term"], ["order"]), ["term"])
+    labelled = with_labels(offers.select("id", "titre", "embedding"), known).drop("titre")
+    categories = known.table.frame.agg(F.sort_array(F.collect_set("category"))).first()[0]
     return with_prediction(labelled, fit_categories(labelled.filter("label IS NOT NULL AND NOT held_out"), categories))

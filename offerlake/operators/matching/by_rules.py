@@ -2,64 +2,69 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import or_else, texts
+from offerlake.functions.expressions import null_if, or_else
 from offerlake.functions.text import fold, searchable, split_list, trim, words
+from offerlake.operators.keyed import Lookup
 from offerlake.operators.matching.profiles import MAX_TOP_K
+from offerlake.operators.search.overlap import best_overlaps
+from offerlake.operators.search.postings import Postings
 from offerlake.operators.search.ranking import Ranking
-from offerlake.operators.search.signals import shared_terms, substrings
+from offerlake.operators.search.signals import shared_terms
+from offerlake.runtime import TILE_ROWS, checkpoint, measure
 from offerlake.schema import with_fields
 
 OFFER_DETAILS = ("id", "titre", "entreprise", "ville", "contrat", "salaire", "url")
 WISH_POINTS = 2
 
 
-def _if_given(wish: Column) -> Column:
-    """A list of ``wish`` alone, or an empty one if it is null or empty."""
-    return F.array_remove(F.array(or_else(wish, "")), "")
-
-
 def match_by_rules(
     profiles: DataFrame,
     offers: DataFrame,
     details: Sequence[str] = OFFER_DETAILS,
     profile_details: Sequence[str] = (),
 ) -> DataFrame:
-    """Each profile's ``top_k`` offers with a positive ``score``, and the points it is made of.
+    """Each profile's ``top_k`` offers with a positive ``score``, and their ``details``.
 
     A profile's ``competences`` may be a list or comma-separated. Words, skills and the city match as
     substrings, ignoring case; the contract must match exactly. Ties go to the lower ``record_id``.
+
+    Offers are ranked as posting lists, and only the winners get their details. A few profiles meet all offers
+    as they are read. For more than ``spark.offerlake.tileRows`` the lists are stored, and a profile skips those
+    that can't reach its last place.
     """
+    kept = ("profile_id", "top_k", *profile_details)
+    requests = measure(profiles.select(*kept, "titre", "competences", "contrat", "ville"))
     skills = split_list("competences") if dict(profiles.dtypes)["competences"] == "string" else "competences"
-    wishes = profiles.select(
-        "profile_id",
-        "top_k",
-        *profile_details,
-        words(F.lower("titre")).alias("title_words"),
-        F.transform(F.coalesce(skills, texts([])), lambda skill: F.lower(skill)).alias("skills"),
-        _if_given(trim("contrat")).alias("contracts"),
-        _if_given(fold("ville")).alias("cities"),
-    )
-    searched = ("titre", "competences_extraites", "description", "ville")
-    candidates = with_fields(offers, searched).select(
-        "record_id",
-        *details,
-        *[searchable(name).alias(f"_{name}") for name in searched],
-        _if_given(F.col("contrat")).alias("contracts"),
-    )
-    ranking = Ranking(
-        signals={
-            "title_hits": substrings("title_words", "_titre"),
-            "skill_hits": substrings("skills", "_competences_extraites", "_description"),
-            "contract_hit": shared_terms("contracts"),
-            "city_hit": substrings("cities", "_ville"),
-        },
-        weights={"contract_hit": WISH_POINTS, "city_hit": WISH_POINTS},
-        probe_columns=("profile_id", "top_k", *profile_details),
-        row_columns=("record_id", *details),
-        limit=MAX_TOP_K,
-        min_score=1,
-    )
-    return ranking.over_all(wishes, candidates).withColumn("score", F.col("score").cast("int"))
+    # One digest contains another only if the texts are equal.
+    wishes = {
+        "title": words(F.lower("titre")),
+        "skills": F.transform(skills, lambda skill: F.lower(skill)),
+        "contract": F.array_repeat(F.md5(null_if(trim("contrat"), "")), WISH_POINTS),
+        "city": F.array_repeat(fold("ville"), WISH_POINTS),
+    }
+    searched = {
+        "title": [searchable("titre")],
+        "skills": [searchable("competences_extraites"), searchable("description")],
+        "contract": [F.md5(or_else("contrat", ""))],
+        "city": [searchable("ville")],
+    }
+    postings = Postings(requests.frame, kept, wishes)
+    complete = with_fields(offers, ("titre", "competences_extraites", "description", "contrat", "ville"))
+    probes, listed = postings.of_requests(), postings.of_offers(complete, "record_id", searched)
+
+    if requests.rows <= TILE_ROWS.get(offers.sparkSession):
+        ranking = Ranking({"shared": shared_terms("members")}, kept, ("record_id",), MAX_TOP_K, min_score=1)
+        best = ranking.over_all(probes, listed)
+    else:
+        limit = requests.frame.agg(F.max("top_k")).first()[0]
+        best = best_overlaps(checkpoint(probes.select("profile_id", "members")), listed, limit)
+        best = best.join(requests.frame, "profile_id").filter("rank <= top_k")
+    winners = measure(best.select(*kept, "record_id", "rank", F.col("score").cast("int")))
+    described = complete.select("record_id", *details)
+    if winners.fits_broadcast:
+        return described.join(F.broadcast(winners.frame), "record_id")
+    wanted = described.join(winners.frame.select("record_id").distinct(), "record_id")
+    return Lookup(wanted, ["record_id"]).attach(winners.frame, ["profile_id"])

@@ -4,88 +4,24 @@ Parsed résumés only use known titles and skills. So every offer is searched on
 of the title words and skills that it contains, and a score is the overlap of two small sets.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import constant
-from offerlake.functions.text import searchable
+from offerlake.functions.text import searchable, words
 from offerlake.operators.keyed import Lookup
-from offerlake.operators.search.arrays import with_computed
 from offerlake.operators.search.overlap import best_overlaps
-from offerlake.operators.search.signals import occurrences
+from offerlake.operators.search.postings import Postings
 from offerlake.runtime import checkpoint
 
 
-def match_resume_bank(
-    resumes: DataFrame, offers: DataFrame, titles: Sequence[str], skills: Sequence[str], limit: int = 10
-) -> DataFrame:
+def match_resume_bank(resumes: DataFrame, offers: DataFrame, limit: int = 10) -> DataFrame:
     """Each résumé's best ``limit`` offers by title words and skills. Equal résumés are ranked once."""
-    terms = _Terms(titles, skills)
-    asked = checkpoint(terms.of_resumes(resumes))
-    asked = asked.withColumn("signature", F.col("members").cast("string"))
-    best = best_overlaps(asked.select("signature", "members").distinct(), terms.of_offers(offers), limit)
+    signature = F.to_json(F.struct("titre", "competences")).alias("signature")
+    asked = checkpoint(resumes.select("resume_id", signature, "titre", "competences"))
+    wishes = {"title": words(F.lower("titre")), "skills": F.transform("competences", lambda skill: F.lower(skill))}
+    searched = {"title": [searchable("titre")], "skills": [searchable("competences"), searchable("description")]}
+    postings = Postings(asked, ["signature"], wishes)
+    best = best_overlaps(postings.of_requests(), postings.of_offers(offers, "id", searched), limit)
     entry = F.struct("rank", "id", F.col("score").cast("int").alias("score"))
     lists = Lookup(best.groupBy("signature").agg(F.collect_list(entry).alias("matches")), ["signature"])
     return lists.attach(asked, ["resume_id"], "inner").select("resume_id", F.inline("matches"))
-
-
-class _Numbered(NamedTuple):
-    """Distinct ``needles``, each with the list of the ``numbers`` that it earns."""
-
-    needles: pa.Array
-    numbers: pa.ListArray
-
-    @classmethod
-    def of(cls, terms: Iterable[str], first_number: int = 0) -> "_Numbered":
-        numbers = defaultdict(list)
-        for number, term in enumerate(terms, first_number):
-            numbers[term].append(number)
-        return cls(pa.array(list(numbers), pa.string()), pa.array(list(numbers.values()), pa.list_(pa.int64())))
-
-    def found_in(self, *columns: pa.Array) -> np.ndarray:
-        """The rows that contain a needle, above the numbers that they earn."""
-        row, needle = occurrences(self.needles, *columns)
-        earned = self.numbers.take(needle)
-        return np.stack([np.repeat(row, earned.value_lengths().to_numpy()), earned.flatten().to_numpy()])
-
-
-class _Terms:
-    """Numbers for everything that can earn a point: the words of the titles, then the skills."""
-
-    def __init__(self, titles: Sequence[str], skills: Sequence[str]):
-        # A word that a title repeats scores each time, so each repetition gets a number of its own.
-        numbers: dict[tuple[str, int], int] = {}
-        self._by_title = {}
-        for title in map(str.lower, titles):
-            words = title.split()
-            repetitions = [(word, words[:place].count(word)) for place, word in enumerate(words)]
-            self._by_title[title] = [numbers.setdefault(entry, len(numbers)) for entry in repetitions]
-        self._words = [word for word, _ in numbers]
-        self._by_skill = {skill: number for number, skill in enumerate(skills, len(numbers))}
-
-    def of_resumes(self, resumes: DataFrame) -> DataFrame:
-        by_title = constant(self._by_title, "map<string,array<int>>")
-        by_skill = constant(self._by_skill, "map<string,int>")
-        of_title = F.coalesce(F.try_element_at(by_title, F.lower("titre")), F.array())
-        of_skills = F.transform("competences", lambda skill: by_skill[skill])
-        return resumes.select("resume_id", F.sort_array(F.concat(of_title, of_skills)).alias("members"))
-
-    def of_offers(self, offers: DataFrame) -> DataFrame:
-        words, skills = _Numbered.of(self._words), _Numbered.of(map(str.lower, self._by_skill), len(self._words))
-
-        def contained(chunk: pa.RecordBatch) -> list[pa.Array]:
-            found = words.found_in(chunk["titre"]), skills.found_in(chunk["competences"], chunk["description"])
-            row, number = np.hstack(found)
-            order = np.lexsort((number, row))
-            offsets = np.searchsorted(row[order], np.arange(chunk.num_rows + 1))
-            return [pa.ListArray.from_arrays(offsets.astype(np.int32), number[order].astype(np.int32))]
-
-        searched = ("titre", "competences", "description")
-        lowered = offers.select("id", *[searchable(name).alias(name) for name in searched])
-        return with_computed(lowered, "members array<int>", contained, drop=searched)

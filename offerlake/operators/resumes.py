@@ -1,20 +1,22 @@
 """From uploaded résumé files to candidate profiles."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.resumes import experience_band, job_title, years_of_experience
-from offerlake.functions.terms import find_terms
-from offerlake.functions.text import WHITE_SPACE
-from offerlake.runtime import INFLATED_BYTES
+from offerlake.functions.expressions import or_else
+from offerlake.functions.resumes import experience_band, years_of_experience
+from offerlake.functions.text import WHITE_SPACE, title_case
+from offerlake.operators.dictionary import Vocabulary, with_terms
+from offerlake.runtime import INFLATED_BYTES, checkpoint
 from offerlake.sources.documents import TooLarge, docx_text, simple_pdf_text
 
 MIN_TEXT_LENGTH = 30
 MAX_SKILLS = 12
+HEADING_LENGTH = 500
 
 Extractor = Callable[[bytes], str]
 
@@ -71,12 +73,21 @@ def with_experience(texts: DataFrame, current_year: int) -> DataFrame:
     return counted.withColumn("experience", experience_band("years"))
 
 
-def to_profiles(texts: DataFrame, titles: Sequence[str], skills: Sequence[str], current_year: int) -> DataFrame:
-    """Each readable résumé's job title, first skills and experience band."""
-    return with_experience(texts, current_year).select(
+def to_profiles(texts: DataFrame, titles: Vocabulary, skills: Vocabulary, current_year: int) -> DataFrame:
+    """Each readable résumé's job title, first skills and experience band.
+
+    The title is the first of ``titles`` found in the heading, else anywhere; '' if there is none.
+    """
+    found = with_experience(texts, current_year)
+    if isinstance(titles, DataFrame) or isinstance(skills, DataFrame):
+        found = checkpoint(found)
+    heading, whole = F.substring("lowered", 1, HEADING_LENGTH), F.when(F.size("in_heading") == 0, F.col("lowered"))
+    for name, text in {"in_heading": heading, "anywhere": whole}.items():
+        found = with_terms(found, name, text, titles, whole_words=False)
+    return with_terms(found, "skills", "lowered", skills).select(
         "resume_id",
-        job_title("lowered", titles).alias("titre"),
-        F.slice(find_terms("lowered", skills), 1, MAX_SKILLS).alias("competences"),
+        or_else(title_case(F.get(F.concat("in_heading", "anywhere"), 0)), "").alias("titre"),
+        F.slice("skills", 1, MAX_SKILLS).alias("competences"),
         "experience",
         F.length("text").alias("raw_length"),
     )

@@ -19,12 +19,16 @@ from offerlake.operators.search.signals import shared_terms
 from offerlake.runtime import TILE_ROWS, checkpoint
 
 SEED_TILES = 8
+# Any order of the members is exact, so only the most common are put in order and all others come before them.
+ORDERED_MEMBERS = 1024
+# Rows with more members left than this share a cell, which bounds the cells that a probe lists.
+DISTINCT_LENGTHS = 64
 
 
 def best_overlaps(probes: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
     """For each probe, the ``limit`` rows that share the most ``members`` with it, at least one.
 
-    Both sides have a key and then ``members``: sorted, distinct numbers of a bounded vocabulary.
+    Both sides have a key and then ``members``: sorted, distinct numbers.
     Returns both keys, ``score`` and ``rank``; ties go to the lower row key.
     """
     probe_key, row_key = probes.columns[0], rows.columns[0]
@@ -63,14 +67,15 @@ def _split_off_largest(rows: DataFrame, wanted: int) -> tuple[DataFrame, DataFra
 
 def _filtered(probes: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The probes with their ``cells`` and the rows once per ``cell``: a member and how many are left from it on."""
-    frequencies = rows.select(F.explode("members").alias("member")).groupBy("member").count().collect()
-    rare_first = constant([member for member, _ in sorted(frequencies, key=lambda row: row[::-1])], "array<int>")
-    longest = probes.agg(F.max(F.array_size("members"))).first()[0] or 1
+    frequencies = rows.select(F.explode("members").alias("member")).groupBy("member").count()
+    commonest = frequencies.orderBy(F.desc("count"), "member").take(ORDERED_MEMBERS)
+    common = constant([member for member, _ in reversed(commonest)], "array<long>")
+    longest = min(probes.agg(F.max(F.array_size("members"))).first()[0] or 1, DISTINCT_LENGTHS)
 
     def cell(member: Column, left: Column) -> Column:
         return member * longest + F.least(left, F.lit(longest)) - 1
 
-    ordered = F.array_intersect(rare_first, "members")
+    ordered = F.concat(F.array_except("members", common), F.array_intersect(common, "members"))
     floor = F.col("floor").cast("int")
     prefix = F.slice(ordered, 1, F.greatest(F.array_size(ordered) - floor + 1, F.lit(0)))
     cells = F.flatten(F.transform(prefix, lambda member: F.sequence(cell(member, floor), cell(member, F.lit(longest)))))

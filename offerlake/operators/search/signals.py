@@ -19,6 +19,8 @@ DENSE_SHARE = 1 / 1000
 # The columns of one such product, and the pairs that are expanded from posting lists at once.
 SLAB_TERMS = 512
 SLAB_PAIRS = 1 << 19
+# A needle of one character occurs all over a text. Up to this many are looked for apart, each until its first hit.
+SINGLE_CHARACTERS = 16
 
 
 def cosine(probes: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
@@ -42,36 +44,44 @@ def shared_terms(terms: str, probe_weights: str | None = None, row_weights: str
     return score
 
 
-def substrings(needles: str, *texts: str) -> Signal:
-    """How many of a probe's non-empty ``needles`` occur in at least one of a row's non-null ``texts``."""
+def substrings(needles: str, text: str) -> Signal:
+    """How many of a probe's non-empty ``needles`` occur in a row's non-null ``text``."""
 
     def score(probes: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         asked = pc.unique(probes[needles].flatten())
-        row, needle = occurrences(asked, *[rows[name] for name in texts])
+        row, needle = NeedleFinder(asked).occurrences(rows[text])
         found = _Postings(rows.num_rows, row, needle, np.ones(len(row), np.float32))
         return _sparse_product(_Postings.of(probes, needles, asked), found, len(asked))
 
     return score
 
 
-def occurrences(needles: pa.Array, *columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted pairs of a row and one of the distinct ``needles`` that one of its text ``columns`` contains.
-
-    An Aho-Corasick automaton reads each column once, however many needles there are.
-    """
-    automaton, pairs = ahocorasick.Automaton(ahocorasick.STORE_INTS), [np.zeros(0, np.int64)]
-    for number, needle in enumerate(needles.to_numpy(zero_copy_only=False)):
-        automaton.add_word(needle, number)
-    automaton.make_automaton()
-    for column in columns if len(automaton) else ():
-        matches = automaton.iter("".join(column.to_numpy(zero_copy_only=False)))
-        last, needle = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        lengths = pc.utf8_length(column).to_numpy()
-        starts = np.cumsum(lengths, dtype=np.int64) - lengths
-        row = np.searchsorted(starts, last, side="right") - 1
-        within_one_text = last + 1 - pc.utf8_length(needles).to_numpy()[needle] >= starts[row]
-        pairs.append((row * len(needles) + needle)[within_one_text])
-    return np.divmod(np.unique(np.concatenate(pairs)), len(needles))
+class NeedleFinder:
+    """An Aho-Corasick automaton of distinct ``needles``, which reads a text once however many there are."""
+
+    def __init__(self, needles: pa.Array):
+        self._lengths = pc.utf8_length(needles).to_numpy()
+        waiting = dict(enumerate(needles.to_pylist()))
+        self._apart = {n: waiting.pop(n) for n in np.flatnonzero(self._lengths == 1)[:SINGLE_CHARACTERS].tolist()}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, needle in waiting.items():
+            self._automaton.add_word(needle, number)
+        self._automaton.make_automaton()
+
+    def occurrences(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted pairs of a row and a needle that its text contains."""
+        count, pairs = len(self._lengths), [np.zeros(0, np.int64)]
+        for number, needle in self._apart.items():
+            pairs.append(np.flatnonzero(pc.match_substring(column, needle)) * count + number)
+        if len(self._automaton):
+            matches = self._automaton.iter("".join(column.to_numpy(zero_copy_only=False)))
+            last, needle = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+            lengths = pc.utf8_length(column).to_numpy()
+            starts = np.cumsum(lengths, dtype=np.int64) - lengths
+            row = np.searchsorted(starts, last, side="right") - 1
+            within_one_text = last + 1 - self._lengths[needle] >= starts[row]
+            pairs.append((row * count + needle)[within_one_text])
+        return np.divmod(np.unique(np.concatenate(pairs)), count)
 
 
 class _Postings(NamedTuple):

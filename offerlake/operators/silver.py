@@ -9,8 +9,8 @@ from offerlake.functions.contracts import contract_class
 from offerlake.functions.expressions import any_of, first_case, percent
 from offerlake.functions.locations import canonical_city, postal_code, region, without_country
 from offerlake.functions.salaries import annual_salary
-from offerlake.functions.terms import find_terms
 from offerlake.functions.text import is_blank, is_shorter
+from offerlake.operators.dictionary import Vocabulary, with_terms
 from offerlake.rules import DEFAULT_RULES, LocationRules, QualityRules, Rules, SalaryRules
 from offerlake.schema import DERIVED_FIELDS, with_fields
 
@@ -49,22 +49,19 @@ def with_location(offers: DataFrame, rules: LocationRules = LocationRules()) ->
     )
 
 
-def to_silver(offers: DataFrame, skills: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+def to_silver(offers: DataFrame, skills: Vocabulary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The passing records with contract class, annual salary, clean location and skills added.
 
-    Input columns pass unchanged and repeats stay. Works on streams too.
+    Input columns pass unchanged and repeats stay. With a list of ``skills`` this works on streams too.
     """
     kept = with_fields(passing(offers, rules.quality), SOURCE_FIELDS)
-    derived = with_location(with_salary(kept, rules.salary), rules.location).withColumns(
-        {
-            "contrat_normalized": contract_class("contrat", rules.contracts),
-            "skills_detected": find_terms("description", skills),
-        }
-    )
+    cleaned = with_location(with_salary(kept, rules.salary), rules.location)
+    classed = cleaned.withColumn("contrat_normalized", contract_class("contrat", rules.contracts))
+    derived = with_terms(classed, "skills_detected", "description", skills)
     return derived.select(*[name for name in offers.columns if name not in DERIVED_FIELDS], *DERIVED_FIELDS)
 
 
-def bronze_to_silver(bronze: DataFrame, skills: Sequence[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+def bronze_to_silver(bronze: DataFrame, skills: Vocabulary, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """:func:`to_silver` for landed records: their board and run become ``_source`` and ``_processed_at``."""
     silver = to_silver(bronze.drop("landed_at"), skills, rules)
     return silver.withColumns({"_source": F.col("board"), "_processed_at": F.col("run_at")}).drop("board", "run_at")

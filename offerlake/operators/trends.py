@@ -1,25 +1,24 @@
 """Skill demand over time, and against what candidates offer."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.dates import utc_week_start
-from offerlake.functions.expressions import texts
-from offerlake.functions.terms import find_terms
+from offerlake.operators.dictionary import Vocabulary, term_table, with_terms
 from offerlake.operators.keyed import keep_first
+from offerlake.runtime import checkpoint
 
 # Every text is also counted under this key, which no skill has. One aggregation then gives both the
 # counts and the totals to divide them by.
 _ALL = ""
 
 
-def _skills_and_all(text: str, skills: Sequence[str]) -> Column:
-    return F.explode(F.array_append(find_terms(text, skills), _ALL)).alias("skill")
+def _mentions(rows: DataFrame, by: Column, skills: Vocabulary) -> DataFrame:
+    found = with_terms(rows, "skills", "description", skills)
+    return found.select(by, F.explode(F.array_append("skills", _ALL)).alias("skill"))
 
 
-def weekly_demand(offers: DataFrame, skills: Sequence[str]) -> DataFrame:
+def weekly_demand(offers: DataFrame, skills: Vocabulary) -> DataFrame:
     """Per week and skill: new offers that ask for it, their share, and the change on the week before.
 
     An offer is new in the week of the first record with its id. Repeats are dropped before any
@@ -27,7 +26,7 @@ def weekly_demand(offers: DataFrame, skills: Sequence[str]) -> DataFrame:
     """
     identified = offers.dropna(subset=["id"]).select("id", "record_id", "run_at", "description")
     new = keep_first(identified, ["id"], ["record_id"])
-    mentions = new.select(utc_week_start("run_at").alias("week_start"), _skills_and_all("description", skills))
+    mentions = _mentions(new, utc_week_start("run_at").alias("week_start"), skills)
     counts = mentions.groupBy("week_start", "skill").agg(F.count("*").alias("offers"))
 
     history = Window.partitionBy("skill").orderBy("week_start")
@@ -47,24 +46,17 @@ def weekly_demand(offers: DataFrame, skills: Sequence[str]) -> DataFrame:
     return trend.filter(F.col("skill") != _ALL)
 
 
-def supply_and_demand(offers: DataFrame, resumes: DataFrame, skills: Sequence[str]) -> DataFrame:
+def supply_and_demand(offers: DataFrame, resumes: DataFrame, skills: Vocabulary) -> DataFrame:
     """For every skill, how many offers ask for it and how many résumés claim it."""
-    asked = offers.select(F.lit(True).alias("asked"), F.col("description").alias("text"))
-    claimed = resumes.select(F.lit(False).alias("asked"), "text")
-    mentions = asked.unionByName(claimed).select("asked", _skills_and_all("text", skills))
-    tally = F.struct(F.count_if("asked").alias("offers"), F.count_if(~F.col("asked")).alias("resumes"))
-    counts = mentions.groupBy("skill").agg(tally.alias("tally"))
-    # At most one entry per vocabulary term.
-    table = counts.agg(F.map_from_entries(F.collect_list(F.struct("skill", "tally"))).alias("tallies"))
-
-    def count(skill: Column, side: str) -> Column:
-        return F.zeroifnull(F.try_element_at("tallies", skill)[side])
-
-    skill, everything = F.col("skill"), F.lit(_ALL)
-    return table.withColumn("skill", F.explode(texts(skills))).select(
-        "skill",
-        count(skill, "offers").alias("offers"),
-        count(skill, "resumes").alias("resumes"),
-        F.try_divide(count(skill, "offers"), count(everything, "offers")).alias("offer_share"),
-        F.try_divide(count(skill, "resumes"), count(everything, "resumes")).alias("resume_share"),
+    asked = offers.selectExpr("true AS asked", "id", "description")
+    mentions = _mentions(asked.union(resumes.selectExpr("false", "string(resume_id)", "text")), F.col("asked"), skills)
+    sides = F.count_if("asked").alias("offers"), F.count_if(~F.col("asked")).alias("resumes")
+    counts = checkpoint(mentions.groupBy("skill").agg(*sides))
+    _, all_offers, all_resumes = counts.filter(F.col("skill") == _ALL).first() or (_ALL, 0, 0)
+    listed = term_table(offers.sparkSession, skills).toDF("skill").join(counts, "skill", "left").fillna(0)
+    return listed.withColumns(
+        {
+            "offer_share": F.try_divide("offers", F.lit(all_offers)),
+            "resume_share": F.try_divide("resumes", F.lit(all_resumes)),
+        }
     )

@@ -1,24 +1,21 @@
-"""The skill and job title lists. They are configuration, and end up as literals in a plan."""
+"""The skill and job title lists. Short ones end up as literals in a plan, and long ones stay tables."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.expressions import texts
-from offerlake.functions.text import WHITE_SPACE, trim
+from offerlake.functions.text import trim
+from offerlake.operators.dictionary import Vocabulary
 from offerlake.operators.keyed import keep_first, numbered
 from offerlake.rules import SkillTerm
-from offerlake.runtime import LISTED_TERMS
+from offerlake.runtime import BROADCAST_BYTES, as_table
 
 OFFER_LISTS = ("hard_skills", "soft_skills")
 RESUME_LISTS = (*OFFER_LISTS, "builtin")
-
-
-class JobTitle(NamedTuple):
-    title: str
-    category: str | None
+# About what a term takes in every task once it is compiled into a pattern.
+LITERAL_BYTES = 1024
 
 
 def with_configured_skills(skill_terms: DataFrame, skills: Sequence[SkillTerm]) -> DataFrame:
@@ -42,24 +39,24 @@ def flatten_terms(skill_terms: DataFrame, lists: Sequence[str] = RESUME_LISTS) -
     return ordered.select(F.col("position").cast("int"), "term", "term_list")
 
 
-def skill_list(skill_terms: DataFrame, lists: Sequence[str] = OFFER_LISTS) -> list[str]:
-    """The terms of :func:`flatten_terms` as a list, to search texts for."""
-    spellings: dict[str, str] = {}
-    for row in sorted(_configuration(_listed(skill_terms, lists))):
-        spellings.setdefault(row.term.lower(), row.term)
-    return list(spellings.values())
+def skill_list(skill_terms: DataFrame, lists: Sequence[str] = OFFER_LISTS) -> Vocabulary:
+    """The terms of :func:`flatten_terms`, to search texts for."""
+    return as_vocabulary(_listed(skill_terms, lists))
 
 
-def title_list(job_titles: DataFrame) -> list[JobTitle]:
-    """The non-blank titles in lower case, longest and so most specific first."""
-    rows = sorted(_configuration(job_titles), key=lambda row: row.title_id)
-    titles = [JobTitle(row.title.strip(WHITE_SPACE).lower(), row.category) for row in rows]
-    return sorted((entry for entry in titles if entry.title), key=lambda entry: -len(entry.title))
+def title_entries(job_titles: DataFrame) -> DataFrame:
+    """The non-blank titles as a lower-case ``term`` with its ``category``; in ``order`` the most specific is first."""
+    title = F.lower(trim("title"))
+    order = F.struct((-F.length(title)).alias("brevity"), "title_id").alias("order")
+    return job_titles.select(order, title.alias("term"), "category").filter(F.col("term") != "")
 
 
-def _configuration(table: DataFrame) -> list[Row]:
-    limit = LISTED_TERMS.get(table.sparkSession)
-    rows = table.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"A list of skills or titles has over {limit} entries; raise {LISTED_TERMS.key}.")
-    return rows
+def as_vocabulary(entries: DataFrame) -> Vocabulary:
+    """The first spelling by ``order`` of each ``term``: a list if that is small enough to broadcast, else a table."""
+    entries, most = entries.select("order", "term"), BROADCAST_BYTES.get(entries.sparkSession) // LITERAL_BYTES
+    if len(listed := entries.take(most + 1)) > most:
+        return as_table(keep_first(entries.withColumn("key", F.lower("term")), ["key"], ["order"]).drop("key"))
+    spellings: dict[str, str] = {}
+    for _, term in sorted(listed):
+        spellings.setdefault(term.lower(), term)
+    return list(spellings.values())

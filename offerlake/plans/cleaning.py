@@ -7,8 +7,8 @@ from offerlake.functions.contracts import contract_class
 from offerlake.functions.dates import parse_date, utc_date
 from offerlake.functions.expressions import null_if
 from offerlake.functions.identity import content_id
-from offerlake.functions.terms import find_terms
 from offerlake.operators import vocabulary
+from offerlake.operators.dictionary import with_terms
 from offerlake.operators.silver import with_location, with_salary
 from offerlake.plans import inputs
 from offerlake.rules import ARBEITNOW_CONTRACTS, DEFAULT_RULES, FRANCE_TRAVAIL_CONTRACTS, Rules
@@ -39,9 +39,9 @@ def clean_locations(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def extract_skills(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The configured skills that each record's description names as whole words."""
-    skills = find_terms("description", inputs.skills(spark, data_dir, rules))
-    bronze = read_table(spark, data_dir, "bronze_offers", spread=True)
-    return bronze.select("record_id", skills.alias("skills_detected"))
+    bronze = read_table(spark, data_dir, "bronze_offers", spread=True).select("record_id", "description")
+    found = with_terms(bronze, "skills_detected", "description", inputs.skills(spark, data_dir, rules))
+    return found.drop("description")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.dates import on_utc_dates
 from offerlake.operators import vocabulary
+from offerlake.operators.dictionary import Vocabulary
 from offerlake.operators.learning import embeddings
 from offerlake.operators.matching import profiles
 from offerlake.operators.matching.by_vectors import with_vectors
@@ -38,14 +39,14 @@ def skill_terms(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 
 def skills(
     spark: SparkSession, data_dir: str, rules: Rules, lists: Sequence[str] = vocabulary.OFFER_LISTS
-) -> list[str]:
+) -> Vocabulary:
     """The vocabulary to search texts for, by default that for offers."""
     return vocabulary.skill_list(skill_terms(spark, data_dir, rules), lists)
 
 
-def job_titles(spark: SparkSession, data_dir: str) -> list[vocabulary.JobTitle]:
-    """The known job titles, most specific first."""
-    return vocabulary.title_list(read_table(spark, data_dir, "job_titles"))
+def job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known job titles with their categories, and an order in which the most specific is first."""
+    return vocabulary.title_entries(read_table(spark, data_dir, "job_titles"))
 
 
 def silver_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DatedTable | None:

@@ -13,7 +13,6 @@ from offerlake.operators.matching.resume_bank import match_resume_bank
 from offerlake.operators.resumes import Extractor
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import COSINE, CellIndex
-from offerlake.operators.vocabulary import RESUME_LISTS
 from offerlake.plans import inputs
 from offerlake.plans.resumes import extract_resume_text, resume_profiles
 from offerlake.rules import DEFAULT_RULES, Rules
@@ -77,10 +76,8 @@ def match_all_resumes(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, pdf_text: Extractor = simple_pdf_text
 ) -> DataFrame:
     """The ten best stored offers by title words and skills for every résumé in the bank."""
-    titles = [entry.title for entry in inputs.job_titles(spark, data_dir)]
-    skills = inputs.skills(spark, data_dir, rules, RESUME_LISTS)
-    bank = resumes.to_profiles(extract_resume_text(spark, data_dir, pdf_text), titles, skills, rules.current_year)
-    return match_resume_bank(bank, inputs.offers(spark, data_dir, spread=True), titles, skills)
+    bank = resume_profiles(extract_resume_text(spark, data_dir, pdf_text), data_dir, rules)
+    return match_resume_bank(bank, inputs.offers(spark, data_dir, spread=True))
 
 
 def recommend_semantic(

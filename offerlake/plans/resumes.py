@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import resumes, trends
 from offerlake.operators.resumes import Extractor
-from offerlake.operators.vocabulary import RESUME_LISTS
+from offerlake.operators.vocabulary import RESUME_LISTS, as_vocabulary
 from offerlake.plans import inputs
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, output_folder
@@ -21,7 +21,7 @@ def extract_resume_text(spark: SparkSession, data_dir: str, pdf_text: Extractor
 def resume_profiles(texts: DataFrame, data_dir: str, rules: Rules) -> DataFrame:
     """The profiles of extracted résumé ``texts``, by the data folder's titles and skills."""
     spark = texts.sparkSession
-    titles = [entry.title for entry in inputs.job_titles(spark, data_dir)]
+    titles = as_vocabulary(inputs.job_titles(spark, data_dir))
     return resumes.to_profiles(texts, titles, inputs.skills(spark, data_dir, rules, RESUME_LISTS), rules.current_year)
 
 

@@ -31,8 +31,7 @@ TILE_ROWS = Limit("spark.offerlake.tileRows", 8192)
 TASK_EDGES = Limit("spark.offerlake.taskEdges", 500_000)
 BUCKET_ROWS = Limit("spark.offerlake.bucketRows", 131_072)
 SPLIT_BYTES = Limit("spark.offerlake.splitBytes", 4 << 20)
-# Crossing one of these is reported: a longer list fails the job, and a larger résumé or record is rejected.
-LISTED_TERMS = Limit("spark.offerlake.listedTerms", 1_000_000)
+# A résumé or a single record beyond this size is rejected and reported.
 INFLATED_BYTES = Limit("spark.offerlake.inflatedBytes", 256 << 20)
 
 

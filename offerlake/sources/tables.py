@@ -173,6 +173,6 @@ class AppendTable(VersionedFolder):
         names = list(map(version_name, versions))
         return self._read(versions[names.index(name) + 1 :]) if name in names else None
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add all of ``rows`` or, on failure, none; return their number."""
-        return self._write(rows, keep_empty=not self.exists())
+        return self._write(rows, keep_empty=not self.exists(), **notes)

@@ -10,6 +10,7 @@ from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import output_folder
 from offerlake.schema import DERIVED_FIELDS
 from offerlake.sources.catalog import stream_table
+from offerlake.sources.tables import AppendTable
 from offerlake.streaming.runner import catch_up, keep_current, state_on_disk
 
 
@@ -22,14 +23,18 @@ def stream_silver(
 ) -> DataFrame:
     """Append newly landed records to a silver table instead of rebuilding it; return its derived columns.
 
-    The file sink's log makes a replayed batch harmless.
+    A batch is committed with its number, which turns a replay of it away.
     """
     out_dir = output_folder(spark, out_dir)
-    path = f"{out_dir}/silver_stream"
+    table, skills = AppendTable(spark, f"{out_dir}/silver_stream"), inputs.skills(spark, data_dir, rules)
+
+    def clean(records: DataFrame, batch: int) -> None:
+        if table.notes().get("batch") != batch:
+            table.append(bronze_to_silver(records, skills, rules), batch=batch)
+
     bronze = stream_table(spark, data_dir, "bronze_offers", files_per_batch, spread=True)
-    silver = bronze_to_silver(bronze, inputs.skills(spark, data_dir, rules), rules)
-    catch_up(silver.writeStream.format("parquet").option("path", path), out_dir, "silver")
-    stored = spark.read.schema(silver.schema).parquet(path)
+    catch_up(bronze.writeStream.foreachBatch(clean), out_dir, "silver")
+    stored = table.read() if table.exists() else bronze_to_silver(spark.createDataFrame([], bronze.schema), [], rules)
     return stored.select("record_id", "id", "titre", *DERIVED_FIELDS, "_source", "_processed_at")
 
 

@@ -14,7 +14,7 @@ import pytest
 from offerlake.operators.learning import embeddings
 from offerlake.operators.learning.embeddings import model_encoder
 from offerlake.operators.search.arrays import CHUNK_ROWS
-from offerlake.operators.search.signals import occurrences, shared_terms, substrings
+from offerlake.operators.search.signals import NeedleFinder, shared_terms, substrings
 from offerlake.plans import recommending, vectors
 from offerlake.rules import Rules, SimilarityRules
 from tests.support import json_lines, keyed, md5, offer, record, rows, stored, vector
@@ -187,5 +187,5 @@ def test_thousands_of_distinct_profiles_are_scored_exactly_within_128_mib():
 
 
 def test_needles_may_overlap_but_not_span_two_texts():
-    row, needle = occurrences(pa.array(["ab", "b", "😀a", "ba"]), pa.array(["😀a", "", "bab", "a"]))
+    row, needle = NeedleFinder(pa.array(["ab", "b", "😀a", "ba"])).occurrences(pa.array(["😀a", "", "bab", "a"]))
     assert list(zip(row, needle)) == [(0, 2), (2, 0), (2, 1), (2, 3)]

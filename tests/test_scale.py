@@ -20,7 +20,8 @@ from offerlake.operators.search.signals import shared_terms
 from offerlake.operators.silver import bronze_to_silver
 from offerlake.plans import cleaning, gold, inputs, profiling, recommending, standardizing, vectors
 from offerlake.plans.silver_sql import SILVER_OFFERS
-from offerlake.runtime import BROADCAST_BYTES, LISTED_TERMS, TASK_EDGES, TILE_ROWS, shared_folder
+from offerlake.rules import DEFAULT_RULES
+from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, shared_folder
 from offerlake.sources.catalog import SCHEMAS, read_table
 from tests.support import NP, DataFolder, assert_same_rows, keyed, record, rows, stored
 
@@ -100,13 +101,13 @@ def test_checkpoints_go_to_the_shared_folder_and_a_cluster_must_name_one():
             shared_folder(session(master, {}))
 
 
-def test_a_vocabulary_may_be_as_long_as_its_setting_allows(spark, data, setting):
+def test_a_long_vocabulary_gives_the_same_skills_joined_as_listed(spark, data, setting):
     terms = [{"term_id": number, "term_list": "hard_skills", "term": f"Skill{number}"} for number in range(50_001)]
     data.add("skill_terms", terms).add("bronze_offers", [record(1, description="skill50000, skill7 skill50001")])
-    assert cleaning.extract_skills(spark, data).collect() == [(1, ["Skill7", "Skill50000"])]
-    setting(LISTED_TERMS.key, 50_000)
-    with pytest.raises(ValueError, match=LISTED_TERMS.key):
-        cleaning.extract_skills(spark, data)
+    for broadcast_bytes, is_listed in [(BROADCAST_BYTES.default, False), (64 << 20, True)]:
+        setting(BROADCAST_BYTES.key, broadcast_bytes)
+        assert isinstance(inputs.skills(spark, data, DEFAULT_RULES), list) == is_listed
+        assert cleaning.extract_skills(spark, data).collect() == [(1, ["Skill7", "Skill50000"])]
 
 
 def test_numbering_has_no_gaps_across_partitions(spark, setting):
