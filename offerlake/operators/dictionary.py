@@ -45,10 +45,15 @@ def with_terms(
     """
     if not isinstance(vocabulary, DataFrame):
         return rows.withColumn(name, find_terms(text, vocabulary) if whole_words else _contained(text, vocabulary))
+    return with_entries(rows, name, text, vocabulary, whole_words).withColumn(name, F.col(name)["term"])
+
+
+def with_entries(rows: DataFrame, name: str, text: ColumnOrName, table: DataFrame, whole_words: bool) -> DataFrame:
+    """:func:`with_terms` by the join, with each term as a struct of its ``order`` and itself."""
     keyed = rows.withColumn("_digest", F.unhex(F.sha2(searchable(text), 256)))
     distinct = as_table(keyed.select("_digest", searchable(text).alias("text")).distinct())
-    found = Lookup(_joined(distinct, vocabulary, whole_words), ["_digest"], as_table).attach(keyed, rows.columns)
-    return found.withColumn(name, F.coalesce("_terms", texts([]))).drop("_digest", "_terms")
+    found = Lookup(_joined(distinct, table, whole_words), ["_digest"], as_table).attach(keyed, rows.columns)
+    return found.withColumn(name, F.coalesce("_entries", F.array())).drop("_digest", "_entries")
 
 
 def term_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
@@ -64,7 +69,7 @@ def _contained(text: ColumnOrName, vocabulary: Sequence[str]) -> Column:
 
 
 def _joined(distinct: DataFrame, vocabulary: DataFrame, whole_words: bool) -> DataFrame:
-    """``(_digest, _terms)`` for those of the ``distinct`` texts that hold a term."""
+    """``(_digest, _entries)`` for those of the ``distinct`` texts that hold a term."""
     units = _TOKENS if whole_words else _CHARACTERS
     entries = Lookup(vocabulary.select(F.lower("term").alias("key"), "order", "term"), ["key"], as_table)
     cut = entries.table.frame.select(units.of("key").alias("units"))
@@ -91,8 +96,8 @@ def _joined(distinct: DataFrame, vocabulary: DataFrame, whole_words: bool) -> Da
     starts = F.collect_list(F.struct("at", "lengths")).alias("starts")
     promising = distinct.join(anchors.attach(places, ["_digest"], "inner").groupBy("_digest").agg(starts), "_digest")
     stretches = as_table(promising.select("_digest", F.explode_outer(let(units.of("text"), candidates)).alias("key")))
-    terms = F.sort_array(F.collect_list(F.struct("order", "term")))["term"].alias("_terms")
-    return entries.attach(stretches, ["_digest"], "inner").groupBy("_digest").agg(terms)
+    found = F.sort_array(F.collect_list(F.struct("order", "term"))).alias("_entries")
+    return entries.attach(stretches, ["_digest"], "inner").groupBy("_digest").agg(found)
 
 
 def _stretch(units: Column, at: Column | int, size: Column | int) -> Column:
