@@ -40,7 +40,7 @@ def pack_documents(
     tokenizer_file: str,
     capacity: int,
     end_id: int,
-    max_padding: float = 0.01,
+    max_padding: float | None = 0.01,
     pool_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Pack ``(doc_id, text)`` into sequences of at most ``capacity`` tokens; one row per piece of a document.
@@ -50,7 +50,8 @@ def pack_documents(
     Every id lies in exactly one piece. Sequence ids are unique but not consecutive.
 
     Documents that fit a sequence stay whole, unless their pool would then need over ``max_padding`` more
-    sequences than its tokens fill. The result doesn't depend on how the rows are partitioned.
+    sequences than its tokens fill. With None they always do, and the number of sequences rises until they fit.
+    The result doesn't depend on how the rows are partitioned.
     Every row is a document, also if it is repeated or has no id. A null or empty text is just ``end_id``.
     """
     if capacity < 1:
@@ -131,11 +132,11 @@ def fit_windows(lengths: np.ndarray, capacity: int, most: int) -> np.ndarray | N
         windows = min(most, math.ceil(windows * fullest / capacity))
 
 
-def arrange(sizes: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, ...]:
+def arrange(sizes: np.ndarray, capacity: int, max_padding: float | None) -> tuple[np.ndarray, ...]:
     """Cut and place documents of these ``sizes``: each piece's document, start, length, sequence and offset."""
     fewest = math.ceil(sizes.sum() / capacity)
     whole, rest = np.divmod(sizes, capacity)
-    most = fewest + int(fewest * max_padding) - int(whole.sum())
+    most = len(sizes) if max_padding is None else fewest + int(fewest * max_padding) - int(whole.sum())
     longest, window = capacity, None
     while window is None:
         counts = whole + -(-rest // longest)

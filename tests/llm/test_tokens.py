@@ -128,3 +128,20 @@ def test_repeated_and_nameless_rows_are_each_packed_in_bounded_pools(spark):
 
 def test_no_documents_give_no_counts(spark):
     assert rows(count_tokens(frame(spark, []), tokenizer_path(WORD_BPE))) == []
+
+
+@given(st.randoms(use_true_random=True), st.integers(1, 40), st.integers(1, 9))
+def test_differencing_gives_the_sums_of_merging_full_partitions(rng, items, windows):
+    lengths = rng.sample(range(1, 1 << 40), items)
+    partitions = [[0] * (windows - 1) + [length] for length in lengths]
+    while len(partitions) > 1:
+        *partitions, one, other = sorted(partitions, key=lambda sums: sums[-1] - sums[0])
+        partitions.append(sorted(map(sum, zip(one, reversed(other)))))
+    assert sorted(np.bincount(difference(np.array(lengths), windows), lengths, windows)) == partitions[0]
+
+
+@given(st.lists(st.integers(1, 150), min_size=1, max_size=40), st.integers(1, 64))
+def test_without_a_padding_limit_only_documents_longer_than_a_sequence_are_cut(sizes, capacity):
+    document, _, length, sequence, _ = arrange(np.array(sizes), capacity, None)
+    assert np.bincount(document).tolist() == [-(-size // capacity) for size in sizes]
+    assert np.bincount(sequence, length).max() <= capacity
