@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.llm.batches import first_of_each, list_array, owners, per_text, text_slices, with_fields
@@ -64,22 +64,32 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, examples_per_class: int = 5000, max_cues: int = 20_000, sparsity: float = 1.5
+    docs: DataFrame,
+    labels: DataFrame,
+    examples_per_class: int = 5000,
+    bytes_per_class: int = 32 << 20,
+    sparsity: float = 1.5,
 ) -> ToxicityModel:
     """Fit a model to ``(doc_id, text)`` and ``(doc_id, toxic)``, where ``toxic`` is 0 or 1.
 
-    The fit sees at most ``examples_per_class`` toxic and as many clean documents, picked by a hash of their
-    id and weighted back to their true shares, and at most ``max_cues`` features. ``sparsity`` is the price
-    of a cue. Ids only tie labels to texts.
+    The fit sees at most ``examples_per_class`` toxic and as many clean documents, picked by a hash and weighted
+    back to their true shares. They are whole however long, and a class takes no more once it has ``bytes_per_class``,
+    which bounds what the fit holds. ``sparsity`` is the price of a cue. Ids only tie labels to texts.
 
     Null labels and ids are ignored. Equal texts count once, and where labels disagree, toxic wins.
     Without examples of both classes, the model gives every text a score of 0.
     """
     examples, clean_weight = _sample(docs, labels, examples_per_class)
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not (toxic and clean):
+    sizes = examples.select("toxic", F.xxhash64("text").alias("lot"), F.octet_length("text").alias("size"))
+    before = Window.partitionBy("toxic").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.withColumn("taken", F.when(F.zeroifnull(F.sum("size").over(before)) < bytes_per_class, F.col("lot")))
+    classes = sorted(placed.groupBy("toxic").agg(F.count("*"), F.count("taken"), F.max("taken")).collect())
+    if len(classes) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), 0.0, np.zeros(0), 0.0)
-    cues = _candidate_cues(examples, toxic, clean, max_cues)
+    (_, all_clean, clean, last_clean), (_, all_toxic, toxic, last_toxic) = classes
+    examples = examples.filter(F.xxhash64("text") <= F.when(F.col("toxic"), last_toxic).otherwise(last_clean))
+    clean_weight *= (all_clean / clean) / (all_toxic / toxic)
+    cues = _candidate_cues(examples, toxic, clean)
 
     def find(texts: pa.Array) -> list:
         hits = _Hits.of(texts, cues)
@@ -282,8 +292,8 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
     return checkpoint(spread), max(clean, per_class) / max(toxic, per_class)
 
 
-def _candidate_cues(examples: DataFrame, toxic: int, clean: int, limit: int) -> np.ndarray:
-    """The sorted hashes of the features that are most clearly commoner in the ``toxic`` examples."""
+def _candidate_cues(examples: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """The sorted hashes of the features that are clearly commoner in the ``toxic`` examples."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,7 +313,7 @@ def _candidate_cues(examples: DataFrame, toxic: int, clean: int, limit: int) ->
     evidence = 2 * sum(F.zeroifnull(found * F.log(found / total / overall)) for found, total in classes)
     recurring = (in_toxic >= FEWEST_USES) & (F.col("texts") >= FEWEST_EXAMPLES)
     telling = recurring & (in_toxic / toxic >= LEAST_RATIO * in_clean / clean)
-    best = counts.filter(telling & (evidence >= LEAST_EVIDENCE)).orderBy(evidence.desc(), "feature").limit(limit)
+    best = counts.filter(telling & (evidence >= LEAST_EVIDENCE)).select("feature")
     return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 
 

@@ -1,9 +1,14 @@
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from offerlake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from offerlake.llm import toxicity
+from offerlake.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from offerlake.llm.words import string_hashes
 from tests.llm.corpus import ODD_TEXTS, frame, invented_words, physical_plan, with_clashes
 from tests.support import keyed, rows
 
@@ -116,3 +121,31 @@ def test_too_few_labels_give_a_model_without_cues(spark, labels, expected):
     docs = frame(spark, [(1, "one"), (2, "two"), (3, "three"), (4, None)])
     scored = score_toxicity(docs, train_toxicity(docs, frame(spark, labels, LABELS)))
     assert [row["score"] for row in rows(scored)] == pytest.approx([expected] * 4)
+
+
+def test_scores_are_a_plain_noisy_or_over_the_sentences(spark):
+    rng = random.Random(3)
+    weights = {word: rng.uniform(0.1, 5) for word in WORDS[:30]}
+    cues, values = map(np.array, zip(*sorted(zip(string_hashes(pa.array(weights)), weights.values()))))
+    model = ToxicityModel(cues, values, np.zeros(30), 0.02, np.ones(30), 0.0)
+
+    def plain(text: str | None) -> float:
+        harmless = math.exp(-0.02)
+        for sentence in re.split(r"[.!?\n]", text or ""):
+            weight = sum(weights.get(word, 0) for word in re.findall(r"\w+", sentence))
+            harmless *= (1 + math.exp(-4)) / (1 + math.exp(weight - 4))
+        return 1 - harmless
+
+    texts = [*ODD_TEXTS, *(document(rng, False, rng.randint(1, 30)) for _ in range(100))]
+    scores = keyed(score_toxicity(frame(spark, list(enumerate(texts))), model), "doc_id", "score")
+    assert scores == pytest.approx(dict(enumerate(map(plain, texts))))
+
+
+def test_what_the_fit_holds_does_not_grow_with_the_length_of_the_texts(spark, monkeypatch):
+    rng, held = random.Random(4), []
+    monkeypatch.setattr(toxicity, "_fit", lambda bags, *_: held.append(sum(bags["length"].to_pylist())))
+    labels = frame(spark, [(doc_id, doc_id % 2) for doc_id in range(100)], LABELS)
+    for sentences in (20, 200):
+        docs = frame(spark, [(doc_id, document(rng, doc_id % 2, sentences)) for doc_id in range(100)])
+        train_toxicity(docs, labels, bytes_per_class=50_000)
+    assert held[1] < 1.3 * held[0]
