@@ -5,38 +5,46 @@ is cut into blocks of equal word count, whose number is the source's quota. A bi
 quotas among the shards, with one multivariate hypergeometric draw per node. That is how a global shuffle
 of the blocks would fall, yet a shard finds its share alone, by walking down from the root. It then takes
 its own stretch of each source's permuted blocks, and shuffles the documents locally.
+
+The sources and their targets are a table, so there may be any number, such as one per domain. Beyond
+``STREAMS`` of them, several lie end to end in one stream.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.expressions import constant
 from offerlake.llm.batches import first_of_each, owners, per_text, ranges
 from offerlake.llm.tiling import join_side
 from offerlake.llm.words import Words
-from offerlake.runtime import as_table
+from offerlake.operators.keyed import Lookup, numbered
+from offerlake.runtime import as_table, measure, shuffle_width
+
+log = logging.getLogger(__name__)
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
-# The sources are a mix's configuration: they are collected and broadcast.
-MOST_SOURCES = 200_000
+# The most quotas that one draw of the tree splits.
+STREAMS = 1 << 14
 # numpy's hypergeometric draws take fewer than a billion items.
 MOST_BLOCKS = 900_000_000
 RANGE_DOCUMENTS = 2048
+# What ties a row to its accounts. The source is wrapped in a struct, so that null equals null.
+UNIT = ["lot", "origin"]
 
 
 class Mix(NamedTuple):
-    """A mix and its accounts. ``lot`` is a hash of a row's id, source and text, and ties the two together.
+    """A mix and its accounts. ``lot`` is a hash that differs for every input row, and ties the two together.
 
-    ``rows`` has the input's columns plus ``lot``, ``copy`` (from 0) and ``shard``, one row per use of a
-    document. Each partition is one shard, in shuffled order.
+    ``rows`` has the input's columns plus ``lot``, ``copy``, ``shard`` and the ``place`` in it, the last three from
+    0, one row per use of a document. Each partition is one shard, in shuffled order.
     ``ledger`` has ``(doc_id, source, lot, size, source_size, target)`` for every input row.
     """
 
@@ -61,43 +69,50 @@ def mix_sources(
     what a source can't supply goes to the others. Documents stay whole, so a source misses its target by at
     most half a document. The same rows and ``seed`` give the same mix however they are partitioned.
 
-    Texts without words are never drawn. Repeated rows each count and are drawn together. Ids may be null.
+    Texts without words are never drawn. Rows that repeat an id, source and text each count and are drawn on their
+    own, with the other columns of one of them. Ids may be null.
     """
-    spark, source = docs.sparkSession, F.col("source").cast("string")
-    lot = F.xxhash64(F.lit(seed), "doc_id", source, "text").alias("lot")
+    spark, source = docs.sparkSession, F.col("source").cast("string").alias("source")
+    unit = F.xxhash64(F.lit(seed), "doc_id", source, "text").alias("lot"), F.struct(source).alias("origin")
     size = per_text(lambda texts: [Words.of(texts).counts()], "size long")["size"].alias("size")
-    sized = as_table(docs.select("doc_id", source, lot, size))
-
-    sources = _source_targets(sized, weights, share, max_epochs)
-    plan = F.broadcast(spark.createDataFrame(sources).withColumnRenamed("source", "name"))
-    ledger = sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
-    words = sources["words"].to_numpy()
-    block_words = max(block_words, math.ceil(words.sum() / MOST_BLOCKS))
-    quotas = np.where(words > 0, words // block_words + 1, 0)
-    shards = max(min_shards, math.ceil(words.sum() / shard_words))
+    sized, whole = as_table(docs.select("doc_id", *unit, size)), docs.select(*unit, F.struct("*").alias("row"))
+    sized, whole = _with_repeats_apart(sized, whole)
+
+    sources = Lookup(_source_plan(sized, weights, share, max_epochs), ["origin"])
+    ledger, lengths = sources.attach(sized, ["lot"], "inner"), np.zeros(min(sources.table.rows, STREAMS), np.int64)
+    for stream, words in sources.table.frame.groupBy("stream").agg(F.sum("words")).collect():
+        lengths[stream] = words
+    if block_words < (shortest := math.ceil(lengths.sum() / MOST_BLOCKS)):
+        log.warning("The mix would have over %d blocks, so they get %d words instead.", MOST_BLOCKS, shortest)
+        block_words = shortest
+    quotas = np.where(lengths > 0, lengths // block_words + 1, 0)
+    shards = max(min_shards, math.ceil(lengths.sum() / shard_words))
 
     uses = _streams(ledger).withColumn("block", F.expr(f"position DIV {block_words}"))
-    placed = uses.join(_draws(spark, quotas, shards, seed), ["number", "block"])
-    placed = join_side(placed.select("lot", F.xxhash64("source").alias("origin"), "copy", "shard"))
-    whole = docs.select(lot, F.xxhash64(source).alias("origin"), F.struct("*").alias("row"))
-    dealt = whole.join(placed, ["lot", "origin"]).repartitionById(shards, "shard")
-    added = ["lot", "copy", "shard"]
+    placed = uses.join(_draws(spark, quotas, shards, seed), ["stream", "block"]).select(*UNIT, "copy", "shard")
+    dealt = whole.join(join_side(placed), UNIT).repartitionById(shards, "shard")
+    place = F.monotonically_increasing_id() % (1 << 33)
+    added = ["lot", "copy", "shard", "place"]
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    rows = dealt.sortWithinPartitions(F.xxhash64("lot", "copy")).select(*own, *added)
-    return Mix(rows, ledger.select("doc_id", "source", "lot", "size", "source_size", "target"))
+    rows = dealt.sortWithinPartitions(F.xxhash64("lot", "copy")).withColumn("place", place).select(*own, *added)
+    return Mix(rows, ledger.select("doc_id", "origin.source", "lot", "size", "source_size", "target"))
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[float]:
-    """Share ``total`` by weight. What a source would get beyond ``max_epochs`` times its size goes to the others."""
-    if any(weight < 0 for weight in weights):
-        raise ValueError("weights must not be negative")
-    weighted = [(number, Fraction(weight)) for number, weight in enumerate(weights) if weight]
-    left, weight_left = Fraction(total), sum(weight for _, weight in weighted)
-    targets = [0.0] * len(sizes)
-    for number, weight in sorted(weighted, key=lambda source: sizes[source[0]] / source[1]):
-        target = min(left * weight / weight_left, max_epochs * sizes[number])
-        targets[number], left, weight_left = float(target), left - target, weight_left - weight
-    return targets
+def with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
+    """Add the ``target`` of each of the stored ``sources``: its share of ``total`` by ``weight``.
+
+    What a source would get beyond ``max_epochs`` times its ``source_size`` goes to the others. Each pass caps
+    all sources that are above, so the others' shares only rise, and a few passes settle them.
+    """
+    weight, most = F.col("weight"), F.col("source_size") * max_epochs
+    fair, capped = F.lit(0.0), None
+    while True:
+        is_capped = most < fair
+        sums = F.sum(F.when(is_capped, most)), F.sum(F.when(~is_capped, weight))
+        count, spent, weight_left = sources.agg(F.count_if(is_capped), *map(F.zeroifnull, sums)).first()
+        if not weight_left or (capped is not None and count <= capped):
+            return sources.withColumn("target", F.least(fair, most))
+        fair, capped = float(total - spent) * weight / weight_left, count
 
 
 def shard_share(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,16 +130,42 @@ def shard_share(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple
     return before, counts
 
 
-def _source_targets(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> pa.Table:
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = totals.limit(MOST_SOURCES + 1).toArrow().sort_by("source")
-    if len(sources) > MOST_SOURCES:
-        raise ValueError(f"A mix takes at most {MOST_SOURCES} sources; group them first.")
-    names, sizes = sources["source"].to_pylist(), sources["source_size"].to_pylist()
-    by_name = weights if isinstance(weights, Mapping) else dict(zip(names, cycle(weights)))
-    targets = np.array(capped_targets(sizes, [by_name.get(name, 0) for name in names], share * sum(sizes), max_epochs))
-    added = {"number": np.arange(len(names)), "target": targets, "words": np.rint(targets).astype(np.int64)}
-    return pa.table(dict(zip(sources.column_names, sources.columns)) | added)
+def _with_repeats_apart(sized: DataFrame, whole: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a lot of its own for each of the rows that shared one. Many tasks number a large group."""
+    repeats = measure(sized.groupBy(sized.columns).count().filter("count > 1"))
+    if not repeats.rows:
+        return sized, whole
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(RANGE_DOCUMENTS)))
+    runs = repeats.frame.withColumn("first", firsts).repartition(shuffle_width(sized.sparkSession))
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + RANGE_DOCUMENTS, "count") - 1))
+    twins, shared = runs.withColumn("twin", numbers), join_side(repeats.frame.select(UNIT))
+    models = whole.join(shared, UNIT, "left_semi").groupBy(UNIT).agg(F.min_by("row", F.to_json("row")).alias("row"))
+
+    def apart(rows: DataFrame, numbered_rows: DataFrame) -> DataFrame:
+        singles = rows.join(shared, UNIT, "left_anti")
+        return singles.union(numbered_rows.withColumn("lot", F.xxhash64("lot", "twin")).select(singles.columns))
+
+    return as_table(apart(sized, twins)), apart(whole, Lookup(models, UNIT).attach(twins, ["twin"], "inner"))
+
+
+def _source_plan(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+    """Per source: its ``number``, sizes and ``target``, and the ``offset`` of its ``words`` in its ``stream``."""
+    totals = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    sources = numbered(totals, [F.asc_nulls_last("origin.source")], "number").withColumn("weight", _weight(weights))
+    total = share * sources.agg(F.zeroifnull(F.sum("source_size"))).first()[0]
+    placed = {"words": F.rint("target").cast("long"), "stream": F.col("number") % STREAMS}
+    offset = F.sum("words").over(Window.partitionBy("stream").orderBy("number")) - F.col("words")
+    return with_targets(sources, total, max_epochs).withColumns(placed).withColumn("offset", offset)
+
+
+def _weight(weights: Weights) -> Column:
+    if any(weight < 0 for weight in (weights.values() if isinstance(weights, Mapping) else weights)):
+        raise ValueError("weights must not be negative")
+    if not isinstance(weights, Mapping):
+        return constant(list(weights), "array<double>")[(F.col("number") % len(weights)).cast("int")]
+    named = constant({name: weight for name, weight in weights.items() if name is not None}, "map<string, double>")
+    own = F.zeroifnull(F.try_element_at(named, "origin.source"))
+    return F.when(F.isnull("origin.source"), float(weights.get(None, 0))).otherwise(own)
 
 
 def _streams(ledger: DataFrame) -> DataFrame:
@@ -133,32 +174,32 @@ def _streams(ledger: DataFrame) -> DataFrame:
     A source of n documents is ordered in at most √n ranges, so no task sees much more than √n of anything.
     """
     count = F.ceil(F.col("documents") / F.greatest(F.sqrt("documents"), F.lit(RANGE_DOCUMENTS)))
-    keys = ["number", "source", "source_size", "words", "range"]
+    keys = ["number", "origin", "stream", "offset", "source_size", "words", "range"]
     drawable = ledger.filter("size > 0 AND words > 0").withColumn("range", F.pmod("lot", count))
     earlier = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = drawable.groupBy("number", "range").agg(F.sum("size").alias("size"))
     starts = starts.select("number", "range", F.zeroifnull(F.sum("size").over(earlier)).alias("start"))
-    units = drawable.groupBy(*keys, "lot").agg(F.sum("size").alias("size")).join(starts, ["number", "range"])
-    schema = "number long, source string, lot long, copy int, position long"
+    units = drawable.select(*keys, "lot", "size").join(starts, ["number", "range"])
+    schema = "stream long, origin struct<source: string>, lot long, copy int, position long"
     return units.groupBy("number", "range").applyInArrow(_lay_out_range, schema)
 
 
 def _lay_out_range(units: pa.Table) -> pa.Table:
     units = units.sort_by("lot")
-    source_size, words, start = (units[name][0].as_py() for name in ("source_size", "words", "start"))
+    source_size, words, start, offset = (units[key][0].as_py() for key in ("source_size", "words", "start", "offset"))
     sizes = units["size"].to_numpy()
     epochs, rest = divmod(words, source_size)
     once_more = _closest_fill(sizes, rest - start)
     order = np.argsort(~once_more, kind="stable")
     copies = epochs + once_more[order]
     unit, copy = owners(copies), ranges(0, copies)
-    position = copy * source_size + start + first_of_each(sizes[order])[unit]
-    uses = units.select(["number", "source", "lot"]).take(order[unit])
+    position = offset + copy * source_size + start + first_of_each(sizes[order])[unit]
+    uses = units.select(["stream", "origin", "lot"]).take(order[unit])
     return uses.append_column("copy", [copy.astype(np.int32)]).append_column("position", [position])
 
 
 def _closest_fill(sizes: np.ndarray, wanted: int) -> np.ndarray:
-    """Pick documents from the front whose sizes come close to ``wanted``, with or without the first to overflow."""
+    """Pick documents from the front whose sizes come close to ``wanted``, from below or from above."""
     if not 0 < wanted < sizes.sum():
         return np.full(len(sizes), wanted > 0)
 
@@ -171,11 +212,13 @@ def _closest_fill(sizes: np.ndarray, wanted: int) -> np.ndarray:
         return picked
 
     overflowing = int(np.searchsorted(np.cumsum(sizes), wanted, side="right"))
-    return min(first_fit(), first_fit(overflowing), key=lambda picked: abs(wanted - sizes[picked].sum()))
+    short = first_fit()
+    over = short | (np.arange(len(sizes)) == np.where(short, sizes.max() + 1, sizes).argmin())
+    return min(short, first_fit(overflowing), over, key=lambda picked: abs(wanted - sizes[picked].sum()))
 
 
 def _draws(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
-    """``(number, block, shard)``: the shard that each block of each source goes to."""
+    """``(stream, block, shard)``: the shard that each block of each stream goes to."""
     sizes = np.maximum(quotas, 1)
     strides, shifts = np.random.default_rng(seed).integers(sizes, size=(2, len(sizes)))
     while (common := np.gcd(strides, sizes) > 1).any():
@@ -187,6 +230,6 @@ def _draws(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> D
                 before, counts = shard_share(quotas, shards, shard, seed)
                 number = owners(counts)
                 block = (ranges(before, counts) * strides[number] + shifts[number]) % sizes[number]
-                yield pa.record_batch({"number": number, "block": block, "shard": np.full(len(block), shard, np.int32)})
+                yield pa.record_batch({"stream": number, "block": block, "shard": np.full(len(block), shard, np.int32)})
 
-    return spark.range(shards).mapInArrow(draw, "number long, block long, shard int")
+    return spark.range(shards).mapInArrow(draw, "stream long, block long, shard int")

@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerlake.llm.mixing import capped_targets, mix_sources, shard_share
+from offerlake.llm import mixing
+from offerlake.llm.mixing import mix_sources, shard_share, with_targets
 from offerlake.runtime import BROADCAST_BYTES
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes, words_of
 from tests.support import rows
@@ -34,7 +36,21 @@ def drawn(mix) -> list[dict]:
     return rows(mix.rows.withColumn("partition", F.spark_partition_id()))
 
 
-def test_the_excess_of_capped_sources_is_reshared_until_none_is_above():
+def plain_targets(sizes: list[int], weights: list[int]) -> list[float]:
+    """Hand out all words by weight, take back what lies above three times a size, and hand that out again."""
+    targets, excess = [Fraction(0)] * len(sizes), Fraction(sum(sizes))
+    while excess:
+        takers = [weight * (target < 3 * size) for size, weight, target in zip(sizes, weights, targets)]
+        targets = [min(t + excess * weight / sum(takers), 3 * size) for size, weight, t in zip(sizes, takers, targets)]
+        excess = sum(sizes) - sum(targets)
+    return list(map(float, targets))
+
+
+def test_the_excess_of_capped_sources_is_reshared_until_none_is_above(spark):
+    def capped_targets(sizes: list[int], weights: list[int], total: int, max_epochs: int) -> list[float]:
+        sources = frame(spark, list(zip(sizes, weights)), "source_size long, weight double")
+        return [row["target"] for row in rows(with_targets(sources, total, max_epochs))]
+
     assert capped_targets([10, 60, 930, 0], [5, 2, 1, 5], 1000, 3) == [30, 180, 790, 0]
     assert capped_targets([10, 10, 10], [1, 0, 3], 20, 3) == [5, 0, 15]
     assert capped_targets([10, 20], [1, 1], 1000, 3) == [30, 60]
@@ -55,7 +71,7 @@ def test_sources_meet_their_targets_with_whole_documents_used_evenly(documents,
     for row in drawn:
         taken[row["source"]] += len(words_of(row["text"]))
     order = ["Small", "b", "blank", "hot", "é", None]
-    targets = dict(zip(order, capped_targets([sizes[s] for s in order], [5, 2, 1, 5, 2, 1], sizes.total(), 3)))
+    targets = dict(zip(order, plain_targets([sizes[s] for s in order], [5, 2, 1, 5, 2, 1])))
     ledger = rows(mix.ledger)
     assert len(ledger) == len(documents)
     assert {(row["source"], row["source_size"], row["target"]) for row in ledger} == {
@@ -88,3 +104,22 @@ def test_reruns_agree_for_any_partitioning_and_join_strategy(spark, documents, d
 def test_named_weights_leave_other_sources_out(spark):
     docs = frame(spark, [(1, "a", "x y"), (2, None, "x y"), (3, "c", "x y")], SOURCED)
     assert Counter(row["doc_id"] for row in rows(mix_sources(docs, {"a": 2, None: 1}).rows)) == {1: 2, 2: 1}
+
+
+def test_repeated_rows_come_within_a_document_of_their_target_and_spread_over_the_shards(spark):
+    documents = [(1, "a", "word " * 10)] * 5000 + [(doc_id, "b", "word " * 10) for doc_id in range(2, 5002)]
+    drawn = rows(mix_sources(frame(spark, documents, SOURCED), **OPTIONS).rows.filter("source = 'a'"))
+    assert 10 * len(drawn) == pytest.approx(100_000 * 5 / 7, abs=5)
+    assert max(Counter(row["shard"] for row in drawn).values()) < len(drawn) / 4
+
+
+def test_more_sources_than_streams_each_meet_their_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STREAMS", 7)
+    sizes = [3 * (1 + source % 40) for source in range(300)]
+    documents = [(i, f"{source:03}", "a b c") for source, size in enumerate(sizes) for i in range(size // 3)]
+    drawn = rows(mix_sources(frame(spark, documents, SOURCED), **OPTIONS).rows)
+    taken = Counter(int(row["source"]) for row in drawn)
+    assert [3 * taken[source] for source in range(300)] == pytest.approx(plain_targets(sizes, [5, 2, 1] * 100), abs=1.5)
+    for shard in range(4):
+        places = [row["place"] for row in drawn if row["shard"] == shard]
+        assert places == list(range(len(places)))
