@@ -84,11 +84,15 @@ def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
+    """How many words a mix as large as the corpus takes from each document, with sources weighing 5, 2, 1 in turn.
+
+    ``places`` tells where each use of the document lies, as 'shard:place'.
+    """
     mix = mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS)
-    uses = mix.rows.groupBy("lot").agg(F.size(F.collect_set("copy")).alias("uses"))
-    taken = (F.col("size") * F.zeroifnull("uses")).alias("taken")
-    return mix.ledger.join(uses, "lot", "left").select("doc_id", "size", "source_size", "target", taken)
+    places = F.array_join(F.sort_array(F.collect_list(F.concat_ws(":", "shard", "place"))), ",").alias("places")
+    uses = mix.rows.groupBy("lot").agg(F.count("*").alias("uses"), places)
+    drawn = mix.ledger.join(uses, "lot", "left").fillna({"uses": 0, "places": ""})
+    return drawn.selectExpr("doc_id", "size", "source_size", "target", "size * uses AS taken", "places")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -105,15 +109,26 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labels: DataFrame | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Allow or block every page's URL, by the longest rule or else by the words of its host and path.
 
-    The pages' own text teaches the word splitter, and hosts with a seed word are the classifier's bad examples.
+    The model in ``model_dir`` is used if there is one. Otherwise one is learnt, and saved there. The pages' own
+    text teaches the word splitter. The bad examples are the hosts that ``labels`` block or that have a seed
+    word, and those that self-training finds to be like them.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
-    urls = checkpoint(url_filter.url_tokens(pages, url_filter.unigram_costs(pages.selectExpr("html AS text"))))
-    model = url_filter.train_naive_bayes(url_filter.seed_examples(urls))
-    return url_filter.judge_urls(urls, model, URL_RULES).withColumn("host_words", F.array_join("host_words", " "))
+    model = url_filter.UrlModel.load(spark, model_dir) if model_dir else None
+    costs = model.costs if model else url_filter.unigram_costs(pages.selectExpr("html AS text"))
+    urls = checkpoint(url_filter.url_tokens(pages, costs))
+    if not model:
+        examples = url_filter.grown_examples(url_filter.seed_examples(urls), labels)
+        bayes = url_filter.train_naive_bayes(examples, priors=url_filter.prior_counts(costs))
+        model = url_filter.UrlModel(costs, bayes)
+        if model_dir:
+            model.save(model_dir)
+    return url_filter.judge_urls(urls, model.bayes, URL_RULES).withColumn("host_words", F.array_join("host_words", " "))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Hosts and paths run words together, as in 'bestcasinobonus'. A unigram model and the Viterbi algorithm split
 them, and multinomial naive Bayes weighs the words. The word counts and the classifier's weights are tables
-that are joined, so neither has to fit one machine.
+that are joined, so neither has to fit one machine. Where labels are lacking, the bad class starts from seed words
+and grows by self-training, and the clean class starts from the words of the pages' text.
 """
 
 import math
@@ -12,14 +13,16 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.expressions import constant, texts
 from offerlake.llm.batches import binary_array, offsets_and_bytes
 from offerlake.llm.words import count_words
-from offerlake.operators.keyed import Lookup
+from offerlake.operators.dictionary import with_entries
+from offerlake.operators.keyed import Lookup, union_all
 from offerlake.runtime import as_table
+from offerlake.sources.tables import VersionedFolder
 
 # Words that mark a host as unwanted: gambling, pharmacy, adult, piracy, advertising and abuse.
 SEED_WORDS = (
@@ -32,9 +35,11 @@ SEED_WORDS = (
 )
 # The least share of the corpus that a seed word is credited with, so that the split can find it.
 SEED_SHARE = 1e-5
-LONGEST_WORD = 24
-# A DNS label has at most 63 characters; a longer run of letters is split in stretches of that size.
-_NAME = "[a-z]{1,63}"
+# Before any example, each class is taken to have had this many words.
+PRIOR_WORDS = 20
+# Self-training takes a host for bad from these odds.
+CONFIDENT_ODDS = 9
+_LETTERS, _DIGITS = r"[\p{L}\p{M}]+", r"\p{N}+"
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
 
 
@@ -53,30 +58,62 @@ class NaiveBayes(NamedTuple):
     weights: DataFrame
 
 
+class UrlModel(NamedTuple):
+    """The splitter's word ``costs`` and the classifier. With both stored, a URL's verdict depends on nothing else."""
+
+    costs: DataFrame
+    bayes: NaiveBayes
+
+    def save(self, folder: str) -> None:
+        versions = VersionedFolder(self.costs.sparkSession, folder)
+        version = versions.next_version()
+        self.costs.write.parquet(f"{version}/costs")
+        self.bayes.weights.write.parquet(f"{version}/weights")
+        versions.commit(version, prior=self.bayes.prior)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel | None":
+        """The model that was last saved in ``folder``, if any was."""
+        versions = VersionedFolder(spark, folder)
+        if not versions.exists():
+            return None
+        costs, weights = (spark.read.parquet(f"{versions.versions()[-1]}/{name}") for name in ("costs", "weights"))
+        return cls(costs, NaiveBayes(versions.notes()["prior"], weights))
+
+
 def unigram_costs(corpus: DataFrame, extra_words: Iterable[str] = SEED_WORDS) -> DataFrame:
-    """``(word, cost)``: the negative log probability of each word of a-z in the column ``text``, and of the extras."""
+    """``(word, cost)``: the negative log probability of each run of letters in ``text``, and of the extras."""
 
-    def letter_runs(batch: pa.Array) -> pa.Array:
+    def rough_words(batch: pa.Array) -> pa.Array:
         offsets, data = offsets_and_bytes(batch)
         letters = binary_array(offsets, data.tobytes().translate(_LETTERS_ONLY)).view(pa.large_string())
-        words = pc.ascii_split_whitespace(letters).flatten()
-        return words.filter(pc.and_(pc.ascii_is_alpha(words), pc.less_equal(pc.binary_length(words), LONGEST_WORD)))
+        return pc.ascii_split_whitespace(letters).flatten()
 
-    counts = as_table(count_words(corpus, letter_runs))
+    words = F.explode(F.regexp_extract_all(F.lower("word"), F.lit(_LETTERS), 0)).alias("word")
+    counts = as_table(count_words(corpus, rough_words).select(words, "count"))
     total = max(counts.agg(F.sum("count")).first()[0] or 0, 10 / SEED_SHARE)
     extras = corpus.sparkSession.range(1).select(F.explode(texts(extra_words)), F.lit(total * SEED_SHARE))
-    return counts.union(extras).groupBy("word").agg((-F.log(F.max("count") / total)).alias("cost"))
+    return as_table(counts.union(extras).groupBy("word").agg((-F.log(F.sum("count") / total)).alias("cost")))
 
 
 def segment(name: str, costs: Mapping[str, float], unknown_cost: float) -> list[str]:
     """The cheapest split of ``name`` into words; ties go to the longer last word.
 
-    A word without a cost pays ``unknown_cost`` and is ten times less likely with every letter.
+    A word without a cost pays ``unknown_cost`` and is ten times less likely with every letter. Further back than
+    the longest known word, only the one best start for an unknown word is kept, so the time is linear.
     """
-    best = [(0.0, 0)]
+    reach, best, far = max(map(len, costs), default=0), [(0.0, 0)], 0
+
+    def unknown(start: int, end: int) -> float:
+        return unknown_cost + (end - start) * math.log(10)
+
     for end in range(1, len(name) + 1):
-        last_words = (costs.get(name[start:end], unknown_cost + (end - start) * math.log(10)) for start in range(end))
-        best.append(min((best[start][0] + cost, start) for start, cost in enumerate(last_words)))
+        near = range(max(end - reach, 0), end)
+        choices = [(best[start][0] + costs.get(name[start:end], unknown(start, end)), start) for start in near]
+        if near.start:
+            choices.append(min((best[start][0] + unknown(start, end), start) for start in (far, near.start - 1)))
+            far = choices[-1][1]
+        best.append(min(choices))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -89,6 +126,7 @@ def url_tokens(pages: DataFrame, costs: DataFrame) -> DataFrame:
 
     The host follows the first '://', up to '/', '?' or '#', with A-Z as a-z. The path follows it, up to '?'
     or '#'. Both are empty if the URL is null or has no '://'. ``costs`` comes from :func:`unigram_costs`.
+    Every run of letters, of any script and length, is split whole in lower case. A run of digits is a word.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
@@ -99,9 +137,9 @@ def url_tokens(pages: DataFrame, costs: DataFrame) -> DataFrame:
         own = F.when(F.col("part") == part, F.struct("place", "words"))
         return F.flatten(F.sort_array(F.collect_list(own))["words"])
 
-    parts = urls.select("row", F.posexplode(F.array("host", _ascii_lower(F.col("path")))).alias("part", "text"))
-    letter_runs = F.regexp_extract_all("text", F.lit(_NAME), 0)
-    names = parts.select("row", "part", F.posexplode(letter_runs).alias("place", "name"))
+    parts = urls.select("row", F.posexplode(F.array("host", "path")).alias("part", "text"))
+    runs = F.regexp_extract_all(F.lower("text"), F.lit(f"{_LETTERS}|{_DIGITS}"), 0)
+    names = parts.select("row", "part", F.posexplode(runs).alias("place", "name"))
     splits = Lookup(_segmented(names.select("name").distinct(), costs), ["name"]).attach(names, ["row"], "inner")
     columns = ("host_words", "path_words")
     gathered = splits.groupBy("row").agg(*[in_order(part).alias(name) for part, name in enumerate(columns)])
@@ -114,21 +152,57 @@ def seed_examples(urls: DataFrame, seed_words: Iterable[str] = SEED_WORDS) -> Da
     return urls.withColumn("blocked", F.arrays_overlap("host_words", texts(seed_words)))
 
 
-def train_naive_bayes(examples: DataFrame, smoothing: float = 0.1) -> NaiveBayes:
-    """Learn from all rows of :func:`url_tokens` with a boolean ``blocked``. Without both kinds, nothing is learnt.
+def grown_examples(seeded: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The stored rows of :func:`seed_examples`, with the bad class grown by self-training until it settles.
 
-    ``smoothing`` is shared between the classes by their size, so that a word which only the larger class
-    has never counts for the smaller one.
+    Each host is one example, however many pages it has, and is judged by the other hosts alone. It turns bad if
+    its words make that ``CONFIDENT_ODDS`` times likelier. ``labels`` ``(host, blocked)`` fix an example's class.
     """
-    blocked, size = F.col("blocked"), F.size(_tokens())
-    totals = examples.agg(*map(F.count_if, (blocked, ~blocked)), *(F.sum(F.when(c, size)) for c in (blocked, ~blocked)))
-    bad_urls, good_urls, bad_tokens, good_tokens = totals.first()
+    hosts = seeded.select("host", "host_words", "blocked", F.lit(None).cast("boolean").alias("label")).distinct()
+    if labels is not None:
+        hosts = hosts.drop("label").join(labels.groupBy("host").agg(F.max("blocked").alias("label")), "host", "left")
+    blocked, before = F.col("blocked"), None
+    while True:
+        hosts = as_table(hosts.withColumn("blocked", F.coalesce("label", blocked)))
+        bad, good = hosts.agg(F.count_if(blocked), F.count_if(~blocked)).first()
+        if bad == before or not (bad and good):
+            return Lookup(hosts.select("host", "blocked"), ["host"]).attach(seeded.drop("blocked"), ["page_id", "path"])
+        uses = hosts.select("host", "blocked", F.explode(F.array_distinct("host_words")).alias("word"))
+        # A host's own use of a word stands in for the smoothing of the clean class.
+        weight = F.log((F.count_if(blocked) * good / bad + 1) / F.greatest(F.count_if(~blocked), F.lit(1)))
+        weights = Lookup(uses.groupBy("word").agg(weight.alias("weight")), ["word"])
+        is_suspect = (F.sum("weight") + math.log(bad / (bad + good)) > math.log(CONFIDENT_ODDS)).alias("suspect")
+        suspects = weights.attach(uses.filter(~blocked), ["host"], "inner").groupBy("host").agg(is_suspect)
+        hosts = hosts.join(suspects, "host", "left").withColumn("blocked", F.coalesce("suspect", blocked))
+        hosts, before = hosts.drop("suspect"), bad
+
+
+def prior_counts(costs: DataFrame, seed_words: Sequence[str] = SEED_WORDS) -> DataFrame:
+    """``(token, bad, good)``: ``PRIOR_WORDS`` of seeds for one class, and as many of plain text for the other."""
+    is_seed = F.array_contains(texts(seed_words), F.col("word"))
+    bad, good = F.when(is_seed, PRIOR_WORDS / len(seed_words)), F.when(~is_seed, PRIOR_WORDS * F.exp(-F.col("cost")))
+    return costs.select("word", F.zeroifnull(bad), F.zeroifnull(good)).toDF("token", "bad", "good")
+
+
+def train_naive_bayes(examples: DataFrame, smoothing: float = 0.1, priors: DataFrame | None = None) -> NaiveBayes:
+    """Learn from all rows of :func:`url_tokens` with a boolean ``blocked``.
+
+    The ``priors`` of :func:`prior_counts` count as one more example of each class. Without them, nothing is
+    learnt unless there are both kinds. ``smoothing`` is shared between the classes by their size, so that a word
+    which only the larger class has never counts for the smaller one.
+    """
+    classes, size = (F.col("blocked"), ~F.col("blocked")), F.size(_tokens())
+    extra = int(priors is not None)
+    urls = [F.count_if(own) + extra for own in classes]
+    tokens = [F.zeroifnull(F.sum(F.when(own, size))) + extra * PRIOR_WORDS for own in classes]
+    bad_urls, good_urls, bad_tokens, good_tokens = examples.agg(*urls, *tokens).first()
     if not (bad_tokens and good_tokens):
         return NaiveBayes(0.0, examples.sparkSession.createDataFrame([], "token string, weight double"))
     floor = smoothing / (bad_tokens + good_tokens)
-    weight = F.log((F.count_if(blocked) / bad_tokens + floor) / (F.count_if(~blocked) / good_tokens + floor))
-    tokens = examples.select("blocked", F.explode(_tokens()).alias("token"))
-    return NaiveBayes(math.log(bad_urls / good_urls), tokens.groupBy("token").agg(weight.alias("weight")))
+    weight = F.log((F.sum("bad") / bad_tokens + floor) / (F.sum("good") / good_tokens + floor)).alias("weight")
+    seen = examples.dropna(subset="blocked").select(F.explode(_tokens()), *[own.cast("double") for own in classes])
+    counts = union_all([seen.toDF("token", "bad", "good"), *[priors] * extra])
+    return NaiveBayes(math.log(bad_urls / good_urls), counts.groupBy("token").agg(weight))
 
 
 def judge_urls(urls: DataFrame, model: NaiveBayes, rules: Sequence[UrlRule] = ()) -> DataFrame:
@@ -140,7 +214,7 @@ def judge_urls(urls: DataFrame, model: NaiveBayes, rules: Sequence[UrlRule] = ()
     columns = ["page_id", "host", "path", "host_words", "path_words"]
     numbered = as_table(urls.select(F.monotonically_increasing_id().alias("row"), *columns))
     tokens = numbered.select("row", F.explode(_tokens()).alias("token"))
-    weighed = Lookup(model.weights, ["token"]).attach(tokens, ["row"], "inner")
+    weighed = Lookup(model.weights, ["token"], as_table).attach(tokens, ["row"], "inner")
     scored = numbered.join(weighed.groupBy("row").agg(F.sum("weight").alias("evidence")), "row", "left")
     scored = scored.withColumns({"log_odds": F.zeroifnull("evidence") + model.prior, "fit": _longest_rule(rules)})
     verdict = F.coalesce("fit.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict")
@@ -168,18 +242,12 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 def _segmented(names: DataFrame, costs: DataFrame) -> DataFrame:
     """``(name, words)``. Each name fetches the costs of its own substrings, and needs no others."""
-    lexicon = Lookup(costs.select("word", "cost"), ["word"], as_table)
-    unknown_cost = lexicon.table.frame.agg(F.max("cost")).first()[0] or 0.0
-
-    def starting_at(start: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(LONGEST_WORD)), lambda size: F.substring("name", start, size))
+    unknown_cost = costs.agg(F.max("cost")).first()[0] or 0.0
 
     def split(name: pa.Array, known: pa.Array) -> pa.Array:
         pairs = zip(name.to_pylist(), known.to_pylist())
         return pa.array([segment(text, dict(entries), unknown_cost) for text, entries in pairs], pa.list_(pa.string()))
 
-    substrings = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), starting_at)))
-    found = lexicon.attach(names.select("name", F.explode(substrings).alias("word")), ["name"])
-    known = F.map_from_entries(F.collect_list(F.when(F.col("cost").isNotNull(), F.struct("word", "cost"))))
-    gathered = found.groupBy("name").agg(known.alias("known"))
-    return gathered.select("name", F.arrow_udf(split, "array<string>")("name", "known").alias("words"))
+    found = with_entries(names, "known", "name", costs.selectExpr("cost AS order", "word AS term"), whole_words=False)
+    known = F.map_from_arrays("known.term", "known.order")
+    return found.select("name", F.arrow_udf(split, "array<string>")("name", known).alias("words"))

@@ -1,17 +1,21 @@
 """The corpus jobs on the sample tables."""
 
+import functools
 import hashlib
+import math
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import regex
 
 from offerlake.llm import jobs, jobs_sql
 from offerlake.llm.tokenizing import tokenizer_path
-from offerlake.llm.url_filter import SEED_WORDS
+from offerlake.llm.url_filter import SEED_WORDS, segment
 from offerlake.sources.catalog import table_path
 from tests.llm.corpus import words_of
 from tests.llm.test_secret_scan import pattern_spans
@@ -72,20 +76,43 @@ def test_counts_and_packed_pieces_agree_with_the_tokenizer(spark, sample, texts)
     assert filled.total() == sum(len(tokens) + 1 for tokens in ids.values()) > 0.97 * 4096 * len(filled)
 
 
-def test_without_a_rule_only_hosts_with_telling_words_are_blocked(spark, sample):
-    found = rows(jobs.url_verdicts(spark, sample))
-    assert len(found) == len(stored(sample, "pages"))
-    for row in (row for row in found if row["rule"] is None):
-        assert (row["verdict"] == "block") == any(word in row["host"] for word in SEED_WORDS)
+def test_url_verdicts_are_those_of_a_plain_split_and_a_plain_classifier(spark, sample):
+    found, pages = rows(jobs.url_verdicts(spark, sample)), stored(sample, "pages")
+    counts = Counter(word for page in pages for word in regex.findall(r"[\p{L}\p{M}]+", (page["html"] or "").lower()))
+    total = max(counts.total(), 1e6)
+    counts.update(dict.fromkeys(SEED_WORDS, total * 1e-5))
+    costs = {word: -math.log(count / total) for word, count in counts.items()}
+    split = functools.cache(functools.partial(segment, costs=costs, unknown_cost=max(costs.values())))
 
+    def words(text: str) -> list[str]:
+        runs = regex.findall(r"[\p{L}\p{M}]+|\p{N}+", text.lower())
+        return [word for run in runs for word in ([run] if run.isdigit() else split(run))]
 
-@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
-def test_toxicity_is_accurate_on_held_out_documents(spark, sample, tables):
+    tokens = [words(row["host"]) + [f"/{word}" for word in words(row["path"])] for row in found]
+    is_bad = [not set(SEED_WORDS).isdisjoint(words(row["host"])) for row in found]
+    uses = {kind: Counter(t for own, bad in zip(tokens, is_bad) if bad == kind for t in own) for kind in (True, False)}
+    bad_total, good_total = (uses[kind].total() + 20 for kind in (True, False))
+
+    def weight(token: str) -> float:
+        priors = (20 / len(SEED_WORDS), 0) if token in SEED_WORDS else (0, 20 * counts[token] / total)
+        bad, good = (uses[True][token] + priors[0]) / bad_total, (uses[False][token] + priors[1]) / good_total
+        return math.log((bad + 0.1 / (bad_total + good_total)) / (good + 0.1 / (bad_total + good_total)))
+
+    prior = math.log((is_bad.count(True) + 1) / (is_bad.count(False) + 1))
+    assert len(found) == len(pages)
+    assert [row["log_odds"] for row in found] == pytest.approx([prior + sum(map(weight, own)) for own in tokens])
+    assert all(row["rule"] or (row["verdict"] == "block") == bad for row, bad in zip(found, is_bad))
+
+
+@pytest.mark.parametrize("tables, least_recall", [("sf0.01", 0.5), ("sf0.1", 0.85)])
+def test_toxicity_is_accurate_on_held_out_documents(spark, sample, tables, least_recall):
     folder = str(Path(sample).with_name(tables))
     found = keyed(jobs.toxicity_scores(spark, folder), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, (held_out, _) in found.items())
     labels = [row for row in stored(folder, "labels") if found[row["doc_id"]][0]]
     assert np.mean([found[row["doc_id"]][1] == row["toxic"] for row in labels]) >= 0.95
+    flagged = {kind: [found[row["doc_id"]][1] for row in labels if row["toxic"] == kind] for kind in (0, 1)}
+    assert np.mean(flagged[0]) <= 0.01 and np.mean(flagged[1]) >= least_recall
 
 
 def test_secret_digests_match_a_plain_search(spark, sample, texts):
@@ -95,3 +122,22 @@ def test_secret_digests_match_a_plain_search(spark, sample, texts):
         kinds, listed = Counter(span[0] for span in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id] == (kinds["assign"], kinds["access"], kinds["hex"], digest)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.duplicate_documents,
+        jobs.source_mix,
+        jobs.packed_pieces,
+        jobs.url_verdicts,
+        jobs.toxicity_scores,
+        jobs.benchmark_contamination,
+        jobs.filter_interactions,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_empty_tables_give_no_rows(spark, sample, tmp_path, job):
+    for name in ("documents", "labels", "pages", "benchmark"):
+        pq.write_table(pq.read_schema(table_path(sample, name)).empty_table(), table_path(tmp_path, name))
+    assert job(spark, str(tmp_path)).collect() == []
