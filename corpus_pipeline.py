@@ -20,6 +20,9 @@ from offerlake.llm.tokenizing import tokenizer_path
 from offerlake.llm.toxicity import drop_toxic, train_toxicity
 from offerlake.runtime import output_folder
 from offerlake.session import build_session
+from offerlake.sources.catalog import table_path
+from offerlake.sources.filesystem import Location
+from offerlake.sources.tables import SnapshotTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +36,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and bring ``n_chars`` up to date. Every row stays, and so does a null text."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace secrets by a placeholder, and update ``n_chars`` if there is one. Every row stays, and a null text."""
+    lengths = {"n_chars": F.coalesce(F.length("text").cast("long"), "n_chars")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs).withColumns(lengths)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,13 +66,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's rows.
 
-    Each stage is written as Parquet to a new folder of its name in ``out_dir``, by default under
-    ``spark.checkpoint.dir``, and the next one reads it from there.
+    Each stage is written as a Parquet table of its name in ``out_dir``, by default under ``spark.checkpoint.dir``,
+    and the next one reads it from there. A rerun skips finished stages, unless the input has changed in size.
     """
     folder, docs = output_folder(spark, out_dir), jobs.read_documents(spark, sf_dir)
+    origin = str([sf_dir, *(Location(spark, table_path(sf_dir, name)).usage() for name in ("documents", "labels"))])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table = SnapshotTable(spark, f"{folder}/{name}")
+        if table.notes().get("origin") != origin:
+            table.replace(stage(spark, docs, sf_dir), origin=origin)
+        docs, origin = table.read(), table.last_name()
     return docs
 
 

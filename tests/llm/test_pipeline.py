@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from offerlake.sources.catalog import table_path
+from offerlake.sources.tables import SnapshotTable
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes
 from tests.llm.test_toxicity import LABELS, document
 from tests.support import rows
@@ -22,7 +23,7 @@ def run(spark, data, out):
         docs.write.parquet(table_path(data, "documents"))
         frame(spark, labels, LABELS).write.parquet(table_path(data, "labels"))
         last = corpus_pipeline.run(spark, data, out)
-        stages = [spark.read.parquet(f"{out}/{name}") for name in NAMES[:-1]]
+        stages = [SnapshotTable(spark, f"{out}/{name}").read() for name in NAMES[:-1]]
         assert all(stage.dtypes == docs.dtypes for stage in stages)
         return [*map(rows, stages), rows(last)]
 
@@ -53,3 +54,26 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(run):
 
 def test_no_documents_pass_through_every_stage(run):
     assert run([], []) == [[]] * len(NAMES)
+
+
+def test_a_rerun_skips_finished_stages_until_the_input_changes(spark, data, out, monkeypatch):
+    calls = []
+
+    def stage(name: str):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise InterruptedError
+            return corpus_pipeline.remove_secrets(spark, docs, sf_dir)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    frame(spark, [], LABELS).write.parquet(table_path(data, "labels"))
+    frame(spark, [(1, "a text")]).write.parquet(table_path(data, "documents"))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data, out)
+    assert corpus_pipeline.run(spark, data, out).collect() == [(1, "a text")]
+    assert calls == ["first", "second", "second"]
+    frame(spark, [(2, "more")]).write.mode("append").parquet(table_path(data, "documents"))
+    assert corpus_pipeline.run(spark, data, out).count() == 2
