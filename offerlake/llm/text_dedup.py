@@ -24,11 +24,13 @@ from offerlake.llm.shingles import Banding, ShingleSets, spanning_links
 from offerlake.llm.tiling import block_of, join_side, per_tile, smallest_reachable, tiles_of, with_survivors
 from offerlake.operators.components import connected_components
 from offerlake.operators.keyed import Lookup
-from offerlake.runtime import Limit, as_table, checkpoint
+from offerlake.runtime import Limit, as_table, checkpoint, shuffle_width
 
 BLOCK_SHINGLES = Limit("spark.offerlake.blockShingles", 500_000)
 # What the shortest document weighs in a block, which bounds the block's rows as well.
 LEAST_WEIGHT = 128
+# A pool is spread over the cluster in blocks of at least this many documents, which makes a tile worth its copies.
+LEAST_BLOCK = 128
 # A pool of buckets is crowded if its members outside the main class fill this share of a block.
 CROWDED = 1 / 16
 # A shingle that several classes of a pool share is common if this many of its texts have it.
@@ -182,12 +184,19 @@ def _with_shared_counts(members: DataFrame, texts: DataFrame, shingle_words: int
 
 
 def _seats_in_pools(pools: DataFrame) -> DataFrame:
-    """Seat each block from outside a pool's main class with every other block, of which one may be empty."""
+    """Seat each block from outside a pool's main class with every other block, of which one may be empty.
+
+    A pool of many short documents would fit few blocks, so it is also cut into about a tile for every task.
+    """
     inside, limit = F.col("class") == F.col("hub"), BLOCK_SHINGLES.get(pools.sparkSession)
-    sizes = pools.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(~inside, F.col("weight"))) / limit).alias("outer"),
-        F.coalesce(F.ceil(F.sum(F.when(inside, F.col("weight"))) / limit), F.lit(1)).alias("inner"),
-    )
+    pairs = F.count_if(~inside) * (F.count_if(inside) + F.count_if(~inside) / 2)
+    rows = F.greatest(F.sqrt(pairs / shuffle_width(pools.sparkSession)), F.lit(LEAST_BLOCK))
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.greatest(F.sum(F.when(side, F.col("weight"))) / limit, F.count_if(side) / rows))
+
+    counts = blocks(~inside).alias("outer"), F.greatest(blocks(inside), F.lit(1)).alias("inner")
+    sizes = pools.groupBy("hub").agg(*counts)
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(inside, outer + block_of("doc_id", inner)).otherwise(block_of("doc_id", outer))
     blocked = Lookup(sizes.filter("outer > 0"), ["hub"]).attach(pools, ["doc_id"], "inner").withColumn("block", block)

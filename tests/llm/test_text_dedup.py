@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from offerlake.llm import text_dedup
 from offerlake.llm.shingles import Banding, ShingleSets, spanning_links
@@ -103,3 +104,15 @@ def test_dropping_keeps_one_row_per_class_with_all_its_columns(spark):
     found = drop_near_duplicates(docs)
     assert found.columns == docs.columns
     assert [(row["doc_id"], row["text"]) for row in rows(found.orderBy("doc_id"))] == kept
+
+
+@pytest.mark.parametrize("outsiders", [20, 1000])
+def test_a_large_pool_is_spread_over_all_tasks_and_every_outsider_still_meets_everyone(spark, outsiders):
+    columns = "2999L AS hub", "id AS doc_id", f"if(id < {outsiders}, id, 2999) AS class", "128 AS weight"
+    seats = text_dedup._seats_in_pools(spark.range(3000).selectExpr(*columns))
+    tiles = [ids for *_, ids in seats.groupBy("low", "high").agg(F.collect_list("doc_id")).collect()]
+    assert len(tiles) >= 8 and max(map(len, tiles)) < 1200
+    met = np.zeros((3000, 3000), bool)
+    for ids in tiles:
+        met[np.ix_(ids, ids)] = True
+    assert met[:outsiders].all()
