@@ -31,7 +31,8 @@ BLOCK_SHINGLES = Limit("spark.offerlake.blockShingles", 500_000)
 LEAST_WEIGHT = 128
 # A pool is spread over the cluster in blocks of at least this many documents, which makes a tile worth its copies.
 LEAST_BLOCK = 128
-# A pool of buckets is crowded if its members outside the main class fill this share of a block.
+# A pool of buckets is crowded if it has this share of a block's most rows outside its main class. Comparing costs
+# every shingle a step per outsider, so a few long documents are cheaper to compare than to thin out.
 CROWDED = 1 / 16
 # A shingle that several classes of a pool share is common if this many of its texts have it.
 COMMON_FROM = 16
@@ -148,8 +149,8 @@ def _thinned(pools: DataFrame, texts: DataFrame, shingle_words: int, threshold:
     pool have. Their union holds the whole text and the other's uncommon shingles, which are no fewer than the
     fewest in the pool. Only the text's shared but uncommon ones can be among them and so be counted twice.
     """
-    outside = pools.filter("class != hub").groupBy("hub").agg(F.sum("weight").alias("weight"))
-    is_crowded = F.col("weight") > CROWDED * BLOCK_SHINGLES.get(pools.sparkSession)
+    outside = pools.filter("class != hub").groupBy("hub").count()
+    is_crowded = F.col("count") > CROWDED * BLOCK_SHINGLES.get(pools.sparkSession) / LEAST_WEIGHT
     crowded = Lookup(outside.filter(is_crowded).select("hub", F.lit(True).alias("crowded")), ["hub"])
     if not crowded.table.rows:
         return pools
