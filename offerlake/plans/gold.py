@@ -65,10 +65,12 @@ def update_gold(silver: DatedTable, out_dir: str, run_date: date) -> dict[str, D
 
     ``gold_totals`` holds what each day adds to the tables, and notes the edition of the day that it was made from.
     """
+    if not silver.is_kept_by_day():
+        return write_gold(silver.read(), out_dir, run_date)
     table = SnapshotTable(silver.spark, f"{out_dir}/gold_totals")
     editions, counted = silver.editions(), table.notes().get("editions", {})
     changed = [day for day, edition in editions.items() if counted.get(str(day)) != edition]
-    if changed or not table.exists():
+    if changed:
         kept = [table.read().filter(~F.col("date").isin(changed))] if counted else []
         totals = union_all([gold.totals_of(silver.read_days(changed)), *kept]).hint("rebalance")
         table.replace(totals, editions={str(day): edition for day, edition in editions.items()})

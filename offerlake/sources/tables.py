@@ -68,8 +68,8 @@ class VersionedFolder:
 
     def notes(self) -> dict[str, Any]:
         """What the newest version was committed with."""
-        file = Location(self.spark, f"{self.path}/{self.last_name()}/{NOTES}")
-        return json.loads(file.content()) if file.exists() else {}
+        files = [Location(self.spark, f"{version}/{NOTES}") for version in self.versions()[-1:]]
+        return json.loads(files[0].content()) if files and files[0].exists() else {}
 
     def _write(self, rows: DataFrame, keep_empty: bool, **notes: Any) -> int:
         version, seen = self.next_version(), Observation()
@@ -129,9 +129,11 @@ class DatedTable(SnapshotTable):
     """
 
     def read(self) -> DataFrame:
-        if not self.exists() or not Location(self.spark, f"{self.versions()[-1]}/{DAY_MARKER}*").has_matches():
-            return super().read()
-        return self.read_days(self._days())
+        return self.read_days(self._days()) if self.is_kept_by_day() else super().read()
+
+    def is_kept_by_day(self) -> bool:
+        """Whether the newest version replaced some days, rather than the whole table."""
+        return any(Location(self.spark, f"{version}/{DAY_MARKER}*").has_matches() for version in self.versions()[-1:])
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of those of ``days`` that were written day by day. No other day's files are listed."""
