@@ -13,7 +13,7 @@ from offerlake.operators.search.overlap import best_overlaps
 from offerlake.operators.search.postings import Postings
 from offerlake.operators.search.ranking import Ranking
 from offerlake.operators.search.signals import shared_terms
-from offerlake.runtime import TILE_ROWS, checkpoint, measure
+from offerlake.runtime import measure
 from offerlake.schema import with_fields
 
 OFFER_DETAILS = ("id", "titre", "entreprise", "ville", "contrat", "salaire", "url")
@@ -36,7 +36,6 @@ def match_by_rules(
     that can't reach its last place.
     """
     kept = ("profile_id", "top_k", *profile_details)
-    requests = measure(profiles.select(*kept, "titre", "competences", "contrat", "ville"))
     skills = split_list("competences") if dict(profiles.dtypes)["competences"] == "string" else "competences"
     # One digest contains another only if the texts are equal.
     wishes = {
@@ -51,17 +50,17 @@ def match_by_rules(
         "contract": [F.md5(or_else("contrat", ""))],
         "city": [searchable("ville")],
     }
-    postings = Postings(requests.frame, kept, wishes)
+    postings = Postings(profiles.select(*kept, *[wish.alias(name) for name, wish in wishes.items()]), list(wishes))
     complete = with_fields(offers, ("titre", "competences_extraites", "description", "contrat", "ville"))
-    probes, listed = postings.of_requests(), postings.of_offers(complete, "record_id", searched)
-
-    if requests.rows <= TILE_ROWS.get(offers.sparkSession):
+    if postings.are_few:
         ranking = Ranking({"shared": shared_terms("members")}, kept, ("record_id",), MAX_TOP_K, min_score=1)
-        best = ranking.over_all(probes, listed)
+        best = postings.ranked(ranking, complete, searched)
     else:
-        limit = requests.frame.agg(F.max("top_k")).first()[0]
-        best = best_overlaps(checkpoint(probes.select("profile_id", "members")), listed, limit)
-        best = best.join(requests.frame, "profile_id").filter("rank <= top_k")
+        requests, listed = postings.requests, postings.of_offers(complete, "record_id", searched)
+        limit = requests.agg(F.max("top_k")).first()[0] or 1
+        best = best_overlaps(requests.select("profile_id", "members"), listed, limit)
+        best = best.join(requests, "profile_id").filter("rank <= top_k")
+
     winners = measure(best.select(*kept, "record_id", "rank", F.col("score").cast("int")))
     described = complete.select("record_id", *details)
     if winners.fits_broadcast:

@@ -20,8 +20,8 @@ def match_resume_bank(resumes: DataFrame, offers: DataFrame, limit: int = 10) ->
     asked = checkpoint(resumes.select("resume_id", signature, "titre", "competences"))
     wishes = {"title": words(F.lower("titre")), "skills": F.transform("competences", lambda skill: F.lower(skill))}
     searched = {"title": [searchable("titre")], "skills": [searchable("competences"), searchable("description")]}
-    postings = Postings(asked, ["signature"], wishes)
-    best = best_overlaps(postings.of_requests(), postings.of_offers(offers, "id", searched), limit)
+    postings = Postings(asked.withColumns(wishes).select("signature", *wishes).distinct(), list(wishes))
+    best = best_overlaps(postings.requests, postings.of_offers(offers, "id", searched), limit)
     entry = F.struct("rank", "id", F.col("score").cast("int").alias("score"))
     lists = Lookup(best.groupBy("signature").agg(F.collect_list(entry).alias("matches")), ["signature"])
     return lists.attach(asked, ["resume_id"], "inner").select("resume_id", F.inline("matches"))

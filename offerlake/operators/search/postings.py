@@ -5,7 +5,9 @@ for it, and an offer that contains it holds them all. A score is then the size o
 offers' texts are read once however many requests there are.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -18,41 +20,54 @@ from offerlake.functions.expressions import let, texts
 from offerlake.operators.dictionary import with_terms
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.search.arrays import chunks
+from offerlake.operators.search.ranking import Ranking
 from offerlake.operators.search.signals import NeedleFinder
-from offerlake.runtime import as_table
+from offerlake.runtime import TILE_ROWS, as_table, measure
 
 NEEDLE = ["field", "needle", "repetition"]
 
+# Per field, the lower-case, non-null texts of an offer in which its needles are looked for.
+Searched = Mapping[str, Sequence[Column]]
+
 
 class Postings:
-    """Numbers the needles of ``requests``. ``wishes`` gives each field's list of them; empty ones are ignored."""
-
-    def __init__(self, requests: DataFrame, keep: Sequence[str], wishes: Mapping[str, Column]):
-        def entries(field: str) -> Column:
-            def numbered(needles: Column) -> Column:
-                return F.transform(needles, lambda n, at: F.struct(F.lit(field), n, at - F.array_position(needles, n)))
-
-            listed = let(F.sort_array(F.filter(F.coalesce(wishes[field], texts([])), lambda n: n != "")), numbered)
-            return listed.cast("array<struct<field: string, needle: string, repetition: long>>")
-
-        self._keep = keep
-        self._asked = requests.select(*keep, F.inline(F.concat(*map(entries, wishes))))
-        distinct = self._asked.select(*NEEDLE).distinct()
-        self._needles = Lookup(distinct.withColumn("member", F.monotonically_increasing_id()), NEEDLE)
-
-    def of_requests(self) -> DataFrame:
-        """The columns ``keep``, of which the first is a key, and the ``members`` of each request that has any."""
-        return self._needles.attach(self._asked, self._keep[:1], "inner").groupBy(*self._keep).agg(_members())
-
-    def of_offers(self, offers: DataFrame, key: str, searched: Mapping[str, Sequence[Column]]) -> DataFrame:
-        """``(key, members)``: the needles found in their field's lower-case, non-null ``searched`` texts."""
-        fields = [field for field, columns in searched.items() for _ in columns]
-        columns = [column.alias(f"text_{number}") for number, column in enumerate(chain(*searched.values()))]
-        if not self._needles.table.fits_broadcast:
-            return self._joined(offers.select(key, F.posexplode(F.array(*columns))), fields)
-        shared = offers.sparkSession.sparkContext.broadcast(self._needles.table.frame.toArrow())
+    """Numbers the needles of ``requests``, whose first column is their key. Each of ``fields`` is a list of needles.
+
+    Attributes:
+        requests: The other columns of the requests, and their ``members``. Null and empty needles are ignored.
+        are_few: Whether they fit one tile, and were numbered on the driver.
+    """
+
+    def __init__(self, requests: DataFrame, fields: Sequence[str]):
+        spark, stored = requests.sparkSession, measure(requests)
+        self.are_few = stored.fits_broadcast and stored.rows <= TILE_ROWS.get(spark)
+        if self.are_few:
+            numbered, listed = _numbered_here(stored.frame.toArrow(), fields)
+            self.requests = spark.createDataFrame(numbered).coalesce(1)
+        else:
+            self.requests, self._needles = _numbered_by_join(stored.frame, fields)
+            listed = self._needles.table.frame.toArrow() if self._needles.table.fits_broadcast else None
+        self._shared = None if listed is None else spark.sparkContext.broadcast(listed)
+
+    def of_offers(self, offers: DataFrame, key: str, searched: Searched) -> DataFrame:
+        """``(key, members)``: the needles that each offer contains."""
+        rows, fields = _texts(offers, key, searched)
+        if self._shared is None:
+            return self._joined(rows.select(key, F.posexplode(F.array(*rows.columns[1:]))), fields)
         schema = offers.select(key, F.array().cast("array<long>").alias("members")).schema.toNullable()
-        return offers.select(key, *columns).mapInArrow(lambda batches: _scan(shared.value, fields, batches), schema)
+        return rows.mapInArrow(self._scanner(fields), schema)
+
+    def ranked(self, ranking: Ranking, offers: DataFrame, searched: Searched) -> DataFrame:
+        """``ranking`` of all :meth:`of_offers` for the requests, in the tasks that read the offers if possible."""
+        (key,) = ranking.row_columns
+        if self._shared is None:
+            return ranking.over_all(self.requests, self.of_offers(offers, key, searched))
+        rows, fields = _texts(offers, key, searched)
+        return replace(ranking, prepare=self._scanner(fields)).over_all(self.requests, rows)
+
+    def _scanner(self, fields: Sequence[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        shared = self._shared
+        return lambda batches: _scan(shared.value, fields, batches)
 
     def _joined(self, stacked: DataFrame, fields: Sequence[str]) -> DataFrame:
         needles, key = self._needles.table.frame, stacked.columns[0]
@@ -64,11 +79,42 @@ class Postings:
         return earned.groupBy(key).agg(_members())
 
 
+def _numbered_here(requests: pa.Table, fields: Sequence[str]) -> tuple[pa.Table, pa.Table]:
+    numbers, members = {}, []
+    for wishes in requests.select(fields).to_pylist():
+        counts = Counter((field, needle) for field in fields for needle in wishes[field] or () if needle)
+        entries = ((*wish, repetition) for wish, count in counts.items() for repetition in range(count))
+        members.append(sorted(numbers.setdefault(entry, len(numbers)) for entry in entries))
+    columns = [pa.array([entry[part] for entry in numbers], pa.string()) for part in (0, 1)]
+    needles = pa.table([*columns, np.arange(len(numbers))], ["field", "needle", "member"])
+    return requests.drop_columns(fields).append_column("members", pa.array(members, pa.list_(pa.int64()))), needles
+
+
+def _numbered_by_join(requests: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    def entries(field: str) -> Column:
+        def repeated(needles: Column) -> Column:
+            return F.transform(needles, lambda n, at: F.struct(F.lit(field), n, at - F.array_position(needles, n)))
+
+        listed = let(F.sort_array(F.filter(F.coalesce(field, texts([])), lambda needle: needle != "")), repeated)
+        return listed.cast("array<struct<field: string, needle: string, repetition: long>>")
+
+    kept = requests.drop(*fields).columns
+    asked = requests.select(*kept, F.inline(F.concat(*map(entries, fields))))
+    needles = Lookup(asked.select(*NEEDLE).distinct().withColumn("member", F.monotonically_increasing_id()), NEEDLE)
+    return as_table(needles.attach(asked, kept[:1], "inner").groupBy(*kept).agg(_members())), needles
+
+
+def _texts(offers: DataFrame, key: str, searched: Searched) -> tuple[DataFrame, list[str]]:
+    """The key and the searched texts of ``offers``, and the field of each text."""
+    columns = [column.alias(f"text_{number}") for number, column in enumerate(chain(*searched.values()))]
+    return offers.select(key, *columns), [field for field, own in searched.items() for _ in own]
+
+
 def _members() -> Column:
     return F.sort_array(F.collect_set("member")).alias("members")
 
 
-def _scan(needles: pa.Table, fields: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(needles: pa.Table, fields: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The posting lists of batches of a key and then one text for each of ``fields``."""
     needles = needles.sort_by("member").append_column("place", pa.array(np.arange(len(needles))))
     members, searches = needles["member"].combine_chunks(), {}

@@ -1,6 +1,6 @@
 """Each probe's best rows by a weighted sum of signals."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -34,6 +34,7 @@ class Ranking:
         min_score: Rows that score less don't qualify.
         digits: Scores that agree in this many decimals tie.
         tally: Also return each probe's number of ``qualifying`` rows and its ``score_sum`` over all rows.
+        prepare: Turns a task's batches of rows into what the signals read, which saves a Python stage before this one.
     """
 
     signals: Mapping[str, Signal]
@@ -44,6 +45,7 @@ class Ranking:
     min_score: float = -np.inf
     digits: int = SCORE_DIGITS
     tally: bool = False
+    prepare: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter
 
     def over_all(self, probes: DataFrame, rows: DataFrame) -> DataFrame:
         """The exact best of all ``rows`` for every probe, with a ``rank`` from 1."""
@@ -65,7 +67,7 @@ class Ranking:
 
     def _leaders(self, probes: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         boards = [_Leaderboard(self, block) for block in chunks([probes])]
-        for rows in chunks(batches):
+        for rows in chunks(self.prepare(batches)):
             rows = rows.sort_by(self.row_columns[0])
             for board in boards:
                 board.meet(rows)

@@ -221,14 +221,6 @@ def test_years_of_experience(check):
     )
 
 
-def test_job_title_prefers_the_heading(check):
-    far = " " * 500
-    check(
-        lambda value: resumes.job_title(value, ["data engineer", "cto"]),
-        {f"director{far}data engineer": "Cto", f"{far}cto, data engineer": "Data Engineer", "cariste": ""},
-    )
-
-
 def test_match_reasons(spark):
     cases = spark.createDataFrame(
         [(["Python", "Go", "SQL", "sql", "R"], 0.62), (["Go"], 0.55), ([], 0.35)], "skills array<string>, cosine double"

@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+from offerlake.operators.resumes import to_profiles
 from offerlake.plans import recommending, resumes
 from offerlake.plans.cleaning_sql import SKILL_VOCABULARY
 from offerlake.plans.silver_sql import PASSING_RECORDS
@@ -240,3 +241,10 @@ def test_requests_without_a_usable_resume_are_reported(spark, data, out):
     assert keyed(recommending.recommend_from_resumes(spark, data, out), "profile_id", "score") == {0: 2}
     reported = {row["profile_id"]: row["status"] for row in json_lines(f"{out}/reports/rejected_profiles")}
     assert reported == {1: "resume_unsupported", 2: "resume_missing", 3: "bad_top_k"}
+
+
+def test_job_title_prefers_the_heading(spark):
+    far = " " * 500
+    cases = {f"director{far}data engineer": "Cto", f"{far}cto, data engineer": "Data Engineer", "cariste": ""}
+    texts = spark.createDataFrame([(text, text, "ok") for text in cases], ["resume_id", "text", "status"])
+    assert keyed(to_profiles(texts, ["data engineer", "cto"], [], 2026), "resume_id", "titre") == cases

@@ -241,6 +241,7 @@ ROWS_WITHOUT_INPUT = {
     "build_label_dimensions": 2,
     "daily_run": 14,
     "gold_market_health": 1,
+    "probe_live_vector_store": 2,
     "profile_missing": 8,
     "publish_gold": 5,
     "upsert_dim_city": 1,
