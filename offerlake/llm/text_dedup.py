@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.batches import list_array, per_text
 from offerlake.llm.shingles import Banding, ShingleSets, spanning_links
-from offerlake.llm.tiling import block_of, join_side, per_tile, smallest_reachable, tiles_of, with_survivors
+from offerlake.llm.tiling import block_of, join_side, per_dealt_tile, smallest_reachable, tiles_of, with_survivors
 from offerlake.operators.components import connected_components
 from offerlake.operators.keyed import Lookup
 from offerlake.runtime import Limit, as_table, checkpoint, shuffle_width
@@ -216,4 +216,4 @@ def _links_in_tiles(texts: DataFrame, seats: DataFrame, shingle_words: int, thre
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
-    return per_tile(texts.join(join_side(seats), "doc_id"), ["hub", "low", "high"], compare, "a long, b long")
+    return per_dealt_tile(texts.join(join_side(seats), "doc_id"), "hub", compare, "a long, b long")

@@ -36,6 +36,14 @@ def per_tile(rows: DataFrame, keys: Sequence[str], compare: Callable[[pa.Table],
     return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(compare, schema)
 
 
+def per_dealt_tile(rows: DataFrame, group: str, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """:func:`per_tile` for ``(group, low, high)``. Tiles go to the tasks in turn, as a hash would pile some up."""
+    width = shuffle_width(rows.sparkSession)
+    task = F.pmod(F.hash(group) + F.expr("high * (high - 1) div 2 + low"), F.lit(width)).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(width, "task")
+    return dealt.groupBy("task", group, "low", "high").applyInArrow(compare, schema)
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``(node, component_id)``: the smallest id that each end of the links ``(a, b)`` can reach."""
     labels = checkpoint(connected_components(links))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from offerlake.llm import text_dedup
 from offerlake.llm.shingles import Banding, ShingleSets, spanning_links
 from offerlake.llm.text_dedup import BLOCK_SHINGLES, drop_near_duplicates, near_duplicate_classes
-from offerlake.runtime import BROADCAST_BYTES
-from tests.llm.corpus import ODD_TEXTS, frame, invented_words, smallest_in_class, with_clashes, words_of
+from offerlake.runtime import BROADCAST_BYTES, checkpoint
+from tests.llm.corpus import ODD_TEXTS, frame, invented_words, physical_plan, smallest_in_class, with_clashes, words_of
 from tests.support import keyed, rows
 
 
@@ -86,8 +86,8 @@ def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, se
     documents = [passage + invented_words(rng, rng.randint(10, 30)) for _ in range(400)]
     documents += [words + ["again"] for words in documents[:10]]
     texts = [" ".join(words) for words in documents]
-    seats, compare = [], text_dedup.per_tile
-    monkeypatch.setattr(text_dedup, "per_tile", lambda rows, *rest: seats.append(rows.count()) or compare(rows, *rest))
+    seats, compare = [], text_dedup.per_dealt_tile
+    monkeypatch.setattr(text_dedup, "per_dealt_tile", lambda *given: seats.append(given[0].count()) or compare(*given))
 
     # Id 20 has a second text, which links it with 21.
     docs = frame(spark, [*enumerate(texts), (20, texts[21] + " again")])
@@ -116,3 +116,7 @@ def test_a_large_pool_is_spread_over_all_tasks_and_every_outsider_still_meets_ev
     for ids in tiles:
         met[np.ix_(ids, ids)] = True
     assert met[:outsiders].all()
+
+    dealt = text_dedup.per_dealt_tile(checkpoint(seats), "hub", lambda tile: tile.select(["task"])[:1], "task int")
+    assert physical_plan(dealt).count("Exchange") == 1
+    assert np.bincount([row["task"] for row in rows(dealt)]).max() <= 2 * len(tiles) / 8
