@@ -80,15 +80,15 @@ def train_toxicity(
     Without examples of both classes, the model gives every text a score of 0.
     """
     examples, clean_weight = _sample(docs, labels, examples_per_class)
-    sizes = examples.select("toxic", F.xxhash64("text").alias("lot"), F.octet_length("text").alias("size"))
-    before = Window.partitionBy("toxic").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sizes.withColumn("taken", F.when(F.zeroifnull(F.sum("size").over(before)) < bytes_per_class, F.col("lot")))
-    classes = sorted(placed.groupBy("toxic").agg(F.count("*"), F.count("taken"), F.max("taken")).collect())
-    if len(classes) < 2:
+    classes = F.col("toxic"), ~F.col("toxic")
+    sizes = [F.zeroifnull(F.sum(F.when(own, F.octet_length("text")))) for own in classes]
+    toxic, clean, most_bytes = examples.agg(*map(F.count_if, classes), F.greatest(*sizes)).first()
+    if not (toxic and clean):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), 0.0, np.zeros(0), 0.0)
-    (_, all_clean, clean, last_clean), (_, all_toxic, toxic, last_toxic) = classes
-    examples = examples.filter(F.xxhash64("text") <= F.when(F.col("toxic"), last_toxic).otherwise(last_clean))
-    clean_weight *= (all_clean / clean) / (all_toxic / toxic)
+    if most_bytes > bytes_per_class:
+        examples, clean_per_toxic = _first_bytes(examples, bytes_per_class), clean / toxic
+        toxic, clean = examples.agg(*map(F.count_if, classes)).first()
+        clean_weight *= clean_per_toxic * toxic / clean
     cues = _candidate_cues(examples, toxic, clean)
 
     def find(texts: pa.Array) -> list:
@@ -292,6 +292,14 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
     return checkpoint(spread), max(clean, per_class) / max(toxic, per_class)
 
 
+def _first_bytes(examples: DataFrame, limit: int) -> DataFrame:
+    """The sampled ``examples`` of each class in the order of a hash, until they have ``limit`` bytes."""
+    keyed = examples.withColumn("lot", F.xxhash64("text"))
+    earlier = Window.partitionBy("toxic").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    placed = keyed.select("lot", F.zeroifnull(F.sum(F.octet_length("text")).over(earlier)).alias("before"))
+    return checkpoint(keyed.join(F.broadcast(placed.filter(F.col("before") < limit)), "lot", "left_semi").drop("lot"))
+
+
 def _candidate_cues(examples: DataFrame, toxic: int, clean: int) -> np.ndarray:
     """The sorted hashes of the features that are clearly commoner in the ``toxic`` examples."""
 
