@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from offerlake.functions.expressions import null_if, or_else
 from offerlake.operators.keyed import keep_first
 from offerlake.operators.records import parse_files
-from offerlake.runtime import checkpoint
+from offerlake.operators.sieve import sifted
+from offerlake.runtime import checkpoint, measure
 from offerlake.schema import LEGACY_NAMES, NOT_SPECIFIED, STORED_FIELDS
 from offerlake.sources.files import size_of
 
@@ -57,9 +58,16 @@ def is_loadable() -> Column:
     return ((F.col("id") != "") & (F.col("titre") != "")).eqNullSafe(True)
 
 
-def new_offers(records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first loadable record by ``order`` of every id that ``stored`` doesn't have."""
-    return keep_first(records.filter(is_loadable()), ["id"], order).join(stored.select("id"), "id", "left_anti")
+def new_offers(records: DataFrame, stored: DataFrame, order: Sequence[str], *, sift: bool = False) -> DataFrame:
+    """The first loadable record by ``order`` of every id that ``stored`` doesn't have.
+
+    Set ``sift`` if ``stored`` is large. Only those of its ids that may be among the records are then shuffled.
+    """
+    firsts, known = keep_first(records.filter(is_loadable()), ["id"], order), stored.select("id")
+    if sift:
+        delivered = measure(firsts)
+        firsts, known = delivered.frame, sifted(known, delivered, "id")
+    return firsts.join(known, "id", "left_anti")
 
 
 def load_counts(records: DataFrame, stored: DataFrame) -> DataFrame:

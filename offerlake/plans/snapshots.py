@@ -57,7 +57,7 @@ def load_collected_snapshots(
         found = _read_back(spark, out_dir, "snapshots", board, empty_cell=NOT_SPECIFIED)
         found = loading.completed(found).withColumn("turn", F.array_position(texts(LOAD_ORDER), F.col("board")))
         table, order = OfferTable(spark, data_dir, out_dir), ["turn", *OFFER_KEY]
-        new = checkpoint(loading.new_offers(found, table.read(), order))
+        new = checkpoint(table.new_among(found, order))
         table.insert_new(new, order)
         judged = found.join(new.select(*OFFER_KEY, F.lit("inserted").alias("outcome")), OFFER_KEY, "left")
         otherwise = F.when(loading.is_loadable(), "skipped").otherwise("error")

@@ -76,7 +76,7 @@ class VersionedFolder:
         rows.observe(seen, F.count("*").alias("rows")).write.parquet(version)
         written = seen.get["rows"]
         if written or keep_empty:
-            self.commit(version, schema=rows.schema.jsonValue(), **notes)
+            self.commit(version, schema=rows.schema.jsonValue(), written=written, **notes)
         return written
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -175,6 +175,12 @@ class AppendTable(VersionedFolder):
         names = list(map(version_name, versions))
         return self._read(versions[names.index(name) + 1 :]) if name in names else None
 
+    def row_count(self) -> int:
+        """The number of rows, which the notes tell without a file being opened."""
+        if "earlier" in (notes := self.notes()):
+            return notes["earlier"] + notes["written"]
+        return self.read().count() if self.exists() else 0
+
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add all of ``rows`` or, on failure, none; return their number."""
-        return self._write(rows, keep_empty=not self.exists(), **notes)
+        return self._write(rows, keep_empty=not self.exists(), earlier=self.row_count(), **notes)
