@@ -1,11 +1,12 @@
 """Encode offers, keep their vectors current, and find structure in them."""
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import or_else
+from offerlake.functions.expressions import constant, or_else
 from offerlake.functions.vectors import has_direction
 from offerlake.operators.learning import categories, clusters, density, embeddings, fixed_radius, kmeans
 from offerlake.operators.learning.embeddings import Encoder, hashing_encoder, term_count_encoder
@@ -45,15 +46,17 @@ def refresh_embedding_store(
 
     The first refresh starts from the data folder's ``offer_vectors``, if any, whose encoder is 'external'.
     ``reports/vector_encoders`` counts the vectors per encoder. A store with several can't be searched;
-    ``rebuild`` encodes anew all that ``encoder`` didn't make. Only the buckets with a change are written.
+    ``rebuild`` encodes anew all that ``encoder`` didn't make. Only the buckets with a change are written, and
+    offers that a load added are stored without an older vector being read, until their bucket is compacted.
     """
     out_dir = output_folder(spark, out_dir)
-    table, live = BucketedTable(spark, f"{out_dir}/offer_vectors"), inputs.offer_table(spark, data_dir, out_dir)
+    table = BucketedTable(spark, f"{out_dir}/offer_vectors", tallied=("encoder", "usable"))
+    live = inputs.offer_table(spark, data_dir, out_dir)
     entries = embeddings.as_entries(inputs.vector_store(spark, data_dir, out_dir, or_empty=True))
     offers, only_by = inputs.offers(spark, data_dir, out_dir, spread=True), encoder if rebuild else None
     # Stored offers never change, so a sound store of an earlier offer table only lacks those added since.
     new = live and live.added_since(table.notes().get("offers"))
-    if new is not None and entries.filter(~embeddings.is_reusable(only_by)).isEmpty():
+    if new is not None and all(usable and (name == encoder.name or not rebuild) for name, usable in table.tallies()):
         offers, entries = new, entries.limit(0)
 
     changes = measure(embeddings.pending_changes(offers, entries, only_by))
@@ -65,14 +68,22 @@ def refresh_embedding_store(
         rows = rows.union(entries.join(changed, "id", "left_anti"))
     table.merge(rows, outdated, offers=live and live.last_name())
 
-    makers = measure(table.read().groupBy("encoder").agg(F.count("*").alias("vectors")))
-    write_report(makers.frame, out_dir, "vector_encoders")
-    if makers.rows > 1:
-        log.warning("The vector store holds vectors of %d encoders; rebuild it before searching it.", makers.rows)
+    _report_encoders(table, out_dir)
     action = or_else("action", "reused").alias("action")
     return table.read().join(changes.frame, "id", "full").select("id", action, "embedding", "encoder")
 
 
+def _report_encoders(store: BucketedTable, out_dir: str) -> None:
+    makers = Counter()
+    for (name, _), vectors in store.tallies().items():
+        makers[name] += vectors
+    entries = [{"encoder": name, "vectors": vectors} for name, vectors in makers.items()]
+    report = F.inline(constant(entries, "array<struct<encoder: string, vectors: long>>"))
+    write_report(store.spark.range(1, numPartitions=1).select(report), out_dir, "vector_encoders")
+    if len(makers) > 1:
+        log.warning("The vector store holds vectors of %d encoders; rebuild it before searching it.", len(makers))
+
+
 def similarity_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the current vector store by probing it with every candidate's vector: size, best and mean cosine."""
     store = inputs.vector_store(spark, data_dir, out_dir)

@@ -6,7 +6,7 @@ many files, and the whole table only when it has outgrown its buckets, whose num
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,15 @@ class Bucket(NamedTuple):
 
 
 class BucketedTable(VersionedFolder):
-    """One row per ``key``, in buckets that hold at most ``spark.offerlake.bucketRows`` on average."""
+    """One row per ``key``, in buckets that hold at most ``spark.offerlake.bucketRows`` on average.
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "id"):
+    The notes also count the rows by the values of the columns ``tallied``, of which there must be few.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "id", tallied: Sequence[str] = ()):
         super().__init__(spark, path)
         self.key = key
+        self.tallied = list(tallied)
 
     def buckets(self) -> list[Bucket]:
         return [Bucket(*entry) for entry in self.notes().get("buckets", [])]
@@ -38,6 +42,13 @@ class BucketedTable(VersionedFolder):
         buckets = self.buckets()
         return self._read_buckets(buckets, range(len(buckets)))
 
+    def tallies(self) -> Counter:
+        """The rows per tuple of ``tallied`` values. They are read only if the last writer tallied other columns."""
+        notes = self.notes()
+        if notes.get("tallied") == self.tallied:
+            return Counter({tuple(values): rows for values, rows in notes["tallies"]})
+        return self._tallies_of(self.read()) if notes else Counter()
+
     def merge(self, rows: DataFrame, removed: DataFrame, **notes: Any) -> None:
         """Take out the stored rows with the keys of ``removed``, and then add ``rows``; all or nothing.
 
@@ -56,8 +67,11 @@ class BucketedTable(VersionedFolder):
             for number, bucket in enumerate(buckets)
             if needed > count or losses[number] or (gains[number] and len(bucket.versions) >= FILES_PER_BUCKET)
         ]
+        tallies = self.tallies()
         if rewritten:
-            rows = rows.unionByName(self._read_buckets(buckets, rewritten).join(removed, self.key, "left_anti"))
+            replaced = self._read_buckets(buckets, rewritten)
+            rows = rows.unionByName(replaced.join(removed, self.key, "left_anti"))
+            tallies -= self._tallies_of(replaced)
         for number in rewritten:
             gains[number] += buckets[number].rows - losses[number]
             buckets[number] = Bucket(0, [])
@@ -70,7 +84,13 @@ class BucketedTable(VersionedFolder):
         placed.repartition(max(len(+gains), 1), "bucket").write.partitionBy("bucket").parquet(version)
         for number, added in (+gains).items():
             buckets[number] = Bucket(buckets[number].rows + added, [*buckets[number].versions, version_name(version)])
-        self.commit(version, schema=rows.schema.jsonValue(), buckets=buckets, **notes)
+        tallies += self._tallies_of(self.spark.read.schema(rows.schema).parquet(version))
+        counts = {"tallied": self.tallied, "tallies": list(tallies.items())}
+        self.commit(version, schema=rows.schema.jsonValue(), buckets=buckets, **counts, **notes)
+
+    def _tallies_of(self, rows: DataFrame) -> Counter:
+        groups = rows.groupBy(*self.tallied).count().collect() if self.tallied else []
+        return Counter({tuple(values): count for *values, count in groups})
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(count))

@@ -1,5 +1,6 @@
 """Gold, its history, the facts and the vector store grow by what is new, and equal those of a full run."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -25,7 +26,7 @@ from offerlake.sources import buckets
 from offerlake.sources.buckets import BucketedTable
 from offerlake.sources.catalog import read_table, table_path
 from offerlake.sources.tables import SnapshotTable, VersionedFolder
-from tests.support import LONG_TEXT, DataFolder, assert_same_rows, keyed, offer, page, record, rows, run
+from tests.support import LONG_TEXT, DataFolder, assert_same_rows, json_lines, keyed, offer, page, record, rows, run
 from tests.test_storage import csv_rows
 
 SKILLS = [{"term_id": i, "term_list": "hard_skills", "term": term} for i, term in enumerate(["SQL", "Cobol"])]
@@ -143,7 +144,7 @@ def test_buckets_are_extended_rewritten_compacted_and_doubled(spark, out, settin
     setting(BUCKET_ROWS.key, 20)
     monkeypatch.setattr(buckets, "FEWEST_BUCKETS", 2)
     monkeypatch.setattr(buckets, "FILES_PER_BUCKET", 2)
-    table, model = BucketedTable(spark, out), {}
+    table, model = BucketedTable(spark, out, tallied=["step"]), {}
 
     def change(step: int, added: range, removed: range) -> list[int]:
         new, gone = (spark.range(ids.start, ids.stop, numPartitions=2) for ids in (added, removed))
@@ -153,6 +154,7 @@ def test_buckets_are_extended_rewritten_compacted_and_doubled(spark, out, settin
         model.update(dict.fromkeys(added, step))
         assert keyed(table.read(), "id", "step") == model
         assert sum(bucket.rows for bucket in table.buckets()) == len(model)
+        assert table.tallies() == Counter(zip(model.values()))
         return sorted(len(bucket.versions) for bucket in table.buckets())
 
     assert change(1, range(10), range(0)) == [1, 1]
@@ -187,3 +189,26 @@ def test_a_refresh_from_the_offer_table_opens_only_its_new_offers(spark, data, o
     table.insert_new(read_table(spark, data, "offres_emploi").withColumn("id", F.lit("b")), ["id"])
     with unreadable(table.versions()[0]):
         assert keyed(vectors.refresh_embedding_store(spark, data, out), "id", "action") == {"a": "reused", "b": "added"}
+
+
+def test_new_offers_are_stored_and_reported_without_an_older_vector_being_opened(spark, data, out):
+    table = OfferTable(spark, data.add("offres_emploi", [offer("a"), offer("b")]), out)
+    vectors.refresh_embedding_store(spark, data, out)
+    table.insert_new(read_table(spark, data, "offres_emploi").withColumn("id", F.lit("c")), ["url"])
+    with unreadable(table.versions()[0], f"{out}/offer_vectors"):
+        result = vectors.refresh_embedding_store(spark, data, out, rebuild=True)
+    assert keyed(result, "id", "action") == {"a": "reused", "b": "reused", "c": "added"}
+    assert json_lines(f"{out}/reports/vector_encoders") == [{"encoder": "default", "vectors": 3}]
+
+    result = vectors.refresh_embedding_store(spark, data, out, Encoder("other", hashing_encoder), rebuild=True)
+    assert keyed(result, "id", "action") == dict.fromkeys("abc", "rebuilt")
+    assert json_lines(f"{out}/reports/vector_encoders") == [{"encoder": "other", "vectors": 3}]
+
+
+def test_tallies_are_made_up_for_when_an_earlier_writer_kept_none(spark, out):
+    numbers = spark.range(10).withColumn("is_odd", F.col("id") % 2 == 1)
+    BucketedTable(spark, out).merge(numbers.filter("id < 7"), numbers.limit(0))
+    table = BucketedTable(spark, out, tallied=["is_odd"])
+    table.merge(numbers.filter("id >= 7"), numbers.filter("id = 0"))
+    with unreadable(out):
+        assert table.tallies() == {(False,): 4, (True,): 5}
