@@ -3,18 +3,18 @@
 A point meets all points of the cells that it visits, and of the cell next to its own in a spanning tree
 of the centres. So the graph is connected, and a group is tied to the nearest point outside it however many
 nearer neighbours it has inside. Each tile reduces its pairs, weighted by mutual reachability, to a minimum
-spanning forest by Borůvka rounds. :mod:`~offerlake.operators.learning.hierarchy` selects the clusters.
+spanning tree by Prim's method. :mod:`~offerlake.operators.learning.hierarchy` selects the clusters.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlake.operators.components import local_components
 from offerlake.operators.keyed import Lookup
 from offerlake.operators.learning import dendrogram, hierarchy
 from offerlake.operators.learning.clusters import distinct_points, number_clusters
@@ -111,30 +111,41 @@ def _spanning_tree(cells: np.ndarray, centres: np.ndarray) -> pa.Table:
 def _tile_forests(visitors: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for residents in chunks(batch.sort_by("node") for batch in batches):
         for block in chunks([visitors.sort_by("node")]):
-            yield _minimum_forest(block, residents)
+            yield minimum_tree(block, residents)
 
 
-def _minimum_forest(visitors: pa.RecordBatch, residents: pa.RecordBatch) -> pa.RecordBatch:
-    """Let every group take its shortest edge to a point outside it, until one group is left."""
-    nodes = pa.concat_arrays([visitors["node"], residents["node"]]).dictionary_encode()
-    left, right = np.split(nodes.indices.to_numpy(), [visitors.num_rows])
+def minimum_tree(visitors: pa.RecordBatch, residents: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``EDGES`` of least mutual reachability that connect all nodes, each from a visitor to a resident."""
     starts, ends = matrix(visitors["embedding"]), matrix(residents["embedding"])
-    cores = np.maximum.outer(visitors["core"].to_numpy(), residents["core"].to_numpy())
-    distances = np.sqrt(squared_distances(starts, ends))
-    lengths = np.maximum(distances, cores) + TIE_BREAK * distances
-
-    root, taken = np.arange(len(nodes.dictionary), dtype=np.int32), np.zeros((2, 0), np.int64)
-    while root.any():
-        np.putmask(lengths, root[left][:, None] == root[right], np.inf)
-        row = np.concatenate([np.arange(len(left)), lengths.argmin(axis=0)])
-        column = np.concatenate([lengths.argmin(axis=1), np.arange(len(right))])
-        by_length = np.argsort(lengths[row, column], kind="stable")
-        best = by_length[np.unique(root[nodes.indices.to_numpy()[by_length]], return_index=True)[1]]
-        taken = np.hstack([taken, [row[best], column[best]]])
-        root = local_components(len(root), root[left[row[best]]], root[right[column[best]]])[root]
-
-    row, column = np.unique(taken, axis=1)
+    start_cores, end_cores = visitors["core"].to_numpy(), residents["core"].to_numpy()
+    distances = squared_distances(starts, ends)
+    np.sqrt(distances, out=distances)
+    lengths = np.maximum(distances, start_cores[:, None])
+    np.maximum(lengths, end_cores, out=lengths)
+    lengths += np.multiply(distances, TIE_BREAK, out=distances)
+
+    # A node on both sides is tied to itself by an edge that is sure to be taken, and is then left out.
+    twins = pc.index_in(visitors["node"], residents["node"]).fill_null(-1).to_numpy()
+    lengths[twins >= 0, twins[twins >= 0]] = -1
+    row, column = _two_sided_tree(lengths)
+    row, column = row[twins[row] != column], column[twins[row] != column]
+
     distance = np.linalg.norm(starts[row] - ends[column], axis=1)
     ends_of_edges = visitors["node"].take(row), visitors["home"].take(row), residents["node"].take(column)
-    reach = np.maximum(distance, cores[row, column])
+    reach = np.maximum(distance, np.maximum(start_cores[row], end_cores[column]))
     return pa.record_batch([*ends_of_edges, distance, reach], ["a", "home", "b", "distance", "reach"])
+
+
+def _two_sided_tree(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries that make a minimum spanning tree of a matrix's rows and columns. Each line is read only once."""
+    rows, lines = len(lengths), sum(lengths.shape)
+    gaps, nearest, waiting, newest = np.full(lines, np.inf), np.zeros(lines, np.int64), np.ones(lines, bool), 0
+    for _ in range(lines - 1):
+        gaps[newest], waiting[newest] = np.inf, False
+        side = slice(rows, None) if newest < rows else slice(rows)
+        offered = lengths[newest] if newest < rows else lengths[:, newest - rows]
+        closer = np.flatnonzero((offered < gaps[side]) & waiting[side])
+        gaps[side][closer], nearest[side][closer] = offered[closer], newest
+        newest = gaps.argmin()
+    joined = np.arange(1, lines)
+    return np.minimum(joined, nearest[1:]), np.maximum(joined, nearest[1:]) - rows

@@ -16,6 +16,8 @@ from offerlake.operators.search.tiles import scan
 
 CUTOFF = 5
 RELEVANCE_FIELDS = ("titre", "description")
+# Scores this close differ only by rounding, or by less than a candidate would notice.
+SAME_SCORE, NEAR_SCORE = 1e-10, 0.01
 
 
 def keywords() -> Column:
@@ -65,3 +67,19 @@ def precision_and_recall(
     counted = judged.join(count_relevant(profiles, offers), "profile_id", "left")
     recall = F.zeroifnull(F.round(F.try_divide("found", "relevant"), 2))
     return counted.withColumns({"relevant": F.zeroifnull("relevant"), f"recall_at_{cutoff}": recall})
+
+
+def list_recall(found: DataFrame, exact: DataFrame, key: str, tolerance: float = NEAR_SCORE) -> DataFrame:
+    """Per ``key``, how much of its ``exact`` list an approximate search ``found``. Both have a ``score`` per entry.
+
+    Of the ``expected`` entries, ``hits`` score as high as the last exact one, so either of two that tie will do.
+    ``near_hits`` fall short of it by at most ``tolerance``. ``recall`` and ``near_recall`` are their shares.
+    """
+    ends = exact.groupBy(key).agg(F.count("*").alias("expected"), F.min("score").alias("last"))
+    shortfall = F.col("last") - F.col("score")
+    counted = (
+        ends.join(found.select(key, "score"), key, "left")
+        .groupBy(key, "expected")
+        .agg(F.count_if(shortfall <= SAME_SCORE).alias("hits"), F.count_if(shortfall <= tolerance).alias("near_hits"))
+    )
+    return counted.selectExpr("*", "hits / expected AS recall", "near_hits / expected AS near_recall")

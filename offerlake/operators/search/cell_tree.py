@@ -5,6 +5,7 @@ are split in the same way, level by level, each by one task on a bounded sample.
 in tables, and points meet the centres of their own cell in tiles.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from offerlake.operators.search.centres import settle
 from offerlake.operators.search.ranking import Ranking
 from offerlake.runtime import TILE_ROWS, Measured, as_table, measure
 
+log = logging.getLogger(__name__)
+
 MAX_BRANCHES = 512
 # More than any table needs. It ends the splitting of a crowd that only sheds a few outliers each time.
 MAX_LEVELS = 4
@@ -61,7 +64,8 @@ class Splitter:
     def levels(self, points: DataFrame, rows: int) -> Iterator[Level]:
         """Split each ``cell`` of the stored ``points`` until none has more different vectors than a tile.
 
-        A crowd that no centres tell apart stays one cell, which a search cuts into several tiles.
+        A crowd that no centres tell apart stays one cell, which a search cuts into several tiles. So does one
+        that is left after the last level, with a warning.
         """
         key, tile_rows = points.columns[0], TILE_ROWS.get(points.sparkSession)
         if rows <= tile_rows:
@@ -75,6 +79,9 @@ class Splitter:
             points = as_table(points.drop("cell").join(homes.select(key, F.col("child").alias("cell")), key))
             sizes = points.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
             yield Level(as_table(centres.join(sizes, "child")), points)
+        different = points.groupBy("cell").agg(F.approx_count_distinct(F.xxhash64("embedding")).alias("vectors"))
+        if crowded := different.filter(F.col("vectors") > tile_rows).count():
+            log.warning("%d cells are still crowded after %d levels; searching them is slower.", crowded, MAX_LEVELS)
 
     def ranking(self, probe_columns: tuple[str, ...], child_columns: tuple[str, ...], limit: int) -> Ranking:
         """Ranks the children of a level by how near their centres are to a probe."""

@@ -145,6 +145,17 @@ def recommend_semantic_approx(
     return matches.select(*MATCH, "score")
 
 
+def audit_index_recall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per candidate, how much of the exact list the vector index finds; one is built if none is stored.
+
+    The exact lists come from the current vector store, so the recall falls as a stored index grows stale.
+    That tells when to rebuild it.
+    """
+    requests, offers = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir, out_dir)
+    found = recommend_semantic_approx(spark, data_dir, out_dir, rebuild=False)
+    return evaluation.list_recall(found, by_vectors.match_by_cosine(requests, offers), "profile_id")
+
+
 def recommend_above_threshold(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Only the offers that are similar enough, a limited number per candidate, and how many qualify."""
     requests, offers = inputs.in_one_space(inputs.valid_profiles(spark, data_dir), data_dir)

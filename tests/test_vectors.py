@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from offerlake.operators.components import local_components
 from offerlake.operators.learning import kmeans
+from offerlake.operators.learning.density import minimum_tree
 from offerlake.operators.search import cell_tree, tiles
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
@@ -16,7 +18,7 @@ from offerlake.plans import recommending, vectors
 from offerlake.plans.recommending_sql import CLOSEST_OFFERS
 from offerlake.rules import ClusteringRules, Rules
 from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, measure
-from tests.support import assert_same_rows, keyed, md5, rows, stored, vector
+from tests.support import assert_same_rows, keyed, md5, offer, rows, stored, vector
 
 
 def embedded(data_dir):
@@ -184,6 +186,22 @@ def density_labels(spark, data_dir, rules=Rules()):
     return labels
 
 
+@pytest.mark.parametrize(("visitors", "first_resident", "size"), [(1, 0, 1), (1, 1, 2), (60, 0, 60), (50, 30, 90)])
+def test_a_tile_returns_a_minimum_spanning_tree_despite_ties(visitors, first_resident, size):
+    random = np.random.default_rng(size)
+    points, cores = random.integers(0, 6, (size, 3)).astype(float), random.integers(0, 3, size).astype(float)
+    nodes = pa.record_batch({"node": np.arange(size), "core": cores, "embedding": list(points), "home": [0] * size})
+    edges = minimum_tree(nodes[:visitors], nodes[first_resident:])
+    a, b = edges["a"].to_numpy(), edges["b"].to_numpy()
+    assert len(a) == size - 1 and not local_components(size, a, b).any()
+
+    reach, group, total = np.maximum(distances(points), np.maximum.outer(cores, cores)), np.arange(size), 0.0
+    for length, x, y in sorted((reach[x, y], x, y) for x in range(visitors) for y in range(first_resident, size)):
+        total += length * (group[x] != group[y])
+        group[group == group[x]] = group[y]
+    assert np.allclose(edges["reach"], reach[a, b]) and reach[a, b].sum() == pytest.approx(total)
+
+
 def test_density_clusters_follow_hdbscan(spark, sample):
     assert agreement(density_labels(spark, sample), exact_hdbscan(embedded(sample)[1])) >= 0.95
 
@@ -285,6 +303,29 @@ def test_approximate_recommendations(spark, sample, duck, out, setting, tile_row
     assert_same_rows(recommending.recommend_semantic_approx(spark, sample, out, rebuild=False), found)
 
 
+def test_running_out_of_levels_is_reported_and_loses_no_point(spark, deep, monkeypatch, caplog):
+    monkeypatch.setattr(cell_tree, "MAX_LEVELS", 1)
+    points = np.random.default_rng(6).normal(size=(3000, 3))
+    measured = measure(packed(spark.createDataFrame(pa.table({"id": np.arange(3000), "embedding": list(points)}))))
+    assert CellIndex.build(measured, EUCLIDEAN, measured, 5).points.count() == 3000
+    assert "still crowded after 1 levels" in caplog.text
+
+
+def test_the_recall_audit_counts_ties_and_near_misses_and_notices_a_stale_index(spark, data, out):
+    def audited() -> dict:
+        return keyed(recommending.audit_index_recall(spark, data, out), "profile_id", "expected", "hits", "near_hits")
+
+    data.add_points(np.array([[1, 0.1], [1, 1], [0, 1], [0, 1], [0, 1]]))
+    wishes = [(1, 2, vector(1)), (2, 2, vector(0, 1)), (3, 9, vector(1)), (4, 2, None)]
+    profiles = [{"profile_id": id, "titre": "baker", "top_k": top_k, "embedding": wish} for id, top_k, wish in wishes]
+    data.add("candidate_profiles", profiles)
+    assert audited() == {1: (2, 2, 2), 2: (2, 2, 2), 3: (5, 5, 5)}
+    newer = {"a": vector(1), "b": vector(1), "c": vector(0, 1)}
+    data.add("offres_emploi", [offer(id) for id in newer])
+    data.add("offer_vectors", [{"id": id, "embedding": values} for id, values in newer.items()])
+    assert audited() == {1: (2, 0, 1), 2: (2, 2, 2), 3: (8, 5, 5)}
+
+
 def lloyd(points, random):
     """The squared error of one converged k-means++ start."""
     centres = points[[random.integers(len(points))]]
