@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -63,6 +64,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/offerlake-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Where this application keeps its intermediate tables. Nothing needs them once it has ended."""
+    context = spark.sparkContext
+    started = datetime.fromtimestamp(context.startTime / 1000, UTC)
+    return f"{shared_folder(spark)}/offerlake-scratch/{started:%Y%m%d_%H%M%S}-{context.applicationId}"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -70,13 +78,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def as_table(frame: DataFrame) -> DataFrame:
-    """:func:`checkpoint` for what a loop carries from pass to pass: a Parquet table in the shared folder.
+    """:func:`checkpoint` for what a loop carries from pass to pass: a Parquet table in the scratch folder.
 
     A checkpoint inherits its plan's size estimate. Joins multiply estimates, so in a loop they soon have
     millions of digits and planning stalls. A table starts afresh from the size of its files.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, None)
+    path = f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

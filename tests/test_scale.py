@@ -21,7 +21,7 @@ from offerlake.operators.silver import bronze_to_silver
 from offerlake.plans import cleaning, gold, inputs, profiling, recommending, standardizing, vectors
 from offerlake.plans.silver_sql import SILVER_OFFERS
 from offerlake.rules import DEFAULT_RULES
-from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, shared_folder
+from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, as_table, output_folder, scratch_folder, shared_folder
 from offerlake.sources.catalog import SCHEMAS, read_table
 from tests.support import NP, DataFolder, assert_same_rows, keyed, record, rows, stored
 
@@ -101,6 +101,13 @@ def test_checkpoints_go_to_the_shared_folder_and_a_cluster_must_name_one():
             shared_folder(session(master, {}))
 
 
+def test_intermediate_tables_lie_in_one_folder_per_application_apart_from_the_output(spark):
+    files, scratch = as_table(spark.range(3)).inputFiles(), scratch_folder(spark)
+    assert scratch.startswith(shared_folder(spark)) and scratch.endswith(spark.sparkContext.applicationId)
+    assert {Path(file).parents[1].name for file in files} == {Path(scratch).name}
+    assert not output_folder(spark, None).startswith(scratch.rpartition("/")[0])
+
+
 def test_a_long_vocabulary_gives_the_same_skills_joined_as_listed(spark, data, setting):
     terms = [{"term_id": number, "term_list": "hard_skills", "term": f"Skill{number}"} for number in range(50_001)]
     data.add("skill_terms", terms).add("bronze_offers", [record(1, description="skill50000, skill7 skill50001")])
