@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from offerlake.llm.secret_scan import CHARACTER_CLASSES, KINDS, find_secrets, peak_entropy, redact_secrets
+from offerlake.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, KINDS, find_secrets, peak_entropy, redact_secrets
 from tests.llm.corpus import ODD_TEXTS, frame, physical_plan, with_clashes
 from tests.support import keyed, rows
 
@@ -32,6 +32,25 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def entropy(window: str) -> float:
+    return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+
+def entropy_spans(text: str | None) -> list[tuple[str, int, int]]:
+    def looks_random(candidate: str) -> bool:
+        return any(
+            set(window := candidate[start : start + size]) <= set(alphabet) and entropy(window) >= bits - 1e-9
+            for alphabet, size, bits in CHARACTER_CLASSES
+            for start in range(len(candidate) - size + 1)
+        )
+
+    return [
+        ("entropy", *match.span())
+        for match in re.finditer("[A-Za-z0-9+/_-]+", text or "")
+        if looks_random(match[0]) and not any(re.search(pattern, match[0]) for pattern in ALLOW_LIST)
+    ]
+
+
 def spans_in(spark, texts: list[str | None], **options) -> list[list[tuple[str, int, int]]]:
     docs = with_clashes(frame(spark, list(enumerate(texts))), "secrets").repartition(4)
     found = keyed(find_secrets(docs, **options), "doc_id", "secrets")
@@ -51,11 +70,22 @@ def test_pattern_spans_are_those_of_a_plain_search(spark, texts):
         assert spans == sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def test_entropy_spans_are_those_of_counting_every_window_of_every_candidate(spark, texts):
+    rng = random.Random(3)
+
+    def piece() -> str:
+        alphabet = rng.choice(CHARACTER_CLASSES).alphabet
+        letters = rng.sample(alphabet, rng.randint(4, len(alphabet)))
+        return "".join(rng.choices(letters, k=rng.randint(15, 45))) + rng.choice(["", "", " ", "é", "😀", "-", "/"])
+
+    texts = [*texts, *("".join(piece() for _ in range(rng.randint(1, 6))) for _ in range(500))]
+    expected = list(map(entropy_spans, texts))
+    assert [[span for span in spans if span[0] == "entropy"] for spans in spans_in(spark, texts)] == expected
+    assert 100 < sum(map(bool, expected[-500:])) < 450
+
+
 @pytest.mark.parametrize("kind", CHARACTER_CLASSES, ids=["hex", "upper", "lower", "base64"])
 def test_incremental_entropy_equals_that_of_counting_each_window(spark, kind):
-    def entropy(window: str) -> float:
-        return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
-
     rng = random.Random(1)
     runs = ["".join(rng.choices(kind.alphabet[: rng.randint(1, 70)], k=kind.window + n)) for n in range(60)]
     peaks = [max(entropy(run[start:][: kind.window]) for start in range(n + 1)) for n, run in enumerate(runs)]
