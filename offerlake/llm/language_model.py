@@ -4,10 +4,11 @@ Tokens are the words between ASCII white space, with A-Z as a-z, and one end per
 token is counted exactly, in a table, and every word is a context of its own. As targets, the most frequent
 words are symbols of the model in ``maxent``. All others are dealt by a hash into buckets, which are symbols
 too, and divide their bucket's probability by their add-one counts, which a join supplies. Only the frequent
-words, the buckets' sizes and the weights are broadcast, and all have a fixed greatest size.
+words, the buckets' sizes and the weights are broadcast, and a parameter bounds each.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,24 +16,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm import maxent
 from offerlake.llm.batches import first_of_each, list_array, per_text, run_sums, text_slices
 from offerlake.llm.words import count_words, string_hashes
-from offerlake.runtime import as_table
+from offerlake.operators.keyed import SALTS_PER_PARTITION
+from offerlake.runtime import as_table, scratch_folder, shuffle_width
 
 SLICE_BYTES = 4 << 20
 LONGEST_SYMBOL = 64
-BUCKETS = 1 << 17
-# The weight table grows with the corpus between these bounds; at the upper one it takes 48 MiB.
+SYMBOLS = BUCKETS = 1 << 17
+# The weight table grows with the corpus between these bounds; at the default upper one it takes 48 MiB.
 TOKENS_PER_ROW = 2048
 FEWEST_ROWS, MOST_ROWS = 1 << 14, 1 << 18
-# A gradient is as large as the weights, so a task should see many tokens before it sends one.
+# A corpus gets one update for every time that it doubles this many tokens.
+FEWEST_STEPS, STEP_TOKENS = 3, 1 << 23
+# A gradient can be as large as the weights, so a task should see many tokens before it sends one.
 TOKENS_PER_TASK = 16 << 20
-SHARD_VALUES = 1 << 15
+ROW_GROUP_BYTES = 2 << 20
+SHARD_ROWS = 1024
 FAN_IN = 256
+HOT_WORDS = 1024
 # Keeps every exponential within single precision.
 LARGEST_WEIGHT = 8
 
@@ -40,7 +46,8 @@ LARGEST_WEIGHT = 8
 class LanguageModel(NamedTuple):
     """``vocabulary`` holds ``(word, count)`` for all ``distinct`` training tokens; the end is the empty word.
 
-    ``buckets`` holds ``(bucket, mass)`` in order: the sum of the add-one counts of the rare words in each that has any.
+    ``buckets`` holds ``(bucket, mass)`` in order: the sum of the add-one counts of the rare words, for each of the
+    ``bucket_count`` that has any.
     """
 
     vocabulary: DataFrame
@@ -48,40 +55,59 @@ class LanguageModel(NamedTuple):
     distinct: int
     frequent: pa.RecordBatch
     buckets: pa.RecordBatch
+    bucket_count: int
     tree: maxent.ClassTree
     weights: np.ndarray
 
+    def shared(self) -> Broadcast:
+        """All but the vocabulary, for the tasks."""
+        return self.vocabulary.sparkSession.sparkContext.broadcast(self._replace(vocabulary=None))
+
 
 def train_language_model(
-    docs: DataFrame, symbols: int = 1 << 17, steps: int = 3, epochs: int = 1, rate: float = 0.7, prior: float = 8.0
+    docs: DataFrame,
+    symbols: int = SYMBOLS,
+    steps: int | None = None,
+    epochs: int = 1,
+    rate: float = 0.7,
+    prior: float = 8.0,
+    bucket_count: int = BUCKETS,
+    most_rows: int = MOST_ROWS,
 ) -> LanguageModel:
     """Learn from the column ``text`` of all ``docs``. Repeated rows count each time, and no rows give a blank model.
 
-    The documents are dealt into ``steps`` parts by a hash of their text. For each part in turn, ``epochs``
-    times over, the executors add up the gradient and the weights move along it by ``rate``. A weight's step
-    is divided by the evidence for it so far plus ``prior``, which keeps rare features small.
-    Apart from rounding, the model doesn't depend on how the rows are partitioned.
+    The documents are dealt once into ``steps`` stored parts by a hash of their text, by default the more the
+    larger the corpus. For each part in turn, ``epochs`` times over, the executors add up the gradient and the
+    weights move along it by ``rate``. A weight's step is divided by the evidence for it so far plus ``prior``,
+    which keeps rare features small. Apart from rounding, the model doesn't depend on how the rows are partitioned.
+
+    ``symbols`` words are targets of their own, and the others share ``bucket_count``. The features are hashed
+    into at most ``most_rows`` rows of 192 bytes. Every token is learnt from at any size; more of them collide.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(F.col("text").cast("string"))
     vocabulary = as_table(count_words(texts, lambda batch: _tokens(batch).flatten()))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     frequent = _most_frequent(vocabulary, tokens, symbols)
-    buckets = _rare_buckets(vocabulary, frequent)
+    buckets = _rare_buckets(vocabulary, frequent, bucket_count)
     tree = maxent.ClassTree.of(_masses(frequent, buckets))
 
     # The features of rare words need rows too, or they would crowd those of the frequent ones.
     rows = max(tokens // TOKENS_PER_ROW, FEWEST_ROWS)
-    weights = maxent.zero_weights(min(rows + rows * len(buckets) // BUCKETS, MOST_ROWS))
-    evidence = np.full_like(weights, prior)
+    weights = maxent.zero_weights(min(rows + rows * len(buckets) // bucket_count, most_rows))
+    model = LanguageModel(vocabulary, tokens, distinct, frequent, buckets, bucket_count, tree, weights)
+    evidence, steps = np.full_like(weights, prior), steps or steps_for(tokens)
     tasks = max(context.defaultParallelism, math.ceil(tokens / steps / TOKENS_PER_TASK))
-    for step in range(steps * epochs):
-        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(steps)) == step % steps).coalesce(tasks)
-        shared = context.broadcast((frequent, buckets, tuple(tree), weights))
-        observed, expected = _feature_counts(part, tasks, shared).reshape(2, *weights.shape)
-        shared.destroy()
+    for part in _stored_parts(texts, steps) * epochs:
+        observed, expected = _feature_counts(part.coalesce(tasks), tasks, model)
         evidence += (observed + expected) / 2
         weights = np.clip(weights + rate * (observed - expected) / evidence, -LARGEST_WEIGHT, LARGEST_WEIGHT)
-    return LanguageModel(vocabulary, tokens, distinct, frequent, buckets, tree, weights)
+        model = model._replace(weights=weights)
+    return model
+
+
+def steps_for(tokens: int) -> int:
+    """The default number of updates per epoch."""
+    return max((tokens // STEP_TOKENS).bit_length() - 1, FEWEST_STEPS)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,19 +117,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model. ``n_known`` counts the tokens seen in training. A text without words is just its end.
     An unseen word keeps its add-one probability in any context, and the known words share the rest.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.buckets, tuple(model.tree), model.weights))
-    total_mass = model.tokens + model.distinct + 1
+    shared, total_mass = model.shared(), model.tokens + model.distinct + 1
 
     def score(texts: pa.Array) -> list:
         """Scores as if every rare word were unseen, and the rare words with what their context adds if they aren't."""
-        frequent, buckets, tree, weights = shared.value
-        rare_words, symbols, sizes, words = _symbols(texts, frequent, buckets)
-        is_rare, masses = symbols >= len(frequent), _masses(frequent, buckets)
+        local = shared.value
+        rare_words, symbols, sizes, words = _symbols(texts, local)
+        is_rare, masses = symbols >= len(local.frequent), _masses(local.frequent, local.buckets)
         rare, starts = run_sums(is_rare, sizes), first_of_each(sizes)
         # Without buckets, rare words are unseen and have no symbol. Any will do, as their lifts are never used.
         symbols = np.minimum(symbols, len(masses) - 1)
         log_masses = np.log10(masses)[symbols]
-        lifts = maxent.log10_probabilities(maxent.ClassTree(*tree), weights, symbols, sizes, words)
+        lifts = maxent.log10_probabilities(local.tree, local.weights, symbols, sizes, words)
         lifts -= log_masses - math.log10(masses.sum())
         base = np.add.reduceat(np.where(is_rare, 0, log_masses) - math.log10(total_mass), starts)
         scores = base + np.add.reduceat(np.where(is_rare, 0, lifts), starts)
@@ -113,7 +138,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     fields = "n_tokens long, n_known long, base_score double, score double, rare array<struct<word:string,lift:float>>"
     scored = docs.select("doc_id", per_text(score, fields, SLICE_BYTES).alias("scores"))
     scored = as_table(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scores.*"))
-    seen = scored.select("row", F.inline("rare")).join(model.vocabulary, "word")
+    seen = with_counts(scored.select("row", F.inline("rare")), model.vocabulary)
     gains = seen.groupBy("row").agg(
         F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("gain"), F.sum("lift").alias("lift")
     )
@@ -126,17 +151,34 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def with_counts(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Join the stored ``uses`` of words, each by some ``row``, to the ``vocabulary``.
+
+    A word can be rare to the model and yet fill the texts, if it is very long or new since the training. A
+    sketch finds such words, and each is spread over as many tasks, by a ``salt``, as its share calls for.
+    """
+    digest, slots = F.xxhash64("word"), SALTS_PER_PARTITION * shuffle_width(uses.sparkSession)
+    leading = F.call_function("approx_top_k", digest, F.lit(HOT_WORDS))
+    shares = uses.agg(F.count("*").alias("uses"), leading.alias("leading")).select("uses", F.inline("leading"))
+    hot = as_table(shares.selectExpr("item AS digest", f"ceil(count / uses * {slots}) AS salts").filter("salts > 1"))
+
+    def salted(words: DataFrame, salt: Column) -> DataFrame:
+        marked = words.withColumn("digest", digest).join(F.broadcast(hot), "digest", "left").fillna({"salts": 1})
+        return marked.select(*words.columns, salt.alias("salt"))
+
+    copies = salted(vocabulary, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return salted(uses, F.pmod(F.xxhash64("row"), "salts")).join(copies, ["word", "salt"])
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words and its end. A space after the text makes the split yield the empty word last."""
     closed = pc.binary_join_element_wise(pc.ascii_lower(texts), pa.scalar("", texts.type), pa.scalar(" ", texts.type))
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
-def _symbols(
-    texts: pa.Array, frequent: pa.RecordBatch, buckets: pa.RecordBatch
-) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _symbols(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The rare tokens, the symbols of all tokens, how many each text has, and a number for each token's word."""
-    tokens = _tokens(texts)
+    tokens, frequent = _tokens(texts), model.frequent
     flat = tokens.flatten()
     symbols = pc.index_in(flat, value_set=frequent["word"]).fill_null(len(frequent)).to_numpy().astype(np.int64)
     is_rare, words = symbols == len(frequent), symbols.copy()
@@ -144,7 +186,7 @@ def _symbols(
     hashes = string_hashes(rare).view(np.int64)
     words[is_rare] = hashes
     # Only an unseen word can fall into an empty bucket. It takes a neighbour's symbol.
-    symbols[is_rare] += np.searchsorted(buckets["bucket"].to_numpy()[:-1], hashes % BUCKETS)
+    symbols[is_rare] += np.searchsorted(model.buckets["bucket"].to_numpy()[:-1], hashes % model.bucket_count)
     return rare, symbols, tokens.value_lengths().to_numpy().astype(np.int64), words
 
 
@@ -154,23 +196,23 @@ def _masses(frequent: pa.RecordBatch, buckets: pa.RecordBatch) -> np.ndarray:
     return masses if len(masses) else np.ones(1, np.int64)
 
 
-def _bucket_masses(words: pa.RecordBatch) -> np.ndarray:
-    numbers = string_hashes(words["word"]).view(np.int64) % BUCKETS
-    return np.bincount(numbers, words["count"].to_numpy() + 1, BUCKETS).astype(np.int64)
+def _bucket_masses(words: pa.RecordBatch, count: int) -> np.ndarray:
+    numbers = string_hashes(words["word"]).view(np.int64) % count
+    return np.bincount(numbers, words["count"].to_numpy() + 1, count).astype(np.int64)
 
 
 def _filled(masses: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": np.flatnonzero(masses), "mass": masses[masses > 0]})
 
 
-def _rare_buckets(vocabulary: DataFrame, frequent: pa.RecordBatch) -> pa.RecordBatch:
+def _rare_buckets(vocabulary: DataFrame, frequent: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """``(bucket, mass)`` of the words that aren't ``frequent``: that of all words, less that of the frequent ones."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _filled(sum(map(_bucket_masses, batches), np.zeros(BUCKETS, np.int64)))
+        yield _filled(sum((_bucket_masses(words, count) for words in batches), np.zeros(count, np.int64)))
 
     sums = vocabulary.mapInArrow(add, "bucket long, mass long").groupBy("bucket").agg(F.sum("mass").alias("mass"))
-    masses, table = -_bucket_masses(frequent), sums.toArrow()
+    masses, table = -_bucket_masses(frequent, count), sums.toArrow()
     masses[table["bucket"].to_numpy()] += table["mass"].to_numpy()
     return _filled(masses)
 
@@ -182,29 +224,61 @@ def _most_frequent(vocabulary: DataFrame, tokens: int, limit: int) -> pa.RecordB
     return pa.record_batch({name: table[name].combine_chunks() for name in ("word", "count")})
 
 
-def _feature_counts(texts: DataFrame, tasks: int, shared: Broadcast) -> np.ndarray:
-    """The observed and expected counts of all weights over ``texts``, summed shard by shard in a tree of shuffles."""
-    schema = "shard int, task int, values binary"
+def _stored_parts(texts: DataFrame, count: int) -> list[DataFrame]:
+    """``texts`` dealt into ``count`` folders, in row groups small enough for many tasks to share each evenly."""
+    if count == 1:
+        return [texts]
+    spark = texts.sparkSession
+    folder = f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(count)))
+    dealt.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("part").parquet(folder)
+    stored = spark.read.schema(dealt.schema).parquet(folder)
+    return [stored.filter(F.col("part") == number).drop("part") for number in range(count)]
+
+
+def _feature_counts(texts: DataFrame, tasks: int, model: LanguageModel) -> np.ndarray:
+    """The observed and expected counts of all weights over ``texts``, summed shard by shard in a tree of shuffles.
+
+    A shard travels as the numbers of its ``rows`` that some feature touched, and their ``values``.
+    """
+    shared, fields = model.shared(), "shard long, rows binary, values binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, buckets, tree, weights = shared.value
-        counts = np.zeros((2, *weights.shape), np.float32)
+        local = shared.value
+        counts = np.zeros((2, *local.weights.shape), np.float32)
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):
-                maxent.add_counts(counts, maxent.ClassTree(*tree), weights, *_symbols(part, frequent, buckets)[1:])
-        for shard in range(0, counts.size, SHARD_VALUES):
-            if (values := counts.ravel()[shard : shard + SHARD_VALUES]).any():
-                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "values": [values.tobytes()]})
+                maxent.add_counts(counts, local.tree, local.weights, *_symbols(part, local)[1:])
+        by_row = counts.reshape(2, -1, maxent.WIDTH)
+        for first in range(0, by_row.shape[1], SHARD_ROWS):
+            if (shard := by_row[:, first : first + SHARD_ROWS])[0].any():
+                yield _packed_shard(first, shard)
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(values.as_buffer(), np.float32).astype(np.float64) for values in group["values"])
-        return group.select(["shard", "task"])[:1].append_column("values", [[total.astype(np.float32).tobytes()]])
+        total = np.zeros((2, SHARD_ROWS, maxent.WIDTH))
+        for _, rows, values in _unpacked_shards(group):
+            total[:, rows] += values
+        return pa.table(_packed_shard(group["shard"][0].as_py(), total)).append_column("task", group["task"][:1])
 
-    sums = texts.mapInArrow(count, "shard int, values binary").withColumn("task", F.spark_partition_id())
+    sums = texts.mapInArrow(count, fields).withColumn("task", F.spark_partition_id())
     while tasks > 1:
         tasks = math.ceil(tasks / FAN_IN)
-        sums = sums.withColumn("task", F.col("task") % tasks).groupBy("shard", "task").applyInArrow(add, schema)
-    total, shards = np.zeros(2 * shared.value[-1].size, np.float32), sums.toArrow()
-    for shard, values in zip(shards["shard"].to_pylist(), shards["values"]):
-        total[shard : shard + SHARD_VALUES] = np.frombuffer(values.as_buffer(), np.float32)
-    return total
+        groups = sums.withColumn("task", F.col("task") % tasks).groupBy("shard", "task")
+        sums = groups.applyInArrow(add, f"{fields}, task int")
+    totals = np.zeros((2, *model.weights.shape), np.float32)
+    for first, rows, values in _unpacked_shards(sums.toArrow()):
+        totals.reshape(2, -1, maxent.WIDTH)[:, first + rows] = values
+    shared.destroy()
+    return totals
+
+
+def _packed_shard(first: int, counts: np.ndarray) -> pa.RecordBatch:
+    rows = np.flatnonzero(counts[0].any(axis=1)).astype(np.int32)
+    values = counts[:, rows].astype(np.float32)
+    return pa.record_batch({"shard": [first], "rows": [rows.tobytes()], "values": [values.tobytes()]})
+
+
+def _unpacked_shards(shards: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for first, rows, values in zip(shards["shard"].to_pylist(), shards["rows"], shards["values"]):
+        counts = np.frombuffer(values.as_buffer(), np.float32).reshape(2, -1, maxent.WIDTH)
+        yield first, np.frombuffer(rows.as_buffer(), np.int32), counts

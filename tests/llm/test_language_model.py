@@ -3,10 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from offerlake.llm import language_model, maxent
-from offerlake.llm.language_model import score_texts, train_language_model
+from offerlake.llm.language_model import LanguageModel, score_texts, steps_for, train_language_model, with_counts
+from offerlake.llm.words import GOLDEN, scramble, string_hashes
 from tests.llm.corpus import ODD_TEXTS, frame, invented_words, with_clashes, words_of
 from tests.support import keyed, rows
 
@@ -44,6 +47,84 @@ def test_counts_and_base_scores_are_exact_for_frequent_rare_and_unseen_words(spa
         assert found[doc_id] == (len(seen), np.count_nonzero(seen), pytest.approx(base, rel=1e-10))
 
 
+def plain_probability(model: LanguageModel, symbol: int, history: list[int]) -> float:
+    """The product of the softmax factors from ``symbol`` up to the top class, one number at a time."""
+
+    def mixed(value: int) -> int:
+        return int(scramble(np.array([value % 2**64], np.uint64))[0])
+
+    tree, node, probability = model.tree, symbol, 1.0
+    while node != len(tree.parents) - 1:
+        group = int(tree.parents[node])
+        logits, salt = tree.log_shares[group].astype(float), mixed((group + 1) * int(GOLDEN)) | 1
+        for table, distances in zip(model.weights, maxent.TEMPLATES):
+            context = 0
+            for distance in distances:
+                context = context * int(GOLDEN) + (history[-distance] + 2 if distance <= len(history) else 1)
+            logits += table[(mixed(context) * salt % 2**64 >> 32) * len(table) >> 32]
+        probability *= math.exp(logits[tree.choices[node]]) / sum(map(math.exp, logits))
+        node = len(tree.parents) - len(tree.log_shares) + group
+    return probability
+
+
+def plain_score(model: LanguageModel, counts: Counter, text: str | None) -> float:
+    frequent, buckets = model.frequent["word"].to_pylist(), model.buckets["bucket"].to_pylist()
+    mass, history, score = counts.total() + len(counts), [], 0.0
+    for word in [*words_of(text), ""]:
+        number = frequent.index(word) if word in frequent else int(string_hashes(pa.array([word])).view(np.int64)[0])
+        if word in frequent:
+            share = mass * plain_probability(model, number, history)
+        elif counts[word]:
+            place = buckets.index(number % model.bucket_count)
+            within_bucket = (counts[word] + 1) / model.buckets["mass"][place].as_py()
+            share = mass * plain_probability(model, len(frequent) + place, history) * within_bucket
+        else:
+            share = 1
+        score += math.log10(share / (mass + 1))
+        history.append(number)
+    return score
+
+
+def test_scores_with_trained_weights_equal_those_taken_token_by_token(spark, training, model):
+    counts = Counter(token for text in training for token in [*words_of(text), ""])
+    texts = [*training[:3], chained_text(random.Random(3), 99), f"{WORDS[0]} never seen RARE {WORDS[1]}", *ODD_TEXTS]
+    crowded = train_language_model(frame(spark, list(enumerate(training))), symbols=20, bucket_count=7, most_rows=50)
+    assert (len(crowded.frequent), len(crowded.buckets), crowded.weights.shape[1]) == (20, 7, 50)
+    for trained in (model, crowded):
+        found = keyed(score_texts(frame(spark, list(enumerate(texts))), trained), "doc_id", "score")
+        assert found == pytest.approx({n: plain_score(trained, counts, text) for n, text in enumerate(texts)}, rel=1e-4)
+
+
+def test_held_out_loss_rises_gently_as_features_outgrow_the_table(spark, training, model):
+    docs, held_out = frame(spark, list(enumerate(training))), frame(spark, [(0, chained_text(random.Random(4), 2000))])
+    models = [model, *(train_language_model(docs, symbols=50, most_rows=bound) for bound in (128, 16))]
+    roomy, tight, crammed = (score_texts(held_out, trained).first() for trained in models)
+    assert roomy.score > tight.score > crammed.score > crammed.base_score
+
+
+def test_the_corpus_is_read_twice_for_any_number_of_updates(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = frame(spark, [(number, f"{word} {word}") for number, word in enumerate(WORDS)]).coalesce(1)
+    train_language_model(docs.mapInArrow(counted, docs.schema), steps=3, epochs=2)
+    assert reads.value == 2 * len(WORDS)
+    assert [steps_for(tokens) for tokens in (0, 10**8, 10**9, 10**13)] == [3, 3, 6, 20]
+
+
+def test_a_rare_word_that_fills_the_texts_is_joined_in_many_tasks(spark):
+    uses = spark.range(9000).selectExpr("id AS row", "if(id % 3 = 0, 'flood', string(id % 3000)) AS word")
+    vocabulary = uses.select("word").distinct().filter("word != '1'").withColumn("count", F.length("word"))
+    found = rows(with_counts(uses, vocabulary))
+    assert sorted(row["row"] for row in found) == [number for number in range(9000) if number % 3000 != 1]
+    assert all(row["count"] == len(row["word"]) for row in found)
+    assert max(Counter((row["word"], row["salt"]) for row in found).values()) < 250
+
+
 def test_held_out_text_beats_the_unigram_model_and_its_own_shuffle(spark, model):
     rng = random.Random(2)
     text = chained_text(rng, 500)
