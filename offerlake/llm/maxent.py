@@ -18,7 +18,7 @@ from offerlake.llm.words import GOLDEN, scramble
 WIDTH = 16
 # How far back each feature looks: the bigram, the trigram, and the bigram that skips a word.
 TEMPLATES = ((1,), (1, 2), (2,))
-BATCH_TOKENS = 8192
+BATCH_TOKENS = 16_384
 
 
 class ClassTree(NamedTuple):
@@ -50,7 +50,7 @@ class ClassTree(NamedTuple):
         while len(places):
             classes = self.parents[nodes]
             yield places, classes, self.choices[nodes]
-            below_top = classes != top
+            below_top = np.flatnonzero(classes != top)
             places, nodes = places[below_top], classes[below_top] + first_class
 
 
@@ -65,10 +65,10 @@ def log10_probabilities(
 
     Where words share a symbol, the numbers ``words`` tell them apart as context.
     """
-    result = np.zeros(len(symbols))
-    for places, _, choices, probabilities in _factors(tree, weights, symbols, sizes, words):
-        result[places] += np.log10(probabilities.ravel()[np.arange(len(places)) * WIDTH + choices])
-    return result
+    result = np.ones(len(symbols))
+    for places, _, choices, odds, totals in _factors(tree, weights, symbols, sizes, words):
+        result[places] *= odds.take(np.arange(0, odds.size, WIDTH) + choices) / totals
+    return np.log10(result)
 
 
 def add_counts(
@@ -83,14 +83,28 @@ def add_counts(
 
     Their difference is the gradient of the log likelihood.
     """
-    observed = counts[0].reshape(len(TEMPLATES), -1)
+    writers = np.zeros(weights.shape[1], np.min_scalar_type(BATCH_TOKENS))
+    for _, rows, choices, odds, totals in _factors(tree, weights, symbols, sizes, words):
+        odds *= (1 / totals).repeat(WIDTH).reshape(odds.shape)
+        for observed, expected, row in zip(*counts, rows):
+            np.add.at(observed.ravel(), row * WIDTH + choices, np.float32(1))
+            _add_rows(expected, row, odds, writers)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, writers: np.ndarray) -> None:
+    """``np.add.at(table, rows, values)``, mostly by moving whole rows. ``writers`` is scratch space, one per row.
+
+    Of several writes to a row only the last stays, so the others are then added number by number.
+    """
+    whole_row, turns = f"V{table.strides[0]}", np.arange(len(rows), dtype=writers.dtype)
+    sums = table.take(rows, axis=0, mode="clip")
+    sums += values
+    table.view(whole_row).put(rows, sums.view(whole_row))
+    writers.put(rows, turns)
+    lost = np.flatnonzero(writers.take(rows) != turns)
     # Seen as complex numbers, two floats are scattered at the price of one.
-    expected, columns = counts[1].reshape(len(TEMPLATES), -1).view(np.complex64), np.arange(WIDTH // 2)
-    for _, rows, choices, probabilities in _factors(tree, weights, symbols, sizes, words):
-        pairs = probabilities.view(np.complex64).ravel()
-        for template, row in enumerate(rows):
-            np.add.at(observed[template], row * WIDTH + choices, np.float32(1))
-            np.add.at(expected[template], np.add.outer(row * (WIDTH // 2), columns).ravel(), pairs)
+    pairs = np.add.outer(rows[lost] * (WIDTH // 2), np.arange(WIDTH // 2))
+    np.add.at(table.ravel().view(np.complex64), pairs.ravel(), values.take(lost, axis=0).ravel().view(np.complex64))
 
 
 def _contexts(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -107,17 +121,22 @@ def _contexts(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _factors(
     tree: ClassTree, weights: np.ndarray, symbols: np.ndarray, sizes: np.ndarray, words: np.ndarray | None
 ) -> Iterator[tuple]:
-    """Batches of softmax factors: their tokens, weight rows, true choices and the probabilities of all choices."""
+    """Batches of softmax factors: their tokens, weight rows, true choices, and the odds of all choices with their sum.
+
+    The exponential of a sum of rows is the product of their exponentials, which are taken once for all tokens.
+    """
     contexts, ones = _contexts(symbols if words is None else words, sizes), np.ones(WIDTH, np.float32)
     salts = scramble(np.arange(1, len(tree.log_shares) + 1, dtype=np.uint64) * GOLDEN) | 1
+    shares, gains = np.exp(tree.log_shares), np.exp(weights) if weights.any() else ()
     for start in range(0, len(symbols), BATCH_TOKENS):
-        batch = slice(start, start + BATCH_TOKENS)
-        for places, classes, choices in tree.paths(symbols[batch]):
-            hashes = contexts[:, batch].take(places, axis=1) * salts[classes]
-            rows = ((hashes >> 32) * np.uint64(weights.shape[1]) >> 32).view(np.int64)
-            logits = tree.log_shares.take(classes, axis=0)
-            for table, row in zip(weights, rows):
-                logits += table.take(row, axis=0)
-            np.exp(logits, out=logits)
-            logits /= (logits @ ones)[:, None]
-            yield places + start, rows, choices, logits
+        for places, classes, choices in tree.paths(symbols[start : start + BATCH_TOKENS]):
+            places = places + start
+            rows = contexts.take(places, axis=1)
+            rows *= salts.take(classes)
+            rows >>= 32
+            rows *= weights.shape[1]
+            rows >>= 32
+            odds = shares.take(classes, axis=0, mode="clip")
+            for table, row in zip(gains, rows.view(np.int64)):
+                odds *= table.take(row, axis=0, mode="clip")
+            yield places, rows.view(np.int64), choices, odds, odds @ ones

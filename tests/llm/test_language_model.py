@@ -193,3 +193,16 @@ def test_observed_minus_expected_counts_are_the_gradient():
     maxent.add_counts(counts, tree, weights, symbols, sizes)
     up, down = (maxent.log10_probabilities(tree, weights + d * direction, symbols, sizes).sum() for d in (0.01, -0.01))
     assert ((counts[0] - counts[1]) * direction).sum() == pytest.approx((up - down) * math.log(10) / 0.02, rel=0.01)
+
+
+@pytest.mark.parametrize("table_rows", [1, 50, 100_000])
+def test_no_factor_is_lost_however_many_of_a_batch_share_a_row(table_rows):
+    rng = np.random.default_rng(table_rows)
+    found, expected = np.zeros((2, table_rows, maxent.WIDTH), np.float32)
+    writers = np.zeros(table_rows, np.uint16)
+    for size in (maxent.BATCH_TOKENS, 9, 1):
+        # Whole numbers add up exactly in any order.
+        places, values = rng.integers(table_rows, size=size), rng.integers(9, size=(size, maxent.WIDTH))
+        maxent._add_rows(found, places, values.astype(np.float32), writers)
+        np.add.at(expected, places, values)
+    np.testing.assert_array_equal(found, expected)
