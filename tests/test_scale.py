@@ -21,7 +21,15 @@ from offerlake.operators.silver import bronze_to_silver
 from offerlake.plans import cleaning, gold, inputs, profiling, recommending, standardizing, vectors
 from offerlake.plans.silver_sql import SILVER_OFFERS
 from offerlake.rules import DEFAULT_RULES
-from offerlake.runtime import BROADCAST_BYTES, TASK_EDGES, TILE_ROWS, as_table, output_folder, scratch_folder, shared_folder
+from offerlake.runtime import (
+    BROADCAST_BYTES,
+    TASK_EDGES,
+    TILE_ROWS,
+    as_table,
+    output_folder,
+    scratch_folder,
+    shared_folder,
+)
 from offerlake.sources.catalog import SCHEMAS, read_table
 from tests.support import NP, DataFolder, assert_same_rows, keyed, record, rows, stored
 
