@@ -11,8 +11,8 @@ from offerlake.functions.expressions import let
 from offerlake.operators.keyed import Lookup, union_all
 from offerlake.runtime import SPLIT_BYTES, as_table
 from offerlake.schema import BRONZE_FIELDS, LEGACY_NAMES
-from offerlake.sources.files import OLD_REPORTS, is_listing
-from offerlake.sources.splitting import pieces_of
+from offerlake.sources.files import OLD_REPORTS, is_listing, size_of
+from offerlake.sources.splitting import pieces_of, pieces_of_cells
 
 # The schema that every file is read with. All fields are text, so postal codes keep their zeros.
 RECORD_FIELDS = (*BRONZE_FIELDS, *LEGACY_NAMES.values())
@@ -40,15 +40,16 @@ def parse_files(
     reads as ``empty_cell``, except for the id, which is never made up. With ``json_lines``, a JSON file
     may also hold one object per line, as the collectors' snapshots do.
 
-    A file of a folder tree that is larger than ``spark.offerlake.splitBytes`` is parsed in pieces by many tasks.
+    A file that is larger than ``spark.offerlake.splitBytes`` is parsed in pieces by many tasks. In a table of
+    packed files, finding those takes one more scan, which parses nothing.
     """
-    files = files.filter(holds_offers())
-    if not is_listing(files):
-        return _parse(files, FILE, empty_cell, json_lines, fields)
-    is_large = F.col("file_size") > SPLIT_BYTES.get(files.sparkSession)
+    files = files.filter(holds_offers()).withColumn("file_size", F.zeroifnull(size_of(files)))
+    # Pieces find each other again by their file's path and time.
+    is_large = (F.col("file_size") > SPLIT_BYTES.get(files.sparkSession)) & F.isnotnull("modified_at")
     parsed, large = _parse(files.filter(~is_large), FILE, empty_cell, json_lines, fields), files.filter(is_large)
     if large_bytes := large.agg(F.sum("file_size")).first()[0]:
-        pieces = _parse(pieces_of(large, large_bytes, json_lines), PIECE, empty_cell, json_lines, fields)
+        cut = pieces_of if is_listing(files) else pieces_of_cells
+        pieces = _parse(cut(large, large_bytes, json_lines), PIECE, empty_cell, json_lines, fields)
         return parsed.union(_rejoined(as_table(pieces)).select(*parsed.columns))
     return parsed
 
@@ -56,7 +57,9 @@ def parse_files(
 def _rejoined(pieces: DataFrame) -> DataFrame:
     """The rows of parsed pieces as those of their files: positions run on, and one unreadable piece spoils all."""
     file = Window.partitionBy(*PIECE[:-1])
-    sizes = pieces.groupBy(*PIECE).agg(F.count("position").alias("records"), F.bool_and("readable").alias("sound"))
+    # Unlike a count, this holds for a file that was delivered twice.
+    length = F.zeroifnull(F.max("position") + 1)
+    sizes = pieces.groupBy(*PIECE).agg(length.alias("records"), F.bool_and("readable").alias("sound"))
     placed = sizes.select(
         *PIECE,
         (F.sum("records").over(file.orderBy("start")) - F.col("records")).cast("int").alias("first"),

@@ -5,6 +5,8 @@ start in. A state is given by its context: a few bytes that lead into it from ou
 """
 
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -134,3 +136,10 @@ def cuts(ranges: list[list[Outcome]], cut_depth: int) -> list[int]:
             found.append(outcome.cut)
         state, depth = outcome.state, depth + outcome.depth
     return found
+
+
+def pieces(file: pa.NativeFile, layout: Layout, split: int) -> Iterator[tuple[int, bytes]]:
+    """The start and the completed bytes of each piece, when one task cuts the whole file every ``split`` bytes."""
+    ranges = [outcomes(file, layout, start, start + split) for start in range(0, file.size(), split)]
+    for start, end in pairwise([0, *cuts(ranges, layout.cut_depth), file.size()]):
+        yield start, layout.completed(file.read_at(end - start, start), start == 0, end == file.size())

@@ -2,13 +2,15 @@
 
 Tasks first summarise ranges of ``spark.offerlake.splitBytes`` each. A prefix scan over those few numbers per
 range tells where records really end, and other tasks then read the pieces in between. No content is shuffled.
+
+A file that is a table's cell can't be read by ranges. Its task only cuts it, and the pieces are dealt out.
 """
 
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -29,8 +31,7 @@ def pieces_of(files: DataFrame, total_bytes: int, json_lines: bool = False) -> D
     where a record is longer than ``spark.offerlake.inflatedBytes``.
     """
     spark = files.sparkSession
-    split, longest = SPLIT_BYTES.get(spark), INFLATED_BYTES.get(spark)
-    tasks = max(total_bytes // TASK_BYTES, min(total_bytes // split + 1, spark.sparkContext.defaultParallelism))
+    split, longest, tasks = SPLIT_BYTES.get(spark), INFLATED_BYTES.get(spark), _tasks(spark, total_bytes)
 
     def per_range(ranges: DataFrame, name: str, kind: str, compute: Callable[..., Any]) -> DataFrame:
         """Add what ``compute`` makes of each row's open file, its layout, and the row's ``start`` and ``end``."""
@@ -62,6 +63,27 @@ def pieces_of(files: DataFrame, total_bytes: int, json_lines: bool = False) -> D
     return per_range(spans, "file_bytes", "binary", content)
 
 
+def pieces_of_cells(files: DataFrame, total_bytes: int, json_lines: bool = False) -> DataFrame:
+    """:func:`pieces_of` for files that come with their ``file_bytes``. A record of any length stays whole."""
+    spark = files.sparkSession
+    split, longest = SPLIT_BYTES.get(spark), INFLATED_BYTES.get(spark)
+    cells = files.select(*FILE[1:], F.lit(0).cast("long").alias("start"), "file_bytes")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            file = pa.BufferReader(cell["file_bytes"][0].as_buffer())
+            layout = layouts.layout_of(file, cell["file_path"][0].as_py(), json_lines, longest)
+            for start, content in layouts.pieces(file, layout, split):
+                yield pa.record_batch([*cell.columns[:-2], [start], [content]], cell.schema)
+
+    return cells.mapInArrow(cut, cells.schema).repartition(_tasks(spark, total_bytes))
+
+
+def _tasks(spark: SparkSession, total_bytes: int) -> int:
+    pieces = total_bytes // SPLIT_BYTES.get(spark) + 1
+    return max(total_bytes // TASK_BYTES, min(pieces, spark.sparkContext.defaultParallelism))
+
+
 def _between_cuts(ranges: pa.Table) -> pa.Table:
     """One file's ranges, moved to its record boundaries."""
     summaries = ranges.sort_by("start")["summary"].to_pylist()

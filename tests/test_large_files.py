@@ -4,7 +4,6 @@ import csv
 import io
 import json
 import random
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,13 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from offerlake.operators import records
-from offerlake.runtime import INFLATED_BYTES, SPLIT_BYTES
+from offerlake.runtime import INFLATED_BYTES, SPLIT_BYTES, as_table
 from offerlake.sources import folders, layouts
 from offerlake.sources.files import offer_files, read_folder
 from offerlake.sources.filesystem import Location
-from offerlake.sources.splitting import pieces_of
+from offerlake.sources.splitting import pieces_of, pieces_of_cells
 from offerlake.streaming.offers import stream_load_offers
-from tests.support import assert_same_rows, keyed, offer, rows
+from tests.support import assert_same_rows, keyed, offer, rows, run
 
 tricky_text = st.text('"\\,\r\n{}[]é a', max_size=8)
 json_values = st.recursive(tricky_text | st.integers(), lambda inner: st.lists(inner, max_size=3), max_leaves=5)
@@ -30,9 +29,7 @@ json_objects = st.lists(st.dictionaries(tricky_text, json_values, max_size=3), m
 def cut_up(name: str, content: bytes, split: int) -> list[bytes]:
     file = pa.BufferReader(content)
     layout = layouts.layout_of(file, name, json_lines=True, longest_record=1 << 20)
-    ranges = [layouts.outcomes(file, layout, start, start + split) for start in range(0, len(content), split)]
-    spans = pairwise([0, *layouts.cuts(ranges, layout.cut_depth), len(content)])
-    return [layout.completed(content[start:end], start == 0, end == len(content)) for start, end in spans]
+    return [piece for _, piece in layouts.pieces(file, layout, split)]
 
 
 @settings(deadline=None)
@@ -84,6 +81,24 @@ def test_sound_and_damaged_files_give_the_same_rows_whole_and_in_pieces(spark, d
     assert 100 < sum(not row["readable"] for row in whole) < 350
     setting(SPLIT_BYTES.key, 23)
     assert_same_rows(records.parse_files(files, "empty", json_lines), whole)
+    packed = as_table(files.select("file_path", "modified_at", "file_bytes"))
+    assert_same_rows(records.parse_files(packed, "empty", json_lines), whole)
+
+
+def test_a_large_packed_file_is_parsed_by_many_tasks_and_loads_the_same_offers(spark, data, out, setting):
+    content = ("id,titre\n" + "".join(f'{number % 3000},"x\n{number}"\n' for number in range(5000))).encode()
+    large = {"file_path": "scrapers/a.csv", "modified_at": run(1), "file_bytes": content}
+    undated = large | {"file_path": "z.csv", "modified_at": None}
+    absent = {"file_path": "b.json", "modified_at": run(1)}
+    files = offer_files(spark, data.add("offer_files", [large, large, undated, absent]))
+    whole = rows(records.parse_files(files))
+
+    setting(SPLIT_BYTES.key, 2000)
+    one = files.filter("file_path = 'z.csv'").withColumn("file_size", F.lit(len(content)))
+    tasks, lengths = zip(*pieces_of_cells(one, 60_000).select(F.spark_partition_id(), F.length("file_bytes")).collect())
+    assert len(set(tasks)) == min(spark.sparkContext.defaultParallelism, 31) and max(lengths) < 2100
+    assert_same_rows(records.parse_files(files), whole)
+    assert keyed(stream_load_offers(spark, data, out), "id", "titre") == {str(n): f"x\n{n}" for n in range(3000)}
 
 
 def test_one_large_file_runs_in_many_tasks_and_an_endless_record_is_refused(spark, data, setting):
