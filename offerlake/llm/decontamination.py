@@ -76,6 +76,18 @@ def decontaminate(
     return found.filter(hit_words() <= max_share * F.col("n_words")).select(cut.alias("row")).select("row.*")
 
 
+def item_exposure(found: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per ``item_id``: the ``n_docs`` of :func:`find_contamination` that repeat it, and their ``first_doc_id``.
+
+    The items of no document are those on which a model of the uncleaned corpus can still be judged. Repeated
+    documents count each time, a repeated id has one row, and an item without an id has none.
+    """
+    hits = found.select("doc_id", F.explode("item_ids").alias("name")).groupBy("name")
+    totals = hits.agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
+    items = benchmark.select("item_id", F.col("item_id").cast("string").alias("name")).dropna().distinct()
+    return items.join(totals, "name", "left").drop("name").fillna({"n_docs": 0})
+
+
 def _bounded_parts(items: Measured, seed: int = 0) -> Iterator[Measured]:
     """``items`` halved at random until every part is measured to fit, or is a single item."""
     if items.size <= BENCHMARK_BYTES.get(items.frame.sparkSession) or items.rows == 1:

@@ -17,7 +17,7 @@ from itertools import accumulate, permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import ColumnOrName, as_column, constant, let, or_else
+from offerlake.functions.expressions import ColumnOrName, as_column, constant, first_case, let, or_else
 from offerlake.operators.keyed import Lookup
 from offerlake.runtime import as_table
 
@@ -134,3 +134,16 @@ def audit_filters(
         margin(F.col("potential"), everyone).alias("shapley"),
         "filter",
     )
+
+
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` of :func:`audit_filters`: the ``filter_order`` of least ``cost``, and the ``highest_cost`` of any.
+
+    ``costs`` tell what each filter spends on a row that reaches it; one that isn't named spends 1. Every order
+    keeps the same rows, so this is the one to run. Ties go to the order that sorts first.
+    """
+    price = first_case([(F.col("filter") == name, float(cost)) for name, cost in costs.items()], 1.0)
+    orders = audit.groupBy("part", "filter_order").agg(F.sum(price * (F.col("kept") + F.col("removed"))).alias("cost"))
+    best = F.min(F.struct(F.round("cost", 9).alias("cost"), "filter_order")).alias("best")
+    parts = orders.groupBy("part").agg(best, F.round(F.max("cost"), 9).alias("highest_cost"))
+    return parts.select("part", "best.filter_order", "best.cost", "highest_cost")

@@ -32,10 +32,14 @@ class Trie(NamedTuple):
     A node is named by its ``depth`` and by ``conv_id``, its smallest member. It has its parent's name, its
     members ``n_convs``, the ``n_ends`` of those that end there, ``n_children``, and the ``n_chars`` of its last
     text. ``n_leaves`` and ``saved_tokens`` count the childless nodes and the repeated code points of its subtree.
+
+    ``routes`` name every node that a ``member`` passes, and ``digests`` tell each conversation's turn at a depth.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    routes: DataFrame
+    digests: DataFrame
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, band_height: int = BAND_HEIGHT) -> Trie:
@@ -60,6 +64,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, band_h
     return Trie(
         nodes.selectExpr("path AS conv_id", *described),
         paths.filter("is_last").selectExpr("path AS member", "owner AS conv_id", "depth", "n_ends"),
+        paths.selectExpr("path AS member", "owner AS conv_id", "depth"),
+        keyed.select(*NODE, "digest"),
     )
 
 
@@ -81,13 +87,18 @@ def with_ending_digests(trie: Trie, ids_per_piece: int = IDS_PER_PIECE) -> DataF
     return nodes.withColumn("ends_sha256", or_else("ends_sha256", hashlib.sha256().hexdigest()))
 
 
-def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's root and turns as digests, sorted into ranges ``_range`` and numbered ``_row`` in them."""
+def digested(turns: DataFrame) -> DataFrame:
+    """``(conv_id, turn, role, text)`` with null roles and texts as empty ones, and the ``digest`` of those two."""
     role, text = (or_else(F.col(name).cast("string"), "") for name in ("role", "text"))
     digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), digest.alias("digest"))
+
+
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each conversation's root and turns as digests, sorted into ranges ``_range`` and numbered ``_row`` in them."""
     # The lot lets the sort cut between rows that are equal in all else.
-    reduced = {"digest": digest, "n_chars": F.length(text).cast("long"), "lot": F.monotonically_increasing_id()}
-    said = as_table(turns.select("conv_id", "turn", *[value.alias(name) for name, value in reduced.items()]))
+    added = {"n_chars": F.length("text").cast("long"), "lot": F.monotonically_increasing_id()}
+    said = as_table(digested(turns).withColumns(added).drop("role", "text"))
     roots = union_all(rows.select("conv_id") for rows in (said, conversations) if rows is not None).distinct()
     steps = union_all([said, roots]).dropna(subset="conv_id")
 
@@ -98,12 +109,13 @@ def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 
 
 def _with_keys(steps: DataFrame) -> DataFrame:
-    """``(conv_id, depth, is_last, n_chars)`` per step, with the ``KEY`` of its node and that of its parent."""
+    """``(conv_id, depth, digest, is_last, n_chars)`` per step, with the ``KEY`` of its node and that of its parent."""
     counted = _running_sums(steps, {"steps": F.lit(1)}).withColumn("is_last", F.col("steps") == F.col("all_steps"))
     terms = {name: F.xxhash64(F.lit(name), "steps", "digest").cast("decimal(20)") for name in KEY}
     return _running_sums(counted, terms).select(
         "conv_id",
         (F.col("steps") - 1).alias("depth"),
+        "digest",
         "is_last",
         F.zeroifnull("n_chars").alias("n_chars"),
         *KEY,

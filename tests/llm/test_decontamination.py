@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlake.llm.decontamination import BENCHMARK_BYTES, _Benchmark, decontaminate, find_contamination
+from offerlake.llm.decontamination import BENCHMARK_BYTES, _Benchmark, decontaminate, find_contamination, item_exposure
 from offerlake.llm.words import Words
 from offerlake.llm.wu_manber import Patterns
 from tests.llm.corpus import ODD_TEXTS, frame, invented_words, physical_plan, with_clashes
@@ -90,3 +90,12 @@ def test_passages_are_cut_out_unless_they_make_up_too_much(spark):
     cut = decontaminate(with_clashes(docs), items, max_share=0.5)
     assert cut.columns == with_clashes(docs).columns
     assert [row["text"] for row in rows(cut)] == ["Été: \n? Four, I say, and no more.", *texts[2:]]
+
+
+def test_each_item_is_listed_with_the_documents_that_repeat_it(spark):
+    docs = frame(spark, [(5, "a b, a b"), (5, "a b, a b"), (3, "c d a b"), (None, "e f"), (1, None)])
+    items = frame(spark, [(10, "a b"), (10, "c d"), (9, "e f"), (8, "x y"), (7, None), (None, "a")], ITEMS)
+    found = find_contamination(with_clashes(docs, "name", "n_docs"), items)
+    exposure = item_exposure(found, with_clashes(items, "name", "n_docs"))
+    assert sorted(exposure.collect()) == [(7, 0, None), (8, 0, None), (9, 1, None), (10, 3, 3)]
+    assert item_exposure(found.limit(0), items).filter("n_docs = 0").count() == 4

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlake.llm import band_rollup
+from offerlake.llm.prefix_store import SharedTurns, restored_turns, shared_turns
 from offerlake.llm.prefix_trie import _steps, prefix_trie, with_ending_digests
+from offerlake.runtime import as_table
 from tests.llm.corpus import frame, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -62,6 +64,13 @@ def test_a_branching_trie_equals_the_plain_one(spark, setting, height, broadcast
     trie = prefix_trie(turns, frame(spark, [(conv_id,) for conv_id in conversations], "conv_id long"), height)
     assert_same_rows(with_ending_digests(trie, ids_per_piece=2).drop("n_ends", "n_chars"), plain_trie(conversations))
 
+    shared = SharedTurns(*map(as_table, shared_turns(trie, turns, span_turns=4)))
+    said = [(conv_id, place, *turn) for conv_id, own in conversations.items() for place, turn in enumerate(own, 1)]
+    assert sorted(restored_turns(shared).collect()) == sorted(said)
+    root, *below = rows(shared.nodes.orderBy("depth"))
+    assert root["text"] is None
+    assert sum(len(turn[-1]) for turn in said) - sum(len(node["text"]) for node in below) == root["saved_tokens"] > 0
+
 
 def test_one_very_long_conversation_is_spread_and_takes_few_rounds(spark, monkeypatch):
     rounds, totals = [], band_rollup.subtree_totals
@@ -82,4 +91,5 @@ def test_tied_turns_have_one_order_and_rows_without_a_conversation_are_ignored(s
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert with_ending_digests(prefix_trie(frame(spark, [], TURNS))).collect() == []
+    trie = prefix_trie(turns := frame(spark, [], TURNS))
+    assert with_ending_digests(trie).collect() == restored_turns(shared_turns(trie, turns)).collect() == []
