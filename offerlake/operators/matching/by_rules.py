@@ -17,6 +17,8 @@ from offerlake.runtime import measure
 from offerlake.schema import with_fields
 
 OFFER_DETAILS = ("id", "titre", "entreprise", "ville", "contrat", "salaire", "url")
+# The columns of a profile that its score depends on.
+WISHES = ("titre", "competences", "contrat", "ville")
 WISH_POINTS = 2
 
 

@@ -100,11 +100,15 @@ def vector_store(
 
 
 def matchable_silver(spark: SparkSession, data_dir: str, rules: Rules, out_dir: str | None = None) -> DataFrame:
-    """Silver's offers with a ``record_id``. Where they have none, it is a text that sorts in their order of arrival."""
+    """Silver's offers with a ``record_id``."""
     table = silver_table(spark, data_dir, out_dir)
     if table is None:
         return passing(read_table(spark, data_dir, "bronze_offers", spread=True), rules.quality)
-    stored = table.read()
+    return with_record_id(table.read())
+
+
+def with_record_id(stored: DataFrame) -> DataFrame:
+    """Silver rows with a ``record_id``. Where they have none, it is a text that sorts in their order of arrival."""
     if "record_id" in stored.columns:
         return stored
 

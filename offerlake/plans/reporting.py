@@ -4,7 +4,7 @@ A job here takes a list of loads. Give it one for a daily call, or several to re
 load sees only the input of its time. The last load always takes all that is left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Iterator, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,17 @@ MART_LOADS = (date(2026, 4, 22), date(2026, 5, 5))
 FILE_LOADS = (datetime(2026, 4, 20, tzinfo=UTC), datetime(2026, 5, 20, tzinfo=UTC))
 
 
+def due_runs(
+    waiting: Sequence[date], load_dates: Sequence[date], done: Container[date]
+) -> Iterator[tuple[date, list[date]]]:
+    """Each load that isn't ``done``, and in any case the last, with its share of the sorted run dates ``waiting``."""
+    *earlier, last = sorted(load_dates)
+    for load_date in [*(day for day in earlier if day not in done), last]:
+        due = [day for day in waiting if day <= load_date or load_date == last]
+        waiting = waiting[len(due) :]
+        yield load_date, due
+
+
 def daily_mart(
     spark: SparkSession,
     data_dir: str,
@@ -46,10 +57,8 @@ def daily_mart(
     """
     out_dir = output_folder(spark, out_dir)
     waiting = lake.dates_of(inputs.pages(spark, data_dir, run_dates))
-    target, (*earlier, last) = Mart(spark, out_dir), sorted(load_dates)
-    for load_date in [*(day for day in earlier if day not in target.fact_folders()), last]:
-        due = [day for day in waiting if day <= load_date or load_date == last]
-        waiting = waiting[len(due) :]
+    target = Mart(spark, out_dir)
+    for load_date, due in due_runs(waiting, load_dates, target.fact_folders()):
         daily_run(spark, data_dir, out_dir, rules, due, boards)
         tables = target.load(*mart_input(spark, data_dir, out_dir, rules, load_date))
     facts, key = mart.described_facts(tables), ("date", "page_id", "position")

@@ -1,28 +1,50 @@
-"""From stored board responses to every candidate's offers, in one job."""
+"""From stored board responses to every candidate's offers, day after day.
+
+Each matcher's lists are kept under ``lists/<matcher>``, with notes on how much of its offers they have met.
+A request that was there the day before is scored against the new offers alone.
+"""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.functions.dates import utc_date
 from offerlake.operators.keyed import Lookup, union_all
-from offerlake.operators.learning.embeddings import Encoder, term_count_encoder
-from offerlake.operators.matching.by_rules import OFFER_DETAILS, match_by_rules
+from offerlake.operators.learning.embeddings import EXTERNAL, Encoder, term_count_encoder
+from offerlake.operators.matching import alerts, standing
+from offerlake.operators.matching.by_rules import OFFER_DETAILS, WISHES, match_by_rules
 from offerlake.operators.matching.by_text import TIE_DIGITS
-from offerlake.operators.matching.by_vectors import match_by_cosine
+from offerlake.operators.matching.by_vectors import match_by_cosine, with_vectors
 from offerlake.operators.matching.profiles import validate
+from offerlake.operators.matching.standing import Carried, Matcher
+from offerlake.operators.sieve import sifted
 from offerlake.plans import inputs
 from offerlake.plans.daily import daily_run
 from offerlake.plans.recommending import admitted
-from offerlake.plans.vectors import refresh_embedding_store
+from offerlake.plans.reporting import MART_LOADS, due_runs
+from offerlake.plans.vectors import refresh_embedding_store, vector_table
 from offerlake.rules import DEFAULT_RULES, Rules
-from offerlake.runtime import checkpoint, output_folder
-from offerlake.sources.tables import AppendTable
+from offerlake.runtime import in_parallel, measure, output_folder
+from offerlake.schema import with_fields
+from offerlake.sources import lake
+from offerlake.sources.tables import AppendTable, SnapshotTable
 
 DETAILS = (*OFFER_DETAILS, "source")
 
 
+class _Search(NamedTuple):
+    """The arguments of :func:`~offerlake.operators.matching.standing.current_lists`, and what its result ``covers``."""
+
+    requests: DataFrame
+    match_all: Matcher
+    carried: Carried | None
+    covers: dict[str, Any]
+
+
 def daily_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -37,26 +59,103 @@ def daily_recommendations(
 
     'rules' ranks the silver rows that the daily job wrote, and 'semantic' its offer table by the stored
     vectors. ``is_new`` marks offers that the offer table didn't start with. ``profiles`` are by default the
-    data folder's. With ``rebuild`` false, they are served from ``out_dir`` as it is and nothing is collected.
+    data folder's. With ``rebuild`` false, they are served from ``out_dir`` as it is, and no table is written.
+
+    The lists are always those of a search over all offers. That search is only made for new and edited profiles,
+    for those with an entry from a date that was landed again, and after stored vectors were replaced.
     """
     out_dir = output_folder(spark, out_dir)
     if rebuild:
         daily_run(spark, data_dir, out_dir, rules, run_dates)
         refresh_embedding_store(spark, out_dir, out_dir, encoder, rebuild=True)
-    offers = AppendTable(spark, f"{out_dir}/offres_emploi").read()
-
-    requests = admitted(inputs.checked_profiles(spark, data_dir) if profiles is None else validate(profiles), out_dir)
-    queries, embedded = inputs.in_one_space(requests, out_dir, encoder=encoder)
-    lists = {
-        "rules": match_by_rules(requests, inputs.matchable_silver(spark, out_dir, rules), DETAILS),
-        "semantic": match_by_cosine(queries, embedded, DETAILS[1:], digits=TIE_DIGITS),
+    offers = AppendTable(spark, f"{out_dir}/offres_emploi")
+    initial = offers.read().filter(F.col("origin") == "stored").select("id", "origin")
+    valid = admitted(inputs.checked_profiles(spark, data_dir) if profiles is None else validate(profiles), out_dir)
+    searches = {
+        "rules": partial(_rule_search, valid, out_dir, rules),
+        "semantic": partial(_semantic_search, valid, out_dir, offers, encoder),
     }
-    matches = checkpoint(
-        union_all(
-            found.select("profile_id", F.lit(name).alias("matcher"), "rank", *DETAILS, F.col("score").cast("double"))
-            for name, found in lists.items()
-        )
-    )
-    old = offers.filter(F.col("origin") == "stored").join(matches.select("id").distinct(), "id", "left_semi")
-    marked = Lookup(old.select("id", "origin"), ["id"]).attach(matches, ["profile_id"])
-    return marked.select(*matches.columns, F.isnull("origin").alias("is_new"))
+
+    def serve(matcher: str) -> DataFrame:
+        table = SnapshotTable(spark, f"{out_dir}/lists/{matcher}")
+        search = searches[matcher](table)
+        lists = standing.current_lists(search.requests, search.match_all, search.carried)
+        if rebuild:
+            table.replace(lists, **search.covers)
+            lists = table.read()
+        found = standing.delivered(search.requests, lists)
+        return found.select("profile_id", F.lit(matcher).alias("matcher"), "rank", *DETAILS, "score")
+
+    matches = measure(union_all(in_parallel(spark, *[partial(serve, matcher) for matcher in searches])))
+    old = sifted(initial, matches, "id").join(matches.frame.select("id").distinct(), "id", "left_semi")
+    marked = Lookup(old, ["id"]).attach(matches.frame, ["profile_id"])
+    return marked.select(*matches.frame.columns, F.isnull("origin").alias("is_new"))
+
+
+def offer_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    run_dates: Sequence[date] | None = None,
+    load_dates: Sequence[date] = MART_LOADS,
+    encoder: Encoder = term_count_encoder,
+) -> DataFrame:
+    """Renew the daily recommendations up to each load date, and record the offers that are news to each candidate.
+
+    A candidate hears of an offer once, whichever matchers list it and however often it is collected. All alerts
+    so far come back, each with the date it was ``alerted_on``. The last load takes all runs that are left, and
+    is the only one that a repeated call does again; that adds no alert unless the lists have changed.
+    """
+    out_dir = output_folder(spark, out_dir)
+    table, waiting = AppendTable(spark, f"{out_dir}/alerts"), lake.dates_of(inputs.pages(spark, data_dir, run_dates))
+    done = [day for day in load_dates if str(day) <= table.notes().get("alerted_on", "")]
+    for load_date, due in due_runs(waiting, load_dates, done):
+        matches = daily_recommendations(spark, data_dir, out_dir, rules, due, encoder=encoder)
+        news = alerts.unsent(matches.drop("score", "is_new"), table.read() if table.exists() else None)
+        table.append(news.select(F.lit(load_date).alias("alerted_on"), "*"), alerted_on=str(load_date))
+    return table.read().drop(alerts.KEY)
+
+
+def _rule_search(profiles: DataFrame, out_dir: str, rules: Rules, lists: SnapshotTable) -> _Search:
+    """Silver changes by whole days, so the stored lists have to meet those whose edition they don't know."""
+    spark, details = profiles.sparkSession, (*DETAILS, "_processed_at")
+
+    def match(offers: DataFrame, requests: DataFrame) -> DataFrame:
+        found = match_by_rules(requests, with_fields(offers, details), details, ["request"])
+        return standing.as_entries(found, ("record_id", *details))
+
+    def match_all(requests: DataFrame) -> DataFrame:
+        return match(inputs.matchable_silver(spark, out_dir, rules), requests)
+
+    silver, met, editions, carried = inputs.silver_table(spark, out_dir), lists.notes().get("editions"), {}, None
+    if silver and silver.is_kept_by_day():
+        editions = {str(day): edition for day, edition in silver.editions().items()}
+    if met and met.keys() <= editions.keys():
+        changed = [date.fromisoformat(day) for day, _ in editions.items() - met.items()]
+        kept = standing.untouched(lists.read(), lambda entry: utc_date(entry["_processed_at"]).isin(changed))
+        carried = Carried(kept, partial(match, inputs.with_record_id(silver.read_days(changed))) if changed else None)
+    return _Search(standing.requests_of(profiles, WISHES), match_all, carried, {"editions": editions})
+
+
+def _semantic_search(
+    profiles: DataFrame, out_dir: str, offers: AppendTable, encoder: Encoder, lists: SnapshotTable
+) -> _Search:
+    """Offers never change, so the stored lists hold as long as the store has only gained vectors of their encoder."""
+    store, met = vector_table(profiles.sparkSession, out_dir), lists.notes()
+    encoders = sorted({name for name, _ in store.tallies()})
+    covers = {"encoders": encoders, "vectors": store.last_name(), "offers": offers.last_name()}
+
+    def match(rows: DataFrame, vectors: DataFrame, requests: DataFrame) -> DataFrame:
+        queries = inputs.encoded_like(vectors, requests, encoder)
+        found = match_by_cosine(queries, with_vectors(rows, vectors), DETAILS[1:], ["request"], TIE_DIGITS)
+        return standing.as_entries(found, DETAILS, TIE_DIGITS)
+
+    def match_all(requests: DataFrame) -> DataFrame:
+        return match(offers.read(), inputs.vector_store(store.spark, out_dir), requests)
+
+    new, carried = (offers.added_since(met.get("offers")), store.written_since(met.get("vectors"))), None
+    if met.get("encoders") == encoders and all(rows is not None for rows in new):
+        carried = Carried(lists.read(), None if met["vectors"] == covers["vectors"] else partial(match, *new))
+    wish = "embedding" if encoders == [EXTERNAL] and "embedding" in profiles.columns else "query_text"
+    return _Search(standing.requests_of(profiles, [wish]), match_all, carried, covers)

@@ -25,6 +25,11 @@ log = logging.getLogger(__name__)
 DEFAULT_PROBE = "Data Engineer Python SQL Spark Airflow"
 
 
+def vector_table(spark: SparkSession, out_dir: str) -> BucketedTable:
+    """The vector store of an output folder."""
+    return BucketedTable(spark, f"{out_dir}/offer_vectors", tallied=("encoder", "usable"))
+
+
 def embed_offers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = hashing_encoder
 ) -> DataFrame:
@@ -50,7 +55,7 @@ def refresh_embedding_store(
     offers that a load added are stored without an older vector being read, until their bucket is compacted.
     """
     out_dir = output_folder(spark, out_dir)
-    table = BucketedTable(spark, f"{out_dir}/offer_vectors", tallied=("encoder", "usable"))
+    table = vector_table(spark, out_dir)
     live = inputs.offer_table(spark, data_dir, out_dir)
     entries = embeddings.as_entries(inputs.vector_store(spark, data_dir, out_dir, or_empty=True))
     offers, only_by = inputs.offers(spark, data_dir, out_dir, spread=True), encoder if rebuild else None

@@ -42,6 +42,16 @@ class BucketedTable(VersionedFolder):
         buckets = self.buckets()
         return self._read_buckets(buckets, range(len(buckets)))
 
+    def written_since(self, name: str | None) -> DataFrame | None:
+        """The rows added after the version ``name``, and any older ones that were compacted with them.
+
+        None if the table never had that version, or has lost a row since.
+        """
+        if name not in map(version_name, self.versions()) or name < self._last_loss():
+            return None
+        newer = [Bucket(0, [own for own in bucket.versions if own > name]) for bucket in self.buckets()]
+        return self._read_buckets(newer, range(len(newer)))
+
     def tallies(self) -> Counter:
         """The rows per tuple of ``tallied`` values. They are read only if the last writer tallied other columns."""
         notes = self.notes()
@@ -86,7 +96,12 @@ class BucketedTable(VersionedFolder):
             buckets[number] = Bucket(buckets[number].rows + added, [*buckets[number].versions, version_name(version)])
         tallies += self._tallies_of(self.spark.read.schema(rows.schema).parquet(version))
         counts = {"tallied": self.tallied, "tallies": list(tallies.items())}
-        self.commit(version, schema=rows.schema.jsonValue(), buckets=buckets, **counts, **notes)
+        last_loss = version_name(version) if losses else self._last_loss()
+        self.commit(version, schema=rows.schema.jsonValue(), buckets=buckets, last_loss=last_loss, **counts, **notes)
+
+    def _last_loss(self) -> str:
+        """The name of the newest version that may have removed a row; empty if none did."""
+        return self.notes().get("last_loss", self.last_name() or "")
 
     def _tallies_of(self, rows: DataFrame) -> Counter:
         groups = rows.groupBy(*self.tallied).count().collect() if self.tallied else []

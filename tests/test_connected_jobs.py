@@ -66,7 +66,12 @@ def test_a_newly_collected_offer_reaches_both_matchers(spark, data, out, tmp_pat
 
 
 def test_daily_recommendations_of_the_sample(spark, sample, out):
-    found = rows(daily_recommendations(spark, sample, out).orderBy("profile_id", "matcher", "rank"))
+    assert_full_search(daily_recommendations(spark, sample, out), sample, out)
+
+
+def assert_full_search(served, sample, out):
+    """The ``served`` lists are those of scoring every profile against every row of the tables in ``out``."""
+    spark, found = served.sparkSession, rows(served.orderBy("profile_id", "matcher", "rank"))
     cleaned = rows(silver.silver_table(spark, out).read().orderBy("_processed_at", "page_id", "position"))
     offers = rows(OfferTable(spark, sample, out).read().orderBy("id"))
     fields = ("titre", "competences", "description")
