@@ -35,7 +35,7 @@ def match_by_rules(
 
     Offers are ranked as posting lists, and only the winners get their details. A few profiles meet all offers
     as they are read. For more than ``spark.offerlake.tileRows`` the lists are stored, and a profile skips those
-    that can't reach its last place.
+    that can't reach its last place or, if that is among ``profile_details``, its ``floor``.
     """
     kept = ("profile_id", "top_k", *profile_details)
     skills = split_list("competences") if dict(profiles.dtypes)["competences"] == "string" else "competences"
@@ -60,7 +60,7 @@ def match_by_rules(
     else:
         requests, listed = postings.requests, postings.of_offers(complete, "record_id", searched)
         limit = requests.agg(F.max("top_k")).first()[0] or 1
-        best = best_overlaps(requests.select("profile_id", "members"), listed, limit)
+        best = best_overlaps(requests.select("profile_id", "members", *{"floor"}.intersection(kept)), listed, limit)
         best = best.join(requests, "profile_id").filter("rank <= top_k")
 
     winners = measure(best.select(*kept, "record_id", "rank", F.col("score").cast("int")))

@@ -5,6 +5,7 @@ The best of all offers are among the best of the older ones and the best of the
 edited profile asks for a new one. A table of lists is ``(request, entries)``, the best entry first.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offerlake.operators.keyed import Lookup, keep_first, union_all
+from offerlake.operators.matching.by_text import TIE_DIGITS
 from offerlake.runtime import as_table
 
-# From requests to the rows of as_entries: at most ``top_k`` for each.
+# From requests to the rows of as_entries: at most ``top_k`` for each. Scores below its ``floor`` needn't be found.
 Matcher = Callable[[DataFrame], DataFrame]
 
 
@@ -31,10 +33,10 @@ def requests_of(profiles: DataFrame, wishes: Sequence[str]) -> DataFrame:
     return profiles.select("profile_id", "top_k", *wishes, request.alias("request"))
 
 
-def as_entries(matches: DataFrame, columns: Sequence[str], digits: int = 0) -> DataFrame:
-    """``(request, entry)``. Entries sort by falling ``score`` to ``digits`` decimals, and then by ``columns``."""
+def as_entries(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(request, entry)``. Entries sort by falling ``score`` to ``TIE_DIGITS`` decimals, and then by ``columns``."""
     score = F.col("score").cast("double")
-    entry = F.struct((-F.rint(score * 10.0**digits)).alias("order"), *columns, score.alias("score"))
+    entry = F.struct((-F.rint(score * 10.0**TIE_DIGITS)).alias("order"), *columns, score.alias("score"))
     return matches.select("request", entry.alias("entry"))
 
 
@@ -48,13 +50,15 @@ def current_lists(requests: DataFrame, match_all: Matcher, carried: Carried | No
 
     That matcher gets only the requests without a ``carried`` list, and isn't called if all have one.
     """
-    asked = keep_first(requests, ["request"], ["profile_id"])
+    asked = keep_first(requests, ["request"], ["profile_id"]).withColumn("floor", F.lit(-math.inf))
     if carried is None:
         return _extended(as_table(asked).withColumn("entries", F.array()), match_all)
 
     seen, is_first = Observation(), F.isnull("entries")
     counts = F.count_if(is_first).alias("first"), F.count("entries").alias("standing")
-    asked = as_table(asked.join(carried.lists, "request", "left").observe(seen, *counts))
+    # A newcomer to a full list must at least tie with its last entry.
+    floor = F.coalesce(F.get("entries", F.col("top_k") - 1)["score"] - 2 * 10.0**-TIE_DIGITS, "floor")
+    asked = as_table(asked.join(carried.lists, "request", "left").withColumn("floor", floor).observe(seen, *counts))
     parts = [_extended(asked.filter(~is_first), carried.match_new if seen.get.get("standing") else None)]
     if seen.get.get("first"):
         parts.append(_extended(asked.filter(is_first).withColumn("entries", F.array()), match_all))

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.expressions import constant, or_else
+from offerlake.functions.expressions import constant
 from offerlake.operators.keyed import top_per_key
 from offerlake.operators.search.arrays import CHUNK_ROWS
 from offerlake.operators.search.ranking import Ranking
@@ -28,21 +28,24 @@ DISTINCT_LENGTHS = 64
 def best_overlaps(probes: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
     """For each probe, the ``limit`` rows that share the most ``members`` with it, at least one.
 
-    Both sides have a key and then ``members``: sorted, distinct numbers.
+    Both sides have a key and then ``members``: sorted, distinct numbers. Probes may also have a ``floor``, the least
+    score that is of use to them, which prunes the search from the start.
     Returns both keys, ``score`` and ``rank``; ties go to the lower row key.
     """
     probe_key, row_key = probes.columns[0], rows.columns[0]
-    ranking = Ranking({"shared": shared_terms("members")}, (probe_key,), (row_key,), limit, min_score=1)
+    floors = ["floor"] if "floor" in probes.columns else []
+    ranking = Ranking({"shared": shared_terms("members")}, (probe_key, *floors), (row_key,), limit, min_score=1)
     # Of rows with equal sets, all but the first few would lose every tie.
     contenders = checkpoint(top_per_key(rows, ["members"], [row_key], limit).drop("rank"))
     seeds, rest = _split_off_largest(contenders, SEED_TILES * TILE_ROWS.get(rows.sparkSession))
-    best = ranking.over_all(probes, seeds).drop("shared")
+    best = ranking.over_all(probes, seeds).drop("shared", *floors)
     if rest is None:
         return best
 
     best = checkpoint(best)
     last_places = best.filter(F.col("rank") == limit).select(probe_key, "score")
-    barred = probes.join(last_places, probe_key, "left").select(*probes.columns, or_else("score", 1).alias("floor"))
+    floor = F.greatest("score", F.lit(1), *floors)
+    barred = probes.join(last_places, probe_key, "left").withColumn("floor", F.ceil(floor)).drop("score")
     above_floor = replace(ranking, probe_columns=(probe_key, "floor"))
     challengers = above_floor.within_cells(*_filtered(barred, rest), repeats=True)
     together = best.drop("rank").union(challengers.select(probe_key, row_key, "score"))

@@ -34,6 +34,7 @@ from offerlake.sources import lake
 from offerlake.sources.tables import AppendTable, SnapshotTable
 
 DETAILS = (*OFFER_DETAILS, "source")
+REQUEST = ("request", "floor")
 
 
 class _Search(NamedTuple):
@@ -122,7 +123,7 @@ def _rule_search(profiles: DataFrame, out_dir: str, rules: Rules, lists: Snapsho
     spark, details = profiles.sparkSession, (*DETAILS, "_processed_at")
 
     def match(offers: DataFrame, requests: DataFrame) -> DataFrame:
-        found = match_by_rules(requests, with_fields(offers, details), details, ["request"])
+        found = match_by_rules(requests, with_fields(offers, details), details, REQUEST)
         return standing.as_entries(found, ("record_id", *details))
 
     def match_all(requests: DataFrame) -> DataFrame:
@@ -148,8 +149,8 @@ def _semantic_search(
 
     def match(rows: DataFrame, vectors: DataFrame, requests: DataFrame) -> DataFrame:
         queries = inputs.encoded_like(vectors, requests, encoder)
-        found = match_by_cosine(queries, with_vectors(rows, vectors), DETAILS[1:], ["request"], TIE_DIGITS)
-        return standing.as_entries(found, DETAILS, TIE_DIGITS)
+        found = match_by_cosine(queries, with_vectors(rows, vectors), DETAILS[1:], REQUEST, TIE_DIGITS)
+        return standing.as_entries(found, DETAILS)
 
     def match_all(requests: DataFrame) -> DataFrame:
         return match(offers.read(), inputs.vector_store(store.spark, out_dir), requests)
