@@ -7,10 +7,11 @@ the parts within the whole radius, as their neighbours there may not visit them
 a number of links that is linear in its points, however many of its pairs are neighbours.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,17 +24,20 @@ from offerlake.operators.search.arrays import (
     chunks,
     marked_lists,
     matrix,
+    rows_by_value,
+    sorted_lists,
     squared_distances,
     true_columns,
-    with_computed,
+    with_derived,
 )
-from offerlake.operators.search.cell_tree import Level, Splitter
+from offerlake.operators.search.cell_tree import Level, Splitter, shared_by_parent
 from offerlake.operators.search.tiles import in_tiles
 from offerlake.rules import ClusteringRules
-from offerlake.runtime import Measured, as_table, checkpoint
+from offerlake.runtime import Measured, as_table, checkpoint, measure
 
 # ``a`` and ``b`` belong together if both are core, and ``b`` counts as ``support`` neighbours of ``a``.
 LINKS = "a binary, b binary, support long"
+ROUTE = "cell int, cells array<int>, central boolean"
 STRIP_ROWS = 256
 # Wider than the relative rounding error of a distance that is measured directly.
 ROUNDING = 1e-10
@@ -86,14 +90,46 @@ def _route(points: Measured, radius: float) -> DataFrame:
         visited, central = _around(vectors, shared.value, distances, home, np.ones(len(home), bool), radius)
         return [home.astype(np.int32), true_columns(visited), central]
 
-    routed = checkpoint(with_computed(points.frame, "cell int, cells array<int>, central boolean", route))
+    routed = checkpoint(with_derived(points.frame, ["embedding"], ROUTE, route))
+    steps = ()
     for level in splitter.levels(routed.drop("cells", "central"), points.rows):
-        routed = _route_below(routed, level, radius)
-    return routed
+        if children := shared_by_parent(measure(level.children)):
+            steps = (*steps, children)
+        else:
+            routed, steps = _route_below(_route_in_place(routed, steps, radius), level, radius), ()
+    return _route_in_place(routed, steps, radius)
+
+
+def _route_in_place(routed: DataFrame, steps: Sequence[Broadcast], radius: float) -> DataFrame:
+    """Take the points of :func:`_route` down all the broadcast levels ``steps`` in one pass, without a shuffle."""
+
+    def route(chunk: pa.RecordBatch) -> list:
+        vectors, homes, cells = matrix(chunk["embedding"]), chunk["cell"].to_numpy(), chunk["cells"]
+        for shared in steps:
+            parents, homes, central, visits = homes, np.zeros_like(homes), np.zeros(len(homes), bool), []
+            for cell, own in rows_by_value(cells):
+                if cell not in shared.value:
+                    continue
+                numbers, centres = shared.value[cell]["child"].to_numpy(), matrix(shared.value[cell]["embedding"])
+                at_home = parents[own] == cell
+                if len(numbers) == 1 and not at_home.any():
+                    visits.append((own, numbers.repeat(len(own))))
+                    continue
+                visitors = vectors[own]
+                distances = squared_distances(visitors, centres)
+                nearest = distances.argmin(axis=1)
+                visited, is_central = _around(visitors, centres, distances, nearest, at_home, radius)
+                homes[own[at_home]], central[own[is_central]] = numbers[nearest[at_home]], True
+                row, column = np.nonzero(visited)
+                visits.append((own[row], numbers[column]))
+            cells = sorted_lists(len(homes), *map(np.concatenate, zip(*visits)))
+        return [homes, cells, central]
+
+    return checkpoint(with_derived(routed, ["embedding", "cell", "cells"], ROUTE, route)) if steps else routed
 
 
 def _route_below(routed: DataFrame, level: Level, radius: float) -> DataFrame:
-    """Take the points of :func:`_route` one level down."""
+    """Take the points of :func:`_route` one level down, whose centres are too many to broadcast."""
 
     def route(visitors: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for children in batches:
@@ -126,8 +162,12 @@ def _around(
     reach, margin = np.where(at_home, radius / 2, radius)[:, None], _margin(vectors, centres) + ROUNDING
     # The difference of two squared distances is the distance to their plane times twice the centres' gap.
     beyond_nearest = distances - np.take_along_axis(distances, nearest[:, None], axis=1)
-    visited = beyond_nearest <= 2 * reach * np.sqrt(squared_distances(centres[nearest], centres) + margin) + margin
-    return visited, at_home & (np.linalg.norm(vectors - centres[nearest], axis=1) < radius / 2 * (1 - ROUNDING))
+    used, place = np.unique(nearest, return_inverse=True)
+    visited = beyond_nearest <= 2 * reach * np.sqrt(squared_distances(centres[used], centres)[place] + margin) + margin
+    central = at_home.copy()
+    offsets = vectors[at_home] - centres[nearest[at_home]]
+    central[at_home] = np.linalg.norm(offsets, axis=1) < radius / 2 * (1 - ROUNDING)
+    return visited, central
 
 
 def _with_hubs(routed: DataFrame, min_samples: int) -> DataFrame:
@@ -140,8 +180,10 @@ def _with_hubs(routed: DataFrame, min_samples: int) -> DataFrame:
     central = routed.filter("central").groupBy("cell", "central")
     nuclei = central.agg(F.when(F.sum("weight") > min_samples, F.min("point")).alias("hub"))
     cells = F.when(F.isnull("hub"), F.col("cells")).otherwise(F.array_except("cells", F.array("cell")))
-    attached = Lookup(nuclei, ["cell", "central"]).attach(routed, ["point"])
-    return checkpoint(attached.select("point", "embedding", "weight", "cell", cells.alias("cells"), "hub"))
+    hubs = Lookup(nuclei, ["cell", "central"])
+    attached = hubs.attach(routed, ["point"])
+    spared = attached.select("point", "embedding", "weight", "cell", cells.alias("cells"), "hub")
+    return spared if hubs.table.fits_broadcast else checkpoint(spared)
 
 
 def _margin(left: np.ndarray, right: np.ndarray) -> np.ndarray:

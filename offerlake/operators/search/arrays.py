@@ -1,6 +1,6 @@
 """Moving vectors between Spark, Arrow and numpy."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import prod
 
 import numpy as np
@@ -21,6 +21,36 @@ def chunks(batches: Iterable[pa.RecordBatch], rows: int = CHUNK_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut and joined so that all but the last have exactly ``rows`` rows."""
+    parts, missing = [], rows
+    for batch in batches:
+        while batch.num_rows:
+            parts.append(batch[:missing])
+            batch, missing = batch[missing:], missing - parts[-1].num_rows
+            if not missing:
+                yield pa.concat_batches(parts)
+                parts, missing = [], rows
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def rows_by_value(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number in a column of integers, or of lists of them, with the ascending rows that hold it."""
+    owners = np.arange(len(column))
+    if pa.types.is_list(column.type):
+        owners, column = owners.repeat(column.value_lengths().to_numpy()), column.flatten()
+    order = np.argsort(column.to_numpy(), kind="stable")
+    values, starts = np.unique(column.to_numpy()[order], return_index=True)
+    return zip(values.tolist(), np.split(owners[order], starts[1:]))
+
+
+def sorted_lists(size: int, owners: np.ndarray, values: np.ndarray) -> pa.Array:
+    """``size`` lists of integers: each has the ``values`` that it is the owner of, in ascending order."""
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=size))])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values[np.lexsort((values, owners))].astype(np.int32))
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors, as lists or packed, as rows of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -71,6 +101,21 @@ def with_computed(
     return rows.mapInArrow(extend, StructType([*kept, *added]))
 
 
+def with_derived(
+    rows: DataFrame, inputs: Sequence[str], columns: str, compute: Callable[[pa.RecordBatch], Sequence]
+) -> DataFrame:
+    """:func:`with_computed` where only the columns ``inputs`` go to Python, and only the new ones come back."""
+    added = StructType.fromDDL(columns)
+
+    def derive(*values: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch(list(values), inputs)])
+        return pa.concat_arrays([pa.StructArray.from_arrays(compute(chunk), added.names) for chunk in parts])
+
+    # A deterministic function would be run again for every filter on its result.
+    derived = rows.withColumn("_derived", F.arrow_udf(derive, added).asNondeterministic()(*inputs))
+    return derived.select(*rows.drop(*added.names).columns, "_derived.*")
+
+
 def packed(rows: DataFrame, *, normalize: bool = False) -> DataFrame:
     """Turn ``embedding`` into bytes and add ``point``, which is the same for equal vectors.
 

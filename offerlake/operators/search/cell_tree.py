@@ -1,24 +1,27 @@
 """Cutting space into cells of about a thousand points, by a tree of k-means centres.
 
-The top of the tree has at most ``MAX_BRANCHES`` centres, which is all that is ever broadcast. Crowded cells
-are split in the same way, level by level, each by one task on a bounded sample. Those finer centres stay
-in tables, and points meet the centres of their own cell in tiles.
+The top of the tree has at most ``MAX_BRANCHES`` centres. Crowded cells are split in the same way, level by
+level, each by one task on a bounded sample. While the centres of a level measure small enough they are
+broadcast, and the points go down without being shuffled or stored again. Beyond that, points meet the centres
+of their own cell in tiles. On every level, cells that lie near each other have near numbers.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.keyed import Lookup, numbered
-from offerlake.operators.search.arrays import draw, matrix, squared_distances
-from offerlake.operators.search.centres import settle
-from offerlake.operators.search.ranking import Ranking
+from offerlake.operators.search.arrays import draw, matrix, rows_by_value, squared_distances, with_derived
+from offerlake.operators.search.centres import neighbours_together, settle
+from offerlake.operators.search.ranking import SCORE_DIGITS, Ranking
 from offerlake.runtime import TILE_ROWS, Measured, as_table, measure
 
 log = logging.getLogger(__name__)
@@ -45,6 +48,15 @@ class Level(NamedTuple):
     points: DataFrame
 
 
+def shared_by_parent(children: Measured) -> Broadcast | None:
+    """A broadcast mapping from each cell to the batch of its ``children`` in order; None if they are too large."""
+    if not children.fits_broadcast:
+        return None
+    listed = pa.concat_batches(children.frame.toArrow().sort_by("child").to_batches())
+    families = {cell: listed.take(own) for cell, own in rows_by_value(listed["cell"])}
+    return children.frame.sparkSession.sparkContext.broadcast(families)
+
+
 @dataclass(frozen=True)
 class Splitter:
     """Places centres in the space of ``project``, and merges those within ``gap`` of each other.
@@ -70,15 +82,21 @@ class Splitter:
         key, tile_rows = points.columns[0], TILE_ROWS.get(points.sparkSession)
         if rows <= tile_rows:
             return
+        top, steps = points, ()
         for depth in range(MAX_LEVELS):
             centres = self._finer_centres(points, tile_rows, depth)
             if centres is None:
                 return
-            residents = points.select(key, "embedding", F.array("cell").alias("cells"))
-            homes = self.ranking((key,), ("child",), 1).within_cells(residents, centres)
-            points = as_table(points.drop("cell").join(homes.select(key, F.col("child").alias("cell")), key))
+            if shared := shared_by_parent(centres):
+                steps = (*steps, shared)
+                points = with_derived(top, ["embedding", "cell"], "cell int", partial(self._homes, steps))
+            else:
+                residents = points.select(key, "embedding", F.array("cell").alias("cells"))
+                homes = self.ranking((key,), ("child",), 1).within_cells(residents, centres.frame)
+                points = as_table(points.drop("cell").join(homes.select(key, F.col("child").alias("cell")), key))
+                top, steps = points, ()
             sizes = points.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"))
-            yield Level(as_table(centres.join(sizes, "child")), points)
+            yield Level(as_table(centres.frame.join(sizes, "child")), points)
         different = points.groupBy("cell").agg(F.approx_count_distinct(F.xxhash64("embedding")).alias("vectors"))
         if crowded := different.filter(F.col("vectors") > tile_rows).count():
             log.warning("%d cells are still crowded after %d levels; searching them is slower.", crowded, MAX_LEVELS)
@@ -91,7 +109,21 @@ class Splitter:
 
         return Ranking({"closeness": closeness}, probe_columns, child_columns, limit)
 
-    def _finer_centres(self, points: DataFrame, tile_rows: int, seed: int) -> DataFrame | None:
+    def _homes(self, steps: Sequence[Broadcast], points: pa.RecordBatch) -> list[pa.Array]:
+        """The cell that each point reaches by going to the nearest child on each of the levels ``steps``."""
+        vectors, cells = self.project(matrix(points["embedding"])), points["cell"]
+        for shared in steps:
+            homes = np.zeros(len(vectors), np.int32)
+            for cell, own in rows_by_value(cells):
+                children, nearest = shared.value[cell], 0
+                if children.num_rows > 1:
+                    distances = squared_distances(vectors[own], matrix(children["embedding"]))
+                    nearest = distances.round(SCORE_DIGITS).argmin(axis=1)
+                homes[own] = children["child"].to_numpy()[nearest]
+            cells = pa.array(homes)
+        return [cells]
+
+    def _finer_centres(self, points: DataFrame, tile_rows: int, seed: int) -> Measured | None:
         """``(child, cell, embedding)``, or None if no cell is crowded or none of the crowded ones falls apart."""
         key = points.columns[0]
         vectors = points.select(key, "cell", "embedding", F.xxhash64(F.lit(seed), "embedding").alias("lot"))
@@ -113,7 +145,7 @@ class Splitter:
         placed = samples.groupBy("cell").applyInArrow(split, "cell int, branch long, embedding array<double>")
         children = numbered(as_table(placed), ["cell", "branch"], "child")
         centres = measure(children.select(F.col("child").cast("int"), "cell", "embedding"), as_table)
-        return centres.frame if centres.rows > census.table.rows else None
+        return centres if centres.rows > census.table.rows else None
 
     def _centres(self, sample: pa.Table, count: int) -> np.ndarray:
         vectors = self.project(matrix(sample["embedding"]))
@@ -122,7 +154,7 @@ class Splitter:
             near = np.linalg.norm(centres - centres[0], axis=1) <= self.gap
             merged.append(centres[near].mean(axis=0))
             centres = centres[~near]
-        return np.array(merged)
+        return neighbours_together(np.array(merged))
 
 
 def _cell_rows(spark: SparkSession) -> int:

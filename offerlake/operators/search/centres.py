@@ -18,6 +18,19 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(vectors[i : i + CHUNK_ROWS], centres).argmin(axis=1) for i in starts])
 
 
+def neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """``centres`` in the order of the leaves of their average-linkage tree. The first stays first."""
+    gaps, groups = squared_distances(centres, centres), [[number] for number in range(len(centres))]
+    np.fill_diagonal(gaps, np.inf)
+    for _ in range(len(centres) - 1):
+        stays, goes = sorted(np.unravel_index(gaps.argmin(), gaps.shape))
+        merged = np.average(gaps[[stays, goes]], axis=0, weights=[len(groups[stays]), len(groups[goes])])
+        gaps[stays], gaps[:, stays] = merged, merged
+        gaps[goes], gaps[:, goes] = np.inf, np.inf
+        groups[stays] += groups[goes]
+    return centres[groups[0]]
+
+
 def spread_seeds(sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Up to ``count`` different rows of ``sample`` by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     seeds = [random.choice(len(sample), p=weights / weights.sum())]
