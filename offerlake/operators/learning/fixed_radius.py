@@ -31,7 +31,7 @@ from offerlake.operators.search.arrays import (
     with_derived,
 )
 from offerlake.operators.search.cell_tree import Level, Splitter, shared_by_parent
-from offerlake.operators.search.tiles import in_tiles
+from offerlake.operators.search.districts import in_districts
 from offerlake.rules import ClusteringRules
 from offerlake.runtime import Measured, as_table, checkpoint, measure
 
@@ -69,7 +69,7 @@ def _links(points: Measured, rules: ClusteringRules) -> DataFrame:
 
     routed = _with_hubs(_route(points, rules.radius), rules.min_samples)
     visitors, residents = routed.drop("cell", "hub"), routed.drop("cells", "hub")
-    found = in_tiles(visitors, residents, link_tile, StructType.fromDDL(LINKS))
+    found = in_districts(visitors, residents, link_tile, StructType.fromDDL(LINKS))
     copies = routed.selectExpr("point", "point", "weight - 1")
     nuclei = routed.dropna(subset=["hub"]).select("point", "hub", F.lit(rules.min_samples))
     return found.union(copies).union(nuclei)
@@ -145,7 +145,7 @@ def _route_below(routed: DataFrame, level: Level, radius: float) -> DataFrame:
     homes = level.points.selectExpr("point", "cell AS home")
     visitors = as_table(routed.select("point", "embedding", "cells").join(homes, "point"))
     schema = StructType.fromDDL("point binary, cells array<int>, central boolean")
-    parts = in_tiles(visitors, level.children, route, schema).groupBy("point")
+    parts = in_districts(visitors, level.children, route, schema).groupBy("point")
     routes = parts.agg(F.flatten(F.collect_list("cells")).alias("cells"), F.max("central").alias("central"))
     return as_table(level.points.join(routes, "point"))
 
