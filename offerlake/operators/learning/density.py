@@ -21,8 +21,8 @@ from offerlake.operators.learning.clusters import distinct_points, number_cluste
 from offerlake.operators.search.arrays import CHUNK_ROWS, chunks, matrix, squared_distances
 from offerlake.operators.search.cell_tree import Splitter
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
+from offerlake.operators.search.districts import in_districts
 from offerlake.operators.search.ranking import Ranking
-from offerlake.operators.search.tiles import in_tiles
 from offerlake.rules import ClusteringRules
 from offerlake.runtime import TASK_EDGES, as_table, checkpoint
 
@@ -49,7 +49,7 @@ def _with_core_distance(routed: DataFrame, rules: ClusteringRules) -> DataFrame:
     probes = routed.selectExpr("point AS node", "weight AS size", "embedding", "cells")
     ranking = Ranking({"closeness": EUCLIDEAN.signal}, ("node", "size"), ("point", "weight"), rules.min_samples + 1)
     nearer = F.sum("weight").over(Window.partitionBy("node").orderBy("rank")) - F.col("weight")
-    needed = ranking.within_cells(probes, routed.drop("cells")).withColumn("nearer", nearer)
+    needed = ranking.within_districts(probes, routed.drop("cells")).withColumn("nearer", nearer)
     needed = needed.filter(F.col("nearer") <= rules.min_samples)
     return needed.groupBy("node", "size").agg(F.sqrt(F.abs(F.min("score"))).alias("core"))
 
@@ -63,7 +63,7 @@ def _spanning_edges(points: DataFrame, index: CellIndex) -> DataFrame:
 
     fullest = index.levels[-1].agg(F.max("size")).first()[0] if index.levels else int(index.sizes.max())
     edges_per_home = 2 * fullest * (index.visits[-1] + len(index.visits)) * (fullest // CHUNK_ROWS + 1)
-    edges = in_tiles(visitors, residents, _tile_forests, StructType.fromDDL(EDGES)).withColumns(
+    edges = in_districts(visitors, residents, _tile_forests, StructType.fromDDL(EDGES)).withColumns(
         {
             "lot": F.xxhash64(F.least("a", "b"), F.greatest("a", "b")),
             "part": F.pmod(F.xxhash64("a"), F.lit(edges_per_home // TASK_EDGES.get(points.sparkSession) + 1)),

@@ -4,12 +4,13 @@ The cells are the leaves of a :mod:`~offerlake.operators.search.cell_tree`, and
 centres down. How many it must follow on each level depends on the data, so it is measured and not assumed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +21,17 @@ from offerlake.operators.search.arrays import (
     draw,
     marked_lists,
     matrix,
+    rows_by_value,
+    sorted_lists,
     squared_distances,
     total_of,
     unit_rows,
-    with_computed,
+    with_derived,
 )
-from offerlake.operators.search.cell_tree import MAX_BRANCHES, Level, Projection, Splitter
+from offerlake.operators.search.cell_tree import MAX_BRANCHES, Level, Projection, Splitter, shared_by_parent
 from offerlake.operators.search.centres import nearest_centre
-from offerlake.operators.search.ranking import Ranking
-from offerlake.runtime import Measured, as_table, checkpoint
+from offerlake.operators.search.ranking import SCORE_DIGITS, Ranking
+from offerlake.runtime import Measured, as_table, checkpoint, measure
 
 TRIAL_PROBES = 256
 # The share of the best rows within a probe's reach that each level must keep within it.
@@ -75,7 +78,7 @@ class CellIndex:
         def home(chunk: pa.RecordBatch) -> list[np.ndarray]:
             return [nearest_centre(metric.project(matrix(chunk["embedding"])), shared.value).astype(np.int32)]
 
-        homed = checkpoint(with_computed(points.frame, "cell int", home))
+        homed = checkpoint(with_derived(points.frame, ["embedding"], "cell int", home))
         counts = homed.groupBy("cell").count().toArrow()
         sizes = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(centres))
         if len(centres) == 1:
@@ -96,13 +99,29 @@ class CellIndex:
         """Add each probe's nearest ``cells``, going further where those hold fewer than ``limit`` points."""
         key, routed = probes.columns[0], self._route_at_top(probes, limit)
         seen_before = F.sum("size").over(Window.partitionBy(key).orderBy("rank")) - F.col("size")
+        steps = ()
         for children, visits in zip(self.levels, self.visits[1:]):
-            above = as_table(routed)
+            if shared := shared_by_parent(measure(children)):
+                steps = (*steps, (shared, visits))
+                continue
+            above, steps = as_table(self._route_in_place(routed, steps, limit)), ()
             ranking = Splitter(self.metric.project).ranking((key,), ("child", "size"), max(visits, limit))
-            nearest = ranking.within_cells(above.select(key, "embedding", "cells"), children)
+            nearest = ranking.within_districts(above.select(key, "embedding", "cells"), children)
             visited = nearest.withColumn("needed", (F.col("rank") <= visits) | (seen_before < limit)).filter("needed")
             routed = above.drop("cells").join(visited.groupBy(key).agg(F.collect_list("child").alias("cells")), key)
-        return routed
+        return self._route_in_place(routed, steps, limit)
+
+    def _route_in_place(self, routed: DataFrame, steps: Sequence[tuple[Broadcast, int]], limit: int) -> DataFrame:
+        """Take probes down in one pass without a shuffle. ``steps`` are broadcast levels, each with its visits."""
+        project = self.metric.project
+
+        def nearest_cells(chunk: pa.RecordBatch) -> list[pa.Array]:
+            vectors, cells = project(matrix(chunk["embedding"])), chunk["cells"]
+            for shared, visits in steps:
+                cells = _nearest_children(vectors, cells, shared.value, visits, limit)
+            return [cells]
+
+        return with_derived(routed, ["embedding", "cells"], "cells array<int>", nearest_cells) if steps else routed
 
     def _route_at_top(self, probes: DataFrame, limit: int) -> DataFrame:
         occupied = np.flatnonzero(self.sizes)
@@ -116,7 +135,7 @@ class CellIndex:
             seen_before = np.cumsum(sizes[nearest], axis=1) - sizes[nearest]
             return [marked_lists(cells[nearest], (np.arange(most_visits) < visits) | (seen_before < limit))]
 
-        return with_computed(probes, "cells array<int>", nearest_cells)
+        return with_derived(probes, ["embedding"], "cells array<int>", nearest_cells)
 
     def save(self, folder: str) -> None:
         """Store the index. Points and children are sorted by cell, so a search reads only the cells that it visits."""
@@ -136,6 +155,25 @@ class CellIndex:
         return cls(metric, points, matrix(cells["centre"]), cells["size"].to_numpy(), visits, levels)
 
 
+def _nearest_children(
+    vectors: np.ndarray, cells: pa.Array, families: dict[int, pa.RecordBatch], visits: int, limit: int
+) -> pa.Array:
+    """Each vector's ``visits`` nearest children of its ``cells``, and more until they hold ``limit`` points."""
+    offered = []
+    for cell, own in rows_by_value(cells):
+        children = families[cell]
+        distances = squared_distances(vectors[own], matrix(children["embedding"])).round(SCORE_DIGITS)
+        best = distances.argsort(axis=1, kind="stable")[:, : max(visits, limit)]
+        facts = (children[name].to_numpy()[best].ravel() for name in ("child", "size"))
+        offered.append((own.repeat(best.shape[1]), np.take_along_axis(distances, best, axis=1).ravel(), *facts))
+    owners, distances, numbers, sizes = map(np.concatenate, zip(*offered))
+    order = np.lexsort((numbers, distances, owners))
+    owners, numbers, seen = owners[order], numbers[order], np.cumsum(sizes[order]) - sizes[order]
+    first = np.searchsorted(owners, owners)
+    needed = (np.arange(len(owners)) - first < visits) | (seen - seen[first] < limit)
+    return sorted_lists(len(vectors), owners[needed], numbers[needed])
+
+
 def _lowest_columns(values: np.ndarray, count: int) -> np.ndarray:
     """For each row, the columns of its ``count`` lowest values, lowest first."""
     lowest = np.argpartition(values, count - 1, axis=1)[:, :count]

@@ -6,18 +6,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from offerlake.operators.keyed import top_per_key
-from offerlake.operators.search.arrays import chunks
+from offerlake.operators.search.arrays import chunks, regrouped
+from offerlake.operators.search.districts import in_districts
 from offerlake.operators.search.signals import Signal
 from offerlake.operators.search.tiles import in_tiles, scan
 from offerlake.runtime import checkpoint
 
 # Scores keep this many decimals. Floating-point noise lies below them and must not decide a tie.
 SCORE_DIGITS = 12
+# The entries that a task merges into its lists at once.
+MERGED_ROWS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,11 @@ class Ranking:
         leaders = in_tiles(probes, rows, self._leaders, self._schema(probes, rows))
         return self._merged(leaders.distinct() if repeats else leaders)
 
+    def within_districts(self, probes: DataFrame, rows: DataFrame) -> DataFrame:
+        """:meth:`within_cells` for the cells of a vector index. A probe gets one list per district, not per cell."""
+        combine = iter if self.tally else self._shortlists
+        return self._merged(in_districts(probes, rows, self._leaders, self._schema(probes, rows), combine))
+
     def _schema(self, probes: DataFrame, rows: DataFrame) -> StructType:
         carried = [probes.schema[name] for name in self.probe_columns] + [rows.schema[n] for n in self.row_columns]
         scores = ", ".join(f"{name} double" for name in (*self.signals, "score", "_order"))
@@ -73,6 +82,17 @@ class Ranking:
                 board.meet(rows)
         return (board.result() for board in boards if board.best is not None)
 
+    def _shortlists(self, leaders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each probe's best ``limit`` of all the ``leaders`` that a task found for it."""
+        kept = []
+        for batch in regrouped(leaders, MERGED_ROWS):
+            entries = pa.concat_batches([*kept, batch])
+            probe = entries[self.probe_columns[0]].dictionary_encode().indices
+            merits = pa.record_batch({"probe": probe, "order": entries["_order"], "row": entries[self.row_columns[0]]})
+            order = pc.sort_indices(merits, [("probe", "ascending"), ("order", "descending"), ("row", "ascending")])
+            kept = [entries.take(order.filter(_places(probe.take(order).to_numpy()) < self.limit))]
+        yield from kept
+
     def _merged(self, leaders: DataFrame) -> DataFrame:
         key = self.probe_columns[0]
         if self.tally:
