@@ -93,7 +93,7 @@ class CellIndex:
 
     def search(self, probes: DataFrame, ranking: Ranking) -> DataFrame:
         """Rank the points of the cells that each probe visits."""
-        return ranking.within_cells(checkpoint(self.route(probes, ranking.limit)), self.points)
+        return ranking.within_districts(checkpoint(self.route(probes, ranking.limit)), self.points)
 
     def route(self, probes: DataFrame, limit: int) -> DataFrame:
         """Add each probe's nearest ``cells``, going further where those hold fewer than ``limit`` points."""

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext, TaskContext
 
 from offerlake.operators.search import cell_tree
 from offerlake.operators.search.arrays import packed
 from offerlake.operators.search.cells import EUCLIDEAN, CellIndex
+from offerlake.operators.search.ranking import Ranking
 from offerlake.runtime import BROADCAST_BYTES, TILE_ROWS, measure
-from tests.support import keyed
+from tests.support import assert_same_rows, keyed, rows
 
 
 def indexed(spark, points: np.ndarray, limit: int):
@@ -27,3 +29,17 @@ def test_probes_reach_the_same_cells_without_a_shuffle(spark, setting, monkeypat
     setting(BROADCAST_BYTES.key, 400)
     shuffled = keyed(index.route(probes, 70), "probe", "cells")
     assert keyed(routed, "probe", "cells") == {probe: sorted(cells) for probe, cells in shuffled.items()}
+
+
+def test_a_search_scores_the_many_cells_of_a_probe_in_few_tasks(spark, setting, monkeypatch):
+    def task(probes, points):
+        return np.full((len(probes), len(points)), TaskContext.get().partitionId())
+
+    setting(TILE_ROWS.key, 256)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    index, probes = indexed(spark, np.random.default_rng(6).uniform(size=(3000, 1)), 100)
+    ranking = Ranking({"closeness": EUCLIDEAN.signal, "task": task}, ("probe",), ("id",), 100, weights={"task": 0})
+    probes = probes.filter("probe < 100")
+    found = index.search(probes, ranking)
+    assert len({(row["probe"], row["task"]) for row in rows(found)}) < 160
+    assert_same_rows(found.drop("task"), ranking.within_cells(index.route(probes, 100), index.points).drop("task"))
