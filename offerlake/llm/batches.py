@@ -10,19 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerlake.runtime import limit_batches
+
 SLICE_BYTES = 1 << 20
 # What a row weighs besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 64
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Have the session send ``BATCH_BYTES`` to Python at a time, unless it names a size of its own.
-
-    Spark's default batch is tens of megabytes of text, and each task holds several copies of it outside the heap.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def release_memory() -> None:

@@ -20,7 +20,6 @@ from offerlake.llm.batches import (
     binary_array,
     bounds,
     first_of_each,
-    limit_batches,
     owners,
     ranges,
     release_memory,
@@ -28,7 +27,7 @@ from offerlake.llm.batches import (
     run_sums,
 )
 from offerlake.llm.tokenizing import SLICE_BYTES, WordFunction, WordValues, by_distinct_words, load_tokenizer
-from offerlake.runtime import shuffle_width
+from offerlake.runtime import limit_batches, shuffle_width
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 ID_TYPE = np.dtype("<u4")

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import binary_array, bounds, limit_batches, offsets_and_bytes, ranges, text_slices
+from offerlake.llm.batches import binary_array, bounds, offsets_and_bytes, ranges, text_slices
+from offerlake.runtime import limit_batches
 
 COUNTING_BYTES = 8 << 20
 # The increment and the two multipliers of the SplitMix64 generator.

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import index_terms, spaced
 from offerlake.functions.vectors import is_usable
+from offerlake.runtime import limit_batches
 from offerlake.schema import EMBEDDING_SIZE
 
 Model = Callable[[list[str]], Sequence[Sequence[float]]]
 
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 TEXTS_PER_CALL = 32
+TEXTS_PER_TALLY = 512
 # The sentence model reads 256 tokens, and a French or German word takes about two.
 WORDS_PER_PASSAGE = 100
 # The encoder of vectors that come without a name: those of the input tables.
@@ -61,7 +63,13 @@ def _counted_terms(texts: DataFrame) -> DataFrame:
         cells = np.repeat(offsets[:-1], slots.value_lengths().to_numpy()) + slots.flatten().to_numpy()
         return pa.ListArray.from_arrays(offsets, np.bincount(cells, minlength=offsets[-1]).astype(np.float32))
 
-    return texts.withColumn("embedding", F.arrow_udf(tally, "array<float>")(F.transform(index_terms("text"), slot)))
+    def tallies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for slots in batches:
+            for start in range(0, len(slots), TEXTS_PER_TALLY):
+                yield tally(slots.slice(start, TEXTS_PER_TALLY))
+
+    limit_batches(texts.sparkSession)
+    return texts.withColumn("embedding", F.arrow_udf(tallies, "array<float>")(F.transform(index_terms("text"), slot)))
 
 
 # Two encoders that need no model, and see spelling rather than meaning. The first marks a hashed slot for

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from offerlake.functions.expressions import constant
 from offerlake.operators.search import tiles
 from offerlake.operators.search.arrays import regrouped, rows_by_value
-from offerlake.runtime import TILE_ROWS, measure
+from offerlake.runtime import TILE_ROWS, limit_batches, measure
 
 # Reduces what a block of probes found in all its cells of one district.
 Combiner = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
@@ -85,6 +85,7 @@ def in_districts(
             F.struct(*side.drop("_district").columns).alias(own),
         )
 
+    limit_batches(spark)
     arrow_schema = to_arrow_schema(schema)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerlake.operators.keyed import Lookup
-from offerlake.runtime import TILE_ROWS, checkpoint, measure, shuffle_width
+from offerlake.runtime import TILE_ROWS, checkpoint, limit_batches, measure, shuffle_width
 
 # Gets a non-empty block of probes and the batches of rows that they meet, and yields its findings.
 Kernel = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -32,6 +32,7 @@ def scan(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructType)
     if not measured.fits_broadcast:
         everywhere = measured.frame.withColumn("cells", F.array(F.lit(0)))
         return in_tiles(everywhere, checkpoint(rows).withColumn("cell", F.lit(0)), kernel, schema)
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(_single_batch(measured.frame.toArrow()))
     return rows.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 

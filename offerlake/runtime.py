@@ -35,6 +35,8 @@ SPLIT_BYTES = Limit("spark.offerlake.splitBytes", 4 << 20)
 # A résumé or a single record beyond this size is rejected and reported.
 INFLATED_BYTES = Limit("spark.offerlake.inflatedBytes", 256 << 20)
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -46,6 +48,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send ``BATCH_BYTES`` to Python at a time, unless it names a size of its own.
+
+    Spark's default batch is tens of megabytes, and each task holds several copies of it outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
     context = spark.sparkContext

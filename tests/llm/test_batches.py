@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import BATCH_BYTES, BATCH_SETTING, limit_batches, per_text, row_weights
+from offerlake.llm.batches import per_text, row_weights
+from offerlake.runtime import BATCH_BYTES, BATCH_SETTING, limit_batches
 from tests.support import rows
 
 
