@@ -16,7 +16,7 @@ from offerlake.runtime import checkpoint
 
 def match_resume_bank(resumes: DataFrame, offers: DataFrame, limit: int = 10) -> DataFrame:
     """Each résumé's best ``limit`` offers by title words and skills. Equal résumés are ranked once."""
-    signature = F.to_json(F.struct("titre", "competences")).alias("signature")
+    signature = F.unhex(F.sha2(F.to_json(F.struct("titre", "competences")), 256)).alias("signature")
     asked = checkpoint(resumes.select("resume_id", signature, "titre", "competences"))
     wishes = {"title": words(F.lower("titre")), "skills": F.transform("competences", lambda skill: F.lower(skill))}
     searched = {"title": [searchable("titre")], "skills": [searchable("competences"), searchable("description")]}

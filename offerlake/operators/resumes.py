@@ -11,12 +11,15 @@ from offerlake.functions.expressions import or_else
 from offerlake.functions.resumes import experience_band, years_of_experience
 from offerlake.functions.text import WHITE_SPACE, title_case
 from offerlake.operators.dictionary import Vocabulary, with_terms
-from offerlake.runtime import INFLATED_BYTES, checkpoint
+from offerlake.operators.search.arrays import chunks
+from offerlake.runtime import INFLATED_BYTES, checkpoint, limit_batches
 from offerlake.sources.documents import TooLarge, docx_text, simple_pdf_text
 
 MIN_TEXT_LENGTH = 30
 MAX_SKILLS = 12
 HEADING_LENGTH = 500
+# A text may be far larger than its file, so only this many are held at once.
+FILES_AT_ONCE = 256
 
 Extractor = Callable[[bytes], str]
 
@@ -47,11 +50,12 @@ def extract_texts(files: DataFrame, pdf_text: Extractor = simple_pdf_text) -> Da
         return ("ok", text, False) if len(text.strip(WHITE_SPACE)) >= MIN_TEXT_LENGTH else ("too_short", None, False)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, FILES_AT_ONCE):
             outcomes = map(outcome, batch["file_name"].to_pylist(), batch["file_bytes"].to_pylist())
             columns = map(pa.array, zip(*outcomes), (pa.string(), pa.string(), pa.bool_()))
             yield pa.record_batch([batch["resume_id"], *columns], ["resume_id", "status", "text", "too_large"])
 
+    limit_batches(files.sparkSession)
     needed = files.select("resume_id", "file_name", "file_bytes")
     return needed.mapInArrow(extract, "resume_id long, status string, text string, too_large boolean")
 

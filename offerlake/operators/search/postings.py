@@ -22,7 +22,7 @@ from offerlake.operators.keyed import Lookup
 from offerlake.operators.search.arrays import chunks
 from offerlake.operators.search.ranking import Ranking
 from offerlake.operators.search.signals import NeedleFinder
-from offerlake.runtime import TILE_ROWS, as_table, measure
+from offerlake.runtime import TILE_ROWS, as_table, limit_batches, measure
 
 NEEDLE = ["field", "needle", "repetition"]
 
@@ -55,6 +55,7 @@ class Postings:
         if self._shared is None:
             return self._joined(rows.select(key, F.posexplode(F.array(*rows.columns[1:]))), fields)
         schema = offers.select(key, F.array().cast("array<long>").alias("members")).schema.toNullable()
+        limit_batches(offers.sparkSession)
         return rows.mapInArrow(self._scanner(fields), schema)
 
     def ranked(self, ranking: Ranking, offers: DataFrame, searched: Searched) -> DataFrame:

@@ -22,14 +22,14 @@ NAMED_CELLS = 16_384
 def scan(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     """Let every probe meet every row exactly once. The first column of each side must be its key.
 
-    Probes that measure small enough are broadcast, and the rows are then read once and never
-    shuffled. More probes than that meet the rows in tiles.
+    Probes that measure small enough and fit one tile are broadcast, and the rows are then read once and
+    never shuffled. More probes than that meet the rows in tiles, as a task keeps findings for each of its probes.
     """
     measured = measure(probes)
     spark = rows.sparkSession
     if not measured.rows:
         return spark.createDataFrame([], schema)
-    if not measured.fits_broadcast:
+    if not measured.fits_broadcast or measured.rows > TILE_ROWS.get(spark):
         everywhere = measured.frame.withColumn("cells", F.array(F.lit(0)))
         return in_tiles(everywhere, checkpoint(rows).withColumn("cell", F.lit(0)), kernel, schema)
     limit_batches(spark)
