match_all_resumes: broadcast the fixed-size set of seed offers

Symptom: Matching a résumé bank shuffled 49 MB for 0.02 GB of input.
Evidence: 32 MB came from meeting the seed offers in tiles, which copied both sides and sent ten candidates per résumé and tile (838,670 rows) to be merged.
Fix: The seeds are about eight tiles of offers at any data size, so they are broadcast and each résumé passes them once; seeds that measure over the broadcast limit still go through tiles.
Effect: at 1 GB of input CPU 1102 -> 820 s, shuffle 1.56 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 134 -> 126 MB; at 6 GB of input CPU 4886 -> 3861 s, shuffle 16.61 -> 14.20 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 403 -> 285 MB; with hot keys, at 1 GB of input CPU 990 -> 814 s, shuffle 1.36 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 134 -> 106 MB.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.expressions import constant
 from offerlake.operators.keyed import top_per_key
-from offerlake.operators.search.arrays import CHUNK_ROWS
 from offerlake.operators.search.ranking import Ranking
 from offerlake.operators.search.signals import shared_terms
 from offerlake.runtime import TILE_ROWS, checkpoint
@@ -38,7 +37,7 @@ def best_overlaps(probes: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
     # Of rows with equal sets, all but the first few would lose every tie.
     contenders = checkpoint(top_per_key(rows, ["members"], [row_key], limit).drop("rank"))
     seeds, rest = _split_off_largest(contenders, SEED_TILES * TILE_ROWS.get(rows.sparkSession))
-    best = ranking.over_all(probes, seeds).drop("shared", *floors)
+    best = ranking.over_all(probes, seeds, bounded=True).drop("shared", *floors)
     if rest is None:
         return best
 
@@ -53,19 +52,18 @@ def best_overlaps(probes: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
 
 
 def _split_off_largest(rows: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame | None]:
-    """About ``wanted`` of the largest sets, spread over the cores, and the other rows if there are any."""
+    """About ``wanted`` of the largest sets, and the other rows if there are any."""
     key, size = rows.columns[0], F.array_size("members")
     is_seed, taken = None, 0
     for cut, count in sorted(rows.groupBy(size).count().collect(), reverse=True):
         if taken + count > wanted:
             is_drawn = F.pmod(F.xxhash64(key), F.lit(count)) < wanted - taken
-            is_seed, taken = (size > cut) | ((size == cut) & is_drawn), wanted
+            is_seed = (size > cut) | ((size == cut) & is_drawn)
             break
         taken += count
-    tasks = min(taken // CHUNK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
     seeds, rest = (rows, None) if is_seed is None else (rows.filter(is_seed), rows.filter(~is_seed))
     # In key order, a later row can't win a tie, and most scores here are ties.
-    return seeds.repartition(tasks, key).sortWithinPartitions(key), rest
+    return seeds.sortWithinPartitions(key), rest
 
 
 def _filtered(probes: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

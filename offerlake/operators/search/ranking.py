@@ -51,9 +51,12 @@ class Ranking:
     tally: bool = False
     prepare: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter
 
-    def over_all(self, probes: DataFrame, rows: DataFrame) -> DataFrame:
-        """The exact best of all ``rows`` for every probe, with a ``rank`` from 1."""
-        return self._merged(scan(probes, rows, self._leaders, self._schema(probes, rows)))
+    def over_all(self, probes: DataFrame, rows: DataFrame, *, bounded: bool = False) -> DataFrame:
+        """The exact best of all ``rows`` for every probe, with a ``rank`` from 1.
+
+        Set ``bounded`` if the number of rows has a fixed limit, so that they may be broadcast.
+        """
+        return self._merged(scan(probes, rows, self._leaders, self._schema(probes, rows), bounded=bounded))
 
     def within_cells(self, probes: DataFrame, rows: DataFrame, *, repeats: bool = False) -> DataFrame:
         """The best of the rows whose ``cell`` is among a probe's ``cells``.

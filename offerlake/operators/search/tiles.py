@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from offerlake.operators.keyed import Lookup
-from offerlake.runtime import TILE_ROWS, checkpoint, limit_batches, measure, shuffle_width
+from offerlake.operators.search.arrays import CHUNK_ROWS, chunks
+from offerlake.runtime import TILE_ROWS, Measured, checkpoint, limit_batches, measure, shuffle_width
 
 # Gets a non-empty block of probes and the batches of rows that they meet, and yields its findings.
 Kernel = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -19,24 +20,47 @@ TILE = ("cell", "probe_block", "row_block")
 NAMED_CELLS = 16_384
 
 
-def scan(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+def scan(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructType, *, bounded: bool = False) -> DataFrame:
     """Let every probe meet every row exactly once. The first column of each side must be its key.
 
     Probes that measure small enough and fit one tile are broadcast, and the rows are then read once and
     never shuffled. More probes than that meet the rows in tiles, as a task keeps findings for each of its probes.
+
+    Set ``bounded`` if the number of rows has a fixed limit, however large the input is. If they also measure small
+    enough, they are broadcast instead. A probe then travels once and has one set of findings, not one per tile.
     """
     measured = measure(probes)
     spark = rows.sparkSession
     if not measured.rows:
         return spark.createDataFrame([], schema)
+    if bounded:
+        stored = measure(rows)
+        if stored.fits_broadcast:
+            return _with_shared_rows(measured, stored.frame, kernel, schema)
+        rows = stored.frame
     if not measured.fits_broadcast or measured.rows > TILE_ROWS.get(spark):
         everywhere = measured.frame.withColumn("cells", F.array(F.lit(0)))
-        return in_tiles(everywhere, checkpoint(rows).withColumn("cell", F.lit(0)), kernel, schema)
+        rows = rows if bounded else checkpoint(rows)
+        return in_tiles(everywhere, rows.withColumn("cell", F.lit(0)), kernel, schema)
     limit_batches(spark)
     shared = spark.sparkContext.broadcast(_single_batch(measured.frame.toArrow()))
     return rows.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 
 
+def _with_shared_rows(probes: Measured, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+    """Broadcast ``rows`` in key order, and let each task take its probes past them one chunk at a time."""
+    spark = rows.sparkSession
+    limit_batches(spark)
+    shared = spark.sparkContext.broadcast(rows.toArrow().sort_by(rows.columns[0]))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chunks(batches):
+            yield from kernel(block, shared.value.to_batches())
+
+    tasks = min(probes.rows // CHUNK_ROWS + 1, shuffle_width(spark))
+    return probes.frame.repartition(tasks, probes.frame.columns[0]).mapInArrow(meet, schema)
+
+
 def in_tiles(probes: DataFrame, rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     """Let every probe meet the rows whose ``cell`` is among its ``cells``, each exactly once.
 

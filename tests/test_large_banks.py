@@ -1,10 +1,19 @@
 """What a task holds while it reads and matches résumés doesn't grow with the bank."""
 
+import random
+
 import pyarrow as pa
+import pytest
 from pyspark.sql.types import StructType
 
+from offerlake.operators.matching.resume_bank import match_resume_bank
+from offerlake.operators.search.arrays import CHUNK_ROWS
+from offerlake.operators.search.overlap import best_overlaps
 from offerlake.operators.search.tiles import scan
-from offerlake.runtime import TILE_ROWS
+from offerlake.runtime import BROADCAST_BYTES, TILE_ROWS
+
+RESUMES = "resume_id long, titre string, competences array<string>"
+OFFERS = "id string, titre string, competences string, description string"
 
 
 def test_no_task_keeps_findings_for_many_more_probes_than_a_tile(spark, setting):
@@ -16,3 +25,46 @@ def test_no_task_keeps_findings_for_many_more_probes_than_a_tile(spark, setting)
     met = scan(probes, spark.range(50), sizes, StructType.fromDDL("probes long, rows long")).collect()
     assert sum(tile.probes * tile.rows for tile in met) == 3000 * 50
     assert max(tile.probes for tile in met) < 300
+
+
+def test_a_probe_meets_all_bounded_rows_at_once_and_a_task_holds_one_chunk_of_probes(spark):
+    def sizes(probes, batches):
+        yield pa.record_batch({"probes": [len(probes)], "rows": [sum(map(len, batches))]})
+
+    probes, schema = spark.range(50_000).toDF("probe"), StructType.fromDDL("probes long, rows long")
+    met = scan(probes, spark.range(10_000), sizes, schema, bounded=True).collect()
+    assert {block.rows for block in met} == {10_000}
+    assert sum(block.probes for block in met) == 50_000
+    assert max(block.probes for block in met) <= CHUNK_ROWS
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_the_largest_sets_are_only_met_in_tiles_if_they_are_too_heavy_to_broadcast(spark, setting, fits):
+    setting(TILE_ROWS.key, 50)
+    if not fits:
+        setting(BROADCAST_BYTES.key, 0)
+    draw = random.Random(1)
+    probes, rows = ([(key, sorted(draw.sample(range(30), 4))) for key in range(size)] for size in (120, 200))
+    best = best_overlaps(
+        spark.createDataFrame(probes, "probe long, members array<long>"),
+        spark.createDataFrame(rows, "row long, members array<long>"),
+        limit=3,
+    )
+    assert ("FlatMapCoGroupsInArrow" in best._jdf.queryExecution().executedPlan().toString()) != fits
+    expected = [
+        (probe, rank, row, -score)
+        for probe, wanted in probes
+        for rank, (score, row) in enumerate(sorted((-len({*wanted} & {*held}), row) for row, held in rows)[:3], 1)
+    ]
+    assert sorted(map(tuple, best.select("probe", "rank", "row", "score").collect())) == expected
+
+
+def test_null_texts_repeated_ids_and_empty_tables_in_a_bank(spark):
+    bank = [(1, "Data Engineer", ["SQL"]), (2, "Data Engineer", ["SQL"]), (3, None, ["SQL", None]), (4, "", None)]
+    twice = [("b", "Data Engineer", None, None)] * 2
+    resumes = spark.createDataFrame(bank, RESUMES)
+    offers = spark.createDataFrame([*twice, ("a", None, "sql", None), ("c", None, None, None)], OFFERS)
+    lists = [(key, *match) for key in (1, 2) for match in [(1, "b", 2), (2, "b", 2), (3, "a", 1)]]
+    assert sorted(map(tuple, match_resume_bank(resumes, offers).collect())) == [*lists, (3, 1, "a", 1)]
+    assert match_resume_bank(resumes, spark.createDataFrame([], OFFERS)).isEmpty()
+    assert match_resume_bank(spark.createDataFrame([], RESUMES), offers).isEmpty()
