@@ -69,9 +69,15 @@ def snapshot_columns(board: Board) -> list[str]:
     return [*collection.PAGE_ORDER, "run_at", *OFFER_FIELDS, *own, "scraped_at"]
 
 
-def save_snapshots(offers: DataFrame, board: Board, folder: str, stamps: Sequence[str]) -> None:
-    """Replace the runs of ``stamps`` under ``<folder>/<board>``, also those that now have no offers."""
-    write_run_snapshots(offers, f"{folder}/{board.name}", board.snapshot_format, collection.PAGE_ORDER, stamps)
+def save_snapshots(
+    offers: DataFrame, board: Board, folder: str, stamps: Sequence[str], copies: Sequence[str] = ()
+) -> None:
+    """Replace the runs of ``stamps`` under ``<folder>/<board>``, also those that now have no offers.
+
+    The folders in ``copies`` get the same snapshots.
+    """
+    path, *others = (f"{root}/{board.name}" for root in (folder, *copies))
+    write_run_snapshots(offers, path, board.snapshot_format, collection.PAGE_ORDER, stamps, others)
 
 
 def collect_adzuna(

@@ -20,7 +20,7 @@ from offerlake.plans.loading import OfferTable
 from offerlake.plans.silver import store_traced_silver
 from offerlake.rules import DEFAULT_RULES, Rules
 from offerlake.runtime import checkpoint, in_parallel, output_folder
-from offerlake.schema import DERIVED_FIELDS, NOT_SPECIFIED, OFFER_FIELDS
+from offerlake.schema import DERIVED_FIELDS, NOT_SPECIFIED, OFFER_FIELDS, STORED_FIELDS
 from offerlake.sources.exports import run_stamps, write_report
 from offerlake.sources.files import read_folder, size_of
 from offerlake.sources.filesystem import Location
@@ -31,6 +31,7 @@ LOAD_ORDER = (
     *("france_travail", "arbeitnow", "jsearch", "linkedin"),
 )
 OFFER_KEY = ["board", "run_at", "offer_no"]
+RECORD_KEY = ["file_path", "position"]
 
 
 def load_collected_snapshots(
@@ -57,20 +58,26 @@ def load_collected_snapshots(
         found = _read_back(spark, out_dir, "snapshots", board, empty_cell=NOT_SPECIFIED)
         found = loading.completed(found).withColumn("turn", F.array_position(texts(LOAD_ORDER), F.col("board")))
         table, order = OfferTable(spark, data_dir, out_dir), ["turn", *OFFER_KEY]
-        new = checkpoint(table.new_among(found, order))
-        table.insert_new(new, order)
-        judged = found.join(new.select(*OFFER_KEY, F.lit("inserted").alias("outcome")), OFFER_KEY, "left")
+        # An outcome depends on id, title and order alone, so only the insert shuffles the other fields.
+        new = table.new_among(found.select("id", "titre", *order), order)
+        inserted = new.select(*OFFER_KEY, F.lit("inserted").alias("outcome"))
         otherwise = F.when(loading.is_loadable(), "skipped").otherwise("error")
-        return judged.select(*OFFER_KEY, F.coalesce("outcome", otherwise).alias("outcome"))
+        judged = found.select(*OFFER_KEY, otherwise.alias("otherwise")).join(inserted, OFFER_KEY, "left")
+        outcomes = checkpoint(judged.select(*OFFER_KEY, F.coalesce("outcome", "otherwise").alias("outcome")))
+        table.insert_new(found.select(*STORED_FIELDS, "file_path", *order), order)
+        return outcomes
 
-    def clean() -> DataFrame:
+    def clean() -> tuple[DataFrame, DataFrame]:
         found = _read_back(spark, out_dir, "offer_files", records.lake_board())
         silver = store_traced_silver(found, records.lake_board(), data_dir, out_dir, rules)
-        derived = silver.selectExpr("_bronze_path AS file_path", "position", "_source", *DERIVED_FIELDS)
-        return found.join(derived, ["file_path", "position"], "left").withColumn("in_silver", F.isnotnull("_source"))
+        return found, silver.selectExpr("_bronze_path AS file_path", "position", "_source", *DERIVED_FIELDS)
 
-    outcomes, cleaned = in_parallel(spark, load, clean)
-    return cleaned.join(outcomes, OFFER_KEY).select(*OFFER_KEY, *OFFER_FIELDS, "outcome", "in_silver", *DERIVED_FIELDS)
+    outcomes, (landed, derived) = in_parallel(spark, load, clean)
+    # With the outcomes keyed like silver, both joins share one shuffle of the offers' texts.
+    outcomes = landed.select(*RECORD_KEY, *OFFER_KEY).join(outcomes, OFFER_KEY).select(*RECORD_KEY, "outcome")
+    joined = landed.join(outcomes, RECORD_KEY).join(derived, RECORD_KEY, "left")
+    in_silver = F.isnotnull("_source").alias("in_silver")
+    return joined.select(*OFFER_KEY, *OFFER_FIELDS, "outcome", in_silver, *DERIVED_FIELDS)
 
 
 def _save_and_land(offers: DataFrame, board: Board, stamps: Sequence[str], out_dir: str) -> None:
@@ -80,8 +87,7 @@ def _save_and_land(offers: DataFrame, board: Board, stamps: Sequence[str], out_d
     """
     at, landing = partial(Location, offers.sparkSession), f"{out_dir}/landings/{uuid.uuid4().hex}"
     own = offers.filter(F.col("board") == board.name).select(*snapshot_columns(board))
-    for folder in (f"{out_dir}/snapshots", landing):
-        save_snapshots(own, board, folder, stamps)
+    save_snapshots(own, board, f"{out_dir}/snapshots", stamps, copies=[landing])
     lake = f"{out_dir}/offer_files/{records.LAKE}{board.name}"
     at(lake).make_folder()
     for stamp in stamps:

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from offerlake.functions.csv_values import BYTE_ORDER_MARK
 from offerlake.functions.dates import run_stamp
+from offerlake.runtime import checkpoint
 from offerlake.sources.filesystem import Location
 
 TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -112,11 +113,24 @@ def run_stamps(rows: DataFrame) -> list[str]:
 
 
 def write_run_snapshots(
-    rows: DataFrame, path: str, file_format: str, order: Sequence[str] = (), stamps: Iterable[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    order: Sequence[str] = (),
+    stamps: Iterable[str] = (),
+    copies: Sequence[str] = (),
 ) -> None:
-    """Write the rows of each ``run_at`` to ``run=<stamp>``, replacing only those runs and those of ``stamps``."""
+    """Write the rows of each ``run_at`` to ``run=<stamp>``, replacing only those runs and those of ``stamps``.
+
+    The paths in ``copies`` get the same snapshots, for which the rows aren't shuffled again.
+    """
     stamped = by_folder(rows.withColumn("run", run_stamp("run_at")), ["run"], order)
-    replace_partitions(stamped, path, ["run"], file_format, [f"run={stamp}" for stamp in stamps])
+    if copies:
+        # Spark may forget that a checkpoint is sorted, and the writer would then sort it by run alone.
+        stamped = checkpoint(stamped).sortWithinPartitions("run", *order)
+    redone = [f"run={stamp}" for stamp in stamps]
+    for target in (path, *copies):
+        replace_partitions(stamped, target, ["run"], file_format, redone)
 
 
 def read_run_snapshots(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that start from what other jobs wrote."""
 
+import json
 import re
 from collections import Counter
 from itertools import groupby
@@ -157,3 +158,29 @@ def test_snapshots_keep_their_text_and_a_rerun_replaces_even_an_emptied_run(spar
     second = load(rules=Rules(screening=ScreeningRules(description_min_length=10_000)))
     assert Counter((row["board"], row["outcome"]) for row in second) == {("france_travail", "skipped"): len(french)}
     assert json_lines(f"{out}/snapshots") == json_lines(f"{out}/offer_files") == []
+
+
+def test_odd_snapshot_records_are_accounted_for_with_one_shuffle_of_their_texts(spark, data, out, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    data.add("board_pages", []).add("skill_terms", []).add("offres_emploi", [offer("stored")])
+    # Made-up records of an earlier run: repeated and null ids, null texts, and one without its run.
+    earlier = [offer("a"), offer("a", ville="Lyon"), offer(None), offer("b", titre=None), offer("stored")]
+    lines = [json.dumps(row | {"run_at": run(1).isoformat()}) for row in [*earlier, offer("c", description=None)]]
+    for folder in ("snapshots/adzuna", "offer_files/bronze/raw/adzuna/2026/04/01"):
+        DataFolder(out).add_file(f"{folder}/dated.json", "\n".join(lines))
+        DataFolder(out).add_file(f"{folder}/undated.json", json.dumps(offer("d")))
+
+    found = load_collected_snapshots(spark, data, out, boards=[ADZUNA])
+    assert keyed(found, "offer_no", "id", "outcome", "in_silver") == {
+        0: ("a", "inserted", True),
+        1: ("a", "skipped", True),
+        2: (None, "error", True),
+        3: ("b", "error", False),
+        4: ("stored", "skipped", True),
+        5: ("c", "inserted", False),
+    }
+    assert keyed(OfferTable(spark, data, out).read(), "id", "ville") == dict.fromkeys(["stored", *"acd"], "Paris")
+
+    found.select("*").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("description" in columns for columns in shuffled) == 1

@@ -314,3 +314,14 @@ def test_the_mart_appends_whole_loads_only(spark, data, out, monkeypatch):
     latest = SnapshotTable(spark, f"{out}/mart").versions()[-1]
     assert sorted(row.trimestre for row in spark.read.parquet(f"{latest}/dim_date").collect()) == ["Q2", "Q3"]
     assert spark.read.parquet(f"{latest}/dim_ville").collect() == [("Paris", "75001", "Île-de-France")]
+
+
+def test_a_copy_of_snapshots_has_the_same_files_in_order(spark, out):
+    offers = spark.createDataFrame([(run(1 + n % 2), n * 7 % 500) for n in range(500)], "run_at timestamp, n int")
+    write_run_snapshots(offers, f"{out}/first", "json", ["n"], copies=[f"{out}/second"])
+
+    def files(name):
+        return [(file.parent.name, file.read_text()) for file in sorted(Path(out, name).rglob("part-*.json"))]
+
+    assert files("first") == files("second")
+    assert [row["n"] for row in json_lines(f"{out}/second")] == [*range(0, 500, 2), *range(1, 500, 2)]
