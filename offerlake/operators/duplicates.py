dedup_by_content: count boards without expanding the records

Symptom: Finding reposted jobs shuffled 56 MB for 44 MB of input.
Evidence: Two distinct counts in one aggregation made Spark expand every record into three rows; 400,000 records sent 452,674 rows through the first shuffle and 245,997 through the second.
Fix: A job's few boards are counted from a set, which leaves one distinct count and no expansion; ids are still counted across tasks, so a heavily reposted job stays spread out.
Effect: at 1 GB of input CPU 240 -> 243 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 0 MB; at 6 GB of input CPU 684 -> 523 s, shuffle 3.59 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 0 MB; with hot keys, at 1 GB of input CPU 230 -> 209 s, shuffle 0.64 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 0 MB.

@@ -25,14 +25,18 @@ def first_per_id(offers: DataFrame) -> DataFrame:
 
 
 def first_per_content(offers: DataFrame) -> DataFrame:
-    """The earliest record of each title, employer and city, and how widely it was reposted."""
+    """The earliest record of each title, employer and city, and how widely it was reposted.
+
+    Boards are few, so they are gathered in a set: with a second distinct count, Spark would expand every
+    record into three rows before the shuffle. A job can have any number of ids, so those are never gathered.
+    """
     return keep_first(
         offers,
         CONTENT_KEY,
         ["record_id"],
         copies=F.count("*"),
         distinct_ids=F.count_distinct("id"),
-        boards=F.count_distinct("board"),
+        boards=F.size(F.collect_set("board")).cast("long"),
     )
 
 

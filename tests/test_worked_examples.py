@@ -54,6 +54,25 @@ def test_null_content_equals_null_but_not_empty_text(spark, data):
     assert found == [(1, None, 3, 1, 2), (4, "o4", 1, 1, 1), (5, "o5", 1, 1, 1), (6, "o6", 1, 1, 1)]
 
 
+def test_reposts_are_counted_without_multiplying_the_records(spark, data, capsys):
+    boards = ["adzuna", "jobicy", None]
+    reposts = [record(i, id=f"r{i % 40}" if i else None, board=boards[i % 3]) for i in range(200)]
+    blank = record(200, **dict.fromkeys(["id", "board", "titre", "entreprise", "ville", "url"]))
+    data.add("bronze_offers", [*reposts[100:], blank]).add("bronze_offers", [*reposts[:100], reposts[0], blank])
+    found = standardizing.dedup_by_content(spark, data)
+    counts = ("copies", "distinct_ids", "boards")
+    expected = [(0, None, "adzuna", 201, 40, 2), (200, None, None, 2, 0, 0)]
+    assert table(found, "record_id", "id", "board", *counts) == expected
+    assert found.select(*counts).dtypes == [(name, "bigint") for name in counts]
+
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
+def test_an_empty_table_has_no_reposts(spark, data):
+    assert standardizing.dedup_by_content(spark, data.add("bronze_offers", [])).collect() == []
+
+
 def test_arbeitnow_offers_are_cleaned_before_they_are_judged_and_compared(spark, data):
     markup = "<p>a<b>b</b> &amp;\n " + "c" * 41 + " </p>"
     cases = [
